@@ -1,0 +1,52 @@
+"""CSV text held in a column, cut into blocks, rows and fields by regular expressions in the JVM.
+
+Spark's CSV reader needs files, and `from_csv` reads one row and cannot tell how many fields it had.
+Rows end at LF or CRLF, and empty lines are skipped. A field that opens with a quote may hold commas,
+line breaks and doubled quotes; elsewhere a quote is plain text. Every repetition in the patterns is
+possessive, so matching needs no stack however long a field is.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_BREAKS = r"(?:\r?\n)*+"
+_START = rf"\A\x{{FEFF}}?+{_BREAKS}"
+_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
+_ROW = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+
+
+def first_row(text: str) -> Column:
+    """The header row, after any byte order mark; null if the text has no row."""
+    return F.expr(f"nullif(regexp_extract({text}, r'{_START}({_ROW})'), '')")
+
+
+def has_header(text: str, names: Sequence[str]) -> Column:
+    """Whether the first row holds exactly these names, quoted or not."""
+    header = ",".join(f'(?:{name}|"{name}")' for name in names)
+    return F.expr(rf"{text} RLIKE r'{_START}{header}(?:\r?\n|\z)'")
+
+
+def split_blocks(text: str, rows_per_block: int, min_bytes: int) -> Column:
+    """The text without its byte order mark, as an array of pieces that can be parsed apart.
+
+    Every piece but the last has exactly `rows_per_block` rows. Text below `min_bytes` stays in one piece.
+    """
+    bare = f"IF(startswith({text}, '\\uFEFF'), substr({text}, 2), {text})"
+    block = f"(?:{_ROW}{_BREAKS}){{1,{rows_per_block}}}+"
+    return F.expr(f"IF(octet_length({text}) < {min_bytes}, array({bare}), regexp_extract_all({bare}, r'{block}', 0))")
+
+
+def split_rows(text: str) -> Column:
+    return F.expr(f"regexp_extract_all({text}, r'{_ROW}', 0)")
+
+
+def split_fields(row: str) -> Column:
+    """The fields of a row, still with their quotes."""
+    return F.expr(f"""IF(contains({row}, '"'), regexp_extract_all({row} || ',', r'({_FIELD}),'), split({row}, ','))""")
+
+
+def unquote(field: str) -> str:
+    """SQL for the text of a field."""
+    return f"""IF({field} LIKE '"%"', replace(substr({field}, 2, length({field}) - 2), '""', '"'), {field})"""

@@ -1,0 +1,41 @@
+"""JSON read strictly and without coercion: the string "true" is no boolean, and 1.0 no integer."""
+
+from typing import Literal
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def parse_json(text: str) -> Column:
+    """The text as a variant, or null unless all of it is one JSON value.
+
+    Spark stops reading after the first value and ignores whatever follows. The text is therefore
+    parsed as the first element of an array whose second element, its hash, must be reached.
+    """
+    return F.expr(
+        f"""transform(
+            array(try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))),
+            pair -> IF(try_variant_get(pair, '$[1]', 'bigint') = xxhash64({text}), variant_get(pair, '$[0]'), NULL)
+        )[0]"""
+    )
+
+
+def json_type(value: str) -> Column:
+    """'string', 'number', 'boolean', 'null', 'array' or 'object'; null where there is no value."""
+    return F.expr(
+        f"""decode(
+            substring_index(schema_of_variant({value}), '<', 1),
+            NULL, NULL, 'STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null',
+            'ARRAY', 'array', 'OBJECT', 'object', 'number')"""
+    )
+
+
+def member(document: str, name: str) -> str:
+    """SQL for a top-level field as a variant; null if it is absent or the document is no object."""
+    return f"try_variant_get({document}, '$.{name}')"
+
+
+def typed_member(document: str, name: str, sql_type: Literal["string", "boolean", "bigint"]) -> Column:
+    """A top-level field, if the JSON gives it exactly this type."""
+    value = member(document, name)
+    return F.expr(f"IF(schema_of_variant({value}) = '{sql_type.upper()}', try_cast({value} AS {sql_type}), NULL)")

@@ -1,0 +1,42 @@
+"""What a server answered, and how fast it came."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+BYTES_PER_MB = 1024 * 1024
+
+# Speeds are taken over at least this many seconds, so that the first instant shows no absurd rate.
+MIN_ELAPSED_S = 0.1
+
+
+def starts_like_zip(body: str) -> Column:
+    return F.expr(f"substring({body}, 1, 2) <=> binary('PK')")
+
+
+def is_html_type(content_type: str) -> Column:
+    return F.expr(f"contains({content_type}, 'text/html') IS TRUE")
+
+
+def starts_like_html(body: str) -> Column:
+    """Whether the bytes open a web page. Bodies that open as ZIP files are not decoded to find out."""
+    opening = r"(?i)\A[ \t\r\n]*+<(!doctype html|html)"
+    return ~starts_like_zip(body) & F.expr(f"(string({body}) RLIKE r'{opening}') IS TRUE")
+
+
+def url_host(url: str) -> Column:
+    """The host in lower case; null if the text names none."""
+    return F.expr(f"nullif(lower(regexp_extract({url}, '://([^/:?]*)')), '')")
+
+
+def megabytes(byte_count: str) -> Column:
+    return F.expr(f"({byte_count}) / {BYTES_PER_MB}")
+
+
+def speed(byte_count: str, seconds: str) -> Column:
+    """Megabytes per second."""
+    return F.expr(f"({byte_count}) / {BYTES_PER_MB} / greatest({seconds}, {MIN_ELAPSED_S}D)")
+
+
+def amount_text(amount: str, unit: str) -> Column:
+    """Like `12.3MB`."""
+    return F.format_string(f"%.1f{unit}", amount)

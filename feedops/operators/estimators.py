@@ -1,0 +1,52 @@
+"""Two models that are fitted by aggregation alone.
+
+Each needs one pass per step and no random numbers, and sums only whole counts, so the same cases
+give the same predictions on any cluster. Both learn from the rows whose `is_training` is true.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from feedops.functions import exprs
+from feedops.operators.relational import lookup
+from feedops.sources.shared_folder import pin
+
+
+def predict_chance(cases: DataFrame, label: str, features: Sequence[str], prior_cases: float = 5) -> DataFrame:
+    """The cases not used for training, each with the `chance` that its boolean label is true.
+
+    Every feature must have a small, fixed set of values. The chance is the training share among the
+    cases that agree in all features, drawn towards that among those that agree in all but the last,
+    and so on, as if `prior_cases` more cases had shown the coarser share. With no training it is 0.5.
+    """
+    cases = pin(cases)
+    cells = cases.groupBy(*features).agg(
+        *exprs("count_if(is_training) AS seen", f"count_if(is_training AND {label}) AS hits")
+    )
+    chance = "(sum(hits) OVER () + 0.5D) / (sum(seen) OVER () + 1)"
+    for depth in range(1, len(features) + 1):
+        alike = f"OVER (PARTITION BY {', '.join(features[:depth])})"
+        chance = f"(sum(hits) {alike} + {prior_cases}D * ({chance})) / (sum(seen) {alike} + {prior_cases}D)"
+    cell = f"struct({', '.join(features)}) AS cell"
+    # The model has one row per combination of feature values, however many cases there are.
+    model = F.broadcast(cells.repartition(1).selectExpr(cell, f"{chance} AS chance"))
+    return cases.where("NOT is_training").selectExpr("*", cell).join(model, "cell").drop("cell")
+
+
+def predict_level(cases: DataFrame, target: str, factors: Sequence[Sequence[str]], prior_cases: float = 1) -> DataFrame:
+    """The cases not used for training, each with an `estimate` of a target on a log scale; null with no training.
+
+    The estimate is the overall median plus one effect per factor: the median of what is still
+    unexplained among the cases that share the factor's columns, shrunk where they are few.
+    """
+    # Rounded values make the state of an exact median a short histogram, whatever the size of the group.
+    overall = cases.where("is_training").selectExpr(f"median(round({target}, 2))").scalar()
+    fitted = cases.withColumn("estimate", overall)
+    for columns in factors:
+        effect = f"median(round({target} - estimate, 2)) * count(*) / (count(*) + {prior_cases}D) AS effect"
+        effects = pin(fitted.where("is_training").groupBy(*columns).agg(F.expr(effect)))
+        adjusted = lookup(fitted, effects, columns)
+        fitted = adjusted.withColumn("estimate", F.expr("estimate + coalesce(effect, 0)")).drop("effect")
+    return fitted.where("NOT is_training")

@@ -1,0 +1,148 @@
+"""Window functions that stay distributed when one key holds a large share of the rows.
+
+A plain window sorts all rows of a key in one task. `Groups` first looks for hot keys in a sample.
+Ordinary keys get the plain window. The rows of hot keys are cut into consecutive slices, the window
+runs within each slice, and a one-row summary of each slice carries the result across the borders.
+The sample only chooses the route: every row is kept and both routes give the same answer.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from feedops.functions import exprs
+from feedops.operators.relational import estimated_bytes
+from feedops.sources.shared_folder import pin
+
+# Session setting: a key with about this many rows is too much for one task.
+HOT_KEY_ROWS_SETTING = "spark.feedops.hotKeyRows"
+DEFAULT_HOT_KEY_ROWS = 250_000
+
+SLICE = "_slice"
+
+# Only the hottest keys are sliced. Any other holds less than a thousandth of the rows.
+_MAX_HOT_KEYS = 1000
+_SAMPLE_HITS = 16
+_SLICES_PER_PARTITION = 4
+_TYPICAL_ROW_BYTES = 16
+
+_UP_TO_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_ALL = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+
+
+@dataclass(frozen=True)
+class Scan:
+    """A window function over `value`, with the SQL templates that assemble it from slices."""
+
+    value: str
+    function: str
+    row_frame: str
+    slice_frame: str
+    summary: str
+    merge: str
+
+
+def _neighbour(value: str, function: str, pick: str) -> Scan:
+    summary = pick + "({value}, {position}) FILTER (WHERE ({value}) IS NOT NULL)"
+    return Scan(value, function + "({value}) IGNORE NULLS", "", "", summary, "coalesce({own}, {carried})")
+
+
+def previous(value: str) -> Scan:
+    """The nearest non-null value before the row."""
+    return _neighbour(value, "lag", "max_by")
+
+
+def following(value: str) -> Scan:
+    """The nearest non-null value after the row."""
+    return _neighbour(value, "lead", "min_by")
+
+
+def running_sum(value: str) -> Scan:
+    """The sum of a non-null value up to and including the row."""
+    return Scan(value, "sum({value})", _UP_TO_HERE, _BEFORE, "sum({value})", "{own} + coalesce({carried}, 0)")
+
+
+def running_min(value: str) -> Scan:
+    return Scan(value, "min({value})", _UP_TO_HERE, _BEFORE, "min({value})", "least({own}, {carried})")
+
+
+def max_before(value: str) -> Scan:
+    return Scan(value, "max({value})", _BEFORE, _BEFORE, "max({value})", "greatest({own}, {carried})")
+
+
+def group_sum(value: str) -> Scan:
+    """The sum over all rows of the key."""
+    return Scan(value, "sum({value})", _ALL, _ALL, "sum({value})", "{carried}")
+
+
+def _over(scan: Scan, value: str, keys: Sequence[str], order: Sequence[str], frame: str) -> str:
+    window = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)} {frame}"
+    return f"{scan.function.format(value=value)} OVER ({window})"
+
+
+def _hot_key_hashes(rows: DataFrame, key_hash: str) -> list[int]:
+    hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    if estimated_bytes(rows) < hot_rows * _TYPICAL_ROW_BYTES:
+        return []
+    sampled = rows.sample(min(1.0, _SAMPLE_HITS / hot_rows), seed=0).selectExpr(f"{key_hash} AS key_hash")
+    hot = sampled.groupBy("key_hash").count().where(f"count >= {min(_SAMPLE_HITS, hot_rows)}")
+    return [row.key_hash for row in hot.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)]
+
+
+class Groups:
+    """Ordered work within the groups that `keys` form.
+
+    Hot keys are sought in `source`. Give the table as it is stored, where that takes one scan of the
+    key columns, and then pass any rows derived from it to the methods.
+    """
+
+    def __init__(self, source: DataFrame, *keys: str) -> None:
+        self.keys = list(keys)
+        key_hash = f"xxhash64({', '.join(keys)})"
+        hashes = ", ".join(f"{value}L" for value in _hot_key_hashes(source, key_hash))
+        self._is_hot = f"{key_hash} IN ({hashes})" if hashes else None
+
+    def distinct(self, rows: DataFrame) -> DataFrame:
+        """The rows once each. Without hot keys, later work on the groups reuses this shuffle."""
+        return rows.distinct() if self._is_hot else rows.repartition(*self.keys).distinct()
+
+    def split(self, rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+        """The rows of ordinary keys, and those of hot keys with a `SLICE` number that ascends with `order`."""
+        if not self._is_hot:
+            return rows, None
+        slices = _SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        ranged = rows.where(self._is_hot).repartitionByRange(slices, *exprs(*self.keys, *order))
+        return rows.where(f"NOT {self._is_hot}"), pin(ranged.withColumn(SLICE, F.spark_partition_id()))
+
+    def scan(self, rows: DataFrame, order: Sequence[str], **columns: Scan) -> DataFrame:
+        """Add window columns, taking each group in ascending order of the SQL expressions in `order`."""
+        ordinary, hot = self.split(rows, order)
+        scanned = ordinary.selectExpr(
+            "*",
+            *(f"{_over(scan, scan.value, self.keys, order, scan.row_frame)} AS {name}" for name, scan in columns.items()),
+        )
+        return scanned if hot is None else scanned.unionByName(self._scan_slices(hot, order, columns))
+
+    def with_median(self, rows: DataFrame, value: str) -> DataFrame:
+        """Add `median`, the exact median of the group's non-null values, and `members`, their number."""
+        counted = f"int({value} IS NOT NULL)"
+        ranked = self.scan(rows, [value], _place=running_sum(counted), members=group_sum(counted))
+        weight = "(int(_place = (members + 1) DIV 2) + int(_place = members DIV 2 + 1)) / 2"
+        return self.scan(ranked, [value], median=group_sum(f"{value} * {weight}")).drop("_place")
+
+    def _scan_slices(self, hot: DataFrame, order: Sequence[str], columns: dict[str, Scan]) -> DataFrame:
+        slice_keys = [*self.keys, SLICE]
+        position = f"struct({', '.join(order)})"
+        summaries, carries, results = [], [], []
+        for name, scan in columns.items():
+            summaries.append(f"{scan.summary.format(value=scan.value, position=position)} AS {name}")
+            carries.append(f"{_over(scan, name, self.keys, [SLICE], scan.slice_frame)} AS _carried_{name}")
+            own = _over(scan, scan.value, slice_keys, order, scan.row_frame)
+            results.append(f"{scan.merge.format(own=own, carried=f'_carried_{name}')} AS {name}")
+        carried = hot.groupBy(*slice_keys).agg(*exprs(*summaries)).selectExpr(*slice_keys, *carries)
+        # At most one row for each slice and each hot key, whatever the size of the data.
+        joined = hot.join(F.broadcast(carried), slice_keys)
+        return joined.selectExpr(*hot.drop(SLICE).columns, *results)

@@ -1,0 +1,65 @@
+"""Type and validate delimited records against a declared layout."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from feedops.functions.delimited import split_fields, unquote
+from feedops.operators.relational import computed_once
+
+# The text that each type accepts. A cast alone would also let signs, blanks and other date forms pass.
+_FORMS = {
+    "bigint": "[0-9]{1,18}",
+    "int": "[0-9]{1,9}",
+    "decimal(12,2)": r"[0-9]{1,10}\.[0-9]{2}",
+    "date": "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}",
+}
+
+
+@dataclass(frozen=True)
+class Layout:
+    """The fields of a record in order, with their SQL types. An empty field is null."""
+
+    types: dict[str, str]
+    required: tuple[str, ...]
+    quoted: bool
+
+    @property
+    def names(self) -> list[str]:
+        return list(self.types)
+
+    @property
+    def schema(self) -> str:
+        return ", ".join(f"{name} {sql_type}" for name, sql_type in self.types.items())
+
+
+def parse_records(rows: DataFrame, text: str, layout: Layout) -> DataFrame:
+    """Add the layout's fields, read from the column `text`, and the verdict on the record.
+
+    `problem` is null for a valid record. Otherwise it is 'field_count' or the name of the first bad
+    field, whose text is then in `bad_value`.
+    """
+    fields = split_fields(text) if layout.quoted else F.split(text, ",")
+    texts, values, faults = {}, {}, {}
+    for place, (name, sql_type) in enumerate(layout.types.items()):
+        field, raw = f"get(_fields, {place})", f"_text_{name}"
+        texts[raw] = F.expr(f"nullif({unquote(field) if layout.quoted else field}, '')")
+        if sql_type == "string":
+            values[f"_{name}"] = F.expr(raw)
+        else:
+            is_well_formed = rf"{raw} RLIKE r'\A{_FORMS[sql_type]}\z'"
+            values[f"_{name}"] = F.expr(f"IF({is_well_formed}, try_cast({raw} AS {sql_type}), NULL)")
+            faults[name] = f"_{name} IS NULL" + ("" if name in layout.required else f" AND {raw} IS NOT NULL")
+
+    is_misshapen = f"size(_fields) <> {len(layout.types)}"
+    problems = " ".join(f"WHEN {fault} THEN '{name}'" for name, fault in faults.items())
+    bad_values = " ".join(f"WHEN {fault} THEN _text_{name}" for name, fault in faults.items())
+    parsed = computed_once(
+        rows.withColumn("_fields", fields).withColumns(texts).withColumns(values),
+        **{name: F.expr(f"_{name}") for name in layout.names},
+        field_count=F.expr("size(_fields)"),
+        problem=F.expr(f"CASE WHEN {is_misshapen} THEN 'field_count' {problems} END"),
+        bad_value=F.expr(f"CASE WHEN {is_misshapen} THEN string(NULL) {bad_values} END"),
+    )
+    return parsed.drop("_fields", *texts, *values)

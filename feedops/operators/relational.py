@@ -1,0 +1,68 @@
+"""Small building blocks that keep plans cheap when keys are skewed or expressions are costly."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Parsing or unpacking this many stored bytes is worth a task of its own.
+_MIN_TASK_BYTES = 128 * 1024
+# From this many bytes for each core, the splits of the files keep all cores busy by themselves.
+_FULL_TASK_BYTES = 128 * 1024**2
+
+
+def latest(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """For each key the row that is greatest by the SQL expressions in `order`.
+
+    Every task reduces its rows to one per key before the shuffle, so a hot key costs nothing extra.
+    """
+    others = ", ".join(name for name in rows.columns if name not in keys)
+    winners = rows.groupBy(*keys).agg(F.expr(f"max_by(struct({others}), struct({order})) AS winner"))
+    return winners.selectExpr(*keys, "winner.*")
+
+
+def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """Join rows, many of which may share a key, to a table that has few rows for each key.
+
+    Spark broadcasts the table if it measures it to be small. Otherwise adaptive execution splits hot
+    partitions, but only where no neighbouring aggregate shares the join's partitioning. Joining on
+    the hash of the key as well as on the key makes sure that none does.
+    """
+    key_hash = F.xxhash64(*on)
+    joined = rows.withColumn("_key_hash", key_hash).join(table.withColumn("_key_hash", key_hash), [*on, "_key_hash"], how)
+    return joined.drop("_key_hash")
+
+
+def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns so that each is evaluated once for a row.
+
+    Spark copies a column's expression into every later filter that names it. It cannot do so with
+    the output of a generator.
+    """
+    values = F.inline(F.array(F.struct(*columns.values())))
+    return rows.select("*", values.alias(*columns))
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of the size of the rows, which takes no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def spread(rows: DataFrame, *by: str) -> DataFrame:
+    """Share a table with too few file splits among all cores, ahead of costly work on each row.
+
+    Large tables are left where they are.
+    """
+    if rows.isStreaming:
+        return rows
+    size = estimated_bytes(rows)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // _MIN_TASK_BYTES)
+    return rows.repartition(tasks, *by) if tasks > 1 and size < cores * _FULL_TASK_BYTES else rows
+
+
+def halves(rows: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
+    """All rows in two batches: those up to about the median of a date or time column, and the rest."""
+    middle = rows.selectExpr(f"string(approx_percentile({column}, 0.5, 100))").first()[0]
+    is_later = F.col(column) > F.lit(middle).cast(rows.schema[column].dataType)
+    return rows.where(~is_later.eqNullSafe(True)), rows.where(is_later)

@@ -1,0 +1,154 @@
+"""Open ZIP files held in a binary column `body`. A broken file never affects another row.
+
+Python only inflates bytes. A member leaves it as blocks of whole lines, so that neither a task nor
+a row ever holds a large member whole, and lines are split and parsed in the JVM.
+"""
+
+import hashlib
+import io
+import lzma
+import struct
+import zipfile
+import zlib
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+BLOCK_BYTES = 256 * 1024
+_BATCH_BYTES = 16 * 1024**2
+_BATCH_ROWS = 10_000
+
+MEMBER_SCHEMA = "member_no int, member_name string, packed_bytes bigint, unpacked_bytes bigint"
+BLOCK_SCHEMA = (
+    "outcome string, member_name string, member_bytes bigint, member_sha256 string, header_sha256 string,"
+    " first_line_no bigint, content binary"
+)
+
+# What the standard library raises for damaged, encrypted or unsupported archives.
+_DAMAGE = (
+    zipfile.BadZipFile,
+    zlib.error,
+    lzma.LZMAError,
+    struct.error,
+    EOFError,
+    OSError,
+    OverflowError,
+    RuntimeError,
+    ValueError,
+)
+
+
+def list_members(archives: DataFrame) -> DataFrame:
+    """One row of `MEMBER_SCHEMA` for each entry in the directory of each whole archive."""
+    return _expand(archives, ["body"], _directory, MEMBER_SCHEMA)
+
+
+def extract_member(archives: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Unpack the first member whose full name equals `target_name` ignoring case, as rows of `BLOCK_SCHEMA`.
+
+    Every archive has exactly one row with `first_line_no` 1. Its outcome is 'bad_name', 'unreadable',
+    'not_found', 'corrupt' or 'extracted'. Only an extracted member has content: its bytes unchanged, in
+    order of `first_line_no`. `header_sha256` identifies its first line to whoever reads a later block.
+    """
+    return _expand(archives, ["body", "target_name"], partial(_extract, block_bytes=block_bytes), BLOCK_SCHEMA)
+
+
+def split_lines(blocks: DataFrame) -> DataFrame:
+    """Turn blocks into rows of `line_no` and `line`. Lines end at LF or CRLF; bad UTF-8 becomes U+FFFD."""
+    # Each match is a line with its break; the look-ahead keeps a final break from opening one more.
+    pattern = r"(?!\z)((?:[^\r\n]++|\r(?!\n))*+)(?:\r?\n)?"
+    lines = F.expr(f"posexplode(regexp_extract_all(make_valid_utf8(string(content)), r'{pattern}')) AS (_place, line)")
+    numbered = blocks.select("*", lines).withColumn("line_no", F.expr("first_line_no + _place"))
+    return numbered.drop("content", "first_line_no", "_place")
+
+
+def _expand(archives: DataFrame, inputs: Sequence[str], read: Callable[..., Iterator[dict]], schema: str) -> DataFrame:
+    """Replace each row by those that `read` makes of its `inputs`, repeating all columns but the body."""
+    carried = archives.drop("body").schema
+    added = StructType.fromDDL(schema)
+    carried_names, added_schema = carried.names, to_arrow_schema(added)
+
+    def joined(batch: pa.RecordBatch, origins: list[int], rows: list[dict]) -> pa.RecordBatch:
+        left = batch.select(carried_names).take(origins)
+        right = pa.RecordBatch.from_pylist(rows, added_schema)
+        return pa.record_batch(left.columns + right.columns, names=carried_names + added_schema.names)
+
+    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            origins, rows, size = [], [], 0
+            for origin, values in enumerate(zip(*batch.select(inputs).columns, strict=True)):
+                for row in read(*(value.as_py() for value in values)):
+                    origins.append(origin)
+                    rows.append(row)
+                    size += len(row.get("content", b""))
+                    if size >= _BATCH_BYTES or len(rows) >= _BATCH_ROWS:
+                        yield joined(batch, origins, rows)
+                        origins, rows, size = [], [], 0
+            if rows:
+                yield joined(batch, origins, rows)
+
+    return archives.mapInArrow(expand, StructType(carried.fields + added.fields))
+
+
+def _open(body: bytes | None) -> zipfile.ZipFile | None:
+    try:
+        return zipfile.ZipFile(io.BytesIO(body or b""))
+    except _DAMAGE:
+        return None
+
+
+def _directory(body: bytes | None) -> Iterator[dict]:
+    archive = _open(body)
+    for number, member in enumerate(archive.infolist() if archive else [], start=1):
+        yield {
+            "member_no": number,
+            "member_name": member.filename,
+            "packed_bytes": member.compress_size,
+            "unpacked_bytes": member.file_size,
+        }
+
+
+def _blocks(archive: zipfile.ZipFile, member: zipfile.ZipInfo, block_bytes: int) -> Iterator[bytes]:
+    with io.BufferedReader(archive.open(member)) as stream:
+        while block := stream.read(block_bytes):
+            yield block + stream.readline()
+
+
+def _extract(body: bytes | None, target: str | None, block_bytes: int) -> Iterator[dict]:
+    archive = _open(body)
+    if target is None or archive is None:
+        yield {"outcome": "bad_name" if target is None else "unreadable", "first_line_no": 1}
+        return
+    member = next((entry for entry in archive.infolist() if entry.filename.lower() == target.lower()), None)
+    if member is None:
+        yield {"outcome": "not_found", "first_line_no": 1}
+        return
+
+    # The checksum is known only at the end, so a member is read through before any of it is passed on.
+    digest, size, block = hashlib.sha256(), 0, b""
+    try:
+        for block in _blocks(archive, member, block_bytes):
+            digest.update(block)
+            size += len(block)
+    except _DAMAGE:
+        yield {"outcome": "corrupt", "member_name": member.filename, "first_line_no": 1}
+        return
+
+    facts = {
+        "outcome": "extracted",
+        "member_name": member.filename,
+        "member_bytes": size,
+        "member_sha256": digest.hexdigest(),
+    }
+    line_no = 1
+    for content in [block] if len(block) == size else _blocks(archive, member, block_bytes):
+        if line_no == 1:
+            header, line_feed, _ = content.partition(b"\n")
+            facts["header_sha256"] = hashlib.sha256(header.removesuffix(b"\r") if line_feed else header).hexdigest()
+        yield facts | {"first_line_no": line_no, "content": content}
+        line_no += content.count(b"\n")

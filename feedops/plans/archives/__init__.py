@@ -1,0 +1 @@
+"""The ZIP files of monthly feeds, and the text table of reports that each should hold."""

@@ -1,0 +1,59 @@
+"""Extract the one expected member of each archive."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from feedops.operators.unzip import BLOCK_SCHEMA, extract_member
+from feedops.plans.archives.landed import ARCHIVE, extracted_blocks, landed_archives, member_lines
+from feedops.sources.shared_folder import new_folder
+from feedops.sources.stored import StoredTable
+from feedops.sources.tables import Tables
+
+
+class ExtractedMembers:
+    """Target members, byte for byte, under their feed and standard name.
+
+    An archive that fails leaves no content, only a row that says why.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        schema = f"feed string, file_name string, target_name string, period date, {BLOCK_SCHEMA}"
+        self._table = StoredTable(spark, path, schema, key=["feed"])
+
+    def replace(self, landed: DataFrame, feeds: DataFrame) -> None:
+        """Extract the archives. Whatever their feeds and the given `feeds` had before is gone in the same step."""
+        self._table.write(extract_member(landed), clear=feeds)
+
+    def blocks(self) -> DataFrame:
+        """The members as blocks of `content` in order of `first_line_no`."""
+        return self._table.read().where("outcome = 'extracted'")
+
+    def outcomes(self) -> DataFrame:
+        """One row per archive. No content is read for it."""
+        first_blocks = self._table.read().where("first_line_no = 1")
+        return first_blocks.selectExpr(*ARCHIVE, "target_name", "outcome", "member_name", "member_bytes", "member_sha256")
+
+
+def line_table(spark: SparkSession, store: str) -> StoredTable:
+    schema = "feed string, file_name string, line_no bigint, family string, period date, target_name string, line string"
+    return StoredTable(spark, store, schema, key=["family", "period"], partition_by=["family", "period"])
+
+
+def replace_lines(lines: StoredTable, landed: DataFrame) -> None:
+    """Replace the lines of each family and period that the archives belong to, and of no other."""
+    lines.write(member_lines(extracted_blocks(landed)), clear=landed)
+
+
+def archive_extraction(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Extract every landed archive, replacing the earlier output of its feed, and report how each one fared."""
+    tables = Tables(spark, tables_dir)
+    members = ExtractedMembers(spark, store or new_folder(spark, "extracted"))
+    members.replace(landed_archives(tables["archives"], tables["feeds"]), tables["feeds"])
+    return members.outcomes()
+
+
+def extracted_lines(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Write the lines of all target members to a table partitioned by family and period, and return it."""
+    tables = Tables(spark, tables_dir)
+    lines = line_table(spark, store or new_folder(spark, "lines"))
+    replace_lines(lines, landed_archives(tables["archives"], tables["feeds"]))
+    return lines.read()

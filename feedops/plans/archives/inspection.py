@@ -1,0 +1,42 @@
+"""What the fetched bodies really are."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from feedops.functions.file_names import base_name
+from feedops.functions.transfers import is_html_type, starts_like_html, starts_like_zip
+from feedops.operators.relational import spread
+from feedops.operators.unzip import list_members
+from feedops.plans.archives.landed import ARCHIVE
+from feedops.sources.tables import read_table
+
+
+def archive_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The directory of every whole ZIP, to see why an extraction found nothing. No member is unpacked."""
+    archives = spread(read_table(spark, tables_dir, "archives"), *ARCHIVE).selectExpr(*ARCHIVE, "body")
+    members = list_members(archives).withColumn("base_name", base_name("member_name"))
+    return members.selectExpr(*ARCHIVE, "member_no", "member_name", "base_name", "packed_bytes", "unpacked_bytes")
+
+
+def payload_screening(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tell ZIP files from error answers and web pages, by status, content type and the first bytes."""
+    signs = read_table(spark, tables_dir, "archives").withColumns(
+        {
+            "starts_pk": starts_like_zip("body"),
+            "html_type": is_html_type("content_type"),
+            "html_body": starts_like_html("body"),
+        }
+    )
+    return signs.selectExpr(
+        *ARCHIVE,
+        "bigint(length(body)) AS body_bytes",
+        "starts_pk",
+        "html_type",
+        "html_body",
+        """CASE
+            WHEN http_status <> 200 THEN 'bad_status'
+            WHEN coalesce(length(body), 0) = 0 THEN 'no_body'
+            WHEN html_type OR html_body THEN 'web_page'
+            WHEN NOT starts_pk THEN 'not_zip'
+            ELSE 'accepted'
+        END AS verdict""",
+    )

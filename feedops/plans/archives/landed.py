@@ -1,0 +1,59 @@
+"""From fetched archives to members, lines and typed reports."""
+
+import hashlib
+
+from pyspark.sql import DataFrame
+
+from feedops.defaults import MONTHLY_FAMILIES
+from feedops.functions.file_names import target_name
+from feedops.operators.records import Layout, parse_records
+from feedops.operators.relational import lookup, spread
+from feedops.operators.unzip import extract_member, split_lines
+from feedops.plans.listings.files import feeds_of, with_period
+
+ARCHIVE = ("feed", "file_name")
+
+REPORT = Layout(
+    types={
+        "report_no": "bigint",
+        "carrier_no": "bigint",
+        "event_date": "date",
+        "area": "string",
+        "code": "string",
+        "points": "int",
+    },
+    required=("report_no", "event_date"),
+    quoted=False,
+)
+REPORT_FIELDS = REPORT.names[1:]
+
+_HEADER_SHA256 = hashlib.sha256(",".join(REPORT.names).encode()).hexdigest()
+
+
+def landed_archives(files: DataFrame, feeds: DataFrame) -> DataFrame:
+    """The `.zip` files of the catalogue's monthly feeds, with `family`, `period` and `target_name`."""
+    zips = spread(files, *ARCHIVE).where("endswith(file_name, '.zip')").selectExpr(*ARCHIVE, "body")
+    known = lookup(zips, feeds_of(feeds, *MONTHLY_FAMILIES), ["feed"], "inner")
+    return with_period(known).drop("token").withColumn("target_name", target_name())
+
+
+def extracted_blocks(landed: DataFrame) -> DataFrame:
+    """The blocks of those target members that unpack with the right checksum."""
+    blocks = extract_member(landed).where("outcome = 'extracted'")
+    return blocks.drop("outcome", "member_name", "member_bytes", "member_sha256")
+
+
+def member_lines(blocks: DataFrame) -> DataFrame:
+    """Numbered lines. Blocks are dealt out first, so one huge member does not stay with the task that unpacked it."""
+    return split_lines(blocks.repartition(*ARCHIVE, "first_line_no"))
+
+
+def reports(blocks: DataFrame) -> DataFrame:
+    """The non-empty lines after a correct header, typed and judged as `REPORT` records."""
+    lines = member_lines(blocks.where(f"header_sha256 = '{_HEADER_SHA256}'"))
+    return parse_records(lines.where("line_no > 1 AND line <> ''"), "line", REPORT)
+
+
+def valid_reports(landed: DataFrame) -> DataFrame:
+    valid = reports(extracted_blocks(landed)).where("problem IS NULL")
+    return valid.selectExpr(*ARCHIVE, "period", "line_no", *REPORT.names)

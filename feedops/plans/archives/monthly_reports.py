@@ -1,0 +1,100 @@
+"""Typed tables of the reports in monthly archives."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from feedops.functions import exprs
+from feedops.functions.file_names import NEWEST_FIRST
+from feedops.operators.relational import halves
+from feedops.plans.archives.landed import (
+    ARCHIVE,
+    REPORT,
+    REPORT_FIELDS,
+    extracted_blocks,
+    landed_archives,
+    reports,
+    valid_reports,
+)
+from feedops.sources.shared_folder import cached, new_folder
+from feedops.sources.stored import StoredTable
+from feedops.sources.tables import Tables
+
+_REPORT_KEY = ("feed", "report_no")
+
+
+class NewestReports:
+    """The reports of each feed's newest archive that yields its member: valid ones typed, the rest in quarantine."""
+
+    def __init__(self, spark: SparkSession, store: str) -> None:
+        place = "feed string, line_no bigint, file_name string"
+        self.valid = StoredTable(spark, f"{store}/reports", f"{place}, {REPORT.schema}", key=["feed"])
+        self.quarantine = StoredTable(spark, f"{store}/quarantine", f"{place}, bad_line string", key=["feed"])
+
+    def load(self, landed: DataFrame) -> None:
+        """Replace the rows of every feed for which one of the archives yields its member."""
+        # Spark drops the blocks of older archives in every task before it shuffles.
+        ranked = extracted_blocks(landed).selectExpr("*", f"rank() OVER (PARTITION BY feed ORDER BY {NEWEST_FIRST}) AS age")
+        with cached(ranked.where("age = 1")) as newest, cached(reports(newest)) as judged:
+            self.valid.write(judged.where("problem IS NULL"), clear=newest)
+            self.quarantine.write(judged.where("problem IS NOT NULL").withColumnRenamed("line", "bad_line"), clear=newest)
+
+
+def as_statements(valid: DataFrame) -> DataFrame:
+    """Valid report lines in the form that `merge_statements` takes and gives."""
+    return valid.selectExpr("*", "period AS first_period", "1L AS statements")
+
+
+def merge_statements(statements: DataFrame) -> DataFrame:
+    """One row per feed and report: the last line about it in the newest archive, and how often it was stated."""
+    source = ", ".join(["file_name", "period", "line_no", *REPORT_FIELDS])
+    merged = statements.groupBy(*_REPORT_KEY).agg(
+        *exprs(
+            f"min_by(struct({source}), struct({NEWEST_FIRST}, -line_no)) AS winner",
+            "min(first_period) AS first_period",
+            "sum(statements) AS statements",
+        )
+    )
+    return merged.selectExpr(*_REPORT_KEY, "winner.*", "first_period", "statements")
+
+
+class MergedReports:
+    """All reports of each feed, where later files correct earlier ones. Files may come in any order, and twice.
+
+    A ledger names the files of each merge before its reports are written. An entry counts only once
+    the report table has reached that merge's number, so a merge that broke off leaves no trace.
+    """
+
+    def __init__(self, spark: SparkSession, store: str) -> None:
+        schema = f"feed string, {REPORT.schema}, file_name string, period date, line_no bigint, first_period date, statements bigint"
+        self._reports = StoredTable(spark, f"{store}/reports", schema, key=_REPORT_KEY, compact_every=32)
+        self._ledger = StoredTable(spark, f"{store}/ledger", "merge_no bigint, feed string, file_name string", key=["merge_no"])
+
+    def upsert(self, landed: DataFrame) -> None:
+        """Merge the archives that have a month. Those merged before are skipped without being opened."""
+        merge_no = self._reports.version() + 1
+        applied = self._ledger.read().where(f"merge_no < {merge_no}")
+        new = landed.where("period IS NOT NULL").join(applied, list(ARCHIVE), "left_anti")
+        with cached(as_statements(valid_reports(new))) as arrived:
+            files = arrived.selectExpr(f"{merge_no}L AS merge_no", *ARCHIVE).distinct()
+            self._ledger.write(files, clear=landed.sparkSession.sql(f"SELECT {merge_no}L AS merge_no"))
+            stored = self._reports.read().join(arrived.select(*_REPORT_KEY).distinct(), list(_REPORT_KEY), "left_semi")
+            self._reports.write(merge_statements(arrived.unionByName(stored)))
+
+    def read(self) -> DataFrame:
+        return self._reports.read().selectExpr("feed", *REPORT.names, "first_period", "period AS last_period", "statements")
+
+
+def monthly_reports_load(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Load each monthly feed's newest table, and return its valid reports together with its bad lines."""
+    tables = Tables(spark, tables_dir)
+    newest = NewestReports(spark, store or new_folder(spark, "newest-reports"))
+    newest.load(landed_archives(tables["archives"], tables["feeds"]))
+    return newest.valid.read().unionByName(newest.quarantine.read(), allowMissingColumns=True)
+
+
+def monthly_reports_upsert(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Build the report table from the files that were fetched first, then upsert the others into it."""
+    tables = Tables(spark, tables_dir)
+    merged = MergedReports(spark, store or new_folder(spark, "merged-reports"))
+    for archives in halves(tables["archives"], "fetched_at"):
+        merged.upsert(landed_archives(archives, tables["feeds"]))
+    return merged.read()

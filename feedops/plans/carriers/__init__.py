@@ -1,0 +1 @@
+"""Analyses that bring the carrier records of the snapshots and the monthly reports together."""

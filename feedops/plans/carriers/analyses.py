@@ -1,0 +1,93 @@
+"""Reports are reduced to one row per carrier before any join, so a very frequent carrier costs nothing extra."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from feedops.functions import exprs
+from feedops.operators.groups import Groups, group_sum
+from feedops.operators.relational import latest
+from feedops.plans.archives.landed import landed_archives, valid_reports
+from feedops.plans.archives.monthly_reports import as_statements, merge_statements
+from feedops.plans.snapshots.records import current, valid_records
+from feedops.sources.shared_folder import pin
+from feedops.sources.tables import Tables
+
+# Sketches with 2^14 buckets have a standard error of 0.8 percent.
+_SKETCH_BITS = 14
+
+
+def _reports_with_month(tables: Tables) -> DataFrame:
+    return valid_reports(landed_archives(tables["archives"], tables["feeds"]).where("period IS NOT NULL"))
+
+
+def unknown_carriers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Carriers that monthly reports name but no feed's current snapshot holds. A restated report counts once."""
+    tables = Tables(spark, tables_dir)
+    named = (
+        valid_reports(landed_archives(tables["archives"], tables["feeds"]))
+        .where("carrier_no IS NOT NULL")
+        .groupBy("carrier_no", "feed")
+        .agg(*exprs("count(DISTINCT report_no) AS reports", "max(event_date) AS last_event_date"))
+        .groupBy("carrier_no")
+        .agg(*exprs("sum(reports) AS reports", "count(*) AS feeds", "max(last_event_date) AS last_event_date"))
+    )
+    known = valid_records(current(tables["csv_snapshots"])).select("carrier_no").distinct()
+    return named.join(known, "carrier_no", "left_anti")
+
+
+def approx_distinct_carriers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many different carriers the reports name in each month and up to it, from one HyperLogLog sketch per month."""
+    tables = Tables(spark, tables_dir)
+    months = (
+        _reports_with_month(tables)
+        .where("carrier_no IS NOT NULL")
+        .groupBy("period")
+        .agg(*exprs("count(*) AS report_lines", f"hll_sketch_agg(carrier_no, {_SKETCH_BITS}) AS sketch"))
+    )
+    # This window has no partitions, but only one row per calendar month.
+    return months.selectExpr(
+        "period",
+        "report_lines",
+        "hll_sketch_estimate(sketch) AS carriers",
+        "hll_sketch_estimate(hll_union_agg(sketch) OVER (ORDER BY period)) AS carriers_so_far",
+    )
+
+
+def downstream_carrier_analysis(
+    spark: SparkSession, tables_dir: str, review_ratio: float = 3.0, min_reports: int = 5
+) -> DataFrame:
+    """A safety profile of every registered carrier, and whether it should be reviewed.
+
+    A carrier's record is the one in the most recent current snapshot that has it; its reports are
+    taken as last corrected. `area_ratio` is its points per power unit over those of its whole area.
+    It is up for `review` from `review_ratio` on, if at least `min_reports` reports bear that out.
+    """
+    tables = Tables(spark, tables_dir)
+    registered = latest(valid_records(current(tables["csv_snapshots"])), ["carrier_no"], "version_ts, feed, record_no")
+    reported = (
+        merge_statements(as_statements(_reports_with_month(tables)))
+        .groupBy("carrier_no")
+        .agg(*exprs("count(*) AS reports", "sum(points) AS points", "max(event_date) AS last_event_date"))
+    )
+    carriers = pin(
+        registered.join(reported, "carrier_no", "left").selectExpr(
+            "carrier_no",
+            "legal_name",
+            "coalesce(area, 'unknown') AS area",
+            "power_units",
+            "coverage_usd",
+            "coalesce(reports, 0) AS reports",
+            "coalesce(points, 0) AS points",
+            "last_event_date",
+        )
+    )
+    compared = Groups(carriers, "area").scan(
+        carriers.withColumn("points_per_unit", F.expr("try_divide(points, power_units)")),
+        ["carrier_no"],
+        area_points=group_sum("IF(power_units > 0, points, 0)"),
+        area_units=group_sum("power_units"),
+    )
+    rated = compared.selectExpr(
+        *carriers.columns, "points_per_unit", "try_divide(points_per_unit * area_units, area_points) AS area_ratio"
+    )
+    return rated.selectExpr("*", f"(area_ratio >= {review_ratio}D AND reports >= {min_reports:d}) IS TRUE AS review")

@@ -1,0 +1 @@
+"""Download progress. A download is the events of one feed and run_id, in order of time and seq."""

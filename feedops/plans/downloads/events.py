@@ -1,0 +1,94 @@
+"""From raw download events to running totals, throttled samples and whole downloads.
+
+Events may be repeated, late or lost. A download starts with its first event, whatever the kind.
+"""
+
+from pyspark.sql import DataFrame
+
+from feedops.defaults import SAMPLE_INTERVAL_S
+from feedops.functions import exprs
+from feedops.functions.times import seconds_between
+from feedops.functions.transfers import megabytes, speed
+from feedops.operators.groups import Groups, running_min, running_sum
+from feedops.operators.relational import latest, lookup
+from feedops.operators.throttle import throttle
+
+DOWNLOAD = ("feed", "run_id")
+EVENT_ORDER = ("ts", "seq")
+
+# Only chunks carry bytes.
+BYTES = "IF(kind = 'chunk', coalesce(chunk_bytes, 0), 0) AS bytes"
+
+
+def distinct_events(by_download: Groups, progress: DataFrame, *extra: str) -> DataFrame:
+    """Each event once, with its `bytes` and any `extra` columns."""
+    return by_download.distinct(progress.selectExpr(*DOWNLOAD, *EVENT_ORDER, "kind", BYTES, *extra))
+
+
+def with_rates(chunks: DataFrame) -> DataFrame:
+    """Add `elapsed_s`, `mb` and `mb_per_s` to rows that have `started_at`, `ts` and `total_bytes`."""
+    timed = chunks.withColumn("elapsed_s", seconds_between("started_at", "ts"))
+    return timed.withColumns({"mb": megabytes("total_bytes"), "mb_per_s": speed("total_bytes", "elapsed_s")})
+
+
+def running_totals(by_download: Groups, events: DataFrame) -> DataFrame:
+    """The chunks, each with its download's `started_at` and the `total_bytes` up to and including it."""
+    totals = by_download.scan(events, EVENT_ORDER, total_bytes=running_sum("bytes"), started_at=running_min("ts"))
+    return totals.where("kind = 'chunk'").drop("kind", "bytes")
+
+
+def chunk_rates(progress: DataFrame) -> DataFrame:
+    """Total and average speed of its download at every chunk."""
+    by_download = Groups(progress, *DOWNLOAD)
+    return with_rates(running_totals(by_download, distinct_events(by_download, progress)))
+
+
+def samples(by_download: Groups, events: DataFrame, interval_s: float = SAMPLE_INTERVAL_S) -> DataFrame:
+    """The chunks that get reported: those at least an interval after the last report, or after the start."""
+    return with_rates(throttle(by_download, running_totals(by_download, events), EVENT_ORDER, "started_at", interval_s))
+
+
+def download_spans(progress: DataFrame) -> DataFrame:
+    """First and last event time of each download, and whether it `finished`. Repeated rows change none of these."""
+    return progress.groupBy(*DOWNLOAD).agg(
+        *exprs("min(ts) AS started_at", "max(ts) AS last_event_at", "bool_or(kind = 'finish') AS finished")
+    )
+
+
+def download_totals(progress: DataFrame) -> DataFrame:
+    """One row per download, with its worker, span, size and average speed."""
+    events = distinct_events(Groups(progress, *DOWNLOAD), progress, "worker")
+    totals = events.groupBy(*DOWNLOAD).agg(
+        *exprs(
+            "min_by(worker, struct(ts, seq)) AS worker",
+            "min(ts) AS started_at",
+            "max(ts) AS last_event_at",
+            "count_if(kind = 'chunk') AS chunks",
+            "sum(bytes) AS total_bytes",
+            "bool_or(kind = 'finish') AS finished",
+        )
+    )
+    timed = totals.withColumn("duration_s", seconds_between("started_at", "last_event_at"))
+    return timed.withColumn("mb_per_s", speed("total_bytes", "duration_s"))
+
+
+def running_downloads(spans: DataFrame) -> DataFrame:
+    """Each feed's download with the latest start, unless that one has finished."""
+    return latest(spans.selectExpr(*DOWNLOAD, "started_at", "finished"), ["feed"], "started_at, run_id").where("NOT finished")
+
+
+def last_samples(progress: DataFrame, downloads: DataFrame, interval_s: float) -> DataFrame:
+    """The last sample of each of the given downloads that has one, with the worker of its first event."""
+    by_download = Groups(progress, *DOWNLOAD)
+    events = distinct_events(by_download, lookup(progress, downloads, DOWNLOAD, "left_semi"), "worker")
+    owned = by_download.scan(events, EVENT_ORDER, first_event=running_min("struct(ts, seq, worker)")).drop("worker")
+    reports = samples(by_download, owned, interval_s).selectExpr(*DOWNLOAD, "first_event.worker", *EVENT_ORDER, "mb", "mb_per_s")
+    return latest(reports, DOWNLOAD, "ts, seq").drop("seq")
+
+
+def live_samples(progress: DataFrame, interval_s: float = SAMPLE_INTERVAL_S) -> DataFrame:
+    """The last sample of each active feed: one whose latest download has a sample and has not finished.
+
+    An aggregate finds the running downloads first, so only their events are sorted and throttled.
+    """
+    return last_samples(progress, running_downloads(download_spans(progress)), interval_s)

@@ -1,0 +1,80 @@
+"""Reports on single downloads."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from feedops.defaults import SAMPLE_INTERVAL_S
+from feedops.functions.times import interval, seconds_between
+from feedops.operators.groups import Groups, previous, running_sum
+from feedops.operators.relational import lookup
+from feedops.plans.downloads.events import DOWNLOAD, EVENT_ORDER, chunk_rates, distinct_events, download_totals, samples
+from feedops.plans.history.entries import RUN, steps
+from feedops.sources.shared_folder import pin
+from feedops.sources.tables import Tables, read_table
+
+
+def running_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The bytes so far and the average speed of every download at every chunk."""
+    rates = chunk_rates(read_table(spark, tables_dir, "progress"))
+    return rates.selectExpr(*DOWNLOAD, "seq", "ts", "total_bytes", "elapsed_s", "mb", "mb_per_s")
+
+
+def progress_samples(spark: SparkSession, tables_dir: str, interval_s: float = SAMPLE_INTERVAL_S) -> DataFrame:
+    """The progress reports of every download, at least `interval_s` apart. A short download has none."""
+    progress = read_table(spark, tables_dir, "progress")
+    by_download = Groups(progress, *DOWNLOAD)
+    reported = samples(by_download, distinct_events(by_download, progress), interval_s)
+    return reported.selectExpr(*DOWNLOAD, "seq", "ts", "mb", "mb_per_s")
+
+
+def download_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size, duration and speed of each download, with the outcome that its run logged for the feed's family."""
+    tables = Tables(spark, tables_dir)
+    downloads = lookup(download_totals(tables["progress"]), tables["feeds"], ["feed"])
+    outcomes = steps(tables["update_history"]).selectExpr(*RUN, "update_type AS family", "end_status AS step_status")
+    return lookup(downloads, outcomes, [*RUN, "family"]).selectExpr(
+        *DOWNLOAD,
+        "worker",
+        "family",
+        "started_at",
+        "duration_s",
+        "chunks",
+        "total_bytes",
+        "mb_per_s",
+        "finished",
+        "step_status",
+    )
+
+
+def download_stalls(spark: SparkSession, tables_dir: str, threshold_s: float = 60) -> DataFrame:
+    """The pauses of more than `threshold_s` between two events of a download."""
+    progress = read_table(spark, tables_dir, "progress")
+    by_download = Groups(progress, *DOWNLOAD)
+    events = by_download.scan(
+        distinct_events(by_download, progress), EVENT_ORDER, stalled_at=previous("ts"), total_bytes=running_sum("bytes")
+    )
+    return (
+        events.where(f"ts - stalled_at > {interval(threshold_s)}")
+        .withColumn("stall_s", seconds_between("stalled_at", "ts"))
+        .selectExpr(
+            *DOWNLOAD,
+            "seq",
+            "stalled_at",
+            "ts AS resumed_at",
+            "stall_s",
+            "kind AS ended_by",
+            "total_bytes - bytes AS bytes_before",
+        )
+    )
+
+
+def slow_downloads(spark: SparkSession, tables_dir: str, min_peers: int = 5, share_of_median: float = 0.25) -> DataFrame:
+    """Finished downloads far below the exact median speed of their worker and family."""
+    tables = Tables(spark, tables_dir)
+    finished = download_totals(tables["progress"]).where("finished AND total_bytes > 0")
+    speeds = pin(lookup(finished, tables["feeds"], ["feed"], "inner").selectExpr(*DOWNLOAD, "worker", "family", "mb_per_s"))
+    return (
+        Groups(speeds, "worker", "family")
+        .with_median(speeds, "mb_per_s")
+        .where(f"members >= {min_peers:d} AND mb_per_s < median * {share_of_median}D")
+        .selectExpr(*speeds.columns, "median AS median_mb_per_s", "members AS peers")
+    )

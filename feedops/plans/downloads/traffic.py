@@ -1,0 +1,88 @@
+"""The load that all downloads together put on the fleet and on the publishers."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from feedops.functions import exprs
+from feedops.functions.times import floor_time
+from feedops.functions.transfers import url_host
+from feedops.operators.groups import Groups, group_sum, running_sum
+from feedops.operators.relational import lookup
+from feedops.plans.downloads.events import DOWNLOAD, chunk_rates, distinct_events, download_spans
+from feedops.sources.shared_folder import pin
+from feedops.sources.tables import Tables, read_table
+
+# A quantile's position is off by at most one in this many values.
+_QUANTILE_ACCURACY = 1000
+
+
+def download_concurrency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each hour: how many downloads ran in it, the most that ran at once, and when that first was.
+
+    A download runs from its first event up to, but not including, its last. It is cut at the full
+    hours, so every hour is swept by itself from a count of zero.
+    """
+    spans = download_spans(read_table(spark, tables_dir, "progress")).where("started_at < last_event_at")
+    pieces = (
+        spans.withColumn("first_hour", floor_time("started_at", 3600))
+        .selectExpr("*", "explode(sequence(0, (last_event_at - first_hour) DIV INTERVAL 1 HOUR)) AS hours_on")
+        .selectExpr("*", "timestampadd(HOUR, hours_on, first_hour) AS hour_start")
+        .where("hour_start < last_event_at")
+    )
+    changes = pin(
+        pieces.selectExpr(
+            "hour_start",
+            """stack(2,
+                greatest(started_at, hour_start), 1,
+                least(last_event_at, hour_start + INTERVAL 1 HOUR), -1) AS (instant, change)""",
+        )
+        .groupBy("hour_start", "instant")
+        .agg(*exprs("sum(change) AS change", "count_if(change > 0) AS begun"))
+    )
+    levels = Groups(changes, "hour_start").scan(changes, ["instant"], running=running_sum("change"))
+    return levels.groupBy("hour_start").agg(
+        *exprs("sum(begun) AS downloads", "max(running) AS peak", "min_by(instant, struct(-running, instant)) AS peak_at")
+    )
+
+
+def host_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes, downloads and feeds drawn from each publisher's host per UTC day, and its share of the day."""
+    tables = Tables(spark, tables_dir)
+    chunks = tables["progress"].where("kind = 'chunk'")
+    feed_days = (
+        distinct_events(Groups(chunks, *DOWNLOAD), chunks)
+        .groupBy(*exprs(*DOWNLOAD, "date(ts) AS utc_date"))
+        .agg(F.expr("sum(bytes) AS bytes"))
+        .groupBy("feed", "utc_date")
+        .agg(*exprs("sum(bytes) AS bytes", "count(*) AS downloads"))
+    )
+    host_days = pin(
+        lookup(feed_days, tables["feeds"].withColumn("host", url_host("url")), ["feed"])
+        .groupBy(*exprs("coalesce(host, 'unknown') AS host", "utc_date"))
+        .agg(*exprs("sum(bytes) AS total_bytes", "sum(downloads) AS downloads", "count(*) AS feeds"))
+    )
+    totalled = Groups(host_days, "utc_date").scan(host_days, ["host"], day_bytes=group_sum("total_bytes"))
+    return totalled.selectExpr(*host_days.columns, "try_divide(total_bytes, day_bytes) AS day_share")
+
+
+def approx_speed_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median, 90th and 99th percentile of the speed at every chunk, per family and UTC day, from sketches."""
+    tables = Tables(spark, tables_dir)
+    sketched = (
+        lookup(chunk_rates(tables["progress"]), tables["feeds"], ["feed"])
+        .groupBy(*exprs("coalesce(family, 'unknown') AS family", "date(ts) AS utc_date"))
+        .agg(*exprs("count(*) AS chunks", f"approx_percentile(mb_per_s, array(0.5, 0.9, 0.99), {_QUANTILE_ACCURACY}) AS q"))
+    )
+    return sketched.selectExpr("family", "utc_date", "chunks", "q[0] AS p50", "q[1] AS p90", "q[2] AS p99")
+
+
+def approx_heavy_feeds(spark: SparkSession, tables_dir: str, min_share: float = 0.005) -> DataFrame:
+    """The feeds that make up at least `min_share` of the progress rows, repeated rows included.
+
+    Every task counts its own rows first, so only one counter per feed and task is shuffled. That is
+    about what a sketch would cost, and the estimates come out exact.
+    """
+    progress = read_table(spark, tables_dir, "progress")
+    counts = progress.groupBy("feed").agg(F.expr("count(*) AS estimated_rows"))
+    totalled = counts.withColumn("total_rows", progress.selectExpr("count(*)").scalar())
+    return totalled.where(f"estimated_rows >= total_rows * {min_share}")

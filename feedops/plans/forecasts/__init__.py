@@ -1,0 +1,5 @@
+"""Predictions for planning the nightly window.
+
+Each model learns from the cases before a cut-off and is shown on the later ones, next to what really
+happened. The features of a case use only what was known when it began.
+"""

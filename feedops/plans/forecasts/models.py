@@ -1,0 +1,109 @@
+"""Whether a check will find something, how long a download will take, and whether a step will fail."""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from feedops.functions.times import time_literal
+from feedops.operators.estimators import predict_chance, predict_level
+from feedops.operators.groups import Groups, max_before, previous, running_sum
+from feedops.operators.relational import lookup, spread
+from feedops.plans.downloads.events import DOWNLOAD, download_totals
+from feedops.plans.freshness.versions import parse_polls
+from feedops.plans.history.entries import IS_FAMILY, STEP, steps
+from feedops.sources.shared_folder import pin
+from feedops.sources.tables import Tables, read_table
+
+TRAINING_END = datetime(2025, 3, 24)
+
+
+def new_version_forecast(spark: SparkSession, tables_dir: str, training_end: datetime = TRAINING_END) -> DataFrame:
+    """The chance that a poll finds a version later than all seen before, so that needless ones can be skipped.
+
+    Feeds tend to publish at a fixed time of day. The model asks how often that time has come round
+    since the last poll, whether only on a weekend that the feed has never used, and how the age of
+    the newest version compares with the last pause between versions.
+    """
+    raw = read_table(spark, tables_dir, "feed_metadata")
+    by_feed, order = Groups(raw, "feed"), ["polled_at", "poll_id"]
+    polls = by_feed.distinct(parse_polls(spread(raw, "poll_id")).drop("error").where("version_ts IS NOT NULL"))
+    compared = by_feed.scan(polls, order, newest=max_before("version_ts"), last_poll=previous("polled_at"))
+    with_habits = by_feed.scan(
+        compared.where("newest IS NOT NULL").selectExpr("*", "version_ts > newest AS changed"),
+        order,
+        last_pause=previous("IF(changed, (version_ts - newest + INTERVAL 12 HOURS) DIV INTERVAL 1 DAY, NULL)"),
+        uses_weekends=max_before("changed AND weekday(date(version_ts)) >= 5"),
+    )
+    cases = (
+        with_habits.withColumn("is_training", F.expr("polled_at") < time_literal(training_end))
+        .selectExpr("*", "(polled_at - newest) DIV INTERVAL 1 DAY AS age")
+        .selectExpr("*", "age - (last_poll - newest) DIV INTERVAL 1 DAY AS passed")
+        .selectExpr(
+            "poll_id",
+            "feed",
+            "changed",
+            "is_training",
+            "least(passed, 2) AS chances",
+            "uses_weekends IS NOT TRUE AND pmod(weekday(date(newest)) + age, 7) - passed >= 4 AS days_off",
+            "least(coalesce(last_pause, 8), 8) AS pause_days",
+            "least(greatest(age, 0), 8) AS age_days",
+        )
+    )
+    predicted = predict_chance(cases, "changed", ["chances", "days_off", "pause_days", "age_days"])
+    return predicted.selectExpr("poll_id", "feed", "changed", "chance AS probability")
+
+
+def download_time_model(spark: SparkSession, tables_dir: str, training_end: datetime = TRAINING_END) -> DataFrame:
+    """The expected duration of a finished download, from its size, its family and the worker that fetches it.
+
+    The seconds per byte are modelled on a log scale by medians, which long stalls do not drag along.
+    """
+    tables = Tables(spark, tables_dir)
+    finished = download_totals(tables["progress"]).where("finished AND total_bytes > 0 AND duration_s > 0")
+    cases = pin(
+        lookup(finished, tables["feeds"], ["feed"])
+        .withColumn("is_training", F.expr("last_event_at") < time_literal(training_end))
+        .selectExpr(
+            *DOWNLOAD,
+            "total_bytes",
+            "duration_s AS actual_s",
+            "is_training",
+            "worker",
+            "coalesce(family, 'unknown') AS family",
+            "floor(ln(total_bytes)) AS size_class",
+            "ln(duration_s / total_bytes) AS log_pace",
+        )
+    )
+    predicted = predict_level(cases, "log_pace", [["family"], ["worker"], ["size_class"]])
+    return predicted.selectExpr(*DOWNLOAD, "total_bytes", "actual_s", "coalesce(total_bytes * exp(estimate), 1) AS predicted_s")
+
+
+def step_failure_risk(spark: SparkSession, tables_dir: str, training_end: datetime = TRAINING_END) -> DataFrame:
+    """The chance that a step which has just started will fail.
+
+    Failures come in spells, and some workers are prone to them. The model asks how the worker's last
+    step of the same family ended, and what share of all its steps has failed so far.
+    """
+    history = read_table(spark, tables_dir, "update_history").where(IS_FAMILY)
+    ended = (
+        steps(history)
+        .where("started_at IS NOT NULL AND ended_at IS NOT NULL")
+        .withColumn("is_training", F.expr("ended_at") < time_literal(training_end))
+    )
+    # Each step appears twice: when it is asked about, and, never earlier, when its outcome becomes known.
+    moments = ended.selectExpr(
+        *STEP,
+        "is_training",
+        "end_status = 'failed' AS failed",
+        "stack(2, started_at, false, greatest(started_at, ended_at), true) AS (at, is_known)",
+    )
+    order = ["at", "is_known", "run_id", "update_type"]
+    moments = Groups(history, "worker").scan(
+        moments, order, known=running_sum("int(is_known)"), failures=running_sum("int(is_known AND failed)")
+    )
+    moments = Groups(history, "worker", "update_type").scan(moments, order, failed_last=previous("IF(is_known, failed, NULL)"))
+    cases = moments.where("NOT is_known").selectExpr(
+        *STEP, "failed", "is_training", "failed_last", "least(8 * failures DIV (known + 5), 3) AS proneness"
+    )
+    return predict_chance(cases, "failed", ["failed_last", "proneness"], prior_cases=20).selectExpr(*STEP, "failed", "chance AS risk")

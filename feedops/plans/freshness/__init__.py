@@ -1,0 +1 @@
+"""Which version of each feed the server has, which one is held, and whether they agree."""

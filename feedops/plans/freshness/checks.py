@@ -1,0 +1,87 @@
+"""The update check. Reports and refreshes share it, so that they cannot disagree about what is stale.
+
+Each side is reduced to one row per feed before it meets the catalogue.
+"""
+
+from datetime import date
+from functools import partial, reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from feedops.defaults import MONTHLY_FAMILIES
+from feedops.functions import exprs
+from feedops.functions.file_names import NEWEST_FIRST, candidate_months
+from feedops.plans.freshness.versions import local_versions, remote_versions
+from feedops.plans.listings.files import describe_names, feeds_of, files_on_offer
+from feedops.sources.tables import Inputs
+
+# When a monthly feed that has both files needs an update. An sms server may go back to an earlier month.
+_IS_STALE = {
+    "ftp": "(remote_period <= local_period) IS NOT TRUE",
+    "sms": "remote_file <> local_file",
+}
+_UPDATE_NEEDED = "IF(reason IN ('remote_error', 'local_error'), NULL, reason IN ('no_local', 'stale')) AS update_needed"
+
+
+def check_versions(inputs: Inputs, commits: DataFrame) -> DataFrame:
+    """Compare the latest poll of each socrata feed with its latest commit."""
+    compared = (
+        feeds_of(inputs["feeds"], "socrata")
+        .join(remote_versions(inputs["feed_metadata"]), "feed", "left")
+        .join(local_versions(commits), "feed", "left")
+    )
+    reason = """CASE
+        WHEN remote_ts IS NULL THEN 'remote_error'
+        WHEN unreadable THEN 'local_error'
+        WHEN local_ts IS NULL THEN 'no_local'
+        WHEN remote_ts > local_ts THEN 'stale'
+        ELSE 'current'
+    END AS reason"""
+    error = """CASE reason
+        WHEN 'remote_error' THEN 'no version from the server: ' || coalesce(remote_error, 'never_polled')
+        WHEN 'local_error' THEN 'the local version file is unreadable'
+    END AS error"""
+    return compared.selectExpr("*", reason).selectExpr("*", error, _UPDATE_NEEDED).drop("remote_error", "unreadable")
+
+
+def check_files(inputs: Inputs, family: str, local_files: DataFrame, check_date: date) -> DataFrame:
+    """Compare the newest remote file of each feed of a monthly family with the newest of `local_files`."""
+    names = _remote_names(inputs, family, check_date).selectExpr("feed", "file_name", "'remote' AS side")
+    names = names.unionByName(local_files.selectExpr("feed", "file_name", "'local' AS side"))
+    newest = (
+        describe_names(names.withColumn("family", F.lit(family)))
+        .where("eligible")
+        .groupBy("feed")
+        .agg(
+            *exprs(
+                f"min_by(file_name, {NEWEST_FIRST}) FILTER (WHERE side = 'local') AS local_file",
+                f"min_by(file_name, {NEWEST_FIRST}) FILTER (WHERE side = 'remote') AS remote_file",
+                "max(period) FILTER (WHERE side = 'local') AS local_period",
+                "max(period) FILTER (WHERE side = 'remote') AS remote_period",
+            )
+        )
+    )
+    reason = f"""CASE
+        WHEN remote_file IS NULL THEN 'no_remote'
+        WHEN local_file IS NULL THEN 'no_local'
+        WHEN {_IS_STALE[family]} THEN 'stale'
+        ELSE 'current'
+    END AS reason"""
+    compared = feeds_of(inputs["feeds"], family).join(newest, "feed", "left")
+    return compared.selectExpr("feed", "family", "local_file", "remote_file", reason).selectExpr("*", _UPDATE_NEEDED)
+
+
+def check_all(inputs: Inputs, check_date: date) -> DataFrame:
+    """One row for each catalogue feed, checked against the local state that the input tables record."""
+    local_files = inputs["file_manifest"].where("side = 'local'")
+    checks = [check_files(inputs, family, local_files, check_date) for family in MONTHLY_FAMILIES]
+    unite = partial(DataFrame.unionByName, allowMissingColumns=True)
+    return reduce(unite, checks, check_versions(inputs, inputs["feed_state"]))
+
+
+def _remote_names(inputs: Inputs, family: str, check_date: date) -> DataFrame:
+    if family == "ftp":
+        return inputs["file_manifest"].where("side = 'remote'")
+    probed = candidate_months(f"DATE'{check_date.isoformat()}'")
+    return files_on_offer(inputs["archives"]).where(F.array_contains(probed, F.col("period")))

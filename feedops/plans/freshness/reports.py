@@ -1,0 +1,107 @@
+"""The update check as a flat table, as nested JSON and as the operator's overview. None changes stored data."""
+
+import math
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from feedops.defaults import CHECK_DATE, FAMILIES, ZONE
+from feedops.functions import exprs
+from feedops.functions.times import display_time, iso_seconds, iso_text, to_local
+from feedops.plans.downloads.events import live_samples
+from feedops.plans.freshness.checks import check_all
+from feedops.plans.listings.files import family_rows
+from feedops.sources.shared_folder import new_folder
+from feedops.sources.tables import Tables
+
+FEEDS_PER_DOCUMENT = 500
+
+_RESULT_SCHEMA = (
+    "struct<local_date string, server_date string, local_file string, server_file string,"
+    " update_needed boolean, error string>"
+)
+
+
+def refresh_plan(spark: SparkSession, tables_dir: str, check_date: date = CHECK_DATE) -> DataFrame:
+    """For every catalogue feed: both versions, whether a refresh would download, and why."""
+    checks = check_all(Tables(spark, tables_dir), check_date)
+    return checks.withColumns({"local_ts": iso_seconds("local_ts"), "remote_ts": iso_seconds("remote_ts")}).selectExpr(
+        "feed",
+        "family",
+        "coalesce(local_ts, local_file) AS local_version",
+        "coalesce(remote_ts, remote_file) AS remote_version",
+        "update_needed",
+        "reason",
+        "local_file <> remote_file AS names_differ",
+    )
+
+
+def write_check_report(checks: DataFrame, folder: str, documents_per_family: int) -> None:
+    """Write lines of JSON like `{"ftp": {"Crash": {...}}}`, each family's feeds shared among several documents."""
+    result = """CASE
+        WHEN error IS NOT NULL THEN to_variant_object(struct(error))
+        WHEN family = 'socrata' THEN to_variant_object(struct(local_date, server_date, update_needed))
+        ELSE to_variant_object(struct(local_file, remote_file AS server_file, update_needed))
+    END"""
+    documents = (
+        checks.withColumns({"local_date": iso_text("local_ts"), "server_date": iso_text("remote_ts")})
+        .groupBy(*exprs("family", f"pmod(xxhash64(feed), {documents_per_family})"))
+        .agg(F.expr(f"map_from_entries(collect_list(struct(feed, {result}))) AS results"))
+    )
+    documents.selectExpr("to_json(map(family, results))").write.text(folder)
+
+
+def read_check_report(spark: SparkSession, folder: str) -> DataFrame:
+    """A written report as one row per feed."""
+    schema = ", ".join(f"{family} map<string, {_RESULT_SCHEMA}>" for family in FAMILIES)
+    by_family = spark.read.schema(schema).json(folder).unpivot([], list(FAMILIES), "family", "results")
+    return by_family.selectExpr("family", "explode(results) AS (feed, result)").selectExpr("family", "feed", "result.*")
+
+
+def check_report(
+    spark: SparkSession, tables_dir: str, store: str | None = None, check_date: date = CHECK_DATE
+) -> DataFrame:
+    """Publish the check as nested JSON in the new folder `store`, and count per family what the report holds."""
+    tables = Tables(spark, tables_dir)
+    folder = store or new_folder(spark, "check-report")
+    documents = max(1, math.ceil(tables["feeds"].count() / FEEDS_PER_DOCUMENT))
+    write_check_report(check_all(tables, check_date), folder, documents)
+    counts = (
+        read_check_report(spark, folder)
+        .groupBy("family")
+        .agg(
+            *exprs(
+                "count(*) AS feeds",
+                "count(error) AS errors",
+                "count_if(update_needed) AS needing_update",
+                "count_if(NOT update_needed) AS not_needing_update",
+            )
+        )
+    )
+    return family_rows(spark).join(counts, "family", "left").fillna(0)
+
+
+def dataset_table(spark: SparkSession, tables_dir: str, check_date: date = CHECK_DATE, zone: str = ZONE) -> DataFrame:
+    """The operator's overview: readable versions, a status label, and figures of any running download."""
+    tables = Tables(spark, tables_dir)
+    live = live_samples(tables["progress"]).selectExpr("feed", "mb", "mb_per_s")
+    checks = (
+        check_all(tables, check_date)
+        .withColumns({name: to_local(name, zone) for name in ("local_ts", "remote_ts")})
+        .withColumns({name: display_time(name) for name in ("local_ts", "remote_ts")})
+    )
+    return checks.join(live, "feed", "left").selectExpr(
+        "feed",
+        "upper(family) || ' DATASETS' AS section",
+        "coalesce(local_ts, local_file, 'Not Found') AS local_text",
+        "coalesce(remote_ts, remote_file, 'Not Found') AS server_text",
+        """CASE
+            WHEN mb IS NOT NULL THEN 'Updating'
+            WHEN error IS NOT NULL THEN 'Error'
+            WHEN update_needed THEN 'Needs Update'
+            ELSE 'Updated'
+        END AS status""",
+        "mb",
+        "mb_per_s",
+    )

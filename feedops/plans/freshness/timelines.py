@@ -1,0 +1,108 @@
+"""How the published and the held versions of each feed moved over time."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from feedops.functions import exprs
+from feedops.functions.times import epoch_micros, floor_time, seconds_between
+from feedops.operators.groups import Groups, max_before, previous, running_min
+from feedops.operators.relational import spread
+from feedops.plans.freshness.versions import parse_commits, parse_polls
+from feedops.sources.tables import read_table
+
+
+def _read_logs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, Groups]:
+    polls = read_table(spark, tables_dir, "feed_metadata")
+    commits = read_table(spark, tables_dir, "feed_state")
+    by_feed = Groups(polls.unionByName(commits, allowMissingColumns=True), "feed")
+    return parse_polls(spread(polls, "poll_id")), parse_commits(spread(commits, "commit_id")), by_feed
+
+
+def freshness_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Judge every past poll against the local version held at that moment.
+
+    Polls and commits are put on one timeline per feed, so no poll is ever paired with all commits.
+    """
+    polls, commits, by_feed = _read_logs(spark, tables_dir)
+    asked = polls.selectExpr("feed", "polled_at AS at", "poll_id", "version_ts AS remote_ts").distinct()
+    written = commits.selectExpr("feed", "committed_at AS at", "struct(commit_id, version_ts, state) AS written")
+    # Commits have no poll_id, so at equal times they sort ahead of polls.
+    timeline = by_feed.scan(
+        asked.unionByName(written, allowMissingColumns=True),
+        ["at", "poll_id", "written.commit_id"],
+        held=previous("written"),
+    )
+    return timeline.where("poll_id IS NOT NULL").selectExpr(
+        "poll_id",
+        "feed",
+        "remote_ts",
+        "held.commit_id",
+        "held.version_ts AS local_ts",
+        """CASE
+            WHEN remote_ts IS NULL THEN 'remote_error'
+            WHEN held.state = 'unreadable' THEN 'local_error'
+            WHEN held.version_ts IS NULL THEN 'no_local'
+            WHEN remote_ts > held.version_ts THEN 'behind'
+            WHEN remote_ts < held.version_ts THEN 'ahead'
+            ELSE 'current'
+        END AS verdict""",
+    )
+
+
+def refresh_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each published version: when the local copy caught up with it, and whether it was ever stored."""
+    polls, commits, by_feed = _read_logs(spark, tables_dir)
+    # Published versions are whole seconds, so a commit reaches one exactly if its whole seconds do.
+    commits = commits.withColumn("version_ts", floor_time("version_ts", 1))
+    versions = (
+        polls.unionByName(commits, allowMissingColumns=True)
+        .where("version_ts IS NOT NULL")
+        .groupBy("feed", "version_ts")
+        .agg(*exprs("min(polled_at) AS first_seen", "min(committed_at) AS stored_at"))
+        .withColumn("version_micros", epoch_micros("version_ts"))
+    )
+    reached = by_feed.scan(versions, ["-version_micros"], caught_up_at=running_min("stored_at"))
+    return (
+        reached.where("first_seen IS NOT NULL")
+        .withColumn("lag_s", seconds_between("version_ts", "caught_up_at"))
+        .selectExpr(
+            "feed",
+            "version_ts",
+            "first_seen",
+            "caught_up_at",
+            "lag_s",
+            """CASE
+                WHEN caught_up_at IS NULL THEN 'pending'
+                WHEN stored_at IS NULL THEN 'skipped'
+                ELSE 'stored'
+            END AS state""",
+        )
+    )
+
+
+def publication_cadence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed: the median time between versions, how often the version went back, and whether one is overdue."""
+    raw = read_table(spark, tables_dir, "feed_metadata")
+    by_feed = Groups(raw, "feed")
+    polls = by_feed.distinct(parse_polls(spread(raw, "poll_id")).drop("error").where("version_ts IS NOT NULL"))
+    versions = (
+        by_feed.scan(polls, ["polled_at", "poll_id"], highest=max_before("version_ts"))
+        .groupBy("feed", "version_ts")
+        .agg(*exprs("count_if(version_ts < highest) AS regressions", "max(polled_at) AS last_poll"))
+    )
+    gaps = by_feed.scan(versions, ["version_ts"], earlier=previous("version_ts"))
+    cadence = (
+        by_feed.with_median(gaps.withColumn("gap_s", seconds_between("earlier", "version_ts")), "gap_s")
+        .groupBy("feed")
+        .agg(
+            *exprs(
+                "count(*) AS versions",
+                "max(version_ts) AS newest_version",
+                "max(median) AS median_gap_s",
+                "sum(regressions) AS regressions",
+                "max(last_poll) AS last_poll",
+            )
+        )
+    )
+    overdue = seconds_between("newest_version", "last_poll") > F.expr("2 * median_gap_s")
+    return cadence.withColumn("overdue", overdue).drop("last_poll")

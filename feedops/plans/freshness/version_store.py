@@ -1,0 +1,51 @@
+"""A stored table with one current local version per feed, kept up from the log of commits."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from feedops.functions import exprs
+from feedops.operators.relational import halves
+from feedops.plans.freshness.versions import parse_commits
+from feedops.sources.shared_folder import new_folder
+from feedops.sources.stored import StoredTable
+from feedops.sources.tables import read_table
+
+_COMMIT = "struct<committed_at timestamp_ntz, commit_id bigint, version_ts timestamp_ntz, state string>"
+
+
+class VersionStore:
+    """Keeps each feed's latest commit and its latest commit that has a version.
+
+    Both are maxima, so batches may come in any order and any number of times.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        schema = f"feed string, latest {_COMMIT}, latest_good {_COMMIT}"
+        self._table = StoredTable(spark, path, schema, key=["feed"], compact_every=16)
+
+    def upsert(self, commits: DataFrame) -> None:
+        commit = "struct(committed_at, commit_id, version_ts, state)"
+        arrived = parse_commits(commits).selectExpr(
+            "feed", f"{commit} AS latest", f"IF(state = 'ok', {commit}, NULL) AS latest_good"
+        )
+        stored = self._table.read().join(commits.select("feed").distinct(), "feed", "left_semi")
+        merged = arrived.unionByName(stored).groupBy("feed")
+        self._table.write(merged.agg(*exprs("max(latest) AS latest", "max(latest_good) AS latest_good")))
+
+    def read(self) -> DataFrame:
+        return self._table.read().selectExpr(
+            "feed",
+            "latest.commit_id",
+            "latest.committed_at",
+            "latest.version_ts",
+            "latest.state",
+            "latest_good.version_ts AS last_good_version",
+        )
+
+
+def version_store_upsert(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Fold all commits into a version store, the recent half first so that it is of use early."""
+    versions = VersionStore(spark, store or new_folder(spark, "versions"))
+    earlier, later = halves(read_table(spark, tables_dir, "feed_state"), "committed_at")
+    versions.upsert(later)
+    versions.upsert(earlier)
+    return versions.read()

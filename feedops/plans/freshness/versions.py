@@ -1,0 +1,72 @@
+"""Versions of time-versioned feeds, read from the server's answers and from local version files."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from feedops.defaults import ZONE
+from feedops.functions.strict_json import json_type, member, parse_json, typed_member
+from feedops.functions.times import from_epoch_seconds, iso_text, parse_iso, to_local
+from feedops.operators.relational import computed_once, latest, spread
+from feedops.sources.tables import read_table
+
+VERSION_FIELD = "rowsUpdatedAt"
+
+# The last second of the year 9999. Larger numbers are mistakes such as milliseconds.
+_MAX_EPOCH_S = 253_402_300_799
+
+
+def parse_polls(polls: DataFrame) -> DataFrame:
+    """Replace the status and body of each poll by `version_ts`, or by the `error` that says why it has none."""
+    answers = computed_once(polls, answer=parse_json("body"))
+    read = computed_once(answers, seconds=typed_member("answer", VERSION_FIELD, "bigint")).withColumns(
+        {"answer_type": json_type("answer"), "field_type": json_type(member("answer", VERSION_FIELD))}
+    )
+    is_version = f"http_status < 400 AND seconds BETWEEN 1 AND {_MAX_EPOCH_S}"
+    error = f"""CASE
+        WHEN {is_version} THEN NULL
+        WHEN http_status IS NULL THEN 'no_answer'
+        WHEN http_status >= 400 THEN 'http_error'
+        WHEN answer_type IS DISTINCT FROM 'object' THEN 'bad_json'
+        WHEN coalesce(field_type, 'null') = 'null' OR seconds = 0 THEN 'missing'
+        ELSE 'bad_value'
+    END"""
+    judged = read.withColumns({"version_ts": from_epoch_seconds(f"IF({is_version}, seconds, NULL)"), "error": F.expr(error)})
+    return judged.drop("http_status", "body", "answer", "seconds", "answer_type", "field_type")
+
+
+def parse_commits(commits: DataFrame) -> DataFrame:
+    """Replace the sidecar of each commit by `version_ts` and a `state`: 'ok', 'no_version' or 'unreadable'."""
+    documents = computed_once(commits, document=parse_json("sidecar"))
+    texts = documents.withColumn("text", typed_member("document", VERSION_FIELD, "string"))
+    read = computed_once(texts, version_ts=parse_iso("text")).withColumn("document_type", json_type("document"))
+    state = f"""CASE
+        WHEN version_ts IS NOT NULL THEN 'ok'
+        WHEN document_type = 'object' AND {member("document", VERSION_FIELD)} IS NULL THEN 'no_version'
+        ELSE 'unreadable'
+    END"""
+    return read.withColumn("state", F.expr(state)).drop("sidecar", "document", "text", "document_type")
+
+
+def sidecar_text(version: str) -> Column:
+    """The content of the version file that records a version."""
+    return F.to_json(F.create_map(F.lit(VERSION_FIELD), iso_text(version)))
+
+
+def remote_versions(polls: DataFrame) -> DataFrame:
+    """Each feed's `remote_ts` and `remote_error` by its latest poll. Only that poll's body is parsed."""
+    newest = parse_polls(latest(polls, ["feed"], "polled_at, poll_id"))
+    return newest.selectExpr("feed", "version_ts AS remote_ts", "error AS remote_error")
+
+
+def local_versions(commits: DataFrame) -> DataFrame:
+    """Each feed's `local_ts` by its latest commit, when that was made, and whether it is `unreadable`."""
+    newest = parse_commits(latest(commits, ["feed"], "committed_at, commit_id"))
+    return newest.selectExpr("feed", "version_ts AS local_ts", "committed_at", "state = 'unreadable' AS unreadable")
+
+
+def poll_versions(spark: SparkSession, tables_dir: str, zone: str = ZONE) -> DataFrame:
+    """Every poll once, with the version it showed or the reason why it showed none."""
+    polls = parse_polls(spread(read_table(spark, tables_dir, "feed_metadata"), "poll_id")).distinct()
+    return polls.withColumn("version_local", to_local("version_ts", zone)).selectExpr(
+        "poll_id", "feed", "polled_at", "version_ts", "version_local", "error"
+    )

@@ -1,0 +1,5 @@
+"""The workers' log of refreshes.
+
+A run is the entries of one worker and run_id; a step is a run's entries of one update_type. A step
+starts at its earliest 'updating' entry and ends with its first final entry. Either may be missing.
+"""

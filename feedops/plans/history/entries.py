@@ -1,0 +1,48 @@
+"""Entries and steps, which all history reports are built from."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from feedops.defaults import FAMILIES
+from feedops.functions import exprs
+from feedops.functions.strict_json import parse_json, typed_member
+from feedops.operators.relational import computed_once, latest
+
+RUN = ("worker", "run_id")
+STEP = (*RUN, "update_type")
+
+IS_FINAL = "status IN ('success', 'no_update', 'failed')"
+IS_FAMILY = f"update_type IN {FAMILIES}"
+
+
+def with_details(entries: DataFrame) -> DataFrame:
+    """Add `updated`, `message` and `error` from the details, each null unless present with its proper type."""
+    fields = {"updated": "boolean", "message": "string", "error": "string"}
+    parsed = computed_once(entries, _details=parse_json("details"))
+    return parsed.withColumns({name: typed_member("_details", name, kind) for name, kind in fields.items()}).drop("_details")
+
+
+def latest_entries(history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The entry with the greatest time for each key; of entries at the same time, the one appended first."""
+    return latest(history, keys, "ts, ~seq")
+
+
+def steps(history: DataFrame) -> DataFrame:
+    """One row per step: `started_at`, the span of its entries, and time, seq, status and details of its end."""
+    grouped = (
+        history.where("run_id IS NOT NULL")
+        .groupBy(*STEP)
+        .agg(
+            *exprs(
+                "min(ts) FILTER (WHERE status = 'updating') AS started_at",
+                "min(ts) AS first_ts",
+                "max(ts) AS last_ts",
+                f"min(ts) FILTER (WHERE {IS_FINAL}) AS ended_at",
+                f"min_by(seq, struct(ts, seq)) FILTER (WHERE {IS_FINAL}) AS end_seq",
+                f"min_by(status, struct(ts, seq)) FILTER (WHERE {IS_FINAL}) AS end_status",
+                f"min_by(details, struct(ts, seq)) FILTER (WHERE {IS_FINAL}) AS details",
+            )
+        )
+    )
+    return grouped.selectExpr("*", "started_at IS NOT NULL AND ended_at IS NULL AS is_open")

@@ -1,0 +1,128 @@
+"""Refreshes that failed, died or never began."""
+
+from datetime import time
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from feedops.defaults import NIGHTLY_RUN_TIME, ZONE
+from feedops.functions import exprs
+from feedops.functions.times import interval, seconds_between, to_local, to_utc
+from feedops.operators.groups import Groups, following, group_sum, running_sum
+from feedops.plans.history.entries import RUN, steps, with_details
+from feedops.sources.tables import read_table
+
+
+def failure_streaks(spark: SparkSession, tables_dir: str, min_failures: int = 2) -> DataFrame:
+    """Spells in which a worker's steps of one type failed again and again, and when they recovered.
+
+    The failures of one spell are those that have the same next good end.
+    """
+    history = read_table(spark, tables_dir, "update_history")
+    ends = Groups(history, "worker", "update_type").scan(
+        steps(history).where("ended_at IS NOT NULL"),
+        ["ended_at", "end_seq"],
+        recovery=following("IF(end_status = 'failed', NULL, struct(ended_at, end_seq))"),
+    )
+    streaks = (
+        ends.where("end_status = 'failed'")
+        .groupBy("worker", "update_type", "recovery")
+        .agg(
+            *exprs(
+                "min_by(end_seq, struct(ended_at, end_seq)) AS first_seq",
+                "min(ended_at) AS first_failed_at",
+                "max(ended_at) AS last_failed_at",
+                "count(*) AS failures",
+                "max_by(details, struct(ended_at, end_seq)) AS details",
+            )
+        )
+    )
+    return with_details(streaks.where(f"failures >= {min_failures:d}")).selectExpr(
+        "worker",
+        "update_type",
+        "first_seq",
+        "first_failed_at",
+        "last_failed_at",
+        "failures",
+        "error AS last_error",
+        "recovery.ended_at AS recovered_at",
+    )
+
+
+def failure_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rank the first lines of the error texts for each type. An entry that was logged twice counts once."""
+    failed = read_table(spark, tables_dir, "update_history").where("status = 'failed'")
+    reason = r"coalesce(nullif(substring_index(error, '\n', 1), ''), '(none)') AS reason"
+    reasons = (
+        with_details(failed.drop("seq").distinct())
+        .groupBy(*exprs("update_type", reason))
+        .agg(*exprs("count(*) AS failures", "count(DISTINCT worker) AS workers", "max(ts) AS last_seen"))
+    )
+    ranked = Groups(failed, "update_type").scan(reasons, ["-failures", "reason"], place=running_sum("1"))
+    return ranked.withColumn("place", F.expr("int(place)"))
+
+
+def crash_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Follow each run that left a step open to the worker's first later run that left none."""
+    history = read_table(spark, tables_dir, "update_history")
+    runs = (
+        steps(history)
+        .groupBy(*RUN)
+        .agg(*exprs("min(first_ts) AS started_at", "max(last_ts) AS last_ts", "bool_or(is_open) AS broken"))
+    )
+    by_worker, order = Groups(history, "worker"), ["started_at", "run_id"]
+    numbered = by_worker.scan(runs, order, run_no=running_sum("1"), run_count=group_sum("1"))
+    followed = by_worker.scan(numbered, order, recovery=following("IF(broken, NULL, struct(run_no, run_id, last_ts))"))
+    return (
+        followed.where("broken")
+        .withColumn("recovery_s", seconds_between("started_at", "recovery.last_ts"))
+        .selectExpr(
+            *RUN,
+            "started_at",
+            "recovery.run_id AS recovery_run_id",
+            "coalesce(recovery.run_no, run_count + 1) - run_no AS broken_in_row",
+            "recovery_s",
+        )
+    )
+
+
+def missed_nightly_runs(
+    spark: SparkSession, tables_dir: str, run_time: time = NIGHTLY_RUN_TIME, grace_s: int = 3600, zone: str = ZONE
+) -> DataFrame:
+    """The nights since a worker's first entry on which it began no refresh within the grace period.
+
+    Entries are first reduced to one row per worker and night, from one due time to the next, so the
+    window holds no more rows for a worker than the log has days.
+    """
+    history = read_table(spark, tables_dir, "update_history")
+    after_midnight = interval(run_time.hour * 3600 + run_time.minute * 60 + run_time.second)
+    nights = (
+        history.withColumn("local_ts", to_local("ts", zone))
+        .groupBy(*exprs("worker", f"date(local_ts - {after_midnight}) AS night"))
+        .agg(
+            *exprs(
+                "min(ts) AS first_entry",
+                "min(ts) FILTER (WHERE status = 'updating') AS first_start",
+                "max(ts) FILTER (WHERE status = 'updating') AS last_start",
+            )
+        )
+    )
+    in_order = "PARTITION BY worker ORDER BY night"
+    linked = nights.selectExpr(
+        "*",
+        f"lead(night) OVER ({in_order}) AS next_night",
+        f"min(first_entry) OVER ({in_order}) AS known_since",
+        f"max(last_start) OVER ({in_order}) AS start_by_morning",
+        f"max(last_start) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS start_before",
+    ).withColumn("log_end", history.selectExpr("max(ts)").scalar())
+    # Each night with entries also stands for the empty nights that follow it.
+    calendar = linked.selectExpr(
+        "*", "explode(sequence(night, coalesce(next_night - 1, date(log_end) + 1))) AS local_date"
+    ).withColumn("due_at", to_utc(f"CAST(local_date AS timestamp_ntz) + {after_midnight}", zone))
+    missed = calendar.where(
+        f"""due_at BETWEEN known_since AND log_end - {interval(grace_s)}
+        AND (local_date = night AND first_start < due_at + {interval(grace_s)}) IS NOT TRUE"""
+    )
+    return missed.selectExpr(
+        "worker", "local_date", "due_at", "IF(local_date = night, start_before, start_by_morning) AS previous_start"
+    )

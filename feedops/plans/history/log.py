@@ -1,0 +1,42 @@
+"""Writing to a stored history. Entries are only ever appended."""
+
+import json
+import uuid
+
+from pyspark.sql import SparkSession
+
+from feedops.functions.times import utc_now
+from feedops.sources.stored import StoredTable
+from feedops.sources.tables import SCHEMAS
+
+
+def history_table(spark: SparkSession, path: str) -> StoredTable:
+    return StoredTable(spark, path, SCHEMAS["update_history"])
+
+
+def new_run_id() -> str:
+    return f"r{uuid.uuid4().hex[:12]}"
+
+
+class RunLog:
+    """Appends the entries of one run, with the UTC time and a seq beyond all earlier ones."""
+
+    def __init__(self, history: StoredTable, worker: str) -> None:
+        self.run_id = new_run_id()
+        self._history = history
+        self._worker = worker
+        self._seq = history.read().selectExpr("coalesce(max(seq), -1)").first()[0]
+
+    def append(self, update_type: str, status: str, **details: object) -> None:
+        self._seq += 1
+        entry = {
+            "seq": self._seq,
+            "run_id": self.run_id,
+            "worker": self._worker,
+            "update_type": update_type,
+            "status": status,
+            "ts": utc_now().isoformat(),
+            "details": json.dumps(details),
+        }
+        columns = ", ".join(f":{name} AS {name}" for name in entry)
+        self._history.write(self._history.spark.sql(f"SELECT {columns}", args=entry))

@@ -1,0 +1,88 @@
+"""Results and durations of runs and their steps."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from feedops.defaults import FAMILIES, ZONE
+from feedops.functions import exprs
+from feedops.functions.times import seconds_between, to_local
+from feedops.operators.relational import spread
+from feedops.plans.history.entries import IS_FAMILY, RUN, STEP, steps, with_details
+from feedops.sources.tables import read_table
+
+
+def step_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Start, end, outcome and error of every step; one that never ended is 'unfinished'."""
+    known = steps(read_table(spark, tables_dir, "update_history")).where("coalesce(started_at, ended_at) IS NOT NULL")
+    return (
+        with_details(known)
+        .withColumn("duration_s", seconds_between("started_at", "ended_at"))
+        .selectExpr(*STEP, "started_at", "ended_at", "coalesce(end_status, 'unfinished') AS outcome", "duration_s", "error")
+    )
+
+
+def run_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One record per run: whether each family brought something new, and the outcome of the whole."""
+    runs = (
+        steps(read_table(spark, tables_dir, "update_history"))
+        .groupBy(*RUN)
+        .agg(
+            *exprs(
+                "min(first_ts) AS started_at",
+                *(f"bool_or(update_type = '{family}' AND end_status <=> 'success') AS {family}" for family in FAMILIES),
+                f"bool_or({IS_FAMILY} AND end_status = 'failed') AS any_failed",
+                f"bool_or({IS_FAMILY} AND is_open) AS any_open",
+            )
+        )
+    )
+    outcome = f"""CASE
+        WHEN any_failed THEN 'failed'
+        WHEN any_open THEN 'unfinished'
+        WHEN {" OR ".join(FAMILIES)} THEN 'success'
+        ELSE 'no_update'
+    END AS outcome"""
+    return runs.selectExpr(*RUN, "started_at", *FAMILIES, outcome)
+
+
+def any_updated_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether anything was updated in each step, each run, each worker and the whole fleet."""
+    entries = spread(read_table(spark, tables_dir, "update_history").where(f"run_id IS NOT NULL AND {IS_FAMILY}"), "seq")
+    # JSON has one spelling of true, so details without it need not be parsed.
+    flagged = with_details(entries.withColumn("details", F.expr("IF(contains(details, 'true'), details, NULL)")))
+    step_flags = flagged.groupBy(*STEP).agg(*exprs("bool_or(updated IS TRUE) AS updated", "1L AS steps"))
+    # A rollup of no rows is empty; a row that counts for nothing makes sure of the line for the fleet.
+    nothing = spark.sql("SELECT false AS updated, 0L AS steps")
+    rolled = (
+        step_flags.unionByName(nothing, allowMissingColumns=True)
+        .rollup(*STEP)
+        .agg(
+            *exprs(
+                "decode(grouping_id(), 0, 'step', 1, 'run', 3, 'worker', 'all') AS scope",
+                "bool_or(updated) AS any_updated",
+                "sum(steps) AS step_count",
+                "count_if(updated) AS updated_steps",
+            )
+        )
+    )
+    return rolled.where("step_count > 0 OR scope = 'all'").selectExpr(
+        "scope", *STEP, "any_updated", "step_count", "updated_steps"
+    )
+
+
+def daily_outcomes(spark: SparkSession, tables_dir: str, zone: str = ZONE) -> DataFrame:
+    """How the steps that started on each local day turned out, per family."""
+    started = steps(read_table(spark, tables_dir, "update_history").where(IS_FAMILY)).where("started_at IS NOT NULL")
+    timed = started.withColumns(
+        {"local_start": to_local("started_at", zone), "duration_s": seconds_between("started_at", "ended_at")}
+    )
+    return timed.groupBy(*exprs("date(local_start) AS local_date", "update_type")).agg(
+        *exprs(
+            "count(*) AS started",
+            "count_if(end_status = 'success') AS succeeded",
+            "count_if(end_status = 'no_update') AS unchanged",
+            "count_if(end_status = 'failed') AS failed",
+            "count_if(is_open) AS unfinished",
+            "count(DISTINCT worker) AS workers",
+            "avg(duration_s) AS mean_duration_s",
+        )
+    )

@@ -1,0 +1,143 @@
+"""Older logs that workers saved as JSON arrays. They have no run ids and overlap one another."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from feedops.functions.strict_json import member, parse_json, typed_member
+from feedops.functions.times import parse_iso, seconds_between
+from feedops.operators.groups import Groups, following
+from feedops.operators.relational import computed_once, spread
+from feedops.plans.history.entries import IS_FINAL, with_details
+from feedops.sources.shared_folder import new_folder, pin
+from feedops.sources.stored import StoredTable
+from feedops.sources.tables import SCHEMAS, read_table
+
+# Entries that agree in these columns are the same event, whichever log holds them.
+_IDENTITY = ("worker", "update_type", "status", "ts")
+
+
+def parse_history_files(files: DataFrame) -> DataFrame:
+    """One row per array element and one per unreadable file, told apart by `kind`.
+
+    The kinds are 'entry', 'broken_element' and 'unreadable_file'. Details stay JSON text.
+    """
+    arrays = computed_once(spread(files, "file_path"), elements=parse_json("body").try_cast("array<variant>"))
+    elements = (
+        arrays.selectExpr("file_path", "worker", "elements", "elements IS NULL AS unreadable")
+        .selectExpr("file_path", "worker", "unreadable", "posexplode_outer(elements) AS (entry_no, element)")
+        .where("unreadable OR entry_no IS NOT NULL")
+    )
+    fields = computed_once(
+        elements.withColumn("time_text", typed_member("element", "timestamp", "string")),
+        update_type=typed_member("element", "type", "string"),
+        status=typed_member("element", "status", "string"),
+        ts=parse_iso("time_text"),
+    )
+    return fields.selectExpr(
+        "file_path",
+        "bigint(entry_no) AS entry_no",
+        *_IDENTITY,
+        f"nullif(to_json({member('element', 'details')}), 'null') AS details",
+        """CASE
+            WHEN unreadable THEN 'unreadable_file'
+            WHEN update_type IS NULL OR status IS NULL OR ts IS NULL THEN 'broken_element'
+            ELSE 'entry'
+        END AS kind""",
+    )
+
+
+def saved_entries(files: DataFrame) -> DataFrame:
+    return parse_history_files(files).where("kind = 'entry'").drop("kind")
+
+
+class ImportedHistory:
+    """The entries of saved files as a table. Importing a file again replaces what it gave before."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        schema = (
+            "file_path string, entry_no bigint, worker string, update_type string, status string,"
+            " ts timestamp_ntz, details string, kind string"
+        )
+        self._table = StoredTable(spark, path, schema, key=["file_path"])
+
+    def load(self, files: DataFrame) -> None:
+        self._table.write(parse_history_files(files), clear=files)
+
+    def entries(self) -> DataFrame:
+        return self._table.read().where("kind = 'entry'").drop("kind")
+
+    def problems(self) -> DataFrame:
+        """The unreadable files and broken elements."""
+        return self._table.read().where("kind <> 'entry'").selectExpr("file_path", "entry_no", "worker", "kind")
+
+
+class MergedHistory:
+    """A history that holds the workers' log and whatever only their saved files know.
+
+    Entries from files get new seq values and name the file they came from.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._table = StoredTable(spark, path, f"{SCHEMAS['update_history']}, file_path string")
+
+    def start_from(self, log: DataFrame) -> None:
+        """Copy the log, unless the history has been started already."""
+        if self._table.version() == 0:
+            self._table.write(log.selectExpr("*", "NULL AS file_path"))
+
+    def merge(self, files: DataFrame) -> None:
+        """Append the entries that the history lacks, each once."""
+        stored = self._table.read()
+        first_source = F.expr("min(struct(file_path, entry_no, details)) AS source")
+        missing = (
+            saved_entries(files)
+            .groupBy(*_IDENTITY)
+            .agg(first_source)
+            .join(stored.select(*_IDENTITY).distinct(), list(_IDENTITY), "left_anti")
+            .withColumn("last_seq", stored.selectExpr("coalesce(max(seq), -1)").scalar())
+        )
+        self._table.write(
+            missing.selectExpr("last_seq + 1 + monotonically_increasing_id() AS seq", "NULL AS run_id", *_IDENTITY, "source.*")
+        )
+
+    def read(self) -> DataFrame:
+        return self._table.read()
+
+
+def history_import(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Load all saved files into a table and return their entries. What cannot be read is listed, not raised."""
+    imported = ImportedHistory(spark, store or new_folder(spark, "imported-history"))
+    imported.load(read_table(spark, tables_dir, "history_files"))
+    return with_details(imported.entries()).drop("details")
+
+
+def history_merge(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Complete the log from the saved files, and show where each entry of the result came from.
+
+    The files are merged a second time, which takes in any that were saved meanwhile and otherwise adds nothing.
+    """
+    history = MergedHistory(spark, store or new_folder(spark, "merged-history"))
+    history.start_from(read_table(spark, tables_dir, "update_history"))
+    for _ in range(2):
+        history.merge(read_table(spark, tables_dir, "history_files"))
+    return history.read().selectExpr(
+        *_IDENTITY, "IF(file_path IS NULL, 'log', 'file') AS origin", "IF(file_path IS NULL, seq, NULL) AS log_seq", "file_path"
+    )
+
+
+def saved_log_pairing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild refresh attempts without run ids, by pairing each start with the entry that follows it."""
+    entries = saved_entries(read_table(spark, tables_dir, "history_files")).where(f"status = 'updating' OR {IS_FINAL}")
+    entries = pin(entries.select(*_IDENTITY))
+    by_type = Groups(entries, "worker", "update_type")
+    followed = by_type.scan(
+        by_type.distinct(entries), ["ts", "status <> 'updating'", "status"], next=following("struct(status, ts)")
+    )
+    attempts = followed.where("status = 'updating'").selectExpr(
+        "worker",
+        "update_type",
+        "ts AS started_at",
+        "decode(next.status, NULL, 'open', 'updating', 'abandoned', next.status) AS outcome",
+        "IF(next.status = 'updating', NULL, next.ts) AS ended_at",
+    )
+    return attempts.withColumn("duration_s", seconds_between("started_at", "ended_at"))

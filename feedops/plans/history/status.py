@@ -1,0 +1,103 @@
+"""What the workers did last and what they are doing now."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from feedops.defaults import FAMILIES, ZONE
+from feedops.functions import exprs
+from feedops.functions.strict_json import json_type, parse_json
+from feedops.functions.times import to_local
+from feedops.operators.relational import spread
+from feedops.plans.downloads.events import live_samples
+from feedops.plans.history.entries import latest_entries, with_details
+from feedops.sources.shared_folder import pin
+from feedops.sources.tables import read_table
+
+
+def status_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each worker's latest entry for each family, with status 'unknown' where there is none."""
+    newest = "max_by(struct(ts, status, details), struct(ts, ~seq))"
+    by_family = (f"{newest} FILTER (WHERE update_type = '{family}') AS {family}" for family in FAMILIES)
+    workers = read_table(spark, tables_dir, "update_history").groupBy("worker").agg(*exprs(*by_family))
+    return workers.unpivot("worker", list(FAMILIES), "update_type", "entry").selectExpr(
+        "worker", "update_type", "entry.ts AS last_update", "coalesce(entry.status, 'unknown') AS status", "entry.details"
+    )
+
+
+def latest_status_by_type(spark: SparkSession, tables_dir: str, update_type: str | None = None) -> DataFrame:
+    """The fleet's latest entry of every type, or of the one type given."""
+    history = read_table(spark, tables_dir, "update_history")
+    if update_type is not None:
+        history = history.where(F.col("update_type") == update_type)
+    return latest_entries(history, ["update_type"])
+
+
+def history_report(spark: SparkSession, tables_dir: str, limit: int = 50) -> DataFrame:
+    """The fleet's most recent entries, headed by one extra row while any download is active."""
+    if limit < 0:
+        raise ValueError("the limit must not be negative")
+    newest = read_table(spark, tables_dir, "update_history").orderBy(F.desc("ts"), "seq").limit(limit)
+    recent = newest.selectExpr(
+        "row_number() OVER (ORDER BY ts DESC, seq) AS entry_no", "seq", "update_type", "status", "ts", "details"
+    )
+    in_progress = (
+        live_samples(read_table(spark, tables_dir, "progress"))
+        .selectExpr("max(ts) AS ts", "count(*) AS active_feeds")
+        .where("active_feeds > 0")
+        .selectExpr("0 AS entry_no", "'in_progress' AS update_type", "'downloading' AS status", "*")
+    )
+    return recent.unionByName(in_progress, allowMissingColumns=True)
+
+
+def recent_updates(spark: SparkSession, tables_dir: str, limit: int = 10, zone: str = ZONE) -> DataFrame:
+    """Each worker's most recent entries, with typed details and local time.
+
+    Spark applies the limit in every task before it shuffles, and only the survivors' details are parsed.
+    """
+    if limit < 0:
+        raise ValueError("the limit must not be negative")
+    recent = (
+        read_table(spark, tables_dir, "update_history")
+        .selectExpr("*", "row_number() OVER (PARTITION BY worker ORDER BY ts DESC, seq) AS entry_no")
+        .where(f"entry_no <= {limit:d}")
+        .withColumn("local_ts", to_local("ts", zone))
+    )
+    return with_details(recent).selectExpr(
+        "worker", "entry_no", "seq", "update_type", "status", "ts", "local_ts", "updated", "message", "error"
+    )
+
+
+def current_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each worker's active downloads, or its latest entry if it has none."""
+    downloading = pin(
+        live_samples(read_table(spark, tables_dir, "progress")).selectExpr(
+            "worker", "'download' AS update_type", "'downloading' AS status", "feed", "ts", "mb", "mb_per_s"
+        )
+    )
+    idle = (
+        latest_entries(read_table(spark, tables_dir, "update_history").drop("run_id"), ["worker"])
+        .join(downloading.select("worker").distinct(), "worker", "left_anti")
+        .drop("seq")
+    )
+    return downloading.unionByName(idle, allowMissingColumns=True)
+
+
+def history_detail_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row for each top-level field in the details of each entry, keeping the value's JSON type."""
+    entries = spread(read_table(spark, tables_dir, "update_history"), "seq")
+    fields = entries.withColumn("document", parse_json("details")).selectExpr(
+        "seq", "status", "explode_outer(try_cast(document AS map<string, variant>)) AS (field_name, value)"
+    )
+    return (
+        fields.where("field_name IS NOT NULL")
+        .withColumn("json_type", json_type("value"))
+        .selectExpr(
+            "seq",
+            "field_name",
+            "status",
+            "json_type",
+            "IF(json_type = 'string', try_cast(value AS string), NULL) AS text_value",
+            "IF(json_type = 'boolean', try_cast(value AS boolean), NULL) AS bool_value",
+            "IF(json_type = 'number', try_cast(value AS double), NULL) AS number_value",
+        )
+    )

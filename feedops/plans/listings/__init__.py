@@ -1,0 +1 @@
+"""The catalogue and the folder listings of monthly feeds."""

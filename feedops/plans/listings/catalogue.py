@@ -1,0 +1,41 @@
+"""The catalogue held against everything that is stored."""
+
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+
+from feedops.functions import exprs
+from feedops.sources.tables import Tables
+
+# What is counted: its table, and the columns that tell one from another if the table's rows may repeat.
+_COUNTED = {
+    "polls": ("feed_metadata", ["poll_id"]),
+    "commits": ("feed_state", None),
+    "snapshots": ("csv_snapshots", ["version_ts"]),
+    "files": ("file_manifest", ["side", "file_name"]),
+    "archives": ("archives", None),
+    "downloads": ("progress", ["run_id"]),
+}
+
+
+def catalogue_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count what each feed has in every table, to find retired feeds that left data and feeds never used.
+
+    Only key columns are read, never a payload.
+    """
+    tables = Tables(spark, tables_dir)
+    items = []
+    for name, (table, identity) in _COUNTED.items():
+        rows = tables[table].selectExpr("feed", *identity).distinct() if identity else tables[table]
+        items.append(rows.selectExpr("feed", f"'{name}' AS item"))
+    counts = (
+        reduce(DataFrame.unionByName, items)
+        .groupBy("feed")
+        .agg(*exprs(*(f"count_if(item = '{name}') AS {name}" for name in _COUNTED)))
+    )
+    state = f"""CASE
+        WHEN family IS NULL THEN 'uncatalogued'
+        WHEN {" + ".join(_COUNTED)} = 0 THEN 'unused'
+        ELSE 'in_use'
+    END AS state"""
+    return tables["feeds"].drop("url").join(counts, "feed", "full").fillna(0).selectExpr("*", state)

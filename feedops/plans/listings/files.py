@@ -1,0 +1,41 @@
+"""Feeds by family, and what their file names say."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from feedops.defaults import FAMILIES, MONTHLY_FAMILIES
+from feedops.functions.file_names import archive_name, is_eligible, month_token, parse_month
+from feedops.functions.transfers import starts_like_zip
+from feedops.operators.relational import computed_once, lookup
+from feedops.sources.tables import Inputs
+
+
+def family_rows(spark: SparkSession) -> DataFrame:
+    """One row per family, for reports that show a family even when there is nothing to say about it."""
+    return spark.sql(f"SELECT explode(array{FAMILIES}) AS family")
+
+
+def feeds_of(feeds: DataFrame, *families: str) -> DataFrame:
+    return feeds.where(F.expr("family").isin(*families)).selectExpr("feed", "family")
+
+
+def with_period(files: DataFrame) -> DataFrame:
+    """Add the month `token` of each name and the `period` it stands for, by the rule of the row's family."""
+    return computed_once(files.withColumn("token", month_token()), period=parse_month("token"))
+
+
+def describe_names(files: DataFrame) -> DataFrame:
+    return with_period(files).withColumn("eligible", is_eligible())
+
+
+def listed_files(inputs: Inputs) -> DataFrame:
+    """Each listed file of the catalogue's monthly feeds once, with `token`, `period` and `eligible`."""
+    files = inputs["file_manifest"].drop("modified_at").distinct()
+    return describe_names(lookup(files, feeds_of(inputs["feeds"], *MONTHLY_FAMILIES), ["feed"], "inner"))
+
+
+def files_on_offer(archives: DataFrame) -> DataFrame:
+    """The names of the form `<feed>_2025Feb.zip` that the server answered with something like a ZIP file."""
+    answered = archives.where("http_status = 200").where(starts_like_zip("body"))
+    named = with_period(answered.selectExpr("feed", "file_name", "'sms' AS family"))
+    return named.where(archive_name("period") == F.expr("file_name")).selectExpr("feed", "file_name", "period")

@@ -1,0 +1,113 @@
+"""Reports on what the servers and the mirror list."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from feedops.defaults import CHECK_DATE
+from feedops.functions import exprs
+from feedops.functions.file_names import NEWEST_FIRST, PROBE_DAYS, archive_name, candidate_months, month_text
+from feedops.operators.relational import lookup
+from feedops.plans.listings.files import describe_names, feeds_of, files_on_offer, listed_files
+from feedops.sources.tables import Tables
+
+
+def file_name_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The month in every listed name, and whether a refresh would consider the name."""
+    files = listed_files(Tables(spark, tables_dir)).withColumn("period_text", month_text("period"))
+    return files.selectExpr("feed", "side", "file_name", "token", "period", "period_text", "eligible")
+
+
+def newest_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest eligible file of each feed and side, and whether sorting by name would mislead."""
+    eligible = listed_files(Tables(spark, tables_dir)).where("eligible")
+    picks = eligible.groupBy("feed", "side").agg(
+        *exprs(
+            f"min_by(struct(file_name, period, size_bytes), {NEWEST_FIRST}) AS newest",
+            "count(*) AS eligible_files",
+            "max(file_name) AS last_by_name",
+        )
+    )
+    return picks.selectExpr(
+        "feed", "side", "newest.*", "eligible_files", "last_by_name <> newest.file_name AS alphabetical_differs"
+    )
+
+
+def candidate_month_probes(
+    spark: SparkSession,
+    tables_dir: str,
+    first_date: date = CHECK_DATE.replace(month=1, day=1),
+    last_date: date = CHECK_DATE,
+) -> DataFrame:
+    """For each sms feed and day: how many candidate names are on offer, and which one a refresh would take."""
+    if first_date > last_date:
+        raise ValueError("the first date must not lie after the last")
+    tables = Tables(spark, tables_dir)
+    first, last = f"DATE'{first_date.isoformat()}'", f"DATE'{last_date.isoformat()}'"
+    # Only months that some date of the range can probe are gathered, so a feed's list stays short.
+    offers = (
+        files_on_offer(tables["archives"])
+        .where(f"period BETWEEN trunc(date_add({first}, {min(PROBE_DAYS)}), 'MM') AND date_add({last}, {max(PROBE_DAYS)})")
+        .groupBy("feed")
+        .agg(F.expr("collect_set(period) AS offered"))
+    )
+    probes = (
+        feeds_of(tables["feeds"], "sms")
+        .join(offers, "feed", "left")
+        .selectExpr("feed", "offered", f"explode(sequence({first}, {last})) AS check_date")
+        .withColumn("probed", candidate_months("check_date"))
+        .selectExpr("*", "array_intersect(probed, coalesce(offered, array())) AS found")
+    )
+    return probes.withColumn("chosen_file", archive_name("array_max(found)")).selectExpr(
+        "feed", "check_date", "size(probed) AS candidates", "size(found) AS on_offer", "chosen_file"
+    )
+
+
+def mirror_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compare the listings of ftp feeds file by file, to find cut downloads and files on one side only."""
+    tables = Tables(spark, tables_dir)
+    files = (
+        tables["file_manifest"]
+        .groupBy("feed", "file_name")
+        .agg(
+            *exprs(
+                "max(size_bytes) FILTER (WHERE side = 'remote') AS remote_bytes",
+                "max(size_bytes) FILTER (WHERE side = 'local') AS local_bytes",
+                "bool_or(side = 'remote') AS is_remote",
+                "bool_or(side = 'local') AS is_local",
+            )
+        )
+    )
+    return lookup(files, feeds_of(tables["feeds"], "ftp"), ["feed"], "left_semi").selectExpr(
+        "feed",
+        "file_name",
+        "remote_bytes",
+        "local_bytes",
+        """CASE
+            WHEN NOT is_local THEN 'remote_only'
+            WHEN NOT is_remote THEN 'local_only'
+            WHEN local_bytes < remote_bytes THEN 'cut_short'
+            WHEN local_bytes > remote_bytes THEN 'oversize'
+            WHEN local_bytes = remote_bytes THEN 'same_size'
+            ELSE 'size_unknown'
+        END AS state""",
+        "IF(local_bytes < remote_bytes, remote_bytes - local_bytes, NULL) AS missing_bytes",
+    )
+
+
+def missing_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The months that an ftp feed left out between its first and its last published archive."""
+    tables = Tables(spark, tables_dir)
+    names = tables["file_manifest"].where("side = 'remote'").selectExpr("*", "'ftp' AS family")
+    published = describe_names(names).where("eligible AND period IS NOT NULL").select("feed", "period").distinct()
+    # A feed has one row per calendar month here, however many files it lists.
+    gaps = (
+        published.join(feeds_of(tables["feeds"], "ftp"), "feed", "left_semi")
+        .selectExpr(
+            "feed", "period AS previous_period", "lead(period) OVER (PARTITION BY feed ORDER BY period) AS next_period"
+        )
+        .where("add_months(previous_period, 1) < next_period")
+    )
+    steps = gaps.selectExpr("*", "explode(sequence(1, int(months_between(next_period, previous_period)) - 1)) AS step")
+    return steps.selectExpr("feed", "add_months(previous_period, step) AS period", "previous_period", "next_period")

@@ -1,0 +1,41 @@
+"""Which local files to let go so that each monthly feed keeps only its newest versions."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from feedops.functions import exprs
+from feedops.functions.file_names import NEWEST_FIRST, is_removable
+from feedops.operators.relational import lookup
+from feedops.plans.listings.files import listed_files
+from feedops.sources.shared_folder import new_folder, pin
+from feedops.sources.stored import StoredTable
+from feedops.sources.tables import Tables
+
+
+def remaining_listing(spark: SparkSession, store: str) -> StoredTable:
+    return StoredTable(spark, store, "feed string, file_name string, period date, size_bytes bigint")
+
+
+def mark_removals(local_files: DataFrame, keep: int) -> DataFrame:
+    """Add `kept_file`, the feed's newest eligible name, and `remove`. A feed without such a name loses nothing."""
+    if keep < 1:
+        raise ValueError("at least one version must be kept")
+    # Spark applies the limit on the rank in every task before it shuffles.
+    kept = (
+        local_files.where("eligible")
+        .selectExpr("feed", "file_name", f"row_number() OVER (PARTITION BY feed ORDER BY {NEWEST_FIRST}) AS place")
+        .where(f"place <= {keep:d}")
+        .groupBy("feed")
+        .agg(*exprs("min_by(file_name, place) AS kept_file", "collect_list(file_name) AS kept_files"))
+    )
+    remove = is_removable() & F.expr("array_contains(kept_files, file_name) IS FALSE")
+    return lookup(local_files, kept, ["feed"]).withColumn("remove", remove).drop("kept_files")
+
+
+def retention_list(spark: SparkSession, tables_dir: str, store: str | None = None, keep: int = 1) -> DataFrame:
+    """List the local files to remove, and write the listing that remains. No file is deleted here."""
+    files = pin(mark_removals(listed_files(Tables(spark, tables_dir)).where("side = 'local'"), keep))
+    remaining_listing(spark, store or new_folder(spark, "retention")).overwrite(files.where("NOT remove"))
+    return files.where("remove").selectExpr(
+        "feed", "file_name", "period", "size_bytes", "IF(eligible, 'superseded', 'stray') AS reason", "kept_file"
+    )

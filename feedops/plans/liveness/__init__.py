@@ -1,0 +1 @@
+"""Whether the workers are alive. A beat is a distinct time at which a worker wrote its flag."""

@@ -1,0 +1,98 @@
+"""Silences of workers, and what they cost. A silence of exactly the limit is no outage."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from feedops.defaults import SILENCE_LIMIT_S
+from feedops.functions import exprs
+from feedops.functions.times import epoch_micros, interval, seconds_between
+from feedops.operators.groups import Groups, following, previous
+from feedops.operators.relational import lookup
+from feedops.plans.downloads.events import DOWNLOAD, download_totals
+from feedops.sources.tables import read_table
+
+
+def _beats(heartbeats: DataFrame) -> DataFrame:
+    """Each beat as `last_beat`, with the worker's `next_beat`."""
+    by_worker = Groups(heartbeats, "worker")
+    beats = by_worker.distinct(heartbeats.where("ts IS NOT NULL").selectExpr("worker", "ts AS last_beat"))
+    return by_worker.scan(beats, ["last_beat"], next_beat=following("last_beat"))
+
+
+def outages(heartbeats: DataFrame, limit_s: float = SILENCE_LIMIT_S) -> DataFrame:
+    """The beats followed by too long a silence. After a worker's last beat it lasts to the fleet's last check."""
+    horizon = heartbeats.selectExpr("max(checked_at)").scalar()
+    silences = _beats(heartbeats).withColumn("silent_until", F.coalesce("next_beat", horizon))
+    return (
+        silences.where(f"silent_until - last_beat > {interval(limit_s)}")
+        .withColumn("gap_s", seconds_between("last_beat", "silent_until"))
+        .selectExpr("worker", "last_beat", "next_beat", f"last_beat + {interval(limit_s)} AS dead_at", "gap_s")
+    )
+
+
+def heartbeat_gaps(spark: SparkSession, tables_dir: str, limit_s: float = SILENCE_LIMIT_S) -> DataFrame:
+    """Every outage of every worker, with the moment at which it counted as dead."""
+    return outages(read_table(spark, tables_dir, "heartbeats"), limit_s)
+
+
+def watchdog_verdicts(spark: SparkSession, tables_dir: str, limit_s: float = SILENCE_LIMIT_S) -> DataFrame:
+    """The checks that call for a restart because the flag is missing or too old, marking the first of each series."""
+    heartbeats = read_table(spark, tables_dir, "heartbeats")
+    by_worker = Groups(heartbeats, "worker")
+    checks = by_worker.distinct(heartbeats).selectExpr("*", f"ts IS NULL OR checked_at - ts > {interval(limit_s)} AS restart")
+    return (
+        by_worker.scan(checks, ["checked_at"], restart_before=previous("restart"))
+        .where("restart")
+        .withColumn("age_s", seconds_between("ts", "checked_at"))
+        .selectExpr(
+            "worker",
+            "checked_at",
+            "IF(ts IS NULL, 'no_flag', 'too_old') AS reason",
+            "age_s",
+            "restart_before IS NOT TRUE AS first_of_series",
+        )
+    )
+
+
+def worker_availability(spark: SparkSession, tables_dir: str, limit_s: float = SILENCE_LIMIT_S) -> DataFrame:
+    """Each worker's downtime, which is the part of its silences beyond the limit, and its share of time alive."""
+    heartbeats = read_table(spark, tables_dir, "heartbeats")
+    horizon = heartbeats.selectExpr("max(greatest(checked_at, ts))").scalar()
+    workers = (
+        _beats(heartbeats)
+        .withColumn("silent_until", F.coalesce("next_beat", horizon))
+        .withColumn("excess_s", seconds_between(f"last_beat + {interval(limit_s)}", "silent_until"))
+        .groupBy("worker")
+        .agg(
+            *exprs("count(*) AS beats", "count_if(excess_s > 0) AS outages", "round(sum(greatest(excess_s, 0)), 6) AS down_s"),
+            seconds_between("min(last_beat)", "max(silent_until)").alias("observed_s"),
+        )
+    )
+    return workers.selectExpr("*", "try_divide(observed_s - down_s, observed_s) AS availability")
+
+
+def downloads_hit_by_outage(spark: SparkSession, tables_dir: str, limit_s: float = SILENCE_LIMIT_S) -> DataFrame:
+    """Unfinished downloads that fell silent within the limit of a worker's last beat, and when they were retried.
+
+    Both sides are put into time cells as wide as the limit. A worker's outages lie further apart
+    than that, so a download meets at most three of them in the join.
+    """
+    progress = read_table(spark, tables_dir, "progress")
+    # At equal times a finished download sorts first, so a retry starts strictly after the cut.
+    attempts = Groups(progress, "feed", "worker").scan(
+        download_totals(progress),
+        ["IF(finished, started_at, last_event_at)", "NOT finished", "run_id"],
+        retried_at=following("IF(finished, started_at, NULL)"),
+    )
+    cell = f"micros DIV {round(limit_s * 1e6)}"
+    cut_off = attempts.where("NOT finished").withColumn("micros", epoch_micros("last_event_at"))
+    nearby = (
+        outages(read_table(spark, tables_dir, "heartbeats"), limit_s)
+        .withColumn("micros", epoch_micros("last_beat"))
+        .selectExpr("worker", "last_beat", f"explode(sequence({cell} - 1, {cell} + 1)) AS cell")
+    )
+    return (
+        lookup(cut_off.selectExpr("*", f"{cell} AS cell"), nearby, ["worker", "cell"], "inner")
+        .where(f"abs(last_event_at - last_beat) <= {interval(limit_s)}")
+        .selectExpr(*DOWNLOAD, "last_beat", "worker", "last_event_at", "total_bytes AS lost_bytes", "retried_at")
+    )

@@ -1,0 +1,5 @@
+"""Bring the mirror, the local copy of all feeds, up to date with what the servers answered.
+
+The order is always the same: store the new payload, then record its version, then let the old one
+go. A refresh that dies at any point leaves a mirror that the next one completes.
+"""

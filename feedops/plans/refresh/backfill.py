@@ -1,0 +1,49 @@
+"""Rebuild an empty mirror as if the refresh had run at the end of every day with polls."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from feedops.operators.relational import latest, lookup
+from feedops.plans.freshness.versions import parse_polls
+from feedops.plans.listings.files import feeds_of
+from feedops.plans.refresh.mirror import Mirror
+from feedops.plans.snapshots.records import SNAPSHOT
+from feedops.sources.shared_folder import pin
+from feedops.sources.tables import Inputs, Tables
+
+
+def replay_days(inputs: Inputs) -> DataFrame:
+    """What each day's refresh does with each socrata feed polled that day, starting with nothing held.
+
+    A version is taken exactly if it is fetchable and later than the one held. The version held after
+    a day is therefore the greatest fetchable one so far, and one window with a row per day replays
+    all days at once.
+    """
+    daily = inputs["feed_metadata"].selectExpr("*", "date(polled_at) AS round_date")
+    polls = parse_polls(latest(daily, ["feed", "round_date"], "polled_at, poll_id"))
+    fetchable = inputs["csv_snapshots"].where("body IS NOT NULL").selectExpr(*SNAPSHOT, "version_ts AS fetchable_ts")
+    days = polls.join(feeds_of(inputs["feeds"], "socrata"), "feed", "left_semi").join(fetchable.distinct(), list(SNAPSHOT), "left")
+    so_far = "PARTITION BY feed ORDER BY round_date ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    return days.selectExpr(
+        "feed",
+        "round_date",
+        f"""CASE
+            WHEN version_ts IS NULL THEN 'check_failed'
+            WHEN version_ts <= max(fetchable_ts) OVER ({so_far} 1 PRECEDING) THEN 'no_update'
+            WHEN fetchable_ts IS NULL THEN 'download_failed'
+            ELSE 'updated'
+        END AS outcome""",
+        f"max(fetchable_ts) OVER ({so_far} CURRENT ROW) AS held_version",
+    )
+
+
+def refresh_backfill(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Replay all days, and leave a new mirror with the snapshot and version that each feed ends up with."""
+    tables, mirror = Tables(spark, tables_dir), Mirror(spark, store)
+    if mirror.commits.version() > 0:
+        raise ValueError(f"a backfill needs an empty mirror, but {mirror.store} holds versions")
+    days = pin(replay_days(tables))
+    held = days.where("outcome = 'updated'").groupBy("feed").agg(F.expr("max(held_version) AS version_ts"))
+    mirror.store_snapshots(lookup(tables["csv_snapshots"], held, SNAPSHOT, "left_semi").distinct())
+    mirror.record_versions(mirror.snapshots.read().selectExpr(*SNAPSHOT, "CAST(NULL AS timestamp_ntz) AS committed_at"))
+    return days

@@ -1,0 +1,95 @@
+"""The tables that make up the local copy."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from feedops.functions.times import time_literal, utc_now
+from feedops.plans.archives.extraction import ExtractedMembers
+from feedops.plans.archives.landed import ARCHIVE
+from feedops.plans.freshness.versions import local_versions, sidecar_text
+from feedops.plans.history.log import history_table
+from feedops.sources.shared_folder import new_folder
+from feedops.sources.stored import StoredTable
+from feedops.sources.tables import SCHEMAS, Inputs
+
+_SNAPSHOTS = "feed string, version_ts timestamp_ntz, stored_bytes bigint, stored_sha256 string, body string"
+_FILES = "feed string, file_name string, size_bytes bigint, stored_by string, body binary"
+_OUTCOMES = (
+    "run_id string, feed string, family string, outcome string, error string,"
+    " local_ts timestamp_ntz, remote_ts timestamp_ntz, local_file string, remote_file string,"
+    " stored_bytes bigint, stored_sha256 string, removed_files bigint"
+)
+
+
+class Mirror:
+    """A mirror in the folder `store`, or in a new shared folder.
+
+    - `snapshots`: the one CSV body held for each socrata feed
+    - `commits`: every write of a feed's version file; the latest one counts
+    - `files`: the files held for monthly feeds, and the run that stored each
+    - `extracted`: the target members of the archives held
+    - `history`: a start and a final entry for each family of each run
+    - `outcomes`: what each run did, or failed to do, with each feed
+    """
+
+    def __init__(self, spark: SparkSession, store: str | None = None) -> None:
+        self.store = store or new_folder(spark, "mirror")
+        self.snapshots = StoredTable(spark, f"{self.store}/snapshots", _SNAPSHOTS, key=["feed"], compact_every=32)
+        self.commits = StoredTable(spark, f"{self.store}/commits", SCHEMAS["feed_state"], compact_every=32)
+        self.files = StoredTable(spark, f"{self.store}/files", _FILES, key=ARCHIVE, compact_every=128)
+        self.extracted = ExtractedMembers(spark, f"{self.store}/extracted")
+        self.history = history_table(spark, f"{self.store}/history")
+        self.outcomes = StoredTable(spark, f"{self.store}/outcomes", _OUTCOMES)
+
+    def adopt_versions(self, inputs: Inputs) -> None:
+        """Start from the recorded version files, unless the mirror has versions of its own."""
+        if self.commits.version() == 0:
+            self.commits.write(inputs["feed_state"])
+
+    def adopt_files(self, inputs: Inputs) -> None:
+        """Start from the recorded local listing and the bodies once fetched for it, unless the mirror has files."""
+        if self.files.version() == 0:
+            listed = inputs["file_manifest"].where("side = 'local'").selectExpr(*ARCHIVE, "size_bytes").distinct()
+            self.files.write(listed.join(inputs["archives"], list(ARCHIVE), "left").selectExpr("*", "NULL AS stored_by"))
+
+    def adopt_history(self, inputs: Inputs) -> None:
+        """Start from a copy of the workers' log, unless the mirror has a history of its own."""
+        if self.history.version() == 0:
+            self.history.write(inputs["update_history"])
+
+    def store_snapshots(self, snapshots: DataFrame) -> None:
+        """Replace the snapshot of each feed given as `(feed, version_ts, body)`. All appear at once or none."""
+        self.snapshots.write(snapshots.selectExpr("*", "octet_length(body) AS stored_bytes", "sha2(body, 256) AS stored_sha256"))
+
+    def record_versions(self, versions: DataFrame) -> None:
+        """Commit `version_ts` for each feed. `committed_at` is the time of the feed's latest commit, or null.
+
+        A new commit is never dated before that one, so it wins even if a clock was ahead.
+        """
+        stamped = versions.withColumns(
+            {
+                "last_id": self.commits.read().selectExpr("coalesce(max(commit_id), -1)").scalar(),
+                "committed_at": F.greatest("committed_at", time_literal(utc_now())),
+                "sidecar": sidecar_text("version_ts"),
+            }
+        )
+        self.commits.write(stamped.selectExpr("*", "last_id + 1 + monotonically_increasing_id() AS commit_id"))
+
+    def record_outcomes(self, run_id: str, outcomes: DataFrame) -> None:
+        padded = self.outcomes.empty().unionByName(outcomes.withColumn("run_id", F.lit(run_id)), allowMissingColumns=True)
+        self.outcomes.write(padded)
+
+    def outcomes_of(self, run_id: str) -> DataFrame:
+        """The outcomes of a run, with the `held_ts` or `held_file` that each feed had afterwards."""
+        return (
+            self.outcomes.read()
+            .where(F.col("run_id") == run_id)
+            .selectExpr(
+                "*",
+                "IF(outcome = 'updated', remote_ts, local_ts) AS held_ts",
+                "IF(outcome = 'updated', remote_file, local_file) AS held_file",
+            )
+        )
+
+    def versions(self) -> DataFrame:
+        return local_versions(self.commits.read())

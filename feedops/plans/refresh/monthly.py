@@ -1,0 +1,80 @@
+"""Refresh of the feeds that publish one ZIP file a month: ftp feeds with a listing, sms feeds without."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from feedops.defaults import CHECK_DATE
+from feedops.functions.file_names import is_removable
+from feedops.functions.transfers import is_html_type
+from feedops.operators.relational import lookup
+from feedops.plans.archives.landed import ARCHIVE
+from feedops.plans.freshness.checks import check_files
+from feedops.plans.history.log import new_run_id
+from feedops.plans.refresh.mirror import Mirror
+from feedops.sources.shared_folder import pin
+from feedops.sources.tables import Inputs, Tables
+
+
+def refresh_files(inputs: Inputs, mirror: Mirror, run_id: str, family: str, check_date: date) -> None:
+    """Store the newest archive of each stale feed of a family, and only then drop the files that it displaces.
+
+    A feed whose transfer failed, or brought a web page, keeps all its files and stops no other.
+    """
+    held_before = mirror.files.read().selectExpr(*ARCHIVE)
+    checks = pin(check_files(inputs, family, held_before, check_date))
+
+    fetchable = inputs["archives"].where("body IS NOT NULL")
+    if family == "sms":
+        fetchable = fetchable.where(~is_html_type("content_type"))
+    due = checks.where("update_needed").selectExpr("feed", "remote_file AS file_name")
+    fetched = fetchable.join(due, list(ARCHIVE), "left_semi")
+    mirror.files.write(fetched.withColumns({"size_bytes": F.expr("length(body)"), "stored_by": F.lit(run_id)}))
+
+    stored = (
+        mirror.files.read()
+        .where(F.col("stored_by") == run_id)
+        .selectExpr("feed", "file_name AS stored_file", "size_bytes AS stored_bytes")
+    )
+    displaced = (
+        lookup(held_before, stored, ["feed"], "inner")
+        .withColumn("family", F.lit(family))
+        .where(is_removable() & F.expr("file_name <> stored_file"))
+    )
+    mirror.files.drop(displaced)
+
+    removed = displaced.groupBy("feed").agg(F.expr("count(*) AS removed_files"))
+    outcomes = checks.join(stored, "feed", "left").join(removed, "feed", "left")
+    mirror.record_outcomes(
+        run_id,
+        outcomes.fillna(0, ["removed_files"]).selectExpr(
+            "*",
+            """CASE
+                WHEN remote_file IS NULL THEN 'no_remote'
+                WHEN NOT update_needed THEN 'no_update'
+                WHEN stored_file IS NULL THEN 'failed'
+                ELSE 'updated'
+            END AS outcome""",
+            "IF(update_needed AND stored_file IS NULL, 'the archive could not be fetched', NULL) AS error",
+        ),
+    )
+
+
+def _refresh_family(spark: SparkSession, tables_dir: str, store: str | None, family: str, check_date: date) -> DataFrame:
+    tables, mirror, run_id = Tables(spark, tables_dir), Mirror(spark, store), new_run_id()
+    mirror.adopt_files(tables)
+    refresh_files(tables, mirror, run_id, family, check_date)
+    return mirror.outcomes_of(run_id).selectExpr(
+        "feed", "local_file", "remote_file", "outcome", "held_file", "stored_bytes", "removed_files"
+    )
+
+
+def ftp_refresh(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Refresh the ftp feeds: fetch the newest listed archive unless its month, or a later one, is held."""
+    return _refresh_family(spark, tables_dir, store, "ftp", CHECK_DATE)
+
+
+def sms_refresh(spark: SparkSession, tables_dir: str, store: str | None = None, check_date: date = CHECK_DATE) -> DataFrame:
+    """Refresh the sms feeds: fetch the newest candidate on offer around `check_date` unless that very name is held."""
+    return _refresh_family(spark, tables_dir, store, "sms", check_date)

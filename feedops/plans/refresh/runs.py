@@ -1,0 +1,110 @@
+"""Whole runs: several families in turn, logged to the history."""
+
+import logging
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from feedops.defaults import CHECK_DATE, FAMILIES, MONTHLY_FAMILIES
+from feedops.functions import exprs
+from feedops.functions.times import iso_seconds
+from feedops.plans.archives.landed import landed_archives
+from feedops.plans.history.log import RunLog
+from feedops.plans.listings.files import family_rows
+from feedops.plans.refresh.mirror import Mirror
+from feedops.plans.refresh.monthly import refresh_files
+from feedops.plans.refresh.socrata import refresh_snapshots
+from feedops.sources.tables import Inputs, Tables
+
+logger = logging.getLogger(__name__)
+
+
+def run_refresh(
+    inputs: Inputs, mirror: Mirror, families: Sequence[str], check_date: date, worker: str = "feedops"
+) -> str:
+    """Refresh the given families in turn and return the id of the run.
+
+    Each family logs 'updating' and then 'success' or 'no_update'. One that breaks off as a whole logs
+    'failed' with the error, and the next one still runs.
+    """
+    if unknown := set(families) - set(FAMILIES):
+        raise ValueError(f"unknown families: {sorted(unknown)}")
+    if "socrata" in families:
+        mirror.adopt_versions(inputs)
+    if set(families) & set(MONTHLY_FAMILIES):
+        mirror.adopt_files(inputs)
+
+    log = RunLog(mirror.history, worker)
+    for family in families:
+        log.append(family, "updating", message=f"Refresh of {family} feeds begins")
+        try:
+            updated = _refresh_family(inputs, mirror, log.run_id, family, check_date)
+        except Exception as error:
+            logger.exception("the refresh of the %s feeds broke off", family)
+            log.append(family, "failed", error=str(error))
+        else:
+            log.append(family, "success" if updated else "no_update", updated=updated)
+    return log.run_id
+
+
+def _refresh_family(inputs: Inputs, mirror: Mirror, run_id: str, family: str, check_date: date) -> bool:
+    if family == "socrata":
+        refresh_snapshots(inputs, mirror, run_id)
+    else:
+        refresh_files(inputs, mirror, run_id, family, check_date)
+    return not mirror.outcomes_of(run_id).where(f"family = '{family}' AND outcome = 'updated'").isEmpty()
+
+
+def run_nightly(inputs: Inputs, mirror: Mirror, check_date: date) -> DataFrame:
+    """Refresh all families, extract the archives then held, and report on every catalogue feed."""
+    feeds = inputs["feeds"]
+    outcomes = mirror.outcomes_of(run_refresh(inputs, mirror, FAMILIES, check_date))
+    mirror.extracted.replace(landed_archives(mirror.files.read(), feeds), feeds)
+
+    unpacked = mirror.extracted.outcomes().selectExpr("feed", "file_name AS held_file", "outcome AS extraction")
+    any_updated = outcomes.selectExpr("count_if(outcome = 'updated') > 0").scalar()
+    return (
+        feeds.join(outcomes.drop("family"), "feed", "left")
+        .join(unpacked, ["feed", "held_file"], "left")
+        .withColumns({"held_version": iso_seconds("held_ts"), "run_updated": any_updated})
+        .selectExpr(
+            "feed",
+            "family",
+            "decode(outcome, 'updated', 'updated', 'no_update', 'no_update', 'no_remote', 'no_update', 'failed') AS outcome",
+            "coalesce(held_version, held_file) AS held",
+            "IF(family = 'socrata', NULL, extraction <=> 'extracted') AS extracted",
+            "run_updated",
+        )
+    )
+
+
+def nightly_refresh(
+    spark: SparkSession, tables_dir: str, store: str | None = None, check_date: date = CHECK_DATE
+) -> DataFrame:
+    """The whole nightly job: check, store, record versions, prune, extract and log."""
+    return run_nightly(Tables(spark, tables_dir), Mirror(spark, store), check_date)
+
+
+def triggered_refresh(
+    spark: SparkSession,
+    tables_dir: str,
+    store: str | None = None,
+    families: Sequence[str] = ("socrata",),
+    check_date: date = CHECK_DATE,
+) -> DataFrame:
+    """Refresh some families on demand, continuing the workers' log, and answer with one row per family."""
+    tables, mirror = Tables(spark, tables_dir), Mirror(spark, store)
+    mirror.adopt_history(tables)
+    run_id = run_refresh(tables, mirror, families, check_date)
+
+    updates = mirror.outcomes_of(run_id).groupBy("family").agg(F.expr("count_if(outcome = 'updated') AS feeds_updated"))
+    logged = (
+        mirror.history.read()
+        .withColumn("is_new", F.col("run_id") == run_id)
+        .groupBy(F.expr("update_type AS family"))
+        .agg(*exprs("max_by(status, seq) FILTER (WHERE is_new) AS final_status", "count(*) AS history_entries"))
+    )
+    results = family_rows(spark).join(updates, "family", "left").join(logged, "family", "left").fillna(0)
+    return results.selectExpr("family", "feeds_updated", "feeds_updated > 0 AS updated", "final_status", "history_entries")

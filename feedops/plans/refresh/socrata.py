@@ -1,0 +1,97 @@
+"""Refresh of the feeds that publish whole CSV snapshots, versioned by time."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from feedops.operators.relational import lookup
+from feedops.plans.freshness.checks import check_versions
+from feedops.plans.history.log import new_run_id
+from feedops.plans.listings.files import feeds_of
+from feedops.plans.refresh.mirror import Mirror
+from feedops.plans.snapshots.records import SNAPSHOT
+from feedops.sources.shared_folder import pin
+from feedops.sources.tables import Inputs, Tables
+
+
+def store_due_snapshots(inputs: Inputs, mirror: Mirror) -> DataFrame:
+    """Check all feeds, store the snapshots that are due, and return the checks.
+
+    Only due bodies pass the join. One that an interrupted run has stored already is not taken again.
+    """
+    checks = pin(check_versions(inputs, mirror.commits.read()))
+    due = checks.where("update_needed").selectExpr("feed", "remote_ts AS version_ts")
+    wanted = due.join(mirror.snapshots.read(), list(SNAPSHOT), "left_anti")
+    fetched = lookup(inputs["csv_snapshots"].where("body IS NOT NULL"), wanted, SNAPSHOT, "left_semi")
+    if mirror.snapshots.version() == 0 or not fetched.isEmpty():
+        mirror.store_snapshots(fetched.distinct())
+    return checks
+
+
+def advance_versions(checks: DataFrame, mirror: Mirror) -> DataFrame:
+    """Record the remote version of each due feed whose snapshot the mirror really holds, and return the outcomes."""
+    stored = mirror.snapshots.read().selectExpr("feed", "version_ts AS remote_ts", "stored_bytes", "stored_sha256")
+    outcomes = pin(
+        checks.join(stored, ["feed", "remote_ts"], "left").selectExpr(
+            "feed",
+            "family",
+            "local_ts",
+            "remote_ts",
+            "committed_at",
+            """CASE
+                WHEN update_needed IS NULL THEN 'check_failed'
+                WHEN NOT update_needed THEN 'no_update'
+                WHEN stored_bytes IS NULL THEN 'download_failed'
+                ELSE 'updated'
+            END AS outcome""",
+            "IF(update_needed AND stored_bytes IS NULL, 'the snapshot could not be fetched', error) AS error",
+            "IF(update_needed, stored_bytes, NULL) AS stored_bytes",
+            "IF(update_needed, stored_sha256, NULL) AS stored_sha256",
+        )
+    )
+    updated = outcomes.where("outcome = 'updated'")
+    if not updated.isEmpty():
+        mirror.record_versions(updated.selectExpr("feed", "remote_ts AS version_ts", "committed_at"))
+    return outcomes
+
+
+def refresh_snapshots(inputs: Inputs, mirror: Mirror, run_id: str) -> None:
+    """Refresh all socrata feeds. A feed that fails keeps its snapshot and version, and stops no other."""
+    checks = store_due_snapshots(inputs, mirror)
+    mirror.record_outcomes(run_id, advance_versions(checks, mirror))
+
+
+def socrata_refresh(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Refresh the socrata feeds, and report for each what happened and which version it holds now."""
+    tables, mirror, run_id = Tables(spark, tables_dir), Mirror(spark, store), new_run_id()
+    mirror.adopt_versions(tables)
+    refresh_snapshots(tables, mirror, run_id)
+    return mirror.outcomes_of(run_id).selectExpr(
+        "feed", "outcome", "local_ts AS version_before", "held_ts AS version_after", "stored_bytes", "stored_sha256"
+    )
+
+
+def refresh_restart(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """A recovery drill: stop a refresh between storing and recording, restart it, then run it once more.
+
+    The result is read from the mirror, and shows per feed that nothing was lost or doubled.
+    """
+    tables, mirror = Tables(spark, tables_dir), Mirror(spark, store)
+    mirror.adopt_versions(tables)
+    commits_before = mirror.commits.read()
+    store_due_snapshots(tables, mirror)
+    at_stop = mirror.versions().selectExpr("feed", "local_ts AS version_at_stop")
+
+    for _ in range(2):
+        restarted = Mirror(spark, mirror.store)
+        advance_versions(store_due_snapshots(tables, restarted), restarted)
+
+    added = mirror.commits.read().join(commits_before, "commit_id", "left_anti")
+    return (
+        feeds_of(tables["feeds"], "socrata")
+        .drop("family")
+        .join(at_stop, "feed", "left")
+        .join(mirror.versions().selectExpr("feed", "local_ts AS version_at_end"), "feed", "left")
+        .join(added.groupBy("feed").agg(F.expr("count(*) AS new_commits")), "feed", "left")
+        .join(mirror.snapshots.read().groupBy("feed").agg(F.expr("sum(octet_length(body)) AS stored_bytes")), "feed", "left")
+        .fillna(0)
+    )

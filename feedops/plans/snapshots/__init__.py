@@ -1,0 +1 @@
+"""The content of CSV snapshots: carrier records, their faults, and how they change from version to version."""

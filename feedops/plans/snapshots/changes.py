@@ -1,0 +1,120 @@
+"""What replacing a whole snapshot does to single carriers, and the history that this would otherwise lose.
+
+Within a snapshot a carrier is its last valid record. Unusable snapshots are passed over.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from feedops.functions import exprs
+from feedops.operators.groups import Groups, following, previous
+from feedops.operators.relational import halves, lookup
+from feedops.plans.snapshots.records import CARRIER, CARRIER_FIELDS, SNAPSHOT, usable, valid_records
+from feedops.sources.shared_folder import new_folder, pin
+from feedops.sources.stored import StoredTable
+from feedops.sources.tables import read_table
+
+_STATE = f"struct({', '.join(CARRIER_FIELDS)})"
+
+
+def _with_neighbours(by_feed: Groups, versions: DataFrame) -> DataFrame:
+    return by_feed.scan(
+        by_feed.distinct(versions.select(*SNAPSHOT)),
+        ["version_ts"],
+        previous_version_ts=previous("version_ts"),
+        next_version_ts=following("version_ts"),
+    )
+
+
+def _transitions(records: DataFrame) -> DataFrame:
+    """Each carrier's state `before` and `after` every version at which it differs; null where it is absent.
+
+    A record is sent to its own version and to the next one, and the two sides meet in one aggregate
+    by carrier. No task needs a whole snapshot or a whole feed.
+    """
+    sides = records.selectExpr(
+        "feed",
+        "carrier_no",
+        "record_no",
+        f"{_STATE} AS state",
+        """stack(2,
+            previous_version_ts, version_ts, true,
+            version_ts, next_version_ts, false) AS (previous_version_ts, version_ts, is_after)""",
+    )
+    paired = (
+        sides.where("version_ts IS NOT NULL")
+        .groupBy(*SNAPSHOT, "carrier_no")
+        .agg(
+            *exprs(
+                "max(previous_version_ts) AS previous_version_ts",
+                "max_by(state, record_no) FILTER (WHERE NOT is_after) AS before",
+                "max_by(state, record_no) FILTER (WHERE is_after) AS after",
+            )
+        )
+    )
+    return paired.where("before IS DISTINCT FROM after")
+
+
+def snapshot_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The inserts, updates and deletes from each snapshot of a feed to the next."""
+    stored = read_table(spark, tables_dir, "csv_snapshots")
+    snapshots = usable(stored)
+    versions = _with_neighbours(Groups(stored, "feed"), snapshots)
+    comparable = versions.where("coalesce(previous_version_ts, next_version_ts) IS NOT NULL")
+    changes = _transitions(valid_records(lookup(snapshots, comparable, SNAPSHOT, "inner")))
+    differing = ", ".join(f"IF(before.{name} <=> after.{name}, NULL, '{name}')" for name in CARRIER_FIELDS)
+    return changes.where("previous_version_ts IS NOT NULL").selectExpr(
+        *SNAPSHOT,
+        "carrier_no",
+        "previous_version_ts",
+        "CASE WHEN before IS NULL THEN 'insert' WHEN after IS NULL THEN 'delete' ELSE 'update' END AS change",
+        f"IF(before IS NULL OR after IS NULL, NULL, concat_ws(',', {differing})) AS changed_fields",
+    )
+
+
+class CarrierHistory:
+    """Every state of every carrier record, with the versions from which and until which it held.
+
+    A second table notes up to which version each feed is merged. It is written last, and a merge
+    starts from the states as of that version, so a merge that broke off can simply be repeated.
+    """
+
+    def __init__(self, spark: SparkSession, store: str) -> None:
+        fields = ", ".join(f"{name} {CARRIER.types[name]}" for name in CARRIER_FIELDS)
+        schema = f"feed string, carrier_no bigint, valid_from timestamp_ntz, valid_to timestamp_ntz, {fields}"
+        self._states = StoredTable(spark, f"{store}/states", schema, key=["feed", "carrier_no", "valid_from"], compact_every=32)
+        self._merged = StoredTable(spark, f"{store}/merged", "feed string, merged_to timestamp_ntz", key=["feed"], compact_every=32)
+
+    def merge(self, snapshots: DataFrame) -> None:
+        """Take in the snapshots that are later than all merged ones of their feed. Only changed rows are written."""
+        merged = self._merged.read()
+        new = lookup(usable(snapshots), merged, ["feed"]).where("(version_ts <= merged_to) IS NOT TRUE")
+        with_base = new.selectExpr("feed", "explode(array_compact(array(merged_to, version_ts))) AS version_ts")
+        versions = pin(_with_neighbours(Groups(snapshots, "feed"), with_base))
+
+        bases = versions.join(merged.withColumnRenamed("merged_to", "version_ts"), list(SNAPSHOT), "left_semi")
+        open_states = lookup(self._states.read(), bases, ["feed"], "inner").where(
+            "valid_from <= version_ts AND (valid_to <= version_ts) IS NOT TRUE"
+        )
+        records = valid_records(lookup(new.drop("merged_to"), versions, SNAPSHOT, "inner"))
+        # An open state takes part as a record of the version at which it began, next to the first new version.
+        carried = open_states.selectExpr("feed", "valid_from AS version_ts", "next_version_ts", "0L AS record_no", *CARRIER.names)
+        changes = pin(_transitions(records.unionByName(carried, allowMissingColumns=True)).drop("before"))
+
+        ended = Groups(changes, "feed", "carrier_no").scan(changes, ["version_ts"], valid_to=following("version_ts"))
+        touched = lookup(ended.where("after IS NOT NULL"), merged, ["feed"]).where(
+            "valid_to IS NOT NULL OR (version_ts <= merged_to) IS NOT TRUE"
+        )
+        self._states.write(touched.selectExpr("feed", "carrier_no", "version_ts AS valid_from", "valid_to", "after.*"))
+        self._merged.write(versions.where("next_version_ts IS NULL").selectExpr("feed", "version_ts AS merged_to"))
+
+    def read(self) -> DataFrame:
+        return self._states.read()
+
+
+def carrier_record_history(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Build the history from the earlier snapshots, then merge the later ones into it."""
+    history = CarrierHistory(spark, store or new_folder(spark, "carrier-history"))
+    for snapshots in halves(read_table(spark, tables_dir, "csv_snapshots"), "version_ts"):
+        history.merge(snapshots)
+    return history.read()

@@ -1,0 +1,47 @@
+"""Load snapshots into a typed table, and set aside what does not fit."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from feedops.plans.snapshots.records import CARRIER, SNAPSHOT, carrier_records, current, unusable, usable
+from feedops.sources.shared_folder import cached, new_folder
+from feedops.sources.stored import StoredTable
+from feedops.sources.tables import read_table
+
+
+def carrier_table(spark: SparkSession, store: str) -> StoredTable:
+    schema = f"feed string, record_no bigint, version_ts timestamp_ntz, {CARRIER.schema}"
+    return StoredTable(spark, f"{store}/carriers", schema, key=["feed"])
+
+
+def quarantine_table(spark: SparkSession, store: str) -> StoredTable:
+    schema = "feed string, version_ts timestamp_ntz, record_no bigint, reason string, field_count int, bad_value string"
+    return StoredTable(spark, f"{store}/quarantine", schema, key=SNAPSHOT)
+
+
+def _rejects(snapshots: DataFrame, records: DataFrame) -> DataFrame:
+    """The invalid records with the first rule each breaks, and the unusable snapshots as record 0."""
+    bad_records = records.where("problem IS NOT NULL").withColumnRenamed("problem", "reason")
+    return bad_records.unionByName(unusable(snapshots).selectExpr("*", "0L AS record_no"), allowMissingColumns=True)
+
+
+def load_snapshots(snapshots: DataFrame, store: str) -> None:
+    """Replace the rows of each feed that has a usable snapshot by the valid records of its newest one."""
+    spark = snapshots.sparkSession
+    with cached(carrier_records(current(snapshots))) as records:
+        quarantine_table(spark, store).write(_rejects(snapshots, records))
+        carrier_table(spark, store).write(records.where("problem IS NULL"), clear=usable(snapshots))
+
+
+def snapshot_load(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Load every feed's current snapshot and return the typed table. Repeated carriers are all kept."""
+    store = store or new_folder(spark, "snapshot-load")
+    load_snapshots(read_table(spark, tables_dir, "csv_snapshots"), store)
+    return carrier_table(spark, store).read()
+
+
+def snapshot_quarantine(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Validate every version of every feed, and write and return what is rejected."""
+    snapshots = read_table(spark, tables_dir, "csv_snapshots")
+    quarantine = quarantine_table(spark, store or new_folder(spark, "snapshot-quarantine"))
+    quarantine.write(_rejects(snapshots, carrier_records(usable(snapshots))))
+    return quarantine.read()

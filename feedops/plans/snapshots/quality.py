@@ -1,0 +1,66 @@
+"""Each snapshot held against the one before it."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from feedops.functions import exprs
+from feedops.functions.delimited import first_row, split_fields, unquote
+from feedops.operators.groups import Groups, previous
+from feedops.operators.relational import computed_once
+from feedops.plans.snapshots.records import SNAPSHOT, carrier_records, usable
+from feedops.sources.tables import read_table
+
+
+def snapshot_header_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The versions at which a feed's columns changed, with the names that came and went."""
+    snapshots = read_table(spark, tables_dir, "csv_snapshots")
+    headers = (
+        computed_once(snapshots, row=first_row("body"))
+        .where("row IS NOT NULL")
+        .withColumn("fields", split_fields("row"))
+        .selectExpr(*SNAPSHOT, f"transform(fields, field -> {unquote('field')}) AS names")
+    )
+    by_feed = Groups(snapshots, "feed")
+    compared = by_feed.scan(by_feed.distinct(headers), ["version_ts"], earlier=previous("struct(version_ts, names)"))
+    return compared.where("names <> earlier.names").selectExpr(
+        *SNAPSHOT,
+        "earlier.version_ts AS previous_version_ts",
+        "sort_array(array_except(names, earlier.names)) AS added",
+        "sort_array(array_except(earlier.names, names)) AS removed",
+        "size(names) AS column_count",
+    )
+
+
+def snapshot_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size and record counts of every usable snapshot, flagging those that halved or brought nothing new.
+
+    Bodies are compared by their SHA-256, so none is carried into the window.
+    """
+    stored = read_table(spark, tables_dir, "csv_snapshots")
+    snapshots = usable(stored)
+    bodies = snapshots.selectExpr(*SNAPSHOT, "bigint(octet_length(body)) AS body_bytes", "sha2(body, 256) AS digest").distinct()
+    counts = (
+        carrier_records(snapshots)
+        .groupBy(*SNAPSHOT)
+        .agg(
+            *exprs(
+                "count(*) AS records",
+                "count_if(problem IS NULL) AS valid_records",
+                "count(DISTINCT IF(problem IS NULL, carrier_no, NULL)) AS carriers",
+            )
+        )
+    )
+    profiles = bodies.join(counts, list(SNAPSHOT), "left").fillna(0)
+    return (
+        Groups(stored, "feed")
+        .scan(profiles, ["version_ts"], earlier=previous("struct(records, digest)"))
+        .selectExpr(
+            *SNAPSHOT,
+            "body_bytes",
+            "records",
+            "valid_records",
+            "carriers",
+            "earlier.records AS previous_records",
+            "2 * records < earlier.records AS shrunk",
+            "digest = earlier.digest AS same_body",
+        )
+    )

@@ -1,0 +1,65 @@
+"""From CSV bodies to typed carrier records. A snapshot is usable if it opens with the expected header."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from feedops.functions.delimited import has_header, split_blocks, split_rows
+from feedops.operators.records import Layout, parse_records
+from feedops.operators.relational import latest
+
+SNAPSHOT = ("feed", "version_ts")
+
+CARRIER = Layout(
+    types={
+        "carrier_no": "bigint",
+        "legal_name": "string",
+        "area": "string",
+        "power_units": "int",
+        "coverage_usd": "decimal(12,2)",
+        "added_on": "date",
+        "remark": "string",
+    },
+    required=("carrier_no",),
+    quoted=True,
+)
+CARRIER_FIELDS = CARRIER.names[1:]
+
+_ROWS_PER_BLOCK = 2000
+_SPLIT_FROM_BYTES = 256 * 1024
+
+
+def usable(snapshots: DataFrame) -> DataFrame:
+    return snapshots.drop("fetched_at").where(has_header("body", CARRIER.names))
+
+
+def unusable(snapshots: DataFrame) -> DataFrame:
+    """Each unusable snapshot once, with the `reason`."""
+    rejected = snapshots.where(~has_header("coalesce(body, '')", CARRIER.names))
+    return rejected.selectExpr(*SNAPSHOT, "IF(body IS NULL, 'no_body', 'bad_header') AS reason").distinct()
+
+
+def current(snapshots: DataFrame) -> DataFrame:
+    """Each feed's usable snapshot with the greatest version."""
+    return latest(usable(snapshots), ["feed"], "version_ts")
+
+
+def carrier_records(
+    snapshots: DataFrame, rows_per_block: int = _ROWS_PER_BLOCK, split_from_bytes: int = _SPLIT_FROM_BYTES
+) -> DataFrame:
+    """The records of usable snapshots, valid or not, numbered from 1 as `record_no`. Other columns are kept.
+
+    Long bodies are cut into blocks of rows. The one shuffle that drops repeated snapshots thus also
+    shares the parsing of a huge one among many tasks.
+    """
+    pieces = F.posexplode(split_blocks("body", rows_per_block, split_from_bytes)).alias("block_no", "block")
+    blocks = snapshots.select("*", pieces).drop("body").distinct()
+    rows = (
+        blocks.select("*", F.posexplode(split_rows("block")).alias("place", "row"))
+        .withColumn("record_no", F.expr(f"block_no * {rows_per_block}L + place"))
+        .where("record_no > 0")
+    )
+    return parse_records(rows, "row", CARRIER).drop("block_no", "block", "place", "row")
+
+
+def valid_records(snapshots: DataFrame) -> DataFrame:
+    return carrier_records(snapshots).where("problem IS NULL").drop("problem", "field_count", "bad_value")

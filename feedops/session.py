@@ -1,0 +1,20 @@
+"""The Spark session that the command line uses. The library works with any session."""
+
+from pyspark.sql import SparkSession
+
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Recording the Python call site of every column costs a dozen calls into the JVM each time.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams that drop nothing for being late keep more state than a heap should hold.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def build_session(overrides: dict[str, str] | None = None) -> SparkSession:
+    """A session with `SETTINGS`; master, memory and partition counts are left to spark-submit."""
+    return SparkSession.builder.appName("feedops").config(map=SETTINGS | (overrides or {})).getOrCreate()

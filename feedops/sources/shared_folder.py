@@ -1,0 +1,57 @@
+"""Working space in the folder that every executor can reach, `spark.checkpoint.dir`."""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _checkpoint_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if context.getCheckpointDir() is None:
+        if configured is None and not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="feedops-"))
+    return configured or context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path, for the output of a job that was given no place of its own."""
+    return f"{_checkpoint_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
+def pin(rows: DataFrame) -> DataFrame:
+    """Compute the rows once and keep them where the loss of an executor cannot take them."""
+    _checkpoint_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep bulky rows on the executors while several writes use them. Lost parts are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+@contextmanager
+def spooled(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
+    """The rows written to a new shared folder and read back in `spark`. That folder is removed afterwards."""
+    folder = new_folder(spark, "spool")
+    rows.write.parquet(folder)
+    try:
+        yield spark.read.schema(rows.schema).parquet(folder)
+    finally:
+        filesystem, path = hadoop_path(spark, folder)
+        filesystem.delete(path, True)
+
+
+def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path for a location, with the session's credentials."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

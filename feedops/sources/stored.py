@@ -1,0 +1,148 @@
+"""Parquet tables that jobs add to and replace parts of, without ever overwriting a file.
+
+Each write goes to a new numbered folder and counts once Spark has put `_SUCCESS` there. A job that
+dies half way therefore changes nothing, a DataFrame keeps showing the table as it was when it was
+read, and the cost of a write is that of the change. A table has one writer at a time.
+"""
+
+import uuid
+from collections.abc import Iterator, Sequence
+from functools import cached_property
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from feedops.sources.shared_folder import hadoop_path
+
+
+class _Write(NamedTuple):
+    folder: str
+    number: int
+    is_whole: bool
+    batch_id: int | None
+
+
+class StoredTable:
+    """A table at `path` with a declared schema.
+
+    With a `key`, a write replaces all earlier rows of the keys that it holds; without one, it appends.
+    With `compact_every`, that many writes are folded into one, so that reads stay quick when a stream
+    writes all day. A write that names the `batch_id` of a stream happens once, however often it is asked for.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str] = (),
+        partition_by: Sequence[str] = (),
+        compact_every: int | None = None,
+    ) -> None:
+        self.spark = spark
+        self.path = path
+        self.schema = schema
+        self.key = list(key)
+        self.partition_by = list(partition_by)
+        self.compact_every = compact_every
+
+    def read(self) -> DataFrame:
+        """The rows as of now. A table that was never written is empty."""
+        writes = self._live_writes()
+        if not writes:
+            return self.empty()
+        rows = self._scan(writes)
+        if self.key and len(writes) > 1:
+            rows = self._without_replaced(rows, self._scan(writes[1:]))
+        return rows.where("NOT _cleared").selectExpr(*self._struct.names)
+
+    def empty(self) -> DataFrame:
+        nulls = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self._struct)
+        return self.spark.sql(f"SELECT {nulls} WHERE false")
+
+    def write(self, rows: DataFrame, clear: DataFrame | None = None, batch_id: int | None = None) -> None:
+        """Add the rows. In the same step the keys in `clear` lose their old rows, even if they get no new ones."""
+        writes = self._live_writes()
+        if self._covers(writes, batch_id):
+            return
+        number = writes[-1].number + 1 if writes else 1
+        change = self._marked(rows, number)
+        if clear is not None and writes:
+            cleared = clear.selectExpr(*self.key, f"{number}L AS _write", "true AS _cleared").distinct()
+            change = change.unionByName(cleared, allowMissingColumns=True)
+        is_whole = self.compact_every is not None and len(writes) >= self.compact_every
+        if is_whole:
+            change = self._scan(writes).select(change.columns).unionByName(change)
+            change = (self._without_replaced(change, change) if self.key else change).where("NOT _cleared")
+        self._save(change, number, is_whole, batch_id)
+
+    def overwrite(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Make these rows, which may be derived from the table itself, its whole content."""
+        writes = self._live_writes()
+        if not self._covers(writes, batch_id):
+            number = writes[-1].number + 1 if writes else 1
+            self._save(self._marked(rows, number), number, True, batch_id)
+
+    def drop(self, keys: DataFrame) -> None:
+        """Take the rows of these keys out of the table."""
+        self.write(self.empty(), clear=keys)
+
+    def version(self) -> int:
+        """The number of writes completed so far."""
+        return next((write.number for write in self._writes_newest_first()), 0)
+
+    def obsolete_folders(self) -> list[str]:
+        """Folders that no new read uses. They are left for the owner to delete once old readers are done."""
+        return [write.folder for write in self._writes_newest_first()][len(self._live_writes()) :]
+
+    @cached_property
+    def _struct(self) -> StructType:
+        return StructType.fromDDL(self.schema)
+
+    @staticmethod
+    def _covers(writes: list[_Write], batch_id: int | None) -> bool:
+        done = [write.batch_id for write in writes if write.batch_id is not None]
+        return batch_id is not None and batch_id <= max(done, default=-1)
+
+    def _marked(self, rows: DataFrame, number: int) -> DataFrame:
+        return rows.selectExpr(
+            *(f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in self._struct),
+            f"{number}L AS _write",
+            "false AS _cleared",
+        )
+
+    def _without_replaced(self, rows: DataFrame, later: DataFrame) -> DataFrame:
+        newest = later.groupBy(*self.key).agg(F.expr("max(_write) AS _write"))
+        same_key = " AND ".join(f"stored.{name} <=> newest.{name}" for name in self.key)
+        replaced = F.expr(f"{same_key} AND stored._write < newest._write")
+        return rows.alias("stored").join(newest.alias("newest"), replaced, "left_anti")
+
+    def _scan(self, writes: list[_Write]) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.schema}, _write bigint, _cleared boolean")
+        return reader.option("basePath", self.path).parquet(*(write.folder for write in writes))
+
+    def _save(self, rows: DataFrame, number: int, is_whole: bool, batch_id: int | None) -> None:
+        kind = "whole" if is_whole else "part"
+        batch = "none" if batch_id is None else batch_id
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        folder = f"{self.path}/write={number:010d}-{kind}-{batch}-{uuid.uuid4().hex[:8]}"
+        writer.parquet(folder, partitionBy=self.partition_by or None)
+
+    def _live_writes(self) -> list[_Write]:
+        """The last write of the whole table and those after it, oldest first."""
+        writes = []
+        for write in self._writes_newest_first():
+            writes.append(write)
+            if write.is_whole:
+                break
+        return writes[::-1]
+
+    def _writes_newest_first(self) -> Iterator[_Write]:
+        filesystem, pattern = hadoop_path(self.spark, f"{self.path}/write=*/_SUCCESS")
+        markers = filesystem.globStatus(pattern)
+        for index in reversed(range(len(markers))):
+            name = markers[index].getPath().toString().split("/")[-2]
+            number, kind, batch, _ = name.removeprefix("write=").split("-")
+            yield _Write(f"{self.path}/{name}", int(number), kind == "whole", None if batch == "none" else int(batch))

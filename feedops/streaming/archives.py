@@ -1,0 +1,44 @@
+"""Extract archives as they land."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from feedops.functions import exprs
+from feedops.functions.file_names import NEWEST_FIRST
+from feedops.operators.unzip import extract_member
+from feedops.plans.archives.landed import landed_archives, member_lines
+from feedops.sources.shared_folder import cached
+from feedops.streaming.job import StreamJob
+
+
+class ArchiveExtraction(StreamJob):
+    """Follows `archives`, appending each target member to `lines` and each archive's outcome to `outcomes`."""
+
+    def __init__(self, spark: SparkSession, store: str, feeds: DataFrame) -> None:
+        super().__init__(spark, store)
+        self.lines = self.table("lines", "feed string, file_name string, line_no bigint, line string")
+        self.outcomes = self.table("outcomes", "feed string, file_name string, period date, outcome string")
+        self._feeds = feeds
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(extract_member(landed_archives(batch, self._feeds))) as blocks:
+            self.lines.write(member_lines(blocks.where("outcome = 'extracted'")), batch_id=batch_id)
+            self.outcomes.write(blocks.where("first_line_no = 1"), batch_id=batch_id)
+
+    def summary(self) -> DataFrame:
+        """Per feed: archives extracted and rejected, lines written, and the newest archive extracted."""
+        archives = (
+            self.outcomes.read()
+            .groupBy("feed")
+            .agg(
+                *exprs(
+                    "count_if(outcome = 'extracted') AS extracted",
+                    "count_if(outcome <> 'extracted') AS rejected",
+                    f"min_by(file_name, {NEWEST_FIRST}) FILTER (WHERE outcome = 'extracted') AS newest_file",
+                )
+            )
+        )
+        lines = self.lines.read().groupBy("feed").agg(F.expr("count(*) AS line_count"))
+        return archives.join(lines, "feed", "left").selectExpr(
+            "feed", "extracted", "rejected", "coalesce(line_count, 0) AS line_count", "newest_file"
+        )

@@ -1,0 +1,68 @@
+"""What all streaming jobs share."""
+
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from feedops.functions import exprs
+from feedops.sources.shared_folder import spooled
+from feedops.sources.stored import StoredTable
+
+# Triggers: work off what has arrived and stop, or keep running.
+CATCH_UP = {"availableNow": True}
+EVERY_SECOND = {"processingTime": "1 second"}
+
+_COMPACT_EVERY = 16
+
+
+class StreamJob(ABC):
+    """A job whose checkpoint and tables lie in the folder `store`."""
+
+    def __init__(self, spark: SparkSession, store: str) -> None:
+        self.spark = spark
+        self.store = store
+
+    def start(self, stream: DataFrame, trigger: dict = EVERY_SECOND) -> StreamingQuery:
+        """Start the job, or resume it from where it last stopped."""
+        writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self._process)
+        return writer.option("checkpointLocation", f"{self.store}/checkpoint").trigger(**trigger).start()
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The part of the work that Spark runs as a streaming plan, with its state store."""
+        return stream
+
+    @abstractmethod
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Bring the tables up to date with a batch of the prepared stream. It may be called again for the same batch."""
+
+    def table(self, name: str, schema: str, key: Sequence[str] = ()) -> StoredTable:
+        """One of the job's tables: replaced by key and compacted now and then, or without a key only appended to."""
+        return StoredTable(self.spark, f"{self.store}/{name}", schema, key, compact_every=_COMPACT_EVERY if key else None)
+
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
+        self.apply(batch, batch_id)
+
+
+class StatefulStreamJob(StreamJob):
+    """A job that aggregates in the state store, which needs each batch to be computed whole and only once."""
+
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
+        with spooled(batch, self.spark) as rows:
+            self.apply(rows, batch_id)
+
+
+def arrivals(stream: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
+    """The keys of each batch with their aggregates so far, and `is_new` in the first batch that has the key.
+
+    Unlike `dropDuplicates`, an aggregate thins out copies in every task before the shuffle, so a
+    flood of one key does not land on one task. `current_timestamp` is the time of the batch.
+    """
+    stamped = stream.selectExpr("*", "current_timestamp() AS arrival")
+    return stamped.groupBy(*keys).agg(*exprs(*aggregates, "min(arrival) = max(arrival) AS is_new"))
+
+
+def first_arrivals(stream: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
+    """Each key once, however often and however late it comes again."""
+    return arrivals(stream, keys, *aggregates).where("is_new").drop("is_new")

@@ -1,0 +1,103 @@
+"""Jobs that tell what the workers are doing."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from feedops.functions import exprs
+from feedops.functions.times import time_literal, utc_now
+from feedops.operators.groups import Groups, following
+from feedops.operators.relational import lookup
+from feedops.plans.history.entries import IS_FINAL, STEP, latest_entries
+from feedops.sources.shared_folder import cached
+from feedops.streaming.downloads import ActiveDownloads
+from feedops.streaming.job import StatefulStreamJob, StreamJob
+
+
+def status_events(progress: DataFrame, history: DataFrame, clocked: bool = True) -> DataFrame:
+    """The input of `StatusTicks`. If `clocked`, an empty event each second makes it tick while nothing happens."""
+    events = progress.selectExpr("struct(*) AS download").unionByName(
+        history.selectExpr("struct(worker, seq, update_type, status, ts) AS entry"), allowMissingColumns=True
+    )
+    if not clocked:
+        return events
+    clock = progress.sparkSession.readStream.format("rate").options(rowsPerSecond=1, numPartitions=1).load()
+    return events.unionByName(clock.select(), allowMissingColumns=True)
+
+
+class StatusTicks(StreamJob):
+    """Writes to `status`, at every tick, each worker's active downloads or else its latest history entry."""
+
+    def __init__(self, spark: SparkSession, store: str) -> None:
+        super().__init__(spark, store)
+        self.status = self.table(
+            "status",
+            "worker string, tick_type string, feeds array<string>, total_mb double,"
+            " seq bigint, update_type string, status string, ticked_at timestamp_ntz",
+        )
+        self._downloads = ActiveDownloads(spark, f"{store}/downloads")
+        self._latest = self.table(
+            "latest", "worker string, seq bigint, update_type string, status string, ts timestamp_ntz", ["worker"]
+        )
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            events, entries = (batch.where(f"{name} IS NOT NULL").select(f"{name}.*") for name in ("download", "entry"))
+            arrived = batch.selectExpr("count(download) AS events", "count(entry) AS entries").first()
+            if arrived.events:
+                self._downloads.apply(events, batch_id)
+            if arrived.entries:
+                known = self._latest.read().join(entries.select("worker").distinct(), "worker", "left_semi")
+                self._latest.write(latest_entries(known.unionByName(entries), ["worker"]), batch_id=batch_id)
+        self.status.overwrite(self._tick().withColumn("ticked_at", time_literal(utc_now())), batch_id)
+
+    def _tick(self) -> DataFrame:
+        busy = (
+            self._downloads.live.read()
+            .groupBy("worker")
+            .agg(*exprs("sort_array(collect_list(feed)) AS feeds", "sum(mb) AS total_mb"))
+        )
+        return busy.join(self._latest.read(), "worker", "full").selectExpr(
+            "worker",
+            "IF(feeds IS NULL, 'status', 'download') AS tick_type",
+            "coalesce(feeds, array()) AS feeds",
+            "total_mb",
+            *(f"IF(feeds IS NULL, {name}, NULL) AS {name}" for name in ("seq", "update_type", "status")),
+        )
+
+
+class OpenSteps(StatefulStreamJob):
+    """Follows `update_history` and keeps in `open_steps` the steps that started and have not ended.
+
+    A step is 'abandoned' once its worker has started a step of another run, and 'running' until then.
+    """
+
+    def __init__(self, spark: SparkSession, store: str) -> None:
+        super().__init__(spark, store)
+        step = "worker string, run_id string, update_type string, started_at timestamp_ntz"
+        self.open_steps = self.table("open", f"{step}, superseded_at timestamp_ntz, state string", ["worker"])
+        self._steps = self.table("steps", f"{step}, ended boolean", STEP)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        grouped = stream.where("run_id IS NOT NULL").groupBy(*STEP)
+        changed = grouped.agg(*exprs("min(IF(status = 'updating', ts, NULL)) AS started_at", f"bool_or({IS_FINAL}) AS ended"))
+        return changed.where("started_at IS NOT NULL")
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self._steps.write(batch, batch_id=batch_id)
+        stored, touched = self._steps.read(), batch.select("worker").distinct()
+        with cached(lookup(stored, touched, ["worker"], "left_semi")) as steps:
+            self.open_steps.write(_open_steps(Groups(stored, "worker"), steps), touched, batch_id)
+
+
+def _open_steps(by_worker: Groups, steps: DataFrame) -> DataFrame:
+    """The steps without an end, each with the first later start of another run.
+
+    That is the next instant with a start, unless only the step's own run starts then. In that case it
+    is the first handover from there on: the first instant not held by the same single run as the one before.
+    """
+    instants = steps.groupBy("worker", "started_at").agg(*exprs("IF(min(run_id) = max(run_id), min(run_id), NULL) AS only_run"))
+    linked = by_worker.scan(instants, ["started_at"], next=following("struct(started_at, only_run)"))
+    handovers = by_worker.scan(linked, ["started_at"], handover=following("IF(only_run = next.only_run, NULL, next.started_at)"))
+    superseded = lookup(steps.where("NOT ended"), handovers, ["worker", "started_at"]).selectExpr(
+        *STEP, "started_at", "IF(next.only_run = run_id, handover, next.started_at) AS superseded_at"
+    )
+    return superseded.selectExpr("*", "IF(superseded_at IS NULL, 'running', 'abandoned') AS state")
