@@ -35,7 +35,7 @@ def throttle(groups: Groups, rows: DataFrame, order: Sequence[str], since: str,
         slice_keys = [*groups.keys, SLICE]
         # At most one row for each slice and each hot key; slices that keep nothing have none.
         entered = hot.drop("_since").join(F.broadcast(_slice_entries(hot, groups.keys, gap)), slice_keys)
-        kept = kept.unionByName(_walk(entered, slice_keys, order, gap))
+        kept = kept.unionByName(_walk(entered, slice_keys, order, gap).drop(SLICE))
     return kept.drop("_at", "_since")
 
 
