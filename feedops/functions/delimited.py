@@ -2,8 +2,8 @@
 
 Spark's CSV reader needs files, and `from_csv` reads one row and cannot tell how many fields it had.
 Rows end at LF or CRLF, and empty lines are skipped. A field that opens with a quote may hold commas,
-line breaks and doubled quotes; elsewhere a quote is plain text. Every repetition in the patterns is
-possessive, so matching needs no stack however long a field is.
+line breaks and doubled quotes; elsewhere a quote is plain text. Every repeated group in the patterns
+is possessive, so matching needs no stack however long a field is.
 """
 
 from collections.abc import Sequence
@@ -12,20 +12,29 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _BREAKS = r"(?:\r?\n)*+"
-_START = rf"\A\x{{FEFF}}?+{_BREAKS}"
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_ROW = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_QUOTED = r'"(?:[^"]+|"")*+"'
+_FIELD = rf"(?:{_QUOTED})?+[^,]*"
+# Plain text, a quoted stretch at the beginning of a field, any other quote, or a CR that ends no line.
+_ROW = rf'(?:[^"\r\n]+|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++'
+
+
+def _without_mark(text: str) -> str:
+    return f"IF(startswith({text}, '\\uFEFF'), substr({text}, 2), {text})"
 
 
 def first_row(text: str) -> Column:
     """The header row, after any byte order mark; null if the text has no row."""
-    return F.expr(f"nullif(regexp_extract({text}, r'{_START}({_ROW})'), '')")
+    return F.expr(f"regexp_substr({_without_mark(text)}, r'{_ROW}')")
+
+
+def has_second_row(text: str) -> Column:
+    return F.expr(rf"{_without_mark(text)} RLIKE r'\A{_BREAKS}{_ROW}{_BREAKS}(?!\z)'")
 
 
 def has_header(text: str, names: Sequence[str]) -> Column:
     """Whether the first row holds exactly these names, quoted or not."""
     header = ",".join(f'(?:{name}|"{name}")' for name in names)
-    return F.expr(rf"{text} RLIKE r'{_START}{header}(?:\r?\n|\z)'")
+    return F.expr(rf"{text} RLIKE r'\A\x{{FEFF}}?+{_BREAKS}{header}(?:\r?\n|\z)'")
 
 
 def split_blocks(text: str, rows_per_block: int, min_bytes: int) -> Column:
@@ -33,7 +42,7 @@ def split_blocks(text: str, rows_per_block: int, min_bytes: int) -> Column:
 
     Every piece but the last has exactly `rows_per_block` rows. Text below `min_bytes` stays in one piece.
     """
-    bare = f"IF(startswith({text}, '\\uFEFF'), substr({text}, 2), {text})"
+    bare = _without_mark(text)
     block = f"(?:{_ROW}{_BREAKS}){{1,{rows_per_block}}}+"
     return F.expr(f"IF(octet_length({text}) < {min_bytes}, array({bare}), regexp_extract_all({bare}, r'{block}', 0))")
 

@@ -105,9 +105,16 @@ class Groups:
         hashes = ", ".join(f"{value}L" for value in _hot_key_hashes(source, key_hash))
         self._is_hot = f"{key_hash} IN ({hashes})" if hashes else None
 
-    def distinct(self, rows: DataFrame) -> DataFrame:
-        """The rows once each. Without hot keys, later work on the groups reuses this shuffle."""
-        return rows.distinct() if self._is_hot else rows.repartition(*self.keys).distinct()
+    def distinct(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+        """Drop copies, given that the rows of a group which agree in the non-null `order` agree in everything.
+
+        Without hot keys this takes the shuffle and the sort that a scan in the same order needs anyway.
+        """
+        if self._is_hot:
+            return rows.distinct()
+        window = f"OVER (PARTITION BY {', '.join(self.keys)} ORDER BY {', '.join(order)})"
+        is_copy = " AND ".join(f"lag({column}) {window} <=> ({column})" for column in order)
+        return rows.selectExpr("*", f"{is_copy} AS _is_copy").where("NOT _is_copy").drop("_is_copy")
 
     def split(self, rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
         """The rows of ordinary keys, and those of hot keys with a `SLICE` number that ascends with `order`."""

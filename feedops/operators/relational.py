@@ -17,8 +17,8 @@ def latest(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     Every task reduces its rows to one per key before the shuffle, so a hot key costs nothing extra.
     """
     others = ", ".join(name for name in rows.columns if name not in keys)
-    winners = rows.groupBy(*keys).agg(F.expr(f"max_by(struct({others}), struct({order})) AS winner"))
-    return winners.selectExpr(*keys, "winner.*")
+    winners = rows.groupBy(*keys).agg(F.expr(f"max(struct({order}, struct({others}) AS row)) AS winner"))
+    return winners.selectExpr(*keys, "winner.row.*")
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -48,7 +48,7 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def spread(rows: DataFrame, *by: str) -> DataFrame:
+def spread(rows: DataFrame) -> DataFrame:
     """Share a table with too few file splits among all cores, ahead of costly work on each row.
 
     Large tables are left where they are.
@@ -58,7 +58,7 @@ def spread(rows: DataFrame, *by: str) -> DataFrame:
     size = estimated_bytes(rows)
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // _MIN_TASK_BYTES)
-    return rows.repartition(tasks, *by) if tasks > 1 and size < cores * _FULL_TASK_BYTES else rows
+    return rows.repartition(tasks) if tasks > 1 and size < cores * _FULL_TASK_BYTES else rows
 
 
 def halves(rows: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:

@@ -1,0 +1,21 @@
+"""JSON read strictly and whole."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', '_fault')"
+
+
+def with_json(rows: DataFrame, name: str, text: str, schema: str) -> DataFrame:
+    """Add the column `name`: the column `text` read by `schema`, or null unless all of it is one such JSON value.
+
+    Spark stops reading after the first value and ignores whatever follows. The text is therefore
+    read inside an envelope whose last field, the hash of the text, must be reached without a fault.
+    """
+    seal = f"xxhash64({text})"
+    envelope = f"""'{{"_values": [' || {text} || '], "_seal": ' || {seal} || '}}'"""
+    opened = rows.selectExpr(
+        "*", f"inline_outer(array(from_json({envelope}, '_values array<{schema}>, _seal bigint, _fault string', {_STRICT})))"
+    )
+    value = F.expr(f"IF(_fault IS NULL AND size(_values) = 1 AND _seal = {seal}, _values[0], NULL)")
+    return opened.withColumn(name, value).drop("_values", "_seal", "_fault")

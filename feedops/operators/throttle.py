@@ -12,6 +12,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,7 +24,7 @@ def throttle(groups: Groups, rows: DataFrame, order: Sequence[str], since: str,
     """Keep each row that comes `interval_s` or more after the last one kept in its group.
 
     The first column of `order` is the time. `since` is the moment, the same for a whole group and
-    not after its first row, from which the first interval is counted.
+    not after its first row, from which the first interval is counted. Keys and times must not be null.
     """
     gap = round(interval_s * 1e6)
     if gap <= 0:
@@ -43,20 +44,30 @@ def _walk(rows: DataFrame, keys: Sequence[str], order: Sequence[str], gap: int,
     """Keep the rows whose `_at` lies `gap` or more after `until` of the last row kept."""
 
     def keep_due(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        due = 0
+        due, last_keys = 0, None
         for batch in batches:
+            opens_group = _differs_from_row_before(batch.select(keys), last_keys)
+            last_keys = batch.select(keys).slice(len(batch) - 1)
+            times = (batch[name].to_numpy().tolist() for name in ("_since", "_at", until))
             is_kept = []
-            columns = (batch[name].to_numpy().tolist() for name in ("_place", "_since", "_at", until))
-            for place, since, at, end in zip(*columns, strict=True):
-                if place == 1:
+            for is_first, since, at, end in zip(opens_group.tolist(), *times, strict=True):
+                if is_first:
                     due = since + gap
                 is_kept.append(at >= due)
                 if at >= due:
                     due = end + gap
             yield batch.filter(pa.array(is_kept, pa.bool_()))
 
-    placed = rows.withColumn("_place", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    return placed.sortWithinPartitions(*keys, *order).mapInArrow(keep_due, placed.schema).drop("_place")
+    # Spark leaves out this shuffle and sort where a window has just done the same.
+    return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(keep_due, rows.schema)
+
+
+def _differs_from_row_before(batch: pa.RecordBatch, last_row: pa.RecordBatch | None) -> np.ndarray:
+    differs = np.zeros(len(batch), dtype=bool)
+    differs[0] = last_row is None or not last_row.equals(batch.slice(0, 1))
+    for column in batch.columns:
+        differs[1:] |= pc.not_equal(column[1:], column[:-1]).to_numpy(zero_copy_only=False)
+    return differs
 
 
 def _slice_entries(hot: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:

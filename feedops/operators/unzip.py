@@ -61,7 +61,7 @@ def extract_member(archives: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataF
 def split_lines(blocks: DataFrame) -> DataFrame:
     """Turn blocks into rows of `line_no` and `line`. Lines end at LF or CRLF; bad UTF-8 becomes U+FFFD."""
     # Each match is a line with its break; the look-ahead keeps a final break from opening one more.
-    pattern = r"(?!\z)((?:[^\r\n]++|\r(?!\n))*+)(?:\r?\n)?"
+    pattern = r"(?!\z)((?:[^\r\n]+|\r(?!\n))*+)(?:\r?\n)?"
     lines = F.expr(f"posexplode(regexp_extract_all(make_valid_utf8(string(content)), r'{pattern}')) AS (_place, line)")
     numbered = blocks.select("*", lines).withColumn("line_no", F.expr("first_line_no + _place"))
     return numbered.drop("content", "first_line_no", "_place")

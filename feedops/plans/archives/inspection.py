@@ -12,7 +12,7 @@ from feedops.sources.tables import read_table
 
 def archive_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The directory of every whole ZIP, to see why an extraction found nothing. No member is unpacked."""
-    archives = spread(read_table(spark, tables_dir, "archives"), *ARCHIVE).selectExpr(*ARCHIVE, "body")
+    archives = spread(read_table(spark, tables_dir, "archives")).selectExpr(*ARCHIVE, "body")
     members = list_members(archives).withColumn("base_name", base_name("member_name"))
     return members.selectExpr(*ARCHIVE, "member_no", "member_name", "base_name", "packed_bytes", "unpacked_bytes")
 

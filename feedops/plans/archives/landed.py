@@ -32,7 +32,7 @@ _HEADER_SHA256 = hashlib.sha256(",".join(REPORT.names).encode()).hexdigest()
 
 def landed_archives(files: DataFrame, feeds: DataFrame) -> DataFrame:
     """The `.zip` files of the catalogue's monthly feeds, with `family`, `period` and `target_name`."""
-    zips = spread(files, *ARCHIVE).where("endswith(file_name, '.zip')").selectExpr(*ARCHIVE, "body")
+    zips = spread(files).where("endswith(file_name, '.zip')").selectExpr(*ARCHIVE, "body")
     known = lookup(zips, feeds_of(feeds, *MONTHLY_FAMILIES), ["feed"], "inner")
     return with_period(known).drop("token").withColumn("target_name", target_name())
 

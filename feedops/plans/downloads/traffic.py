@@ -8,7 +8,7 @@ from feedops.functions.times import floor_time
 from feedops.functions.transfers import url_host
 from feedops.operators.groups import Groups, group_sum, running_sum
 from feedops.operators.relational import lookup
-from feedops.plans.downloads.events import DOWNLOAD, chunk_rates, distinct_events, download_spans
+from feedops.plans.downloads.events import DOWNLOAD, block_totals, chunk_rates, download_spans, seq_blocks
 from feedops.sources.shared_folder import pin
 from feedops.sources.tables import Tables, read_table
 
@@ -48,10 +48,11 @@ def download_concurrency(spark: SparkSession, tables_dir: str) -> DataFrame:
 def host_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes, downloads and feeds drawn from each publisher's host per UTC day, and its share of the day."""
     tables = Tables(spark, tables_dir)
-    chunks = tables["progress"].where("kind = 'chunk'")
+    chunks = tables["progress"].where("kind = 'chunk'").selectExpr("*", "date(ts) AS utc_date")
     feed_days = (
-        distinct_events(Groups(chunks, *DOWNLOAD), chunks)
-        .groupBy(*exprs(*DOWNLOAD, "date(ts) AS utc_date"))
+        seq_blocks(chunks, "utc_date")
+        .agg(*block_totals())
+        .groupBy(*DOWNLOAD, "utc_date")
         .agg(F.expr("sum(bytes) AS bytes"))
         .groupBy("feed", "utc_date")
         .agg(*exprs("sum(bytes) AS bytes", "count(*) AS downloads"))

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from feedops.functions.times import time_literal
 from feedops.operators.estimators import predict_chance, predict_level
 from feedops.operators.groups import Groups, max_before, previous, running_sum
-from feedops.operators.relational import lookup, spread
+from feedops.operators.relational import lookup
 from feedops.plans.downloads.events import DOWNLOAD, download_totals
-from feedops.plans.freshness.versions import parse_polls
+from feedops.plans.freshness.versions import POLL_ORDER, polls_with_version
 from feedops.plans.history.entries import IS_FAMILY, STEP, steps
 from feedops.sources.shared_folder import pin
 from feedops.sources.tables import Tables, read_table
@@ -26,12 +26,13 @@ def new_version_forecast(spark: SparkSession, tables_dir: str, training_end: dat
     the newest version compares with the last pause between versions.
     """
     raw = read_table(spark, tables_dir, "feed_metadata")
-    by_feed, order = Groups(raw, "feed"), ["polled_at", "poll_id"]
-    polls = by_feed.distinct(parse_polls(spread(raw, "poll_id")).drop("error").where("version_ts IS NOT NULL"))
-    compared = by_feed.scan(polls, order, newest=max_before("version_ts"), last_poll=previous("polled_at"))
+    by_feed = Groups(raw, "feed")
+    compared = by_feed.scan(
+        polls_with_version(by_feed, raw), POLL_ORDER, newest=max_before("version_ts"), last_poll=previous("polled_at")
+    )
     with_habits = by_feed.scan(
         compared.where("newest IS NOT NULL").selectExpr("*", "version_ts > newest AS changed"),
-        order,
+        POLL_ORDER,
         last_pause=previous("IF(changed, (version_ts - newest + INTERVAL 12 HOURS) DIV INTERVAL 1 DAY, NULL)"),
         uses_weekends=max_before("changed AND weekday(date(version_ts)) >= 5"),
     )

@@ -7,7 +7,7 @@ from feedops.functions import exprs
 from feedops.functions.times import epoch_micros, floor_time, seconds_between
 from feedops.operators.groups import Groups, max_before, previous, running_min
 from feedops.operators.relational import spread
-from feedops.plans.freshness.versions import parse_commits, parse_polls
+from feedops.plans.freshness.versions import POLL_ORDER, parse_commits, parse_polls, polls_with_version
 from feedops.sources.tables import read_table
 
 
@@ -15,7 +15,7 @@ def _read_logs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFra
     polls = read_table(spark, tables_dir, "feed_metadata")
     commits = read_table(spark, tables_dir, "feed_state")
     by_feed = Groups(polls.unionByName(commits, allowMissingColumns=True), "feed")
-    return parse_polls(spread(polls, "poll_id")), parse_commits(spread(commits, "commit_id")), by_feed
+    return parse_polls(spread(polls)), parse_commits(spread(commits)), by_feed
 
 
 def freshness_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,9 +84,8 @@ def publication_cadence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per feed: the median time between versions, how often the version went back, and whether one is overdue."""
     raw = read_table(spark, tables_dir, "feed_metadata")
     by_feed = Groups(raw, "feed")
-    polls = by_feed.distinct(parse_polls(spread(raw, "poll_id")).drop("error").where("version_ts IS NOT NULL"))
     versions = (
-        by_feed.scan(polls, ["polled_at", "poll_id"], highest=max_before("version_ts"))
+        by_feed.scan(polls_with_version(by_feed, raw), POLL_ORDER, highest=max_before("version_ts"))
         .groupBy("feed", "version_ts")
         .agg(*exprs("count_if(version_ts < highest) AS regressions", "max(polled_at) AS last_poll"))
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from feedops.functions import exprs
-from feedops.operators.relational import halves
+from feedops.operators.relational import halves, spread
 from feedops.plans.freshness.versions import parse_commits
 from feedops.sources.shared_folder import new_folder
 from feedops.sources.stored import StoredTable
@@ -24,7 +24,7 @@ class VersionStore:
 
     def upsert(self, commits: DataFrame) -> None:
         commit = "struct(committed_at, commit_id, version_ts, state)"
-        arrived = parse_commits(commits).selectExpr(
+        arrived = parse_commits(spread(commits)).selectExpr(
             "feed", f"{commit} AS latest", f"IF(state = 'ok', {commit}, NULL) AS latest_good"
         )
         stored = self._table.read().join(commits.select("feed").distinct(), "feed", "left_semi")

@@ -4,12 +4,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedops.defaults import ZONE
-from feedops.functions.strict_json import json_type, member, parse_json, typed_member
+from feedops.functions.json_values import typed
 from feedops.functions.times import from_epoch_seconds, iso_text, parse_iso, to_local
+from feedops.operators.groups import Groups
 from feedops.operators.relational import computed_once, latest, spread
+from feedops.operators.strict_json import with_json
 from feedops.sources.tables import read_table
 
+POLL_ORDER = ("polled_at", "poll_id")
+
 VERSION_FIELD = "rowsUpdatedAt"
+_DOCUMENT_SCHEMA = f"struct<{VERSION_FIELD} variant>"
+_VERSION = f"document.{VERSION_FIELD}"
 
 # The last second of the year 9999. Larger numbers are mistakes such as milliseconds.
 _MAX_EPOCH_S = 253_402_300_799
@@ -17,34 +23,35 @@ _MAX_EPOCH_S = 253_402_300_799
 
 def parse_polls(polls: DataFrame) -> DataFrame:
     """Replace the status and body of each poll by `version_ts`, or by the `error` that says why it has none."""
-    answers = computed_once(polls, answer=parse_json("body"))
-    read = computed_once(answers, seconds=typed_member("answer", VERSION_FIELD, "bigint")).withColumns(
-        {"answer_type": json_type("answer"), "field_type": json_type(member("answer", VERSION_FIELD))}
-    )
+    read = computed_once(with_json(polls, "document", "body", _DOCUMENT_SCHEMA), seconds=typed(_VERSION, "bigint"))
     is_version = f"http_status < 400 AND seconds BETWEEN 1 AND {_MAX_EPOCH_S}"
     error = f"""CASE
         WHEN {is_version} THEN NULL
         WHEN http_status IS NULL THEN 'no_answer'
         WHEN http_status >= 400 THEN 'http_error'
-        WHEN answer_type IS DISTINCT FROM 'object' THEN 'bad_json'
-        WHEN coalesce(field_type, 'null') = 'null' OR seconds = 0 THEN 'missing'
+        WHEN document IS NULL THEN 'bad_json'
+        WHEN {_VERSION} IS NULL OR is_variant_null({_VERSION}) OR seconds = 0 THEN 'missing'
         ELSE 'bad_value'
     END"""
     judged = read.withColumns({"version_ts": from_epoch_seconds(f"IF({is_version}, seconds, NULL)"), "error": F.expr(error)})
-    return judged.drop("http_status", "body", "answer", "seconds", "answer_type", "field_type")
+    return judged.drop("http_status", "body", "document", "seconds")
+
+
+def polls_with_version(by_feed: Groups, polls: DataFrame) -> DataFrame:
+    """Each poll that showed a version, once."""
+    return by_feed.distinct(parse_polls(spread(polls)).where("version_ts IS NOT NULL").drop("error"), POLL_ORDER)
 
 
 def parse_commits(commits: DataFrame) -> DataFrame:
     """Replace the sidecar of each commit by `version_ts` and a `state`: 'ok', 'no_version' or 'unreadable'."""
-    documents = computed_once(commits, document=parse_json("sidecar"))
-    texts = documents.withColumn("text", typed_member("document", VERSION_FIELD, "string"))
-    read = computed_once(texts, version_ts=parse_iso("text")).withColumn("document_type", json_type("document"))
+    texts = with_json(commits, "document", "sidecar", _DOCUMENT_SCHEMA).withColumn("text", typed(_VERSION, "string"))
+    read = computed_once(texts, version_ts=parse_iso("text"))
     state = f"""CASE
         WHEN version_ts IS NOT NULL THEN 'ok'
-        WHEN document_type = 'object' AND {member("document", VERSION_FIELD)} IS NULL THEN 'no_version'
+        WHEN document IS NOT NULL AND {_VERSION} IS NULL THEN 'no_version'
         ELSE 'unreadable'
     END"""
-    return read.withColumn("state", F.expr(state)).drop("sidecar", "document", "text", "document_type")
+    return read.withColumn("state", F.expr(state)).drop("sidecar", "document", "text")
 
 
 def sidecar_text(version: str) -> Column:
@@ -66,7 +73,7 @@ def local_versions(commits: DataFrame) -> DataFrame:
 
 def poll_versions(spark: SparkSession, tables_dir: str, zone: str = ZONE) -> DataFrame:
     """Every poll once, with the version it showed or the reason why it showed none."""
-    polls = parse_polls(spread(read_table(spark, tables_dir, "feed_metadata"), "poll_id")).distinct()
+    polls = parse_polls(spread(read_table(spark, tables_dir, "feed_metadata"))).distinct()
     return polls.withColumn("version_local", to_local("version_ts", zone)).selectExpr(
         "poll_id", "feed", "polled_at", "version_ts", "version_local", "error"
     )

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 
 from feedops.defaults import FAMILIES
 from feedops.functions import exprs
-from feedops.functions.strict_json import parse_json, typed_member
-from feedops.operators.relational import computed_once, latest
+from feedops.functions.json_values import typed
+from feedops.operators.relational import latest
+from feedops.operators.strict_json import with_json
 
 RUN = ("worker", "run_id")
 STEP = (*RUN, "update_type")
@@ -18,9 +19,9 @@ IS_FAMILY = f"update_type IN {FAMILIES}"
 
 def with_details(entries: DataFrame) -> DataFrame:
     """Add `updated`, `message` and `error` from the details, each null unless present with its proper type."""
+    parsed = with_json(entries, "known", "details", "struct<updated variant, message variant, error variant>")
     fields = {"updated": "boolean", "message": "string", "error": "string"}
-    parsed = computed_once(entries, _details=parse_json("details"))
-    return parsed.withColumns({name: typed_member("_details", name, kind) for name, kind in fields.items()}).drop("_details")
+    return parsed.withColumns({name: typed(f"known.{name}", kind) for name, kind in fields.items()}).drop("known")
 
 
 def latest_entries(history: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -38,11 +39,15 @@ def steps(history: DataFrame) -> DataFrame:
                 "min(ts) FILTER (WHERE status = 'updating') AS started_at",
                 "min(ts) AS first_ts",
                 "max(ts) AS last_ts",
-                f"min(ts) FILTER (WHERE {IS_FINAL}) AS ended_at",
-                f"min_by(seq, struct(ts, seq)) FILTER (WHERE {IS_FINAL}) AS end_seq",
-                f"min_by(status, struct(ts, seq)) FILTER (WHERE {IS_FINAL}) AS end_status",
+                f"min(struct(ts, seq, status)) FILTER (WHERE {IS_FINAL}) AS final",
                 f"min_by(details, struct(ts, seq)) FILTER (WHERE {IS_FINAL}) AS details",
             )
         )
     )
-    return grouped.selectExpr("*", "started_at IS NOT NULL AND ended_at IS NULL AS is_open")
+    return grouped.selectExpr(
+        "* EXCEPT (final)",
+        "final.ts AS ended_at",
+        "final.seq AS end_seq",
+        "final.status AS end_status",
+        "started_at IS NOT NULL AND final IS NULL AS is_open",
+    )

@@ -46,7 +46,7 @@ def run_results(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def any_updated_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether anything was updated in each step, each run, each worker and the whole fleet."""
-    entries = spread(read_table(spark, tables_dir, "update_history").where(f"run_id IS NOT NULL AND {IS_FAMILY}"), "seq")
+    entries = spread(read_table(spark, tables_dir, "update_history").where(f"run_id IS NOT NULL AND {IS_FAMILY}"))
     # JSON has one spelling of true, so details without it need not be parsed.
     flagged = with_details(entries.withColumn("details", F.expr("IF(contains(details, 'true'), details, NULL)")))
     step_flags = flagged.groupBy(*STEP).agg(*exprs("bool_or(updated IS TRUE) AS updated", "1L AS steps"))

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedops.functions.strict_json import member, parse_json, typed_member
+from feedops.functions.json_values import member, typed
 from feedops.functions.times import parse_iso, seconds_between
 from feedops.operators.groups import Groups, following
 from feedops.operators.relational import computed_once, spread
+from feedops.operators.strict_json import with_json
 from feedops.plans.history.entries import IS_FINAL, with_details
 from feedops.sources.shared_folder import new_folder, pin
 from feedops.sources.stored import StoredTable
@@ -21,16 +22,16 @@ def parse_history_files(files: DataFrame) -> DataFrame:
 
     The kinds are 'entry', 'broken_element' and 'unreadable_file'. Details stay JSON text.
     """
-    arrays = computed_once(spread(files, "file_path"), elements=parse_json("body").try_cast("array<variant>"))
+    arrays = with_json(spread(files), "elements", "body", "array<variant>")
     elements = (
         arrays.selectExpr("file_path", "worker", "elements", "elements IS NULL AS unreadable")
         .selectExpr("file_path", "worker", "unreadable", "posexplode_outer(elements) AS (entry_no, element)")
         .where("unreadable OR entry_no IS NOT NULL")
     )
     fields = computed_once(
-        elements.withColumn("time_text", typed_member("element", "timestamp", "string")),
-        update_type=typed_member("element", "type", "string"),
-        status=typed_member("element", "status", "string"),
+        elements.withColumn("time_text", typed(member("element", "timestamp"), "string")),
+        update_type=typed(member("element", "type"), "string"),
+        status=typed(member("element", "status"), "string"),
         ts=parse_iso("time_text"),
     )
     return fields.selectExpr(
@@ -85,13 +86,12 @@ class MergedHistory:
         if self._table.version() == 0:
             self._table.write(log.selectExpr("*", "NULL AS file_path"))
 
-    def merge(self, files: DataFrame) -> None:
-        """Append the entries that the history lacks, each once."""
+    def merge(self, entries: DataFrame) -> None:
+        """Append those of the `saved_entries` that the history lacks, each once."""
         stored = self._table.read()
         first_source = F.expr("min(struct(file_path, entry_no, details)) AS source")
         missing = (
-            saved_entries(files)
-            .groupBy(*_IDENTITY)
+            entries.groupBy(*_IDENTITY)
             .agg(first_source)
             .join(stored.select(*_IDENTITY).distinct(), list(_IDENTITY), "left_anti")
             .withColumn("last_seq", stored.selectExpr("coalesce(max(seq), -1)").scalar())
@@ -114,12 +114,13 @@ def history_import(spark: SparkSession, tables_dir: str, store: str | None = Non
 def history_merge(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Complete the log from the saved files, and show where each entry of the result came from.
 
-    The files are merged a second time, which takes in any that were saved meanwhile and otherwise adds nothing.
+    The merge is repeated, as after a restart, so the result also shows that this adds nothing.
     """
     history = MergedHistory(spark, store or new_folder(spark, "merged-history"))
     history.start_from(read_table(spark, tables_dir, "update_history"))
-    for _ in range(2):
-        history.merge(read_table(spark, tables_dir, "history_files"))
+    entries = pin(saved_entries(read_table(spark, tables_dir, "history_files")))
+    history.merge(entries)
+    history.merge(entries)
     return history.read().selectExpr(
         *_IDENTITY, "IF(file_path IS NULL, 'log', 'file') AS origin", "IF(file_path IS NULL, seq, NULL) AS log_seq", "file_path"
     )
@@ -129,10 +130,8 @@ def saved_log_pairing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild refresh attempts without run ids, by pairing each start with the entry that follows it."""
     entries = saved_entries(read_table(spark, tables_dir, "history_files")).where(f"status = 'updating' OR {IS_FINAL}")
     entries = pin(entries.select(*_IDENTITY))
-    by_type = Groups(entries, "worker", "update_type")
-    followed = by_type.scan(
-        by_type.distinct(entries), ["ts", "status <> 'updating'", "status"], next=following("struct(status, ts)")
-    )
+    by_type, order = Groups(entries, "worker", "update_type"), ["ts", "status <> 'updating'", "status"]
+    followed = by_type.scan(by_type.distinct(entries, order), order, next=following("struct(status, ts)"))
     attempts = followed.where("status = 'updating'").selectExpr(
         "worker",
         "update_type",

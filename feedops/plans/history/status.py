@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from feedops.defaults import FAMILIES, ZONE
 from feedops.functions import exprs
-from feedops.functions.strict_json import json_type, parse_json
+from feedops.functions.json_values import json_type
 from feedops.functions.times import to_local
 from feedops.operators.relational import spread
+from feedops.operators.strict_json import with_json
 from feedops.plans.downloads.events import live_samples
 from feedops.plans.history.entries import latest_entries, with_details
 from feedops.sources.shared_folder import pin
@@ -84,12 +85,10 @@ def current_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def history_detail_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row for each top-level field in the details of each entry, keeping the value's JSON type."""
-    entries = spread(read_table(spark, tables_dir, "update_history"), "seq")
-    fields = entries.withColumn("document", parse_json("details")).selectExpr(
-        "seq", "status", "explode_outer(try_cast(document AS map<string, variant>)) AS (field_name, value)"
-    )
+    entries = spread(read_table(spark, tables_dir, "update_history"))
     return (
-        fields.where("field_name IS NOT NULL")
+        with_json(entries, "fields", "details", "map<string, variant>")
+        .selectExpr("seq", "status", "explode(fields) AS (field_name, value)")
         .withColumn("json_type", json_type("value"))
         .selectExpr(
             "seq",

@@ -15,7 +15,7 @@ from feedops.sources.tables import read_table
 def _beats(heartbeats: DataFrame) -> DataFrame:
     """Each beat as `last_beat`, with the worker's `next_beat`."""
     by_worker = Groups(heartbeats, "worker")
-    beats = by_worker.distinct(heartbeats.where("ts IS NOT NULL").selectExpr("worker", "ts AS last_beat"))
+    beats = by_worker.distinct(heartbeats.where("ts IS NOT NULL").selectExpr("worker", "ts AS last_beat"), ["last_beat"])
     return by_worker.scan(beats, ["last_beat"], next_beat=following("last_beat"))
 
 
@@ -39,7 +39,7 @@ def watchdog_verdicts(spark: SparkSession, tables_dir: str, limit_s: float = SIL
     """The checks that call for a restart because the flag is missing or too old, marking the first of each series."""
     heartbeats = read_table(spark, tables_dir, "heartbeats")
     by_worker = Groups(heartbeats, "worker")
-    checks = by_worker.distinct(heartbeats).selectExpr("*", f"ts IS NULL OR checked_at - ts > {interval(limit_s)} AS restart")
+    checks = by_worker.distinct(heartbeats, ["checked_at"]).selectExpr("*", f"ts IS NULL OR checked_at - ts > {interval(limit_s)} AS restart")
     return (
         by_worker.scan(checks, ["checked_at"], restart_before=previous("restart"))
         .where("restart")

@@ -1,0 +1,57 @@
+"""Hand the mirror to tools that read plain files.
+
+    snapshots/<feed>/<feed>.csv
+    versions/<feed>/<feed>_metadata.json
+    local/<feed>/<archive>
+    extracted/<feed>/<target name>
+"""
+
+from datetime import date
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+
+from feedops.defaults import CHECK_DATE
+from feedops.functions.file_names import NEWEST_FIRST
+from feedops.operators.relational import latest
+from feedops.plans.refresh.mirror import Mirror
+from feedops.plans.refresh.runs import run_nightly
+from feedops.sources.folders import list_files, write_files
+from feedops.sources.shared_folder import new_folder
+from feedops.sources.tables import Tables
+
+
+def export_files(mirror: Mirror, folder: str) -> DataFrame:
+    """Write everything that the mirror holds, byte for byte, below a new folder, and list what is there.
+
+    Where two archives of a feed give the same target name, the newest one is exported.
+    """
+    versions = latest(mirror.commits.read(), ["feed"], "committed_at, commit_id")
+    members = mirror.extracted.blocks().selectExpr(
+        "*", f"rank() OVER (PARTITION BY feed, target_name ORDER BY {NEWEST_FIRST}) AS age"
+    )
+    sections = {
+        "snapshots": mirror.snapshots.read().selectExpr("feed", "feed || '.csv'", "0", "body"),
+        "versions": versions.selectExpr("feed", "feed || '_metadata.json'", "0", "coalesce(sidecar, '')"),
+        "local": mirror.files.read().where("body IS NOT NULL").selectExpr("feed", "file_name", "0", "body"),
+        "extracted": members.where("age = 1").selectExpr("feed", "target_name", "first_line_no", "content"),
+    }
+    listings = []
+    for section, parts in sections.items():
+        write_files(parts.toDF("feed", "file_name", "part_no", "content"), f"{folder}/{section}")
+        listing = list_files(parts.sparkSession, f"{folder}/{section}")
+        listings.append(listing.selectExpr(f"'{section}' AS section", "feed", "file_name", "size_bytes"))
+    return reduce(DataFrame.unionByName, listings)
+
+
+def mirror_export(
+    spark: SparkSession,
+    tables_dir: str,
+    store: str | None = None,
+    folder: str | None = None,
+    check_date: date = CHECK_DATE,
+) -> DataFrame:
+    """Run the nightly refresh, then publish the mirror as plain files for the analysis that follows it."""
+    mirror = Mirror(spark, store)
+    run_nightly(Tables(spark, tables_dir), mirror, check_date)
+    return export_files(mirror, folder or new_folder(spark, "export"))

@@ -13,7 +13,7 @@ from feedops.sources.stored import StoredTable
 from feedops.sources.tables import SCHEMAS, Inputs
 
 _SNAPSHOTS = "feed string, version_ts timestamp_ntz, stored_bytes bigint, stored_sha256 string, body string"
-_FILES = "feed string, file_name string, size_bytes bigint, stored_by string, body binary"
+_FILES = "feed string, file_name string, size_bytes bigint, body binary"
 _OUTCOMES = (
     "run_id string, feed string, family string, outcome string, error string,"
     " local_ts timestamp_ntz, remote_ts timestamp_ntz, local_file string, remote_file string,"
@@ -26,7 +26,7 @@ class Mirror:
 
     - `snapshots`: the one CSV body held for each socrata feed
     - `commits`: every write of a feed's version file; the latest one counts
-    - `files`: the files held for monthly feeds, and the run that stored each
+    - `files`: the files held for monthly feeds
     - `extracted`: the target members of the archives held
     - `history`: a start and a final entry for each family of each run
     - `outcomes`: what each run did, or failed to do, with each feed
@@ -50,7 +50,9 @@ class Mirror:
         """Start from the recorded local listing and the bodies once fetched for it, unless the mirror has files."""
         if self.files.version() == 0:
             listed = inputs["file_manifest"].where("side = 'local'").selectExpr(*ARCHIVE, "size_bytes").distinct()
-            self.files.write(listed.join(inputs["archives"], list(ARCHIVE), "left").selectExpr("*", "NULL AS stored_by"))
+            with_body = listed.join(inputs["archives"].select(*ARCHIVE, "body"), list(ARCHIVE))
+            without_body = listed.join(inputs["archives"], list(ARCHIVE), "left_anti")
+            self.files.write(with_body.unionByName(without_body, allowMissingColumns=True))
 
     def adopt_history(self, inputs: Inputs) -> None:
         """Start from a copy of the workers' log, unless the mirror has a history of its own."""

@@ -17,10 +17,11 @@ from feedops.sources.shared_folder import pin
 from feedops.sources.tables import Inputs, Tables
 
 
-def refresh_files(inputs: Inputs, mirror: Mirror, run_id: str, family: str, check_date: date) -> None:
+def refresh_files(inputs: Inputs, mirror: Mirror, run_id: str, family: str, check_date: date) -> bool:
     """Store the newest archive of each stale feed of a family, and only then drop the files that it displaces.
 
     A feed whose transfer failed, or brought a web page, keeps all its files and stops no other.
+    Returns whether any feed was updated.
     """
     held_before = mirror.files.read().selectExpr(*ARCHIVE)
     checks = pin(check_files(inputs, family, held_before, check_date))
@@ -30,13 +31,9 @@ def refresh_files(inputs: Inputs, mirror: Mirror, run_id: str, family: str, chec
         fetchable = fetchable.where(~is_html_type("content_type"))
     due = checks.where("update_needed").selectExpr("feed", "remote_file AS file_name")
     fetched = fetchable.join(due, list(ARCHIVE), "left_semi")
-    mirror.files.write(fetched.withColumns({"size_bytes": F.expr("length(body)"), "stored_by": F.lit(run_id)}))
+    mirror.files.write(fetched.selectExpr("*", "length(body) AS size_bytes"))
 
-    stored = (
-        mirror.files.read()
-        .where(F.col("stored_by") == run_id)
-        .selectExpr("feed", "file_name AS stored_file", "size_bytes AS stored_bytes")
-    )
+    stored = mirror.files.last_written().selectExpr("feed", "file_name AS stored_file", "size_bytes AS stored_bytes")
     displaced = (
         lookup(held_before, stored, ["feed"], "inner")
         .withColumn("family", F.lit(family))
@@ -59,6 +56,7 @@ def refresh_files(inputs: Inputs, mirror: Mirror, run_id: str, family: str, chec
             "IF(update_needed AND stored_file IS NULL, 'the archive could not be fetched', NULL) AS error",
         ),
     )
+    return not stored.isEmpty()
 
 
 def _refresh_family(spark: SparkSession, tables_dir: str, store: str | None, family: str, check_date: date) -> DataFrame:

@@ -40,7 +40,10 @@ def run_refresh(
     for family in families:
         log.append(family, "updating", message=f"Refresh of {family} feeds begins")
         try:
-            updated = _refresh_family(inputs, mirror, log.run_id, family, check_date)
+            if family == "socrata":
+                updated = refresh_snapshots(inputs, mirror, log.run_id)
+            else:
+                updated = refresh_files(inputs, mirror, log.run_id, family, check_date)
         except Exception as error:
             logger.exception("the refresh of the %s feeds broke off", family)
             log.append(family, "failed", error=str(error))
@@ -49,14 +52,6 @@ def run_refresh(
     return log.run_id
 
 
-def _refresh_family(inputs: Inputs, mirror: Mirror, run_id: str, family: str, check_date: date) -> bool:
-    if family == "socrata":
-        refresh_snapshots(inputs, mirror, run_id)
-    else:
-        refresh_files(inputs, mirror, run_id, family, check_date)
-    return not mirror.outcomes_of(run_id).where(f"family = '{family}' AND outcome = 'updated'").isEmpty()
-
-
 def run_nightly(inputs: Inputs, mirror: Mirror, check_date: date) -> DataFrame:
     """Refresh all families, extract the archives then held, and report on every catalogue feed."""
     feeds = inputs["feeds"]

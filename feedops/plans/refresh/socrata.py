@@ -54,10 +54,15 @@ def advance_versions(checks: DataFrame, mirror: Mirror) -> DataFrame:
     return outcomes
 
 
-def refresh_snapshots(inputs: Inputs, mirror: Mirror, run_id: str) -> None:
-    """Refresh all socrata feeds. A feed that fails keeps its snapshot and version, and stops no other."""
+def refresh_snapshots(inputs: Inputs, mirror: Mirror, run_id: str) -> bool:
+    """Refresh all socrata feeds and return whether any was updated.
+
+    A feed that fails keeps its snapshot and version, and stops no other.
+    """
+    writes_before = mirror.commits.version()
     checks = store_due_snapshots(inputs, mirror)
     mirror.record_outcomes(run_id, advance_versions(checks, mirror))
+    return mirror.commits.version() > writes_before
 
 
 def socrata_refresh(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:

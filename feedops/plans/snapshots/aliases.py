@@ -3,15 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedops.functions.delimited import has_second_row
 from feedops.operators.components import connected_components
 from feedops.operators.relational import lookup
 from feedops.plans.snapshots.records import usable
 from feedops.sources.shared_folder import pin
 from feedops.sources.tables import read_table
 
-# A usable header holds no line break, so any other text after its line is a record.
-_HAS_RECORD = r"body RLIKE r'\A\x{FEFF}?+(?:\r?\n)*+[^\n]*+\n(?:\r?\n)*+(?!\z)'"
-
 
 def alias_feed_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group feeds that share a usable, non-empty snapshot body, directly or through chains of other feeds.
@@ -20,7 +18,7 @@ def alias_feed_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     so a file that a million feeds republish makes a million links, not all their pairs.
     """
     snapshots = read_table(spark, tables_dir, "csv_snapshots")
-    published = pin(usable(snapshots).where(_HAS_RECORD).selectExpr("feed AS node", "unhex(sha2(body, 256)) AS digest"))
+    published = pin(usable(snapshots).where(has_second_row("body")).selectExpr("feed AS node", "unhex(sha2(body, 256)) AS digest"))
     smallest = published.groupBy("digest").agg(F.expr("min(node) AS root"))
     links = lookup(published, smallest, ["digest"], "inner").where("node <> root")
     members = connected_components(links).selectExpr("node AS feed", "root AS group_feed")

@@ -19,7 +19,7 @@ _STATE = f"struct({', '.join(CARRIER_FIELDS)})"
 
 def _with_neighbours(by_feed: Groups, versions: DataFrame) -> DataFrame:
     return by_feed.scan(
-        by_feed.distinct(versions.select(*SNAPSHOT)),
+        by_feed.distinct(versions.select(*SNAPSHOT), ["version_ts"]),
         ["version_ts"],
         previous_version_ts=previous("version_ts"),
         next_version_ts=following("version_ts"),
@@ -60,7 +60,7 @@ def snapshot_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored = read_table(spark, tables_dir, "csv_snapshots")
     snapshots = usable(stored)
     versions = _with_neighbours(Groups(stored, "feed"), snapshots)
-    comparable = versions.where("coalesce(previous_version_ts, next_version_ts) IS NOT NULL")
+    comparable = pin(versions.where("coalesce(previous_version_ts, next_version_ts) IS NOT NULL"))
     changes = _transitions(valid_records(lookup(snapshots, comparable, SNAPSHOT, "inner")))
     differing = ", ".join(f"IF(before.{name} <=> after.{name}, NULL, '{name}')" for name in CARRIER_FIELDS)
     return changes.where("previous_version_ts IS NOT NULL").selectExpr(

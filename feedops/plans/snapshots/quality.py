@@ -20,7 +20,7 @@ def snapshot_header_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
         .selectExpr(*SNAPSHOT, f"transform(fields, field -> {unquote('field')}) AS names")
     )
     by_feed = Groups(snapshots, "feed")
-    compared = by_feed.scan(by_feed.distinct(headers), ["version_ts"], earlier=previous("struct(version_ts, names)"))
+    compared = by_feed.scan(by_feed.distinct(headers, ["version_ts"]), ["version_ts"], earlier=previous("struct(version_ts, names)"))
     return compared.where("names <> earlier.names").selectExpr(
         *SNAPSHOT,
         "earlier.version_ts AS previous_version_ts",

@@ -11,6 +11,9 @@ from itertools import groupby
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from feedops.sources.shared_folder import pin
 
 _LISTING = pa.schema(
     {"feed": pa.string(), "file_name": pa.string(), "size_bytes": pa.int64(), "modified_at": pa.timestamp("us")}
@@ -86,7 +89,8 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
             yield pa.RecordBatch.from_pylist(files, _LISTING)
 
     feeds = spark.range(1, numPartitions=1).mapInArrow(list_feeds, "feed string").repartition(_task_count(spark), "feed")
-    return feeds.mapInArrow(list_feed_files, "feed string, file_name string, size_bytes bigint, modified_at timestamp_ntz")
+    # Pinned, because the optimizer would take a listing that grew out of one row to be small enough to broadcast.
+    return pin(feeds.mapInArrow(list_feed_files, from_arrow_schema(_LISTING, prefer_timestamp_ntz=True)))
 
 
 def read_files(listing: DataFrame, root: str) -> DataFrame:
@@ -103,7 +107,8 @@ def read_files(listing: DataFrame, root: str) -> DataFrame:
                     body = None
                 yield batch.slice(place, 1).append_column("body", pa.array([body], pa.binary()))
 
-    return listing.mapInArrow(read, listing.selectExpr("*", "binary(NULL) AS body").schema)
+    dealt = listing.repartition(_task_count(listing.sparkSession), "feed", "file_name")
+    return dealt.mapInArrow(read, listing.selectExpr("*", "binary(NULL) AS body").schema)
 
 
 def _task_count(spark: SparkSession) -> int:

@@ -1,10 +1,73 @@
-"""A landing folder of plain files."""
+"""A landing folder, where a fetcher leaves plain files, turned into the input tables.
+
+    feeds.csv                          the catalogue, with the header feed,family,url
+    metadata/<feed>/<any>.json         the server's answers to version checks
+    versions/<feed>/<any>.json         local version files
+    snapshots/<feed>/<version>.csv     CSV snapshots, named by their version in epoch seconds
+    remote/<feed>/<name>               the files that a monthly feed's server offers
+    local/<feed>/<name>                the files already held
+    history/<worker>/<any>.json        saved logs
+
+A file's modification time tells when it was fetched or written. Any folder may be missing.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedops.sources.folders import list_files
+from feedops.functions.times import from_epoch_seconds
+from feedops.sources.folders import list_files, read_files
+from feedops.sources.tables import SCHEMAS, empty_table
+
+_TEXT = "make_valid_utf8(string(body))"
 
 
 def list_archives(spark: SparkSession, root: str) -> DataFrame:
-    """Feed, name, size and modification time of every `.zip` file, empty ones too. No content is read."""
+    """Feed, name, size and modification time of every `<root>/<feed>/*.zip`, empty ones too, without reading any."""
     return list_files(spark, root).where("endswith(file_name, '.zip')")
+
+
+def read_csv_files(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """The records of every `<root>/<feed>/*.csv` by a declared schema, for files too large to be one row's body.
+
+    Each file is streamed. A record that does not fit keeps what could be read, and its text as `bad_record`.
+    """
+    reader = spark.read.schema(f"{schema}, bad_record string").options(
+        header=True, multiLine=True, escape='"', columnNameOfCorruptRecord="bad_record"
+    )
+    records = reader.csv(root, recursiveFileLookup=True, pathGlobFilter="*.csv")
+    return records.selectExpr("url_decode(replace(split_part(_metadata.file_path, '/', -2), '+', '%2B')) AS feed", "*")
+
+
+def ingest_landing(spark: SparkSession, root: str, tables_dir: str) -> None:
+    """Write all input tables to the new folder `tables_dir`. Those that a landing folder does not hold are empty."""
+    landed = _landed_tables(spark, root)
+    for name, schema in SCHEMAS.items():
+        empty = empty_table(spark, schema)
+        landed.get(name, empty).to(empty.schema).write.parquet(f"{tables_dir}/{name}.parquet")
+
+
+def _landed_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    def documents(folder: str, name_pattern: str) -> DataFrame:
+        listing = list_files(spark, f"{root}/{folder}").where(f"file_name RLIKE r'{name_pattern}'")
+        return read_files(listing, f"{root}/{folder}")
+
+    remote, local = (list_files(spark, f"{root}/{side}").selectExpr("*", f"'{side}' AS side") for side in ("remote", "local"))
+    withdrawn = local.join(remote, ["feed", "file_name"], "left_anti")
+    archives = read_files(remote, f"{root}/remote").unionByName(read_files(withdrawn, f"{root}/local"))
+    snapshots = documents("snapshots", r"\A[1-9][0-9]{0,10}\.csv\z").withColumn(
+        "version_ts", from_epoch_seconds("bigint(substring_index(file_name, '.', 1))")
+    )
+    return {
+        "feeds": spark.read.csv(f"{root}/feeds.csv", SCHEMAS["feeds"], header=True, escape='"', mode="FAILFAST"),
+        "feed_metadata": documents("metadata", r"\.json\z").selectExpr(
+            "monotonically_increasing_id() AS poll_id", "feed", "modified_at AS polled_at", "200 AS http_status", f"{_TEXT} AS body"
+        ),
+        "feed_state": documents("versions", r"\.json\z").selectExpr(
+            "monotonically_increasing_id() AS commit_id", "feed", "modified_at AS committed_at", f"{_TEXT} AS sidecar"
+        ),
+        "csv_snapshots": snapshots.selectExpr("feed", "version_ts", "modified_at AS fetched_at", f"{_TEXT} AS body"),
+        "file_manifest": remote.unionByName(local),
+        "archives": archives.selectExpr("*", "modified_at AS fetched_at", "IF(side = 'remote', 200, NULL) AS http_status"),
+        "history_files": documents("history", r"\.json\z").selectExpr(
+            "feed || '/' || file_name AS file_path", "feed AS worker", f"{_TEXT} AS body"
+        ),
+    }

@@ -3,31 +3,57 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+_open_scope: ContextVar[ExitStack | None] = ContextVar("pin_scope", default=None)
 
-def _checkpoint_folder(spark: SparkSession) -> str:
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder. Only a local session that names none gets a temporary one."""
     context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if context.getCheckpointDir() is None:
-        if configured is None and not context.master.startswith("local"):
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if shared is None:
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="feedops-"))
-    return configured or context.getCheckpointDir()
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="feedops-"))
+        shared = context.getCheckpointDir()
+    return f"{shared.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path, for the output of a job that was given no place of its own."""
-    return f"{_checkpoint_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path for a location, with the session's credentials."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def pin(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Write the rows to a new shared folder and read them back, in `spark` if that is given.
+
+    They are computed once and outlive the loss of any executor. The optimizer also learns their real
+    size, and broadcasts them in a join exactly if that is below its threshold. The new folder is
+    removed at the end of the enclosing `pin_scope`, or else when the application ends.
+    """
+    spark = spark or rows.sparkSession
+    folder = new_folder(spark, "pin")
+    rows.write.parquet(folder)
+    filesystem, path = hadoop_path(spark, folder)
+    if scope := _open_scope.get():
+        scope.callback(lambda: filesystem.delete(path, True))
+    else:
+        filesystem.deleteOnExit(path)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
-def pin(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and keep them where the loss of an executor cannot take them."""
-    _checkpoint_folder(rows.sparkSession)
-    return rows.checkpoint()
+@contextmanager
+def pin_scope() -> Iterator[None]:
+    """Let the rows pinned inside the block go when it ends, so that a long-running job does not pile them up."""
+    with ExitStack() as scope:
+        scope.callback(_open_scope.reset, _open_scope.set(scope))
+        yield
 
 
 @contextmanager
@@ -37,21 +63,3 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
-
-
-@contextmanager
-def spooled(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
-    """The rows written to a new shared folder and read back in `spark`. That folder is removed afterwards."""
-    folder = new_folder(spark, "spool")
-    rows.write.parquet(folder)
-    try:
-        yield spark.read.schema(rows.schema).parquet(folder)
-    finally:
-        filesystem, path = hadoop_path(spark, folder)
-        filesystem.delete(path, True)
-
-
-def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
-    """Hadoop's file system and path for a location, with the session's credentials."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

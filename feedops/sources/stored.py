@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedops.sources.shared_folder import hadoop_path
+from feedops.sources.tables import empty_table
 
 
 class _Write(NamedTuple):
@@ -58,9 +59,13 @@ class StoredTable:
             rows = self._without_replaced(rows, self._scan(writes[1:]))
         return rows.where("NOT _cleared").selectExpr(*self._struct.names)
 
+    def last_written(self) -> DataFrame:
+        """The rows that the latest write added, read from its folder alone."""
+        last = next(self._writes_newest_first())
+        return self._scan([last]).where(f"_write = {last.number} AND NOT _cleared").selectExpr(*self._struct.names)
+
     def empty(self) -> DataFrame:
-        nulls = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self._struct)
-        return self.spark.sql(f"SELECT {nulls} WHERE false")
+        return empty_table(self.spark, self.schema)
 
     def write(self, rows: DataFrame, clear: DataFrame | None = None, batch_id: int | None = None) -> None:
         """Add the rows. In the same step the keys in `clear` lose their old rows, even if they get no new ones."""

@@ -1,6 +1,7 @@
 """The input tables and their declared schemas. All times are UTC."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 SCHEMAS = {
     # The catalogue: one row per feed.
@@ -37,6 +38,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """No rows, in a form that the optimizer sees to be empty, so that it drops any join with it."""
+    nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in StructType.fromDDL(schema))
+    return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+
+
 def read_stream(spark: SparkSession, folder: str, name: str, batch_bytes: int = 64 * 1024**3) -> DataFrame:
     """The files that arrive in `<folder>/<name>.parquet`. A backlog is worked off `batch_bytes` at a time."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)

@@ -1,0 +1,91 @@
+"""An alarm by the wall clock, which still goes off when no event time moves any more."""
+
+from collections.abc import Iterator
+from functools import partial
+
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from feedops.defaults import SILENCE_LIMIT_S
+from feedops.functions.times import epoch_micros, from_epoch_micros
+from feedops.streaming.job import EVERY_SECOND, clock
+
+# Stands for a missing beat, below every real time.
+_NO_BEAT = -(2**62)
+
+_ALARM_SCHEMA = (
+    "worker string, last_beat timestamp_ntz, heard_at timestamp_ntz, raised_at timestamp_ntz,"
+    " silent_s double, scope string"
+)
+
+
+class SilenceAlarm:
+    """Follows `heartbeats` and raises an alarm when a worker, or the whole stream, is silent for `limit_s`.
+
+    A worker whose checks only repeat an old beat is silent. Each silence raises one alarm, and the
+    next sign of life arms it again. A worker is watched from its first check, the stream from the start.
+    """
+
+    def __init__(self, spark: SparkSession, store: str, limit_s: float = SILENCE_LIMIT_S) -> None:
+        self.spark = spark
+        self.store = store
+        self._limit_ms = round(limit_s * 1000)
+
+    def start(self, stream: DataFrame, trigger: dict = EVERY_SECOND) -> StreamingQuery:
+        """Start or resume the watch. It waits for time to pass, so it runs until it is stopped."""
+        raised = _signs_of_life(stream).groupBy("worker").applyInPandasWithState(
+            partial(_watch, limit_ms=self._limit_ms),
+            outputStructType="worker string, beat bigint, heard_ms bigint, raised_ms bigint",
+            stateStructType="beat bigint, heard_ms bigint, is_raised boolean",
+            outputMode="append",
+            timeoutConf=GroupStateTimeout.ProcessingTimeTimeout,
+        )
+        times = {
+            "last_beat": from_epoch_micros(f"IF(worker IS NULL, NULL, nullif(beat, {_NO_BEAT}))"),
+            "heard_at": from_epoch_micros("heard_ms * 1000"),
+            "raised_at": from_epoch_micros("raised_ms * 1000"),
+        }
+        alarms = raised.withColumns(times).selectExpr(
+            "worker", *times, "(raised_ms - heard_ms) / 1e3 AS silent_s", "nvl2(worker, 'worker', 'stream') AS scope"
+        )
+        writer = alarms.writeStream.format("parquet").partitionBy("scope").trigger(**trigger)
+        return writer.start(f"{self.store}/alarms", checkpointLocation=f"{self.store}/checkpoint")
+
+    def alarms(self) -> DataFrame:
+        """The alarms raised since the watch was first started. Their scope is 'worker' or 'stream'."""
+        return self.spark.read.schema(_ALARM_SCHEMA).parquet(f"{self.store}/alarms")
+
+
+def _signs_of_life(heartbeats: DataFrame) -> DataFrame:
+    """Rows of `(worker, beat)`. The stream appears as the worker null, whose beat is the arrival of any row."""
+    signs = heartbeats.withColumn("micros", epoch_micros("ts")).selectExpr(
+        "stack(2, worker, micros, NULL, unix_micros(current_timestamp())) AS (worker, beat)"
+    )
+    clocked = signs.unionByName(clock(heartbeats.sparkSession), allowMissingColumns=True)
+    filled = clocked.selectExpr("worker", f"coalesce(beat, {_NO_BEAT}) AS beat")
+    return filled.mapInArrow(_newest_beats, "worker string, beat bigint")
+
+
+def _newest_beats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep one row per worker and Arrow batch, so that no key of the state receives a flood of rows."""
+    for batch in batches:
+        newest = pa.table(batch).group_by("worker", use_threads=False).aggregate([("beat", "max")])
+        yield from newest.rename_columns({"beat_max": "beat"}).to_batches()
+
+
+def _watch(key: tuple, signs: Iterator[pd.DataFrame], state: GroupState, limit_ms: int) -> Iterator[pd.DataFrame]:
+    now_ms = state.getCurrentProcessingTimeMs()
+    newest = _NO_BEAT if state.hasTimedOut else max(int(frame["beat"].max()) for frame in signs)
+    if state.exists and newest <= state.get[0]:
+        beat, heard_ms, is_raised = state.get
+    else:
+        beat, heard_ms, is_raised = newest, now_ms, False
+    is_silent = now_ms - heard_ms > limit_ms
+    state.update((beat, heard_ms, is_silent))
+    if not is_silent:
+        state.setTimeoutDuration(max(heard_ms + limit_ms - now_ms, 1))
+    elif not is_raised:
+        yield pd.DataFrame({"worker": list(key), "beat": [beat], "heard_ms": [heard_ms], "raised_ms": [now_ms]})

@@ -8,17 +8,18 @@ from feedops.functions.file_names import NEWEST_FIRST
 from feedops.operators.unzip import extract_member
 from feedops.plans.archives.landed import landed_archives, member_lines
 from feedops.sources.shared_folder import cached
+from feedops.sources.tables import Inputs
 from feedops.streaming.job import StreamJob
 
 
 class ArchiveExtraction(StreamJob):
     """Follows `archives`, appending each target member to `lines` and each archive's outcome to `outcomes`."""
 
-    def __init__(self, spark: SparkSession, store: str, feeds: DataFrame) -> None:
+    def __init__(self, spark: SparkSession, store: str, inputs: Inputs) -> None:
         super().__init__(spark, store)
         self.lines = self.table("lines", "feed string, file_name string, line_no bigint, line string")
         self.outcomes = self.table("outcomes", "feed string, file_name string, period date, outcome string")
-        self._feeds = feeds
+        self._feeds = inputs["feeds"]
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(extract_member(landed_archives(batch, self._feeds))) as blocks:

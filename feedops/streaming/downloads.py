@@ -11,19 +11,21 @@ from feedops.operators.groups import Groups
 from feedops.operators.relational import lookup
 from feedops.operators.throttle import throttle
 from feedops.plans.downloads.events import (
-    BYTES,
     DOWNLOAD,
     EVENT_ORDER,
     distinct_events,
     download_spans,
+    download_totals,
     last_samples,
     running_downloads,
     running_totals,
+    seq_blocks,
+    slots,
     with_rates,
 )
-from feedops.sources.shared_folder import cached
-from feedops.sources.tables import SCHEMAS
-from feedops.streaming.job import StatefulStreamJob, StreamJob, first_arrivals
+from feedops.sources.shared_folder import pin
+from feedops.sources.tables import SCHEMAS, Inputs
+from feedops.streaming.job import StreamJob, with_arrival
 
 _SWEEP_EVERY = 16
 
@@ -46,18 +48,18 @@ class ActiveDownloads(StreamJob):
         self._interval_s = interval_s
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(download_spans(batch).drop("last_event_at")) as arrived:
-            known = self._spans.read().join(arrived, list(DOWNLOAD), "left_semi")
-            merged = known.unionByName(arrived).groupBy(*DOWNLOAD)
-            self._spans.write(
-                merged.agg(*exprs("min(started_at) AS started_at", "bool_or(finished) AS finished")), batch_id=batch_id
-            )
-            spans = self._spans.read()
-            self._keep_pending(batch, spans.where("NOT finished"), batch_id)
-
-            touched = arrived.select("feed").distinct()
-            running = running_downloads(lookup(spans, touched, ["feed"], "left_semi"))
-            self.live.write(last_samples(self._pending.read(), running, self._interval_s), touched, batch_id)
+        arrived = pin(download_spans(batch).drop("last_event_at"))
+        self._keep_pending(lookup(batch, arrived.where("NOT finished"), DOWNLOAD, "left_semi"), batch_id)
+
+        known = self._spans.read().join(arrived, list(DOWNLOAD), "left_semi")
+        merged = known.unionByName(arrived).groupBy(*DOWNLOAD)
+        self._spans.write(
+            merged.agg(*exprs("min(started_at) AS started_at", "bool_or(finished) AS finished")), batch_id=batch_id
+        )
+
+        touched = arrived.select("feed").distinct()
+        running = running_downloads(lookup(self._spans.read(), touched, ["feed"], "left_semi"))
+        self.live.write(last_samples(self._pending.read(), running, self._interval_s), touched, batch_id)
 
     def progress(self) -> DataFrame:
         """The live samples with their figures as text."""
@@ -65,13 +67,13 @@ class ActiveDownloads(StreamJob):
             {"progress_text": amount_text("mb", "MB"), "speed_text": amount_text("mb_per_s", "MB/s")}
         )
 
-    def _keep_pending(self, batch: DataFrame, unfinished: DataFrame, batch_id: int) -> None:
-        """Append the events of unfinished downloads, and now and then sweep out those that have finished since."""
-        if batch_id % _SWEEP_EVERY:
-            self._pending.write(lookup(batch, unfinished, DOWNLOAD, "left_semi"), batch_id=batch_id)
+    def _keep_pending(self, events: DataFrame, batch_id: int) -> None:
+        """Append the events, and now and then sweep out those of downloads that have finished since."""
+        if (batch_id + 1) % _SWEEP_EVERY:
+            self._pending.write(events, batch_id=batch_id)
         else:
-            events = self._pending.read().unionByName(batch)
-            self._pending.overwrite(lookup(events, unfinished, DOWNLOAD, "left_semi"), batch_id)
+            unfinished = lookup(self._pending.read(), self._spans.read().where("NOT finished"), DOWNLOAD, "left_semi")
+            self._pending.overwrite(unfinished.unionByName(events), batch_id)
 
 
 class ProgressSamples(StreamJob):
@@ -93,56 +95,60 @@ class ProgressSamples(StreamJob):
         self._interval_s = interval_s
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        by_download = Groups(batch, *DOWNLOAD)
         carried = self._carried.read()
         fresh = lookup(batch, carried, DOWNLOAD).where("(struct(ts, seq) <= last_event) IS NOT TRUE")
-        with cached(distinct_events(by_download, fresh, *carried.drop(*DOWNLOAD).columns)) as events:
-            chunks = running_totals(by_download, events).selectExpr(
+        by_download = Groups(batch, *DOWNLOAD)
+        events = distinct_events(by_download, fresh, "first_at", "reported_at", "bytes_before")
+        chunks = running_totals(by_download, events).selectExpr(
+            *DOWNLOAD,
+            *EVENT_ORDER,
+            "total_bytes + coalesce(bytes_before, 0) AS total_bytes",
+            "coalesce(first_at, started_at) AS started_at",
+            "coalesce(reported_at, first_at, started_at) AS quiet_since",
+        )
+        reported = throttle(by_download, chunks, EVENT_ORDER, "quiet_since", self._interval_s)
+        self.samples.write(with_rates(reported), batch_id=batch_id)
+
+        last_reports = self.samples.last_written().groupBy(*DOWNLOAD).agg(F.expr("max(ts) AS reported_now"))
+        advanced = download_totals(fresh).join(carried, list(DOWNLOAD), "left").join(last_reports, list(DOWNLOAD), "left")
+        self._carried.write(
+            advanced.selectExpr(
                 *DOWNLOAD,
-                *EVENT_ORDER,
-                "total_bytes + coalesce(bytes_before, 0) AS total_bytes",
-                "coalesce(first_at, started_at) AS started_at",
-                "coalesce(reported_at, first_at, started_at) AS quiet_since",
-            )
-            with cached(throttle(by_download, chunks, EVENT_ORDER, "quiet_since", self._interval_s)) as reported:
-                self.samples.write(with_rates(reported), batch_id=batch_id)
-                self._carried.write(self._carry(events, reported), batch_id=batch_id)
-
-    @staticmethod
-    def _carry(events: DataFrame, reported: DataFrame) -> DataFrame:
-        totals = events.groupBy(*DOWNLOAD).agg(
-            *exprs(
-                "min(coalesce(first_at, ts)) AS first_at",
-                "max(reported_at) AS reported_before",
-                "sum(bytes) + coalesce(max(bytes_before), 0) AS bytes_before",
-                "max(struct(ts, seq)) AS last_event",
-            )
+                "coalesce(first_at, started_at) AS first_at",
+                "coalesce(reported_now, reported_at) AS reported_at",
+                "total_bytes + coalesce(bytes_before, 0) AS bytes_before",
+                "struct(last_event_at, last_seq) AS last_event",
+            ),
+            batch_id=batch_id,
         )
-        reports = reported.groupBy(*DOWNLOAD).agg(F.expr("max(ts) AS reported_now"))
-        return totals.join(reports, list(DOWNLOAD), "left").selectExpr("*", "coalesce(reported_now, reported_before) AS reported_at")
 
 
-class Throughput(StatefulStreamJob):
+class Throughput(StreamJob):
     """Keeps in `minutes` the chunks and bytes of each family in each clock minute.
 
-    The state store remembers every chunk, so that one delivered again is never counted again.
+    The state store remembers when each chunk first came, a block of chunks to a row, and a batch
+    adds only those that came with it.
     """
 
-    def __init__(self, spark: SparkSession, store: str, feeds: DataFrame) -> None:
+    uses_state_store = True
+
+    def __init__(self, spark: SparkSession, store: str, inputs: Inputs) -> None:
         super().__init__(spark, store)
         schema = "family string, minute_start timestamp_ntz, chunks bigint, total_bytes bigint, mb_per_s double"
         self.minutes = self.table("minutes", schema, ["family", "minute_start"])
-        self._feeds = feeds
+        self._feeds = inputs["feeds"]
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        chunks = stream.where("kind = 'chunk'").selectExpr(*DOWNLOAD, *EVENT_ORDER, BYTES)
-        return first_arrivals(chunks, [*DOWNLOAD, "seq"], "min(ts) AS ts", "min(bytes) AS bytes").drop("run_id", "seq")
+        chunks = with_arrival(stream.where("kind = 'chunk'")).withColumn("minute_start", floor_time("ts", 60))
+        is_new = [f"{first} <=> max(arrival)" for first in slots("arrival")]
+        new_bytes = [f"IF({new}, {size}, 0)" for new, size in zip(is_new, slots("bytes"), strict=True)]
+        blocks = seq_blocks(chunks, "minute_start").agg(
+            *exprs(" + ".join(f"int({new})" for new in is_new) + " AS chunks", " + ".join(new_bytes) + " AS total_bytes")
+        )
+        return blocks.drop("run_id", "block")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        by_feed = batch.groupBy("feed", floor_time("ts", 60).alias("minute_start")).agg(
-            *exprs("count(*) AS chunks", "sum(bytes) AS total_bytes")
-        )
-        added = self._add_up(lookup(by_feed, self._feeds, ["feed"]).fillna({"family": "unknown"}))
+        added = self._add_up(lookup(batch, self._feeds, ["feed"]).fillna({"family": "unknown"}))
         totals = self._add_up(self.minutes.read().join(added, self.minutes.key, "left_semi").unionByName(added))
         self.minutes.write(totals, batch_id=batch_id)
 

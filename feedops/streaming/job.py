@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from feedops.functions import exprs
-from feedops.sources.shared_folder import spooled
+from feedops.sources.shared_folder import pin, pin_scope
 from feedops.sources.stored import StoredTable
 
 # Triggers: work off what has arrived and stop, or keep running.
@@ -20,6 +20,10 @@ _COMPACT_EVERY = 16
 class StreamJob(ABC):
     """A job whose checkpoint and tables lie in the folder `store`."""
 
+    # The state store needs each batch to be computed whole and only once. Such a batch is pinned first,
+    # which also takes it out of the stream's own session, where adaptive execution is switched off.
+    uses_state_store = False
+
     def __init__(self, spark: SparkSession, store: str) -> None:
         self.spark = spark
         self.store = store
@@ -42,27 +46,24 @@ class StreamJob(ABC):
         return StoredTable(self.spark, f"{self.store}/{name}", schema, key, compact_every=_COMPACT_EVERY if key else None)
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        self.apply(batch, batch_id)
+        with pin_scope():
+            self.apply(pin(batch, self.spark) if self.uses_state_store else batch, batch_id)
 
 
-class StatefulStreamJob(StreamJob):
-    """A job that aggregates in the state store, which needs each batch to be computed whole and only once."""
+def clock(spark: SparkSession) -> DataFrame:
+    """One row without columns in every batch. United with a stream, it makes batches run while nothing arrives."""
+    return spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load().select()
 
-    def _process(self, batch: DataFrame, batch_id: int) -> None:
-        with spooled(batch, self.spark) as rows:
-            self.apply(rows, batch_id)
+
+def with_arrival(stream: DataFrame) -> DataFrame:
+    """Add `arrival`, the time of the batch. Spark keeps it in the checkpoint, so a replay sees the same."""
+    return stream.selectExpr("*", "current_timestamp() AS arrival")
 
 
 def arrivals(stream: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
     """The keys of each batch with their aggregates so far, and `is_new` in the first batch that has the key.
 
     Unlike `dropDuplicates`, an aggregate thins out copies in every task before the shuffle, so a
-    flood of one key does not land on one task. `current_timestamp` is the time of the batch.
+    flood of one key does not land on one task.
     """
-    stamped = stream.selectExpr("*", "current_timestamp() AS arrival")
-    return stamped.groupBy(*keys).agg(*exprs(*aggregates, "min(arrival) = max(arrival) AS is_new"))
-
-
-def first_arrivals(stream: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
-    """Each key once, however often and however late it comes again."""
-    return arrivals(stream, keys, *aggregates).where("is_new").drop("is_new")
+    return with_arrival(stream).groupBy(*keys).agg(*exprs(*aggregates, "min(arrival) = max(arrival) AS is_new"))

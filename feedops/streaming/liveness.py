@@ -1,24 +1,15 @@
-"""Jobs that follow `heartbeats`: one by the times in the data, one by the wall clock."""
+"""Follow `heartbeats` and tell by the times in the data when each worker lived."""
 
-from collections.abc import Iterator
-from functools import partial
-
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from feedops.defaults import SILENCE_LIMIT_S
 from feedops.functions import exprs
-from feedops.functions.times import epoch_micros, from_epoch_micros, interval
+from feedops.functions.times import interval
 from feedops.operators.groups import Groups, following, max_before, running_sum
-from feedops.streaming.job import StatefulStreamJob, arrivals
-
-# Stands for a missing beat, below every real time.
-_NO_BEAT = -(2**62)
+from feedops.streaming.job import StreamJob, arrivals
 
 
-class Liveness(StatefulStreamJob):
+class Liveness(StreamJob):
     """Keeps in `lives` each worker's series of beats that lie at most `limit_s` apart.
 
     A series gets its `dead_at` once a later one exists or the fleet's checks have passed that moment.
@@ -26,6 +17,8 @@ class Liveness(StatefulStreamJob):
     tells new beats from repeated ones; a batch then merges only these with the stored series.
     """
 
+    uses_state_store = True
+
     def __init__(self, spark: SparkSession, store: str, limit_s: float = SILENCE_LIMIT_S) -> None:
         super().__init__(spark, store)
         self.lives = self.table(
@@ -60,67 +53,3 @@ class Liveness(StatefulStreamJob):
         return numbered.groupBy("worker", "series").agg(
             *exprs("min(first_beat) AS first_beat", "max(last_beat) AS last_beat", "sum(beats) AS beats")
         )
-
-
-class SilenceAlarm(StatefulStreamJob):
-    """Appends to `alarms` when a worker, or the whole stream, has sent nothing for `limit_s` of real time.
-
-    A worker whose checks only repeat an old beat has sent nothing. Each silence raises one alarm, and
-    the next sign of life arms it again. Watching begins with the first row that arrives.
-    """
-
-    def __init__(self, spark: SparkSession, store: str, limit_s: float = SILENCE_LIMIT_S) -> None:
-        super().__init__(spark, store)
-        self.alarms = self.table(
-            "alarms",
-            "scope string, worker string, last_beat timestamp_ntz, heard_at timestamp_ntz, raised_at timestamp_ntz, silent_s double",
-        )
-        self._limit_ms = round(limit_s * 1000)
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        signs = stream.select("worker", epoch_micros("ts").alias("beat")).mapInArrow(_newest_beats, "worker string, beat bigint")
-        return signs.groupBy("worker").applyInPandasWithState(
-            partial(_watch, limit_ms=self._limit_ms),
-            outputStructType="worker string, beat bigint, heard_ms bigint, raised_ms bigint",
-            stateStructType="beat bigint, heard_ms bigint, is_raised boolean",
-            outputMode="update",
-            timeoutConf=GroupStateTimeout.ProcessingTimeTimeout,
-        )
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        alarms = batch.withColumns(
-            {
-                "last_beat": from_epoch_micros(f"nullif(beat, {_NO_BEAT})"),
-                "heard_at": from_epoch_micros("heard_ms * 1000"),
-                "raised_at": from_epoch_micros("raised_ms * 1000"),
-            }
-        )
-        self.alarms.write(
-            alarms.selectExpr("*", "IF(worker IS NULL, 'stream', 'worker') AS scope", "(raised_ms - heard_ms) / 1e3 AS silent_s"),
-            batch_id=batch_id,
-        )
-
-
-def _newest_beats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Reduce each Arrow batch to one row per worker, and one without a worker that stands for the stream."""
-    for batch in batches:
-        newest = pa.table(batch).group_by("worker", use_threads=False).aggregate([("beat", "max")])
-        workers = [*newest["worker"].to_pylist(), None]
-        beats = [*newest["beat_max"].fill_null(_NO_BEAT).to_pylist(), _NO_BEAT]
-        yield pa.record_batch({"worker": pa.array(workers, pa.string()), "beat": pa.array(beats, pa.int64())})
-
-
-def _watch(key: tuple, signs: Iterator[pd.DataFrame], state: GroupState, limit_ms: int) -> Iterator[pd.DataFrame]:
-    (worker,), now_ms = key, state.getCurrentProcessingTimeMs()
-    newest = _NO_BEAT if state.hasTimedOut else max(int(frame["beat"].max()) for frame in signs)
-    beat, heard_ms, is_raised = state.get if state.exists else (newest, now_ms, False)
-    if newest > beat or (worker is None and not state.hasTimedOut):
-        beat, heard_ms, is_raised = newest, now_ms, False
-    is_silent = now_ms - heard_ms > limit_ms
-    state.update((beat, heard_ms, is_silent))
-    if not is_silent:
-        state.setTimeoutDuration(max(heard_ms + limit_ms - now_ms, 1))
-    elif not is_raised:
-        yield pd.DataFrame({"worker": [worker], "beat": [beat], "heard_ms": [heard_ms], "raised_ms": [now_ms]})

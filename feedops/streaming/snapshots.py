@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from feedops.operators.relational import latest, lookup
 from feedops.plans.listings.files import feeds_of
 from feedops.plans.refresh.mirror import Mirror
-from feedops.sources.shared_folder import cached
+from feedops.sources.shared_folder import pin
+from feedops.sources.tables import Inputs
 from feedops.streaming.job import StreamJob
 
 _IS_NEWER = "(version_ts <= local_ts) IS NOT TRUE"
@@ -14,22 +15,24 @@ _IS_NEWER = "(version_ts <= local_ts) IS NOT TRUE"
 class IncrementalRefresh(StreamJob):
     """Follows `csv_snapshots` and stores each snapshot that is later than the version its feed holds.
 
-    Feeds outside the catalogue, and those whose version file is unreadable, are left alone. Only
-    versions decide, so the order of arrival does not matter and a replayed batch changes nothing.
+    A new mirror starts from the versions in `inputs`. Feeds outside the catalogue, and those whose
+    version file is unreadable, are left alone. Only versions decide, so the order of arrival does not
+    matter and a replayed batch changes nothing.
     """
 
-    def __init__(self, spark: SparkSession, store: str, feeds: DataFrame) -> None:
+    def __init__(self, spark: SparkSession, store: str, inputs: Inputs) -> None:
         super().__init__(spark, store)
         self.mirror = Mirror(spark, store)
-        self._feeds = feeds_of(feeds, "socrata").drop("family")
+        self.mirror.adopt_versions(inputs)
+        self._feeds = feeds_of(inputs["feeds"], "socrata").drop("family")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(self._feeds.join(self.mirror.versions(), "feed", "left").where("unreadable IS NOT TRUE")) as held:
-            newer = lookup(batch.where("body IS NOT NULL"), held, ["feed"], "inner").where(_IS_NEWER)
-            if newer.isEmpty():
-                return
-            self.mirror.store_snapshots(latest(newer.selectExpr("feed", "version_ts", "body"), ["feed"], "version_ts"))
-            self.mirror.record_versions(self.mirror.snapshots.read().join(held, "feed").where(_IS_NEWER))
+        held = pin(self._feeds.join(self.mirror.versions(), "feed", "left").where("unreadable IS NOT TRUE"))
+        newer = lookup(batch.where("body IS NOT NULL"), held, ["feed"], "inner").where(_IS_NEWER)
+        if newer.isEmpty():
+            return
+        self.mirror.store_snapshots(latest(newer.selectExpr("feed", "version_ts", "body"), ["feed"], "version_ts"))
+        self.mirror.record_versions(self.mirror.snapshots.last_written().join(held, "feed"))
 
     def changes_since(self, versions_before: DataFrame) -> DataFrame:
         """For each socrata feed: its version in an earlier `mirror.versions()`, its version now, and what is stored."""

@@ -1,4 +1,4 @@
-"""The final results of the replayed streams, stated in DuckDB SQL over the whole tables."""
+"""Where each streaming job ends up once it has seen whole tables, stated in DuckDB SQL."""
 
 from feedops.plans.downloads.sql import EVENTS, SAMPLES
 from feedops.plans.freshness.sql import COMMITS

@@ -9,18 +9,15 @@ from feedops.operators.relational import lookup
 from feedops.plans.history.entries import IS_FINAL, STEP, latest_entries
 from feedops.sources.shared_folder import cached
 from feedops.streaming.downloads import ActiveDownloads
-from feedops.streaming.job import StatefulStreamJob, StreamJob
+from feedops.streaming.job import StreamJob, clock
 
 
-def status_events(progress: DataFrame, history: DataFrame, clocked: bool = True) -> DataFrame:
-    """The input of `StatusTicks`. If `clocked`, an empty event each second makes it tick while nothing happens."""
+def status_events(progress: DataFrame, history: DataFrame) -> DataFrame:
+    """The input of `StatusTicks`. An empty event at every trigger makes it tick while nothing happens."""
     events = progress.selectExpr("struct(*) AS download").unionByName(
         history.selectExpr("struct(worker, seq, update_type, status, ts) AS entry"), allowMissingColumns=True
     )
-    if not clocked:
-        return events
-    clock = progress.sparkSession.readStream.format("rate").options(rowsPerSecond=1, numPartitions=1).load()
-    return events.unionByName(clock.select(), allowMissingColumns=True)
+    return events.unionByName(clock(progress.sparkSession), allowMissingColumns=True)
 
 
 class StatusTicks(StreamJob):
@@ -64,12 +61,14 @@ class StatusTicks(StreamJob):
         )
 
 
-class OpenSteps(StatefulStreamJob):
+class OpenSteps(StreamJob):
     """Follows `update_history` and keeps in `open_steps` the steps that started and have not ended.
 
     A step is 'abandoned' once its worker has started a step of another run, and 'running' until then.
     """
 
+    uses_state_store = True
+
     def __init__(self, spark: SparkSession, store: str) -> None:
         super().__init__(spark, store)
         step = "worker string, run_id string, update_type string, started_at timestamp_ntz"
@@ -84,8 +83,8 @@ class OpenSteps(StatefulStreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self._steps.write(batch, batch_id=batch_id)
         stored, touched = self._steps.read(), batch.select("worker").distinct()
-        with cached(lookup(stored, touched, ["worker"], "left_semi")) as steps:
-            self.open_steps.write(_open_steps(Groups(stored, "worker"), steps), touched, batch_id)
+        steps = lookup(stored, touched, ["worker"], "left_semi")
+        self.open_steps.write(_open_steps(Groups(stored, "worker"), steps), touched, batch_id)
 
 
 def _open_steps(by_worker: Groups, steps: DataFrame) -> DataFrame:

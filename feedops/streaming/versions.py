@@ -3,22 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from feedops.plans.freshness.versions import parse_polls
-from feedops.streaming.job import StatefulStreamJob, first_arrivals
+from feedops.streaming.job import StreamJob, arrivals
 
 
-class NewVersions(StatefulStreamJob):
+class NewVersions(StreamJob):
     """Follows `feed_metadata` and appends to `announcements` every version that no earlier poll showed.
 
     A version older than one announced before is announced too; a poll without a version is passed over.
     """
 
+    uses_state_store = True
+
     def __init__(self, spark: SparkSession, store: str) -> None:
         super().__init__(spark, store)
         self.announcements = self.table("announcements", "feed string, version_ts timestamp_ntz, poll_id bigint")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         shown = parse_polls(stream).where("version_ts IS NOT NULL")
-        return first_arrivals(shown, ["feed", "version_ts"], "min(poll_id) AS poll_id")
+        return arrivals(shown, ["feed", "version_ts"], "min(poll_id) AS poll_id").where("is_new")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.announcements.write(batch, batch_id=batch_id)

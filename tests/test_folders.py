@@ -1,0 +1,80 @@
+from datetime import date, datetime
+from pathlib import Path
+
+import pytest
+from pyspark.errors import PythonException
+
+from feedops.plans.history.saved_files import history_import
+from feedops.plans.refresh.export import mirror_export
+from feedops.sources.folders import list_files, read_files, write_files
+from feedops.sources.landing import ingest_landing, list_archives, read_csv_files
+from tests.awkward import answer, sidecar, zipped
+from tests.comparison import assert_rows
+
+PARTS = "feed string, file_name string, part_no int, content binary"
+
+
+def put(root: Path, files: dict[str, str | bytes]) -> None:
+    for name, content in files.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_bytes(content.encode() if isinstance(content, str) else content)
+
+
+def test_files_survive_a_round_trip_whatever_their_names(spark, store):
+    files = [("_a", ".zip", b""), ("a b", "ü: 100%+[1].zip", b"\x00\xff"), ("c=1", "x.gz", b"plain"), ("d", "x.ZIP", b"")]
+    parts = [(feed, name, place, content[place::] if place else content[:1]) for feed, name, content in files for place in (1, 0)]
+    write_files(spark.createDataFrame(parts, PARTS), f"file:{store}")
+    assert_rows(read_files(list_files(spark, store), store).select("feed", "file_name", "body"), files)
+    assert_rows(list_archives(spark, store).drop("modified_at"), [(feed, name, len(body)) for feed, name, body in files[:2]])
+
+
+def test_a_missing_folder_lists_nothing(spark, store):
+    assert list_files(spark, store).isEmpty()
+
+
+def test_files_are_written_only_inside_a_new_folder(spark, store, tmp_path):
+    with pytest.raises(FileExistsError):
+        write_files(spark.createDataFrame([("a", "b", 0, b"")], PARTS), str(tmp_path))
+    with pytest.raises(PythonException, match="single file"):
+        write_files(spark.createDataFrame([("..", "b", 0, b"")], PARTS), store)
+
+
+def test_csv_files_are_read_by_a_schema_and_keep_bad_records(spark, tmp_path):
+    put(tmp_path, {"A+ é/1.csv": 'id,note\n1,"two\nlines ""q"""\nx,bad\n3\n4,\n', "B/notes.txt": "id,note\n5,no\n"})
+    assert_rows(
+        read_csv_files(spark, str(tmp_path), "id int, note string"),
+        [("A+ é", 1, 'two\nlines "q"', None), ("A+ é", None, "bad", "x,bad"), ("A+ é", 3, None, "3"), ("A+ é", 4, None, None)],
+    )
+
+
+def test_from_landed_files_to_exported_files(spark, tmp_path):
+    new, old = datetime(2024, 11, 11), datetime(2024, 11, 10)
+    crash, marks = zipped(("2024nov_CRASH.TXT", "a\r\nb")), zipped(("Marks_2024Oct.txt", "m"))
+    put(
+        tmp_path / "landing",
+        {
+            "feeds.csv": "feed,family,url\nRoll,socrata,u\nCrash,ftp,u\nMarks,sms,u\n",
+            "metadata/Roll/answer.json": answer(new),
+            "versions/Roll/Roll_metadata.json": sidecar(old),
+            "snapshots/Roll/1731283200.csv": "﻿new\r\n",
+            "remote/Crash/Crash_2024Nov.zip": crash,
+            "local/Crash/Crash_2024Oct.zip": zipped(),
+            "local/Marks/Marks_2024Oct.zip": marks,
+            "history/ada/log.json": '[{"type": "ftp", "status": "success", "timestamp": "2024-11-10T00:00:00"}]',
+        },
+    )
+    tables_dir, export = str(tmp_path / "tables"), tmp_path / "export"
+    ingest_landing(spark, str(tmp_path / "landing"), tables_dir)
+    listing = mirror_export(spark, tables_dir, folder=str(export), check_date=date(2024, 11, 11))
+
+    expected = {
+        "snapshots/Roll/Roll.csv": "﻿new\r\n".encode(),
+        "versions/Roll/Roll_metadata.json": b'{"rowsUpdatedAt":"2024-11-11T00:00:00"}',
+        "local/Crash/Crash_2024Nov.zip": crash,
+        "local/Marks/Marks_2024Oct.zip": marks,
+        "extracted/Crash/2024Nov_Crash.txt": b"a\r\nb",
+        "extracted/Marks/Marks_2024Oct.txt": b"m",
+    }
+    assert {str(path.relative_to(export)): path.read_bytes() for path in export.glob("*/*/*")} == expected
+    assert_rows(listing, [(*name.split("/"), len(content)) for name, content in expected.items()])
+    assert_rows(history_import(spark, tables_dir), [("ada/log.json", 0, "ada", "ftp", "success", old, None, None, None)])
