@@ -6,14 +6,15 @@ runs within each slice, and a one-row summary of each slice carries the result a
 The sample only chooses the route: every row is kept and both routes give the same answer.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedops.functions import exprs
-from feedops.operators.relational import estimated_bytes
+from feedops.operators.relational import estimated_bytes, shuffle_partitions
 from feedops.sources.shared_folder import pin
 
 # Session setting: a key with about this many rows is too much for one task.
@@ -26,7 +27,8 @@ SLICE = "_slice"
 _MAX_HOT_KEYS = 1000
 _SAMPLE_HITS = 16
 _SLICES_PER_PARTITION = 4
-_TYPICAL_ROW_BYTES = 16
+# A table that is too small to hold a hot key at this density is not sampled at all.
+_STORED_BYTES_PER_ROW = 16
 
 _UP_TO_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -78,78 +80,120 @@ def group_sum(value: str) -> Scan:
     return Scan(value, "sum({value})", _ALL, _ALL, "sum({value})", "{carried}")
 
 
-def _over(scan: Scan, value: str, keys: Sequence[str], order: Sequence[str], frame: str) -> str:
-    window = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)} {frame}"
-    return f"{scan.function.format(value=value)} OVER ({window})"
+def _window(keys: Sequence[str], order: Sequence[str], frame: str = "") -> str:
+    return f"OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)} {frame})"
 
 
-def _hot_key_hashes(rows: DataFrame, key_hash: str) -> list[int]:
-    hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    if estimated_bytes(rows) < hot_rows * _TYPICAL_ROW_BYTES:
-        return []
-    sampled = rows.sample(min(1.0, _SAMPLE_HITS / hot_rows), seed=0).selectExpr(f"{key_hash} AS key_hash")
-    hot = sampled.groupBy("key_hash").count().where(f"count >= {min(_SAMPLE_HITS, hot_rows)}")
-    return [row.key_hash for row in hot.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)]
+@dataclass(frozen=True)
+class Slices:
+    """The rows of hot keys, with a `SLICE` number that ascends with their order.
+
+    They are held in two forms. Summaries read them `as_stored`, which takes no shuffle. The result is
+    made from them `dealt_out` to a stated number of tasks, which Spark will not merge into one again.
+    """
+
+    as_stored: DataFrame
+    dealt_out: DataFrame
+
+    def transform(self, step: Callable[[DataFrame], DataFrame]) -> Self:
+        return replace(self, as_stored=step(self.as_stored), dealt_out=step(self.dealt_out))
+
+
+@dataclass(frozen=True)
+class OrderedRows:
+    """Rows in order within their groups."""
+
+    keys: Sequence[str]
+    order: Sequence[str]
+    ordinary: DataFrame
+    hot: Slices | None
+
+    def scan(self, **columns: Scan) -> Self:
+        """Add window columns."""
+        windows = (f"{self._within(scan, self.keys)} AS {name}" for name, scan in columns.items())
+        hot = self.hot and self._scan_slices(self.hot, columns)
+        return replace(self, ordinary=self.ordinary.selectExpr("*", *windows), hot=hot)
+
+    def transform(self, step: Callable[[DataFrame], DataFrame]) -> Self:
+        """Apply a step that filters rows or adds columns. The next scan needs no new shuffle or sort."""
+        return replace(self, ordinary=step(self.ordinary), hot=self.hot and self.hot.transform(step))
+
+    def where(self, condition: str) -> Self:
+        return self.transform(lambda rows: rows.where(condition))
+
+    def add(self, *columns: str) -> Self:
+        return self.transform(lambda rows: rows.selectExpr("*", *columns))
+
+    def rows(self) -> DataFrame:
+        return self.ordinary.unionByName(self.hot.dealt_out.drop(SLICE)) if self.hot else self.ordinary
+
+    def _within(self, scan: Scan, keys: Sequence[str]) -> str:
+        return f"{scan.function.format(value=scan.value)} {_window(keys, self.order, scan.row_frame)}"
+
+    def _scan_slices(self, hot: Slices, columns: dict[str, Scan]) -> Slices:
+        slice_keys = [*self.keys, SLICE]
+        position = f"struct({', '.join(self.order)})"
+        summaries, carries, results = [], [], []
+        for name, scan in columns.items():
+            across = f"{scan.function.format(value=name)} {_window(self.keys, [SLICE], scan.slice_frame)}"
+            merged = scan.merge.format(own=self._within(scan, slice_keys), carried=f"_carried_{name}")
+            summaries.append(f"{scan.summary.format(value=scan.value, position=position)} AS {name}")
+            carries.append(f"{across} AS _carried_{name}")
+            results.append(f"{merged} AS {name}")
+        carried = hot.as_stored.groupBy(*slice_keys).agg(*exprs(*summaries)).selectExpr(*slice_keys, *carries)
+        # At most one row for each slice and each hot key, whatever the size of the data.
+        return hot.transform(lambda rows: rows.join(F.broadcast(carried), slice_keys).selectExpr(*rows.columns, *results))
 
 
 class Groups:
-    """Ordered work within the groups that `keys` form.
+    """The groups that `keys` form, and which of them are hot.
 
     Hot keys are sought in `source`. Give the table as it is stored, where that takes one scan of the
     key columns, and then pass any rows derived from it to the methods.
     """
 
     def __init__(self, source: DataFrame, *keys: str) -> None:
-        self.keys = list(keys)
+        self.keys = keys
         key_hash = f"xxhash64({', '.join(keys)})"
         hashes = ", ".join(f"{value}L" for value in _hot_key_hashes(source, key_hash))
         self._is_hot = f"{key_hash} IN ({hashes})" if hashes else None
 
-    def distinct(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
-        """Drop copies, given that the rows of a group which agree in the non-null `order` agree in everything.
+    def in_order(self, rows: DataFrame, order: Sequence[str], drop_copies: bool = False) -> OrderedRows:
+        """Take each group in ascending order of the SQL expressions in `order`.
 
-        Without hot keys this takes the shuffle and the sort that a scan in the same order needs anyway.
+        `drop_copies` requires that `order` is never null, and that rows which agree in it agree in everything.
         """
+        ordinary, hot = rows, None
         if self._is_hot:
-            return rows.distinct()
-        window = f"OVER (PARTITION BY {', '.join(self.keys)} ORDER BY {', '.join(order)})"
-        is_copy = " AND ".join(f"lag({column}) {window} <=> ({column})" for column in order)
-        return rows.selectExpr("*", f"{is_copy} AS _is_copy").where("NOT _is_copy").drop("_is_copy")
-
-    def split(self, rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-        """The rows of ordinary keys, and those of hot keys with a `SLICE` number that ascends with `order`."""
-        if not self._is_hot:
-            return rows, None
-        slices = _SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        ranged = rows.where(self._is_hot).repartitionByRange(slices, *exprs(*self.keys, *order))
-        return rows.where(f"NOT {self._is_hot}"), pin(ranged.withColumn(SLICE, F.spark_partition_id()))
+            ordinary, hot_rows = rows.where(f"NOT {self._is_hot}"), rows.where(self._is_hot)
+            hot = self._slice(hot_rows.distinct() if drop_copies else hot_rows, order)
+        if drop_copies:
+            is_copy = " AND ".join(f"lag({column}) {_window(self.keys, order)} <=> ({column})" for column in order)
+            ordinary = ordinary.selectExpr("*", f"{is_copy} AS _is_copy").where("NOT _is_copy").drop("_is_copy")
+        return OrderedRows(self.keys, order, ordinary, hot)
 
     def scan(self, rows: DataFrame, order: Sequence[str], **columns: Scan) -> DataFrame:
-        """Add window columns, taking each group in ascending order of the SQL expressions in `order`."""
-        ordinary, hot = self.split(rows, order)
-        scanned = ordinary.selectExpr(
-            "*",
-            *(f"{_over(scan, scan.value, self.keys, order, scan.row_frame)} AS {name}" for name, scan in columns.items()),
-        )
-        return scanned if hot is None else scanned.unionByName(self._scan_slices(hot, order, columns))
+        """Short for a single scan of the rows `in_order`."""
+        return self.in_order(rows, order).scan(**columns).rows()
 
     def with_median(self, rows: DataFrame, value: str) -> DataFrame:
         """Add `median`, the exact median of the group's non-null values, and `members`, their number."""
         counted = f"int({value} IS NOT NULL)"
-        ranked = self.scan(rows, [value], _place=running_sum(counted), members=group_sum(counted))
+        ranked = self.in_order(rows, [value]).scan(_place=running_sum(counted), members=group_sum(counted))
         weight = "(int(_place = (members + 1) DIV 2) + int(_place = members DIV 2 + 1)) / 2"
-        return self.scan(ranked, [value], median=group_sum(f"{value} * {weight}")).drop("_place")
+        return ranked.scan(median=group_sum(f"{value} * {weight}")).rows().drop("_place")
 
-    def _scan_slices(self, hot: DataFrame, order: Sequence[str], columns: dict[str, Scan]) -> DataFrame:
-        slice_keys = [*self.keys, SLICE]
-        position = f"struct({', '.join(order)})"
-        summaries, carries, results = [], [], []
-        for name, scan in columns.items():
-            summaries.append(f"{scan.summary.format(value=scan.value, position=position)} AS {name}")
-            carries.append(f"{_over(scan, name, self.keys, [SLICE], scan.slice_frame)} AS _carried_{name}")
-            own = _over(scan, scan.value, slice_keys, order, scan.row_frame)
-            results.append(f"{scan.merge.format(own=own, carried=f'_carried_{name}')} AS {name}")
-        carried = hot.groupBy(*slice_keys).agg(*exprs(*summaries)).selectExpr(*slice_keys, *carries)
-        # At most one row for each slice and each hot key, whatever the size of the data.
-        joined = hot.join(F.broadcast(carried), slice_keys)
-        return joined.selectExpr(*hot.drop(SLICE).columns, *results)
+    def _slice(self, hot: DataFrame, order: Sequence[str]) -> Slices:
+        count = _SLICES_PER_PARTITION * shuffle_partitions(hot.sparkSession)
+        # The borders of ranges are drawn at random, so the numbers must be fixed before they are used twice.
+        numbered = pin(hot.repartitionByRange(count, *exprs(*self.keys, *order)).withColumn(SLICE, F.spark_partition_id()))
+        return Slices(numbered, numbered.repartition(count, *self.keys, SLICE))
+
+
+def _hot_key_hashes(rows: DataFrame, key_hash: str) -> list[int]:
+    hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    if estimated_bytes(rows) < hot_rows * _STORED_BYTES_PER_ROW:
+        return []
+    sampled = rows.sample(min(1.0, _SAMPLE_HITS / hot_rows), seed=0).selectExpr(f"{key_hash} AS key_hash")
+    hot = sampled.groupBy("key_hash").count().where(f"count >= {min(_SAMPLE_HITS, hot_rows)}")
+    return [row.key_hash for row in hot.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)]

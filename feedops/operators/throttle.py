@@ -12,30 +12,30 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedops.functions.times import epoch_micros
-from feedops.operators.groups import SLICE, Groups
+from feedops.operators.groups import SLICE, OrderedRows
 
 
-def throttle(groups: Groups, rows: DataFrame, order: Sequence[str], since: str, interval_s: float) -> DataFrame:
+def throttle(ordered: OrderedRows, since: str, interval_s: float) -> DataFrame:
     """Keep each row that comes `interval_s` or more after the last one kept in its group.
 
-    The first column of `order` is the time. `since` is the moment, the same for a whole group and
-    not after its first row, from which the first interval is counted. Keys and times must not be null.
+    The rows must be ordered by a time first. `since` is the moment, the same for a whole group and not
+    after its first row, from which the first interval is counted. Keys and times must not be null.
     """
     gap = round(interval_s * 1e6)
     if gap <= 0:
         raise ValueError("the interval must be at least one microsecond")
-    timed = rows.withColumns({"_at": epoch_micros(order[0]), "_since": epoch_micros(since)})
-    ordinary, hot = groups.split(timed, order)
-    kept = _walk(ordinary, groups.keys, order, gap)
-    if hot is not None:
-        slice_keys = [*groups.keys, SLICE]
+    keys, order = ordered.keys, ordered.order
+    timed = ordered.transform(lambda rows: rows.withColumns({"_at": epoch_micros(order[0]), "_since": epoch_micros(since)}))
+    kept = _walk(timed.ordinary, keys, order, gap)
+    if timed.hot:
+        slice_keys = [*keys, SLICE]
         # At most one row for each slice and each hot key; slices that keep nothing have none.
-        entered = hot.drop("_since").join(F.broadcast(_slice_entries(hot, groups.keys, gap)), slice_keys)
+        entries = F.broadcast(_slice_entries(timed.hot.dealt_out, keys, gap))
+        entered = timed.hot.dealt_out.drop("_since").join(entries, slice_keys)
         kept = kept.unionByName(_walk(entered, slice_keys, order, gap).drop(SLICE))
     return kept.drop("_at", "_since")
 
@@ -44,30 +44,21 @@ def _walk(rows: DataFrame, keys: Sequence[str], order: Sequence[str], gap: int,
     """Keep the rows whose `_at` lies `gap` or more after `until` of the last row kept."""
 
     def keep_due(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        due, last_keys = 0, None
+        due = 0
         for batch in batches:
-            opens_group = _differs_from_row_before(batch.select(keys), last_keys)
-            last_keys = batch.select(keys).slice(len(batch) - 1)
-            times = (batch[name].to_numpy().tolist() for name in ("_since", "_at", until))
             is_kept = []
-            for is_first, since, at, end in zip(opens_group.tolist(), *times, strict=True):
-                if is_first:
+            columns = (batch[name].to_numpy().tolist() for name in ("_place", "_since", "_at", until))
+            for place, since, at, end in zip(*columns, strict=True):
+                if place == 1:
                     due = since + gap
                 is_kept.append(at >= due)
                 if at >= due:
                     due = end + gap
             yield batch.filter(pa.array(is_kept, pa.bool_()))
 
-    # Spark leaves out this shuffle and sort where a window has just done the same.
-    return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(keep_due, rows.schema)
-
-
-def _differs_from_row_before(batch: pa.RecordBatch, last_row: pa.RecordBatch | None) -> np.ndarray:
-    differs = np.zeros(len(batch), dtype=bool)
-    differs[0] = last_row is None or not last_row.equals(batch.slice(0, 1))
-    for column in batch.columns:
-        differs[1:] |= pc.not_equal(column[1:], column[:-1]).to_numpy(zero_copy_only=False)
-    return differs
+    # The window brings each group together. After a scan it and the sort find their work already done.
+    placed = rows.withColumn("_place", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    return placed.sortWithinPartitions(*keys, *order).mapInArrow(keep_due, placed.schema).drop("_place")
 
 
 def _slice_entries(hot: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:

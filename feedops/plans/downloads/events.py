@@ -9,7 +9,7 @@ from feedops.defaults import SAMPLE_INTERVAL_S
 from feedops.functions import exprs
 from feedops.functions.times import epoch_micros, seconds_between
 from feedops.functions.transfers import megabytes, speed
-from feedops.operators.groups import Groups, running_min, running_sum
+from feedops.operators.groups import Groups, OrderedRows, running_min, running_sum
 from feedops.operators.relational import latest, lookup
 from feedops.operators.throttle import throttle
 from feedops.sources.shared_folder import pin
@@ -23,9 +23,10 @@ BYTES = "IF(kind = 'chunk', coalesce(chunk_bytes, 0), 0) AS bytes"
 _SLOTS = 16
 
 
-def distinct_events(by_download: Groups, progress: DataFrame, *extra: str) -> DataFrame:
-    """Each event once, with its `bytes` and any `extra` columns."""
-    return by_download.distinct(progress.selectExpr(*DOWNLOAD, *EVENT_ORDER, "kind", BYTES, *extra), EVENT_ORDER)
+def ordered_events(by_download: Groups, progress: DataFrame) -> OrderedRows:
+    """Each event once, with its `bytes`, its download's `started_at` and the `total_bytes` up to and including it."""
+    events = by_download.in_order(progress.selectExpr("* EXCEPT (chunk_bytes)", BYTES), EVENT_ORDER, drop_copies=True)
+    return events.scan(total_bytes=running_sum("bytes"), started_at=running_min("ts"))
 
 
 def with_rates(chunks: DataFrame) -> DataFrame:
@@ -34,21 +35,19 @@ def with_rates(chunks: DataFrame) -> DataFrame:
     return timed.withColumns({"mb": megabytes("total_bytes"), "mb_per_s": speed("total_bytes", "elapsed_s")})
 
 
-def running_totals(by_download: Groups, events: DataFrame) -> DataFrame:
-    """The chunks, each with its download's `started_at` and the `total_bytes` up to and including it."""
-    totals = by_download.scan(events, EVENT_ORDER, total_bytes=running_sum("bytes"), started_at=running_min("ts"))
-    return totals.where("kind = 'chunk'").drop("kind", "bytes")
+def all_events(progress: DataFrame) -> OrderedRows:
+    return ordered_events(Groups(progress, *DOWNLOAD), progress.drop("worker"))
 
 
 def chunk_rates(progress: DataFrame) -> DataFrame:
     """Total and average speed of its download at every chunk."""
-    by_download = Groups(progress, *DOWNLOAD)
-    return with_rates(running_totals(by_download, distinct_events(by_download, progress)))
+    return with_rates(all_events(progress).where("kind = 'chunk'").rows())
 
 
-def samples(by_download: Groups, events: DataFrame, interval_s: float = SAMPLE_INTERVAL_S) -> DataFrame:
-    """The chunks that get reported: those at least an interval after the last report, or after the start."""
-    return with_rates(throttle(by_download, running_totals(by_download, events), EVENT_ORDER, "started_at", interval_s))
+def samples(events: OrderedRows, interval_s: float, quiet_since: str = "started_at") -> DataFrame:
+    """The chunks that get reported: those at least an interval after the last report, or after `quiet_since`."""
+    chunks = events.transform(lambda rows: rows.where("kind = 'chunk'").drop("kind", "bytes"))
+    return throttle(chunks, quiet_since, interval_s)
 
 
 def download_spans(progress: DataFrame) -> DataFrame:
@@ -115,10 +114,9 @@ def running_downloads(spans: DataFrame) -> DataFrame:
 
 def last_samples(progress: DataFrame, downloads: DataFrame, interval_s: float) -> DataFrame:
     """The last sample of each of the given downloads that has one, with the worker of its first event."""
-    by_download = Groups(progress, *DOWNLOAD)
-    events = distinct_events(by_download, lookup(progress, downloads, DOWNLOAD, "left_semi"), "worker")
-    owned = by_download.scan(events, EVENT_ORDER, first_event=running_min("struct(ts, seq, worker)")).drop("worker")
-    reports = samples(by_download, owned, interval_s).selectExpr(*DOWNLOAD, "first_event.worker", *EVENT_ORDER, "mb", "mb_per_s")
+    events = ordered_events(Groups(progress, *DOWNLOAD), lookup(progress, downloads, DOWNLOAD, "left_semi"))
+    reported = samples(events.scan(first_event=running_min("struct(ts, seq, worker)")), interval_s)
+    reports = with_rates(reported).selectExpr(*DOWNLOAD, "first_event.worker", *EVENT_ORDER, "mb", "mb_per_s")
     return latest(reports, DOWNLOAD, "ts, seq").drop("seq")
 
 

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedops.defaults import SAMPLE_INTERVAL_S
 from feedops.functions.times import interval, seconds_between
-from feedops.operators.groups import Groups, previous, running_sum
+from feedops.operators.groups import Groups, previous
 from feedops.operators.relational import lookup
-from feedops.plans.downloads.events import DOWNLOAD, EVENT_ORDER, chunk_rates, distinct_events, download_totals, samples
+from feedops.plans.downloads.events import DOWNLOAD, all_events, chunk_rates, download_totals, samples, with_rates
 from feedops.plans.history.entries import RUN, steps
 from feedops.sources.shared_folder import pin
 from feedops.sources.tables import Tables, read_table
@@ -20,10 +20,8 @@ def running_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def progress_samples(spark: SparkSession, tables_dir: str, interval_s: float = SAMPLE_INTERVAL_S) -> DataFrame:
     """The progress reports of every download, at least `interval_s` apart. A short download has none."""
-    progress = read_table(spark, tables_dir, "progress")
-    by_download = Groups(progress, *DOWNLOAD)
-    reported = samples(by_download, distinct_events(by_download, progress), interval_s)
-    return reported.selectExpr(*DOWNLOAD, "seq", "ts", "mb", "mb_per_s")
+    reported = samples(all_events(read_table(spark, tables_dir, "progress")), interval_s)
+    return with_rates(reported).selectExpr(*DOWNLOAD, "seq", "ts", "mb", "mb_per_s")
 
 
 def download_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,11 +45,7 @@ def download_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def download_stalls(spark: SparkSession, tables_dir: str, threshold_s: float = 60) -> DataFrame:
     """The pauses of more than `threshold_s` between two events of a download."""
-    progress = read_table(spark, tables_dir, "progress")
-    by_download = Groups(progress, *DOWNLOAD)
-    events = by_download.scan(
-        distinct_events(by_download, progress), EVENT_ORDER, stalled_at=previous("ts"), total_bytes=running_sum("bytes")
-    )
+    events = all_events(read_table(spark, tables_dir, "progress")).scan(stalled_at=previous("ts")).rows()
     return (
         events.where(f"ts - stalled_at > {interval(threshold_s)}")
         .withColumn("stall_s", seconds_between("stalled_at", "ts"))

@@ -10,7 +10,7 @@ from feedops.operators.estimators import predict_chance, predict_level
 from feedops.operators.groups import Groups, max_before, previous, running_sum
 from feedops.operators.relational import lookup
 from feedops.plans.downloads.events import DOWNLOAD, download_totals
-from feedops.plans.freshness.versions import POLL_ORDER, polls_with_version
+from feedops.plans.freshness.versions import polls_with_version
 from feedops.plans.history.entries import IS_FAMILY, STEP, steps
 from feedops.sources.shared_folder import pin
 from feedops.sources.tables import Tables, read_table
@@ -26,15 +26,16 @@ def new_version_forecast(spark: SparkSession, tables_dir: str, training_end: dat
     the newest version compares with the last pause between versions.
     """
     raw = read_table(spark, tables_dir, "feed_metadata")
-    by_feed = Groups(raw, "feed")
-    compared = by_feed.scan(
-        polls_with_version(by_feed, raw), POLL_ORDER, newest=max_before("version_ts"), last_poll=previous("polled_at")
-    )
-    with_habits = by_feed.scan(
-        compared.where("newest IS NOT NULL").selectExpr("*", "version_ts > newest AS changed"),
-        POLL_ORDER,
-        last_pause=previous("IF(changed, (version_ts - newest + INTERVAL 12 HOURS) DIV INTERVAL 1 DAY, NULL)"),
-        uses_weekends=max_before("changed AND weekday(date(version_ts)) >= 5"),
+    with_habits = (
+        polls_with_version(Groups(raw, "feed"), raw)
+        .scan(newest=max_before("version_ts"), last_poll=previous("polled_at"))
+        .where("newest IS NOT NULL")
+        .add("version_ts > newest AS changed")
+        .scan(
+            last_pause=previous("IF(changed, (version_ts - newest + INTERVAL 12 HOURS) DIV INTERVAL 1 DAY, NULL)"),
+            uses_weekends=max_before("changed AND weekday(date(version_ts)) >= 5"),
+        )
+        .rows()
     )
     cases = (
         with_habits.withColumn("is_training", F.expr("polled_at") < time_literal(training_end))

@@ -7,7 +7,7 @@ from feedops.functions import exprs
 from feedops.functions.times import epoch_micros, floor_time, seconds_between
 from feedops.operators.groups import Groups, max_before, previous, running_min
 from feedops.operators.relational import spread
-from feedops.plans.freshness.versions import POLL_ORDER, parse_commits, parse_polls, polls_with_version
+from feedops.plans.freshness.versions import parse_commits, parse_polls, polls_with_version
 from feedops.sources.tables import read_table
 
 
@@ -85,7 +85,9 @@ def publication_cadence(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = read_table(spark, tables_dir, "feed_metadata")
     by_feed = Groups(raw, "feed")
     versions = (
-        by_feed.scan(polls_with_version(by_feed, raw), POLL_ORDER, highest=max_before("version_ts"))
+        polls_with_version(by_feed, raw)
+        .scan(highest=max_before("version_ts"))
+        .rows()
         .groupBy("feed", "version_ts")
         .agg(*exprs("count_if(version_ts < highest) AS regressions", "max(polled_at) AS last_poll"))
     )

@@ -6,13 +6,11 @@ from pyspark.sql import functions as F
 from feedops.defaults import ZONE
 from feedops.functions.json_values import typed
 from feedops.functions.times import from_epoch_seconds, iso_text, parse_iso, to_local
-from feedops.operators.groups import Groups
+from feedops.operators.groups import Groups, OrderedRows
 from feedops.operators.relational import computed_once, latest, spread
 from feedops.operators.strict_json import with_json
 from feedops.sources.tables import read_table
 
-POLL_ORDER = ("polled_at", "poll_id")
-
 VERSION_FIELD = "rowsUpdatedAt"
 _DOCUMENT_SCHEMA = f"struct<{VERSION_FIELD} variant>"
 _VERSION = f"document.{VERSION_FIELD}"
@@ -37,9 +35,10 @@ def parse_polls(polls: DataFrame) -> DataFrame:
     return judged.drop("http_status", "body", "document", "seconds")
 
 
-def polls_with_version(by_feed: Groups, polls: DataFrame) -> DataFrame:
-    """Each poll that showed a version, once."""
-    return by_feed.distinct(parse_polls(spread(polls)).where("version_ts IS NOT NULL").drop("error"), POLL_ORDER)
+def polls_with_version(by_feed: Groups, polls: DataFrame) -> OrderedRows:
+    """Each poll that showed a version once, in the order of its feed's polls."""
+    shown = parse_polls(spread(polls)).where("version_ts IS NOT NULL").drop("error")
+    return by_feed.in_order(shown, ["polled_at", "poll_id"], drop_copies=True)
 
 
 def parse_commits(commits: DataFrame) -> DataFrame:

@@ -31,9 +31,10 @@ def latest_entries(history: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def steps(history: DataFrame) -> DataFrame:
     """One row per step: `started_at`, the span of its entries, and time, seq, status and details of its end."""
+    # This aggregate sorts, and does so faster when its first key is the one that varies most.
     grouped = (
         history.where("run_id IS NOT NULL")
-        .groupBy(*STEP)
+        .groupBy("run_id", "worker", "update_type")
         .agg(
             *exprs(
                 "min(ts) FILTER (WHERE status = 'updating') AS started_at",

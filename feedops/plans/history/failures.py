@@ -70,11 +70,13 @@ def crash_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
         .groupBy(*RUN)
         .agg(*exprs("min(first_ts) AS started_at", "max(last_ts) AS last_ts", "bool_or(is_open) AS broken"))
     )
-    by_worker, order = Groups(history, "worker"), ["started_at", "run_id"]
-    numbered = by_worker.scan(runs, order, run_no=running_sum("1"), run_count=group_sum("1"))
-    followed = by_worker.scan(numbered, order, recovery=following("IF(broken, NULL, struct(run_no, run_id, last_ts))"))
     return (
-        followed.where("broken")
+        Groups(history, "worker")
+        .in_order(runs, ["started_at", "run_id"])
+        .scan(run_no=running_sum("1"), run_count=group_sum("1"))
+        .scan(recovery=following("IF(broken, NULL, struct(run_no, run_id, last_ts))"))
+        .rows()
+        .where("broken")
         .withColumn("recovery_s", seconds_between("started_at", "recovery.last_ts"))
         .selectExpr(
             *RUN,

@@ -130,8 +130,12 @@ def saved_log_pairing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild refresh attempts without run ids, by pairing each start with the entry that follows it."""
     entries = saved_entries(read_table(spark, tables_dir, "history_files")).where(f"status = 'updating' OR {IS_FINAL}")
     entries = pin(entries.select(*_IDENTITY))
-    by_type, order = Groups(entries, "worker", "update_type"), ["ts", "status <> 'updating'", "status"]
-    followed = by_type.scan(by_type.distinct(entries, order), order, next=following("struct(status, ts)"))
+    followed = (
+        Groups(entries, "worker", "update_type")
+        .in_order(entries, ["ts", "status <> 'updating'", "status"], drop_copies=True)
+        .scan(next=following("struct(status, ts)"))
+        .rows()
+    )
     attempts = followed.where("status = 'updating'").selectExpr(
         "worker",
         "update_type",

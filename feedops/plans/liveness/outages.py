@@ -9,14 +9,15 @@ from feedops.functions.times import epoch_micros, interval, seconds_between
 from feedops.operators.groups import Groups, following, previous
 from feedops.operators.relational import lookup
 from feedops.plans.downloads.events import DOWNLOAD, download_totals
+from feedops.sources.shared_folder import pin
 from feedops.sources.tables import read_table
 
 
 def _beats(heartbeats: DataFrame) -> DataFrame:
     """Each beat as `last_beat`, with the worker's `next_beat`."""
-    by_worker = Groups(heartbeats, "worker")
-    beats = by_worker.distinct(heartbeats.where("ts IS NOT NULL").selectExpr("worker", "ts AS last_beat"), ["last_beat"])
-    return by_worker.scan(beats, ["last_beat"], next_beat=following("last_beat"))
+    beats = heartbeats.where("ts IS NOT NULL").selectExpr("worker", "ts AS last_beat")
+    ordered = Groups(heartbeats, "worker").in_order(beats, ["last_beat"], drop_copies=True)
+    return ordered.scan(next_beat=following("last_beat")).rows()
 
 
 def outages(heartbeats: DataFrame, limit_s: float = SILENCE_LIMIT_S) -> DataFrame:
@@ -38,10 +39,12 @@ def heartbeat_gaps(spark: SparkSession, tables_dir: str, limit_s: float = SILENC
 def watchdog_verdicts(spark: SparkSession, tables_dir: str, limit_s: float = SILENCE_LIMIT_S) -> DataFrame:
     """The checks that call for a restart because the flag is missing or too old, marking the first of each series."""
     heartbeats = read_table(spark, tables_dir, "heartbeats")
-    by_worker = Groups(heartbeats, "worker")
-    checks = by_worker.distinct(heartbeats, ["checked_at"]).selectExpr("*", f"ts IS NULL OR checked_at - ts > {interval(limit_s)} AS restart")
     return (
-        by_worker.scan(checks, ["checked_at"], restart_before=previous("restart"))
+        Groups(heartbeats, "worker")
+        .in_order(heartbeats, ["checked_at"], drop_copies=True)
+        .add(f"ts IS NULL OR checked_at - ts > {interval(limit_s)} AS restart")
+        .scan(restart_before=previous("restart"))
+        .rows()
         .where("restart")
         .withColumn("age_s", seconds_between("ts", "checked_at"))
         .selectExpr(
@@ -77,10 +80,10 @@ def downloads_hit_by_outage(spark: SparkSession, tables_dir: str, limit_s: float
     Both sides are put into time cells as wide as the limit. A worker's outages lie further apart
     than that, so a download meets at most three of them in the join.
     """
-    progress = read_table(spark, tables_dir, "progress")
+    downloads = pin(download_totals(read_table(spark, tables_dir, "progress")))
     # At equal times a finished download sorts first, so a retry starts strictly after the cut.
-    attempts = Groups(progress, "feed", "worker").scan(
-        download_totals(progress),
+    attempts = Groups(downloads, "feed", "worker").scan(
+        downloads,
         ["IF(finished, started_at, last_event_at)", "NOT finished", "run_id"],
         retried_at=following("IF(finished, started_at, NULL)"),
     )

@@ -18,12 +18,8 @@ _STATE = f"struct({', '.join(CARRIER_FIELDS)})"
 
 
 def _with_neighbours(by_feed: Groups, versions: DataFrame) -> DataFrame:
-    return by_feed.scan(
-        by_feed.distinct(versions.select(*SNAPSHOT), ["version_ts"]),
-        ["version_ts"],
-        previous_version_ts=previous("version_ts"),
-        next_version_ts=following("version_ts"),
-    )
+    ordered = by_feed.in_order(versions.select(*SNAPSHOT), ["version_ts"], drop_copies=True)
+    return ordered.scan(previous_version_ts=previous("version_ts"), next_version_ts=following("version_ts")).rows()
 
 
 def _transitions(records: DataFrame) -> DataFrame:
@@ -43,7 +39,7 @@ def _transitions(records: DataFrame) -> DataFrame:
     )
     paired = (
         sides.where("version_ts IS NOT NULL")
-        .groupBy(*SNAPSHOT, "carrier_no")
+        .groupBy("carrier_no", *SNAPSHOT)
         .agg(
             *exprs(
                 "max(previous_version_ts) AS previous_version_ts",

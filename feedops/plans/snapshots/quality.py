@@ -19,8 +19,8 @@ def snapshot_header_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
         .withColumn("fields", split_fields("row"))
         .selectExpr(*SNAPSHOT, f"transform(fields, field -> {unquote('field')}) AS names")
     )
-    by_feed = Groups(snapshots, "feed")
-    compared = by_feed.scan(by_feed.distinct(headers, ["version_ts"]), ["version_ts"], earlier=previous("struct(version_ts, names)"))
+    ordered = Groups(snapshots, "feed").in_order(headers, ["version_ts"], drop_copies=True)
+    compared = ordered.scan(earlier=previous("struct(version_ts, names)")).rows()
     return compared.where("names <> earlier.names").selectExpr(
         *SNAPSHOT,
         "earlier.version_ts AS previous_version_ts",

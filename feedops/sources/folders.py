@@ -2,6 +2,7 @@
 
 Spark's own `binaryFile` source leaves out empty files and names that begin with `_` or `.`, and it
 has no writer. These functions use Arrow's file systems inside tasks: local, HDFS, S3, GCS and Azure.
+Their cost is per file, not per byte, so they state the number of tasks and Spark merges none of them.
 """
 
 import uuid
@@ -13,6 +14,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from feedops.operators.relational import shuffle_partitions
 from feedops.sources.shared_folder import pin
 
 _LISTING = pa.schema(
@@ -58,7 +60,7 @@ def write_files(parts: DataFrame, root: str) -> None:
 
     ordered = (
         parts.selectExpr("feed", "file_name", "part_no", "binary(content) AS content")
-        .repartition(_task_count(parts.sparkSession), "feed", "file_name")
+        .repartition(shuffle_partitions(parts.sparkSession), "feed", "file_name")
         .sortWithinPartitions("feed", "file_name", "part_no")
     )
     ordered.mapInArrow(write, "unused int").write.format("noop").mode("append").save()
@@ -88,7 +90,7 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
             ]
             yield pa.RecordBatch.from_pylist(files, _LISTING)
 
-    feeds = spark.range(1, numPartitions=1).mapInArrow(list_feeds, "feed string").repartition(_task_count(spark), "feed")
+    feeds = spark.range(1, numPartitions=1).mapInArrow(list_feeds, "feed string").repartition(shuffle_partitions(spark), "feed")
     # Pinned, because the optimizer would take a listing that grew out of one row to be small enough to broadcast.
     return pin(feeds.mapInArrow(list_feed_files, from_arrow_schema(_LISTING, prefer_timestamp_ntz=True)))
 
@@ -107,10 +109,5 @@ def read_files(listing: DataFrame, root: str) -> DataFrame:
                     body = None
                 yield batch.slice(place, 1).append_column("body", pa.array([body], pa.binary()))
 
-    dealt = listing.repartition(_task_count(listing.sparkSession), "feed", "file_name")
+    dealt = listing.repartition(shuffle_partitions(listing.sparkSession), "feed", "file_name")
     return dealt.mapInArrow(read, listing.selectExpr("*", "binary(NULL) AS body").schema)
-
-
-def _task_count(spark: SparkSession) -> int:
-    """The cost here is per file, not per byte, so Spark must not merge tasks for their small size."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -9,16 +9,15 @@ from feedops.functions.times import floor_time
 from feedops.functions.transfers import amount_text, speed
 from feedops.operators.groups import Groups
 from feedops.operators.relational import lookup
-from feedops.operators.throttle import throttle
 from feedops.plans.downloads.events import (
     DOWNLOAD,
     EVENT_ORDER,
-    distinct_events,
     download_spans,
     download_totals,
     last_samples,
+    ordered_events,
     running_downloads,
-    running_totals,
+    samples,
     seq_blocks,
     slots,
     with_rates,
@@ -97,16 +96,13 @@ class ProgressSamples(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         carried = self._carried.read()
         fresh = lookup(batch, carried, DOWNLOAD).where("(struct(ts, seq) <= last_event) IS NOT TRUE")
-        by_download = Groups(batch, *DOWNLOAD)
-        events = distinct_events(by_download, fresh, "first_at", "reported_at", "bytes_before")
-        chunks = running_totals(by_download, events).selectExpr(
+        events = ordered_events(Groups(batch, *DOWNLOAD), fresh.drop("worker", "last_event"))
+        reported = samples(events, self._interval_s, "coalesce(reported_at, first_at, started_at)").selectExpr(
             *DOWNLOAD,
             *EVENT_ORDER,
             "total_bytes + coalesce(bytes_before, 0) AS total_bytes",
             "coalesce(first_at, started_at) AS started_at",
-            "coalesce(reported_at, first_at, started_at) AS quiet_since",
         )
-        reported = throttle(by_download, chunks, EVENT_ORDER, "quiet_since", self._interval_s)
         self.samples.write(with_rates(reported), batch_id=batch_id)
 
         last_reports = self.samples.last_written().groupBy(*DOWNLOAD).agg(F.expr("max(ts) AS reported_now"))

@@ -48,8 +48,11 @@ class Liveness(StreamJob):
         return self.lives.read().where("dead_at IS NOT NULL").selectExpr("worker", "last_beat", "dead_at")
 
     def _join_up(self, by_worker: Groups, pieces: DataFrame) -> DataFrame:
-        reached = by_worker.scan(pieces, ["first_beat"], reach=max_before("last_beat"))
-        numbered = by_worker.scan(reached, ["first_beat"], series=running_sum(f"int((first_beat - reach > {self._limit}) IS TRUE)"))
-        return numbered.groupBy("worker", "series").agg(
-            *exprs("min(first_beat) AS first_beat", "max(last_beat) AS last_beat", "sum(beats) AS beats")
+        return (
+            by_worker.in_order(pieces, ["first_beat"])
+            .scan(reach=max_before("last_beat"))
+            .scan(series=running_sum(f"int((first_beat - reach > {self._limit}) IS TRUE)"))
+            .rows()
+            .groupBy("worker", "series")
+            .agg(*exprs("min(first_beat) AS first_beat", "max(last_beat) AS last_beat", "sum(beats) AS beats"))
         )

@@ -94,8 +94,12 @@ def _open_steps(by_worker: Groups, steps: DataFrame) -> DataFrame:
     is the first handover from there on: the first instant not held by the same single run as the one before.
     """
     instants = steps.groupBy("worker", "started_at").agg(*exprs("IF(min(run_id) = max(run_id), min(run_id), NULL) AS only_run"))
-    linked = by_worker.scan(instants, ["started_at"], next=following("struct(started_at, only_run)"))
-    handovers = by_worker.scan(linked, ["started_at"], handover=following("IF(only_run = next.only_run, NULL, next.started_at)"))
+    handovers = (
+        by_worker.in_order(instants, ["started_at"])
+        .scan(next=following("struct(started_at, only_run)"))
+        .scan(handover=following("IF(only_run = next.only_run, NULL, next.started_at)"))
+        .rows()
+    )
     superseded = lookup(steps.where("NOT ended"), handovers, ["worker", "started_at"]).selectExpr(
         *STEP, "started_at", "IF(next.only_run = run_id, handover, next.started_at) AS superseded_at"
     )

@@ -55,10 +55,8 @@ def test_scans_match_a_loop(spark):
             extremes = (min(so_far, default=None), max(before, default=None))
             expected.append((key, place, value, *neighbours, *extremes, sum(so_far), sum(whole) if whole else None))
     rows = series_frame(spark)
-    by_key = Groups(rows, "key")
-    scanned = by_key.scan(
-        by_key.distinct(rows.union(rows), ["place"]),
-        ["place"],
+    ordered = Groups(rows, "key").in_order(rows.union(rows), ["place"], drop_copies=True)
+    scanned = ordered.scan(
         earlier=groups.previous("value"),
         later=groups.following("value"),
         lowest=groups.running_min("value"),
@@ -66,7 +64,7 @@ def test_scans_match_a_loop(spark):
         so_far=groups.running_sum("coalesce(value, 0)"),
         total=groups.group_sum("value"),
     )
-    assert_rows(scanned, expected)
+    assert_rows(scanned.rows(), expected)
 
 
 @pytest.mark.usefixtures("either_route")
@@ -82,10 +80,12 @@ def test_median_is_exact(spark):
 def test_a_key_with_a_third_of_the_rows_is_cut_into_even_slices(spark, settings):
     settings(groups.HOT_KEY_ROWS_SETTING, 3000)
     rows = spark.range(30_000).selectExpr("id", "IF(id % 3 = 0, -1, id DIV 20) AS key")
-    ordinary, hot = Groups(rows, "key").split(rows, ["id"])
-    sizes = [row["count"] for row in hot.groupBy(SLICE).count().collect()]
-    assert (ordinary.count(), sum(sizes)) == (20_000, 10_000)
+    ordered = Groups(rows, "key").in_order(rows, ["id"])
+    sizes = [row["count"] for row in ordered.hot.as_stored.groupBy(SLICE).count().collect()]
+    assert (ordered.ordinary.count(), sum(sizes)) == (20_000, 10_000)
     assert max(sizes) < 2500
+    scanned = ordered.scan(place=groups.running_sum("1")).rows().withColumn("task", F.spark_partition_id())
+    assert len({row.task for row in scanned.collect() if row.key == -1}) >= 4
 
 
 @pytest.mark.usefixtures("either_route")
@@ -102,7 +102,7 @@ def test_throttle_matches_a_loop(spark):
                 expected.append(rows[-1])
                 last = ts
     events = spark.createDataFrame(rng.sample(rows, len(rows)), "key string, ts timestamp_ntz, seq int, since timestamp_ntz")
-    assert_rows(throttle(Groups(events, "key"), events, ["ts", "seq"], "since", 0.5), expected)
+    assert_rows(throttle(Groups(events, "key").in_order(events, ["ts", "seq"]), "since", 0.5), expected)
 
 
 @pytest.mark.usefixtures("as_if_large")
