@@ -13,6 +13,7 @@ from feedops import plans
 from feedops.functions.times import utc_now
 from feedops.session import build_session
 from feedops.sources.landing import ingest_landing
+from feedops.sources.stored import obsolete_folders
 from feedops.sources.tables import Tables, read_stream
 from feedops.streaming.alarm import SilenceAlarm
 from feedops.streaming.archives import ArchiveExtraction
@@ -83,7 +84,7 @@ def _parser() -> argparse.ArgumentParser:
 
     follow = commands.add_parser("follow", help="start or resume a streaming job")
     follow.add_argument("name", choices=STREAMS)
-    follow.add_argument("tables_dir", help="folder of the input tables; those followed are folders that files arrive in")
+    follow.add_argument("tables_dir", help="folder of the input tables; a followed one is a folder of files")
     follow.add_argument("store", help="folder for the job's checkpoint and tables")
     follow.add_argument("--catch-up", action="store_true", help="work off what has arrived, then stop")
     follow.set_defaults(command=_follow)
@@ -92,10 +93,16 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("root", help="the landing folder")
     ingest.add_argument("tables_dir", help="new folder for the tables")
     ingest.set_defaults(command=ingest_landing)
+
+    obsolete = commands.add_parser("obsolete", help="print the folders of a stored table that may be deleted")
+    obsolete.add_argument("path", help="folder of one stored table, such as <mirror>/snapshots")
+    obsolete.set_defaults(command=_print_obsolete)
     return parser
 
 
-def _run(spark: SparkSession, job: Callable[..., DataFrame], tables_dir: str, output: str | None, **options: object) -> None:
+def _run(
+    spark: SparkSession, job: Callable[..., DataFrame], tables_dir: str, output: str | None, **options: object
+) -> None:
     result = job(spark, tables_dir, **options)
     if output:
         result.write.parquet(output)
@@ -103,6 +110,11 @@ def _run(spark: SparkSession, job: Callable[..., DataFrame], tables_dir: str, ou
         result.show(truncate=False)
 
 
+def _print_obsolete(spark: SparkSession, path: str) -> None:
+    for folder in obsolete_folders(spark, path):
+        print(folder)
+
+
 def _follow(spark: SparkSession, name: str, tables_dir: str, store: str, catch_up: bool) -> None:
     job_class, followed = STREAMS[name]
     if job_class is SilenceAlarm and catch_up:

@@ -140,9 +140,10 @@ class OrderedRows:
             summaries.append(f"{scan.summary.format(value=scan.value, position=position)} AS {name}")
             carries.append(f"{across} AS _carried_{name}")
             results.append(f"{merged} AS {name}")
-        carried = hot.as_stored.groupBy(*slice_keys).agg(*exprs(*summaries)).selectExpr(*slice_keys, *carries)
+        summarised = hot.as_stored.groupBy(*slice_keys).agg(*exprs(*summaries))
         # At most one row for each slice and each hot key, whatever the size of the data.
-        return hot.transform(lambda rows: rows.join(F.broadcast(carried), slice_keys).selectExpr(*rows.columns, *results))
+        carried = F.broadcast(summarised.selectExpr(*slice_keys, *carries))
+        return hot.transform(lambda rows: rows.join(carried, slice_keys).selectExpr(*rows.columns, *results))
 
 
 class Groups:
@@ -185,8 +186,9 @@ class Groups:
 
     def _slice(self, hot: DataFrame, order: Sequence[str]) -> Slices:
         count = _SLICES_PER_PARTITION * shuffle_partitions(hot.sparkSession)
+        ranges = hot.repartitionByRange(count, *exprs(*self.keys, *order))
         # The borders of ranges are drawn at random, so the numbers must be fixed before they are used twice.
-        numbered = pin(hot.repartitionByRange(count, *exprs(*self.keys, *order)).withColumn(SLICE, F.spark_partition_id()))
+        numbered = pin(ranges.withColumn(SLICE, F.spark_partition_id()))
         return Slices(numbered, numbered.repartition(count, *self.keys, SLICE))
 
 

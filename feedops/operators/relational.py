@@ -26,11 +26,11 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
 
     Spark broadcasts the table if it measures it to be small. Otherwise adaptive execution splits hot
     partitions, but only where no neighbouring aggregate shares the join's partitioning. Joining on
-    the hash of the key as well as on the key makes sure that none does.
+    the hash of the key as well as on the key makes sure that none does. Both sides must therefore
+    give the key columns the same types.
     """
-    key_hash = F.xxhash64(*on)
-    joined = rows.withColumn("_key_hash", key_hash).join(table.withColumn("_key_hash", key_hash), [*on, "_key_hash"], how)
-    return joined.drop("_key_hash")
+    left, right = (side.withColumn("_key_hash", F.xxhash64(*on)) for side in (rows, table))
+    return left.join(right, [*on, "_key_hash"], how).drop("_key_hash")
 
 
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:

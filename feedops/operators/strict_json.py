@@ -14,8 +14,7 @@ def with_json(rows: DataFrame, name: str, text: str, schema: str) -> DataFrame:
     """
     seal = f"xxhash64({text})"
     envelope = f"""'{{"_values": [' || {text} || '], "_seal": ' || {seal} || '}}'"""
-    opened = rows.selectExpr(
-        "*", f"inline_outer(array(from_json({envelope}, '_values array<{schema}>, _seal bigint, _fault string', {_STRICT})))"
-    )
+    envelope_schema = f"_values array<{schema}>, _seal bigint, _fault string"
+    opened = rows.selectExpr("*", f"inline_outer(array(from_json({envelope}, '{envelope_schema}', {_STRICT})))")
     value = F.expr(f"IF(_fault IS NULL AND size(_values) = 1 AND _seal = {seal}, _values[0], NULL)")
     return opened.withColumn(name, value).drop("_values", "_seal", "_fault")

@@ -29,7 +29,8 @@ def throttle(ordered: OrderedRows, since: str, interval_s: float) -> DataFrame:
     if gap <= 0:
         raise ValueError("the interval must be at least one microsecond")
     keys, order = ordered.keys, ordered.order
-    timed = ordered.transform(lambda rows: rows.withColumns({"_at": epoch_micros(order[0]), "_since": epoch_micros(since)}))
+    micros = {"_at": epoch_micros(order[0]), "_since": epoch_micros(since)}
+    timed = ordered.transform(lambda rows: rows.withColumns(micros))
     kept = _walk(timed.ordinary, keys, order, gap)
     if timed.hot:
         slice_keys = [*keys, SLICE]

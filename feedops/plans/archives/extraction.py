@@ -17,7 +17,7 @@ class ExtractedMembers:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         schema = f"feed string, file_name string, target_name string, period date, {BLOCK_SCHEMA}"
-        self._table = StoredTable(spark, path, schema, key=["feed"])
+        self._table = StoredTable(spark, path, schema, key=["feed"], compact_every=8)
 
     def replace(self, landed: DataFrame, feeds: DataFrame) -> None:
         """Extract the archives. Whatever their feeds and the given `feeds` had before is gone in the same step."""
@@ -30,11 +30,14 @@ class ExtractedMembers:
     def outcomes(self) -> DataFrame:
         """One row per archive. No content is read for it."""
         first_blocks = self._table.read().where("first_line_no = 1")
-        return first_blocks.selectExpr(*ARCHIVE, "target_name", "outcome", "member_name", "member_bytes", "member_sha256")
+        return first_blocks.selectExpr(
+            *ARCHIVE, "target_name", "outcome", "member_name", "member_bytes", "member_sha256"
+        )
 
 
 def line_table(spark: SparkSession, store: str) -> StoredTable:
-    schema = "feed string, file_name string, line_no bigint, family string, period date, target_name string, line string"
+    archive = "family string, period date, target_name string"
+    schema = f"feed string, file_name string, line_no bigint, {archive}, line string"
     return StoredTable(spark, store, schema, key=["family", "period"], partition_by=["family", "period"])
 
 

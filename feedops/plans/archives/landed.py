@@ -54,6 +54,6 @@ def reports(blocks: DataFrame) -> DataFrame:
     return parse_records(lines.where("line_no > 1 AND line <> ''"), "line", REPORT)
 
 
-def valid_reports(landed: DataFrame) -> DataFrame:
-    valid = reports(extracted_blocks(landed)).where("problem IS NULL")
+def valid_reports(blocks: DataFrame) -> DataFrame:
+    valid = reports(blocks).where("problem IS NULL")
     return valid.selectExpr(*ARCHIVE, "period", "line_no", *REPORT.names)

@@ -19,6 +19,13 @@ from feedops.sources.stored import StoredTable
 from feedops.sources.tables import Tables
 
 _REPORT_KEY = ("feed", "report_no")
+_BAD_LINE = "IF(problem IS NULL, NULL, line) AS bad_line"
+
+# Beside its fields, a merged report keeps the place of the line that they came from.
+_MERGED_SCHEMA = (
+    f"feed string, {REPORT.schema}, file_name string, period date, line_no bigint, first_period date, statements bigint"
+)
+_LEDGER_SCHEMA = "merge_no bigint, feed string, file_name string"
 
 
 class NewestReports:
@@ -32,10 +39,13 @@ class NewestReports:
     def load(self, landed: DataFrame) -> None:
         """Replace the rows of every feed for which one of the archives yields its member."""
         # Spark drops the blocks of older archives in every task before it shuffles.
-        ranked = extracted_blocks(landed).selectExpr("*", f"rank() OVER (PARTITION BY feed ORDER BY {NEWEST_FIRST}) AS age")
-        with cached(ranked.where("age = 1")) as newest, cached(reports(newest)) as judged:
-            self.valid.write(judged.where("problem IS NULL"), clear=newest)
-            self.quarantine.write(judged.where("problem IS NOT NULL").withColumnRenamed("line", "bad_line"), clear=newest)
+        age = f"rank() OVER (PARTITION BY feed ORDER BY {NEWEST_FIRST}) AS age"
+        with (
+            cached(extracted_blocks(landed).selectExpr("*", age).where("age = 1")) as newest,
+            cached(reports(newest).selectExpr(*ARCHIVE, "line_no", *REPORT.names, _BAD_LINE)) as judged,
+        ):
+            self.valid.write(judged.where("bad_line IS NULL"), clear=newest)
+            self.quarantine.write(judged.where("bad_line IS NOT NULL"), clear=newest)
 
 
 def as_statements(valid: DataFrame) -> DataFrame:
@@ -64,23 +74,22 @@ class MergedReports:
     """
 
     def __init__(self, spark: SparkSession, store: str) -> None:
-        schema = f"feed string, {REPORT.schema}, file_name string, period date, line_no bigint, first_period date, statements bigint"
-        self._reports = StoredTable(spark, f"{store}/reports", schema, key=_REPORT_KEY, compact_every=32)
-        self._ledger = StoredTable(spark, f"{store}/ledger", "merge_no bigint, feed string, file_name string", key=["merge_no"])
+        self._reports = StoredTable(spark, f"{store}/reports", _MERGED_SCHEMA, key=_REPORT_KEY, compact_every=32)
+        self._ledger = StoredTable(spark, f"{store}/ledger", _LEDGER_SCHEMA, key=["merge_no"], compact_every=32)
 
     def upsert(self, landed: DataFrame) -> None:
         """Merge the archives that have a month. Those merged before are skipped without being opened."""
         merge_no = self._reports.version() + 1
         applied = self._ledger.read().where(f"merge_no < {merge_no}")
         new = landed.where("period IS NOT NULL").join(applied, list(ARCHIVE), "left_anti")
-        with cached(as_statements(valid_reports(new))) as arrived:
-            files = arrived.selectExpr(f"{merge_no}L AS merge_no", *ARCHIVE).distinct()
+        with cached(extracted_blocks(new)) as blocks:
+            files = blocks.where("first_line_no = 1").selectExpr(f"{merge_no}L AS merge_no", *ARCHIVE)
             self._ledger.write(files, clear=landed.sparkSession.sql(f"SELECT {merge_no}L AS merge_no"))
-            stored = self._reports.read().join(arrived.select(*_REPORT_KEY).distinct(), list(_REPORT_KEY), "left_semi")
-            self._reports.write(merge_statements(arrived.unionByName(stored)))
+            self._reports.upsert(as_statements(valid_reports(blocks)), merge_statements)
 
     def read(self) -> DataFrame:
-        return self._reports.read().selectExpr("feed", *REPORT.names, "first_period", "period AS last_period", "statements")
+        stored = self._reports.read()
+        return stored.selectExpr("feed", *REPORT.names, "first_period", "period AS last_period", "statements")
 
 
 def monthly_reports_load(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from feedops.functions import exprs
 from feedops.operators.groups import Groups, group_sum
 from feedops.operators.relational import latest
-from feedops.plans.archives.landed import landed_archives, valid_reports
+from feedops.plans.archives.landed import extracted_blocks, landed_archives, valid_reports
 from feedops.plans.archives.monthly_reports import as_statements, merge_statements
 from feedops.plans.snapshots.records import current, valid_records
 from feedops.sources.shared_folder import pin
@@ -16,15 +16,15 @@ from feedops.sources.tables import Tables
 _SKETCH_BITS = 14
 
 
-def _reports_with_month(tables: Tables) -> DataFrame:
-    return valid_reports(landed_archives(tables["archives"], tables["feeds"]).where("period IS NOT NULL"))
+def _landed_reports(tables: Tables) -> DataFrame:
+    return valid_reports(extracted_blocks(landed_archives(tables["archives"], tables["feeds"])))
 
 
 def unknown_carriers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Carriers that monthly reports name but no feed's current snapshot holds. A restated report counts once."""
     tables = Tables(spark, tables_dir)
     named = (
-        valid_reports(landed_archives(tables["archives"], tables["feeds"]))
+        _landed_reports(tables)
         .where("carrier_no IS NOT NULL")
         .groupBy("carrier_no", "feed")
         .agg(*exprs("count(DISTINCT report_no) AS reports", "max(event_date) AS last_event_date"))
@@ -36,11 +36,11 @@ def unknown_carriers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_carriers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many different carriers the reports name in each month and up to it, from one HyperLogLog sketch per month."""
+    """How many different carriers the reports name in each month and up to it, from HyperLogLog sketches."""
     tables = Tables(spark, tables_dir)
     months = (
-        _reports_with_month(tables)
-        .where("carrier_no IS NOT NULL")
+        _landed_reports(tables)
+        .where("period IS NOT NULL AND carrier_no IS NOT NULL")
         .groupBy("period")
         .agg(*exprs("count(*) AS report_lines", f"hll_sketch_agg(carrier_no, {_SKETCH_BITS}) AS sketch"))
     )
@@ -65,7 +65,7 @@ def downstream_carrier_analysis(
     tables = Tables(spark, tables_dir)
     registered = latest(valid_records(current(tables["csv_snapshots"])), ["carrier_no"], "version_ts, feed, record_no")
     reported = (
-        merge_statements(as_statements(_reports_with_month(tables)))
+        merge_statements(as_statements(_landed_reports(tables).where("period IS NOT NULL")))
         .groupBy("carrier_no")
         .agg(*exprs("count(*) AS reports", "sum(points) AS points", "max(event_date) AS last_event_date"))
     )

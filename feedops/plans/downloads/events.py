@@ -1,13 +1,13 @@
-"""From raw download events to running totals, throttled samples and whole downloads.
+"""From raw download events to running totals, throttled samples and the downloads that are running now.
 
 Events may be repeated, late or lost. A download starts with its first event, whatever the kind.
 """
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame
 
 from feedops.defaults import SAMPLE_INTERVAL_S
 from feedops.functions import exprs
-from feedops.functions.times import epoch_micros, seconds_between
+from feedops.functions.times import seconds_between
 from feedops.functions.transfers import megabytes, speed
 from feedops.operators.groups import Groups, OrderedRows, running_min, running_sum
 from feedops.operators.relational import latest, lookup
@@ -20,8 +20,6 @@ EVENT_ORDER = ("ts", "seq")
 # Only chunks carry bytes.
 BYTES = "IF(kind = 'chunk', coalesce(chunk_bytes, 0), 0) AS bytes"
 
-_SLOTS = 16
-
 
 def ordered_events(by_download: Groups, progress: DataFrame) -> OrderedRows:
     """Each event once, with its `bytes`, its download's `started_at` and the `total_bytes` up to and including it."""
@@ -57,59 +55,9 @@ def download_spans(progress: DataFrame) -> DataFrame:
     )
 
 
-def seq_blocks(progress: DataFrame, *by: str) -> GroupedData:
-    """Group events by download, the columns `by` and blocks of consecutive seq values, each seq in its own slot.
-
-    Copies of an event fall into the same slot. Sums over `slots` thus count every chunk once, although
-    each task aggregates its own rows before the shuffle, and no download is too long for a group.
-    """
-    slotted = progress.selectExpr("*", BYTES, f"pmod(seq, {_SLOTS}) AS slot")
-    return slotted.selectExpr("*", "IF(kind = 'chunk', slot, NULL) AS chunk_slot").groupBy(*exprs(*DOWNLOAD, *by, "seq - slot AS block"))
-
-
-def slots(value: str) -> list[str]:
-    """SQL aggregates that give the value of each chunk of a block; null where the block has no such chunk."""
-    return [f"min(IF(chunk_slot = {slot}, {value}, NULL))" for slot in range(_SLOTS)]
-
-
-def block_totals() -> list[Column]:
-    """The number of `chunks` in a block and their `bytes`."""
-    return exprs(
-        " + ".join(f"int({size} IS NOT NULL)" for size in slots("bytes")) + " AS chunks",
-        " + ".join(f"coalesce({size}, 0)" for size in slots("bytes")) + " AS bytes",
-    )
-
-
-def download_totals(progress: DataFrame) -> DataFrame:
-    """One row per download, with its worker, span, size and average speed."""
-    blocks = seq_blocks(progress.withColumn("micros", epoch_micros("ts")), "worker").agg(
-        *block_totals(),
-        *exprs(
-            "min(ts) AS first_ts",
-            "max(ts) AS last_ts",
-            f"pmod(min(micros * {_SLOTS} + slot), {_SLOTS}) AS first_slot",
-            f"pmod(max(micros * {_SLOTS} + slot), {_SLOTS}) AS last_slot",
-            "bool_or(kind = 'finish') AS finished",
-        ),
-    )
-    totals = blocks.groupBy(*DOWNLOAD).agg(
-        *exprs(
-            "min_by(worker, struct(first_ts, block + first_slot)) AS worker",
-            "min(first_ts) AS started_at",
-            "max(last_ts) AS last_event_at",
-            "max_by(block + last_slot, struct(last_ts, block + last_slot)) AS last_seq",
-            "sum(chunks) AS chunks",
-            "sum(bytes) AS total_bytes",
-            "bool_or(finished) AS finished",
-        )
-    )
-    timed = totals.withColumn("duration_s", seconds_between("started_at", "last_event_at"))
-    return timed.withColumn("mb_per_s", speed("total_bytes", "duration_s"))
-
-
 def running_downloads(spans: DataFrame) -> DataFrame:
     """Each feed's download with the latest start, unless that one has finished."""
-    return latest(spans.selectExpr(*DOWNLOAD, "started_at", "finished"), ["feed"], "started_at, run_id").where("NOT finished")
+    return latest(spans.drop("last_event_at"), ["feed"], "started_at, run_id").where("NOT finished")
 
 
 def last_samples(progress: DataFrame, downloads: DataFrame, interval_s: float) -> DataFrame:

@@ -6,7 +6,8 @@ from feedops.defaults import SAMPLE_INTERVAL_S
 from feedops.functions.times import interval, seconds_between
 from feedops.operators.groups import Groups, previous
 from feedops.operators.relational import lookup
-from feedops.plans.downloads.events import DOWNLOAD, all_events, chunk_rates, download_totals, samples, with_rates
+from feedops.plans.downloads.events import DOWNLOAD, all_events, chunk_rates, samples, with_rates
+from feedops.plans.downloads.totals import download_totals
 from feedops.plans.history.entries import RUN, steps
 from feedops.sources.shared_folder import pin
 from feedops.sources.tables import Tables, read_table
@@ -61,11 +62,14 @@ def download_stalls(spark: SparkSession, tables_dir: str, threshold_s: float = 6
     )
 
 
-def slow_downloads(spark: SparkSession, tables_dir: str, min_peers: int = 5, share_of_median: float = 0.25) -> DataFrame:
+def slow_downloads(
+    spark: SparkSession, tables_dir: str, min_peers: int = 5, share_of_median: float = 0.25
+) -> DataFrame:
     """Finished downloads far below the exact median speed of their worker and family."""
     tables = Tables(spark, tables_dir)
     finished = download_totals(tables["progress"]).where("finished AND total_bytes > 0")
-    speeds = pin(lookup(finished, tables["feeds"], ["feed"], "inner").selectExpr(*DOWNLOAD, "worker", "family", "mb_per_s"))
+    catalogued = lookup(finished, tables["feeds"], ["feed"], "inner")
+    speeds = pin(catalogued.selectExpr(*DOWNLOAD, "worker", "family", "mb_per_s"))
     return (
         Groups(speeds, "worker", "family")
         .with_median(speeds, "mb_per_s")

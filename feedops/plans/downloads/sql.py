@@ -86,7 +86,8 @@ FROM transfer_events WHERE stall_s > 60
 
 SLOW_DOWNLOADS = f"""
 WITH {EVENTS}
-SELECT feed, run_id, worker, family, mb_per_s, median(mb_per_s) OVER alike AS median_mb_per_s, count(*) OVER alike AS peers
+SELECT feed, run_id, worker, family, mb_per_s,
+    median(mb_per_s) OVER alike AS median_mb_per_s, count(*) OVER alike AS peers
 FROM downloads JOIN feeds USING (feed) WHERE finished AND total_bytes > 0
 WINDOW alike AS (PARTITION BY worker, family)
 QUALIFY peers >= 5 AND mb_per_s < median_mb_per_s / 4
@@ -95,7 +96,8 @@ QUALIFY peers >= 5 AND mb_per_s < median_mb_per_s / 4
 DOWNLOAD_CONCURRENCY = f"""
 WITH {EVENTS},
 hours AS (
-    SELECT started_at, last_event_at, unnest(range(date_trunc('hour', started_at), last_event_at, INTERVAL 1 HOUR)) AS hour_start
+    SELECT started_at, last_event_at,
+        unnest(range(date_trunc('hour', started_at), last_event_at, INTERVAL 1 HOUR)) AS hour_start
     FROM downloads WHERE duration_s > 0
 ),
 instants AS (

@@ -1,0 +1,64 @@
+"""Sums over the events of downloads that count each event once, without shuffling the events.
+
+Events are grouped into blocks of consecutive seq values, and each seq has its own slot in its block.
+Copies of an event fall into the same slot, so every task can aggregate its rows before the shuffle,
+and no download is ever too long for one group.
+"""
+
+from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import functions as F
+
+from feedops.functions import exprs
+from feedops.functions.times import epoch_micros, seconds_between
+from feedops.functions.transfers import speed
+from feedops.plans.downloads.events import BYTES, DOWNLOAD
+
+_SLOTS = 16
+
+
+def seq_blocks(progress: DataFrame, *by: str) -> GroupedData:
+    """Group events by download, by the columns `by` and by `block`."""
+    slotted = progress.selectExpr("*", BYTES, f"pmod(seq, {_SLOTS}) AS slot")
+    chunks_marked = slotted.withColumn("chunk_slot", F.expr("IF(kind = 'chunk', slot, NULL)"))
+    return chunks_marked.groupBy(*exprs(*DOWNLOAD, *by, "seq - slot AS block"))
+
+
+def per_chunk(value: str) -> list[str]:
+    """One SQL aggregate for each slot of a block: the least value of its chunk, or null if it holds none."""
+    return [f"min(IF(chunk_slot = {slot}, {value}, NULL))" for slot in range(_SLOTS)]
+
+
+def block_totals(counts: list[str] | None = None) -> list[Column]:
+    """The number of `chunks` in a block and their `bytes`; with `counts`, of the slots whose condition holds."""
+    sizes = per_chunk("bytes")
+    counts = counts or [f"{size} IS NOT NULL" for size in sizes]
+    chunks = " + ".join(f"int({count})" for count in counts)
+    total = " + ".join(f"IF({count}, {size}, 0)" for count, size in zip(counts, sizes, strict=True))
+    return exprs(f"{chunks} AS chunks", f"{total} AS bytes")
+
+
+def download_totals(progress: DataFrame) -> DataFrame:
+    """One row per download, with its worker, span, size and average speed."""
+    blocks = seq_blocks(progress.withColumn("micros", epoch_micros("ts")), "worker").agg(
+        *block_totals(),
+        *exprs(
+            "min(ts) AS first_ts",
+            "max(ts) AS last_ts",
+            f"pmod(min(micros * {_SLOTS} + slot), {_SLOTS}) AS first_slot",
+            f"pmod(max(micros * {_SLOTS} + slot), {_SLOTS}) AS last_slot",
+            "bool_or(kind = 'finish') AS finished",
+        ),
+    )
+    totals = blocks.groupBy(*DOWNLOAD).agg(
+        *exprs(
+            "min_by(worker, struct(first_ts, block + first_slot)) AS worker",
+            "min(first_ts) AS started_at",
+            "max(last_ts) AS last_event_at",
+            "max_by(block + last_slot, struct(last_ts, block + last_slot)) AS last_seq",
+            "sum(chunks) AS chunks",
+            "sum(bytes) AS total_bytes",
+            "bool_or(finished) AS finished",
+        )
+    )
+    timed = totals.withColumn("duration_s", seconds_between("started_at", "last_event_at"))
+    return timed.withColumn("mb_per_s", speed("total_bytes", "duration_s"))

@@ -8,7 +8,8 @@ from feedops.functions.times import floor_time
 from feedops.functions.transfers import url_host
 from feedops.operators.groups import Groups, group_sum, running_sum
 from feedops.operators.relational import lookup
-from feedops.plans.downloads.events import DOWNLOAD, block_totals, chunk_rates, download_spans, seq_blocks
+from feedops.plans.downloads.events import DOWNLOAD, chunk_rates, download_spans
+from feedops.plans.downloads.totals import block_totals, seq_blocks
 from feedops.sources.shared_folder import pin
 from feedops.sources.tables import Tables, read_table
 
@@ -41,7 +42,11 @@ def download_concurrency(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     levels = Groups(changes, "hour_start").scan(changes, ["instant"], running=running_sum("change"))
     return levels.groupBy("hour_start").agg(
-        *exprs("sum(begun) AS downloads", "max(running) AS peak", "min_by(instant, struct(-running, instant)) AS peak_at")
+        *exprs(
+            "sum(begun) AS downloads",
+            "max(running) AS peak",
+            "min_by(instant, struct(-running, instant)) AS peak_at",
+        )
     )
 
 
@@ -69,10 +74,11 @@ def host_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_speed_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Median, 90th and 99th percentile of the speed at every chunk, per family and UTC day, from sketches."""
     tables = Tables(spark, tables_dir)
+    quantiles = f"approx_percentile(mb_per_s, array(0.5, 0.9, 0.99), {_QUANTILE_ACCURACY})"
     sketched = (
         lookup(chunk_rates(tables["progress"]), tables["feeds"], ["feed"])
         .groupBy(*exprs("coalesce(family, 'unknown') AS family", "date(ts) AS utc_date"))
-        .agg(*exprs("count(*) AS chunks", f"approx_percentile(mb_per_s, array(0.5, 0.9, 0.99), {_QUANTILE_ACCURACY}) AS q"))
+        .agg(*exprs("count(*) AS chunks", f"{quantiles} AS q"))
     )
     return sketched.selectExpr("family", "utc_date", "chunks", "q[0] AS p50", "q[1] AS p90", "q[2] AS p99")
 

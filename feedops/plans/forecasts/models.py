@@ -9,7 +9,8 @@ from feedops.functions.times import time_literal
 from feedops.operators.estimators import predict_chance, predict_level
 from feedops.operators.groups import Groups, max_before, previous, running_sum
 from feedops.operators.relational import lookup
-from feedops.plans.downloads.events import DOWNLOAD, download_totals
+from feedops.plans.downloads.events import DOWNLOAD
+from feedops.plans.downloads.totals import download_totals
 from feedops.plans.freshness.versions import polls_with_version
 from feedops.plans.history.entries import IS_FAMILY, STEP, steps
 from feedops.sources.shared_folder import pin
@@ -78,7 +79,9 @@ def download_time_model(spark: SparkSession, tables_dir: str, training_end: date
         )
     )
     predicted = predict_level(cases, "log_pace", [["family"], ["worker"], ["size_class"]])
-    return predicted.selectExpr(*DOWNLOAD, "total_bytes", "actual_s", "coalesce(total_bytes * exp(estimate), 1) AS predicted_s")
+    return predicted.selectExpr(
+        *DOWNLOAD, "total_bytes", "actual_s", "coalesce(total_bytes * exp(estimate), 1) AS predicted_s"
+    )
 
 
 def step_failure_risk(spark: SparkSession, tables_dir: str, training_end: datetime = TRAINING_END) -> DataFrame:
@@ -104,8 +107,12 @@ def step_failure_risk(spark: SparkSession, tables_dir: str, training_end: dateti
     moments = Groups(history, "worker").scan(
         moments, order, known=running_sum("int(is_known)"), failures=running_sum("int(is_known AND failed)")
     )
-    moments = Groups(history, "worker", "update_type").scan(moments, order, failed_last=previous("IF(is_known, failed, NULL)"))
+    moments = Groups(history, "worker", "update_type").scan(
+        moments, order, failed_last=previous("IF(is_known, failed, NULL)")
+    )
+    # Four classes of workers, by eighths of their failed share; five imagined good steps temper a short record.
     cases = moments.where("NOT is_known").selectExpr(
         *STEP, "failed", "is_training", "failed_last", "least(8 * failures DIV (known + 5), 3) AS proneness"
     )
-    return predict_chance(cases, "failed", ["failed_last", "proneness"], prior_cases=20).selectExpr(*STEP, "failed", "chance AS risk")
+    predicted = predict_chance(cases, "failed", ["failed_last", "proneness"], prior_cases=20)
+    return predicted.selectExpr(*STEP, "failed", "chance AS risk")

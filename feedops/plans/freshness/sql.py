@@ -75,7 +75,8 @@ compared AS (
     WHERE feeds.family <> 'socrata'
 ),
 checks AS (
-    SELECT *, CASE WHEN NOT suffix(reason, 'error') THEN reason IN ('no_local', 'stale') END AS update_needed FROM compared
+    SELECT *, CASE WHEN NOT suffix(reason, 'error') THEN reason IN ('no_local', 'stale') END AS update_needed
+    FROM compared
 )"""
 
 POLL_VERSIONS = f"""

@@ -12,6 +12,10 @@ from feedops.sources.tables import read_table
 _COMMIT = "struct<committed_at timestamp_ntz, commit_id bigint, version_ts timestamp_ntz, state string>"
 
 
+def _newest_commits(commits: DataFrame) -> DataFrame:
+    return commits.groupBy("feed").agg(*exprs("max(latest) AS latest", "max(latest_good) AS latest_good"))
+
+
 class VersionStore:
     """Keeps each feed's latest commit and its latest commit that has a version.
 
@@ -27,9 +31,7 @@ class VersionStore:
         arrived = parse_commits(spread(commits)).selectExpr(
             "feed", f"{commit} AS latest", f"IF(state = 'ok', {commit}, NULL) AS latest_good"
         )
-        stored = self._table.read().join(commits.select("feed").distinct(), "feed", "left_semi")
-        merged = arrived.unionByName(stored).groupBy("feed")
-        self._table.write(merged.agg(*exprs("max(latest) AS latest", "max(latest_good) AS latest_good")))
+        self._table.upsert(arrived, _newest_commits)
 
     def read(self) -> DataFrame:
         return self._table.read().selectExpr(

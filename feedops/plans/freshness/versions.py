@@ -31,7 +31,8 @@ def parse_polls(polls: DataFrame) -> DataFrame:
         WHEN {_VERSION} IS NULL OR is_variant_null({_VERSION}) OR seconds = 0 THEN 'missing'
         ELSE 'bad_value'
     END"""
-    judged = read.withColumns({"version_ts": from_epoch_seconds(f"IF({is_version}, seconds, NULL)"), "error": F.expr(error)})
+    version = from_epoch_seconds(f"IF({is_version}, seconds, NULL)")
+    judged = read.withColumns({"version_ts": version, "error": F.expr(error)})
     return judged.drop("http_status", "body", "document", "seconds")
 
 

@@ -11,7 +11,7 @@ from feedops.sources.tables import SCHEMAS
 
 
 def history_table(spark: SparkSession, path: str) -> StoredTable:
-    return StoredTable(spark, path, SCHEMAS["update_history"])
+    return StoredTable(spark, path, SCHEMAS["update_history"], compact_every=256)
 
 
 def new_run_id() -> str:

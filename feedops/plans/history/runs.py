@@ -17,7 +17,9 @@ def step_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (
         with_details(known)
         .withColumn("duration_s", seconds_between("started_at", "ended_at"))
-        .selectExpr(*STEP, "started_at", "ended_at", "coalesce(end_status, 'unfinished') AS outcome", "duration_s", "error")
+        .selectExpr(
+            *STEP, "started_at", "ended_at", "coalesce(end_status, 'unfinished') AS outcome", "duration_s", "error"
+        )
     )
 
 

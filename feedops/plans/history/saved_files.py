@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from feedops.functions.json_values import member, typed
 from feedops.functions.times import parse_iso, seconds_between
 from feedops.operators.groups import Groups, following
-from feedops.operators.relational import computed_once, spread
+from feedops.operators.relational import computed_once, shuffle_partitions, spread
 from feedops.operators.strict_json import with_json
 from feedops.plans.history.entries import IS_FINAL, with_details
 from feedops.sources.shared_folder import new_folder, pin
@@ -16,6 +16,8 @@ from feedops.sources.tables import SCHEMAS, read_table
 # Entries that agree in these columns are the same event, whichever log holds them.
 _IDENTITY = ("worker", "update_type", "status", "ts")
 
+_CHUNK_ELEMENTS = 2000
+
 
 def parse_history_files(files: DataFrame) -> DataFrame:
     """One row per array element and one per unreadable file, told apart by `kind`.
@@ -23,10 +25,15 @@ def parse_history_files(files: DataFrame) -> DataFrame:
     The kinds are 'entry', 'broken_element' and 'unreadable_file'. Details stay JSON text.
     """
     arrays = with_json(spread(files), "elements", "body", "array<variant>")
+    # Arrays are dealt out in chunks, so that the entries of one huge file are not all typed by one task.
+    starts = f"sequence(0, greatest(size(elements) - 1, 0), {_CHUNK_ELEMENTS})"
+    chunks = f"transform({starts}, start -> struct(start, slice(elements, start + 1, {_CHUNK_ELEMENTS})))"
     elements = (
-        arrays.selectExpr("file_path", "worker", "elements", "elements IS NULL AS unreadable")
-        .selectExpr("file_path", "worker", "unreadable", "posexplode_outer(elements) AS (entry_no, element)")
-        .where("unreadable OR entry_no IS NOT NULL")
+        arrays.selectExpr("file_path", "worker", f"inline({chunks}) AS (start, chunk)")
+        .repartition(shuffle_partitions(files.sparkSession), "file_path", "start")
+        .selectExpr("*", "chunk IS NULL AS unreadable")
+        .selectExpr("* EXCEPT (chunk)", "posexplode_outer(chunk) AS (place, element)")
+        .where("unreadable OR place IS NOT NULL")
     )
     fields = computed_once(
         elements.withColumn("time_text", typed(member("element", "timestamp"), "string")),
@@ -36,7 +43,7 @@ def parse_history_files(files: DataFrame) -> DataFrame:
     )
     return fields.selectExpr(
         "file_path",
-        "bigint(entry_no) AS entry_no",
+        "bigint(start + place) AS entry_no",
         *_IDENTITY,
         f"nullif(to_json({member('element', 'details')}), 'null') AS details",
         """CASE
@@ -96,9 +103,8 @@ class MergedHistory:
             .join(stored.select(*_IDENTITY).distinct(), list(_IDENTITY), "left_anti")
             .withColumn("last_seq", stored.selectExpr("coalesce(max(seq), -1)").scalar())
         )
-        self._table.write(
-            missing.selectExpr("last_seq + 1 + monotonically_increasing_id() AS seq", "NULL AS run_id", *_IDENTITY, "source.*")
-        )
+        seq = "last_seq + 1 + monotonically_increasing_id() AS seq"
+        self._table.write(missing.selectExpr(seq, "NULL AS run_id", *_IDENTITY, "source.*"))
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -122,7 +128,10 @@ def history_merge(spark: SparkSession, tables_dir: str, store: str | None = None
     history.merge(entries)
     history.merge(entries)
     return history.read().selectExpr(
-        *_IDENTITY, "IF(file_path IS NULL, 'log', 'file') AS origin", "IF(file_path IS NULL, seq, NULL) AS log_seq", "file_path"
+        *_IDENTITY,
+        "IF(file_path IS NULL, 'log', 'file') AS origin",
+        "IF(file_path IS NULL, seq, NULL) AS log_seq",
+        "file_path",
     )
 
 

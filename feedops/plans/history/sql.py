@@ -15,7 +15,8 @@ def json_string(document: str, path: str) -> str:
 
 def iso_time(text: str) -> str:
     form = r"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?"
-    return f"CASE WHEN regexp_full_match({text}, '{form}') AND {text} NOT LIKE '0000%' THEN try_cast({text} AS TIMESTAMP) END"
+    is_iso = f"regexp_full_match({text}, '{form}') AND {text} NOT LIKE '0000%'"
+    return f"CASE WHEN {is_iso} THEN try_cast({text} AS TIMESTAMP) END"
 
 
 def _details(document: str, path: str) -> str:

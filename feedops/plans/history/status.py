@@ -21,7 +21,11 @@ def status_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     by_family = (f"{newest} FILTER (WHERE update_type = '{family}') AS {family}" for family in FAMILIES)
     workers = read_table(spark, tables_dir, "update_history").groupBy("worker").agg(*exprs(*by_family))
     return workers.unpivot("worker", list(FAMILIES), "update_type", "entry").selectExpr(
-        "worker", "update_type", "entry.ts AS last_update", "coalesce(entry.status, 'unknown') AS status", "entry.details"
+        "worker",
+        "update_type",
+        "entry.ts AS last_update",
+        "coalesce(entry.status, 'unknown') AS status",
+        "entry.details",
     )
 
 

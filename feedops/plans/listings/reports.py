@@ -48,7 +48,8 @@ def candidate_month_probes(
     # Only months that some date of the range can probe are gathered, so a feed's list stays short.
     offers = (
         files_on_offer(tables["archives"])
-        .where(f"period BETWEEN trunc(date_add({first}, {min(PROBE_DAYS)}), 'MM') AND date_add({last}, {max(PROBE_DAYS)})")
+        .where(f"last_day(period) >= date_add({first}, {min(PROBE_DAYS)})")
+        .where(f"period <= date_add({last}, {max(PROBE_DAYS)})")
         .groupBy("feed")
         .agg(F.expr("collect_set(period) AS offered"))
     )

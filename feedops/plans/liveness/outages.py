@@ -8,7 +8,8 @@ from feedops.functions import exprs
 from feedops.functions.times import epoch_micros, interval, seconds_between
 from feedops.operators.groups import Groups, following, previous
 from feedops.operators.relational import lookup
-from feedops.plans.downloads.events import DOWNLOAD, download_totals
+from feedops.plans.downloads.events import DOWNLOAD
+from feedops.plans.downloads.totals import download_totals
 from feedops.sources.shared_folder import pin
 from feedops.sources.tables import read_table
 
@@ -67,7 +68,11 @@ def worker_availability(spark: SparkSession, tables_dir: str, limit_s: float = S
         .withColumn("excess_s", seconds_between(f"last_beat + {interval(limit_s)}", "silent_until"))
         .groupBy("worker")
         .agg(
-            *exprs("count(*) AS beats", "count_if(excess_s > 0) AS outages", "round(sum(greatest(excess_s, 0)), 6) AS down_s"),
+            *exprs(
+                "count(*) AS beats",
+                "count_if(excess_s > 0) AS outages",
+                "round(sum(greatest(excess_s, 0)), 6) AS down_s",
+            ),
             seconds_between("min(last_beat)", "max(silent_until)").alias("observed_s"),
         )
     )

@@ -22,7 +22,8 @@ def replay_days(inputs: Inputs) -> DataFrame:
     daily = inputs["feed_metadata"].selectExpr("*", "date(polled_at) AS round_date")
     polls = parse_polls(latest(daily, ["feed", "round_date"], "polled_at, poll_id"))
     fetchable = inputs["csv_snapshots"].where("body IS NOT NULL").selectExpr(*SNAPSHOT, "version_ts AS fetchable_ts")
-    days = polls.join(feeds_of(inputs["feeds"], "socrata"), "feed", "left_semi").join(fetchable.distinct(), list(SNAPSHOT), "left")
+    catalogued = polls.join(feeds_of(inputs["feeds"], "socrata"), "feed", "left_semi")
+    days = catalogued.join(fetchable.distinct(), list(SNAPSHOT), "left")
     so_far = "PARTITION BY feed ORDER BY round_date ROWS BETWEEN UNBOUNDED PRECEDING AND"
     return days.selectExpr(
         "feed",

@@ -39,7 +39,7 @@ class Mirror:
         self.files = StoredTable(spark, f"{self.store}/files", _FILES, key=ARCHIVE, compact_every=128)
         self.extracted = ExtractedMembers(spark, f"{self.store}/extracted")
         self.history = history_table(spark, f"{self.store}/history")
-        self.outcomes = StoredTable(spark, f"{self.store}/outcomes", _OUTCOMES)
+        self.outcomes = StoredTable(spark, f"{self.store}/outcomes", _OUTCOMES, compact_every=256)
 
     def adopt_versions(self, inputs: Inputs) -> None:
         """Start from the recorded version files, unless the mirror has versions of its own."""
@@ -61,7 +61,8 @@ class Mirror:
 
     def store_snapshots(self, snapshots: DataFrame) -> None:
         """Replace the snapshot of each feed given as `(feed, version_ts, body)`. All appear at once or none."""
-        self.snapshots.write(snapshots.selectExpr("*", "octet_length(body) AS stored_bytes", "sha2(body, 256) AS stored_sha256"))
+        measured = snapshots.selectExpr("*", "octet_length(body) AS stored_bytes", "sha2(body, 256) AS stored_sha256")
+        self.snapshots.write(measured)
 
     def record_versions(self, versions: DataFrame) -> None:
         """Commit `version_ts` for each feed. `committed_at` is the time of the feed's latest commit, or null.
@@ -78,8 +79,9 @@ class Mirror:
         self.commits.write(stamped.selectExpr("*", "last_id + 1 + monotonically_increasing_id() AS commit_id"))
 
     def record_outcomes(self, run_id: str, outcomes: DataFrame) -> None:
-        padded = self.outcomes.empty().unionByName(outcomes.withColumn("run_id", F.lit(run_id)), allowMissingColumns=True)
-        self.outcomes.write(padded)
+        """Append a family's outcomes. Columns that only other families have stay null."""
+        labelled = outcomes.withColumn("run_id", F.lit(run_id))
+        self.outcomes.write(self.outcomes.empty().unionByName(labelled, allowMissingColumns=True))
 
     def outcomes_of(self, run_id: str) -> DataFrame:
         """The outcomes of a run, with the `held_ts` or `held_file` that each feed had afterwards."""

@@ -59,7 +59,9 @@ def refresh_files(inputs: Inputs, mirror: Mirror, run_id: str, family: str, chec
     return not stored.isEmpty()
 
 
-def _refresh_family(spark: SparkSession, tables_dir: str, store: str | None, family: str, check_date: date) -> DataFrame:
+def _refresh_family(
+    spark: SparkSession, tables_dir: str, store: str | None, family: str, check_date: date
+) -> DataFrame:
     tables, mirror, run_id = Tables(spark, tables_dir), Mirror(spark, store), new_run_id()
     mirror.adopt_files(tables)
     refresh_files(tables, mirror, run_id, family, check_date)
@@ -73,6 +75,8 @@ def ftp_refresh(spark: SparkSession, tables_dir: str, store: str | None = None)
     return _refresh_family(spark, tables_dir, store, "ftp", CHECK_DATE)
 
 
-def sms_refresh(spark: SparkSession, tables_dir: str, store: str | None = None, check_date: date = CHECK_DATE) -> DataFrame:
+def sms_refresh(
+    spark: SparkSession, tables_dir: str, store: str | None = None, check_date: date = CHECK_DATE
+) -> DataFrame:
     """Refresh the sms feeds: fetch the newest candidate on offer around `check_date` unless that very name is held."""
     return _refresh_family(spark, tables_dir, store, "sms", check_date)

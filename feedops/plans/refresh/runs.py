@@ -67,7 +67,11 @@ def run_nightly(inputs: Inputs, mirror: Mirror, check_date: date) -> DataFrame:
         .selectExpr(
             "feed",
             "family",
-            "decode(outcome, 'updated', 'updated', 'no_update', 'no_update', 'no_remote', 'no_update', 'failed') AS outcome",
+            """CASE
+                WHEN outcome = 'updated' THEN 'updated'
+                WHEN outcome IN ('no_update', 'no_remote') THEN 'no_update'
+                ELSE 'failed'
+            END AS outcome""",
             "coalesce(held_version, held_file) AS held",
             "IF(family = 'socrata', NULL, extraction <=> 'extracted') AS extracted",
             "run_updated",
@@ -102,4 +106,6 @@ def triggered_refresh(
         .agg(*exprs("max_by(status, seq) FILTER (WHERE is_new) AS final_status", "count(*) AS history_entries"))
     )
     results = family_rows(spark).join(updates, "family", "left").join(logged, "family", "left").fillna(0)
-    return results.selectExpr("family", "feeds_updated", "feeds_updated > 0 AS updated", "final_status", "history_entries")
+    return results.selectExpr(
+        "family", "feeds_updated", "feeds_updated > 0 AS updated", "final_status", "history_entries"
+    )

@@ -91,12 +91,12 @@ def refresh_restart(spark: SparkSession, tables_dir: str, store: str | None = No
         advance_versions(store_due_snapshots(tables, restarted), restarted)
 
     added = mirror.commits.read().join(commits_before, "commit_id", "left_anti")
-    return (
-        feeds_of(tables["feeds"], "socrata")
-        .drop("family")
-        .join(at_stop, "feed", "left")
-        .join(mirror.versions().selectExpr("feed", "local_ts AS version_at_end"), "feed", "left")
-        .join(added.groupBy("feed").agg(F.expr("count(*) AS new_commits")), "feed", "left")
-        .join(mirror.snapshots.read().groupBy("feed").agg(F.expr("sum(octet_length(body)) AS stored_bytes")), "feed", "left")
-        .fillna(0)
-    )
+    report = feeds_of(tables["feeds"], "socrata").drop("family")
+    for figures in (
+        at_stop,
+        mirror.versions().selectExpr("feed", "local_ts AS version_at_end"),
+        added.groupBy("feed").agg(F.expr("count(*) AS new_commits")),
+        mirror.snapshots.read().groupBy("feed").agg(F.expr("sum(octet_length(body)) AS stored_bytes")),
+    ):
+        report = report.join(figures, "feed", "left")
+    return report.fillna(0)

@@ -66,7 +66,8 @@ REFRESH_BACKFILL = f"""
 WITH RECURSIVE {POLLS},
 days AS MATERIALIZED (
     SELECT feed, round_date, version_ts, row_number() OVER (PARTITION BY feed ORDER BY round_date) AS n,
-        EXISTS (FROM csv_snapshots s WHERE s.feed = p.feed AND s.version_ts = p.version_ts AND body IS NOT NULL) AS fetchable
+        EXISTS (FROM csv_snapshots s WHERE s.feed = p.feed AND s.version_ts = p.version_ts AND body IS NOT NULL)
+            AS fetchable
     FROM (
         SELECT *, polled_at::DATE AS round_date FROM polls
         QUALIFY row_number() OVER (PARTITION BY feed, round_date ORDER BY polled_at DESC, poll_id DESC) = 1

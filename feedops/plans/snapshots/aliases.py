@@ -18,11 +18,13 @@ def alias_feed_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     so a file that a million feeds republish makes a million links, not all their pairs.
     """
     snapshots = read_table(spark, tables_dir, "csv_snapshots")
-    published = pin(usable(snapshots).where(has_second_row("body")).selectExpr("feed AS node", "unhex(sha2(body, 256)) AS digest"))
+    filled = usable(snapshots).where(has_second_row("body"))
+    published = pin(filled.selectExpr("feed AS node", "unhex(sha2(body, 256)) AS digest"))
     smallest = published.groupBy("digest").agg(F.expr("min(node) AS root"))
     links = lookup(published, smallest, ["digest"], "inner").where("node <> root")
     members = connected_components(links).selectExpr("node AS feed", "root AS group_feed")
     sizes = members.groupBy("group_feed").agg(F.expr("count(*) + 1 AS group_size"))
     grouped = snapshots.select("feed").distinct().join(members, "feed", "left")
     labelled = grouped.selectExpr("feed", "coalesce(group_feed, feed) AS group_feed")
-    return lookup(labelled, sizes, ["group_feed"]).selectExpr("feed", "group_feed", "coalesce(group_size, 1) AS group_size")
+    sized = lookup(labelled, sizes, ["group_feed"])
+    return sized.selectExpr("feed", "group_feed", "coalesce(group_size, 1) AS group_size")

@@ -4,7 +4,6 @@ Within a snapshot a carrier is its last valid record. Unusable snapshots are pas
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feedops.functions import exprs
 from feedops.operators.groups import Groups, following, previous
@@ -16,6 +15,10 @@ from feedops.sources.tables import read_table
 
 _STATE = f"struct({', '.join(CARRIER_FIELDS)})"
 
+_STATE_SCHEMA = ", ".join(f"{name} {CARRIER.types[name]}" for name in CARRIER_FIELDS)
+_HISTORY_SCHEMA = f"feed string, carrier_no bigint, valid_from timestamp_ntz, valid_to timestamp_ntz, {_STATE_SCHEMA}"
+_MERGED_SCHEMA = "feed string, merged_to timestamp_ntz"
+
 
 def _with_neighbours(by_feed: Groups, versions: DataFrame) -> DataFrame:
     ordered = by_feed.in_order(versions.select(*SNAPSHOT), ["version_ts"], drop_copies=True)
@@ -76,10 +79,9 @@ class CarrierHistory:
     """
 
     def __init__(self, spark: SparkSession, store: str) -> None:
-        fields = ", ".join(f"{name} {CARRIER.types[name]}" for name in CARRIER_FIELDS)
-        schema = f"feed string, carrier_no bigint, valid_from timestamp_ntz, valid_to timestamp_ntz, {fields}"
-        self._states = StoredTable(spark, f"{store}/states", schema, key=["feed", "carrier_no", "valid_from"], compact_every=32)
-        self._merged = StoredTable(spark, f"{store}/merged", "feed string, merged_to timestamp_ntz", key=["feed"], compact_every=32)
+        key = ["feed", "carrier_no", "valid_from"]
+        self._states = StoredTable(spark, f"{store}/states", _HISTORY_SCHEMA, key, compact_every=32)
+        self._merged = StoredTable(spark, f"{store}/merged", _MERGED_SCHEMA, ["feed"], compact_every=32)
 
     def merge(self, snapshots: DataFrame) -> None:
         """Take in the snapshots that are later than all merged ones of their feed. Only changed rows are written."""
@@ -88,14 +90,10 @@ class CarrierHistory:
         with_base = new.selectExpr("feed", "explode(array_compact(array(merged_to, version_ts))) AS version_ts")
         versions = pin(_with_neighbours(Groups(snapshots, "feed"), with_base))
 
-        bases = versions.join(merged.withColumnRenamed("merged_to", "version_ts"), list(SNAPSHOT), "left_semi")
-        open_states = lookup(self._states.read(), bases, ["feed"], "inner").where(
-            "valid_from <= version_ts AND (valid_to <= version_ts) IS NOT TRUE"
-        )
         records = valid_records(lookup(new.drop("merged_to"), versions, SNAPSHOT, "inner"))
-        # An open state takes part as a record of the version at which it began, next to the first new version.
-        carried = open_states.selectExpr("feed", "valid_from AS version_ts", "next_version_ts", "0L AS record_no", *CARRIER.names)
-        changes = pin(_transitions(records.unionByName(carried, allowMissingColumns=True)).drop("before"))
+        bases = versions.join(merged.withColumnRenamed("merged_to", "version_ts"), list(SNAPSHOT), "left_semi")
+        compared = records.unionByName(self._open_states(bases), allowMissingColumns=True)
+        changes = pin(_transitions(compared).drop("before"))
 
         ended = Groups(changes, "feed", "carrier_no").scan(changes, ["version_ts"], valid_to=following("version_ts"))
         touched = lookup(ended.where("after IS NOT NULL"), merged, ["feed"]).where(
@@ -107,6 +105,13 @@ class CarrierHistory:
     def read(self) -> DataFrame:
         return self._states.read()
 
+    def _open_states(self, bases: DataFrame) -> DataFrame:
+        """The states that held at each feed's base version, as records of the version at which they began."""
+        states = lookup(self._states.read(), bases, ["feed"], "inner")
+        return states.where("valid_from <= version_ts AND (valid_to <= version_ts) IS NOT TRUE").selectExpr(
+            "feed", "valid_from AS version_ts", "next_version_ts", "0L AS record_no", *CARRIER.names
+        )
+
 
 def carrier_record_history(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Build the history from the earlier snapshots, then merge the later ones into it."""

@@ -37,7 +37,7 @@ def snapshot_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     stored = read_table(spark, tables_dir, "csv_snapshots")
     snapshots = usable(stored)
-    bodies = snapshots.selectExpr(*SNAPSHOT, "bigint(octet_length(body)) AS body_bytes", "sha2(body, 256) AS digest").distinct()
+    bodies = snapshots.selectExpr(*SNAPSHOT, "bigint(octet_length(body)) AS body_bytes", "sha2(body, 256) AS digest")
     counts = (
         carrier_records(snapshots)
         .groupBy(*SNAPSHOT)
@@ -49,7 +49,7 @@ def snapshot_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
             )
         )
     )
-    profiles = bodies.join(counts, list(SNAPSHOT), "left").fillna(0)
+    profiles = bodies.distinct().join(counts, list(SNAPSHOT), "left").fillna(0)
     return (
         Groups(stored, "feed")
         .scan(profiles, ["version_ts"], earlier=previous("struct(records, digest)"))

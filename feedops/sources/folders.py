@@ -7,7 +7,7 @@ Their cost is per file, not per byte, so they state the number of tasks and Spar
 
 import uuid
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import batched, groupby
 
 import pyarrow as pa
 from pyarrow import fs
@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from feedops.operators.relational import shuffle_partitions
 from feedops.sources.shared_folder import pin
 
+_BATCH_ROWS = 10_000
 _LISTING = pa.schema(
     {"feed": pa.string(), "file_name": pa.string(), "size_bytes": pa.int64(), "modified_at": pa.timestamp("us")}
 )
@@ -81,16 +82,18 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
 
     def list_feed_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, path = _locate(root)
-        for batch in batches:
-            files = [
-                dict(zip(_LISTING.names, (feed, entry.base_name, entry.size, entry.mtime), strict=True))
-                for feed in batch["feed"].to_pylist()
-                for entry in filesystem.get_file_info(fs.FileSelector(f"{path}/{feed}", allow_not_found=True))
-                if entry.is_file
-            ]
-            yield pa.RecordBatch.from_pylist(files, _LISTING)
-
-    feeds = spark.range(1, numPartitions=1).mapInArrow(list_feeds, "feed string").repartition(shuffle_partitions(spark), "feed")
+        files = (
+            dict(zip(_LISTING.names, (feed, entry.base_name, entry.size, entry.mtime), strict=True))
+            for batch in batches
+            for feed in batch["feed"].to_pylist()
+            for entry in filesystem.get_file_info(fs.FileSelector(f"{path}/{feed}", allow_not_found=True))
+            if entry.is_file
+        )
+        for some in batched(files, _BATCH_ROWS):
+            yield pa.RecordBatch.from_pylist(some, _LISTING)
+
+    names = spark.range(1, numPartitions=1).mapInArrow(list_feeds, "feed string")
+    feeds = names.repartition(shuffle_partitions(spark), "feed")
     # Pinned, because the optimizer would take a listing that grew out of one row to be small enough to broadcast.
     return pin(feeds.mapInArrow(list_feed_files, from_arrow_schema(_LISTING, prefer_timestamp_ntz=True)))
 

@@ -50,23 +50,28 @@ def _landed_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
         listing = list_files(spark, f"{root}/{folder}").where(f"file_name RLIKE r'{name_pattern}'")
         return read_files(listing, f"{root}/{folder}")
 
-    remote, local = (list_files(spark, f"{root}/{side}").selectExpr("*", f"'{side}' AS side") for side in ("remote", "local"))
+    remote = list_files(spark, f"{root}/remote").selectExpr("*", "'remote' AS side", "200 AS http_status")
+    local = list_files(spark, f"{root}/local").selectExpr("*", "'local' AS side", "int(NULL) AS http_status")
     withdrawn = local.join(remote, ["feed", "file_name"], "left_anti")
     archives = read_files(remote, f"{root}/remote").unionByName(read_files(withdrawn, f"{root}/local"))
-    snapshots = documents("snapshots", r"\A[1-9][0-9]{0,10}\.csv\z").withColumn(
+    snapshots = documents("snapshots", r"\A[1-9][0-9]{0,11}\.csv\z").withColumn(
         "version_ts", from_epoch_seconds("bigint(substring_index(file_name, '.', 1))")
     )
     return {
         "feeds": spark.read.csv(f"{root}/feeds.csv", SCHEMAS["feeds"], header=True, escape='"', mode="FAILFAST"),
         "feed_metadata": documents("metadata", r"\.json\z").selectExpr(
-            "monotonically_increasing_id() AS poll_id", "feed", "modified_at AS polled_at", "200 AS http_status", f"{_TEXT} AS body"
+            "monotonically_increasing_id() AS poll_id",
+            "feed",
+            "modified_at AS polled_at",
+            "200 AS http_status",
+            f"{_TEXT} AS body",
         ),
         "feed_state": documents("versions", r"\.json\z").selectExpr(
             "monotonically_increasing_id() AS commit_id", "feed", "modified_at AS committed_at", f"{_TEXT} AS sidecar"
         ),
         "csv_snapshots": snapshots.selectExpr("feed", "version_ts", "modified_at AS fetched_at", f"{_TEXT} AS body"),
         "file_manifest": remote.unionByName(local),
-        "archives": archives.selectExpr("*", "modified_at AS fetched_at", "IF(side = 'remote', 200, NULL) AS http_status"),
+        "archives": archives.withColumnRenamed("modified_at", "fetched_at"),
         "history_files": documents("history", r"\.json\z").selectExpr(
             "feed || '/' || file_name AS file_path", "feed AS worker", f"{_TEXT} AS body"
         ),

@@ -6,15 +6,16 @@ read, and the cost of a write is that of the change. A table has one writer at a
 """
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property
+from itertools import dropwhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedops.sources.shared_folder import hadoop_path
+from feedops.sources.shared_folder import hadoop_path, pin, pin_scope
 from feedops.sources.tables import empty_table
 
 
@@ -51,7 +52,7 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The rows as of now. A table that was never written is empty."""
-        writes = self._live_writes()
+        writes = _live_writes(self.spark, self.path)
         if not writes:
             return self.empty()
         rows = self._scan(writes)
@@ -61,7 +62,7 @@ class StoredTable:
 
     def last_written(self) -> DataFrame:
         """The rows that the latest write added, read from its folder alone."""
-        last = next(self._writes_newest_first())
+        last = next(_writes_newest_first(self.spark, self.path))
         return self._scan([last]).where(f"_write = {last.number} AND NOT _cleared").selectExpr(*self._struct.names)
 
     def empty(self) -> DataFrame:
@@ -69,7 +70,7 @@ class StoredTable:
 
     def write(self, rows: DataFrame, clear: DataFrame | None = None, batch_id: int | None = None) -> None:
         """Add the rows. In the same step the keys in `clear` lose their old rows, even if they get no new ones."""
-        writes = self._live_writes()
+        writes = _live_writes(self.spark, self.path)
         if self._covers(writes, batch_id):
             return
         number = writes[-1].number + 1 if writes else 1
@@ -83,9 +84,21 @@ class StoredTable:
             change = (self._without_replaced(change, change) if self.key else change).where("NOT _cleared")
         self._save(change, number, is_whole, batch_id)
 
+    def upsert(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int | None = None) -> None:
+        """Merge the rows with the stored rows of their keys. `combine` reduces rows to one per key, of the same form.
+
+        The new rows are pinned first, so that a small batch is broadcast and the table is not shuffled.
+        """
+        with pin_scope():
+            merged = combine(rows)
+            if self.version() > 0:
+                arrived = pin(merged)
+                merged = combine(self.read().join(arrived, self.key, "left_semi").unionByName(arrived))
+            self.write(merged, batch_id=batch_id)
+
     def overwrite(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make these rows, which may be derived from the table itself, its whole content."""
-        writes = self._live_writes()
+        writes = _live_writes(self.spark, self.path)
         if not self._covers(writes, batch_id):
             number = writes[-1].number + 1 if writes else 1
             self._save(self._marked(rows, number), number, True, batch_id)
@@ -96,11 +109,7 @@ class StoredTable:
 
     def version(self) -> int:
         """The number of writes completed so far."""
-        return next((write.number for write in self._writes_newest_first()), 0)
-
-    def obsolete_folders(self) -> list[str]:
-        """Folders that no new read uses. They are left for the owner to delete once old readers are done."""
-        return [write.folder for write in self._writes_newest_first()][len(self._live_writes()) :]
+        return next((write.number for write in _writes_newest_first(self.spark, self.path)), 0)
 
     @cached_property
     def _struct(self) -> StructType:
@@ -135,19 +144,27 @@ class StoredTable:
         folder = f"{self.path}/write={number:010d}-{kind}-{batch}-{uuid.uuid4().hex[:8]}"
         writer.parquet(folder, partitionBy=self.partition_by or None)
 
-    def _live_writes(self) -> list[_Write]:
-        """The last write of the whole table and those after it, oldest first."""
-        writes = []
-        for write in self._writes_newest_first():
-            writes.append(write)
-            if write.is_whole:
-                break
-        return writes[::-1]
-
-    def _writes_newest_first(self) -> Iterator[_Write]:
-        filesystem, pattern = hadoop_path(self.spark, f"{self.path}/write=*/_SUCCESS")
-        markers = filesystem.globStatus(pattern)
-        for index in reversed(range(len(markers))):
-            name = markers[index].getPath().toString().split("/")[-2]
-            number, kind, batch, _ = name.removeprefix("write=").split("-")
-            yield _Write(f"{self.path}/{name}", int(number), kind == "whole", None if batch == "none" else int(batch))
+
+def obsolete_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders of a table that no new read uses. They are left for its owner to delete once old readers are done."""
+    from_last_whole = dropwhile(lambda write: not write.is_whole, _writes_newest_first(spark, path))
+    return [write.folder for write in from_last_whole][1:]
+
+
+def _live_writes(spark: SparkSession, path: str) -> list[_Write]:
+    """The last write of the whole table and those after it, oldest first."""
+    writes = []
+    for write in _writes_newest_first(spark, path):
+        writes.append(write)
+        if write.is_whole:
+            break
+    return writes[::-1]
+
+
+def _writes_newest_first(spark: SparkSession, path: str) -> Iterator[_Write]:
+    filesystem, pattern = hadoop_path(spark, f"{path}/write=*/_SUCCESS")
+    markers = filesystem.globStatus(pattern)
+    for index in reversed(range(len(markers))):
+        name = markers[index].getPath().toString().split("/")[-2]
+        number, kind, batch, _ = name.removeprefix("write=").split("-")
+        yield _Write(f"{path}/{name}", int(number), kind == "whole", None if batch == "none" else int(batch))

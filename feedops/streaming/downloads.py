@@ -13,21 +13,28 @@ from feedops.plans.downloads.events import (
     DOWNLOAD,
     EVENT_ORDER,
     download_spans,
-    download_totals,
     last_samples,
     ordered_events,
     running_downloads,
     samples,
-    seq_blocks,
-    slots,
     with_rates,
 )
+from feedops.plans.downloads.totals import block_totals, download_totals, per_chunk, seq_blocks
 from feedops.sources.shared_folder import pin
 from feedops.sources.tables import SCHEMAS, Inputs
 from feedops.streaming.job import StreamJob, with_arrival
 
 _SWEEP_EVERY = 16
 
+_LIVE = "feed string, run_id string, worker string, ts timestamp_ntz, mb double, mb_per_s double"
+_SPANS = "feed string, run_id string, started_at timestamp_ntz, finished boolean"
+_SAMPLES = "feed string, run_id string, seq bigint, ts timestamp_ntz, mb double, mb_per_s double"
+_CARRIED = (
+    "feed string, run_id string, first_at timestamp_ntz, reported_at timestamp_ntz, bytes_before bigint,"
+    " last_event struct<ts timestamp_ntz, seq bigint>"
+)
+_MINUTES = "family string, minute_start timestamp_ntz, chunks bigint, total_bytes bigint, mb_per_s double"
+
 
 class ActiveDownloads(StreamJob):
     """Keeps in `live` the last sample of every active feed. Events may come in any order and any number of times.
@@ -39,22 +46,15 @@ class ActiveDownloads(StreamJob):
 
     def __init__(self, spark: SparkSession, store: str, interval_s: float = SAMPLE_INTERVAL_S) -> None:
         super().__init__(spark, store)
-        self.live = self.table(
-            "live", "feed string, run_id string, worker string, ts timestamp_ntz, mb double, mb_per_s double", ["feed"]
-        )
-        self._spans = self.table("spans", "feed string, run_id string, started_at timestamp_ntz, finished boolean", DOWNLOAD)
+        self.live = self.table("live", _LIVE, ["feed"])
+        self._spans = self.table("spans", _SPANS, DOWNLOAD)
         self._pending = self.table("pending", SCHEMAS["progress"])
         self._interval_s = interval_s
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = pin(download_spans(batch).drop("last_event_at"))
         self._keep_pending(lookup(batch, arrived.where("NOT finished"), DOWNLOAD, "left_semi"), batch_id)
-
-        known = self._spans.read().join(arrived, list(DOWNLOAD), "left_semi")
-        merged = known.unionByName(arrived).groupBy(*DOWNLOAD)
-        self._spans.write(
-            merged.agg(*exprs("min(started_at) AS started_at", "bool_or(finished) AS finished")), batch_id=batch_id
-        )
+        self._spans.upsert(arrived, self._widest_spans, batch_id)
 
         touched = arrived.select("feed").distinct()
         running = running_downloads(lookup(self._spans.read(), touched, ["feed"], "left_semi"))
@@ -66,6 +66,10 @@ class ActiveDownloads(StreamJob):
             {"progress_text": amount_text("mb", "MB"), "speed_text": amount_text("mb_per_s", "MB/s")}
         )
 
+    @staticmethod
+    def _widest_spans(spans: DataFrame) -> DataFrame:
+        return spans.groupBy(*DOWNLOAD).agg(*exprs("min(started_at) AS started_at", "bool_or(finished) AS finished"))
+
     def _keep_pending(self, events: DataFrame, batch_id: int) -> None:
         """Append the events, and now and then sweep out those of downloads that have finished since."""
         if (batch_id + 1) % _SWEEP_EVERY:
@@ -84,13 +88,8 @@ class ProgressSamples(StreamJob):
 
     def __init__(self, spark: SparkSession, store: str, interval_s: float = SAMPLE_INTERVAL_S) -> None:
         super().__init__(spark, store)
-        self.samples = self.table("samples", "feed string, run_id string, seq bigint, ts timestamp_ntz, mb double, mb_per_s double")
-        self._carried = self.table(
-            "carried",
-            "feed string, run_id string, first_at timestamp_ntz, reported_at timestamp_ntz, bytes_before bigint,"
-            " last_event struct<ts timestamp_ntz, seq bigint>",
-            DOWNLOAD,
-        )
+        self.samples = self.table("samples", _SAMPLES)
+        self._carried = self.table("carried", _CARRIED, DOWNLOAD)
         self._interval_s = interval_s
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -106,7 +105,7 @@ class ProgressSamples(StreamJob):
         self.samples.write(with_rates(reported), batch_id=batch_id)
 
         last_reports = self.samples.last_written().groupBy(*DOWNLOAD).agg(F.expr("max(ts) AS reported_now"))
-        advanced = download_totals(fresh).join(carried, list(DOWNLOAD), "left").join(last_reports, list(DOWNLOAD), "left")
+        advanced = lookup(lookup(download_totals(fresh), carried, DOWNLOAD), last_reports, DOWNLOAD)
         self._carried.write(
             advanced.selectExpr(
                 *DOWNLOAD,
@@ -130,23 +129,18 @@ class Throughput(StreamJob):
 
     def __init__(self, spark: SparkSession, store: str, inputs: Inputs) -> None:
         super().__init__(spark, store)
-        schema = "family string, minute_start timestamp_ntz, chunks bigint, total_bytes bigint, mb_per_s double"
-        self.minutes = self.table("minutes", schema, ["family", "minute_start"])
+        self.minutes = self.table("minutes", _MINUTES, ["family", "minute_start"])
         self._feeds = inputs["feeds"]
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         chunks = with_arrival(stream.where("kind = 'chunk'")).withColumn("minute_start", floor_time("ts", 60))
-        is_new = [f"{first} <=> max(arrival)" for first in slots("arrival")]
-        new_bytes = [f"IF({new}, {size}, 0)" for new, size in zip(is_new, slots("bytes"), strict=True)]
-        blocks = seq_blocks(chunks, "minute_start").agg(
-            *exprs(" + ".join(f"int({new})" for new in is_new) + " AS chunks", " + ".join(new_bytes) + " AS total_bytes")
-        )
-        return blocks.drop("run_id", "block")
+        is_new = [f"{first} <=> max(arrival)" for first in per_chunk("arrival")]
+        blocks = seq_blocks(chunks, "minute_start").agg(*block_totals(counts=is_new))
+        return blocks.selectExpr("feed", "minute_start", "chunks", "bytes AS total_bytes")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        added = self._add_up(lookup(batch, self._feeds, ["feed"]).fillna({"family": "unknown"}))
-        totals = self._add_up(self.minutes.read().join(added, self.minutes.key, "left_semi").unionByName(added))
-        self.minutes.write(totals, batch_id=batch_id)
+        added = lookup(batch, self._feeds, ["feed"]).fillna({"family": "unknown"})
+        self.minutes.upsert(added, self._add_up, batch_id)
 
     def _add_up(self, parts: DataFrame) -> DataFrame:
         sums = parts.groupBy(*self.minutes.key).agg(*exprs("sum(chunks) AS chunks", "sum(total_bytes) AS total_bytes"))

@@ -39,11 +39,12 @@ class StreamJob(ABC):
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Bring the tables up to date with a batch of the prepared stream. It may be called again for the same batch."""
+        """Bring the tables up to date with a batch of the prepared stream. The same batch may come again."""
 
     def table(self, name: str, schema: str, key: Sequence[str] = ()) -> StoredTable:
         """One of the job's tables: replaced by key and compacted now and then, or without a key only appended to."""
-        return StoredTable(self.spark, f"{self.store}/{name}", schema, key, compact_every=_COMPACT_EVERY if key else None)
+        compact_every = _COMPACT_EVERY if key else None
+        return StoredTable(self.spark, f"{self.store}/{name}", schema, key, compact_every=compact_every)
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         with pin_scope():

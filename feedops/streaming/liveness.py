@@ -8,6 +8,8 @@ from feedops.functions.times import interval
 from feedops.operators.groups import Groups, following, max_before, running_sum
 from feedops.streaming.job import StreamJob, arrivals
 
+_LIVES = "worker string, first_beat timestamp_ntz, last_beat timestamp_ntz, beats bigint, dead_at timestamp_ntz"
+
 
 class Liveness(StreamJob):
     """Keeps in `lives` each worker's series of beats that lie at most `limit_s` apart.
@@ -21,9 +23,7 @@ class Liveness(StreamJob):
 
     def __init__(self, spark: SparkSession, store: str, limit_s: float = SILENCE_LIMIT_S) -> None:
         super().__init__(spark, store)
-        self.lives = self.table(
-            "lives", "worker string, first_beat timestamp_ntz, last_beat timestamp_ntz, beats bigint, dead_at timestamp_ntz"
-        )
+        self.lives = self.table("lives", _LIVES)
         self._horizon = self.table("horizon", "checked_at timestamp_ntz")
         self._limit = interval(limit_s)
 
@@ -34,7 +34,9 @@ class Liveness(StreamJob):
         checks = self._horizon.read().unionByName(batch.select("checked_at"))
         self._horizon.overwrite(checks.selectExpr("max(checked_at) AS checked_at"), batch_id)
 
-        beats = batch.where("is_new AND ts IS NOT NULL").selectExpr("worker", "ts AS first_beat", "ts AS last_beat", "1L AS beats")
+        beats = batch.where("is_new AND ts IS NOT NULL").selectExpr(
+            "worker", "ts AS first_beat", "ts AS last_beat", "1L AS beats"
+        )
         pieces = self.lives.read().drop("dead_at").unionByName(beats)
         by_worker = Groups(pieces, "worker")
         series = by_worker.scan(self._join_up(by_worker, pieces), ["first_beat"], next_beat=following("first_beat"))

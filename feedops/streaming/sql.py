@@ -25,7 +25,8 @@ FROM judged
 
 ACTIVE_DOWNLOADS = f"""
 WITH RECURSIVE {SAMPLES}
-SELECT *, printf('%.1fMB', round(mb, 1)) AS progress_text, printf('%.1fMB/s', round(mb_per_s, 1)) AS speed_text FROM live
+SELECT *, printf('%.1fMB', round(mb, 1)) AS progress_text, printf('%.1fMB/s', round(mb_per_s, 1)) AS speed_text
+FROM live
 """
 
 STATUS_TICKS = f"""

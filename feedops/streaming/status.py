@@ -1,6 +1,9 @@
 """Jobs that tell what the workers are doing."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedops.functions import exprs
 from feedops.functions.times import time_literal, utc_now
@@ -42,8 +45,7 @@ class StatusTicks(StreamJob):
             if arrived.events:
                 self._downloads.apply(events, batch_id)
             if arrived.entries:
-                known = self._latest.read().join(entries.select("worker").distinct(), "worker", "left_semi")
-                self._latest.write(latest_entries(known.unionByName(entries), ["worker"]), batch_id=batch_id)
+                self._latest.upsert(entries, partial(latest_entries, keys=["worker"]), batch_id)
         self.status.overwrite(self._tick().withColumn("ticked_at", time_literal(utc_now())), batch_id)
 
     def _tick(self) -> DataFrame:
@@ -77,7 +79,9 @@ class OpenSteps(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         grouped = stream.where("run_id IS NOT NULL").groupBy(*STEP)
-        changed = grouped.agg(*exprs("min(IF(status = 'updating', ts, NULL)) AS started_at", f"bool_or({IS_FINAL}) AS ended"))
+        changed = grouped.agg(
+            *exprs("min(IF(status = 'updating', ts, NULL)) AS started_at", f"bool_or({IS_FINAL}) AS ended")
+        )
         return changed.where("started_at IS NOT NULL")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -93,7 +97,8 @@ def _open_steps(by_worker: Groups, steps: DataFrame) -> DataFrame:
     That is the next instant with a start, unless only the step's own run starts then. In that case it
     is the first handover from there on: the first instant not held by the same single run as the one before.
     """
-    instants = steps.groupBy("worker", "started_at").agg(*exprs("IF(min(run_id) = max(run_id), min(run_id), NULL) AS only_run"))
+    only_run = F.expr("IF(min(run_id) = max(run_id), min(run_id), NULL) AS only_run")
+    instants = steps.groupBy("worker", "started_at").agg(only_run)
     handovers = (
         by_worker.in_order(instants, ["started_at"])
         .scan(next=following("struct(started_at, only_run)"))

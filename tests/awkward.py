@@ -155,11 +155,15 @@ def _record(rng: random.Random) -> str:
 def _snapshot_body(rng: random.Random) -> str | None:
     quoted = ",".join(f'"{name}"' for name in CARRIER_HEADER.split(","))
     swapped = CARRIER_HEADER.replace("legal_name,area", "area,legal_name")
-    header = _mostly(rng, CARRIER_HEADER, [quoted, swapped, CARRIER_HEADER.upper(), CARRIER_HEADER + ",,", '"a\nb",c,c'])
+    header = _mostly(
+        rng, CARRIER_HEADER, [quoted, swapped, CARRIER_HEADER.upper(), CARRIER_HEADER + ",,", '"a\nb",c,c']
+    )
     rows = [header, *(_record(rng) for _ in range(rng.choice([0, 1, 4, 9, 12])))]
     text = rng.choice(["", "", "\ufeff", "\n", "\ufeff\r\n"])
     text += "".join(row + rng.choice(["\n", "\r\n", "\n\n", "\r\n\r\n"]) for row in rows[:-1])
-    return _mostly(rng, text + rows[-1] + rng.choice(["", "\n", "\r\n\n"]), [None, "", "\ufeff", "\n", "<html>\n<p>"], 0.15)
+    return _mostly(
+        rng, text + rows[-1] + rng.choice(["", "\n", "\r\n\n"]), [None, "", "\ufeff", "\n", "<html>\n<p>"], 0.15
+    )
 
 
 def _snapshots(rng: random.Random) -> list[tuple]:
@@ -195,7 +199,9 @@ def _report_table(rng: random.Random) -> bytes:
             _mostly(rng, "3", ["", "40", "1" * 10, "3\r"]),
         ]
         lines.append(",".join(_mostly(rng, fields, [[], fields[:5], [*fields, ""]], 0.1)))
-    text = "".join(line + rng.choice(["\n", "\r\n"]) for line in lines[:-1]) + lines[-1] + rng.choice(["", "\n", "\n\n"])
+    text = "".join(
+        line + rng.choice(["\n", "\r\n"]) for line in lines[:-1]
+    ) + lines[-1] + rng.choice(["", "\n", "\n\n"])
     return text.encode().replace("é".encode(), rng.choice(["é".encode(), b"\xe9", b"\xed\xa0\x80"]))
 
 
@@ -232,7 +238,9 @@ def _details(rng: random.Random) -> str | None:
     objects = [{"updated": True}, {"updated": False}, {"updated": "true"}, {"updated": 1}, {"message": ' é\n"'}, {}]
     objects += [{"error": "Slow\nmore"}, {"error": "slow"}, {"error": "Slow"}, {"error": "\nx"}, {"error": 5}]
     objects += [{"": None, "a.b": [1], "A/~": {"updated": True}, "n": -1.5e300, "big": 10**25, "d": 0.1}]
-    return _mostly(rng, json.dumps(rng.choice(objects)), [None, "", "[]", '"x"', '{"updated": tr', '{"updated": true}}'])
+    return _mostly(
+        rng, json.dumps(rng.choice(objects)), [None, "", "[]", '"x"', '{"updated": tr', '{"updated": true}}']
+    )
 
 
 def _history(rng: random.Random) -> list[tuple]:

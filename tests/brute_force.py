@@ -44,7 +44,11 @@ def snapshots(folder: str) -> list[SimpleNamespace]:
         usable = rows[:1] == [CARRIER_HEADER.split(",")]
         records = [carrier(number, row) for number, row in enumerate(rows[1:], 1)] if usable else []
         states = {record.values[0]: record.values[1:] for record in records if not record.problem}
-        result.append(SimpleNamespace(feed=feed, version=version, body=body, rows=rows, usable=usable, records=records, states=states))
+        result.append(
+            SimpleNamespace(
+                feed=feed, version=version, body=body, rows=rows, usable=usable, records=records, states=states
+            )
+        )
     return result
 
 
@@ -78,7 +82,9 @@ def usable_series(folder: str) -> list[list[SimpleNamespace]]:
 
 def snapshot_load(folder: str) -> Iterator[tuple]:
     for *_, last in usable_series(folder):
-        yield from ((last.feed, record.number, last.version, *record.values) for record in last.records if not record.problem)
+        yield from (
+            (last.feed, record.number, last.version, *record.values) for record in last.records if not record.problem
+        )
 
 
 def snapshot_quarantine(folder: str) -> Iterator[tuple]:
@@ -121,7 +127,9 @@ def snapshot_header_drift(folder: str) -> Iterator[tuple]:
         for old, new in pairwise(series):
             before, after = old.rows[0], new.rows[0]
             if before != after:
-                yield new.feed, new.version, old.version, sorted({*after} - {*before}), sorted({*before} - {*after}), len(after)
+                yield new.feed, new.version, old.version, sorted(
+                    {*after} - {*before}
+                ), sorted({*before} - {*after}), len(after)
 
 
 def snapshot_quality(folder: str) -> Iterator[tuple]:
@@ -238,7 +246,9 @@ def archive_members(folder: str) -> Iterator[tuple]:
         archive = open_zip(row["body"])
         for number, member in enumerate(archive.infolist() if archive else [], 1):
             name = member.filename
-            yield row["feed"], row["file_name"], number, name, name.split("/")[-1], member.compress_size, member.file_size
+            yield row["feed"], row[
+                "file_name"
+            ], number, name, name.split("/")[-1], member.compress_size, member.file_size
 
 
 def extraction_summary(folder: str) -> Iterator[tuple]:
@@ -287,7 +297,9 @@ def distinct_carriers(folder: str) -> Iterator[tuple]:
 
 def downstream_carrier_analysis(folder: str) -> Iterator[tuple]:
     registered, named = {}, defaultdict(list)
-    for snapshot in sorted((series[-1] for series in usable_series(folder)), key=lambda item: (item.version, item.feed)):
+    for snapshot in sorted(
+        (series[-1] for series in usable_series(folder)), key=lambda item: (item.version, item.feed)
+    ):
         registered.update(snapshot.states)
     for _, _, carrier_no, event_date, _, _, points, *_ in monthly_reports_upsert(folder):
         named[carrier_no].append((event_date, points or 0))
@@ -301,4 +313,6 @@ def downstream_carrier_analysis(folder: str) -> Iterator[tuple]:
         per_unit = points / units if units else None
         ratio = per_unit * area_units[area] / area_points[area] if units and area_points[area] else None
         last_event = max((day for day, _ in named[number]), default=None)
-        yield number, name, area, units, coverage, count, points, last_event, per_unit, ratio, (ratio or 0) >= 3 and count >= 5
+        yield number, name, area, units, coverage, count, points, last_event, per_unit, ratio, (
+            ratio or 0
+        ) >= 3 and count >= 5

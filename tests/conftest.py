@@ -9,6 +9,9 @@ from feedops.cli import batch_jobs
 from feedops.session import build_session
 from tests.awkward import arrow_table, awkward_tables, write_tables
 
+# The tests run thousands of tiny jobs, for which the JVM's optimizing compiler only costs time.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=256m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -21,7 +24,7 @@ def spark(tmp_path_factory) -> SparkSession:
             # No result may depend on the session's zone, so the tests use one with daylight saving time.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=256m",
+            "spark.driver.extraJavaOptions": QUICK_START,
         }
     )
     session.sparkContext.setLogLevel("OFF")

@@ -30,7 +30,9 @@ def test_speed_quantiles_are_values_near_their_rank(spark, tables_dir):
     for family, day, size, *quantiles in result:
         ranked = list(enumerate(sorted(speeds[family, day]), 1))
         for share, quantile in zip((0.5, 0.9, 0.99), quantiles, strict=True):
-            assert pytest.approx(quantile) in [value for rank, value in ranked if abs(rank - share * size) <= 0.005 * size + 1]
+            assert pytest.approx(quantile) in [
+                value for rank, value in ranked if abs(rank - share * size) <= 0.005 * size + 1
+            ]
 
 
 def test_distinct_carriers_are_within_five_percent(spark, tables_dir):
@@ -48,7 +50,9 @@ def squared_error_ratio(predictions: list, training_labels: list[bool]) -> float
 
 def test_version_forecast_beats_the_overall_share(spark, recorded):
     newest, training, later = {}, [], []
-    for poll_id, feed, polled_at, version, *_ in sorted(run_sql(recorded, POLL_VERSIONS)[1], key=lambda row: (row[2], row[0])):
+    for poll_id, feed, polled_at, version, *_ in sorted(
+        run_sql(recorded, POLL_VERSIONS)[1], key=lambda row: (row[2], row[0])
+    ):
         if version and feed in newest:
             (training if polled_at < TRAINING_END else later).append((poll_id, feed, version > newest[feed]))
         if version:
@@ -72,7 +76,9 @@ def test_download_times_beat_one_speed_for_all(spark, recorded):
     training, later = [], []
     for feed, run_id, _, _, started_at, seconds, _, size, _, finished, _ in run_sql(recorded, DOWNLOAD_SUMMARY)[1]:
         if finished and size > 0 and seconds > 0:
-            (training if started_at + timedelta(seconds=seconds) < TRAINING_END else later).append((feed, run_id, size, seconds))
+            (
+                training if started_at + timedelta(seconds=seconds) < TRAINING_END else later
+            ).append((feed, run_id, size, seconds))
     pace = median(seconds / size for *_, size, seconds in training)
     predictions = download_time_model(spark, recorded).collect()
     assert_rows([row[:-1] for row in predictions], later)
@@ -91,10 +97,17 @@ def test_a_prediction_does_not_depend_on_its_own_outcome(spark, tmp_path, model)
     results = []
     for version, seconds, status in [(at(0), 1, "success"), (at(late), 99, "failed")]:
         tables = awkward_tables()
-        tables["feed_metadata"] += [(9000, "New", at(0), 200, answer(at(0))), (9001, "New", at(late), 200, answer(version))]
-        tables["progress"] += [("New", "new", 0, "new", at(late), "chunk", 5), ("New", "new", 1, "new", at(late + seconds), "finish", None)]
+        tables["feed_metadata"] += [
+            (9000, "New", at(0), 200, answer(at(0))), (9001, "New", at(late), 200, answer(version))
+        ]
+        tables["progress"] += [
+            ("New", "new", 0, "new", at(late), "chunk", 5), ("New", "new", 1, "new", at(late + seconds), "finish", None)
+        ]
         # The end is dated before the start, as after a clock was set back.
-        tables["update_history"] += [(9000, "new", "ada", "ftp", "updating", at(late), None), (9001, "new", "ada", "ftp", status, at(late - 1), None)]
+        tables["update_history"] += [
+            (9000, "new", "ada", "ftp", "updating", at(late), None),
+            (9001, "new", "ada", "ftp", status, at(late - 1), None),
+        ]
         results.append(sorted(model(spark, write_tables(tmp_path / status, **tables), at(100_000)).collect()))
     assert results[0] != results[1]
     assert [row[-1] for row in results[0]] == [row[-1] for row in results[1]]

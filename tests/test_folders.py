@@ -21,11 +21,19 @@ def put(root: Path, files: dict[str, str | bytes]) -> None:
 
 
 def test_files_survive_a_round_trip_whatever_their_names(spark, store):
-    files = [("_a", ".zip", b""), ("a b", "ü: 100%+[1].zip", b"\x00\xff"), ("c=1", "x.gz", b"plain"), ("d", "x.ZIP", b"")]
-    parts = [(feed, name, place, content[place::] if place else content[:1]) for feed, name, content in files for place in (1, 0)]
+    files = [
+        ("_a", ".zip", b""), ("a b", "ü: 100%+[1].zip", b"\x00\xff"), ("c=1", "x.gz", b"plain"), ("d", "x.ZIP", b"")
+    ]
+    parts = [
+        (feed, name, place, content[place::] if place else content[:1])
+        for feed, name, content in files
+        for place in (1, 0)
+    ]
     write_files(spark.createDataFrame(parts, PARTS), f"file:{store}")
     assert_rows(read_files(list_files(spark, store), store).select("feed", "file_name", "body"), files)
-    assert_rows(list_archives(spark, store).drop("modified_at"), [(feed, name, len(body)) for feed, name, body in files[:2]])
+    assert_rows(
+        list_archives(spark, store).drop("modified_at"), [(feed, name, len(body)) for feed, name, body in files[:2]]
+    )
 
 
 def test_a_missing_folder_lists_nothing(spark, store):
@@ -43,7 +51,12 @@ def test_csv_files_are_read_by_a_schema_and_keep_bad_records(spark, tmp_path):
     put(tmp_path, {"A+ é/1.csv": 'id,note\n1,"two\nlines ""q"""\nx,bad\n3\n4,\n', "B/notes.txt": "id,note\n5,no\n"})
     assert_rows(
         read_csv_files(spark, str(tmp_path), "id int, note string"),
-        [("A+ é", 1, 'two\nlines "q"', None), ("A+ é", None, "bad", "x,bad"), ("A+ é", 3, None, "3"), ("A+ é", 4, None, None)],
+        [
+            ("A+ é", 1, 'two\nlines "q"', None),
+            ("A+ é", None, "bad", "x,bad"),
+            ("A+ é", 3, None, "3"),
+            ("A+ é", 4, None, None),
+        ],
     )
 
 
@@ -77,4 +90,6 @@ def test_from_landed_files_to_exported_files(spark, tmp_path):
     }
     assert {str(path.relative_to(export)): path.read_bytes() for path in export.glob("*/*/*")} == expected
     assert_rows(listing, [(*name.split("/"), len(content)) for name, content in expected.items()])
-    assert_rows(history_import(spark, tables_dir), [("ada/log.json", 0, "ada", "ftp", "success", old, None, None, None)])
+    assert_rows(
+        history_import(spark, tables_dir), [("ada/log.json", 0, "ada", "ftp", "success", old, None, None, None)]
+    )

@@ -24,7 +24,9 @@ def test_names_give_month_eligibility_and_target(spark):
         ("A_B", "sms", "remote", "A_B_2024Nov.zip", november, True, "A_B_2024Nov.txt"),
         ("A_B", "sms", "local", "A_B_2024Nov_old.zip", None, True, "A_B_old.txt"),
     ]
-    names = spark.createDataFrame([case[:4] for case in cases], "feed string, family string, side string, file_name string")
+    names = spark.createDataFrame(
+        [case[:4] for case in cases], "feed string, family string, side string, file_name string"
+    )
     assert_rows(describe_names(names).drop("token").withColumn("target", file_names.target_name()), cases)
 
 
@@ -41,7 +43,9 @@ def test_steps_of_thirty_days_can_skip_a_month(spark, day, months):
 
 
 def test_times_ignore_the_gap_in_the_session_zone(spark):
-    moments = spark.sql("SELECT TIMESTAMP_NTZ'2025-03-09 01:00:00' AS early, TIMESTAMP_NTZ'2025-03-09 02:30:00.25' AS ts")
+    moments = spark.sql(
+        "SELECT TIMESTAMP_NTZ'2025-03-09 01:00:00' AS early, TIMESTAMP_NTZ'2025-03-09 02:30:00.25' AS ts"
+    )
     row = moments.select(
         times.seconds_between("early", "ts"),
         times.floor_time("ts", 3600),
@@ -49,11 +53,19 @@ def test_times_ignore_the_gap_in_the_session_zone(spark):
         times.display_time("ts"),
         times.to_local("ts", "America/Los_Angeles"),
     ).first()
-    assert row == (5400.25, datetime(2025, 3, 9, 2), "2025-03-09T02:30:00", "Mar 9, 2025, 02:30 AM", datetime(2025, 3, 8, 18, 30, 0, 250000))
+    assert row == (
+        5400.25,
+        datetime(2025, 3, 9, 2),
+        "2025-03-09T02:30:00",
+        "Mar 9, 2025, 02:30 AM",
+        datetime(2025, 3, 8, 18, 30, 0, 250000),
+    )
 
 
 def test_speed_is_taken_over_a_tenth_of_a_second_at_least(spark):
-    speeds = spark.range(1).select(transfers.speed("1048576", "0.05").alias("early"), transfers.speed("3 * 1048576", "0.5"))
+    speeds = spark.range(1).select(
+        transfers.speed("1048576", "0.05").alias("early"), transfers.speed("3 * 1048576", "0.5")
+    )
     assert speeds.select("*", transfers.amount_text("early", "MB/s")).first() == (10.0, 6.0, "10.0MB/s")
 
 

@@ -22,7 +22,14 @@ from tests.failures import dying_after_writes
 def crash_archives(frame, **months: str | None):
     """Landed archives of one ftp feed, from the text of each month; None stands for a failed transfer."""
     rows = [
-        ("Crash", f"Crash_2025{month}.zip", START, None, None, None if text is None else zipped((f"2025{month}_Crash.txt", text)))
+        (
+            "Crash",
+            f"Crash_2025{month}.zip",
+            START,
+            None,
+            None,
+            None if text is None else zipped((f"2025{month}_Crash.txt", text)),
+        )
         for month, text in months.items()
     ]
     return landed_archives(frame("archives", rows), frame("feeds", [("Crash", "ftp", "")]))
@@ -64,7 +71,10 @@ def test_loading_a_snapshot_replaces_only_its_feed(spark, frame, store):
     one = f"{CARRIER_HEADER}\n1,,,,,,"
     load(at(0), Changed=one, Emptied=one, Broken=one, Untouched=one)
     load(at(1), Changed=f"{CARRIER_HEADER}\nx,,,,,,\n2,,,,,,", Emptied=CARRIER_HEADER, Broken="<html>")
-    assert_rows(carrier_table(spark, store).read().select("feed", "carrier_no"), [("Changed", 2), ("Broken", 1), ("Untouched", 1)])
+    assert_rows(
+        carrier_table(spark, store).read().select("feed", "carrier_no"),
+        [("Changed", 2), ("Broken", 1), ("Untouched", 1)],
+    )
     assert_rows(
         quarantine_table(spark, store).read(),
         [("Changed", at(1), 1, "carrier_no", 7, "x"), ("Broken", at(1), 0, "bad_header", None, None)],
@@ -98,7 +108,9 @@ def test_an_import_keeps_details_and_lists_what_it_cannot_read(spark, frame, sto
     entry = '{"type": "ftp", "status": "x", "timestamp": "2025-03-09T01:58:00", "details": {"tries": [1, true]}}'
     imported = ImportedHistory(spark, store)
     imported.load(frame("history_files", [("emptied", "ada", f"[{entry}]")]))
-    imported.load(frame("history_files", [("a", "ada", f"[7, {entry}]"), ("cut", "ada", f"[{entry}"), ("emptied", "ada", "[]")]))
+    imported.load(
+        frame("history_files", [("a", "ada", f"[7, {entry}]"), ("cut", "ada", f"[{entry}"), ("emptied", "ada", "[]")])
+    )
     assert_rows(imported.entries(), [("a", 1, "ada", "ftp", "x", START, '{"tries":[1,true]}')])
     assert_rows(imported.problems(), [("a", 0, "ada", "broken_element"), ("cut", None, "ada", "unreadable_file")])
 

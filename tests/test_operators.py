@@ -101,7 +101,9 @@ def test_throttle_matches_a_loop(spark):
             if ts - last >= timedelta(seconds=0.5):
                 expected.append(rows[-1])
                 last = ts
-    events = spark.createDataFrame(rng.sample(rows, len(rows)), "key string, ts timestamp_ntz, seq int, since timestamp_ntz")
+    events = spark.createDataFrame(
+        rng.sample(rows, len(rows)), "key string, ts timestamp_ntz, seq int, since timestamp_ntz"
+    )
     assert_rows(throttle(Groups(events, "key").in_order(events, ["ts", "seq"]), "since", 0.5), expected)
 
 

@@ -20,7 +20,9 @@ def test_the_in_progress_row_comes_on_top_of_the_limit(spark, tmp_path):
         update_history=[(seq, None, "ada", "socrata", "success", at(min(seq, 8)), None) for seq in range(10)],
         progress=[("Roll", "r", seq, "ada", at(seq), "chunk", 1) for seq in range(2)],
     )
-    assert_rows(history_report(spark, tables_dir, limit=3).select("entry_no", "seq"), [(0, None), (1, 8), (2, 9), (3, 7)])
+    assert_rows(
+        history_report(spark, tables_dir, limit=3).select("entry_no", "seq"), [(0, None), (1, 8), (2, 9), (3, 7)]
+    )
     assert_rows(latest_status_by_type(spark, tables_dir, "socrata").select("seq"), [(8,)])
     assert latest_status_by_type(spark, tables_dir, "sms").isEmpty()
     with pytest.raises(ValueError, match="negative"):
@@ -67,6 +69,8 @@ def test_the_command_line_runs_a_job_with_typed_options(spark, tmp_path, store):
 
 
 def test_the_command_line_follows_a_stream(spark, frame, tmp_path, store):
-    frame("feed_metadata", [(1, "Roll", START, 200, answer(START))]).write.parquet(str(tmp_path / "feed_metadata.parquet"))
+    frame(
+        "feed_metadata", [(1, "Roll", START, 200, answer(START))]
+    ).write.parquet(str(tmp_path / "feed_metadata.parquet"))
     main(["follow", "new_versions", str(tmp_path), store, "--catch-up"], spark)
     assert_rows(NewVersions(spark, store).announcements.read(), [("Roll", START, 1)])

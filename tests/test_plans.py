@@ -42,7 +42,9 @@ def test_each_answer_is_parsed_once(plan):
     assert plan("publication_cadence").count("from_json(") == 1
 
 
-@pytest.mark.parametrize("name", ["heartbeat_gaps", "downloads_hit_by_outage", "missed_nightly_runs", "candidate_month_probes"])
+@pytest.mark.parametrize(
+    "name", ["heartbeat_gaps", "downloads_hit_by_outage", "missed_nightly_runs", "candidate_month_probes"]
+)
 def test_time_ranges_need_no_product_of_tables(plan, name):
     assert not {"CartesianProduct", "BroadcastNestedLoopJoin"} & set(operators(plan(name)))
 

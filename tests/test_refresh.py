@@ -54,7 +54,9 @@ def content(mirror: Mirror) -> list[list]:
 
 
 def test_nightly_refresh_combines_the_families_and_the_extraction(spark, tables_dir):
-    good = {(archive.feed, archive.name) for archive in brute_force.landed(tables_dir) if archive.outcome == "extracted"}
+    good = {
+        (archive.feed, archive.name) for archive in brute_force.landed(tables_dir) if archive.outcome == "extracted"
+    }
     expected = []
     for feed, outcome, _, held, *_ in run_sql(tables_dir, sql.SOCRATA_REFRESH)[1]:
         outcome = "failed" if outcome.endswith("failed") else outcome
@@ -67,15 +69,24 @@ def test_nightly_refresh_combines_the_families_and_the_extraction(spark, tables_
 
 def test_a_run_replaces_only_what_it_fetched_and_a_second_one_changes_nothing(spark, fleet, store):
     mirror, began = Mirror(spark, store), utc_now()
-    mirror.store_snapshots(spark.createDataFrame([("Good", OLD, "old"), ("Lost", OLD, "old")], "feed string, version_ts timestamp_ntz, body string"))
+    mirror.store_snapshots(
+        spark.createDataFrame(
+            [("Good", OLD, "old"), ("Lost", OLD, "old")], "feed string, version_ts timestamp_ntz, body string"
+        )
+    )
     nightly_refresh(spark, fleet, store)
 
     assert_rows(mirror.snapshots.read().select("feed", "body"), [("Good", "new"), ("Lost", "old")])
     assert_rows(mirror.versions().select("feed", "local_ts"), [("Good", NEW), ("Lost", OLD)])
     files = {"Crash": ["Crash_2025Mar.zip"], "Cut": ["Cut_2025Jan.zip", "notes"]}
     files |= {"Marks": ["Marks_2025Mar.zip", "notes"], "Page": ["Page_2025Jan.zip", "notes"]}
-    assert_rows(mirror.files.read().select("feed", "file_name"), [(feed, name) for feed in files for name in files[feed]])
-    assert_rows(mirror.extracted.blocks().select("target_name", "content"), [("2025Mar_Crash.txt", b"march"), ("2025Jan_Cut.txt", b"kept")])
+    assert_rows(
+        mirror.files.read().select("feed", "file_name"), [(feed, name) for feed in files for name in files[feed]]
+    )
+    assert_rows(
+        mirror.extracted.blocks().select("target_name", "content"),
+        [("2025Mar_Crash.txt", b"march"), ("2025Jan_Cut.txt", b"kept")],
+    )
     assert_rows(mirror.outcomes.read().where("error IS NOT NULL").select("feed"), [("Lost",), ("Cut",), ("Page",)])
 
     after_first = content(mirror)

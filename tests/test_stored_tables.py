@@ -5,7 +5,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from feedops.sources.shared_folder import new_folder, pin, pin_scope
-from feedops.sources.stored import StoredTable
+from feedops.sources.stored import StoredTable, obsolete_folders
 from tests.comparison import assert_rows
 
 SCHEMA = "name string, value int"
@@ -29,7 +29,7 @@ def test_a_write_replaces_only_its_own_keys(spark, store, rows, compact_every):
     assert_rows(table.last_written(), [("a", 3), (None, 3)])
     assert first.count() == 5
     assert table.version() == 3
-    assert len(table.obsolete_folders()) == (2 if compact_every else 0)
+    assert len(obsolete_folders(spark, store)) == (2 if compact_every else 0)
 
 
 def test_a_failed_write_changes_nothing(spark, store, rows):

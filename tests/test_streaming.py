@@ -101,7 +101,9 @@ def test_archive_extraction(spark, awkward, store, rough_ride):
 
 def test_new_versions(spark, awkward, store, rough_ride):
     announced = rough_ride(lambda: NewVersions(spark, store), "feed_metadata").announcements.read().collect()
-    shown = {(feed, version, poll_id) for poll_id, feed, _, version, *_ in run_sql(awkward, POLL_VERSIONS)[1] if version}
+    shown = {
+        (feed, version, poll_id) for poll_id, feed, _, version, *_ in run_sql(awkward, POLL_VERSIONS)[1] if version
+    }
     assert set(announced) <= shown
     assert_rows([row[:2] for row in announced], {row[:2] for row in shown})
 
@@ -113,7 +115,10 @@ def test_active_downloads(spark, awkward, store, rough_ride):
 
 def test_a_feed_leaves_the_live_table_when_its_download_finishes(spark, store, inbox):
     follower = ActiveDownloads(spark, store)
-    events = [("Roll", "r", seq, "ada", at(second), "chunk", 2**20) for seq, second in enumerate([0.2, 0.4, 0.5, 0.9, 1, 1.4], 1)]
+    events = [
+        ("Roll", "r", seq, "ada", at(second), "chunk", 2**20)
+        for seq, second in enumerate([0.2, 0.4, 0.5, 0.9, 1, 1.4], 1)
+    ]
     deliveries = [
         (events, [(at(1.4), "6.0MB", "5.0MB/s")]),
         ([("Roll", "r", 0, "ada", at(0), "start", None)], [(at(1), "5.0MB", "5.0MB/s")]),
@@ -126,7 +131,9 @@ def test_a_feed_leaves_the_live_table_when_its_download_finishes(spark, store, i
 
 
 def test_progress_samples(spark, awkward, store, rough_ride):
-    follower = rough_ride(lambda: ProgressSamples(spark, store), "progress", order=[("ts", "ascending"), ("seq", "ascending")])
+    follower = rough_ride(
+        lambda: ProgressSamples(spark, store), "progress", order=[("ts", "ascending"), ("seq", "ascending")]
+    )
     assert_matches_sql(follower.samples.read(), awkward, PROGRESS_SAMPLES)
 
 
