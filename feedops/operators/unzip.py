@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-BLOCK_BYTES = 256 * 1024
+BLOCK_BYTES = 64 * 1024
 _BATCH_BYTES = 16 * 1024**2
 _BATCH_ROWS = 10_000
 

@@ -8,7 +8,7 @@ from feedops.operators.groups import Groups, group_sum
 from feedops.operators.relational import latest
 from feedops.plans.archives.landed import extracted_blocks, landed_archives, valid_reports
 from feedops.plans.archives.monthly_reports import as_statements, merge_statements
-from feedops.plans.snapshots.records import current, valid_records
+from feedops.plans.snapshots.records import current_records, valid_only
 from feedops.sources.shared_folder import pin
 from feedops.sources.tables import Tables
 
@@ -31,7 +31,7 @@ def unknown_carriers(spark: SparkSession, tables_dir: str) -> DataFrame:
         .groupBy("carrier_no")
         .agg(*exprs("sum(reports) AS reports", "count(*) AS feeds", "max(last_event_date) AS last_event_date"))
     )
-    known = valid_records(current(tables["csv_snapshots"])).select("carrier_no").distinct()
+    known = valid_only(current_records(tables["csv_snapshots"])).select("carrier_no").distinct()
     return named.join(known, "carrier_no", "left_anti")
 
 
@@ -63,7 +63,9 @@ def downstream_carrier_analysis(
     It is up for `review` from `review_ratio` on, if at least `min_reports` reports bear that out.
     """
     tables = Tables(spark, tables_dir)
-    registered = latest(valid_records(current(tables["csv_snapshots"])), ["carrier_no"], "version_ts, feed, record_no")
+    registered = latest(
+        valid_only(current_records(tables["csv_snapshots"])), ["carrier_no"], "version_ts, feed, record_no"
+    )
     reported = (
         merge_statements(as_statements(_landed_reports(tables).where("period IS NOT NULL")))
         .groupBy("carrier_no")

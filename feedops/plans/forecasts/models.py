@@ -22,7 +22,7 @@ TRAINING_END = datetime(2025, 3, 24)
 def new_version_forecast(spark: SparkSession, tables_dir: str, training_end: datetime = TRAINING_END) -> DataFrame:
     """The chance that a poll finds a version later than all seen before, so that needless ones can be skipped.
 
-    Feeds tend to publish at a fixed time of day. The model asks how often that time has come round
+    Feeds tend to publish at a fixed time of day. The model asks how often that time has passed
     since the last poll, whether only on a weekend that the feed has never used, and how the age of
     the newest version compares with the last pause between versions.
     """

@@ -19,7 +19,7 @@ def alias_feed_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     snapshots = read_table(spark, tables_dir, "csv_snapshots")
     filled = usable(snapshots).where(has_second_row("body"))
-    published = pin(filled.selectExpr("feed AS node", "unhex(sha2(body, 256)) AS digest"))
+    published = pin(filled.selectExpr("feed AS node", "unhex(sha2(body, 256)) AS digest").distinct())
     smallest = published.groupBy("digest").agg(F.expr("min(node) AS root"))
     links = lookup(published, smallest, ["digest"], "inner").where("node <> root")
     members = connected_components(links).selectExpr("node AS feed", "root AS group_feed")

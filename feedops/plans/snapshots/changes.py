@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedops.functions import exprs
 from feedops.operators.groups import Groups, following, previous
 from feedops.operators.relational import halves, lookup
-from feedops.plans.snapshots.records import CARRIER, CARRIER_FIELDS, SNAPSHOT, usable, valid_records
+from feedops.plans.snapshots.records import CARRIER, CARRIER_FIELDS, SNAPSHOT, carrier_records, usable, valid_only
 from feedops.sources.shared_folder import new_folder, pin
 from feedops.sources.stored import StoredTable
 from feedops.sources.tables import read_table
@@ -60,7 +60,7 @@ def snapshot_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     snapshots = usable(stored)
     versions = _with_neighbours(Groups(stored, "feed"), snapshots)
     comparable = pin(versions.where("coalesce(previous_version_ts, next_version_ts) IS NOT NULL"))
-    changes = _transitions(valid_records(lookup(snapshots, comparable, SNAPSHOT, "inner")))
+    changes = _transitions(valid_only(carrier_records(lookup(snapshots, comparable, SNAPSHOT, "inner"))))
     differing = ", ".join(f"IF(before.{name} <=> after.{name}, NULL, '{name}')" for name in CARRIER_FIELDS)
     return changes.where("previous_version_ts IS NOT NULL").selectExpr(
         *SNAPSHOT,
@@ -90,7 +90,7 @@ class CarrierHistory:
         with_base = new.selectExpr("feed", "explode(array_compact(array(merged_to, version_ts))) AS version_ts")
         versions = pin(_with_neighbours(Groups(snapshots, "feed"), with_base))
 
-        records = valid_records(lookup(new.drop("merged_to"), versions, SNAPSHOT, "inner"))
+        records = valid_only(carrier_records(lookup(new.drop("merged_to"), versions, SNAPSHOT, "inner")))
         bases = versions.join(merged.withColumnRenamed("merged_to", "version_ts"), list(SNAPSHOT), "left_semi")
         compared = records.unionByName(self._open_states(bases), allowMissingColumns=True)
         changes = pin(_transitions(compared).drop("before"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedops.plans.snapshots.records import CARRIER, SNAPSHOT, carrier_records, current, unusable, usable
+from feedops.plans.snapshots.records import CARRIER, SNAPSHOT, carrier_records, current_records, unusable, usable
 from feedops.sources.shared_folder import cached, new_folder
 from feedops.sources.stored import StoredTable
 from feedops.sources.tables import read_table
@@ -27,7 +27,7 @@ def _rejects(snapshots: DataFrame, records: DataFrame) -> DataFrame:
 def load_snapshots(snapshots: DataFrame, store: str) -> None:
     """Replace the rows of each feed that has a usable snapshot by the valid records of its newest one."""
     spark = snapshots.sparkSession
-    with cached(carrier_records(current(snapshots))) as records:
+    with cached(current_records(snapshots)) as records:
         quarantine_table(spark, store).write(_rejects(snapshots, records))
         carrier_table(spark, store).write(records.where("problem IS NULL"), clear=usable(snapshots))
 

@@ -38,28 +38,34 @@ def unusable(snapshots: DataFrame) -> DataFrame:
     return rejected.selectExpr(*SNAPSHOT, "IF(body IS NULL, 'no_body', 'bad_header') AS reason").distinct()
 
 
-def current(snapshots: DataFrame) -> DataFrame:
-    """Each feed's usable snapshot with the greatest version."""
-    return latest(usable(snapshots), ["feed"], "version_ts")
-
-
-def carrier_records(
-    snapshots: DataFrame, rows_per_block: int = _ROWS_PER_BLOCK, split_from_bytes: int = _SPLIT_FROM_BYTES
-) -> DataFrame:
+def carrier_records(snapshots: DataFrame) -> DataFrame:
     """The records of usable snapshots, valid or not, numbered from 1 as `record_no`. Other columns are kept.
 
-    Long bodies are cut into blocks of rows. The one shuffle that drops repeated snapshots thus also
-    shares the parsing of a huge one among many tasks.
+    The one shuffle that drops repeated snapshots also deals out their blocks.
     """
-    pieces = F.posexplode(split_blocks("body", rows_per_block, split_from_bytes)).alias("block_no", "block")
-    blocks = snapshots.select("*", pieces).drop("body").distinct()
+    return _parse_blocks(_blocks(snapshots).distinct())
+
+
+def current_records(snapshots: DataFrame) -> DataFrame:
+    """The `carrier_records` of each feed's usable snapshot with the greatest version."""
+    newest = latest(usable(snapshots), ["feed"], "version_ts")
+    return _parse_blocks(_blocks(newest).repartition("feed", "block_no"))
+
+
+def valid_only(records: DataFrame) -> DataFrame:
+    return records.where("problem IS NULL").drop("problem", "field_count", "bad_value")
+
+
+def _blocks(snapshots: DataFrame) -> DataFrame:
+    """Cut long bodies into blocks of rows, so that many tasks can share the parsing of a huge one."""
+    blocks = split_blocks("body", _ROWS_PER_BLOCK, _SPLIT_FROM_BYTES)
+    return snapshots.select("*", F.posexplode(blocks).alias("block_no", "block")).drop("body")
+
+
+def _parse_blocks(blocks: DataFrame) -> DataFrame:
     rows = (
         blocks.select("*", F.posexplode(split_rows("block")).alias("place", "row"))
-        .withColumn("record_no", F.expr(f"block_no * {rows_per_block}L + place"))
+        .withColumn("record_no", F.expr(f"block_no * {_ROWS_PER_BLOCK}L + place"))
         .where("record_no > 0")
     )
     return parse_records(rows, "row", CARRIER).drop("block_no", "block", "place", "row")
-
-
-def valid_records(snapshots: DataFrame) -> DataFrame:
-    return carrier_records(snapshots).where("problem IS NULL").drop("problem", "field_count", "bad_value")

@@ -15,7 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from feedops.operators.relational import shuffle_partitions
-from feedops.sources.shared_folder import pin
+from feedops.sources.shared_folder import hadoop_path, pin
+
+# Files that are still being written, or that a lost task left behind, begin like this and are never listed.
+_UNFINISHED = ".feedops-unfinished-"
 
 _BATCH_ROWS = 10_000
 _LISTING = pa.schema(
@@ -23,11 +26,13 @@ _LISTING = pa.schema(
 )
 
 
-def _locate(root: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and path for a location written the way Spark takes it."""
-    if root.startswith("file:") or "://" not in root:
-        return fs.LocalFileSystem(), root.removeprefix("file://").removeprefix("file:")
-    return fs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
+def _locate(spark: SparkSession, root: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system and path for a location. One without a scheme lies on the session's default file system."""
+    filesystem, path = hadoop_path(spark, root)
+    location = filesystem.makeQualified(path).toString()
+    if location.startswith("file:"):
+        return fs.LocalFileSystem(), location.removeprefix("file:")
+    return fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
 
 
 def _plain_name(name: str) -> str:
@@ -42,16 +47,15 @@ def write_files(parts: DataFrame, root: str) -> None:
     A file is its parts in order. It gets its name only once it is complete, so a task that is lost
     or run twice leaves no half-written file under a real name.
     """
-    filesystem, path = _locate(root)
+    filesystem, path = _locate(parts.sparkSession, root)
     if filesystem.get_file_info(path).type != fs.FileType.NotFound:
         raise FileExistsError(root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, path = _locate(root)
         rows = (row for batch in batches for row in batch.to_pylist())
         for (feed, file_name), pieces in groupby(rows, key=lambda row: (row["feed"], row["file_name"])):
             folder = f"{path}/{_plain_name(feed)}"
-            final, unfinished = f"{folder}/{_plain_name(file_name)}", f"{folder}/.{uuid.uuid4().hex}.part"
+            final, unfinished = f"{folder}/{_plain_name(file_name)}", f"{folder}/{_UNFINISHED}{uuid.uuid4().hex}"
             filesystem.create_dir(folder)
             with filesystem.open_output_stream(unfinished, compression=None) as stream:
                 for piece in pieces:
@@ -72,22 +76,21 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
 
     One task reads the names of the feed folders, and all tasks share the listing of those folders.
     """
+    filesystem, path = _locate(spark, root)
 
     def list_feeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, path = _locate(root)
         for _ in batches:
             entries = filesystem.get_file_info(fs.FileSelector(path, allow_not_found=True))
             names = [entry.base_name for entry in entries if entry.type == fs.FileType.Directory]
             yield pa.record_batch({"feed": pa.array(names, pa.string())})
 
     def list_feed_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, path = _locate(root)
         files = (
             dict(zip(_LISTING.names, (feed, entry.base_name, entry.size, entry.mtime), strict=True))
             for batch in batches
             for feed in batch["feed"].to_pylist()
             for entry in filesystem.get_file_info(fs.FileSelector(f"{path}/{feed}", allow_not_found=True))
-            if entry.is_file
+            if entry.is_file and not entry.base_name.startswith(_UNFINISHED)
         )
         for some in batched(files, _BATCH_ROWS):
             yield pa.RecordBatch.from_pylist(some, _LISTING)
@@ -100,9 +103,9 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
 
 def read_files(listing: DataFrame, root: str) -> DataFrame:
     """Add the `body` of each listed file; null if it has gone meanwhile. Filter the listing first to read less."""
+    filesystem, path = _locate(listing.sparkSession, root)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, path = _locate(root)
         for batch in batches:
             for place, file in enumerate(batch.select(["feed", "file_name"]).to_pylist()):
                 try:

@@ -13,7 +13,8 @@ from feedops.operators.groups import SLICE, Groups
 from feedops.operators.relational import halves, latest
 from feedops.operators.throttle import throttle
 from feedops.operators.unzip import extract_member, split_lines
-from feedops.plans.snapshots.records import carrier_records, usable
+from feedops.plans.history.saved_files import parse_history_files
+from feedops.plans.snapshots.records import carrier_records, current_records, usable
 from feedops.sources.tables import read_table
 from tests.awkward import START, at, zipped
 from tests.brute_force import CARRIER_HEADER
@@ -138,9 +139,28 @@ def test_blocks_of_a_member_add_up_to_its_bytes_and_lines(spark):
     assert_rows(split_lines(blocks).select("line_no", "line"), enumerate(lines, 1))
 
 
-def test_cutting_snapshots_into_blocks_changes_no_record(spark, awkward):
+def test_cutting_snapshots_into_blocks_changes_no_record(spark, awkward, monkeypatch):
     snapshots = usable(read_table(spark, awkward, "csv_snapshots"))
-    assert_rows(carrier_records(snapshots, rows_per_block=2, split_from_bytes=0), carrier_records(snapshots).collect())
+    uncut = carrier_records(snapshots).collect()
+    monkeypatch.setattr("feedops.plans.snapshots.records._ROWS_PER_BLOCK", 2)
+    monkeypatch.setattr("feedops.plans.snapshots.records._SPLIT_FROM_BYTES", 0)
+    assert_rows(carrier_records(snapshots), uncut)
+
+
+def test_cutting_history_files_into_chunks_changes_no_entry(spark, awkward, monkeypatch):
+    files = read_table(spark, awkward, "history_files")
+    uncut = parse_history_files(files).collect()
+    monkeypatch.setattr("feedops.plans.history.saved_files._CHUNK_ELEMENTS", 3)
+    assert_rows(parse_history_files(files), uncut)
+
+
+@pytest.mark.parametrize("read_records", [carrier_records, current_records])
+def test_a_huge_snapshot_is_parsed_by_several_tasks(frame, settings, read_records):
+    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    body = CARRIER_HEADER + "\n1,Ash,QA,2,10.50,2020-02-29," * 30_000
+    records = read_records(frame("csv_snapshots", [("Roll", START, START, body)]))
+    sizes = [row["count"] for row in records.groupBy(F.spark_partition_id()).count().collect()]
+    assert (len(sizes), sum(sizes)) == (2, 30_000)
 
 
 def test_a_huge_quoted_field_is_read_whole(frame):
