@@ -37,7 +37,11 @@ _ALL = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 @dataclass(frozen=True)
 class Scan:
-    """A window function over `value`, with the SQL templates that assemble it from slices."""
+    """A window function over `value`, with the SQL templates that assemble it from slices.
+
+    `function` runs over the rows of a slice with `row_frame`, which gives a row's own part, and over
+    the `summary` of every slice with `slice_frame`, which gives the carried part. `merge` joins the two.
+    """
 
     value: str
     function: str
@@ -68,10 +72,12 @@ def running_sum(value: str) -> Scan:
 
 
 def running_min(value: str) -> Scan:
+    """The least value up to and including the row."""
     return Scan(value, "min({value})", _UP_TO_HERE, _BEFORE, "min({value})", "least({own}, {carried})")
 
 
 def max_before(value: str) -> Scan:
+    """The greatest value before the row."""
     return Scan(value, "max({value})", _BEFORE, _BEFORE, "max({value})", "greatest({own}, {carried})")
 
 
@@ -180,7 +186,9 @@ class Groups:
     def with_median(self, rows: DataFrame, value: str) -> DataFrame:
         """Add `median`, the exact median of the group's non-null values, and `members`, their number."""
         counted = f"int({value} IS NOT NULL)"
-        ranked = self.in_order(rows, [value]).scan(_place=running_sum(counted), members=group_sum(counted))
+        # The hash breaks ties, so that a value which many rows share can be cut into slices too.
+        ordered = self.in_order(rows, [value, f"xxhash64({', '.join(rows.columns)})"])
+        ranked = ordered.scan(_place=running_sum(counted), members=group_sum(counted))
         weight = "(int(_place = (members + 1) DIV 2) + int(_place = members DIV 2 + 1)) / 2"
         return ranked.scan(median=group_sum(f"{value} * {weight}")).rows().drop("_place")
 

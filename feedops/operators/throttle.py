@@ -15,46 +15,48 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedops.functions.times import epoch_micros
 from feedops.operators.groups import SLICE, OrderedRows
 
 
 def throttle(ordered: OrderedRows, since: str, interval_s: float) -> DataFrame:
     """Keep each row that comes `interval_s` or more after the last one kept in its group.
 
-    The rows must be ordered by a time first. `since` is the moment, the same for a whole group and not
-    after its first row, from which the first interval is counted. Keys and times must not be null.
+    The rows must be ordered by a time column first. `since` is the moment, the same for a whole group and
+    not after its first row, from which the first interval is counted. Keys and times must not be null.
     """
     gap = round(interval_s * 1e6)
     if gap <= 0:
         raise ValueError("the interval must be at least one microsecond")
-    keys, order = ordered.keys, ordered.order
-    micros = {"_at": epoch_micros(order[0]), "_since": epoch_micros(since)}
-    timed = ordered.transform(lambda rows: rows.withColumns(micros))
-    kept = _walk(timed.ordinary, keys, order, gap)
-    if timed.hot:
+    keys, order, ts = ordered.keys, ordered.order, ordered.order[0]
+    rows = ordered.add(f"{since} AS _since")
+    kept = _walk(rows.ordinary, keys, order, gap, ts, ts)
+    if rows.hot:
         slice_keys = [*keys, SLICE]
         # At most one row for each slice and each hot key; slices that keep nothing have none.
-        entries = F.broadcast(_slice_entries(timed.hot.dealt_out, keys, gap))
-        entered = timed.hot.dealt_out.drop("_since").join(entries, slice_keys)
-        kept = kept.unionByName(_walk(entered, slice_keys, order, gap).drop(SLICE))
-    return kept.drop("_at", "_since")
+        entries = F.broadcast(_slice_entries(rows.hot.dealt_out, keys, gap, ts))
+        entered = rows.hot.dealt_out.drop("_since").join(entries, slice_keys)
+        kept = kept.unionByName(_walk(entered, slice_keys, order, gap, ts, ts).drop(SLICE))
+    return kept.drop("_since")
 
 
-def _walk(rows: DataFrame, keys: Sequence[str], order: Sequence[str], gap: int, until: str = "_at") -> DataFrame:
-    """Keep the rows whose `_at` lies `gap` or more after `until` of the last row kept."""
+def _micros(times: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return times.cast(pa.int64()).to_numpy()
+
+
+def _walk(rows: DataFrame, keys: Sequence[str], order: Sequence[str], gap: int, begin: str, end: str) -> DataFrame:
+    """Keep the rows whose time `begin` lies `gap` microseconds or more after the time `end` of the last row kept."""
 
     def keep_due(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         due = 0
         for batch in batches:
             is_kept = []
-            columns = (batch[name].to_numpy().tolist() for name in ("_place", "_since", "_at", until))
-            for place, since, at, end in zip(*columns, strict=True):
+            times = (_micros(batch[name]).tolist() for name in ("_since", begin, end))
+            for place, since, begins, ends in zip(batch["_place"].to_numpy().tolist(), *times, strict=True):
                 if place == 1:
                     due = since + gap
-                is_kept.append(at >= due)
-                if at >= due:
-                    due = end + gap
+                is_kept.append(begins >= due)
+                if begins >= due:
+                    due = ends + gap
             yield batch.filter(pa.array(is_kept, pa.bool_()))
 
     # The window brings each group together. After a scan it and the sort find their work already done.
@@ -62,18 +64,18 @@ def _walk(rows: DataFrame, keys: Sequence[str], order: Sequence[str], gap: int,
     return placed.sortWithinPartitions(*keys, *order).mapInArrow(keep_due, placed.schema).drop("_place")
 
 
-def _slice_entries(hot: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:
+def _slice_entries(hot: DataFrame, keys: Sequence[str], gap: int, ts: str) -> DataFrame:
     """For each slice that keeps a row, `_since`: the time of the last row kept before the slice."""
 
     def list_passages(rows: pa.Table) -> pa.Table:
-        first, last = _passages(np.unique(rows["_at"].to_numpy()), gap)
-        labels = rows.drop_columns("_at").take(np.zeros(len(first), dtype=np.int64))
-        return labels.append_column("_at", pa.array(first)).append_column("_last", pa.array(last))
+        first, last = (pa.array(times, rows[ts].type) for times in _passages(np.unique(_micros(rows[ts])), gap))
+        labels = rows.drop_columns(ts).take(np.zeros(len(first), dtype=np.int64))
+        return labels.append_column(ts, first).append_column("_last", last)
 
-    times = hot.select(*keys, SLICE, "_since", "_at")
-    schema = times.withColumn("_last", F.col("_at")).schema.toNullable()
+    times = hot.select(*keys, SLICE, "_since", ts)
+    schema = times.withColumn("_last", F.col(ts)).schema.toNullable()
     passages = times.groupBy(*keys, SLICE).applyInArrow(list_passages, schema)
-    taken = _walk(passages, keys, [SLICE, "_at"], gap, until="_last")
+    taken = _walk(passages, keys, [SLICE, ts], gap, ts, "_last")
     last_before = F.lag("_last").over(Window.partitionBy(*keys).orderBy(SLICE))
     return taken.select(*keys, SLICE, F.coalesce(last_before, "_since").alias("_since"))
 
@@ -82,6 +84,7 @@ def _passages(times: np.ndarray, gap: int) -> tuple[np.ndarray, np.ndarray]:
     """For each time that can be the last one kept: the latest first time that leads to it, and itself."""
     successor = np.searchsorted(times, times + gap)
     end = np.where(successor < len(times), successor, np.arange(len(times)))
+    # Each pass doubles how far the chains of successors have been followed.
     for _ in range(len(times).bit_length()):
         end = end[end]
     end = end[: successor[0] + 1]

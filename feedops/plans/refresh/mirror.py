@@ -13,7 +13,7 @@ from feedops.sources.stored import StoredTable
 from feedops.sources.tables import SCHEMAS, Inputs
 
 _SNAPSHOTS = "feed string, version_ts timestamp_ntz, stored_bytes bigint, stored_sha256 string, body string"
-_FILES = "feed string, file_name string, size_bytes bigint, body binary"
+_FILES = "feed string, file_name string, size_bytes bigint, fetch_no bigint, body binary"
 _OUTCOMES = (
     "run_id string, feed string, family string, outcome string, error string,"
     " local_ts timestamp_ntz, remote_ts timestamp_ntz, local_file string, remote_file string,"
@@ -26,7 +26,7 @@ class Mirror:
 
     - `snapshots`: the one CSV body held for each socrata feed
     - `commits`: every write of a feed's version file; the latest one counts
-    - `files`: the files held for monthly feeds
+    - `files`: the files held for monthly feeds; `fetch_no` orders those that a refresh stored
     - `extracted`: the target members of the archives held
     - `history`: a start and a final entry for each family of each run
     - `outcomes`: what each run did, or failed to do, with each feed
@@ -52,7 +52,8 @@ class Mirror:
             listed = inputs["file_manifest"].where("side = 'local'").selectExpr(*ARCHIVE, "size_bytes").distinct()
             with_body = listed.join(inputs["archives"].select(*ARCHIVE, "body"), list(ARCHIVE))
             without_body = listed.join(inputs["archives"], list(ARCHIVE), "left_anti")
-            self.files.write(with_body.unionByName(without_body, allowMissingColumns=True))
+            adopted = with_body.unionByName(without_body, allowMissingColumns=True)
+            self.files.write(adopted.selectExpr("*", "NULL AS fetch_no"))
 
     def adopt_history(self, inputs: Inputs) -> None:
         """Start from a copy of the workers' log, unless the mirror has a history of its own."""
@@ -64,6 +65,11 @@ class Mirror:
         measured = snapshots.selectExpr("*", "octet_length(body) AS stored_bytes", "sha2(body, 256) AS stored_sha256")
         self.snapshots.write(measured)
 
+    def store_files(self, files: DataFrame) -> None:
+        """Add files given as `(feed, file_name, body)`. All appear at once or none."""
+        fetch_no = self.files.version() + 1
+        self.files.write(files.selectExpr("*", "length(body) AS size_bytes", f"{fetch_no} AS fetch_no"))
+
     def record_versions(self, versions: DataFrame) -> None:
         """Commit `version_ts` for each feed. `committed_at` is the time of the feed's latest commit, or null.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedops.defaults import CHECK_DATE
 from feedops.functions.file_names import is_removable
 from feedops.functions.transfers import is_html_type
-from feedops.operators.relational import lookup
+from feedops.operators.relational import latest, lookup
 from feedops.plans.archives.landed import ARCHIVE
 from feedops.plans.freshness.checks import check_files
 from feedops.plans.history.log import new_run_id
@@ -23,22 +23,16 @@ def refresh_files(inputs: Inputs, mirror: Mirror, run_id: str, family: str, chec
     A feed whose transfer failed, or brought a web page, keeps all its files and stops no other.
     Returns whether any feed was updated.
     """
-    held_before = mirror.files.read().selectExpr(*ARCHIVE)
-    checks = pin(check_files(inputs, family, held_before, check_date))
+    checks = pin(check_files(inputs, family, mirror.files.read(), check_date))
 
     fetchable = inputs["archives"].where("body IS NOT NULL")
     if family == "sms":
         fetchable = fetchable.where(~is_html_type("content_type"))
     due = checks.where("update_needed").selectExpr("feed", "remote_file AS file_name")
-    fetched = fetchable.join(due, list(ARCHIVE), "left_semi")
-    mirror.files.write(fetched.selectExpr("*", "length(body) AS size_bytes"))
-
-    stored = mirror.files.last_written().selectExpr("feed", "file_name AS stored_file", "size_bytes AS stored_bytes")
-    displaced = (
-        lookup(held_before, stored, ["feed"], "inner")
-        .withColumn("family", F.lit(family))
-        .where(is_removable() & F.expr("file_name <> stored_file"))
-    )
+    mirror.store_files(fetchable.join(due, list(ARCHIVE), "left_semi"))
+    stored = mirror.files.last_written().selectExpr("feed", "size_bytes AS stored_bytes")
+
+    displaced = pin(_displaced_files(mirror.files.read(), checks.select("feed", "family")))
     mirror.files.drop(displaced)
 
     removed = displaced.groupBy("feed").agg(F.expr("count(*) AS removed_files"))
@@ -50,15 +44,23 @@ def refresh_files(inputs: Inputs, mirror: Mirror, run_id: str, family: str, chec
             """CASE
                 WHEN remote_file IS NULL THEN 'no_remote'
                 WHEN NOT update_needed THEN 'no_update'
-                WHEN stored_file IS NULL THEN 'failed'
+                WHEN stored_bytes IS NULL THEN 'failed'
                 ELSE 'updated'
             END AS outcome""",
-            "IF(update_needed AND stored_file IS NULL, 'the archive could not be fetched', NULL) AS error",
+            "IF(update_needed AND stored_bytes IS NULL, 'the archive could not be fetched', NULL) AS error",
         ),
     )
     return not stored.isEmpty()
 
 
+def _displaced_files(files: DataFrame, feeds: DataFrame) -> DataFrame:
+    """The files that each feed's last fetched archive replaces, also if a run that died since has fetched it."""
+    fetched = files.where("fetch_no IS NOT NULL").selectExpr("feed", "file_name AS fetched_file", "fetch_no")
+    last_fetched = latest(fetched, ["feed"], "fetch_no").join(feeds, "feed")
+    others = lookup(files.select(*ARCHIVE), last_fetched, ["feed"], "inner").where("file_name <> fetched_file")
+    return others.where(is_removable()).select(*ARCHIVE)
+
+
 def _refresh_family(
     spark: SparkSession, tables_dir: str, store: str | None, family: str, check_date: date
 ) -> DataFrame:

@@ -30,6 +30,11 @@ def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObj
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    filesystem, path = hadoop_path(spark, location)
+    return filesystem.exists(path)
+
+
 def pin(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Write the rows to a new shared folder and read them back, in `spark` if that is given.
 

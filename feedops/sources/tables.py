@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from feedops.sources.shared_folder import exists
+
 SCHEMAS = {
     # The catalogue: one row per feed.
     "feeds": "feed string, family string, url string",
@@ -32,10 +34,16 @@ SCHEMAS = {
     "heartbeats": "worker string, checked_at timestamp_ntz, ts timestamp_ntz",
 }
 
+# A fleet that has not written one of these yet has no versions, files or history.
+_MAY_BE_MISSING = ("feed_state", "file_manifest", "update_history", "history_files")
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table `<folder>/<name>.parquet`, which may be one file or a folder of files."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    path = f"{folder}/{name}.parquet"
+    if name in _MAY_BE_MISSING and not exists(spark, path) and exists(spark, folder):
+        return empty_table(spark, SCHEMAS[name])
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:

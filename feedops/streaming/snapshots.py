@@ -1,13 +1,15 @@
 """Keep a mirror's snapshots current as they land."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from feedops.operators.relational import latest, lookup
+from feedops.plans.freshness.versions import local_versions
 from feedops.plans.listings.files import feeds_of
 from feedops.plans.refresh.mirror import Mirror
 from feedops.sources.shared_folder import pin
 from feedops.sources.tables import Inputs
-from feedops.streaming.job import StreamJob
+from feedops.streaming.job import EVERY_SECOND, StreamJob
 
 _IS_NEWER = "(version_ts <= local_ts) IS NOT TRUE"
 
@@ -23,9 +25,13 @@ class IncrementalRefresh(StreamJob):
     def __init__(self, spark: SparkSession, store: str, inputs: Inputs) -> None:
         super().__init__(spark, store)
         self.mirror = Mirror(spark, store)
-        self.mirror.adopt_versions(inputs)
+        self._inputs = inputs
         self._feeds = feeds_of(inputs["feeds"], "socrata").drop("family")
 
+    def start(self, stream: DataFrame, trigger: dict = EVERY_SECOND) -> StreamingQuery:
+        self.mirror.adopt_versions(self._inputs)
+        return super().start(stream, trigger)
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         held = pin(self._feeds.join(self.mirror.versions(), "feed", "left").where("unreadable IS NOT TRUE"))
         newer = lookup(batch.where("body IS NOT NULL"), held, ["feed"], "inner").where(_IS_NEWER)
@@ -34,8 +40,9 @@ class IncrementalRefresh(StreamJob):
         self.mirror.store_snapshots(latest(newer.selectExpr("feed", "version_ts", "body"), ["feed"], "version_ts"))
         self.mirror.record_versions(self.mirror.snapshots.last_written().join(held, "feed"))
 
-    def changes_since(self, versions_before: DataFrame) -> DataFrame:
-        """For each socrata feed: its version in an earlier `mirror.versions()`, its version now, and what is stored."""
+    def summary(self) -> DataFrame:
+        """For each socrata feed: the version that the mirror started from, its version now, and what is stored."""
+        versions_before = local_versions(self._inputs["feed_state"])
         return (
             self._feeds.join(versions_before.selectExpr("feed", "local_ts AS version_before"), "feed", "left")
             .join(self.mirror.versions().selectExpr("feed", "local_ts AS version_after"), "feed", "left")

@@ -25,7 +25,7 @@ def test_files_survive_a_round_trip_whatever_their_names(spark, store):
         ("_a", ".zip", b""), ("a b", "ü: 100%+[1].zip", b"\x00\xff"), ("c=1", "x.gz", b"plain"), ("d", "x.ZIP", b"")
     ]
     parts = [
-        (feed, name, place, content[place::] if place else content[:1])
+        (feed, name, place, content[1:] if place else content[:1])
         for feed, name, content in files
         for place in (1, 0)
     ]
@@ -48,6 +48,7 @@ def test_files_are_written_only_inside_a_new_folder(spark, store, tmp_path):
 
 
 def test_csv_files_are_read_by_a_schema_and_keep_bad_records(spark, tmp_path):
+    # The bad records are made up for this test.
     put(tmp_path, {"A+ é/1.csv": 'id,note\n1,"two\nlines ""q"""\nx,bad\n3\n4,\n', "B/notes.txt": "id,note\n5,no\n"})
     assert_rows(
         read_csv_files(spark, str(tmp_path), "id int, note string"),

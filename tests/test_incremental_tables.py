@@ -1,14 +1,20 @@
-"""Tables that are loaded again and again end up right, whatever the order, repeats and failures."""
+"""Tables that are loaded again and again end up right, whatever the order, repeats and failures.
+
+The broken records and files here are made up for the tests.
+"""
 
 from datetime import date
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from feedops.operators.relational import halves
 from feedops.plans.archives.extraction import ExtractedMembers, line_table, replace_lines
 from feedops.plans.archives.landed import landed_archives
 from feedops.plans.archives.monthly_reports import MergedReports, NewestReports
 from feedops.plans.freshness.sql import VERSION_STORE_UPSERT
 from feedops.plans.freshness.version_store import VersionStore
-from feedops.plans.history.saved_files import ImportedHistory, MergedHistory, history_merge
+from feedops.plans.history.saved_files import ImportedHistory, MergedHistory, history_import, history_merge
 from feedops.plans.snapshots.changes import CarrierHistory
 from feedops.plans.snapshots.load import carrier_table, load_snapshots, quarantine_table
 from feedops.sources.tables import Tables, read_table
@@ -115,6 +121,12 @@ def test_an_import_keeps_details_and_lists_what_it_cannot_read(spark, frame, sto
     assert_rows(imported.problems(), [("a", 0, "ada", "broken_element"), ("cut", None, "ada", "unreadable_file")])
 
 
+def test_missing_history_files_are_an_empty_history_but_a_wrong_folder_is_an_error(spark, tmp_path):
+    assert history_import(spark, str(tmp_path)).isEmpty()
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        history_import(spark, str(tmp_path / "mistyped"))
+
+
 def test_a_merge_leaves_the_log_as_it_was_and_numbers_new_entries_after_it(spark, awkward, store):
     history_merge(spark, awkward, store)
     merged, log = MergedHistory(spark, store).read(), read_table(spark, awkward, "update_history").collect()

@@ -9,13 +9,14 @@ from feedops.functions.times import utc_now
 from feedops.plans.refresh import sql
 from feedops.plans.refresh.backfill import refresh_backfill
 from feedops.plans.refresh.mirror import Mirror
-from feedops.plans.refresh.monthly import sms_refresh
+from feedops.plans.refresh.monthly import ftp_refresh, sms_refresh
 from feedops.plans.refresh.runs import nightly_refresh, run_refresh
 from feedops.plans.refresh.socrata import advance_versions, store_due_snapshots
 from feedops.sources.tables import Tables
 from tests import brute_force
 from tests.awkward import START, answer, at, sidecar, write_tables, zipped
 from tests.comparison import assert_rows, run_sql
+from tests.failures import dying_after_writes
 
 OLD, NEW = at(0), at(60)
 
@@ -129,6 +130,17 @@ def test_a_family_that_breaks_off_is_logged_and_completed_by_the_next_run(spark,
     assert set(Path(store).rglob("*")) == files
 
 
+def test_old_files_stay_until_the_new_one_is_stored_and_the_next_run_drops_them(spark, fleet, store):
+    def held() -> set[str]:
+        return {row.file_name for row in Mirror(spark, store).files.read().where("feed = 'Crash'").collect()}
+
+    with dying_after_writes(2):
+        ftp_refresh(spark, fleet, store)
+    assert held() == {"Crash_2025Jan.zip", "Crash_2025Mar.zip", "notes"}
+    ftp_refresh(spark, fleet, store)
+    assert held() == {"Crash_2025Mar.zip"}
+
+
 def test_an_unknown_family_is_refused(spark, fleet, store):
     with pytest.raises(ValueError, match="gopher"):
         run_refresh(Tables(spark, fleet), Mirror(spark, store), ["gopher"], CHECK_DATE)

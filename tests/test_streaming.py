@@ -84,9 +84,8 @@ def wait_for(condition: Callable[[], bool], meanwhile: Callable[[], None] = lamb
 
 def test_incremental_refresh(spark, awkward, store, rough_ride):
     tables = Tables(spark, awkward)
-    before = IncrementalRefresh(spark, store, tables).mirror.versions()
     follower = rough_ride(lambda: IncrementalRefresh(spark, store, tables), "csv_snapshots")
-    assert_matches_sql(follower.changes_since(before), awkward, sql.INCREMENTAL_REFRESH)
+    assert_matches_sql(follower.summary(), awkward, sql.INCREMENTAL_REFRESH)
 
     writes = (follower.mirror.snapshots.version(), follower.mirror.commits.version())
     follower.apply(tables["csv_snapshots"], batch_id=0)
