@@ -1,43 +1,142 @@
-"""Command line: run a job on a folder of tables, follow a stream, or ingest a landing folder."""
+"""Command line: run a job on a folder of tables, follow a stream, ingest a landing folder, or tidy up."""
 
 import argparse
-import importlib
 import inspect
-import pkgutil
 from collections.abc import Callable, Sequence
-from datetime import date, datetime, time
-
-from pyspark.sql import DataFrame, SparkSession
-
-from feedops import plans
-from feedops.functions.times import utc_now
-from feedops.session import build_session
+from datetime import UTC, date, datetime, time
+
+from pyspark.sql import SparkSession
+
+from feedops.defaults import CATCH_UP, EVERY_SECOND
+from feedops.plans import (
+    archives,
+    carriers,
+    downloads,
+    forecasts,
+    freshness,
+    history,
+    listings,
+    liveness,
+    refresh,
+    saved_logs,
+    snapshots,
+)
+from feedops.sources.folders import obsolete_loads
 from feedops.sources.landing import ingest_landing
-from feedops.sources.stored import obsolete_folders
-from feedops.sources.tables import Tables, read_stream
-from feedops.streaming.alarm import SilenceAlarm
-from feedops.streaming.archives import ArchiveExtraction
-from feedops.streaming.downloads import ActiveDownloads, ProgressSamples, Throughput
-from feedops.streaming.job import CATCH_UP, EVERY_SECOND
-from feedops.streaming.liveness import Liveness
-from feedops.streaming.snapshots import IncrementalRefresh
-from feedops.streaming.status import OpenSteps, StatusTicks, status_events
-from feedops.streaming.versions import NewVersions
-
-# Each streaming job with the table that it follows.
-STREAMS = {
-    "active_downloads": (ActiveDownloads, "progress"),
-    "archive_extraction": (ArchiveExtraction, "archives"),
-    "incremental_refresh": (IncrementalRefresh, "csv_snapshots"),
-    "liveness": (Liveness, "heartbeats"),
-    "new_versions": (NewVersions, "feed_metadata"),
-    "open_steps": (OpenSteps, "update_history"),
-    "progress_samples": (ProgressSamples, "progress"),
-    "silence_alarm": (SilenceAlarm, "heartbeats"),
-    "status_ticks": (StatusTicks, "progress"),
-    "throughput": (Throughput, "progress"),
+from feedops.streaming.downloads import (
+    follow_active_downloads,
+    follow_progress_samples,
+    follow_status,
+    follow_throughput,
+)
+from feedops.streaming.mirror import follow_archives, follow_new_versions, follow_snapshots
+from feedops.streaming.workers import follow_liveness, follow_open_steps, follow_silence
+
+# Master, memory, partition counts and spark.checkpoint.dir are left to spark-submit.
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Recording the Python call site of every column costs a dozen calls into the JVM each time.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Split a hot key of a join even where the next step then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A stream that runs for days must not pile up the checkpoints of its batches.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams that drop nothing for being late keep more state than a heap should hold.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+JOBS = [
+    refresh.nightly_refresh,
+    refresh.triggered_refresh,
+    refresh.socrata_refresh,
+    refresh.ftp_refresh,
+    refresh.sms_refresh,
+    refresh.refresh_backfill,
+    refresh.refresh_restart,
+    refresh.mirror_export,
+    freshness.refresh_plan,
+    freshness.check_report,
+    freshness.dataset_table,
+    freshness.poll_versions,
+    freshness.version_store_upsert,
+    freshness.freshness_replay,
+    freshness.refresh_lag,
+    freshness.publication_cadence,
+    listings.file_name_months,
+    listings.newest_files,
+    listings.candidate_month_probes,
+    listings.retention_list,
+    listings.mirror_reconciliation,
+    listings.missing_months,
+    listings.catalogue_audit,
+    archives.payload_screening,
+    archives.archive_members,
+    archives.archive_extraction,
+    archives.extracted_lines,
+    archives.monthly_reports_load,
+    archives.monthly_reports_upsert,
+    snapshots.snapshot_load,
+    snapshots.snapshot_quarantine,
+    snapshots.snapshot_header_drift,
+    snapshots.snapshot_quality,
+    snapshots.alias_feed_groups,
+    carriers.snapshot_changes,
+    carriers.carrier_record_history,
+    carriers.unknown_carriers,
+    carriers.approx_distinct_carriers,
+    carriers.downstream_carrier_analysis,
+    history.status_report,
+    history.latest_status_by_type,
+    history.history_report,
+    history.recent_updates,
+    history.current_status,
+    history.history_detail_fields,
+    history.step_durations,
+    history.run_results,
+    history.any_updated_rollup,
+    history.daily_outcomes,
+    history.failure_streaks,
+    history.failure_reasons,
+    history.crash_recovery,
+    history.missed_nightly_runs,
+    saved_logs.history_import,
+    saved_logs.history_merge,
+    saved_logs.saved_log_pairing,
+    downloads.running_bytes,
+    downloads.progress_samples,
+    downloads.download_summary,
+    downloads.download_stalls,
+    downloads.slow_downloads,
+    downloads.download_concurrency,
+    downloads.host_traffic,
+    downloads.approx_speed_quantiles,
+    downloads.approx_heavy_feeds,
+    liveness.heartbeat_gaps,
+    liveness.worker_availability,
+    liveness.watchdog_verdicts,
+    liveness.downloads_hit_by_outage,
+    forecasts.new_version_forecast,
+    forecasts.step_failure_risk,
+    forecasts.download_time_model,
+]
+
+STREAMS = [
+    follow_new_versions,
+    follow_snapshots,
+    follow_archives,
+    follow_active_downloads,
+    follow_progress_samples,
+    follow_throughput,
+    follow_status,
+    follow_open_steps,
+    follow_liveness,
+    follow_silence,
+]
+
 _OPTION_TYPES = {
     int: int,
     float: float,
@@ -48,79 +147,56 @@ _OPTION_TYPES = {
 }
 
 
-def batch_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of `feedops.plans` that take `(spark, tables_dir)`, by name."""
-    jobs = {}
-    for module in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}."):
-        for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
-            if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "tables_dir"]:
-                jobs[name] = function
-    return dict(sorted(jobs.items()))
-
-
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    options = vars(_parser().parse_args(arguments))
-    command = options.pop("command")
-    command(spark or build_session(), **options)
-
-
-def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="feedops", description=__doc__)
-    commands = parser.add_subparsers(required=True)
+    commands = parser.add_subparsers(dest="command", required=True)
 
-    jobs = commands.add_parser("run", help="run a batch job or report").add_subparsers(required=True, metavar="JOB")
-    for name, job in batch_jobs().items():
-        run = jobs.add_parser(name, help=job.__doc__.splitlines()[0], description=job.__doc__)
-        run.add_argument("tables_dir", help="folder of the input tables")
+    jobs = commands.add_parser("run", help="Run a batch job or report.").add_subparsers(required=True, metavar="JOB")
+    for job in JOBS:
+        run = _add_command(jobs.add_parser, job.__name__, job)
         run.add_argument("--output", help="new folder for the result as Parquet; without it the first rows are shown")
-        for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            run.add_argument(
+    streams = commands.add_parser("follow", help="Follow a stream.").add_subparsers(required=True, metavar="JOB")
+    for stream in STREAMS:
+        follow = _add_command(streams.add_parser, stream.__name__.removeprefix("follow_"), stream)
+        follow.add_argument("--catch-up", action="store_true", help="work off what has arrived, then stop")
+    _add_command(commands.add_parser, "ingest", ingest_landing)
+    _add_command(commands.add_parser, "compact", refresh.compact_mirror)
+    _add_command(commands.add_parser, "obsolete", obsolete_loads)
+
+    options = vars(parser.parse_args(arguments))
+    command, function = options.pop("command"), options.pop("function")
+    spark = spark or SparkSession.builder.appName("feedops").config(map=SETTINGS).getOrCreate()
+    if command == "run":
+        output = options.pop("output")
+        result = function(spark, **options)
+        if output:
+            result.write.parquet(output)
+        else:
+            result.show(truncate=False)
+    elif command == "follow":
+        trigger = CATCH_UP if options.pop("catch_up") else EVERY_SECOND
+        function(spark, trigger=trigger, **options).awaitTermination()
+    elif command == "obsolete":
+        for folder in function(spark, **options):
+            print(folder)
+    else:
+        function(spark, **options)
+
+
+def _add_command(add_parser: Callable, name: str, function: Callable) -> argparse.ArgumentParser:
+    """A command whose arguments are the function's parameters; those with a default become options."""
+    command = add_parser(name, help=function.__doc__.splitlines()[0], description=function.__doc__)
+    command.set_defaults(function=function)
+    for parameter in inspect.signature(function).parameters.values():
+        if parameter.name in ("spark", "trigger"):
+            continue
+        if parameter.default is parameter.empty:
+            command.add_argument(parameter.name)
+        else:
+            command.add_argument(
                 "--" + parameter.name.replace("_", "-"),
                 type=_OPTION_TYPES.get(parameter.annotation, str),
-                default=utc_now().date() if parameter.name == "check_date" else parameter.default,
+                default=datetime.now(UTC).date() if parameter.name == "check_date" else parameter.default,
                 help="default: %(default)s",
             )
-        run.set_defaults(command=_run, job=job)
-
-    follow = commands.add_parser("follow", help="start or resume a streaming job")
-    follow.add_argument("name", choices=STREAMS)
-    follow.add_argument("tables_dir", help="folder of the input tables; a followed one is a folder of files")
-    follow.add_argument("store", help="folder for the job's checkpoint and tables")
-    follow.add_argument("--catch-up", action="store_true", help="work off what has arrived, then stop")
-    follow.set_defaults(command=_follow)
-
-    ingest = commands.add_parser("ingest", help="turn a landing folder of plain files into input tables")
-    ingest.add_argument("root", help="the landing folder")
-    ingest.add_argument("tables_dir", help="new folder for the tables")
-    ingest.set_defaults(command=ingest_landing)
-
-    obsolete = commands.add_parser("obsolete", help="print the folders of a stored table that may be deleted")
-    obsolete.add_argument("path", help="folder of one stored table, such as <mirror>/snapshots")
-    obsolete.set_defaults(command=_print_obsolete)
-    return parser
-
-
-def _run(
-    spark: SparkSession, job: Callable[..., DataFrame], tables_dir: str, output: str | None, **options: object
-) -> None:
-    result = job(spark, tables_dir, **options)
-    if output:
-        result.write.parquet(output)
-    else:
-        result.show(truncate=False)
-
-
-def _print_obsolete(spark: SparkSession, path: str) -> None:
-    for folder in obsolete_folders(spark, path):
-        print(folder)
-
-
-def _follow(spark: SparkSession, name: str, tables_dir: str, store: str, catch_up: bool) -> None:
-    job_class, followed = STREAMS[name]
-    if job_class is SilenceAlarm and catch_up:
-        raise SystemExit("the silence alarm waits for time to pass and cannot just catch up")
-    stream = read_stream(spark, tables_dir, followed)
-    if job_class is StatusTicks:
-        stream = status_events(stream, read_stream(spark, tables_dir, "update_history"))
-    static = {"inputs": Tables(spark, tables_dir)} if "inputs" in inspect.signature(job_class).parameters else {}
-    job_class(spark, store, **static).start(stream, CATCH_UP if catch_up else EVERY_SECOND).awaitTermination()
+    return command

@@ -6,6 +6,9 @@ from datetime import date, time
 FAMILIES = ("socrata", "sms", "ftp")
 MONTHLY_FAMILIES = ("sms", "ftp")
 
+# The statuses with which the refresh of a family ends. It begins with 'updating'.
+FINAL_STATUSES = ("success", "no_update", "failed")
+
 # Stored times are UTC. This zone is the one of the schedule and of times shown to operators.
 ZONE = "America/Los_Angeles"
 NIGHTLY_RUN_TIME = time(22, 0)
@@ -18,3 +21,10 @@ SAMPLE_INTERVAL_S = 0.5
 
 # A worker that is silent for longer than this counts as dead.
 SILENCE_LIMIT_S = 20
+
+# Triggers of the streaming jobs: work off what has arrived and stop, or keep running.
+CATCH_UP = {"availableNow": True}
+EVERY_SECOND = {"processingTime": "1 second"}
+
+# A stream works off a backlog this many bytes at a time.
+BATCH_BYTES = 64 * 1024**3

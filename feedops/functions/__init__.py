@@ -1,9 +1 @@
-"""Column functions. Each takes column names or SQL expressions and uses built-in Spark functions only."""
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-
-def exprs(*sql: str) -> list[Column]:
-    """SQL expressions as columns, for `agg` and `select`."""
-    return [F.expr(text) for text in sql]
+"""Column functions for the rules that several jobs share. They use built-in Spark functions only."""

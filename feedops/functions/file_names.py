@@ -1,80 +1,63 @@
-"""The names of monthly archives, like `Crash_2024Nov.zip`.
+"""What the names of monthly archives, like `Crash_2024Nov.zip`, say.
 
-Functions without arguments read the columns `feed`, `family`, `side`, `file_name` and `period`.
+The functions read the columns `feed`, `family`, `side`, `file_name` and `period` of the row.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_TOKEN = "[0-9]{4}[A-Za-z]{3}"
-_MONTHS = "array('jan', 'feb', 'mar', 'apr', 'may', 'jun', 'jul', 'aug', 'sep', 'oct', 'nov', 'dec')"
-
 # A server without a listing is asked for the months of these days, counted from the check date.
 PROBE_DAYS = (-60, -30, 0, 30, 60)
 
-# Sort key: latest month first, names without a month last, ties to the smallest name.
-NEWEST_FIRST = "struct(period IS NULL, -unix_date(period), file_name)"
+_TOKEN = "[0-9]{4}[A-Za-z]{3}"
+_MONTH_TOKEN = r"(?i)\A(?!0000)[0-9]{4}(?:jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec)\z"
 
 
 def month_token() -> Column:
     """The part of the name that should be a month: the first such text for ftp, the last piece for sms."""
-    return F.expr(
-        f"""CASE family
-            WHEN 'ftp' THEN regexp_substr(file_name, '(?<=_){_TOKEN}')
-            WHEN 'sms' THEN substring_index(substring_index(file_name, '_', -1), '.', 1)
-        END"""
-    )
+    first_like_a_month = F.regexp_substr("file_name", F.lit(f"(?<=_){_TOKEN}"))
+    last_piece = F.substring_index(F.substring_index("file_name", "_", -1), ".", 1)
+    return F.when(F.col("family") == "ftp", first_like_a_month).otherwise(last_piece)
 
 
-def parse_month(token: str) -> Column:
+def parse_month(token: Column) -> Column:
     """The first day of a month written like `2025Feb`, in any case; null for any other text."""
-    return F.expr(
-        rf"""IF({token} RLIKE r'\A(?!0000){_TOKEN}\z',
-            make_date(int(left({token}, 4)), nullif(array_position({_MONTHS}, lower(substr({token}, 5))), 0), 1),
-            NULL)"""
-    )
+    month = (F.instr(F.lit("janfebmaraprmayjunjulaugsepoctnovdec"), F.lower(token.substr(5, 3))) + 2) / 3
+    return F.when(token.rlike(_MONTH_TOKEN), F.make_date(token.substr(1, 4).cast("int"), month.cast("int"), F.lit(1)))
 
 
-def month_text(period: str) -> Column:
-    return F.date_format(F.expr(period), "yyyyMMM")
+def archive_name(period: Column) -> Column:
+    """The name under which the feed publishes a month."""
+    return F.concat("feed", F.lit("_"), F.date_format(period, "yyyyMMM"), F.lit(".zip"))
 
 
-def archive_name(period: str) -> Column:
-    """The name under which the feed publishes a month."""
-    return F.concat("feed", F.lit("_"), month_text(period), F.lit(".zip"))
+def newest_first() -> Column:
+    """A sort key: latest month first, names without a month last, ties to the smallest name."""
+    return F.struct(F.col("period").isNull(), -F.unix_date("period"), "file_name")
 
 
 def is_eligible() -> Column:
     """Whether a refresh considers the name at all. A remote name may go on after `.zip`."""
-    return F.expr(
-        rf"""CASE side
-            WHEN 'remote' THEN startswith(file_name, feed || '_')
-                AND substr(file_name, length(feed) + 2) RLIKE r'\A{_TOKEN}\.zip'
-            ELSE endswith(file_name, '.zip') AND (family = 'sms' OR startswith(file_name, feed || '_'))
-        END"""
-    )
+    name = F.col("file_name")
+    has_prefix = name.startswith(F.concat("feed", F.lit("_")))
+    remote = has_prefix & F.substr(name, F.length("feed") + 2).rlike(rf"\A{_TOKEN}\.zip")
+    local = name.endswith(".zip") & ((F.col("family") == "sms") | has_prefix)
+    return F.when(F.col("side") == "remote", remote).otherwise(local)
 
 
 def is_removable() -> Column:
     """Whether a newer archive displaces this local file: any file for ftp, only ZIP files for sms."""
-    return F.expr("family = 'ftp' OR endswith(file_name, '.zip')")
+    return (F.col("family") == "ftp") | F.col("file_name").endswith(".zip")
 
 
 def target_name() -> Column:
     """The name of the text table that the archive should hold; null if the archive's name gives none."""
-    return F.expr(
-        """CASE
-            WHEN family = 'sms' THEN feed || '_' || substring_index(substring_index(file_name, '_', -1), '.', 1)
-            WHEN contains(file_name, '_') THEN substring_index(split_part(file_name, '_', 2), '.', 1) || '_' || feed
-        END || '.txt'"""
-    )
+    second_piece = F.substring_index(F.get(F.split("file_name", "_"), 1), ".", 1)
+    sms_table = F.concat("feed", F.lit("_"), month_token(), F.lit(".txt"))
+    ftp_table = F.concat(second_piece, F.lit("_"), "feed", F.lit(".txt"))
+    return F.when(F.col("family") == "sms", sms_table).otherwise(ftp_table)
 
 
-def candidate_months(check_date: str) -> Column:
+def candidate_months(check_date: Column) -> Column:
     """The distinct months probed on a date. Steps of 30 days can skip one, as February on 31 March."""
-    months = ", ".join(f"trunc(date_add({check_date}, {days}), 'MM')" for days in PROBE_DAYS)
-    return F.expr(f"array_distinct(array({months}))")
-
-
-def base_name(path: str) -> Column:
-    return F.substring_index(path, "/", -1)
+    return F.array_distinct(F.array(*(F.trunc(F.date_add(check_date, days), "month") for days in PROBE_DAYS)))

@@ -1,26 +1,33 @@
-"""JSON values held as variants, read without coercion: the string "true" is no boolean, and 1.0 no integer."""
+"""JSON read strictly, whole and without coercion: the string "true" is no boolean, and 1.0 no integer."""
 
 from typing import Literal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 
-def json_type(value: str) -> Column:
-    """'string', 'number', 'boolean', 'null', 'array' or 'object'; null where there is no value."""
-    return F.expr(
-        f"""decode(
-            substring_index(schema_of_variant({value}), '<', 1),
-            NULL, NULL, 'STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null',
-            'ARRAY', 'array', 'OBJECT', 'object', 'number')"""
-    )
 
+def parse_whole_json(text: Column, schema: str) -> Column:
+    """The text read by `schema`, or null unless all of it is one such JSON value.
 
-def member(document: str, name: str) -> str:
-    """SQL for a top-level field; null if it is absent or the document is no object."""
-    return f"try_variant_get({document}, '$.{name}')"
+    `from_json` stops after the first value and ignores whatever follows. The text is therefore read
+    inside an envelope whose last field, the hash of the text, must be reached without a fault.
 
+    The result is a generator of exactly one row, to be given a name by `withColumn` or `alias`. Spark
+    would copy a plain expression into every later filter on that name, and parse the text each time.
+    """
+    seal = F.xxhash64(text)
+    envelope = F.concat(F.lit('{"values": ['), text, F.lit('], "seal": '), seal.cast("string"), F.lit("}"))
+    parsed = F.from_json(envelope, f"values array<{schema}>, seal bigint, fault string", _STRICT)
 
-def typed(value: str, sql_type: Literal["string", "boolean", "bigint"]) -> Column:
-    """The value, if the JSON gives it exactly this type."""
-    return F.expr(f"IF(schema_of_variant({value}) = '{sql_type.upper()}', try_cast({value} AS {sql_type}), NULL)")
+    def only_value(opened: Column) -> Column:
+        is_whole = opened["fault"].isNull() & (F.size(opened["values"]) == 1) & (opened["seal"] == seal)
+        return F.when(is_whole, opened["values"][0])
+
+    return F.explode_outer(F.transform(F.array(parsed), only_value))
+
+
+def typed_value(value: Column, sql_type: Literal["string", "boolean", "bigint"]) -> Column:
+    """The content of a variant if the JSON gives it exactly this type, else null."""
+    return F.when(F.schema_of_variant(value) == sql_type.upper(), value.try_cast(sql_type))

@@ -1,82 +1,61 @@
 """Arithmetic on `timestamp_ntz` values that hold UTC.
 
-`timestampdiff`, `date_trunc` and `date_format` pass through the session's time zone and go wrong
+`timestamp_diff`, `date_trunc` and `date_format` pass through the session's time zone and go wrong
 around its daylight saving changes. These functions give the same answer in every session.
 """
 
-from datetime import UTC, datetime
+from datetime import timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+_EPOCH = "1970-01-01T00:00:00"
+_ISO_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?\z"
 
 
-def _micros(start: str, end: str) -> str:
-    return f"((({end}) - ({start})) DIV INTERVAL '0.000001' SECOND)"
+def whole_periods(start: Column, end: Column, period: timedelta) -> Column:
+    """How often the period fits between two times, rounded towards zero."""
+    return F.call_function("div", end - start, F.lit(period))
 
 
-def utc_now() -> datetime:
-    return datetime.now(UTC).replace(tzinfo=None)
+def seconds_between(start: Column, end: Column) -> Column:
+    """Exact to the microsecond, and negative if the times are reversed."""
+    return whole_periods(start, end, timedelta(microseconds=1)) / 1e6
 
 
-def time_literal(moment: datetime) -> Column:
-    return F.expr(f"TIMESTAMP_NTZ'{moment.isoformat()}'")
+def epoch_micros(ts: Column) -> Column:
+    return whole_periods(F.lit(_EPOCH).cast("timestamp_ntz"), ts, timedelta(microseconds=1))
 
 
-def interval(seconds: float) -> str:
-    """An SQL interval literal, exact to the microsecond."""
-    return f"INTERVAL '{seconds:.6f}' SECOND"
+def from_epoch_micros(micros: Column) -> Column:
+    return F.timestamp_add("MICROSECOND", micros, F.lit(_EPOCH).cast("timestamp_ntz"))
 
 
-def seconds_between(start: str, end: str) -> Column:
-    return F.expr(f"{_micros(start, end)} / 1e6")
+def utc_now() -> Column:
+    """The time at which the query starts."""
+    return from_epoch_micros(F.unix_micros(F.current_timestamp()))
 
 
-def epoch_micros(ts: str) -> Column:
-    return F.expr(_micros(_EPOCH, ts))
+def floor_time(ts: Column, period: timedelta) -> Column:
+    """The beginning of the second, minute or other period that holds `ts`."""
+    excess = F.pmod(epoch_micros(ts), F.lit(period // timedelta(microseconds=1)))
+    return F.timestamp_add("MICROSECOND", -excess, ts)
 
 
-def from_epoch_seconds(seconds: str) -> Column:
-    return F.expr(f"timestampadd(SECOND, {seconds}, {_EPOCH})")
-
-
-def from_epoch_micros(micros: str) -> Column:
-    return F.expr(f"timestampadd(MICROSECOND, {micros}, {_EPOCH})")
-
-
-def floor_time(ts: str, seconds: int) -> Column:
-    """The beginning of the second (1), minute (60) or hour (3600) that holds `ts`."""
-    return F.expr(f"timestampadd(MICROSECOND, -pmod({_micros(_EPOCH, ts)}, {seconds} * 1000000L), {ts})")
-
-
-def to_local(ts: str, zone: str) -> Column:
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), F.expr(ts))
-
-
-def to_utc(local: str, zone: str) -> Column:
-    return F.convert_timezone(F.lit(zone), F.lit("UTC"), F.expr(local))
-
-
-def parse_iso(text: str) -> Column:
+def parse_iso(text: Column) -> Column:
     """`yyyy-MM-ddTHH:mm:ss` with up to six decimals; null for any other form or an impossible time."""
-    pattern = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?\z"
-    return F.expr(f"IF({text} RLIKE r'{pattern}', try_cast({text} AS timestamp_ntz), NULL)")
-
-
-def iso_text(ts: str) -> Column:
-    """Like `2025-03-05T21:05:00.25`."""
-    return F.expr(f"replace(string({ts}), ' ', 'T')")
+    return F.when(text.rlike(_ISO_TIME), text.try_cast("timestamp_ntz"))
 
 
-def iso_seconds(ts: str) -> Column:
-    """Like `2025-03-05T21:05:00`; a fraction of a second is dropped."""
-    return F.substring_index(iso_text(ts), ".", 1)
+def iso_text(ts: Column, fraction: bool = True) -> Column:
+    """Like `2025-03-05T21:05:00.25`, or without the fraction of a second."""
+    text = F.replace(ts.cast("string"), F.lit(" "), F.lit("T"))
+    return text if fraction else F.substring_index(text, ".", 1)
 
 
-def display_time(ts: str) -> Column:
+def display_time(ts: Column) -> Column:
     """Like `Mar 5, 2025, 09:05 PM`."""
-    return F.expr(
-        f"""date_format(date({ts}), 'MMM d, yyyy') || format_string(
-            ', %02d:%02d %s', (hour({ts}) + 11) % 12 + 1, minute({ts}), IF(hour({ts}) < 12, 'AM', 'PM'))"""
-    )
+    hour = F.hour(ts)
+    half_of_day = F.when(hour < 12, "AM").otherwise("PM")
+    clock = F.format_string(", %02d:%02d %s", (hour + 11) % 12 + 1, F.minute(ts), half_of_day)
+    return F.concat(F.date_format(ts.cast("date"), "MMM d, yyyy"), clock)

@@ -1 +1 @@
-"""DataFrame operators that know nothing about feeds."""
+"""Ordered work within groups that stays distributed when one key holds a large share of the rows."""

@@ -15,69 +15,71 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedops.operators.groups import SLICE, OrderedRows
+from feedops.operators.hot_keys import cut_into_slices
 
 
-def throttle(ordered: OrderedRows, since: str, interval_s: float) -> DataFrame:
+def throttle(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot_keys: Sequence[int], since: str, interval_s: float
+) -> DataFrame:
     """Keep each row that comes `interval_s` or more after the last one kept in its group.
 
-    The rows must be ordered by a time column first. `since` is the moment, the same for a whole group and
+    `order` begins with the time column. The column `since` holds the moment, the same for a whole group and
     not after its first row, from which the first interval is counted. Keys and times must not be null.
     """
     gap = round(interval_s * 1e6)
     if gap <= 0:
         raise ValueError("the interval must be at least one microsecond")
-    keys, order, ts = ordered.keys, ordered.order, ordered.order[0]
-    rows = ordered.add(f"{since} AS _since")
-    kept = _walk(rows.ordinary, keys, order, gap, ts, ts)
-    if rows.hot:
-        slice_keys = [*keys, SLICE]
-        # At most one row for each slice and each hot key; slices that keep nothing have none.
-        entries = F.broadcast(_slice_entries(rows.hot.dealt_out, keys, gap, ts))
-        entered = rows.hot.dealt_out.drop("_since").join(entries, slice_keys)
-        kept = kept.unionByName(_walk(entered, slice_keys, order, gap, ts, ts).drop(SLICE))
-    return kept.drop("_since")
-
-
-def _micros(times: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return times.cast(pa.int64()).to_numpy()
-
-
-def _walk(rows: DataFrame, keys: Sequence[str], order: Sequence[str], gap: int, begin: str, end: str) -> DataFrame:
+    ts = order[0]
+    if not hot_keys:
+        return _walk(rows, keys, order, gap, since, ts, ts)
+
+    is_hot = F.xxhash64(*keys).isin(*hot_keys)
+    sliced, slices = cut_into_slices(rows.where(is_hot), [*keys, *order])
+    sliced = sliced.repartition(slices, *keys, "slice")
+    # At most one row for each slice and one more for each hot key; slices that keep nothing have none.
+    entries = F.broadcast(_slice_entries(sliced, keys, gap, since, ts))
+    hot = _walk(sliced.join(entries, [*keys, "slice"]), [*keys, "slice"], order, gap, "entered_at", ts, ts)
+    return _walk(rows.where(~is_hot), keys, order, gap, since, ts, ts).unionByName(hot.drop("slice", "entered_at"))
+
+
+def _walk(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], gap: int, since: str, begin: str, end: str
+) -> DataFrame:
     """Keep the rows whose time `begin` lies `gap` microseconds or more after the time `end` of the last row kept."""
 
     def keep_due(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         due = 0
         for batch in batches:
             is_kept = []
-            times = (_micros(batch[name]).tolist() for name in ("_since", begin, end))
-            for place, since, begins, ends in zip(batch["_place"].to_numpy().tolist(), *times, strict=True):
+            columns = (batch[name].cast(pa.int64()).to_numpy().tolist() for name in ("place", since, begin, end))
+            for place, quiet_since, begins, ends in zip(*columns, strict=True):
                 if place == 1:
-                    due = since + gap
+                    due = quiet_since + gap
                 is_kept.append(begins >= due)
                 if begins >= due:
                     due = ends + gap
             yield batch.filter(pa.array(is_kept, pa.bool_()))
 
-    # The window brings each group together. After a scan it and the sort find their work already done.
-    placed = rows.withColumn("_place", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    return placed.sortWithinPartitions(*keys, *order).mapInArrow(keep_due, placed.schema).drop("_place")
+    # The window brings each group together. After `look_back` it and the sort find their work already done.
+    placed = rows.withColumn("place", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    return placed.sortWithinPartitions(*keys, *order).mapInArrow(keep_due, placed.schema).drop("place")
 
 
-def _slice_entries(hot: DataFrame, keys: Sequence[str], gap: int, ts: str) -> DataFrame:
-    """For each slice that keeps a row, `_since`: the time of the last row kept before the slice."""
+def _slice_entries(sliced: DataFrame, keys: Sequence[str], gap: int, since: str, ts: str) -> DataFrame:
+    """For each slice that keeps a row, `entered_at`: the time of the last row kept before the slice."""
 
     def list_passages(rows: pa.Table) -> pa.Table:
-        first, last = (pa.array(times, rows[ts].type) for times in _passages(np.unique(_micros(rows[ts])), gap))
+        micros = np.unique(rows[ts].cast(pa.int64()).to_numpy())
+        first, last = (pa.array(times, rows[ts].type) for times in _passages(micros, gap))
         labels = rows.drop_columns(ts).take(np.zeros(len(first), dtype=np.int64))
-        return labels.append_column(ts, first).append_column("_last", last)
-
-    times = hot.select(*keys, SLICE, "_since", ts)
-    schema = times.withColumn("_last", F.col(ts)).schema.toNullable()
-    passages = times.groupBy(*keys, SLICE).applyInArrow(list_passages, schema)
-    taken = _walk(passages, keys, [SLICE, ts], gap, ts, "_last")
-    last_before = F.lag("_last").over(Window.partitionBy(*keys).orderBy(SLICE))
-    return taken.select(*keys, SLICE, F.coalesce(last_before, "_since").alias("_since"))
+        return labels.append_column(ts, first).append_column("last_kept", last)
+
+    times = sliced.select(*keys, "slice", since, ts)
+    schema = times.withColumn("last_kept", F.col(ts)).schema.toNullable()
+    passages = times.groupBy(*keys, "slice").applyInArrow(list_passages, schema)
+    taken = _walk(passages, keys, ["slice", ts], gap, since, ts, "last_kept")
+    last_before = F.lag("last_kept").over(Window.partitionBy(*keys).orderBy("slice"))
+    return taken.select(*keys, "slice", F.coalesce(last_before, since).alias("entered_at"))
 
 
 def _passages(times: np.ndarray, gap: int) -> tuple[np.ndarray, np.ndarray]:

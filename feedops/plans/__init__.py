@@ -1,6 +1,5 @@
-"""The jobs and reports, by subject.
+"""The batch jobs, one module per subject.
 
-A function that takes `(spark, tables_dir)` runs a whole job on a folder of input tables. Jobs that
-write also take `store`, the folder for their output, and use a new shared folder without one. Each
-subject's `sql.py` states the same results as DuckDB SQL, which the tests compare them with.
+A job is a function of `(spark, tables_dir)` that returns a DataFrame. Jobs that write take the folder
+`store` as well. Next to a module, `<subject>_sql.py` states its results in DuckDB SQL for the tests.
 """

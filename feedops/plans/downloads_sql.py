@@ -1,6 +1,6 @@
 """The download reports, and the status reports that show live downloads, stated in DuckDB SQL."""
 
-from feedops.plans.history.sql import STEPS, seconds
+from feedops.plans.history_sql import STEPS, seconds
 
 EVENTS = f"""
 transfer_events AS (

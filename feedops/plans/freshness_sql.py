@@ -1,8 +1,8 @@
 """The freshness reports stated in DuckDB SQL."""
 
-from feedops.plans.downloads.sql import SAMPLES
-from feedops.plans.history.sql import iso_time, json_string, local_time, seconds
-from feedops.plans.listings.sql import FILES, OFFERS
+from feedops.plans.downloads_sql import SAMPLES
+from feedops.plans.history_sql import iso_time, json_string, local_time, seconds
+from feedops.plans.listings_sql import FILES, OFFERS
 
 POLLS = """
 answers AS (

@@ -1,7 +1,7 @@
 """The liveness reports stated in DuckDB SQL."""
 
-from feedops.plans.downloads.sql import EVENTS
-from feedops.plans.history.sql import seconds
+from feedops.plans.downloads_sql import EVENTS
+from feedops.plans.history_sql import seconds
 
 BEATS = f"""
 beats AS (

@@ -1,6 +1,6 @@
 """The results of refreshes stated in DuckDB SQL."""
 
-from feedops.plans.freshness.sql import CHECKS, POLLS
+from feedops.plans.freshness_sql import CHECKS, POLLS
 
 _SOCRATA = f"""{CHECKS},
 refreshed AS (

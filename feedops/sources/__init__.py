@@ -1 +1 @@
-"""Where data comes from and goes to: input tables, folders of files and stored tables."""
+"""Where data comes from and goes to: the input tables, folders of plain files, and the loads that jobs write."""

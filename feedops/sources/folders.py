@@ -1,119 +1,121 @@
-"""Plain files in one folder per feed, `<root>/<feed>/<file_name>`, written, listed and read by the executors.
+"""The folders that jobs write to. No job overwrites or deletes a file.
 
-Spark's own `binaryFile` source leaves out empty files and names that begin with `_` or `.`, and it
-has no writer. These functions use Arrow's file systems inside tasks: local, HDFS, S3, GCS and Azure.
-Their cost is per file, not per byte, so they state the number of tasks and Spark merges none of them.
+A stored table is a folder of numbered loads, `<table>/load_no=<n>/attempt=<k>`, each written by one
+plain Parquet write. A load counts once Spark has put `_SUCCESS` into it, so a job that dies half way
+changes nothing. If a number is written again, as when a stream replays a batch, its last complete
+attempt counts. A *full* load holds the whole table and supersedes all loads before it.
+A table has one writer at a time.
 """
 
+import tempfile
 import uuid
-from collections.abc import Iterator
-from itertools import batched, groupby
+from collections.abc import Iterator, Sequence
 
-import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql import functions as F
 
-from feedops.operators.relational import shuffle_partitions
-from feedops.sources.shared_folder import hadoop_path, pin
+# A table that is replaced key by key is rewritten as one load once it has this many.
+COMPACT_FROM_LOADS = 16
 
-# Files that are still being written, or that a lost task left behind, begin like this and are never listed.
-_UNFINISHED = ".feedops-unfinished-"
+_FULL = "-full"
 
-_BATCH_ROWS = 10_000
-_LISTING = pa.schema(
-    {"feed": pa.string(), "file_name": pa.string(), "size_bytes": pa.int64(), "modified_at": pa.timestamp("us")}
-)
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Let `DataFrame.checkpoint` use the shared folder named in `spark.checkpoint.dir`, and return where it writes.
 
-def _locate(spark: SparkSession, root: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and path for a location. One without a scheme lies on the session's default file system."""
-    filesystem, path = hadoop_path(spark, root)
-    location = filesystem.makeQualified(path).toString()
-    if location.startswith("file:"):
-        return fs.LocalFileSystem(), location.removeprefix("file:")
-    return fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
+    Only a local session that names no folder gets a temporary one.
+    """
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        shared = spark.conf.get("spark.checkpoint.dir", None)
+        if shared is None and not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="feedops-"))
+    return context.getCheckpointDir()
 
 
-def _plain_name(name: str) -> str:
-    if name in ("", ".", "..") or "/" in name:
-        raise ValueError(f"not the name of a single file or folder: {name!r}")
-    return name
+def shared_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path that every executor can reach."""
+    return f"{ensure_checkpoint_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def write_files(parts: DataFrame, root: str) -> None:
-    """Write rows of `(feed, file_name, part_no, content)` as files in the new folder `root`.
+def if_present(spark: SparkSession, path: str) -> list[str]:
+    """The paths to read for an input that may not exist yet: none if its folder is there without it.
 
-    A file is its parts in order. It gets its name only once it is complete, so a task that is lost
-    or run twice leaves no half-written file under a real name.
+    A mistyped folder still gives the path, so that the read fails instead of finding no rows.
     """
-    filesystem, path = _locate(parts.sparkSession, root)
-    if filesystem.get_file_info(path).type != fs.FileType.NotFound:
-        raise FileExistsError(root)
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        for (feed, file_name), pieces in groupby(rows, key=lambda row: (row["feed"], row["file_name"])):
-            folder = f"{path}/{_plain_name(feed)}"
-            final, unfinished = f"{folder}/{_plain_name(file_name)}", f"{folder}/{_UNFINISHED}{uuid.uuid4().hex}"
-            filesystem.create_dir(folder)
-            with filesystem.open_output_stream(unfinished, compression=None) as stream:
-                for piece in pieces:
-                    stream.write(piece["content"])
-            filesystem.move(unfinished, final)
-        yield from ()
-
-    ordered = (
-        parts.selectExpr("feed", "file_name", "part_no", "binary(content) AS content")
-        .repartition(shuffle_partitions(parts.sparkSession), "feed", "file_name")
-        .sortWithinPartitions("feed", "file_name", "part_no")
-    )
-    ordered.mapInArrow(write, "unused int").write.format("noop").mode("append").save()
-
-
-def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """`(feed, file_name, size_bytes, modified_at)` of every file. No content is read; a missing root gives no rows.
-
-    One task reads the names of the feed folders, and all tasks share the listing of those folders.
+    is_missing = not _glob(spark, path) and _glob(spark, path.rpartition("/")[0])
+    return [] if is_missing else [path]
+
+
+def next_load_no(spark: SparkSession, table: str) -> int:
+    """The number after that of the newest complete load; 0 for a table that has none."""
+    return next((load_no + 1 for load_no, _ in _complete_attempts(spark, table)), 0)
+
+
+def new_load(spark: SparkSession, table: str, load_no: int | None = None, full: bool = False) -> str:
+    """An unused folder for the load `load_no` of a table, by default for its next load."""
+    if load_no is None:
+        load_no = next_load_no(spark, table)
+    folder = f"{table}/load_no={load_no:012d}"
+    attempt = len(_glob(spark, f"{folder}/attempt=*"))
+    return f"{folder}/attempt={attempt:06d}{_FULL if full else ''}"
+
+
+def live_loads(spark: SparkSession, table: str, before: int | None = None) -> list[str]:
+    """The folders that make up a table, oldest first; with `before`, as it was before that load."""
+    folders: dict[int, str] = {}
+    for load_no, folder in _complete_attempts(spark, table):
+        if load_no not in folders and (before is None or load_no < before):
+            folders[load_no] = folder
+            if folder.endswith(_FULL):
+                break
+    return list(folders.values())[::-1]
+
+
+def obsolete_loads(spark: SparkSession, table: str) -> list[str]:
+    """The complete folders that no new read uses. The table's owner may delete them while no job is running."""
+    live = set(live_loads(spark, table))
+    return sorted(folder for _, folder in _complete_attempts(spark, table) if folder not in live)
+
+
+def current_rows(
+    spark: SparkSession, table: str, schema: str, key: Sequence[str], before: int | None = None
+) -> DataFrame:
+    """Resolve a table whose loads replace one another key by key: each key has the rows of its newest load.
+
+    Replacing some keys therefore costs only a write of their new rows. Key columns may be null.
     """
-    filesystem, path = _locate(spark, root)
-
-    def list_feeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _ in batches:
-            entries = filesystem.get_file_info(fs.FileSelector(path, allow_not_found=True))
-            names = [entry.base_name for entry in entries if entry.type == fs.FileType.Directory]
-            yield pa.record_batch({"feed": pa.array(names, pa.string())})
-
-    def list_feed_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files = (
-            dict(zip(_LISTING.names, (feed, entry.base_name, entry.size, entry.mtime), strict=True))
-            for batch in batches
-            for feed in batch["feed"].to_pylist()
-            for entry in filesystem.get_file_info(fs.FileSelector(f"{path}/{feed}", allow_not_found=True))
-            if entry.is_file and not entry.base_name.startswith(_UNFINISHED)
-        )
-        for some in batched(files, _BATCH_ROWS):
-            yield pa.RecordBatch.from_pylist(some, _LISTING)
-
-    names = spark.range(1, numPartitions=1).mapInArrow(list_feeds, "feed string")
-    feeds = names.repartition(shuffle_partitions(spark), "feed")
-    # Pinned, because the optimizer would take a listing that grew out of one row to be small enough to broadcast.
-    return pin(feeds.mapInArrow(list_feed_files, from_arrow_schema(_LISTING, prefer_timestamp_ntz=True)))
-
-
-def read_files(listing: DataFrame, root: str) -> DataFrame:
-    """Add the `body` of each listed file; null if it has gone meanwhile. Filter the listing first to read less."""
-    filesystem, path = _locate(listing.sparkSession, root)
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for place, file in enumerate(batch.select(["feed", "file_name"]).to_pylist()):
-                try:
-                    with filesystem.open_input_file(f"{path}/{file['feed']}/{file['file_name']}") as stream:
-                        body = stream.read()
-                except FileNotFoundError:
-                    body = None
-                yield batch.slice(place, 1).append_column("body", pa.array([body], pa.binary()))
-
-    dealt = listing.repartition(shuffle_partitions(listing.sparkSession), "feed", "file_name")
-    return dealt.mapInArrow(read, listing.selectExpr("*", "binary(NULL) AS body").schema)
+    loads = live_loads(spark, table, before)
+    reader = spark.read.schema(schema)
+    if len(loads) < 2:
+        return reader.parquet(*loads)
+    reader = reader.option("basePath", table)
+    stored = reader.parquet(*loads).alias("stored")
+    newest = reader.parquet(*loads[1:]).groupBy(*key).agg(F.max("load_no").alias("load_no")).alias("newest")
+    same_key = [F.col(f"stored.{name}").eqNullSafe(F.col(f"newest.{name}")) for name in key]
+    is_replaced = [*same_key, F.col("stored.load_no") < F.col("newest.load_no")]
+    return stored.join(newest, is_replaced, "left_anti").drop("load_no", "attempt")
+
+
+def compact_loads(
+    spark: SparkSession, table: str, schema: str, key: Sequence[str], partition_by: list[str] | None = None
+) -> None:
+    """Once a table that is replaced by key has many loads, write its current rows as one, so that reads stay quick."""
+    if len(live_loads(spark, table)) >= COMPACT_FROM_LOADS:
+        folder = new_load(spark, table, next_load_no(spark, table) - 1, full=True)
+        current_rows(spark, table, schema, key).write.parquet(folder, partitionBy=partition_by)
+
+
+def _complete_attempts(spark: SparkSession, table: str) -> Iterator[tuple[int, str]]:
+    """Load number and folder of every complete attempt, newest first."""
+    for load in reversed(_glob(spark, f"{table}/load_no=*")):
+        name = load.getPath().getName()
+        for marker in reversed(_glob(spark, f"{table}/{name}/attempt=*/_SUCCESS")):
+            yield int(name.removeprefix("load_no=")), f"{table}/{name}/{marker.getPath().getParent().getName()}"
+
+
+def _glob(spark: SparkSession, pattern: str) -> Sequence:
+    """What Hadoop's file system finds for the pattern, sorted by path."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []

@@ -1,4 +1,6 @@
-"""A landing folder, where a fetcher leaves plain files, turned into the input tables.
+"""Plain files in one folder per feed, `<root>/<feed>/<file_name>`, and their way into the input tables.
+
+A fetcher leaves its files in a landing folder:
 
     feeds.csv                          the catalogue, with the header feed,family,url
     metadata/<feed>/<any>.json         the server's answers to version checks
@@ -9,20 +11,126 @@
     history/<worker>/<any>.json        saved logs
 
 A file's modification time tells when it was fetched or written. Any folder may be missing.
+
+Spark's own `binaryFile` source leaves out empty files and names that begin with `_` or `.`, and it
+has no writer. The tasks therefore use Arrow's file systems: local, HDFS, S3, GCS and Azure. Their
+cost is per file, not per byte, so the number of tasks is stated and Spark merges none of them.
 """
 
+import uuid
+from collections.abc import Iterator
+from itertools import batched, groupby
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from feedops.functions.times import from_epoch_micros
+from feedops.sources import schemas
+from feedops.sources.folders import shared_folder
+
+# Files that are still being written, or that a lost task left behind, begin like this and are never listed.
+_UNFINISHED = ".feedops-unfinished-"
 
-from feedops.functions.times import from_epoch_seconds
-from feedops.sources.folders import list_files, read_files
-from feedops.sources.tables import SCHEMAS, empty_table
+_BATCH_ROWS = 10_000
+_LISTING = pa.schema(
+    {"feed": pa.string(), "file_name": pa.string(), "size_bytes": pa.int64(), "modified_at": pa.timestamp("us")}
+)
 
-_TEXT = "make_valid_utf8(string(body))"
+
+def write_files(parts: DataFrame, root: str) -> None:
+    """Write rows of `(feed, file_name, part_no, content)` as files in the new folder `root`.
+
+    A file is its parts in order. It gets its name only once it is complete, so a task that is lost
+    or run twice leaves no half-written file under a real name.
+    """
+    spark = parts.sparkSession
+    filesystem, path = _locate(spark, root)
+    if filesystem.get_file_info(path).type != fs.FileType.NotFound:
+        raise FileExistsError(root)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for (feed, file_name), pieces in groupby(rows, key=lambda row: (row["feed"], row["file_name"])):
+            for name in (feed, file_name):
+                if name in ("", ".", "..") or "/" in name:
+                    raise ValueError(f"not the name of a single file or folder: {name!r}")
+            unfinished = f"{path}/{feed}/{_UNFINISHED}{uuid.uuid4().hex}"
+            filesystem.create_dir(f"{path}/{feed}")
+            with filesystem.open_output_stream(unfinished, compression=None) as stream:
+                for piece in pieces:
+                    stream.write(piece["content"])
+            filesystem.move(unfinished, f"{path}/{feed}/{file_name}")
+        yield from ()
+
+    ordered = (
+        parts.select("feed", "file_name", "part_no", F.col("content").cast("binary"))
+        .repartition(spark.sparkContext.defaultParallelism, "feed", "file_name")
+        .sortWithinPartitions("feed", "file_name", "part_no")
+    )
+    ordered.mapInArrow(write, "unused int").write.format("noop").mode("append").save()
+
+
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """`(feed, file_name, size_bytes, modified_at)` of every file. No content is read; a missing root gives no rows.
+
+    One task reads the names of the feed folders, and all tasks share the listing of those folders.
+    """
+    filesystem, path = _locate(spark, root)
+
+    def list_feeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _ in batches:
+            entries = filesystem.get_file_info(fs.FileSelector(path, allow_not_found=True))
+            names = [entry.base_name for entry in entries if entry.type == fs.FileType.Directory]
+            yield pa.record_batch({"feed": pa.array(names, pa.string())})
+
+    def list_feed_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files = (
+            dict(zip(_LISTING.names, (feed, entry.base_name, entry.size, entry.mtime), strict=True))
+            for batch in batches
+            for feed in batch["feed"].to_pylist()
+            for entry in filesystem.get_file_info(fs.FileSelector(f"{path}/{feed}", allow_not_found=True))
+            if entry.is_file and not entry.base_name.startswith(_UNFINISHED)
+        )
+        for some in batched(files, _BATCH_ROWS):
+            yield pa.RecordBatch.from_pylist(some, _LISTING)
+
+    listing = (
+        spark.range(1, numPartitions=1)
+        .mapInArrow(list_feeds, "feed string")
+        .repartition(spark.sparkContext.defaultParallelism, "feed")
+        .mapInArrow(list_feed_files, from_arrow_schema(_LISTING, prefer_timestamp_ntz=True))
+    )
+    # Written down, because the optimizer would take a listing that grew out of one row to be small enough to broadcast.
+    folder = shared_folder(spark, "listing")
+    listing.write.parquet(folder)
+    return spark.read.schema(listing.schema).parquet(folder)
+
+
+def read_files(listing: DataFrame, root: str) -> DataFrame:
+    """Add the `body` of each listed file; null if it has gone meanwhile. Filter the listing first to read less."""
+    spark = listing.sparkSession
+    filesystem, path = _locate(spark, root)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for place, file in enumerate(batch.select(["feed", "file_name"]).to_pylist()):
+                try:
+                    with filesystem.open_input_file(f"{path}/{file['feed']}/{file['file_name']}") as stream:
+                        body = stream.read()
+                except FileNotFoundError:
+                    body = None
+                yield batch.slice(place, 1).append_column("body", pa.array([body], pa.binary()))
+
+    schema = listing.withColumn("body", F.lit(None).cast("binary")).schema
+    return listing.repartition(spark.sparkContext.defaultParallelism, "feed", "file_name").mapInArrow(read, schema)
 
 
 def list_archives(spark: SparkSession, root: str) -> DataFrame:
     """Feed, name, size and modification time of every `<root>/<feed>/*.zip`, empty ones too, without reading any."""
-    return list_files(spark, root).where("endswith(file_name, '.zip')")
+    return list_files(spark, root).where(F.col("file_name").endswith(".zip"))
 
 
 def read_csv_files(spark: SparkSession, root: str, schema: str) -> DataFrame:
@@ -30,49 +138,63 @@ def read_csv_files(spark: SparkSession, root: str, schema: str) -> DataFrame:
 
     Each file is streamed. A record that does not fit keeps what could be read, and its text as `bad_record`.
     """
-    reader = spark.read.schema(f"{schema}, bad_record string").options(
-        header=True, multiLine=True, escape='"', columnNameOfCorruptRecord="bad_record"
+    records = (
+        spark.read.schema(f"{schema}, bad_record string")
+        .options(header=True, multiLine=True, escape='"', columnNameOfCorruptRecord="bad_record")
+        .csv(root, recursiveFileLookup=True, pathGlobFilter="*.csv")
     )
-    records = reader.csv(root, recursiveFileLookup=True, pathGlobFilter="*.csv")
-    return records.selectExpr("url_decode(replace(split_part(_metadata.file_path, '/', -2), '+', '%2B')) AS feed", "*")
+    # The path comes percent-encoded, and a plus sign in it stands for itself.
+    folder = F.split_part(F.col("_metadata.file_path"), F.lit("/"), F.lit(-2))
+    return records.select(F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B"))).alias("feed"), "*")
 
 
 def ingest_landing(spark: SparkSession, root: str, tables_dir: str) -> None:
     """Write all input tables to the new folder `tables_dir`. Those that a landing folder does not hold are empty."""
-    landed = _landed_tables(spark, root)
-    for name, schema in SCHEMAS.items():
-        empty = empty_table(spark, schema)
-        landed.get(name, empty).to(empty.schema).write.parquet(f"{tables_dir}/{name}.parquet")
-
 
-def _landed_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    def documents(folder: str, name_pattern: str) -> DataFrame:
-        listing = list_files(spark, f"{root}/{folder}").where(f"file_name RLIKE r'{name_pattern}'")
-        return read_files(listing, f"{root}/{folder}")
+    def texts(folder: str, name_pattern: str) -> DataFrame:
+        listing = list_files(spark, f"{root}/{folder}").where(F.col("file_name").rlike(name_pattern))
+        files = read_files(listing, f"{root}/{folder}")
+        return files.withColumn("body", F.make_valid_utf8(F.col("body").cast("string")))
 
-    remote = list_files(spark, f"{root}/remote").selectExpr("*", "'remote' AS side", "200 AS http_status")
-    local = list_files(spark, f"{root}/local").selectExpr("*", "'local' AS side", "int(NULL) AS http_status")
-    withdrawn = local.join(remote, ["feed", "file_name"], "left_anti")
-    archives = read_files(remote, f"{root}/remote").unionByName(read_files(withdrawn, f"{root}/local"))
-    snapshots = documents("snapshots", r"\A[1-9][0-9]{0,11}\.csv\z").withColumn(
-        "version_ts", from_epoch_seconds("bigint(substring_index(file_name, '.', 1))")
+    modified_at = F.col("modified_at")
+    feeds = spark.read.csv(f"{root}/feeds.csv", schemas.FEEDS, header=True, escape='"', mode="FAILFAST")
+    polls = texts("metadata", r"\.json\z").withColumns(
+        {"poll_id": F.monotonically_increasing_id(), "polled_at": modified_at, "http_status": F.lit(200)}
     )
-    return {
-        "feeds": spark.read.csv(f"{root}/feeds.csv", SCHEMAS["feeds"], header=True, escape='"', mode="FAILFAST"),
-        "feed_metadata": documents("metadata", r"\.json\z").selectExpr(
-            "monotonically_increasing_id() AS poll_id",
-            "feed",
-            "modified_at AS polled_at",
-            "200 AS http_status",
-            f"{_TEXT} AS body",
-        ),
-        "feed_state": documents("versions", r"\.json\z").selectExpr(
-            "monotonically_increasing_id() AS commit_id", "feed", "modified_at AS committed_at", f"{_TEXT} AS sidecar"
-        ),
-        "csv_snapshots": snapshots.selectExpr("feed", "version_ts", "modified_at AS fetched_at", f"{_TEXT} AS body"),
+    commits = texts("versions", r"\.json\z").withColumns(
+        {"commit_id": F.monotonically_increasing_id(), "committed_at": modified_at, "sidecar": F.col("body")}
+    )
+    version_s = F.substring_index("file_name", ".", 1).cast("bigint")
+    snapshots = texts("snapshots", r"\A[1-9][0-9]{0,11}\.csv\z").withColumns(
+        {"version_ts": from_epoch_micros(version_s * 1_000_000), "fetched_at": modified_at}
+    )
+    history_files = texts("history", r"\.json\z").withColumns(
+        {"file_path": F.concat_ws("/", "feed", "file_name"), "worker": F.col("feed")}
+    )
+
+    remote = list_files(spark, f"{root}/remote").withColumn("side", F.lit("remote"))
+    local = list_files(spark, f"{root}/local").withColumn("side", F.lit("local"))
+    offered = read_files(remote, f"{root}/remote").withColumn("http_status", F.lit(200))
+    withdrawn = read_files(local.join(remote, ["feed", "file_name"], "left_anti"), f"{root}/local")
+
+    landed = {
+        "feeds": feeds,
+        "feed_metadata": polls,
+        "feed_state": commits,
+        "csv_snapshots": snapshots,
         "file_manifest": remote.unionByName(local),
-        "archives": archives.withColumnRenamed("modified_at", "fetched_at"),
-        "history_files": documents("history", r"\.json\z").selectExpr(
-            "feed || '/' || file_name AS file_path", "feed AS worker", f"{_TEXT} AS body"
-        ),
+        "archives": offered.unionByName(withdrawn, allowMissingColumns=True).withColumn("fetched_at", modified_at),
+        "history_files": history_files,
     }
+    for name, schema in schemas.BY_TABLE.items():
+        empty = spark.createDataFrame([], schema)
+        landed.get(name, empty).to(empty.schema).write.parquet(f"{tables_dir}/{name}.parquet")
+
+
+def _locate(spark: SparkSession, root: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system and path for a location. One without a scheme lies on the session's default file system."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(root)
+    location = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    if location.startswith("file:"):
+        return fs.LocalFileSystem(), location.removeprefix("file:")
+    return fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))

@@ -1,5 +1,7 @@
-"""Structured Streaming jobs. Each takes streaming DataFrames and keeps tables up to date.
+"""Structured Streaming jobs. Each `follow_...` function starts or resumes one and returns its query.
 
-No job sets a watermark, because no row may be dropped for being late. Every job keeps its checkpoint
-beside its tables and writes each batch at most once, so it can be stopped and resumed at any point.
+A job follows the files that arrive in `<inbox>/<table>.parquet` and keeps its checkpoint and tables in
+the folder `store`. None sets a watermark, because no row may be dropped for being late. A batch writes
+the load with its own number and builds only on the loads before it, so a batch that is replayed after
+a stop takes the place of its first attempt.
 """

@@ -1,147 +1,252 @@
-"""Jobs that follow the stream of download events, `progress`."""
+"""Streams that follow the download events: live progress, throttled reports, throughput and status ticks."""
+
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from feedops.defaults import SAMPLE_INTERVAL_S
-from feedops.functions import exprs
-from feedops.functions.times import floor_time
-from feedops.functions.transfers import amount_text, speed
-from feedops.operators.groups import Groups
-from feedops.operators.relational import lookup
-from feedops.plans.downloads.events import (
+from pyspark.sql.streaming import StreamingQuery
+
+from feedops.defaults import BATCH_BYTES, EVERY_SECOND, SAMPLE_INTERVAL_S
+from feedops.functions.times import floor_time, utc_now
+from feedops.operators.hot_keys import find_hot_keys
+from feedops.operators.throttle import throttle
+from feedops.plans.downloads import (
+    BYTES_PER_MB,
     DOWNLOAD,
     EVENT_ORDER,
-    download_spans,
+    block_totals,
+    download_totals,
     last_samples,
-    ordered_events,
+    per_chunk_slot,
     running_downloads,
-    samples,
+    running_totals,
     with_rates,
+    with_slots,
 )
-from feedops.plans.downloads.totals import block_totals, download_totals, per_chunk, seq_blocks
-from feedops.sources.shared_folder import pin
-from feedops.sources.tables import SCHEMAS, Inputs
-from feedops.streaming.job import StreamJob, with_arrival
+from feedops.sources import schemas
+from feedops.sources.folders import compact_loads, current_rows, live_loads, new_load
 
-_SWEEP_EVERY = 16
+LIVE = (
+    "feed string, run_id string, worker string, ts timestamp_ntz, mb double, mb_per_s double,"
+    " progress_text string, speed_text string"
+)
+SAMPLES = "feed string, run_id string, seq bigint, ts timestamp_ntz, mb double, mb_per_s double"
+MINUTES = "family string, minute_start timestamp_ntz, chunks bigint, total_bytes bigint, mb_per_s double"
+STATUS = (
+    "worker string, tick_type string, feeds array<string>, total_mb double,"
+    " seq bigint, update_type string, status string, ticked_at timestamp_ntz"
+)
 
-_LIVE = "feed string, run_id string, worker string, ts timestamp_ntz, mb double, mb_per_s double"
 _SPANS = "feed string, run_id string, started_at timestamp_ntz, finished boolean"
-_SAMPLES = "feed string, run_id string, seq bigint, ts timestamp_ntz, mb double, mb_per_s double"
 _CARRIED = (
     "feed string, run_id string, first_at timestamp_ntz, reported_at timestamp_ntz, bytes_before bigint,"
     " last_event struct<ts timestamp_ntz, seq bigint>"
 )
-_MINUTES = "family string, minute_start timestamp_ntz, chunks bigint, total_bytes bigint, mb_per_s double"
+_LATEST_ENTRIES = "worker string, seq bigint, update_type string, status string, ts timestamp_ntz"
+
+_SWEEP_FROM_LOADS = 16
 
 
-class ActiveDownloads(StreamJob):
-    """Keeps in `live` the last sample of every active feed. Events may come in any order and any number of times.
+def _update_live(spark: SparkSession, events: DataFrame, store: str, batch_id: int, interval_s: float) -> None:
+    """Bring `<store>/live` up to date with a batch of events. Only the feeds that it touches are recomputed.
 
     A late event can move a download's start, and with it all its samples and the question of which
-    download is the latest. So `spans` keeps one row for each download, and `pending` the events of
-    those that have not finished. A batch recomputes only the feeds that it touches.
+    download is the latest. So `spans` keeps the start and the finish of every download, and `pending`
+    the events of unfinished ones. They are tables, because one state row could not hold a hot feed.
+    Each batch appends to both; now and then one merges the spans and sweeps out finished downloads.
     """
-
-    def __init__(self, spark: SparkSession, store: str, interval_s: float = SAMPLE_INTERVAL_S) -> None:
-        super().__init__(spark, store)
-        self.live = self.table("live", _LIVE, ["feed"])
-        self._spans = self.table("spans", _SPANS, DOWNLOAD)
-        self._pending = self.table("pending", SCHEMAS["progress"])
-        self._interval_s = interval_s
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = pin(download_spans(batch).drop("last_event_at"))
-        self._keep_pending(lookup(batch, arrived.where("NOT finished"), DOWNLOAD, "left_semi"), batch_id)
-        self._spans.upsert(arrived, self._widest_spans, batch_id)
-
-        touched = arrived.select("feed").distinct()
-        running = running_downloads(lookup(self._spans.read(), touched, ["feed"], "left_semi"))
-        self.live.write(last_samples(self._pending.read(), running, self._interval_s), touched, batch_id)
-
-    def progress(self) -> DataFrame:
-        """The live samples with their figures as text."""
-        return self.live.read().withColumns(
-            {"progress_text": amount_text("mb", "MB"), "speed_text": amount_text("mb_per_s", "MB/s")}
-        )
-
-    @staticmethod
-    def _widest_spans(spans: DataFrame) -> DataFrame:
-        return spans.groupBy(*DOWNLOAD).agg(*exprs("min(started_at) AS started_at", "bool_or(finished) AS finished"))
-
-    def _keep_pending(self, events: DataFrame, batch_id: int) -> None:
-        """Append the events, and now and then sweep out those of downloads that have finished since."""
-        if (batch_id + 1) % _SWEEP_EVERY:
-            self._pending.write(events, batch_id=batch_id)
-        else:
-            unfinished = lookup(self._pending.read(), self._spans.read().where("NOT finished"), DOWNLOAD, "left_semi")
-            self._pending.overwrite(unfinished.unionByName(events), batch_id)
-
-
-class ProgressSamples(StreamJob):
-    """Appends throttled progress reports to `samples`. Each download's events must arrive in order.
-
-    One row per download carries its start, its bytes, its last event and its last report from batch
-    to batch. An event at or before the last one is a repeat.
+    span_loads = live_loads(spark, f"{store}/spans", before=batch_id)
+    sweep = len(span_loads) >= _SWEEP_FROM_LOADS
+    spans = events.select(*DOWNLOAD, F.col("ts").alias("started_at"), (F.col("kind") == "finish").alias("finished"))
+    if sweep:
+        pending_loads = live_loads(spark, f"{store}/pending", before=batch_id)
+        spans = spans.unionByName(spark.read.schema(_SPANS).parquet(*span_loads))
+        events = events.unionByName(spark.read.schema(schemas.PROGRESS).parquet(*pending_loads))
+
+    widest = [F.min("started_at").alias("started_at"), F.bool_or("finished").alias("finished")]
+    folder = new_load(spark, f"{store}/spans", batch_id, full=sweep)
+    spans.groupBy(*DOWNLOAD).agg(*widest).write.parquet(folder)
+    arrived = spark.read.schema(_SPANS).parquet(folder)
+    unfinished = events.join(arrived.where(~F.col("finished")), DOWNLOAD, "left_semi")
+    unfinished.write.parquet(new_load(spark, f"{store}/pending", batch_id, full=sweep))
+
+    all_spans = spark.read.schema(_SPANS).parquet(*live_loads(spark, f"{store}/spans"))
+    pending = spark.read.schema(schemas.PROGRESS).parquet(*live_loads(spark, f"{store}/pending"))
+    live = spark.read.schema(LIVE).parquet(*live_loads(spark, f"{store}/live", before=batch_id))
+    touched = arrived.select("feed").distinct()
+    running = running_downloads(all_spans.groupBy(*DOWNLOAD).agg(*widest)).join(touched, "feed", "left_semi")
+    recomputed = last_samples(
+        pending.join(running, DOWNLOAD, "left_semi"), find_hot_keys(pending, DOWNLOAD), interval_s
+    ).withColumns(
+        {"progress_text": F.format_string("%.1fMB", "mb"), "speed_text": F.format_string("%.1fMB/s", "mb_per_s")}
+    )
+    live = live.join(touched, "feed", "left_anti").unionByName(recomputed)
+    live.write.parquet(new_load(spark, f"{store}/live", batch_id, full=True))
+
+
+def follow_active_downloads(
+    spark: SparkSession, inbox: str, store: str, trigger: dict = EVERY_SECOND, interval_s: float = SAMPLE_INTERVAL_S
+) -> StreamingQuery:
+    """Keep in `<store>/live` the last sample of every active feed, until its download finishes.
+
+    Events may come in any order and any number of times.
     """
-
-    def __init__(self, spark: SparkSession, store: str, interval_s: float = SAMPLE_INTERVAL_S) -> None:
-        super().__init__(spark, store)
-        self.samples = self.table("samples", _SAMPLES)
-        self._carried = self.table("carried", _CARRIED, DOWNLOAD)
-        self._interval_s = interval_s
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        carried = self._carried.read()
-        fresh = lookup(batch, carried, DOWNLOAD).where("(struct(ts, seq) <= last_event) IS NOT TRUE")
-        events = ordered_events(Groups(batch, *DOWNLOAD), fresh.drop("worker", "last_event"))
-        reported = samples(events, self._interval_s, "coalesce(reported_at, first_at, started_at)").selectExpr(
-            *DOWNLOAD,
-            *EVENT_ORDER,
-            "total_bytes + coalesce(bytes_before, 0) AS total_bytes",
-            "coalesce(first_at, started_at) AS started_at",
+    events = (
+        spark.readStream.schema(schemas.PROGRESS)
+        .option("maxBytesPerTrigger", BATCH_BYTES)
+        .parquet(f"{inbox}/progress.parquet")
+    )
+    writer = events.writeStream.foreachBatch(
+        lambda batch, batch_id: _update_live(spark, batch, store, batch_id, interval_s)
+    )
+    return writer.trigger(**trigger).start(checkpointLocation=f"{store}/checkpoint")
+
+
+def follow_progress_samples(
+    spark: SparkSession, inbox: str, store: str, trigger: dict = EVERY_SECOND, interval_s: float = SAMPLE_INTERVAL_S
+) -> StreamingQuery:
+    """Append throttled progress reports to `<store>/samples`. Each download's events must arrive in order.
+
+    One row per download in `<store>/carried` takes its start, its bytes, its last event and its last
+    report from batch to batch. An event at or before the last one is a repeat.
+    """
+    progress = (
+        spark.readStream.schema(schemas.PROGRESS)
+        .option("maxBytesPerTrigger", BATCH_BYTES)
+        .parquet(f"{inbox}/progress.parquet")
+    )
+
+    def report(batch: DataFrame, batch_id: int) -> None:
+        carried = current_rows(spark, f"{store}/carried", _CARRIED, DOWNLOAD, before=batch_id)
+        is_fresh = F.col("last_event").isNull() | (F.struct(*EVENT_ORDER) > F.col("last_event"))
+        fresh = batch.join(carried, DOWNLOAD, "left").where(is_fresh).drop("last_event")
+        whole_download = {
+            "started_at": F.coalesce("first_at", "started_at"),
+            "total_bytes": F.zeroifnull("bytes_before") + F.col("total_bytes"),
+        }
+
+        hot = find_hot_keys(batch, DOWNLOAD)
+        chunks = (
+            running_totals(fresh.drop("worker"), hot)
+            .where(F.col("kind") == "chunk")
+            .withColumns(whole_download)
+            .withColumn("quiet_since", F.coalesce("reported_at", "started_at"))
+            .select(*DOWNLOAD, *EVENT_ORDER, "started_at", "total_bytes", "quiet_since")
         )
-        self.samples.write(with_rates(reported), batch_id=batch_id)
-
-        last_reports = self.samples.last_written().groupBy(*DOWNLOAD).agg(F.expr("max(ts) AS reported_now"))
-        advanced = lookup(lookup(download_totals(fresh), carried, DOWNLOAD), last_reports, DOWNLOAD)
-        self._carried.write(
-            advanced.selectExpr(
+        samples = with_rates(throttle(chunks, DOWNLOAD, EVENT_ORDER, hot, "quiet_since", interval_s))
+        folder = new_load(spark, f"{store}/samples", batch_id)
+        samples.select(*DOWNLOAD, "seq", "ts", "mb", "mb_per_s").write.parquet(folder)
+
+        reported = spark.read.schema(SAMPLES).parquet(folder).groupBy(*DOWNLOAD).agg(F.max("ts").alias("reported_now"))
+        advanced = (
+            download_totals(fresh)
+            .join(carried, DOWNLOAD, "left")
+            .join(reported, DOWNLOAD, "left")
+            .withColumns(whole_download)
+            .select(
                 *DOWNLOAD,
-                "coalesce(first_at, started_at) AS first_at",
-                "coalesce(reported_now, reported_at) AS reported_at",
-                "total_bytes + coalesce(bytes_before, 0) AS bytes_before",
-                "struct(last_event_at, last_seq) AS last_event",
-            ),
-            batch_id=batch_id,
+                F.col("started_at").alias("first_at"),
+                F.coalesce("reported_now", "reported_at").alias("reported_at"),
+                F.col("total_bytes").alias("bytes_before"),
+                F.struct(F.col("last_event_at").alias("ts"), F.col("last_seq").alias("seq")).alias("last_event"),
+            )
         )
+        advanced.write.parquet(new_load(spark, f"{store}/carried", batch_id))
+        compact_loads(spark, f"{store}/carried", _CARRIED, DOWNLOAD)
 
+    writer = progress.writeStream.foreachBatch(report)
+    return writer.trigger(**trigger).start(checkpointLocation=f"{store}/checkpoint")
 
-class Throughput(StreamJob):
-    """Keeps in `minutes` the chunks and bytes of each family in each clock minute.
+
+def follow_throughput(
+    spark: SparkSession, inbox: str, store: str, tables_dir: str, trigger: dict = EVERY_SECOND
+) -> StreamingQuery:
+    """Keep in `<store>/minutes` the chunks and bytes of each family in each clock minute.
 
     The state store remembers when each chunk first came, a block of chunks to a row, and a batch
-    adds only those that came with it.
+    adds only those that came with it. Spark saves a batch's time in the checkpoint, so a replay sees the same.
     """
+    feeds = spark.read.schema(schemas.FEEDS).parquet(f"{tables_dir}/feeds.parquet")
+    progress = (
+        spark.readStream.schema(schemas.PROGRESS)
+        .option("maxBytesPerTrigger", BATCH_BYTES)
+        .parquet(f"{inbox}/progress.parquet")
+    )
+    slots = zip(per_chunk_slot("arrival"), per_chunk_slot("bytes"), strict=True)
+    new_sizes = [F.when(first_arrival == F.max("arrival"), size) for first_arrival, size in slots]
+    new_chunks = (
+        with_slots(progress.where(F.col("kind") == "chunk"))
+        .withColumns({"arrival": F.current_timestamp(), "minute_start": floor_time(F.col("ts"), timedelta(minutes=1))})
+        .groupBy(*DOWNLOAD, "minute_start", "block")
+        .agg(*block_totals(new_sizes))
+    )
+
+    def add_up(batch: DataFrame, batch_id: int) -> None:
+        stored = spark.read.schema(MINUTES).parquet(*live_loads(spark, f"{store}/minutes", before=batch_id))
+        added = (
+            batch.groupBy("feed", "minute_start")
+            .agg(F.sum("chunks").alias("chunks"), F.sum("bytes").alias("total_bytes"))
+            .join(feeds, "feed", "left")
+            .fillna({"family": "unknown"})
+        )
+        # The table has a few rows for each minute, whatever the size of the fleet.
+        minutes = (
+            stored.unionByName(added, allowMissingColumns=True)
+            .groupBy("family", "minute_start")
+            .agg(F.sum("chunks").alias("chunks"), F.sum("total_bytes").alias("total_bytes"))
+            .withColumn("mb_per_s", F.col("total_bytes") / BYTES_PER_MB / 60)
+        )
+        minutes.write.parquet(new_load(spark, f"{store}/minutes", batch_id, full=True))
+
+    writer = new_chunks.writeStream.outputMode("update").foreachBatch(add_up)
+    return writer.trigger(**trigger).start(checkpointLocation=f"{store}/checkpoint")
+
+
+def follow_status(spark: SparkSession, inbox: str, store: str, trigger: dict = EVERY_SECOND) -> StreamingQuery:
+    """Write to `<store>/status`, at every tick, each worker's active downloads or else its latest history entry."""
+    reader = spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES)
+    progress = reader.schema(schemas.PROGRESS).parquet(f"{inbox}/progress.parquet")
+    history = reader.schema(schemas.UPDATE_HISTORY).parquet(f"{inbox}/update_history.parquet")
+    # One empty row at every trigger makes the job tick while nothing arrives.
+    clock = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load().select()
+    entries = history.select(F.struct("worker", "seq", "update_type", "status", "ts").alias("entry"))
+    arrivals = (
+        progress.select(F.struct("*").alias("event"))
+        .unionByName(entries, allowMissingColumns=True)
+        .unionByName(clock, allowMissingColumns=True)
+    )
+
+    def tick(batch: DataFrame, batch_id: int) -> None:
+        event_count, entry_count = batch.agg(F.count("event"), F.count("entry")).first()
+        if event_count:
+            events = batch.where(F.col("event").isNotNull()).select("event.*")
+            _update_live(spark, events, store, batch_id, SAMPLE_INTERVAL_S)
+        if entry_count:
+            known = spark.read.schema(_LATEST_ENTRIES).parquet(*live_loads(spark, f"{store}/latest", before=batch_id))
+            merged = (
+                known.unionByName(batch.where(F.col("entry").isNotNull()).select("entry.*"))
+                .groupBy("worker")
+                .agg(F.max_by(F.struct(*known.columns), F.struct("ts", F.bitwise_not("seq"))).alias("entry"))
+            )
+            merged.select("entry.*").write.parquet(new_load(spark, f"{store}/latest", batch_id, full=True))
+
+        live = spark.read.schema(LIVE).parquet(*live_loads(spark, f"{store}/live"))
+        latest = spark.read.schema(_LATEST_ENTRIES).parquet(*live_loads(spark, f"{store}/latest"))
+        is_idle = F.col("feeds").isNull()
+        status = (
+            live.groupBy("worker")
+            .agg(F.sort_array(F.collect_list("feed")).alias("feeds"), F.sum("mb").alias("total_mb"))
+            .join(latest, "worker", "full")
+            .select(
+                "worker",
+                F.when(is_idle, "status").otherwise("download").alias("tick_type"),
+                F.coalesce("feeds", F.array()).alias("feeds"),
+                "total_mb",
+                *(F.when(is_idle, F.col(name)).alias(name) for name in ("seq", "update_type", "status")),
+                utc_now().alias("ticked_at"),
+            )
+        )
+        status.write.parquet(new_load(spark, f"{store}/status", batch_id, full=True))
 
-    uses_state_store = True
-
-    def __init__(self, spark: SparkSession, store: str, inputs: Inputs) -> None:
-        super().__init__(spark, store)
-        self.minutes = self.table("minutes", _MINUTES, ["family", "minute_start"])
-        self._feeds = inputs["feeds"]
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        chunks = with_arrival(stream.where("kind = 'chunk'")).withColumn("minute_start", floor_time("ts", 60))
-        is_new = [f"{first} <=> max(arrival)" for first in per_chunk("arrival")]
-        blocks = seq_blocks(chunks, "minute_start").agg(*block_totals(counts=is_new))
-        return blocks.selectExpr("feed", "minute_start", "chunks", "bytes AS total_bytes")
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        added = lookup(batch, self._feeds, ["feed"]).fillna({"family": "unknown"})
-        self.minutes.upsert(added, self._add_up, batch_id)
-
-    def _add_up(self, parts: DataFrame) -> DataFrame:
-        sums = parts.groupBy(*self.minutes.key).agg(*exprs("sum(chunks) AS chunks", "sum(total_bytes) AS total_bytes"))
-        return sums.withColumn("mb_per_s", speed("total_bytes", "60"))
+    writer = arrivals.writeStream.foreachBatch(tick)
+    return writer.trigger(**trigger).start(checkpointLocation=f"{store}/checkpoint")

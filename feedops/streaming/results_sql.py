@@ -1,9 +1,9 @@
 """Where each streaming job ends up once it has seen whole tables, stated in DuckDB SQL."""
 
-from feedops.plans.downloads.sql import EVENTS, SAMPLES
-from feedops.plans.freshness.sql import COMMITS
-from feedops.plans.history.sql import STEPS
-from feedops.plans.liveness.sql import BEATS
+from feedops.plans.downloads_sql import EVENTS, SAMPLES
+from feedops.plans.freshness_sql import COMMITS
+from feedops.plans.history_sql import STEPS
+from feedops.plans.liveness_sql import BEATS
 
 INCREMENTAL_REFRESH = f"""
 WITH {COMMITS},

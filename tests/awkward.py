@@ -14,7 +14,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from feedops.sources.tables import SCHEMAS
+from feedops.sources.schemas import BY_TABLE
 from tests.brute_force import CARRIER_HEADER, REPORT_HEADER
 
 _ARROW_TYPES = {
@@ -40,7 +40,7 @@ def at(seconds: float) -> datetime:
 
 
 def arrow_table(name: str, rows: list[tuple]) -> pa.Table:
-    columns = dict(column.split() for column in SCHEMAS[name].split(", "))
+    columns = dict(column.split() for column in BY_TABLE[name].split(", "))
     schema = pa.schema({column: _ARROW_TYPES[sql_type] for column, sql_type in columns.items()})
     return pa.Table.from_pylist([dict(zip(columns, row, strict=True)) for row in rows], schema)
 
@@ -48,7 +48,7 @@ def arrow_table(name: str, rows: list[tuple]) -> pa.Table:
 def write_tables(folder: Path, **tables: list[tuple]) -> str:
     """Write the given tables, and all others without rows."""
     folder.mkdir(parents=True, exist_ok=True)
-    for name in SCHEMAS:
+    for name in BY_TABLE:
         pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
 

@@ -6,13 +6,13 @@ import duckdb
 import pytest
 from pyspark.sql import DataFrame
 
-from feedops.sources.tables import SCHEMAS
+from feedops.sources.schemas import BY_TABLE
 
 
 def run_sql(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     """Column names and rows of a DuckDB query over the tables of a folder."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
+        for name in BY_TABLE:
             connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
         result = connection.sql(sql)
         return result.columns, result.fetchall()

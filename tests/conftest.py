@@ -5,8 +5,9 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from feedops.cli import batch_jobs
-from feedops.session import build_session
+from feedops.cli import JOBS, SETTINGS
+from feedops.sources.folders import live_loads
+from feedops.sources.schemas import BY_TABLE
 from tests.awkward import arrow_table, awkward_tables, write_tables
 
 # The tests run thousands of tiny jobs, for which the JVM's optimizing compiler only costs time.
@@ -15,18 +16,16 @@ QUICK_START = "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheS
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
-    session = build_session(
-        {
-            "spark.master": "local[*]",
-            "spark.sql.shuffle.partitions": "2",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            # No result may depend on the session's zone, so the tests use one with daylight saving time.
-            "spark.sql.session.timeZone": "America/New_York",
-            "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": QUICK_START,
-        }
-    )
+    local = {
+        "spark.sql.shuffle.partitions": "2",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        # No result may depend on the session's zone, so the tests use one with daylight saving time.
+        "spark.sql.session.timeZone": "America/New_York",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": QUICK_START,
+    }
+    session = SparkSession.builder.master("local[*]").config(map=SETTINGS | local).getOrCreate()
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -49,7 +48,7 @@ def tables_dir(request) -> str:
 @pytest.fixture(scope="session")
 def job_results(request, spark) -> dict[tuple[str, str], Future]:
     """Run the jobs of all selected tests that use `job_result` side by side; one alone leaves most cores idle."""
-    jobs = batch_jobs()
+    jobs = {job.__name__: job for job in JOBS}
 
     def run(name: str, folder: str) -> tuple[list[str], list[tuple]]:
         result = jobs[name](spark, folder)
@@ -72,10 +71,22 @@ def store(tmp_path) -> str:
     return str(tmp_path / "store")
 
 
+@pytest.fixture
+def stored(spark, store) -> Callable[[str], DataFrame]:
+    """Read the live loads of a table in `store`, with the schema that their files have."""
+    return lambda name: spark.read.parquet(*live_loads(spark, f"{store}/{name}"))
+
+
+@pytest.fixture
+def tables(tmp_path_factory) -> Callable[..., str]:
+    """Write a new folder of input tables from their rows."""
+    return lambda **rows: write_tables(tmp_path_factory.mktemp("tables"), **rows)
+
+
 @pytest.fixture
 def frame(spark) -> Callable[[str, list[tuple]], DataFrame]:
     """Build rows of one of the input tables."""
-    return lambda name, rows: spark.createDataFrame(arrow_table(name, rows))
+    return lambda name, rows: spark.createDataFrame(arrow_table(name, rows), BY_TABLE[name])
 
 
 @pytest.fixture

@@ -6,19 +6,18 @@ from itertools import count
 from unittest.mock import patch
 
 import pytest
-
-from feedops.sources.stored import StoredTable
+from pyspark.sql import DataFrameWriter
 
 
 @contextmanager
 def dying_after_writes(number: int) -> Iterator[None]:
-    """The block must fail, right after it has completed this many writes to stored tables."""
-    save, writes = StoredTable._save, count(1)
+    """The block must fail, right after it has completed this many loads of stored tables."""
+    write, writes = DataFrameWriter.parquet, count(1)
 
-    def save_then_die(*arguments) -> None:
-        save(*arguments)
-        if next(writes) == number:
+    def write_then_die(writer: DataFrameWriter, path: str, **options) -> None:
+        write(writer, path, **options)
+        if "/load_no=" in path and next(writes) == number:
             raise OSError("died on purpose")
 
-    with patch.object(StoredTable, "_save", save_then_die), pytest.raises(Exception, match="died on purpose"):
+    with patch.object(DataFrameWriter, "parquet", write_then_die), pytest.raises(Exception, match="died on purpose"):
         yield

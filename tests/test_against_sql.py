@@ -2,18 +2,20 @@
 
 import pytest
 
-from feedops.cli import batch_jobs
-from feedops.plans.archives import sql as archives_sql
-from feedops.plans.downloads import sql as downloads_sql
-from feedops.plans.freshness import sql as freshness_sql
-from feedops.plans.history import sql as history_sql
-from feedops.plans.listings import sql as listings_sql
-from feedops.plans.liveness import sql as liveness_sql
-from feedops.plans.refresh import sql as refresh_sql
+from feedops import cli
+from feedops.plans import (
+    archives_sql,
+    downloads_sql,
+    freshness_sql,
+    history_sql,
+    listings_sql,
+    liveness_sql,
+    refresh_sql,
+)
 from tests.awkward import write_tables
 from tests.comparison import assert_matches_sql, assert_rows, run_sql
 
-JOBS = batch_jobs()
+JOBS = {job.__name__: job for job in cli.JOBS}
 STATEMENTS = {
     "any_updated_rollup": history_sql.ANY_UPDATED_ROLLUP,
     "approx_heavy_feeds": downloads_sql.HEAVY_FEEDS,
@@ -84,11 +86,14 @@ def test_job_matches_its_statement(job_result, tables_dir, name):
         "current_status",
         "download_concurrency",
         "downloads_hit_by_outage",
+        "failure_reasons",
         "failure_streaks",
         "freshness_replay",
         "progress_samples",
         "publication_cadence",
         "refresh_lag",
+        "saved_log_pairing",
+        "slow_downloads",
         "watchdog_verdicts",
     ],
 )

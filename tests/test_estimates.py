@@ -7,12 +7,12 @@ from statistics import fmean, median
 
 import pytest
 
-from feedops.plans.carriers.analyses import approx_distinct_carriers
-from feedops.plans.downloads.sql import DOWNLOAD_SUMMARY, RUNNING_BYTES
-from feedops.plans.downloads.traffic import approx_speed_quantiles
-from feedops.plans.forecasts.models import TRAINING_END, download_time_model, new_version_forecast, step_failure_risk
-from feedops.plans.freshness.sql import POLL_VERSIONS
-from feedops.plans.history.sql import STEP_DURATIONS
+from feedops.plans.carriers import approx_distinct_carriers
+from feedops.plans.downloads import approx_speed_quantiles
+from feedops.plans.downloads_sql import DOWNLOAD_SUMMARY, RUNNING_BYTES
+from feedops.plans.forecasts import TRAINING_END, download_time_model, new_version_forecast, step_failure_risk
+from feedops.plans.freshness_sql import POLL_VERSIONS
+from feedops.plans.history_sql import STEP_DURATIONS
 from tests import brute_force
 from tests.awkward import answer, at, awkward_tables, write_tables
 from tests.comparison import assert_rows, run_sql
@@ -76,9 +76,8 @@ def test_download_times_beat_one_speed_for_all(spark, recorded):
     training, later = [], []
     for feed, run_id, _, _, started_at, seconds, _, size, _, finished, _ in run_sql(recorded, DOWNLOAD_SUMMARY)[1]:
         if finished and size > 0 and seconds > 0:
-            (
-                training if started_at + timedelta(seconds=seconds) < TRAINING_END else later
-            ).append((feed, run_id, size, seconds))
+            cases = training if started_at + timedelta(seconds=seconds) < TRAINING_END else later
+            cases.append((feed, run_id, size, seconds))
     pace = median(seconds / size for *_, size, seconds in training)
     predictions = download_time_model(spark, recorded).collect()
     assert_rows([row[:-1] for row in predictions], later)

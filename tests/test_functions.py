@@ -1,12 +1,12 @@
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from feedops.functions import file_names, times, transfers
-from feedops.functions.json_values import json_type, typed
-from feedops.operators.strict_json import with_json
-from feedops.plans.listings.files import describe_names
+from feedops.functions import file_names, times
+from feedops.functions.json_values import parse_whole_json, typed_value
+from feedops.plans.downloads import with_rates
+from tests.awkward import START, at
 from tests.comparison import assert_rows
 
 
@@ -27,7 +27,16 @@ def test_names_give_month_eligibility_and_target(spark):
     names = spark.createDataFrame(
         [case[:4] for case in cases], "feed string, family string, side string, file_name string"
     )
-    assert_rows(describe_names(names).drop("token").withColumn("target", file_names.target_name()), cases)
+    period = file_names.parse_month(file_names.month_token())
+    assert_rows(names.select("*", period, file_names.is_eligible(), file_names.target_name()), cases)
+
+
+def test_every_month_is_read_in_any_case_and_nothing_else_is(spark):
+    months = [date(2024, number, 1) for number in range(1, 13)]
+    cases = [(spell(month.strftime("%Y%b")), month) for month in months for spell in (str, str.upper, str.lower)]
+    cases += [(token, None) for token in ("2024anf", "2024Sept", "24Jan", "2024Jan\n", "", None)]
+    tokens = spark.createDataFrame([case[:1] for case in cases], "token string")
+    assert_rows(tokens.select("token", file_names.parse_month(F.col("token"))), cases)
 
 
 @pytest.mark.parametrize(
@@ -38,46 +47,46 @@ def test_names_give_month_eligibility_and_target(spark):
     ],
 )
 def test_steps_of_thirty_days_can_skip_a_month(spark, day, months):
-    probed = spark.range(1).select(file_names.candidate_months(f"DATE'{day}'")).first()[0]
+    probed = spark.range(1).select(file_names.candidate_months(F.lit(date.fromisoformat(day)))).first()[0]
     assert [month.strftime("%Y%b") for month in probed] == months
 
 
 def test_times_ignore_the_gap_in_the_session_zone(spark):
-    moments = spark.sql(
-        "SELECT TIMESTAMP_NTZ'2025-03-09 01:00:00' AS early, TIMESTAMP_NTZ'2025-03-09 02:30:00.25' AS ts"
-    )
-    row = moments.select(
-        times.seconds_between("early", "ts"),
-        times.floor_time("ts", 3600),
-        times.iso_seconds("ts"),
-        times.display_time("ts"),
-        times.to_local("ts", "America/Los_Angeles"),
-    ).first()
-    assert row == (
+    early, late = (F.lit(text).cast("timestamp_ntz") for text in ("2025-03-09 01:00:00", "2025-03-09 02:30:00.25"))
+    columns = [
+        times.seconds_between(early, late),
+        times.floor_time(late, timedelta(hours=1)),
+        times.iso_text(late, fraction=False),
+        times.display_time(late),
+        times.from_epoch_micros(times.epoch_micros(late)),
+    ]
+    assert spark.range(1).select(*columns).first() == (
         5400.25,
         datetime(2025, 3, 9, 2),
         "2025-03-09T02:30:00",
         "Mar 9, 2025, 02:30 AM",
-        datetime(2025, 3, 8, 18, 30, 0, 250000),
+        datetime(2025, 3, 9, 2, 30, 0, 250000),
     )
 
 
 def test_speed_is_taken_over_a_tenth_of_a_second_at_least(spark):
-    speeds = spark.range(1).select(
-        transfers.speed("1048576", "0.05").alias("early"), transfers.speed("3 * 1048576", "0.5")
+    chunks = spark.createDataFrame(
+        [(START, at(0.05), 2**20), (START, at(0.5), 3 * 2**20)],
+        "started_at timestamp_ntz, ts timestamp_ntz, total_bytes bigint",
     )
-    assert speeds.select("*", transfers.amount_text("early", "MB/s")).first() == (10.0, 6.0, "10.0MB/s")
+    assert_rows(with_rates(chunks).select("mb", "mb_per_s"), [(1.0, 10.0), (3.0, 6.0)])
 
 
 def test_json_must_be_strict_and_whole(spark):
     # The broken documents are made up for this test.
     broken = ['{"a":1} x', '{"a":1}]', '{"a":1},{"a":1}', '{"a":1}], "_seal": 0}', '{"a":01}', "{'a':1}", '{"a":1,}']
     broken += ['{"b":NaN,"a":1}', '{"b":"\\q","a":1}', '{"b":"\t","a":1}', '﻿{"a":1}', '[{"a":1}]', "null", "", None]
-    sound = [(' {"a":1}\n', "number", 1), ('{"a":1.0}', "number", None), ('{"a":"1"}', "string", None)]
-    sound += [('{"a":null}', "null", None), ('{"A":1,"b":{"a":1}}', None, None), ('{"a":[]}', "array", None)]
+    sound = [(' {"a":1}\n', "BIGINT", 1), ('{"a":1.0}', "DECIMAL(1,0)", None), ('{"a":"1"}', "STRING", None)]
+    sound += [('{"a":null}', "VOID", None), ('{"A":1,"b":{"a":1}}', None, None), ('{"a":[]}', "ARRAY<VOID>", None)]
     texts = spark.createDataFrame([(text,) for text in broken + [case[0] for case in sound]], "text string")
-    read = with_json(texts, "document", "text", "struct<a variant>")
+    read = texts.withColumn("document", parse_whole_json(F.col("text"), "struct<a variant>"))
+    value = F.col("document.a")
     assert_rows(
-        read.select("text", json_type("document.a"), typed("document.a", "bigint"), F.isnotnull("document")),
+        read.select("text", F.schema_of_variant(value), typed_value(value, "bigint"), F.isnotnull("document")),
         [(text, None, None, False) for text in broken] + [(*case, True) for case in sound],
     )

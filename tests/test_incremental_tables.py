@@ -7,17 +7,22 @@ from datetime import date
 
 import pytest
 from pyspark.errors import AnalysisException
-
-from feedops.operators.relational import halves
-from feedops.plans.archives.extraction import ExtractedMembers, line_table, replace_lines
-from feedops.plans.archives.landed import landed_archives
-from feedops.plans.archives.monthly_reports import MergedReports, NewestReports
-from feedops.plans.freshness.sql import VERSION_STORE_UPSERT
-from feedops.plans.freshness.version_store import VersionStore
-from feedops.plans.history.saved_files import ImportedHistory, MergedHistory, history_import, history_merge
-from feedops.plans.snapshots.changes import CarrierHistory
-from feedops.plans.snapshots.load import carrier_table, load_snapshots, quarantine_table
-from feedops.sources.tables import Tables, read_table
+from pyspark.sql import functions as F
+
+from feedops.plans.archives import (
+    BLOCKS,
+    archive_extraction,
+    extracted_lines,
+    monthly_reports_load,
+    monthly_reports_upsert,
+    upsert_reports,
+)
+from feedops.plans.carriers import carrier_record_history, merge_carrier_history
+from feedops.plans.freshness import upsert_commits
+from feedops.plans.freshness_sql import VERSION_STORE_UPSERT
+from feedops.plans.saved_logs import IMPORTED_HISTORY, MERGED_HISTORY, history_import, history_merge
+from feedops.plans.snapshots import snapshot_load
+from feedops.sources.folders import current_rows, live_loads
 from tests import brute_force
 from tests.awkward import START, at, zipped
 from tests.brute_force import CARRIER_HEADER, REPORT_HEADER
@@ -25,100 +30,107 @@ from tests.comparison import assert_matches_sql, assert_rows
 from tests.failures import dying_after_writes
 
 
-def crash_archives(frame, **months: str | None):
-    """Landed archives of one ftp feed, from the text of each month; None stands for a failed transfer."""
-    rows = [
-        (
-            "Crash",
-            f"Crash_2025{month}.zip",
-            START,
-            None,
-            None,
-            None if text is None else zipped((f"2025{month}_Crash.txt", text)),
-        )
-        for month, text in months.items()
-    ]
-    return landed_archives(frame("archives", rows), frame("feeds", [("Crash", "ftp", "")]))
+@pytest.fixture
+def crash_tables(tables):
+    """Tables with the archives of one ftp feed, from the text of each month; None stands for a failed transfer."""
+
+    def write(**months: str | None) -> str:
+        archives = []
+        for month, text in months.items():
+            body = None if text is None else zipped((f"2025{month}_Crash.txt", text))
+            archives.append(("Crash", f"Crash_2025{month}.zip", START, None, None, body))
+        return tables(feeds=[("Crash", "ftp", "")], archives=archives)
+
+    return write
+
+
+@pytest.fixture
+def frequent_compaction(monkeypatch) -> None:
+    monkeypatch.setattr("feedops.sources.folders.COMPACT_FROM_LOADS", 3)
 
 
 def test_version_store_takes_batches_twice(spark, awkward, store):
-    earlier, later = halves(read_table(spark, awkward, "feed_state"), "committed_at")
-    for commits in (earlier, later, earlier):
-        VersionStore(spark, store).upsert(commits)
-    assert_matches_sql(VersionStore(spark, store).read(), awkward, VERSION_STORE_UPSERT)
+    commits, is_early = spark.read.parquet(f"{awkward}/feed_state.parquet"), F.day("committed_at") < 11
+    for batch in (is_early, ~is_early, is_early):
+        versions = upsert_commits(commits.where(batch), store)
+    assert_matches_sql(versions, awkward, VERSION_STORE_UPSERT)
 
 
+@pytest.mark.usefixtures("frequent_compaction")
 def test_merged_reports_take_files_in_any_order_twice_and_after_a_failure(spark, awkward, store):
-    tables, merged = Tables(spark, awkward), MergedReports(spark, store)
-    landed = landed_archives(tables["archives"], tables["feeds"])
-    earlier, later = halves(landed, "period")
+    archives, feeds = (spark.read.parquet(f"{awkward}/{name}.parquet") for name in ("archives", "feeds"))
+    is_early = F.col("file_name").rlike("2024|Jan")
     with dying_after_writes(1):
-        merged.upsert(earlier)
-    for archives in (later, landed, earlier):
-        merged.upsert(archives)
-    assert_rows(merged.read(), brute_force.monthly_reports_upsert(awkward))
+        upsert_reports(archives.where(is_early), feeds, store)
+    upsert_reports(archives.where(~is_early), feeds, store)
+    upsert_reports(archives, feeds, store)
+    assert_rows(monthly_reports_upsert(spark, awkward, store), brute_force.monthly_reports_upsert(awkward))
 
 
+@pytest.mark.usefixtures("frequent_compaction")
 def test_carrier_history_takes_snapshots_twice_and_after_a_failure(spark, awkward, store):
-    snapshots, history = read_table(spark, awkward, "csv_snapshots"), CarrierHistory(spark, store)
-    earlier, later = halves(snapshots, "version_ts")
-    history.merge(earlier)
+    snapshots, version = spark.read.parquet(f"{awkward}/csv_snapshots.parquet"), F.col("version_ts").cast("string")
+    merge_carrier_history(snapshots.where(version <= str(at(600))), store)
     with dying_after_writes(1):
-        history.merge(halves(later, "version_ts")[0])
-    history.merge(later)
-    history.merge(snapshots)
-    assert_rows(history.read(), brute_force.carrier_record_history(awkward))
+        merge_carrier_history(snapshots.where(version.between(str(at(601)), str(at(30_000)))), store)
+    merge_carrier_history(snapshots.where(version > str(at(600))), store)
+    assert_rows(carrier_record_history(spark, awkward, store), brute_force.carrier_record_history(awkward))
 
 
-def test_loading_a_snapshot_replaces_only_its_feed(spark, frame, store):
+def test_loading_a_snapshot_replaces_only_its_feed(spark, tables, store, stored):
     def load(version, **bodies):
-        load_snapshots(frame("csv_snapshots", [(feed, version, START, body) for feed, body in bodies.items()]), store)
+        snapshots = [(feed, version, START, body) for feed, body in bodies.items()]
+        return snapshot_load(spark, tables(csv_snapshots=snapshots), store)
 
     one = f"{CARRIER_HEADER}\n1,,,,,,"
     load(at(0), Changed=one, Emptied=one, Broken=one, Untouched=one)
-    load(at(1), Changed=f"{CARRIER_HEADER}\nx,,,,,,\n2,,,,,,", Emptied=CARRIER_HEADER, Broken="<html>")
+    carriers = load(at(1), Changed=f"{CARRIER_HEADER}\nx,,,,,,\n2,,,,,,", Emptied=CARRIER_HEADER, Broken="<html>")
+    assert_rows(carriers.select("feed", "carrier_no"), [("Changed", 2), ("Broken", 1), ("Untouched", 1)])
     assert_rows(
-        carrier_table(spark, store).read().select("feed", "carrier_no"),
-        [("Changed", 2), ("Broken", 1), ("Untouched", 1)],
-    )
-    assert_rows(
-        quarantine_table(spark, store).read(),
+        stored("quarantine"),
         [("Changed", at(1), 1, "carrier_no", 7, "x"), ("Broken", at(1), 0, "bad_header", None, None)],
     )
 
 
-def test_a_newer_table_replaces_reports_and_quarantine_even_if_it_has_none(spark, frame, store):
-    newest = NewestReports(spark, store)
-    newest.load(crash_archives(frame, Jan=f"{REPORT_HEADER}\n1,,2025-01-01,,,\nbad", Feb=None))
-    assert (newest.valid.read().count(), newest.quarantine.read().count()) == (1, 1)
-    newest.load(crash_archives(frame, Mar=""))
-    assert (newest.valid.read().count(), newest.quarantine.read().count()) == (0, 0)
+def test_a_newer_table_replaces_reports_and_quarantine_even_if_it_has_none(spark, crash_tables, store):
+    january = crash_tables(Jan=f"{REPORT_HEADER}\n1,,2025-01-01,,,\nbad", Feb=None)
+    assert_rows(monthly_reports_load(spark, january, store).select("report_no", "bad_line"), [(1, None), (None, "bad")])
+    assert monthly_reports_load(spark, crash_tables(Mar=""), store).isEmpty()
 
 
-def test_lines_are_replaced_by_period(spark, frame, store):
-    lines = line_table(spark, store)
-    replace_lines(lines, crash_archives(frame, Jan="a", Feb="b\nc", Xyz="d"))
-    replace_lines(lines, crash_archives(frame, Feb="e", Xyz="f"))
-    assert_rows(lines.read().select("period", "line"), [(date(2025, 1, 1), "a"), (date(2025, 2, 1), "e"), (None, "f")])
+@pytest.mark.usefixtures("frequent_compaction")
+def test_lines_are_replaced_by_period(spark, crash_tables, store):
+    extracted_lines(spark, crash_tables(Jan="a", Feb="b\nc", Xyz="d"), store)
+    lines = extracted_lines(spark, crash_tables(Feb="e", Xyz="f"), store)
+    assert_rows(lines.select("period", "line"), [(date(2025, 1, 1), "a"), (date(2025, 2, 1), "e"), (None, "f")])
+    assert_rows(extracted_lines(spark, crash_tables(Jan=""), store).select("line"), [("e",), ("f",)])
 
 
-def test_extraction_leaves_nothing_stale(spark, frame, store):
-    members, no_feeds = ExtractedMembers(spark, store), frame("feeds", [])
-    members.replace(crash_archives(frame, Jan="a"), no_feeds)
-    members.replace(crash_archives(frame, Feb="b", Mar=None), no_feeds)
-    assert_rows(members.blocks().select("target_name", "content"), [("2025Feb_Crash.txt", b"b")])
-    assert_rows(members.outcomes().select("outcome"), [("extracted",), ("unreadable",)])
+def test_extraction_leaves_nothing_stale(spark, crash_tables, store):
+    archive_extraction(spark, crash_tables(Jan="a"), store)
+    outcomes = archive_extraction(spark, crash_tables(Feb="b", Mar=None), store)
+    members = current_rows(spark, store, BLOCKS, ["feed"]).dropna(subset="content")
+    assert_rows(members.select("target_name", "content"), [("2025Feb_Crash.txt", b"b")])
+    assert_rows(outcomes.select("outcome"), [("extracted",), ("unreadable",)])
+    assert archive_extraction(spark, crash_tables(), store).isEmpty()
 
 
-def test_an_import_keeps_details_and_lists_what_it_cannot_read(spark, frame, store):
+def test_an_import_keeps_details_and_lists_what_it_cannot_read(spark, tables, store):
     entry = '{"type": "ftp", "status": "x", "timestamp": "2025-03-09T01:58:00", "details": {"tries": [1, true]}}'
-    imported = ImportedHistory(spark, store)
-    imported.load(frame("history_files", [("emptied", "ada", f"[{entry}]")]))
-    imported.load(
-        frame("history_files", [("a", "ada", f"[7, {entry}]"), ("cut", "ada", f"[{entry}"), ("emptied", "ada", "[]")])
+    history_import(spark, tables(history_files=[("emptied", "ada", f"[{entry}]")]), store)
+    files = [("a", "ada", f"[7, {entry}]"), ("cut", "ada", f"[{entry}"), ("emptied", "ada", "[]")]
+    history_import(spark, tables(history_files=files), store)
+
+    imported, is_entry = current_rows(spark, store, IMPORTED_HISTORY, ["file_path"]), F.col("kind") == "entry"
+    assert_rows(imported.where(is_entry).drop("kind"), [("a", 1, "ada", "ftp", "x", START, '{"tries":[1,true]}')])
+    assert_rows(
+        imported.where(~is_entry).select("file_path", "entry_no", "worker", "kind"),
+        [
+            ("a", 0, "ada", "broken_element"),
+            ("cut", None, "ada", "unreadable_file"),
+            ("emptied", None, "ada", "empty_file"),
+        ],
     )
-    assert_rows(imported.entries(), [("a", 1, "ada", "ftp", "x", START, '{"tries":[1,true]}')])
-    assert_rows(imported.problems(), [("a", 0, "ada", "broken_element"), ("cut", None, "ada", "unreadable_file")])
 
 
 def test_missing_history_files_are_an_empty_history_but_a_wrong_folder_is_an_error(spark, tmp_path):
@@ -128,10 +140,13 @@ def test_missing_history_files_are_an_empty_history_but_a_wrong_folder_is_an_err
 
 
 def test_a_merge_leaves_the_log_as_it_was_and_numbers_new_entries_after_it(spark, awkward, store):
-    history_merge(spark, awkward, store)
-    merged, log = MergedHistory(spark, store).read(), read_table(spark, awkward, "update_history").collect()
-    assert_rows(merged.where("file_path IS NULL").drop("file_path"), log)
-    added = merged.where("file_path IS NOT NULL").collect()
+    for _ in range(2):
+        history_merge(spark, awkward, store)
+    assert len(live_loads(spark, store)) == 2
+    merged = spark.read.schema(MERGED_HISTORY).parquet(*live_loads(spark, store))
+    log = spark.read.parquet(f"{awkward}/update_history.parquet").collect()
+    assert_rows(merged.where(F.col("file_path").isNull()).drop("file_path"), log)
+    added = merged.dropna(subset="file_path").collect()
     assert len({entry.seq for entry in added}) == len(added)
     assert min(entry.seq for entry in added) > max(entry.seq for entry in log)
     assert any(entry.details for entry in added)

@@ -4,10 +4,9 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PythonException
 
-from feedops.plans.history.saved_files import history_import
-from feedops.plans.refresh.export import mirror_export
-from feedops.sources.folders import list_files, read_files, write_files
-from feedops.sources.landing import ingest_landing, list_archives, read_csv_files
+from feedops.plans.refresh import mirror_export
+from feedops.plans.saved_logs import history_import
+from feedops.sources.landing import ingest_landing, list_archives, list_files, read_csv_files, read_files, write_files
 from tests.awkward import answer, sidecar, zipped
 from tests.comparison import assert_rows
 

@@ -7,15 +7,12 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from feedops.operators import groups
-from feedops.operators.components import connected_components
-from feedops.operators.groups import SLICE, Groups
-from feedops.operators.relational import halves, latest
+from feedops.operators.hot_keys import HOT_KEY_ROWS_SETTING, cut_into_slices, exact_medians, find_hot_keys, look_back
 from feedops.operators.throttle import throttle
-from feedops.operators.unzip import extract_member, split_lines
-from feedops.plans.history.saved_files import parse_history_files
-from feedops.plans.snapshots.records import carrier_records, current_records, usable
-from feedops.sources.tables import read_table
+from feedops.plans.archives import extract_blocks, split_lines
+from feedops.plans.history import latest_status_by_type
+from feedops.plans.saved_logs import parse_history_files
+from feedops.plans.snapshots import USABLE_BODY, carrier_records, connected_components, current_records
 from tests.awkward import START, at, zipped
 from tests.brute_force import CARRIER_HEADER
 from tests.comparison import assert_rows
@@ -33,6 +30,7 @@ def series() -> dict[str, list]:
         "hot": [rng.choice([None, rng.randrange(-50, 50)]) for _ in range(200)],
         "sparse": [None] * 90 + [7] + [None] * 90,
         "void": [None] * 30,
+        "halves": [1] * 20 + [4] * 20,
         "even": [4, 1],
         "single": [3],
     }
@@ -44,28 +42,19 @@ def series_frame(spark):
 
 
 @pytest.mark.usefixtures("either_route")
-def test_scans_match_a_loop(spark):
+@pytest.mark.parametrize("descending", [False, True])
+def test_looking_back_matches_a_loop(spark, descending):
     expected = []
     for key, values in series().items():
         for place, value in enumerate(values):
-            before, so_far, after, whole = (
-                [item for item in part if item is not None]
-                for part in (values[:place], values[: place + 1], values[place + 1 :], values)
-            )
-            neighbours = (before[-1] if before else None, after[0] if after else None)
-            extremes = (min(so_far, default=None), max(before, default=None))
-            expected.append((key, place, value, *neighbours, *extremes, sum(so_far), sum(whole) if whole else None))
+            earlier = [item for item in (values[:place:-1] if descending else values[:place]) if item is not None]
+            found = (earlier[-1], min(earlier), max(earlier), sum(earlier)) if earlier else (None,) * 4
+            expected.append((key, place, value, *found))
     rows = series_frame(spark)
-    ordered = Groups(rows, "key").in_order(rows.union(rows), ["place"], drop_copies=True)
-    scanned = ordered.scan(
-        earlier=groups.previous("value"),
-        later=groups.following("value"),
-        lowest=groups.running_min("value"),
-        highest=groups.max_before("value"),
-        so_far=groups.running_sum("coalesce(value, 0)"),
-        total=groups.group_sum("value"),
-    )
-    assert_rows(scanned.rows(), expected)
+    aggregates = {name: (name, F.col("value")) for name in ("last", "min", "max", "sum")}
+    hot = find_hot_keys(rows, ["key"])
+    result = look_back(rows.union(rows), ["key"], ["place"], hot, descending=descending, drop_copies=True, **aggregates)
+    assert_rows(result, expected)
 
 
 @pytest.mark.usefixtures("either_route")
@@ -73,20 +62,23 @@ def test_median_is_exact(spark):
     rows = series_frame(spark)
     known = {key: [value for value in values if value is not None] for key, values in series().items()}
     assert_rows(
-        Groups(rows, "key").with_median(rows, "value").select("key", "median", "members").distinct(),
-        [(key, float(statistics.median(values)) if values else None, len(values)) for key, values in known.items()],
+        exact_medians(rows, ["key"], "value", find_hot_keys(rows, ["key"])),
+        [(key, float(statistics.median(values)), len(values)) for key, values in known.items() if values],
     )
 
 
 def test_a_key_with_a_third_of_the_rows_is_cut_into_even_slices(spark, settings):
-    settings(groups.HOT_KEY_ROWS_SETTING, 3000)
-    rows = spark.range(30_000).selectExpr("id", "IF(id % 3 = 0, -1, id DIV 20) AS key")
-    ordered = Groups(rows, "key").in_order(rows, ["id"])
-    sizes = [row["count"] for row in ordered.hot.as_stored.groupBy(SLICE).count().collect()]
-    assert (ordered.ordinary.count(), sum(sizes)) == (20_000, 10_000)
+    settings(HOT_KEY_ROWS_SETTING, 3000)
+    rows = spark.range(30_000).withColumn("key", F.when(F.col("id") % 3 == 0, -1).otherwise(F.floor(F.col("id") / 20)))
+    hot = find_hot_keys(rows, ["key"])
+    sliced, _ = cut_into_slices(rows.where(F.xxhash64("key").isin(hot)), ["key", "id"])
+    sizes = [row["count"] for row in sliced.groupBy("slice").count().collect()]
+    assert (len(hot), sum(sizes)) == (1, 10_000)
     assert max(sizes) < 2500
-    scanned = ordered.scan(place=groups.running_sum("1")).rows().withColumn("task", F.spark_partition_id())
-    assert len({row.task for row in scanned.collect() if row.key == -1}) >= 4
+    counted = look_back(rows, ["key"], ["id"], hot, earlier=("sum", F.lit(1)))
+    result = counted.withColumn("task", F.spark_partition_id()).collect()
+    assert len(result) == 30_000
+    assert len({row.task for row in result if row.key == -1}) >= 4
 
 
 @pytest.mark.usefixtures("either_route")
@@ -105,7 +97,7 @@ def test_throttle_matches_a_loop(spark):
     events = spark.createDataFrame(
         rng.sample(rows, len(rows)), "key string, ts timestamp_ntz, seq int, since timestamp_ntz"
     )
-    assert_rows(throttle(Groups(events, "key").in_order(events, ["ts", "seq"]), "since", 0.5), expected)
+    assert_rows(throttle(events, ["key"], ["ts", "seq"], find_hot_keys(events, ["key"]), "since", 0.5), expected)
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -116,21 +108,17 @@ def test_components_follow_long_chains_and_wide_stars(spark):
     assert_rows(connected_components(spark.createDataFrame(edges, "node int, root int")), expected)
 
 
-def test_latest_takes_the_whole_row_with_its_nulls(spark):
-    rows = spark.createDataFrame([("a", 1, "old"), ("a", 2, None)], "key string, turn int, note string")
-    assert_rows(latest(rows, ["key"], "turn"), [("a", 2, None)])
-
-
-def test_halves_lose_no_row(spark):
-    rows = spark.createDataFrame([(None,), *((at(60 * minute),) for minute in range(9))], "ts timestamp_ntz")
-    assert [half.count() for half in halves(rows, "ts")] == [6, 4]
+def test_the_latest_entry_is_taken_whole_with_its_nulls(spark, tables):
+    entries = [(1, "r", "ada", "ftp", "failed", at(0), "{}"), (2, None, "ada", "ftp", "success", at(1), None)]
+    latest = latest_status_by_type(spark, tables(update_history=entries))
+    assert_rows(latest, [("ftp", 2, None, "ada", "success", at(1), None)])
 
 
-def test_blocks_of_a_member_add_up_to_its_bytes_and_lines(spark):
+def test_blocks_of_a_member_add_up_to_its_bytes_and_lines(frame):
     # The Latin-1 byte is made up for this test.
     content = b"head\r\n\nshort\n" + b"long" * 50 + b"\r\nlone\rreturn\n\xe9\n\nlast"
-    archives = spark.createDataFrame([("T.txt", zipped(("t.TXT", content)))], "target_name string, body binary")
-    blocks = extract_member(archives, block_bytes=4)
+    archives = frame("archives", [("T", "T_1.zip", START, None, None, zipped(("t_1.TXT", content)))])
+    blocks = extract_blocks(archives, frame("feeds", [("T", "sms", "")]), block_bytes=4)
     rows = blocks.orderBy("first_line_no").collect()
     assert len(rows) > 3
     assert b"".join(row.content for row in rows) == content
@@ -140,17 +128,17 @@ def test_blocks_of_a_member_add_up_to_its_bytes_and_lines(spark):
 
 
 def test_cutting_snapshots_into_blocks_changes_no_record(spark, awkward, monkeypatch):
-    snapshots = usable(read_table(spark, awkward, "csv_snapshots"))
+    snapshots = spark.read.parquet(f"{awkward}/csv_snapshots.parquet").where(F.col("body").rlike(USABLE_BODY))
     uncut = carrier_records(snapshots).collect()
-    monkeypatch.setattr("feedops.plans.snapshots.records._ROWS_PER_BLOCK", 2)
-    monkeypatch.setattr("feedops.plans.snapshots.records._SPLIT_FROM_BYTES", 0)
+    monkeypatch.setattr("feedops.plans.snapshots._ROWS_PER_BLOCK", 2)
+    monkeypatch.setattr("feedops.plans.snapshots._SPLIT_FROM_BYTES", 0)
     assert_rows(carrier_records(snapshots), uncut)
 
 
 def test_cutting_history_files_into_chunks_changes_no_entry(spark, awkward, monkeypatch):
-    files = read_table(spark, awkward, "history_files")
+    files = spark.read.parquet(f"{awkward}/history_files.parquet")
     uncut = parse_history_files(files).collect()
-    monkeypatch.setattr("feedops.plans.history.saved_files._CHUNK_ELEMENTS", 3)
+    monkeypatch.setattr("feedops.plans.saved_logs._CHUNK_ELEMENTS", 3)
     assert_rows(parse_history_files(files), uncut)
 
 
@@ -158,7 +146,7 @@ def test_cutting_history_files_into_chunks_changes_no_entry(spark, awkward, monk
 def test_a_huge_snapshot_is_parsed_by_several_tasks(frame, settings, read_records):
     settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
     body = CARRIER_HEADER + "\n1,Ash,QA,2,10.50,2020-02-29," * 30_000
-    records = read_records(frame("csv_snapshots", [("Roll", START, START, body)]))
+    records = read_records(frame("csv_snapshots", [("Roll", START, START, body)])).where(F.col("record_no") > 0)
     sizes = [row["count"] for row in records.groupBy(F.spark_partition_id()).count().collect()]
     assert (len(sizes), sum(sizes)) == (2, 30_000)
 
@@ -166,8 +154,8 @@ def test_a_huge_snapshot_is_parsed_by_several_tasks(frame, settings, read_record
 def test_a_huge_quoted_field_is_read_whole(frame):
     remark = 'line, "quoted"\r\n' * 100_000
     body = f'{CARRIER_HEADER}\n1,,,,,,"{remark.replace(chr(34), chr(34) * 2)}"\n2,a\rb,,,,,'
-    records = carrier_records(frame("csv_snapshots", [("Roll", START, START, body)]))
+    records = carrier_records(frame("csv_snapshots", [("Roll", START, START, body)])).where(F.col("record_no") > 0)
     assert_rows(
-        records.select("record_no", "legal_name", F.md5("remark"), "problem"),
+        records.select("record_no", "legal_name", F.md5("remark"), "reason"),
         [(1, None, hashlib.md5(remark.encode()).hexdigest(), None), (2, "a\rb", None, None)],
     )

@@ -6,10 +6,10 @@ from pathlib import Path
 import pytest
 
 from feedops.cli import main
-from feedops.plans.freshness.reports import check_report
-from feedops.plans.history.status import history_report, latest_status_by_type
-from feedops.plans.listings.retention import remaining_listing, retention_list
-from feedops.streaming.versions import NewVersions
+from feedops.plans.freshness import check_report
+from feedops.plans.history import history_report, latest_status_by_type
+from feedops.plans.listings import retention_list
+from feedops.sources.folders import live_loads
 from tests.awkward import START, answer, at, write_tables
 from tests.comparison import assert_rows
 
@@ -38,7 +38,7 @@ def test_retention_keeps_as_many_versions_as_asked(spark, tmp_path, store):
     )
     removals = retention_list(spark, tables_dir, store, keep=2).select("file_name", "reason", "kept_file")
     assert_rows(removals, [(names[2], "superseded", names[0]), ("notes", "stray", names[0])])
-    remaining = remaining_listing(spark, store).read().select("feed", "file_name")
+    remaining = spark.read.parquet(*live_loads(spark, store)).select("feed", "file_name")
     assert_rows(remaining, [("Bare", "notes"), ("Crash", names[0]), ("Crash", names[1])])
 
 
@@ -68,9 +68,15 @@ def test_the_command_line_runs_a_job_with_typed_options(spark, tmp_path, store):
     assert_rows(spark.read.parquet(store), [("ada", at(2), at(5), at(4.5), 3.0)])
 
 
-def test_the_command_line_follows_a_stream(spark, frame, tmp_path, store):
-    frame(
-        "feed_metadata", [(1, "Roll", START, 200, answer(START))]
-    ).write.parquet(str(tmp_path / "feed_metadata.parquet"))
+def test_the_command_line_follows_a_stream(spark, frame, tmp_path, store, stored):
+    polls = frame("feed_metadata", [(1, "Roll", START, 200, answer(START))])
+    polls.write.parquet(str(tmp_path / "feed_metadata.parquet"))
     main(["follow", "new_versions", str(tmp_path), store, "--catch-up"], spark)
-    assert_rows(NewVersions(spark, store).announcements.read(), [("Roll", START, 1)])
+    assert_rows(stored("announcements"), [("Roll", START, 1)])
+
+
+def test_the_command_line_names_the_loads_that_may_be_deleted(spark, tables, store, capsys):
+    for _ in range(2):
+        retention_list(spark, tables(), store)
+    main(["obsolete", store], spark)
+    assert capsys.readouterr().out.split() == live_loads(spark, store, before=1)

@@ -4,10 +4,10 @@ import re
 
 import pytest
 
-from feedops.cli import batch_jobs
-from feedops.operators.relational import lookup
+from feedops import cli
+from tests.awkward import at
 
-JOBS = batch_jobs()
+JOBS = {job.__name__: job for job in cli.JOBS}
 
 
 @pytest.fixture
@@ -38,8 +38,9 @@ def test_the_audit_reads_no_payload(plan):
     assert not re.search(r"ReadSchema: .*(body|sidecar)", plan("catalogue_audit"))
 
 
-def test_each_answer_is_parsed_once(plan):
-    assert plan("publication_cadence").count("from_json(") == 1
+def test_each_answer_and_each_version_file_is_parsed_once(plan):
+    assert plan("poll_versions").count("from_json(") == 1
+    assert plan("refresh_lag").count("from_json(") == 2
 
 
 @pytest.mark.parametrize(
@@ -49,12 +50,14 @@ def test_time_ranges_need_no_product_of_tables(plan, name):
     assert not {"CartesianProduct", "BroadcastNestedLoopJoin"} & set(operators(plan(name)))
 
 
-def test_a_hot_key_is_split_in_a_join_between_two_aggregates(spark, settings, plan):
+def test_a_hot_key_is_split_in_a_join_between_two_aggregates(spark, tables, settings, plan):
     settings("spark.sql.shuffle.partitions", 16)
     settings("spark.sql.autoBroadcastJoinThreshold", -1)
     settings("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     settings("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
-    rows = spark.range(60_000).selectExpr("IF(id % 3 = 0, 0, id % 1000) AS key", "sha2(string(id), 512) AS payload")
-    result = lookup(rows, rows.groupBy("key").count(), ["key"]).groupBy("key").agg({"payload": "max", "count": "max"})
+    feeds = [(f"Crash{number}", "ftp", "") for number in range(1000)]
+    names = (f"Crash{number % 1000 if number % 3 else 0}" for number in range(60_000))
+    files = [(feed, "remote", f"{feed}_2025Jan.zip.{number}", number, at(0)) for number, feed in enumerate(names)]
+    result = JOBS["newest_files"](spark, tables(feeds=feeds, file_manifest=files))
     assert len(result.collect()) == 1000
     assert "skew=true" in plan(result)

@@ -1,18 +1,30 @@
 import json
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedops.defaults import CHECK_DATE, FAMILIES
-from feedops.functions.times import utc_now
-from feedops.plans.refresh import sql
-from feedops.plans.refresh.backfill import refresh_backfill
-from feedops.plans.refresh.mirror import Mirror
-from feedops.plans.refresh.monthly import ftp_refresh, sms_refresh
-from feedops.plans.refresh.runs import nightly_refresh, run_refresh
-from feedops.plans.refresh.socrata import advance_versions, store_due_snapshots
-from feedops.sources.tables import Tables
+from feedops.plans import refresh
+from feedops.plans import refresh_sql as sql
+from feedops.plans.archives import BLOCKS
+from feedops.plans.freshness import local_versions
+from feedops.plans.refresh import (
+    advance_versions,
+    compact_mirror,
+    ftp_refresh,
+    held_files,
+    held_snapshots,
+    nightly_refresh,
+    refresh_backfill,
+    run_families,
+    sms_refresh,
+    store_due_snapshots,
+    store_snapshots,
+    triggered_refresh,
+)
+from feedops.sources.folders import current_rows, live_loads
 from tests import brute_force
 from tests.awkward import START, answer, at, sidecar, write_tables, zipped
 from tests.comparison import assert_rows, run_sql
@@ -49,11 +61,20 @@ def fleet(tmp_path_factory) -> str:
     )
 
 
-def content(mirror: Mirror) -> list[list]:
-    tables = (mirror.snapshots.read(), mirror.commits.read(), mirror.files.read(), mirror.extracted.blocks())
+def members(spark, store):
+    return current_rows(spark, f"{store}/extracted", BLOCKS, ["feed"]).where(F.col("outcome") == "extracted")
+
+
+def content(spark, store) -> list[list]:
+    commits = spark.read.parquet(*live_loads(spark, f"{store}/socrata/commits"))
+    tables = (held_snapshots(spark, store), commits, held_files(spark, store), members(spark, store))
     return [sorted(table.collect(), key=repr) for table in tables]
 
 
+def volume_full(*_):
+    raise OSError("volume full")
+
+
 def test_nightly_refresh_combines_the_families_and_the_extraction(spark, tables_dir):
     good = {
         (archive.feed, archive.name) for archive in brute_force.landed(tables_dir) if archive.outcome == "extracted"
@@ -68,48 +89,49 @@ def test_nightly_refresh_combines_the_families_and_the_extraction(spark, tables_
     assert_rows(nightly_refresh(spark, tables_dir), expected)
 
 
-def test_a_run_replaces_only_what_it_fetched_and_a_second_one_changes_nothing(spark, fleet, store):
-    mirror, began = Mirror(spark, store), utc_now()
-    mirror.store_snapshots(
-        spark.createDataFrame(
-            [("Good", OLD, "old"), ("Lost", OLD, "old")], "feed string, version_ts timestamp_ntz, body string"
-        )
-    )
+def test_a_run_replaces_only_what_it_fetched_and_a_second_one_changes_nothing(spark, frame, fleet, store, stored):
+    began = datetime.now(UTC)
+    old = frame("csv_snapshots", [("Good", OLD, START, "old"), ("Lost", OLD, START, "old")])
+    store_snapshots(old, old.select("feed", "version_ts"), store)
     nightly_refresh(spark, fleet, store)
 
-    assert_rows(mirror.snapshots.read().select("feed", "body"), [("Good", "new"), ("Lost", "old")])
-    assert_rows(mirror.versions().select("feed", "local_ts"), [("Good", NEW), ("Lost", OLD)])
+    assert_rows(held_snapshots(spark, store).select("feed", "body"), [("Good", "new"), ("Lost", "old")])
+    assert_rows(local_versions(stored("socrata/commits")).select("feed", "local_ts"), [("Good", NEW), ("Lost", OLD)])
     files = {"Crash": ["Crash_2025Mar.zip"], "Cut": ["Cut_2025Jan.zip", "notes"]}
     files |= {"Marks": ["Marks_2025Mar.zip", "notes"], "Page": ["Page_2025Jan.zip", "notes"]}
+    listed = stored("ftp/listing").unionByName(stored("sms/listing"))
+    assert_rows(listed.select("feed", "file_name"), [(feed, name) for feed in files for name in files[feed]])
     assert_rows(
-        mirror.files.read().select("feed", "file_name"), [(feed, name) for feed in files for name in files[feed]]
-    )
-    assert_rows(
-        mirror.extracted.blocks().select("target_name", "content"),
+        members(spark, store).select("target_name", "content"),
         [("2025Mar_Crash.txt", b"march"), ("2025Jan_Cut.txt", b"kept")],
     )
-    assert_rows(mirror.outcomes.read().where("error IS NOT NULL").select("feed"), [("Lost",), ("Cut",), ("Page",)])
+    for family, feed in zip(FAMILIES, ["Lost", "Page", "Cut"], strict=True):
+        assert_rows(stored(f"{family}/outcomes").dropna(subset="error").select("feed"), [(feed,)])
 
-    after_first = content(mirror)
+    after_first = content(spark, store)
     assert not any(row.run_updated for row in nightly_refresh(spark, fleet, store).collect())
-    assert content(mirror) == after_first
-    entries = mirror.history.read().orderBy("seq").collect()
+    assert content(spark, store) == after_first
+
+    compact_mirror(spark, store)
+    assert content(spark, store) == after_first
+    assert_rows(stored("socrata/snapshots").select("feed", "body"), [("Good", "new"), ("Lost", "old")])
+    assert_rows(stored("ftp/archives").select("file_name"), [("Crash_2025Mar.zip",), ("Cut_2025Jan.zip",)])
+    entries = stored("history").orderBy("seq").collect()
     assert [(entry.update_type, entry.status) for entry in entries] == [
         (family, status) for final in ("success", "no_update") for family in FAMILIES for status in ("updating", final)
     ]
-    assert all(began <= entry.ts <= utc_now() for entry in entries)
-
+    assert all(began <= entry.ts.replace(tzinfo=UTC) <= datetime.now(UTC) for entry in entries)
 
-def test_a_family_that_breaks_off_is_logged_and_completed_by_the_next_run(spark, fleet, store, monkeypatch):
-    def volume_full(_):
-        raise OSError("volume full")
 
-    tables, mirror = Tables(spark, fleet), Mirror(spark, store)
-    mirror.adopt_history(tables)
-    monkeypatch.setattr(mirror, "record_versions", volume_full)
-    run_id = run_refresh(tables, mirror, ["socrata", "ftp"], CHECK_DATE)
+def test_a_family_that_breaks_off_is_logged_and_completed_by_the_next_run(spark, fleet, store, stored, monkeypatch):
+    with monkeypatch.context() as patched:
+        patched.setattr(refresh, "record_versions", volume_full)
+        told = triggered_refresh(spark, fleet, store, ["socrata", "ftp"])
+    assert_rows(told, [("socrata", 0, False, "failed", 2), ("sms", 0, False, None, 0), ("ftp", 1, True, "success", 3)])
 
-    entries = mirror.history.read().orderBy("seq").collect()
+    entries = stored("history").orderBy("seq").collect()
+    run_id = entries[-1].run_id
+    assert run_id
     assert [(entry.seq, entry.run_id, entry.status) for entry in entries] == [
         (41, None, "success"),
         (42, run_id, "updating"),
@@ -118,32 +140,40 @@ def test_a_family_that_breaks_off_is_logged_and_completed_by_the_next_run(spark,
         (45, run_id, "success"),
     ]
     assert [json.loads(entries[place].details) for place in (2, 4)] == [{"error": "volume full"}, {"updated": True}]
-    assert_rows(mirror.versions().select("local_ts"), [(OLD,), (OLD,)])
+    assert_rows(local_versions(stored("socrata/commits")).select("local_ts"), [(OLD,), (OLD,)])
 
-    restarted = Mirror(spark, store)
-    advance_versions(store_due_snapshots(tables, restarted), restarted)
-    assert restarted.snapshots.version() == 1
-    assert_rows(restarted.versions().select("feed", "local_ts"), [("Good", NEW), ("Lost", OLD)])
+    advance_versions(store_due_snapshots(spark, fleet, store), store)
+    assert len(live_loads(spark, f"{store}/socrata/snapshots")) == 1
+    assert_rows(local_versions(stored("socrata/commits")).select("feed", "local_ts"), [("Good", NEW), ("Lost", OLD)])
 
     files = set(Path(store).rglob("*"))
-    advance_versions(store_due_snapshots(tables, restarted), restarted)
+    advance_versions(store_due_snapshots(spark, fleet, store), store)
     assert set(Path(store).rglob("*")) == files
 
 
-def test_old_files_stay_until_the_new_one_is_stored_and_the_next_run_drops_them(spark, fleet, store):
-    def held() -> set[str]:
-        return {row.file_name for row in Mirror(spark, store).files.read().where("feed = 'Crash'").collect()}
+def test_the_feeds_of_a_family_that_breaks_off_count_as_failed(spark, fleet, monkeypatch):
+    monkeypatch.setattr(refresh, "check_files", volume_full)
+    expected = [("Good", "updated"), *((feed, "failed") for feed in ("Lost", "Crash", "Cut", "Marks", "Page"))]
+    assert_rows(nightly_refresh(spark, fleet).select("feed", "outcome"), expected)
+
+
+def test_old_files_stay_until_the_new_one_is_stored_and_the_next_run_drops_them(spark, tables, fleet, store, stored):
+    def names(table: str) -> set[str]:
+        return {row.file_name for row in stored(table).where(F.col("feed") == "Crash").collect()}
 
-    with dying_after_writes(2):
+    local = [("Crash", "local", name, 1, None) for name in ("Crash_2025Jan.zip", "notes")]
+    ftp_refresh(spark, tables(feeds=[("Crash", "ftp", "")], file_manifest=local), store)
+    with dying_after_writes(1):
         ftp_refresh(spark, fleet, store)
-    assert held() == {"Crash_2025Jan.zip", "Crash_2025Mar.zip", "notes"}
+    assert (names("ftp/listing"), names("ftp/archives")) == ({"Crash_2025Jan.zip", "notes"}, {"Crash_2025Mar.zip"})
     ftp_refresh(spark, fleet, store)
-    assert held() == {"Crash_2025Mar.zip"}
+    assert names("ftp/listing") == {"Crash_2025Mar.zip"}
+    assert_rows(held_files(spark, store).select("body"), [(zipped(("2025Mar_Crash.txt", "march")),)])
 
 
 def test_an_unknown_family_is_refused(spark, fleet, store):
     with pytest.raises(ValueError, match="gopher"):
-        run_refresh(Tables(spark, fleet), Mirror(spark, store), ["gopher"], CHECK_DATE)
+        run_families(spark, fleet, store, ["gopher"], CHECK_DATE)
 
 
 def test_the_check_date_decides_which_names_are_probed(spark, fleet):
@@ -151,10 +181,9 @@ def test_the_check_date_decides_which_names_are_probed(spark, fleet):
     assert_rows(outcomes, [("no_remote",), ("no_remote",)])
 
 
-def test_a_backfill_leaves_the_final_snapshots_and_versions(spark, fleet, store):
+def test_a_backfill_leaves_the_final_snapshots_and_versions(spark, fleet, store, stored):
     refresh_backfill(spark, fleet, store)
-    mirror = Mirror(spark, store)
-    assert_rows(mirror.snapshots.read().select("feed", "version_ts", "body"), [("Good", NEW, "new")])
-    assert_rows(mirror.versions().select("feed", "local_ts"), [("Good", NEW)])
+    assert_rows(held_snapshots(spark, store).select("feed", "version_ts", "body"), [("Good", NEW, "new")])
+    assert_rows(local_versions(stored("socrata/commits")).select("feed", "local_ts"), [("Good", NEW)])
     with pytest.raises(ValueError, match="empty mirror"):
         refresh_backfill(spark, fleet, store)

@@ -1,11 +1,22 @@
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
-from feedops.sources.shared_folder import new_folder, pin, pin_scope
-from feedops.sources.stored import StoredTable, obsolete_folders
+from feedops.sources import folders
+from feedops.sources.folders import (
+    compact_loads,
+    current_rows,
+    ensure_checkpoint_dir,
+    live_loads,
+    new_load,
+    next_load_no,
+    obsolete_loads,
+    shared_folder,
+)
 from tests.comparison import assert_rows
 
 SCHEMA = "name string, value int"
@@ -13,51 +24,50 @@ SCHEMA = "name string, value int"
 
 @pytest.fixture
 def rows(spark):
-    return lambda *items: spark.createDataFrame(list(items), SCHEMA)
+    return lambda *items: spark.createDataFrame(list(items), SCHEMA).coalesce(1)
 
 
-@pytest.mark.parametrize("compact_every", [None, 2])
-def test_a_write_replaces_only_its_own_keys(spark, store, rows, compact_every):
-    table = StoredTable(spark, store, SCHEMA, key=["name"], compact_every=compact_every)
-    assert table.read().isEmpty()
-    table.write(rows(("a", 1), ("a", 2), ("b", 1), ("c", 1), (None, 1)))
-    first = table.read()
-    table.drop(rows(("b", 0)))
-    table.write(rows(("a", 3), (None, 3)), clear=rows(("a", 0), ("d", 0)))
+@pytest.mark.parametrize(("compact_from", "obsolete"), [(16, 0), (3, 3)])
+def test_a_load_replaces_only_its_own_keys(spark, store, rows, monkeypatch, compact_from, obsolete):
+    monkeypatch.setattr(folders, "COMPACT_FROM_LOADS", compact_from)
+    assert current_rows(spark, store, SCHEMA, ["name"]).isEmpty()
+    rows(("a", 1), ("a", 2), ("b", 1), ("c", 1), (None, 1)).write.parquet(new_load(spark, store))
+    first = current_rows(spark, store, SCHEMA, ["name"])
+    for load in (rows(("b", None), ("a", 0)), rows(("a", 3), (None, 3))):
+        load.write.parquet(new_load(spark, store))
+        compact_loads(spark, store, SCHEMA, ["name"])
 
-    assert_rows(table.read(), [("a", 3), ("c", 1), (None, 3)])
-    assert_rows(table.last_written(), [("a", 3), (None, 3)])
-    assert first.count() == 5
-    assert table.version() == 3
-    assert len(obsolete_folders(spark, store)) == (2 if compact_every else 0)
+    assert_rows(current_rows(spark, store, SCHEMA, ["name"]), [("a", 3), ("b", None), ("c", 1), (None, 3)])
+    assert first.count() == current_rows(spark, store, SCHEMA, ["name"], before=1).count() == 5
+    assert next_load_no(spark, store) == 3
+    assert len(obsolete_loads(spark, store)) == obsolete
 
 
-def test_a_failed_write_changes_nothing(spark, store, rows):
-    table = StoredTable(spark, store, SCHEMA, key=["name"])
-    table.write(rows(("a", 1)))
-    failing = spark.range(4).selectExpr("'a' AS name", "IF(id = 3, raise_error('lost'), id) AS value")
+def test_a_failed_load_changes_nothing(spark, store, rows):
+    rows(("a", 1)).write.parquet(new_load(spark, store))
+    value = F.when(F.col("id") == 3, F.raise_error("lost")).otherwise(F.col("id"))
     with pytest.raises((PySparkException, Py4JJavaError)):
-        table.write(failing)
-    table.write(rows(("b", 2)))
-    assert_rows(table.read(), [("a", 1), ("b", 2)])
+        spark.range(4).select(F.lit("a").alias("name"), value.alias("value")).write.parquet(new_load(spark, store))
+    rows(("b", 2)).write.parquet(new_load(spark, store))
+    assert_rows(current_rows(spark, store, SCHEMA, ["name"]), [("a", 1), ("b", 2)])
 
 
-def test_a_replayed_batch_is_written_once(spark, store, rows):
-    table = StoredTable(spark, store, SCHEMA)
+def test_a_replayed_batch_counts_once(spark, store, rows):
     for batch_id in (0, 0, 1, 1):
-        table.write(rows(("a", batch_id)), batch_id=batch_id)
+        rows(("a", batch_id)).write.parquet(new_load(spark, store, batch_id))
     for _ in range(2):
-        table.overwrite(table.read().selectExpr("name", "value + 10 AS value"), batch_id=2)
-    assert_rows(table.read(), [("a", 10), ("a", 11)])
-
-
-def test_pins_lie_in_the_shared_folder_and_go_with_their_scope(spark, settings, tmp_path):
-    settings("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
-    settings("spark.checkpoint.dir", tmp_path)
-    kept = pin(spark.range(2))
-    with pin_scope():
-        assert pin(spark.range(3)).count() == 3
-        assert len(list(tmp_path.iterdir())) == 2
-    assert len(list(tmp_path.iterdir())) == 1
-    assert kept.count() == 2
-    assert Path(new_folder(spark, "output")).parent == tmp_path
+        earlier = spark.read.parquet(*live_loads(spark, store, before=2))
+        earlier.withColumn("value", F.col("value") + 10).write.parquet(new_load(spark, store, 2, full=True))
+    assert_rows(spark.read.parquet(*live_loads(spark, store)), [("a", 10), ("a", 11)])
+
+
+def test_working_folders_lie_in_the_shared_folder(spark):
+    first, second = (Path(shared_folder(spark, "output").removeprefix("file:")) for _ in range(2))
+    assert first != second
+    assert first.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match=r"spark\.checkpoint\.dir"):
+        ensure_checkpoint_dir(cluster)

@@ -8,68 +8,62 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-
-from feedops.plans.downloads.sql import PROGRESS_SAMPLES
-from feedops.plans.freshness.sql import POLL_VERSIONS
-from feedops.sources.tables import Tables, read_stream
-from feedops.streaming import downloads, job, sql
-from feedops.streaming.alarm import SilenceAlarm
-from feedops.streaming.archives import ArchiveExtraction
-from feedops.streaming.downloads import ActiveDownloads, ProgressSamples, Throughput
-from feedops.streaming.job import CATCH_UP
-from feedops.streaming.liveness import Liveness
-from feedops.streaming.snapshots import IncrementalRefresh
-from feedops.streaming.status import OpenSteps, StatusTicks, status_events
-from feedops.streaming.versions import NewVersions
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
+
+from feedops.defaults import CATCH_UP
+from feedops.plans.downloads_sql import PROGRESS_SAMPLES
+from feedops.plans.freshness_sql import POLL_VERSIONS
+from feedops.sources import folders
+from feedops.streaming import downloads, mirror, workers
+from feedops.streaming import results_sql as sql
 from tests import brute_force
 from tests.awkward import arrow_table, at
 from tests.comparison import assert_matches_sql, assert_rows, run_sql
 from tests.failures import dying_after_writes
 
 
-class Inbox:
-    def __init__(self, spark, folder: Path) -> None:
-        self.spark, self.folder, self._numbers = spark, folder, count()
+@pytest.fixture
+def inbox(tmp_path) -> str:
+    return str(tmp_path / "inbox")
 
-    def deliver(self, name: str, rows: pa.Table | list[tuple]) -> None:
-        folder = self.folder / f"{name}.parquet"
-        folder.mkdir(exist_ok=True)
-        pq.write_table(rows if isinstance(rows, pa.Table) else arrow_table(name, rows), folder / ".unfinished")
-        (folder / ".unfinished").rename(folder / f"{next(self._numbers)}.parquet")
 
-    def stream(self, name: str):
-        return read_stream(self.spark, str(self.folder), name)
+@pytest.fixture
+def deliver(inbox) -> Callable:
+    """Land rows of a table in the inbox as one new file."""
+    numbers = count()
+
+    def land(name: str, rows: pa.Table | list[tuple]) -> None:
+        folder = Path(inbox, f"{name}.parquet")
+        folder.mkdir(parents=True, exist_ok=True)
+        pq.write_table(rows if isinstance(rows, pa.Table) else arrow_table(name, rows), folder / ".unfinished")
+        (folder / ".unfinished").rename(folder / f"{next(numbers)}.parquet")
 
-    def catch_up(self, follower, *names: str) -> None:
-        streams = [self.stream(name) for name in names]
-        stream = status_events(*streams) if len(streams) == 2 else streams[0]
-        follower.start(stream, CATCH_UP).awaitTermination()
+    return land
 
 
 @pytest.fixture
-def inbox(spark, tmp_path) -> Inbox:
-    return Inbox(spark, tmp_path)
+def catch_up(spark, inbox, store) -> Callable:
+    return lambda follow, **options: follow(spark, inbox, store, trigger=CATCH_UP, **options).awaitTermination()
 
 
 @pytest.fixture
-def rough_ride(inbox, awkward, monkeypatch) -> Callable:
+def rough_ride(deliver, catch_up, awkward, monkeypatch) -> Callable:
     """Deliver the shuffled tables in thirds, let the job die in the middle of the second, and resume it."""
-    monkeypatch.setattr(job, "_COMPACT_EVERY", 2)
-    monkeypatch.setattr(downloads, "_SWEEP_EVERY", 2)
+    monkeypatch.setattr(folders, "COMPACT_FROM_LOADS", 2)
+    monkeypatch.setattr(downloads, "_SWEEP_FROM_LOADS", 2)
 
-    def ride(make_job, *names: str, order=None, fatal_write: int = 1):
+    def ride(follow, *names: str, order=None, fatal_write: int = 1, **options) -> None:
         for third in range(3):
             for name in names:
                 rows = pq.read_table(f"{awkward}/{name}.parquet")
                 rows, size = rows.sort_by(order) if order else rows, len(rows) // 3 + 1
                 # Ordered deliveries overlap, as they do when a sender resends what was not acknowledged.
-                inbox.deliver(name, rows.slice(third * size, size + (7 if order else 0)))
+                deliver(name, rows.slice(third * size, size + (7 if order else 0)))
             if third == 1:
-                follower = make_job()
                 with dying_after_writes(fatal_write):
-                    inbox.catch_up(follower, *names)
-            inbox.catch_up(make_job(), *names)
-        return make_job()
+                    catch_up(follow, **options)
+            catch_up(follow, **options)
 
     return ride
 
@@ -82,111 +76,125 @@ def wait_for(condition: Callable[[], bool], meanwhile: Callable[[], None] = lamb
         time.sleep(0.3)
 
 
-def test_incremental_refresh(spark, awkward, store, rough_ride):
-    tables = Tables(spark, awkward)
-    follower = rough_ride(lambda: IncrementalRefresh(spark, store, tables), "csv_snapshots")
-    assert_matches_sql(follower.summary(), awkward, sql.INCREMENTAL_REFRESH)
+def test_incremental_refresh(spark, awkward, store, rough_ride, deliver, catch_up):
+    rough_ride(mirror.follow_snapshots, "csv_snapshots", tables_dir=awkward)
+    assert_matches_sql(mirror.snapshot_summary(spark, store, awkward), awkward, sql.INCREMENTAL_REFRESH)
 
-    writes = (follower.mirror.snapshots.version(), follower.mirror.commits.version())
-    follower.apply(tables["csv_snapshots"], batch_id=0)
-    assert (follower.mirror.snapshots.version(), follower.mirror.commits.version()) == writes
+    files = set(Path(store, "socrata").rglob("*"))
+    deliver("csv_snapshots", pq.read_table(f"{awkward}/csv_snapshots.parquet"))
+    catch_up(mirror.follow_snapshots, tables_dir=awkward)
+    assert set(Path(store, "socrata").rglob("*")) == files
 
 
-def test_archive_extraction(spark, awkward, store, rough_ride):
-    follower = rough_ride(lambda: ArchiveExtraction(spark, store, Tables(spark, awkward)), "archives")
-    assert_rows(follower.summary(), brute_force.extraction_summary(awkward))
-    assert_rows(follower.lines.read(), [(*row[:3], row[-1]) for row in brute_force.extracted_lines(awkward)])
+def test_archive_extraction(spark, awkward, store, deliver, catch_up, monkeypatch):
+    def die(*_):
+        raise SystemError("died on purpose")
 
+    archives = pq.read_table(f"{awkward}/archives.parquet")
+    deliver("archives", archives.slice(0, len(archives) // 2))
+    catch_up(mirror.follow_archives, tables_dir=awkward)
+    deliver("archives", archives.slice(len(archives) // 2))
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="died on purpose"):
+        patched.setattr("feedops.plans.archives._unpack_target", die)
+        catch_up(mirror.follow_archives, tables_dir=awkward)
+    catch_up(mirror.follow_archives, tables_dir=awkward)
+    # Without its commit the written batch is replayed, as if the job had died just before that.
+    for commit in Path(store, "checkpoint", "commits").glob("*1*"):
+        commit.unlink()
+    catch_up(mirror.follow_archives, tables_dir=awkward)
 
-def test_new_versions(spark, awkward, store, rough_ride):
-    announced = rough_ride(lambda: NewVersions(spark, store), "feed_metadata").announcements.read().collect()
-    shown = {
-        (feed, version, poll_id) for poll_id, feed, _, version, *_ in run_sql(awkward, POLL_VERSIONS)[1] if version
-    }
+    assert_rows(mirror.extraction_summary(spark, store), brute_force.extraction_summary(awkward))
+    lines = spark.read.parquet(f"{store}/lines").select("feed", "file_name", "line_no", "line").dropna()
+    assert_rows(lines, [(*row[:3], row[-1]) for row in brute_force.extracted_lines(awkward)])
+
+
+def test_new_versions(awkward, stored, rough_ride):
+    rough_ride(mirror.follow_new_versions, "feed_metadata")
+    announced = stored("announcements").collect()
+    polls = run_sql(awkward, POLL_VERSIONS)[1]
+    shown = {(feed, version, poll_id) for poll_id, feed, _, version, *_ in polls if version}
     assert set(announced) <= shown
     assert_rows([row[:2] for row in announced], {row[:2] for row in shown})
 
 
-def test_active_downloads(spark, awkward, store, rough_ride):
-    follower = rough_ride(lambda: ActiveDownloads(spark, store), "progress", fatal_write=2)
-    assert_matches_sql(follower.progress(), awkward, sql.ACTIVE_DOWNLOADS)
+def test_active_downloads(awkward, stored, rough_ride):
+    rough_ride(downloads.follow_active_downloads, "progress", fatal_write=2)
+    assert_matches_sql(stored("live"), awkward, sql.ACTIVE_DOWNLOADS)
 
 
-def test_a_feed_leaves_the_live_table_when_its_download_finishes(spark, store, inbox):
-    follower = ActiveDownloads(spark, store)
-    events = [
-        ("Roll", "r", seq, "ada", at(second), "chunk", 2**20)
-        for seq, second in enumerate([0.2, 0.4, 0.5, 0.9, 1, 1.4], 1)
-    ]
+def test_a_feed_leaves_the_live_table_when_its_download_finishes(stored, deliver, catch_up):
+    seconds = [0.2, 0.4, 0.5, 0.9, 1, 1.4]
+    events = [("Roll", "r", seq, "ada", at(second), "chunk", 2**20) for seq, second in enumerate(seconds, 1)]
     deliveries = [
         (events, [(at(1.4), "6.0MB", "5.0MB/s")]),
         ([("Roll", "r", 0, "ada", at(0), "start", None)], [(at(1), "5.0MB", "5.0MB/s")]),
         ([("Roll", "r", 7, "ada", at(2), "finish", None)], []),
     ]
     for rows, expected in deliveries:
-        inbox.deliver("progress", rows)
-        inbox.catch_up(follower, "progress")
-        assert_rows(follower.progress().select("ts", "progress_text", "speed_text"), expected)
+        deliver("progress", rows)
+        catch_up(downloads.follow_active_downloads)
+        assert_rows(stored("live").select("ts", "progress_text", "speed_text"), expected)
 
 
-def test_progress_samples(spark, awkward, store, rough_ride):
-    follower = rough_ride(
-        lambda: ProgressSamples(spark, store), "progress", order=[("ts", "ascending"), ("seq", "ascending")]
-    )
-    assert_matches_sql(follower.samples.read(), awkward, PROGRESS_SAMPLES)
+def test_progress_samples(awkward, stored, rough_ride):
+    in_order = [("ts", "ascending"), ("seq", "ascending")]
+    rough_ride(downloads.follow_progress_samples, "progress", order=in_order, fatal_write=3)
+    assert_matches_sql(stored("samples"), awkward, PROGRESS_SAMPLES)
 
 
-def test_status_ticks(spark, awkward, store, inbox, rough_ride):
-    follower = rough_ride(lambda: StatusTicks(spark, store), "progress", "update_history", fatal_write=4)
-    ticks = follower.status.version()
-    query = follower.start(status_events(inbox.stream("progress"), inbox.stream("update_history")))
+def test_status_ticks(spark, awkward, inbox, store, stored, rough_ride):
+    rough_ride(downloads.follow_status, "progress", "update_history", fatal_write=4)
+    ticks = folders.next_load_no(spark, f"{store}/status")
+    query = downloads.follow_status(spark, inbox, store)
     try:
-        wait_for(lambda: follower.status.version() >= ticks + 2 or not query.isActive)
+        wait_for(lambda: folders.next_load_no(spark, f"{store}/status") >= ticks + 2 or not query.isActive)
         assert query.exception() is None
     finally:
         query.stop()
-    assert_matches_sql(follower.status.read().drop("ticked_at"), awkward, sql.STATUS_TICKS)
+    assert_matches_sql(stored("status").drop("ticked_at"), awkward, sql.STATUS_TICKS)
 
 
-def test_open_steps(spark, awkward, store, rough_ride):
-    follower = rough_ride(lambda: OpenSteps(spark, store), "update_history")
-    assert_matches_sql(follower.open_steps.read(), awkward, sql.OPEN_STEPS)
+def test_open_steps(awkward, stored, rough_ride):
+    rough_ride(workers.follow_open_steps, "update_history")
+    assert_matches_sql(stored("open"), awkward, sql.OPEN_STEPS)
 
 
-def test_liveness(spark, awkward, store, rough_ride):
-    follower = rough_ride(lambda: Liveness(spark, store), "heartbeats")
-    assert_matches_sql(follower.lives.read(), awkward, sql.LIVENESS)
+def test_liveness(awkward, stored, rough_ride):
+    rough_ride(workers.follow_liveness, "heartbeats", fatal_write=2)
+    assert_matches_sql(stored("lives"), awkward, sql.LIVENESS)
 
 
-def test_a_late_beat_takes_a_death_back(spark, store, inbox):
-    follower = Liveness(spark, store)
+def test_a_late_beat_takes_a_death_back(stored, deliver, catch_up):
     for seconds, deaths in [([0, 40], [("ada", at(0), at(20))]), ([20], [])]:
-        inbox.deliver("heartbeats", [("ada", at(second), at(second)) for second in seconds])
-        inbox.catch_up(follower, "heartbeats")
-        assert_rows(follower.deaths(), deaths)
+        deliver("heartbeats", [("ada", at(second), at(second)) for second in seconds])
+        catch_up(workers.follow_liveness)
+        assert_rows(stored("lives").select("worker", "last_beat", "dead_at").dropna(), deaths)
 
 
-def test_throughput(spark, awkward, store, rough_ride):
-    follower = rough_ride(lambda: Throughput(spark, store, Tables(spark, awkward)), "progress")
-    assert_matches_sql(follower.minutes.read(), awkward, sql.THROUGHPUT)
+def test_throughput(awkward, stored, rough_ride):
+    rough_ride(downloads.follow_throughput, "progress", tables_dir=awkward)
+    assert_matches_sql(stored("minutes"), awkward, sql.THROUGHPUT)
 
 
-def test_each_silence_raises_one_alarm(spark, store, inbox):
-    watch, seconds = SilenceAlarm(spark, store, limit_s=6), count()
+def test_each_silence_raises_one_alarm(spark, inbox, store, deliver):
+    seconds = count()
 
     def check() -> None:
         now = at(next(seconds))
-        inbox.deliver("heartbeats", [("beating", now, now), ("hanging", now, at(0)), ("flagless", now, None)])
+        deliver("heartbeats", [("beating", now, now), ("hanging", now, at(0)), ("flagless", now, None)])
+
+    def alarms():
+        return spark.read.schema(workers.ALARMS).parquet(f"{store}/alarms")
 
     check()
-    query = watch.start(inbox.stream("heartbeats"))
+    query = workers.follow_silence(spark, inbox, store, limit_s=6)
     try:
-        wait_for(lambda: watch.alarms().count() >= 2, meanwhile=check)
-        assert_rows(watch.alarms().select("worker", "last_beat"), [("hanging", at(0)), ("flagless", None)])
-        wait_for(lambda: watch.alarms().count() >= 4)
+        wait_for(lambda: alarms().count() >= 2, meanwhile=check)
+        assert_rows(alarms().select("worker", "last_beat"), [("hanging", at(0)), ("flagless", None)])
+        wait_for(lambda: alarms().count() >= 4)
     finally:
         query.stop()
     assert_rows(
-        watch.alarms().selectExpr("scope", "worker", "silent_s > 6"),
+        alarms().select("scope", "worker", F.col("silent_s") > 6),
         [("stream", None, True), *(("worker", worker, True) for worker in ("beating", "hanging", "flagless"))],
     )
