@@ -69,7 +69,7 @@ def snapshot_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
         drop_copies=True,
         next_version_ts=("min", F.col("version_ts")),
     ).checkpoint()
-    records = carrier_records(usable.join(versions, SNAPSHOT)).where(F.col("reason").isNull())
+    records = carrier_records(usable.dropDuplicates(SNAPSHOT).join(versions, SNAPSHOT)).where(F.col("reason").isNull())
     replacements = versions.toDF("feed", "previous_version_ts", "version_ts").dropna()
 
     before, after = F.col("before"), F.col("after")
@@ -99,15 +99,16 @@ def merge_carrier_history(snapshots: DataFrame, store: str) -> None:
 
     version = F.col("version_ts")
     usable = snapshots.where(F.col("body").rlike(USABLE_BODY)).select(*SNAPSHOT, "body")
-    unmerged = usable.join(merged, "feed", "left").where(F.col("merged_to").isNull() | (version > F.col("merged_to")))
+    unmerged = (
+        usable.select(*SNAPSHOT)
+        .distinct()
+        .join(merged, "feed", "left")
+        .where(F.col("merged_to").isNull() | (version > F.col("merged_to")))
+        .drop("merged_to")
+    )
+    hot_feeds = find_hot_keys(snapshots, ["feed"])
     versions = look_back(
-        unmerged.select(*SNAPSHOT),
-        ["feed"],
-        ["version_ts"],
-        find_hot_keys(snapshots, ["feed"]),
-        descending=True,
-        drop_copies=True,
-        next_version_ts=("min", version),
+        unmerged, ["feed"], ["version_ts"], hot_feeds, descending=True, next_version_ts=("min", version)
     ).checkpoint()
     notes = new_load(spark, f"{store}/merged", merge_no)
     spans = versions.groupBy("feed").agg(F.min(version).alias("next_version_ts"), F.max(version).alias("merged_to"))
@@ -119,7 +120,7 @@ def merge_carrier_history(snapshots: DataFrame, store: str) -> None:
         .join(spark.read.schema(spans.schema).parquet(notes), "feed")
         .withColumns({"version_ts": F.col("valid_from"), "record_no": F.lit(0)})
     )
-    records = carrier_records(usable.join(versions, SNAPSHOT)).where(F.col("reason").isNull())
+    records = carrier_records(usable.dropDuplicates(SNAPSHOT).join(versions, SNAPSHOT)).where(F.col("reason").isNull())
     changes = _transitions(records.unionByName(open_states, allowMissingColumns=True)).drop("before").checkpoint()
 
     carrier, hot = ["feed", "carrier_no"], find_hot_keys(changes, ["feed", "carrier_no"])
@@ -236,12 +237,12 @@ def downstream_carrier_analysis(
         .withColumn("points_per_unit", F.try_divide("points", "power_units"))
         .checkpoint()
     )
-    # Checkpointed, so that Spark can split a large area in the join.
+    # Spark splits a hot key of a join only if neither side comes straight from an aggregate on that key.
     areas = (
         carriers.where(F.col("power_units") > 0)
         .groupBy("area")
         .agg(F.sum("points").alias("area_points"), F.sum("power_units").alias("area_units"))
-        .checkpoint()
+        .hint("rebalance")
     )
     review = (F.col("area_ratio") >= review_ratio) & (F.col("reports") >= min_reports)
     return (

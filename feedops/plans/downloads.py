@@ -137,9 +137,14 @@ def running_downloads(spans: DataFrame) -> DataFrame:
     return newest.where(~F.col("newest.finished")).select("feed", "newest.run_id")
 
 
-def last_samples(progress: DataFrame, hot: list[int], interval_s: float) -> DataFrame:
-    """The last throttled report of each download that has one, with the worker of its first event."""
-    events = running_totals(progress, hot, first_event=("min", F.struct(*EVENT_ORDER, "worker")))
+def last_samples(progress: DataFrame, downloads: DataFrame, interval_s: float) -> DataFrame:
+    """The last throttled report of each of the given downloads that has one, with the worker of its first event."""
+    hot = find_hot_keys(progress, DOWNLOAD)
+    events = progress.join(downloads, DOWNLOAD, "left_semi")
+    if hot:
+        # Spark splits a hot key of a join only if the next step does not build on the join's partitioning.
+        events = events.hint("rebalance")
+    events = running_totals(events, hot, first_event=("min", F.struct(*EVENT_ORDER, "worker")))
     samples = throttle(events.where(F.col("kind") == "chunk"), DOWNLOAD, EVENT_ORDER, hot, "started_at", interval_s)
     return (
         with_rates(samples)
@@ -160,7 +165,7 @@ def live_samples(progress: DataFrame, interval_s: float = SAMPLE_INTERVAL_S) ->
     folder = shared_folder(spark, "running-downloads")
     running_downloads(spans).write.parquet(folder)
     running = spark.read.schema("feed string, run_id string").parquet(folder)
-    return last_samples(progress.join(running, DOWNLOAD, "left_semi"), find_hot_keys(progress, DOWNLOAD), interval_s)
+    return last_samples(progress, running, interval_s)
 
 
 def running_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -187,10 +192,12 @@ def download_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     feeds = spark.read.schema(schemas.FEEDS).parquet(f"{tables_dir}/feeds.parquet")
     history = spark.read.schema(schemas.UPDATE_HISTORY).parquet(f"{tables_dir}/update_history.parquet")
 
+    # Spark splits a hot key of a join only if neither side comes straight from an aggregate on that key.
     step_ends = (
         history.where(F.col("status").isin(*FINAL_STATUSES))
         .groupBy("run_id", "worker", F.col("update_type").alias("family"))
         .agg(F.min_by("status", F.struct("ts", "seq")).alias("step_status"))
+        .hint("rebalance")
     )
     return (
         download_totals(progress)

@@ -20,15 +20,19 @@ from feedops.sources import schemas
 from feedops.sources.folders import ensure_checkpoint_dir, new_load, shared_folder
 
 
-def listed_files(manifest: DataFrame, feeds: DataFrame) -> DataFrame:
-    """Each listed file of the catalogue's monthly feeds once, with its `token`, `period` and `eligible` flag."""
-    monthly_feeds = feeds.where(F.col("family").isin(*MONTHLY_FAMILIES)).select("feed", "family")
+def eligible_files(manifest: DataFrame) -> DataFrame:
+    """Each listed file once for every `family` by whose rules it is eligible, with its `period` by those rules.
+
+    Reading a name both ways lets a job reduce a feed's files before it asks the catalogue for the
+    family, so the files of a hot feed never meet in one task.
+    """
     return (
         manifest.select("feed", "side", "file_name", "size_bytes")
         .distinct()
-        .join(monthly_feeds, "feed")
+        .withColumn("family", F.explode(F.lit(list(MONTHLY_FAMILIES))))
+        .where(is_eligible())
         .withColumn("token", month_token())
-        .withColumns({"period": parse_month(F.col("token")), "eligible": is_eligible()})
+        .withColumn("period", parse_month(F.col("token")))
     )
 
 
@@ -47,8 +51,15 @@ def file_name_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     feeds = spark.read.schema(schemas.FEEDS).parquet(f"{tables_dir}/feeds.parquet")
     manifest = spark.read.schema(schemas.FILE_MANIFEST).parquet(f"{tables_dir}/file_manifest.parquet")
 
-    period_text = F.date_format("period", "yyyyMMM").alias("period_text")
-    return listed_files(manifest, feeds).select("feed", "side", "file_name", "token", "period", period_text, "eligible")
+    return (
+        manifest.select("feed", "side", "file_name")
+        .distinct()
+        .join(feeds.where(F.col("family").isin(*MONTHLY_FAMILIES)), "feed")
+        .withColumn("token", month_token())
+        .withColumn("period", parse_month(F.col("token")))
+        .withColumn("period_text", F.date_format("period", "yyyyMMM"))
+        .select("feed", "side", "file_name", "token", "period", "period_text", is_eligible().alias("eligible"))
+    )
 
 
 def newest_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,14 +68,14 @@ def newest_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     manifest = spark.read.schema(schemas.FILE_MANIFEST).parquet(f"{tables_dir}/file_manifest.parquet")
 
     return (
-        listed_files(manifest, feeds)
-        .where(F.col("eligible"))
-        .groupBy("feed", "side")
+        eligible_files(manifest)
+        .groupBy("feed", "family", "side")
         .agg(
             F.min_by(F.struct("file_name", "period", "size_bytes"), newest_first()).alias("newest"),
             F.count("*").alias("eligible_files"),
             F.max("file_name").alias("last_by_name"),
         )
+        .join(feeds, ["feed", "family"], "left_semi")
         .withColumn("alphabetical_differs", F.col("last_by_name") != F.col("newest.file_name"))
         .select("feed", "side", "newest.*", "eligible_files", "alphabetical_differs")
     )
@@ -119,23 +130,29 @@ def retention_list(spark: SparkSession, tables_dir: str, store: str | None = Non
     feeds = spark.read.schema(schemas.FEEDS).parquet(f"{tables_dir}/feeds.parquet")
     manifest = spark.read.schema(schemas.FILE_MANIFEST).parquet(f"{tables_dir}/file_manifest.parquet")
 
-    local_files = listed_files(manifest.where(F.col("side") == "local"), feeds)
+    local_files = manifest.where(F.col("side") == "local")
     # Spark applies the limit on the rank in every task before it shuffles.
     kept = (
-        local_files.where(F.col("eligible"))
-        .withColumn("place", F.row_number().over(Window.partitionBy("feed").orderBy(newest_first())))
+        eligible_files(local_files)
+        .withColumn("place", F.row_number().over(Window.partitionBy("feed", "family").orderBy(newest_first())))
         .where(F.col("place") <= keep)
-        .groupBy("feed")
+        .groupBy("feed", "family")
         .agg(F.min_by("file_name", "place").alias("kept_file"), F.collect_list("file_name").alias("kept_files"))
+        .join(feeds.drop("url"), ["feed", "family"])
         .checkpoint()
     )
-    is_surplus = F.col("kept_files").isNotNull() & ~F.array_contains("kept_files", F.col("file_name"))
-    files = local_files.join(kept, "feed", "left").withColumn("remove", is_surplus & is_removable())
+    files = local_files.drop("modified_at").distinct().join(kept, "feed", "left")
+    is_surplus = F.col("kept_files").isNotNull() & ~F.array_contains("kept_files", F.col("file_name")) & is_removable()
 
-    remaining = files.where(~F.col("remove")).select("feed", "file_name", "period", "size_bytes")
-    remaining.write.parquet(new_load(spark, store, full=True))
-    reason = F.when(F.col("eligible"), "superseded").otherwise("stray").alias("reason")
-    return files.where(F.col("remove")).select("feed", "file_name", "period", "size_bytes", reason, "kept_file")
+    files.where(~is_surplus).select("feed", "file_name", "size_bytes").write.parquet(new_load(spark, store, full=True))
+    return files.where(is_surplus).select(
+        "feed",
+        "file_name",
+        parse_month(month_token()).alias("period"),
+        "size_bytes",
+        F.when(is_eligible(), "superseded").otherwise("stray").alias("reason"),
+        "kept_file",
+    )
 
 
 def mirror_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -176,13 +193,13 @@ def missing_months(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     published = (
         manifest.where(F.col("side") == "remote")
-        .join(feeds.where(F.col("family") == "ftp"), "feed")
+        .withColumn("family", F.lit("ftp"))
         .where(is_eligible())
         .select("feed", parse_month(month_token()).alias("previous_period"))
         .distinct()
-        .where(F.col("previous_period").isNotNull())
+        .join(feeds.where(F.col("family") == "ftp"), "feed", "left_semi")
     )
-    # A feed has one row per calendar month here, however many files it lists.
+    # A feed has one row per calendar month here, however many files it lists. A null month opens no gap.
     by_month = Window.partitionBy("feed").orderBy("previous_period")
     return (
         published.withColumn("next_period", F.lead("previous_period").over(by_month))

@@ -68,11 +68,12 @@ def store_snapshots(snapshots: DataFrame, due: DataFrame, store: str) -> None:
     loads = live_loads(spark, table)
     if loads:
         due = due.join(spark.read.schema(SNAPSHOTS).parquet(*loads), SNAPSHOT, "left_anti")
-    fetched = snapshots.where(F.col("body").isNotNull()).join(due, SNAPSHOT, "left_semi").select(*SNAPSHOT, "body")
+    fetchable = snapshots.where(F.col("body").isNotNull()).groupBy(*SNAPSHOT).agg(F.first("body").alias("body"))
+    fetched = fetchable.join(due, SNAPSHOT, "left_semi")
     if loads and fetched.isEmpty():
         return
     measures = {"stored_bytes": F.octet_length("body").cast("bigint"), "stored_sha256": F.sha2("body", 256)}
-    fetched.distinct().withColumns(measures).write.parquet(new_load(spark, table))
+    fetched.withColumns(measures).write.parquet(new_load(spark, table))
 
 
 def record_versions(versions: DataFrame, store: str) -> None:
@@ -246,9 +247,9 @@ def _refresh_monthly(spark: SparkSession, tables_dir: str, store: str, family: s
     else:
         held = (
             manifest.where(F.col("side") == "local")
-            .join(feeds.where(F.col("family") == family), "feed", "left_semi")
             .select(*ARCHIVE, F.lit(0).cast("bigint").alias("fetch_no"), "size_bytes")
             .distinct()
+            .join(feeds.where(F.col("family") == family), "feed", "left_semi")
         )
         archives.select(*ARCHIVE, "body").join(held, ARCHIVE).write.parquet(new_load(spark, archive_table, 0))
 
@@ -275,21 +276,20 @@ def _refresh_monthly(spark: SparkSession, tables_dir: str, store: str, family: s
     stored = spark.read.schema(LISTING).parquet(folder)
 
     arrivals = stored.select("feed", F.col("file_name").alias("new_file"), F.col("size_bytes").alias("stored_bytes"))
-    old_files = held.join(arrivals, "feed", "left").withColumn("family", F.lit(family))
-    is_displaced = F.col("new_file").isNotNull() & is_removable()
-    kept = old_files.where(~is_displaced).select(*stored.columns)
-    kept.unionByName(stored).write.parquet(new_load(spark, listing_table, full=True))
+    old_files, is_updated = held.withColumn("family", F.lit(family)), F.col("new_file").isNotNull()
+    kept = old_files.join(arrivals, "feed", "left").where(~(is_updated & is_removable()))
+    kept.select(*stored.columns).unionByName(stored).write.parquet(new_load(spark, listing_table, full=True))
 
-    removed = old_files.where(is_displaced & (F.col("file_name") != F.col("new_file"))).groupBy("feed").count()
+    removable = old_files.where(is_removable()).join(stored, ARCHIVE, "left_anti").groupBy("feed").count()
     outcome = (
         F.when(F.col("remote_file").isNull(), "no_remote")
         .when(~F.col("update_needed"), "no_update")
-        .when(F.col("new_file").isNull(), "failed")
+        .when(~is_updated, "failed")
         .otherwise("updated")
     )
     outcomes = (
         checks.join(arrivals, "feed", "left")
-        .join(removed, "feed", "left")
+        .join(removable, "feed", "left")
         .select(
             "feed",
             "local_file",
@@ -297,7 +297,7 @@ def _refresh_monthly(spark: SparkSession, tables_dir: str, store: str, family: s
             outcome.alias("outcome"),
             F.coalesce("new_file", "local_file").alias("held_file"),
             "stored_bytes",
-            F.zeroifnull("count").alias("removed_files"),
+            F.when(is_updated, F.zeroifnull("count")).otherwise(0).alias("removed_files"),
         )
     )
     error = F.when(F.col("outcome") == "failed", "the archive could not be fetched")

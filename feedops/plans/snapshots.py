@@ -76,7 +76,8 @@ def carrier_records(usable: DataFrame) -> DataFrame:
     carried = [name for name in usable.columns if name != "body"]
     rows = (
         usable.select(*carried, F.posexplode(blocks).alias("block_no", "block"))
-        .distinct()
+        .dropDuplicates([*SNAPSHOT, "block_no"])
+        .repartition(*SNAPSHOT, "block_no")
         .select(*carried, "block_no", F.posexplode(F.regexp_extract_all("block", F.lit(_ROW), 0)).alias("place", "row"))
         .withColumn("record_no", F.col("block_no").cast("bigint") * _ROWS_PER_BLOCK + F.col("place"))
         .withColumn("fields", _split_fields(F.col("row")))
@@ -101,9 +102,9 @@ def carrier_records(usable: DataFrame) -> DataFrame:
 
 def current_records(snapshots: DataFrame) -> DataFrame:
     """The `carrier_records` of each feed's current snapshot, the usable one with the greatest version."""
-    usable = snapshots.where(F.col("body").rlike(USABLE_BODY)).select(*SNAPSHOT, "body")
-    newest = usable.groupBy("feed").agg(F.max("version_ts").alias("version_ts"))
-    return carrier_records(usable.join(newest, SNAPSHOT, "left_semi"))
+    usable = snapshots.where(F.col("body").rlike(USABLE_BODY))
+    newest = usable.groupBy("feed").agg(F.max("version_ts"), F.max_by("body", "version_ts"))
+    return carrier_records(newest.toDF(*SNAPSHOT, "body"))
 
 
 def _rejects(snapshots: DataFrame, records: DataFrame) -> DataFrame:
@@ -222,7 +223,7 @@ def alias_feed_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Only digests are shuffled, and each feed is linked to just the smallest feed with the same body,
     so a file that a million feeds republish makes a million links, not all their pairs. Aggregates are
-    checkpointed before they are joined back, because only then can Spark split a hot key of the join.
+    rebalanced before they are joined back, because only then can Spark split a hot key of the join.
     """
     ensure_checkpoint_dir(spark)
     snapshots = spark.read.schema(schemas.CSV_SNAPSHOTS).parquet(f"{tables_dir}/csv_snapshots.parquet")
@@ -232,10 +233,10 @@ def alias_feed_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
         .select(F.col("feed").alias("node"), F.unhex(F.sha2("body", 256)).alias("digest"))
         .checkpoint()
     )
-    smallest = published.groupBy("digest").agg(F.min("node").alias("root")).checkpoint()
+    smallest = published.groupBy("digest").agg(F.min("node").alias("root")).hint("rebalance")
     links = published.join(smallest, "digest").where(F.col("node") != F.col("root"))
     members = connected_components(links).toDF("feed", "group_feed")
-    sizes = members.groupBy("group_feed").agg((F.count("*") + 1).alias("group_size")).checkpoint()
+    sizes = members.groupBy("group_feed").agg((F.count("*") + 1).alias("group_size")).hint("rebalance")
     return (
         snapshots.select("feed")
         .distinct()
@@ -264,10 +265,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return edges
 
         # Large star: point the larger neighbours of every node at the smallest node around it.
-        lowest = edges.groupBy("node").agg(F.min("root")).toDF("root", "smallest").checkpoint()
+        lowest = edges.groupBy("node").agg(F.min("root")).toDF("root", "smallest").hint("rebalance")
         edges = edges.join(lowest, "root", "left").select("node", F.coalesce(smallest, root).alias("root"))
         # Small star: point every node and its smaller neighbours at the smallest of them.
-        lowest = edges.groupBy("node").agg(F.min("root").alias("smallest")).checkpoint()
+        lowest = edges.groupBy("node").agg(F.min("root").alias("smallest")).hint("rebalance")
         moved = F.when(root == smallest, node).otherwise(root)
         edges = edges.join(lowest, "node").select(moved.alias("node"), smallest.alias("root"))
 

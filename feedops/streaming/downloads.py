@@ -75,9 +75,7 @@ def _update_live(spark: SparkSession, events: DataFrame, store: str, batch_id: i
     live = spark.read.schema(LIVE).parquet(*live_loads(spark, f"{store}/live", before=batch_id))
     touched = arrived.select("feed").distinct()
     running = running_downloads(all_spans.groupBy(*DOWNLOAD).agg(*widest)).join(touched, "feed", "left_semi")
-    recomputed = last_samples(
-        pending.join(running, DOWNLOAD, "left_semi"), find_hot_keys(pending, DOWNLOAD), interval_s
-    ).withColumns(
+    recomputed = last_samples(pending, running, interval_s).withColumns(
         {"progress_text": F.format_string("%.1fMB", "mb"), "speed_text": F.format_string("%.1fMB/s", "mb_per_s")}
     )
     live = live.join(touched, "feed", "left_anti").unionByName(recomputed)
@@ -120,12 +118,14 @@ def follow_progress_samples(
         carried = current_rows(spark, f"{store}/carried", _CARRIED, DOWNLOAD, before=batch_id)
         is_fresh = F.col("last_event").isNull() | (F.struct(*EVENT_ORDER) > F.col("last_event"))
         fresh = batch.join(carried, DOWNLOAD, "left").where(is_fresh).drop("last_event")
+        if hot := find_hot_keys(batch, DOWNLOAD):
+            # Spark splits a hot key of a join only if the next step does not build on the join's partitioning.
+            fresh = fresh.hint("rebalance")
         whole_download = {
             "started_at": F.coalesce("first_at", "started_at"),
             "total_bytes": F.zeroifnull("bytes_before") + F.col("total_bytes"),
         }
 
-        hot = find_hot_keys(batch, DOWNLOAD)
         chunks = (
             running_totals(fresh.drop("worker"), hot)
             .where(F.col("kind") == "chunk")
