@@ -197,7 +197,7 @@ def extract_blocks(files: DataFrame, feeds: DataFrame, block_bytes: int = BLOCK_
             row | block
             for batch in batches
             for row in batch.to_pylist()
-            for block in _unpack_target(row["body"], row["target_name"], block_bytes)
+            for block in _unpack_target(row.pop("body"), row["target_name"], block_bytes)
         )
         for some in batched(blocks, _BATCH_ROWS):
             yield pa.RecordBatch.from_pylist(some, arrow_schema)

@@ -47,7 +47,7 @@ from feedops.sources.landing import list_files, write_files
 logger = logging.getLogger(__name__)
 
 SNAPSHOTS = "feed string, version_ts timestamp_ntz, stored_bytes bigint, stored_sha256 string, body string"
-# `fetch_no` tells apart the fetches of one name; 0 stands for the files that the mirror started with.
+# `fetch_no` is the load that brought a file, and tells apart several fetches of one name.
 LISTING = "feed string, file_name string, fetch_no bigint, size_bytes bigint"
 FETCHED_FILES = f"{LISTING}, body binary"
 
@@ -245,13 +245,14 @@ def _refresh_monthly(spark: SparkSession, tables_dir: str, store: str, family: s
     if listings := live_loads(spark, listing_table):
         held = spark.read.schema(LISTING).parquet(*listings)
     else:
+        fetch_no = next_load_no(spark, archive_table)
         held = (
             manifest.where(F.col("side") == "local")
-            .select(*ARCHIVE, F.lit(0).cast("bigint").alias("fetch_no"), "size_bytes")
+            .select(*ARCHIVE, F.lit(fetch_no).cast("bigint").alias("fetch_no"), "size_bytes")
             .distinct()
             .join(feeds.where(F.col("family") == family), "feed", "left_semi")
         )
-        archives.select(*ARCHIVE, "body").join(held, ARCHIVE).write.parquet(new_load(spark, archive_table, 0))
+        archives.select(*ARCHIVE, "body").join(held, ARCHIVE).write.parquet(new_load(spark, archive_table, fetch_no))
 
     # Written down, the checks have a known size. While it is small, Spark broadcasts them to the bodies.
     local = held.withColumn("side", F.lit("local"))
@@ -478,7 +479,7 @@ def mirror_export(
 def compact_mirror(spark: SparkSession, store: str) -> None:
     """Rewrite the payloads still held, the commits and the history as one load each.
 
-    All earlier loads, and with them every superseded payload, are then obsolete and may be deleted.
+    From the next load on, all earlier ones are obsolete, and with them every superseded payload.
     """
     commits = spark.read.schema(schemas.FEED_STATE).parquet(*live_loads(spark, f"{store}/socrata/commits"))
     history = spark.read.schema(schemas.UPDATE_HISTORY).parquet(*live_loads(spark, f"{store}/history"))

@@ -86,7 +86,7 @@ def history_merge(spark: SparkSession, tables_dir: str, store: str | None = None
     """Complete the stored history from the saved files, and show where each of its entries came from.
 
     The table `store` starts as a copy of the log. Added entries get new seq values and name their file.
-    The merge repeats until the table lacks nothing, which proves it complete and makes a rerun harmless.
+    The merge is made twice, as after a restart, so the result also shows that a repeat adds nothing.
     """
     ensure_checkpoint_dir(spark)
     store = store or shared_folder(spark, "merged-history")
@@ -103,15 +103,15 @@ def history_merge(spark: SparkSession, tables_dir: str, store: str | None = None
         .select(*_IDENTITY, "source.details", "source.file_path")
         .checkpoint()
     )
-    while True:
+    for _ in range(2):
         history = spark.read.schema(MERGED_HISTORY).parquet(*live_loads(spark, store))
         missing = saved.join(history.select(*_IDENTITY).distinct(), _IDENTITY, "left_anti").checkpoint()
-        if missing.isEmpty():
-            break
-        first_seq = history.agg(F.zeroifnull(F.max("seq") + 1)).scalar()
-        new_seq = (first_seq + F.monotonically_increasing_id()).alias("seq")
-        missing.select(new_seq, F.lit(None).cast("string").alias("run_id"), "*").write.parquet(new_load(spark, store))
+        if not missing.isEmpty():
+            new_seq = history.agg(F.zeroifnull(F.max("seq") + 1)).scalar() + F.monotonically_increasing_id()
+            added = missing.select(new_seq.alias("seq"), F.lit(None).cast("string").alias("run_id"), "*")
+            added.write.parquet(new_load(spark, store))
 
+    history = spark.read.schema(MERGED_HISTORY).parquet(*live_loads(spark, store))
     is_logged = F.col("file_path").isNull()
     return history.select(
         *_IDENTITY,

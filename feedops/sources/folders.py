@@ -58,7 +58,8 @@ def new_load(spark: SparkSession, table: str, load_no: int | None = None, full:
     if load_no is None:
         load_no = next_load_no(spark, table)
     folder = f"{table}/load_no={load_no:012d}"
-    attempt = len(_glob(spark, f"{folder}/attempt=*"))
+    earlier = [found.getPath().getName() for found in _glob(spark, f"{folder}/attempt=*")]
+    attempt = max((int(name.removeprefix("attempt=").removesuffix(_FULL)) + 1 for name in earlier), default=0)
     return f"{folder}/attempt={attempt:06d}{_FULL if full else ''}"
 
 
@@ -74,9 +75,12 @@ def live_loads(spark: SparkSession, table: str, before: int | None = None) -> li
 
 
 def obsolete_loads(spark: SparkSession, table: str) -> list[str]:
-    """The complete folders that no new read uses. The table's owner may delete them while no job is running."""
-    live = set(live_loads(spark, table))
-    return sorted(folder for _, folder in _complete_attempts(spark, table) if folder not in live)
+    """The complete folders of a table that its owner may delete while no job is running.
+
+    What the table was before its newest load is still needed, since a stream may replay that load.
+    """
+    needed = {*live_loads(spark, table), *live_loads(spark, table, before=next_load_no(spark, table) - 1)}
+    return sorted(folder for _, folder in _complete_attempts(spark, table) if folder not in needed)
 
 
 def current_rows(

@@ -26,10 +26,11 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from feedops.functions.times import from_epoch_micros
 from feedops.sources import schemas
-from feedops.sources.folders import shared_folder
+from feedops.sources.folders import if_present, shared_folder
 
 # Files that are still being written, or that a lost task left behind, begin like this and are never listed.
 _UNFINISHED = ".feedops-unfinished-"
@@ -79,10 +80,13 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     One task reads the names of the feed folders, and all tasks share the listing of those folders.
     """
     filesystem, path = _locate(spark, root)
+    schema = from_arrow_schema(_LISTING, prefer_timestamp_ntz=True)
+    if filesystem.get_file_info(path).type == fs.FileType.NotFound:
+        return spark.createDataFrame(_LISTING.empty_table(), schema)
 
     def list_feeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _ in batches:
-            entries = filesystem.get_file_info(fs.FileSelector(path, allow_not_found=True))
+            entries = filesystem.get_file_info(fs.FileSelector(path))
             names = [entry.base_name for entry in entries if entry.type == fs.FileType.Directory]
             yield pa.record_batch({"feed": pa.array(names, pa.string())})
 
@@ -101,12 +105,12 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
         spark.range(1, numPartitions=1)
         .mapInArrow(list_feeds, "feed string")
         .repartition(spark.sparkContext.defaultParallelism, "feed")
-        .mapInArrow(list_feed_files, from_arrow_schema(_LISTING, prefer_timestamp_ntz=True))
+        .mapInArrow(list_feed_files, schema)
     )
     # Written down, because the optimizer would take a listing that grew out of one row to be small enough to broadcast.
     folder = shared_folder(spark, "listing")
     listing.write.parquet(folder)
-    return spark.read.schema(listing.schema).parquet(folder)
+    return spark.read.schema(schema).parquet(folder)
 
 
 def read_files(listing: DataFrame, root: str) -> DataFrame:
@@ -141,7 +145,7 @@ def read_csv_files(spark: SparkSession, root: str, schema: str) -> DataFrame:
     records = (
         spark.read.schema(f"{schema}, bad_record string")
         .options(header=True, multiLine=True, escape='"', columnNameOfCorruptRecord="bad_record")
-        .csv(root, recursiveFileLookup=True, pathGlobFilter="*.csv")
+        .csv(if_present(spark, root), recursiveFileLookup=True, pathGlobFilter="*.csv")
     )
     # The path comes percent-encoded, and a plus sign in it stands for itself.
     folder = F.split_part(F.col("_metadata.file_path"), F.lit("/"), F.lit(-2))
@@ -187,8 +191,8 @@ def ingest_landing(spark: SparkSession, root: str, tables_dir: str) -> None:
         "history_files": history_files,
     }
     for name, schema in schemas.BY_TABLE.items():
-        empty = spark.createDataFrame([], schema)
-        landed.get(name, empty).to(empty.schema).write.parquet(f"{tables_dir}/{name}.parquet")
+        rows = landed.get(name, spark.range(0))
+        rows.to(StructType.fromDDL(schema)).write.parquet(f"{tables_dir}/{name}.parquet")
 
 
 def _locate(spark: SparkSession, root: str) -> tuple[fs.FileSystem, str]:

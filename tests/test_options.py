@@ -76,7 +76,7 @@ def test_the_command_line_follows_a_stream(spark, frame, tmp_path, store, stored
 
 
 def test_the_command_line_names_the_loads_that_may_be_deleted(spark, tables, store, capsys):
-    for _ in range(2):
+    for _ in range(3):
         retention_list(spark, tables(), store)
     main(["obsolete", store], spark)
     assert capsys.readouterr().out.split() == live_loads(spark, store, before=1)

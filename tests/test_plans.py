@@ -50,14 +50,28 @@ def test_time_ranges_need_no_product_of_tables(plan, name):
     assert not {"CartesianProduct", "BroadcastNestedLoopJoin"} & set(operators(plan(name)))
 
 
-def test_a_hot_key_is_split_in_a_join_between_two_aggregates(spark, tables, settings, plan):
+@pytest.fixture
+def hot_listing(tables, settings) -> str:
+    """One of a thousand feeds lists a third of the files, and the catalogue is too large to be broadcast."""
     settings("spark.sql.shuffle.partitions", 16)
     settings("spark.sql.autoBroadcastJoinThreshold", -1)
     settings("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     settings("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    settings("spark.sql.adaptive.coalescePartitions.minPartitionSize", "10k")
     feeds = [(f"Crash{number}", "ftp", "") for number in range(1000)]
     names = (f"Crash{number % 1000 if number % 3 else 0}" for number in range(60_000))
     files = [(feed, "remote", f"{feed}_2025Jan.zip.{number}", number, at(0)) for number, feed in enumerate(names)]
-    result = JOBS["newest_files"](spark, tables(feeds=feeds, file_manifest=files))
-    assert len(result.collect()) == 1000
+    return tables(feeds=feeds, file_manifest=files)
+
+
+def test_a_hot_key_is_split_in_a_join(spark, hot_listing, plan):
+    result = JOBS["file_name_months"](spark, hot_listing)
+    assert len(result.collect()) == 60_000
     assert "skew=true" in plan(result)
+
+
+def test_a_hot_key_is_reduced_before_a_join_where_the_result_allows(spark, hot_listing, plan):
+    result = JOBS["newest_files"](spark, hot_listing)
+    used = operators(plan(result))
+    assert not any("Aggregate" in name for name in used[used.index("SortMergeJoin") :])
+    assert len(result.collect()) == 1000

@@ -1,3 +1,4 @@
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -27,8 +28,8 @@ def rows(spark):
     return lambda *items: spark.createDataFrame(list(items), SCHEMA).coalesce(1)
 
 
-@pytest.mark.parametrize(("compact_from", "obsolete"), [(16, 0), (3, 3)])
-def test_a_load_replaces_only_its_own_keys(spark, store, rows, monkeypatch, compact_from, obsolete):
+@pytest.mark.parametrize(("compact_from", "live"), [(16, 3), (3, 1)])
+def test_a_load_replaces_only_its_own_keys(spark, store, rows, monkeypatch, compact_from, live):
     monkeypatch.setattr(folders, "COMPACT_FROM_LOADS", compact_from)
     assert current_rows(spark, store, SCHEMA, ["name"]).isEmpty()
     rows(("a", 1), ("a", 2), ("b", 1), ("c", 1), (None, 1)).write.parquet(new_load(spark, store))
@@ -40,7 +41,20 @@ def test_a_load_replaces_only_its_own_keys(spark, store, rows, monkeypatch, comp
     assert_rows(current_rows(spark, store, SCHEMA, ["name"]), [("a", 3), ("b", None), ("c", 1), (None, 3)])
     assert first.count() == current_rows(spark, store, SCHEMA, ["name"], before=1).count() == 5
     assert next_load_no(spark, store) == 3
-    assert len(obsolete_loads(spark, store)) == obsolete
+    assert len(live_loads(spark, store)) == live
+
+
+def test_a_batch_can_be_replayed_after_the_obsolete_loads_are_gone(spark, store, rows):
+    for batch_id in (0, 1, 2, 2):
+        rows(("a", batch_id)).write.parquet(new_load(spark, store, batch_id, full=True))
+    obsolete = obsolete_loads(spark, store)
+    assert len(obsolete) == 2
+    for folder in obsolete:
+        shutil.rmtree(folder)
+
+    earlier = spark.read.parquet(*live_loads(spark, store, before=2))
+    earlier.withColumn("value", F.col("value") + 10).write.parquet(new_load(spark, store, 2, full=True))
+    assert_rows(spark.read.parquet(*live_loads(spark, store)), [("a", 11)])
 
 
 def test_a_failed_load_changes_nothing(spark, store, rows):
