@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 PROBE_DAYS = (-60, -30, 0, 30, 60)
 
 _TOKEN = "[0-9]{4}[A-Za-z]{3}"
-_MONTH_TOKEN = r"(?i)\A(?!0000)[0-9]{4}(?:jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec)\z"
+_MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
 
 
 def month_token() -> Column:
@@ -22,8 +22,9 @@ def month_token() -> Column:
 
 def parse_month(token: Column) -> Column:
     """The first day of a month written like `2025Feb`, in any case; null for any other text."""
-    month = (F.instr(F.lit("janfebmaraprmayjunjulaugsepoctnovdec"), F.lower(token.substr(5, 3))) + 2) / 3
-    return F.when(token.rlike(_MONTH_TOKEN), F.make_date(token.substr(1, 4).cast("int"), month.cast("int"), F.lit(1)))
+    is_month = token.rlike(rf"(?i)\A(?!0000)[0-9]{{4}}({'|'.join(_MONTHS)})\z")
+    month = F.find_in_set(F.lower(token.substr(5, 3)), F.lit(",".join(_MONTHS)))
+    return F.when(is_month, F.make_date(token.substr(1, 4).cast("int"), month, F.lit(1)))
 
 
 def archive_name(period: Column) -> Column:

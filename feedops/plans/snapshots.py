@@ -254,10 +254,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     and Beyond" (2014). The number of passes grows with the logarithm of a component's size, not with
     the length of its chains, and no pass adds edges.
     """
+    ensure_checkpoint_dir(edges.sparkSession)
     node, root, smallest = F.col("node"), F.col("root"), F.col("smallest")
     edges = edges.select("node", "root")
     while True:
-        edges = edges.distinct().mapInArrow(_local_stars, edges.schema).distinct().checkpoint()
+        # A task that is run again may collapse its edges differently, so they are fixed before the next shuffle.
+        edges = edges.distinct().mapInArrow(_local_stars, edges.schema).checkpoint().distinct()
         # The work is done when no node that points at a smaller one has any other edge.
         ends = edges.select(node, F.lit(True).alias("points")).union(edges.select(root, F.lit(False)))
         unsettled = ends.groupBy("node").agg(((F.count("*") > 1) & F.bool_or("points")).alias("unsettled"))

@@ -199,9 +199,8 @@ def _report_table(rng: random.Random) -> bytes:
             _mostly(rng, "3", ["", "40", "1" * 10, "3\r"]),
         ]
         lines.append(",".join(_mostly(rng, fields, [[], fields[:5], [*fields, ""]], 0.1)))
-    text = "".join(
-        line + rng.choice(["\n", "\r\n"]) for line in lines[:-1]
-    ) + lines[-1] + rng.choice(["", "\n", "\n\n"])
+    text = "".join(line + rng.choice(["\n", "\r\n"]) for line in lines[:-1])
+    text += lines[-1] + rng.choice(["", "\n", "\n\n"])
     return text.encode().replace("é".encode(), rng.choice(["é".encode(), b"\xe9", b"\xed\xa0\x80"]))
 
 

@@ -69,7 +69,7 @@ def test_from_landed_files_to_exported_files(spark, tmp_path):
             "feeds.csv": "feed,family,url\nRoll,socrata,u\nCrash,ftp,u\nMarks,sms,u\n",
             "metadata/Roll/answer.json": answer(new),
             "versions/Roll/Roll_metadata.json": sidecar(old),
-            "snapshots/Roll/1731283200.csv": "﻿new\r\n",
+            "snapshots/Roll/1731283200.csv": "\ufeffnew\r\n",
             "remote/Crash/Crash_2024Nov.zip": crash,
             "local/Crash/Crash_2024Oct.zip": zipped(),
             "local/Marks/Marks_2024Oct.zip": marks,
@@ -81,7 +81,7 @@ def test_from_landed_files_to_exported_files(spark, tmp_path):
     listing = mirror_export(spark, tables_dir, folder=str(export), check_date=date(2024, 11, 11))
 
     expected = {
-        "snapshots/Roll/Roll.csv": "﻿new\r\n".encode(),
+        "snapshots/Roll/Roll.csv": "\ufeffnew\r\n".encode(),
         "versions/Roll/Roll_metadata.json": b'{"rowsUpdatedAt":"2024-11-11T00:00:00"}',
         "local/Crash/Crash_2024Nov.zip": crash,
         "local/Marks/Marks_2024Oct.zip": marks,
