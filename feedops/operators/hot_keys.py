@@ -18,8 +18,11 @@ from feedops.sources.folders import ensure_checkpoint_dir
 HOT_KEY_ROWS_SETTING = "spark.feedops.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 250_000
 
-# Only the hottest keys are sliced. Any other holds less than a thousandth of the rows.
-_MAX_HOT_KEYS = 1000
+# The columns that name one slice of one hot key.
+SLICE = ["hot_key", "slice"]
+
+# Up to this many hot keys are broadcast, at 8 bytes each. More are joined through a shuffle.
+_BROADCAST_KEYS = 1_000_000
 _SAMPLE_HITS = 16
 _SLICES_PER_PARTITION = 4
 
@@ -32,22 +35,36 @@ _AGGREGATES = {
 }
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The `xxhash64` of each hot key.
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The `xxhash64` of each hot key, as `hot_key_hash`; None if there is no hot key.
 
     Ask the table as it is stored, where this takes one scan of the key columns. The answer then serves
     for any rows derived from it.
     """
     hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    hottest = (
+    hot_keys = (
         rows.sample(min(1.0, _SAMPLE_HITS / hot_rows), seed=0)
-        .groupBy(F.xxhash64(*keys).alias("key_hash"))
+        .groupBy(F.xxhash64(*keys).alias("hot_key_hash"))
         .count()
         .where(F.col("count") >= min(_SAMPLE_HITS, hot_rows))
-        .orderBy(F.desc("count"))
-        .take(_MAX_HOT_KEYS)
+        .drop("count")
     )
-    return [row.key_hash for row in hottest]
+    if hot_keys.isEmpty():
+        return None
+    ensure_checkpoint_dir(rows.sparkSession)
+    # Both routes must see the same sample.
+    hot_keys = hot_keys.checkpoint()
+    return F.broadcast(hot_keys) if hot_keys.count() <= _BROADCAST_KEYS else hot_keys
+
+
+def split_off_hot_rows(rows: DataFrame, keys: Sequence[str], hot_keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ordinary keys, and those of hot ones.
+
+    The latter get their keys as one struct, `hot_key`, on which a join also matches nulls.
+    """
+    is_hot = F.xxhash64(*keys) == F.col("hot_key_hash")
+    hot = rows.join(hot_keys, is_hot, "left_semi").withColumn("hot_key", F.struct(*keys))
+    return rows.join(hot_keys, is_hot, "left_anti"), hot
 
 
 def cut_into_slices(rows: DataFrame, ordering: Sequence[Column | str]) -> tuple[DataFrame, int]:
@@ -64,7 +81,7 @@ def look_back(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    hot_keys: Sequence[int],
+    hot_keys: DataFrame | None,
     *,
     descending: bool = False,
     drop_copies: bool = False,
@@ -82,9 +99,8 @@ def look_back(
     """
     ordering = [F.desc(name) if descending else F.asc(name) for name in order]
     position = F.struct(*order)
-    is_hot = F.xxhash64(*keys).isin(*hot_keys)
 
-    ordinary = rows.where(~is_hot) if hot_keys else rows
+    ordinary, hot = (rows, None) if hot_keys is None else split_off_hot_rows(rows, keys, hot_keys)
     in_order = Window.partitionBy(*keys).orderBy(*ordering)
     if drop_copies:
         is_copy = F.lag(position).over(in_order).eqNullSafe(position)
@@ -92,13 +108,12 @@ def look_back(
     running = {name: _AGGREGATES[aggregate][0](value) for name, (aggregate, value) in columns.items()}
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     ordinary = ordinary.withColumns({name: function.over(earlier) for name, function in running.items()})
-    if not hot_keys:
+    if hot is None:
         return ordinary
 
-    hot = rows.where(is_hot)
     sliced, slices = cut_into_slices(hot.distinct() if drop_copies else hot, [*keys, *ordering])
-    earlier_in_slice = Window.partitionBy(*keys, "slice").orderBy(*ordering).rowsBetween(Window.unboundedPreceding, -1)
-    earlier_slices = Window.partitionBy(*keys).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_in_slice = Window.partitionBy(*SLICE).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, -1)
+    earlier_slices = Window.partitionBy("hot_key").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     summaries, carried, results = [], [], {}
     for name, (aggregate, value) in columns.items():
         function, combine = _AGGREGATES[aggregate]
@@ -107,24 +122,22 @@ def look_back(
         carried.append(function(name).over(earlier_slices).alias(name))
         results[name] = combine(running[name].over(earlier_in_slice), F.col("carried")[name])
 
-    # At most one row for each slice and one more for each hot key, whatever the size of the data.
-    carries = sliced.groupBy(*keys, "slice").agg(*summaries).select(*keys, "slice", F.struct(*carried).alias("carried"))
-    hot = sliced.repartition(slices, *keys, "slice").join(F.broadcast(carries), [*keys, "slice"]).withColumns(results)
-    return ordinary.unionByName(hot.drop("slice", "carried"))
+    carries = sliced.groupBy(*SLICE).agg(*summaries).select(*SLICE, F.struct(*carried).alias("carried"))
+    hot = sliced.repartition(slices, *SLICE).join(carries, SLICE).withColumns(results)
+    return ordinary.unionByName(hot.drop(*SLICE, "carried"))
 
 
-def exact_medians(rows: DataFrame, keys: Sequence[str], value: str, hot_keys: Sequence[int]) -> DataFrame:
+def exact_medians(rows: DataFrame, keys: Sequence[str], value: str, hot_keys: DataFrame | None) -> DataFrame:
     """Per key that has non-null values: their exact `median`, and their number as `members`."""
     known = rows.where(F.col(value).isNotNull())
-    is_hot = F.xxhash64(*keys).isin(*hot_keys)
-    medians = known.where(~is_hot).groupBy(*keys).agg(F.median(value).alias("median"), F.count("*").alias("members"))
-    if not hot_keys:
+    ordinary, hot = (known, None) if hot_keys is None else split_off_hot_rows(known, keys, hot_keys)
+    medians = ordinary.groupBy(*keys).agg(F.median(value).alias("median"), F.count("*").alias("members"))
+    if hot is None:
         return medians
 
-    histogram = known.where(is_hot).groupBy(*keys, value).agg(F.count("*").alias("times"))
+    histogram = hot.groupBy(*keys, value).agg(F.count("*").alias("times"))
     ranked = look_back(histogram, keys, [value], hot_keys, below=("sum", F.col("times"))).fillna({"below": 0})
-    # One row for each hot key.
-    sizes = known.where(is_hot).groupBy(*keys).agg(F.count("*").alias("members"))
+    sizes = hot.groupBy("hot_key").agg(F.count("*").alias("members")).hint("rebalance")
     is_middle = F.col("members").between(2 * F.col("below"), 2 * (F.col("below") + F.col("times")))
-    middles = ranked.join(F.broadcast(sizes), list(keys)).where(is_middle)
+    middles = ranked.join(sizes, F.struct(*keys) == F.col("hot_key")).where(is_middle)
     return medians.unionByName(middles.groupBy(*keys, "members").agg(F.avg(value).alias("median")))

@@ -1,10 +1,11 @@
 """Thin out ordered rows so that those kept lie at least an interval apart.
 
 Whether a row is kept depends on the last row kept, which no window frame can express. Sorted
-partitions stream through a short loop instead, one Arrow batch at a time.
+partitions stream through NumPy instead, one Arrow batch at a time: a binary search finds the row
+that would follow each row, and the chains of these successors are the rows kept.
 
 A hot key is not walked by one task. The first row that a slice keeps lies near its beginning and
-settles the last one that it keeps. Each slice lists these few possible passages, the same loop
+settles the last one that it keeps. Each slice lists these few possible passages, the same walk
 chooses one passage per slice, and then all slices are thinned side by side.
 """
 
@@ -15,31 +16,34 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedops.operators.hot_keys import cut_into_slices
+from feedops.operators.hot_keys import SLICE, cut_into_slices, split_off_hot_rows
 
 
 def throttle(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot_keys: Sequence[int], since: str, interval_s: float
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    hot_keys: DataFrame | None,
+    since: str,
+    interval_s: float,
 ) -> DataFrame:
     """Keep each row that comes `interval_s` or more after the last one kept in its group.
 
     `order` begins with the time column. The column `since` holds the moment, the same for a whole group and
-    not after its first row, from which the first interval is counted. Keys and times must not be null.
+    not after its first row, from which the first interval is counted. Times must not be null.
     """
     gap = round(interval_s * 1e6)
     if gap <= 0:
         raise ValueError("the interval must be at least one microsecond")
     ts = order[0]
-    if not hot_keys:
+    if hot_keys is None:
         return _walk(rows, keys, order, gap, since, ts, ts)
 
-    is_hot = F.xxhash64(*keys).isin(*hot_keys)
-    sliced, slices = cut_into_slices(rows.where(is_hot), [*keys, *order])
-    sliced = sliced.repartition(slices, *keys, "slice")
-    # At most one row for each slice and one more for each hot key; slices that keep nothing have none.
-    entries = F.broadcast(_slice_entries(sliced, keys, gap, since, ts))
-    hot = _walk(sliced.join(entries, [*keys, "slice"]), [*keys, "slice"], order, gap, "entered_at", ts, ts)
-    return _walk(rows.where(~is_hot), keys, order, gap, since, ts, ts).unionByName(hot.drop("slice", "entered_at"))
+    ordinary, hot = split_off_hot_rows(rows, keys, hot_keys)
+    sliced, slices = cut_into_slices(hot, [*keys, *order])
+    sliced = sliced.repartition(slices, *SLICE)
+    hot = _walk(sliced.join(_slice_entries(sliced, gap, since, ts), SLICE), SLICE, order, gap, "entered_at", ts, ts)
+    return _walk(ordinary, keys, order, gap, since, ts, ts).unionByName(hot.drop(*SLICE, "entered_at"))
 
 
 def _walk(
@@ -50,22 +54,43 @@ def _walk(
     def keep_due(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         due = 0
         for batch in batches:
-            is_kept = []
-            columns = (batch[name].cast(pa.int64()).to_numpy().tolist() for name in ("place", since, begin, end))
-            for place, quiet_since, begins, ends in zip(*columns, strict=True):
-                if place == 1:
-                    due = quiet_since + gap
-                is_kept.append(begins >= due)
-                if begins >= due:
-                    due = ends + gap
-            yield batch.filter(pa.array(is_kept, pa.bool_()))
+            place, quiet_since, begins, ends = (
+                batch[name].cast(pa.int64()).to_numpy() for name in ("place", since, begin, end)
+            )
+            firsts = np.union1d(0, np.flatnonzero(place == 1))
+            # The first group of a batch may go on from the batch before.
+            first_due = np.where(place[firsts] == 1, quiet_since[firsts] + gap, due)
+            kept = _follow_successors(begins, ends + gap, firsts, first_due)
+            due = ends[kept[-1]] + gap if len(kept) and kept[-1] >= firsts[-1] else first_due[-1]
+            yield batch.take(kept)
 
     # The window brings each group together. After `look_back` it and the sort find their work already done.
     placed = rows.withColumn("place", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     return placed.sortWithinPartitions(*keys, *order).mapInArrow(keep_due, placed.schema).drop("place")
 
 
-def _slice_entries(sliced: DataFrame, keys: Sequence[str], gap: int, since: str, ts: str) -> DataFrame:
+def _follow_successors(
+    times: np.ndarray, next_due: np.ndarray, firsts: np.ndarray, first_due: np.ndarray
+) -> np.ndarray:
+    """The rows kept in the groups that begin at `firsts`: the first one that is due, its successor, and so on."""
+    waits, first_waits = next_due - times, np.maximum(first_due - times[firsts], 0)
+    # One ascending clock for all groups. A pause longer than any wait counts as the longest wait.
+    pauses = np.diff(times, prepend=times[0])
+    pauses[firsts] = longest = max(waits.max(), first_waits.max())
+    clock = np.cumsum(np.minimum(pauses, longest))
+
+    nowhere, group_ends = len(times), np.append(firsts[1:], len(times))
+    kept = np.searchsorted(clock, clock[firsts] + first_waits)
+    kept = kept[kept < group_ends]
+    jump = np.searchsorted(clock, clock + waits)
+    jump = np.append(np.where(jump < np.repeat(group_ends, group_ends - firsts), jump, nowhere), nowhere)
+    # Each pass doubles how far the chains of successors have been followed.
+    while (further := jump[kept][jump[kept] < nowhere]).size:
+        kept, jump = np.append(kept, further), jump[jump]
+    return np.sort(kept)
+
+
+def _slice_entries(sliced: DataFrame, gap: int, since: str, ts: str) -> DataFrame:
     """For each slice that keeps a row, `entered_at`: the time of the last row kept before the slice."""
 
     def list_passages(rows: pa.Table) -> pa.Table:
@@ -74,12 +99,12 @@ def _slice_entries(sliced: DataFrame, keys: Sequence[str], gap: int, since: str,
         labels = rows.drop_columns(ts).take(np.zeros(len(first), dtype=np.int64))
         return labels.append_column(ts, first).append_column("last_kept", last)
 
-    times = sliced.select(*keys, "slice", since, ts)
+    times = sliced.select(*SLICE, since, ts)
     schema = times.withColumn("last_kept", F.col(ts)).schema.toNullable()
-    passages = times.groupBy(*keys, "slice").applyInArrow(list_passages, schema)
-    taken = _walk(passages, keys, ["slice", ts], gap, since, ts, "last_kept")
-    last_before = F.lag("last_kept").over(Window.partitionBy(*keys).orderBy("slice"))
-    return taken.select(*keys, "slice", F.coalesce(last_before, since).alias("entered_at"))
+    passages = times.groupBy(*SLICE).applyInArrow(list_passages, schema)
+    taken = _walk(passages, ["hot_key"], ["slice", ts], gap, since, ts, "last_kept")
+    last_before = F.lag("last_kept").over(Window.partitionBy("hot_key").orderBy("slice"))
+    return taken.select(*SLICE, F.coalesce(last_before, since).alias("entered_at"))
 
 
 def _passages(times: np.ndarray, gap: int) -> tuple[np.ndarray, np.ndarray]:

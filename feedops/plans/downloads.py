@@ -36,7 +36,7 @@ def event_bytes() -> Column:
     return F.coalesce(F.when(F.col("kind") == "chunk", F.col("chunk_bytes")), F.lit(0))
 
 
-def running_totals(progress: DataFrame, hot_downloads: list[int], **more: tuple[str, Column]) -> DataFrame:
+def running_totals(progress: DataFrame, hot_downloads: DataFrame | None, **more: tuple[str, Column]) -> DataFrame:
     """Each event once, with its `bytes`, the `total_bytes` up to and including it, and its download's `started_at`.
 
     Further `look_back` columns can be asked for in `more`, and share the one shuffle and sort.

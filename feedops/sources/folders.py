@@ -11,6 +11,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +40,15 @@ def shared_folder(spark: SparkSession, purpose: str) -> str:
     return f"{ensure_checkpoint_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def arrow_location(spark: SparkSession, root: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system and path for a location. One without a scheme lies on the session's default file system."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(root)
+    location = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    if location.startswith("file:"):
+        return fs.LocalFileSystem(), location.removeprefix("file:")
+    return fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
+
+
 def if_present(spark: SparkSession, path: str) -> list[str]:
     """The paths to read for an input that may not exist yet: none if its folder is there without it.
 

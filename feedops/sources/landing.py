@@ -30,7 +30,7 @@ from pyspark.sql.types import StructType
 
 from feedops.functions.times import from_epoch_micros
 from feedops.sources import schemas
-from feedops.sources.folders import if_present, shared_folder
+from feedops.sources.folders import arrow_location, if_present, shared_folder
 
 # Files that are still being written, or that a lost task left behind, begin like this and are never listed.
 _UNFINISHED = ".feedops-unfinished-"
@@ -48,7 +48,7 @@ def write_files(parts: DataFrame, root: str) -> None:
     or run twice leaves no half-written file under a real name.
     """
     spark = parts.sparkSession
-    filesystem, path = _locate(spark, root)
+    filesystem, path = arrow_location(spark, root)
     if filesystem.get_file_info(path).type != fs.FileType.NotFound:
         raise FileExistsError(root)
 
@@ -79,7 +79,7 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
 
     One task reads the names of the feed folders, and all tasks share the listing of those folders.
     """
-    filesystem, path = _locate(spark, root)
+    filesystem, path = arrow_location(spark, root)
     schema = from_arrow_schema(_LISTING, prefer_timestamp_ntz=True)
     if filesystem.get_file_info(path).type == fs.FileType.NotFound:
         return spark.createDataFrame(_LISTING.empty_table(), schema)
@@ -116,7 +116,7 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
 def read_files(listing: DataFrame, root: str) -> DataFrame:
     """Add the `body` of each listed file; null if it has gone meanwhile. Filter the listing first to read less."""
     spark = listing.sparkSession
-    filesystem, path = _locate(spark, root)
+    filesystem, path = arrow_location(spark, root)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -193,12 +193,3 @@ def ingest_landing(spark: SparkSession, root: str, tables_dir: str) -> None:
     for name, schema in schemas.BY_TABLE.items():
         rows = landed.get(name, spark.range(0))
         rows.to(StructType.fromDDL(schema)).write.parquet(f"{tables_dir}/{name}.parquet")
-
-
-def _locate(spark: SparkSession, root: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and path for a location. One without a scheme lies on the session's default file system."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(root)
-    location = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
-    if location.startswith("file:"):
-        return fs.LocalFileSystem(), location.removeprefix("file:")
-    return fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))

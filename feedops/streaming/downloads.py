@@ -118,7 +118,8 @@ def follow_progress_samples(
         carried = current_rows(spark, f"{store}/carried", _CARRIED, DOWNLOAD, before=batch_id)
         is_fresh = F.col("last_event").isNull() | (F.struct(*EVENT_ORDER) > F.col("last_event"))
         fresh = batch.join(carried, DOWNLOAD, "left").where(is_fresh).drop("last_event")
-        if hot := find_hot_keys(batch, DOWNLOAD):
+        hot = find_hot_keys(batch, DOWNLOAD)
+        if hot is not None:
             # Spark splits a hot key of a join only if the next step does not build on the join's partitioning.
             fresh = fresh.hint("rebalance")
         whole_download = {

@@ -7,12 +7,20 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from feedops.operators.hot_keys import HOT_KEY_ROWS_SETTING, cut_into_slices, exact_medians, find_hot_keys, look_back
+from feedops.operators.components import connected_components
+from feedops.operators.hot_keys import (
+    HOT_KEY_ROWS_SETTING,
+    cut_into_slices,
+    exact_medians,
+    find_hot_keys,
+    look_back,
+    split_off_hot_rows,
+)
 from feedops.operators.throttle import throttle
 from feedops.plans.archives import extract_blocks, split_lines
 from feedops.plans.history import latest_status_by_type
 from feedops.plans.saved_logs import parse_history_files
-from feedops.plans.snapshots import USABLE_BODY, carrier_records, connected_components, current_records
+from feedops.plans.snapshots import USABLE_BODY, carrier_records, current_records
 from tests.awkward import START, at, zipped
 from tests.brute_force import CARRIER_HEADER
 from tests.comparison import assert_rows
@@ -24,12 +32,13 @@ def either_route(request) -> None:
         request.getfixturevalue("as_if_large")
 
 
-def series() -> dict[str, list]:
+def series() -> dict[str | None, list]:
     rng = random.Random(0)
     return {
         "hot": [rng.choice([None, rng.randrange(-50, 50)]) for _ in range(200)],
         "sparse": [None] * 90 + [7] + [None] * 90,
         "void": [None] * 30,
+        None: list(range(40)),
         "halves": [1] * 20 + [4] * 20,
         "even": [4, 1],
         "single": [3],
@@ -71,9 +80,9 @@ def test_a_key_with_a_third_of_the_rows_is_cut_into_even_slices(spark, settings)
     settings(HOT_KEY_ROWS_SETTING, 3000)
     rows = spark.range(30_000).withColumn("key", F.when(F.col("id") % 3 == 0, -1).otherwise(F.floor(F.col("id") / 20)))
     hot = find_hot_keys(rows, ["key"])
-    sliced, _ = cut_into_slices(rows.where(F.xxhash64("key").isin(hot)), ["key", "id"])
+    sliced, _ = cut_into_slices(split_off_hot_rows(rows, ["key"], hot)[1], ["key", "id"])
     sizes = [row["count"] for row in sliced.groupBy("slice").count().collect()]
-    assert (len(hot), sum(sizes)) == (1, 10_000)
+    assert (hot.count(), sum(sizes)) == (1, 10_000)
     assert max(sizes) < 2500
     counted = look_back(rows, ["key"], ["id"], hot, earlier=("sum", F.lit(1)))
     result = counted.withColumn("task", F.spark_partition_id()).collect()
@@ -81,10 +90,22 @@ def test_a_key_with_a_third_of_the_rows_is_cut_into_even_slices(spark, settings)
     assert len({row.task for row in result if row.key == -1}) >= 4
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("broadcast_keys", [10, 10_000])
+def test_any_number_of_hot_keys_is_split(spark, monkeypatch, broadcast_keys):
+    monkeypatch.setattr("feedops.operators.hot_keys._BROADCAST_KEYS", broadcast_keys)
+    rows = spark.range(1500 * 12).withColumn("key", F.col("id") % 1500)
+    hot = find_hot_keys(rows, ["key"])
+    assert [part.count() for part in split_off_hot_rows(rows, ["key"], hot)] == [0, 1500 * 12]
+    counted = look_back(rows, ["key"], ["id"], hot, earlier=("sum", F.lit(1)))
+    assert_rows(counted, [(number, number % 1500, number // 1500 or None) for number in range(1500 * 12)])
+
+
 @pytest.mark.usefixtures("either_route")
 def test_throttle_matches_a_loop(spark):
     rng = random.Random(0)
     steps = {"dense": [0, 0.001], "regular": [0.1], "ragged": [0, 0.01, 0.2, 0.499999, 0.5, 3], "sparse": [0.5, 9]}
+    steps[None] = [0.3]
     rows, expected = [("short", at(0.1), 0, START)], []
     for key, choices in steps.items():
         ts = last = START
