@@ -47,8 +47,8 @@ class Vocabulary:
         self._piece_at[[nodes[piece] for piece in self.pieces]] = np.arange(len(self.pieces))
 
     def lattice(self, words: pa.Array) -> "Lattice":
-        """All pieces in all words, each word with a space before it."""
-        spaced = [b" " + word for word in words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)]
+        """All pieces in all words, each word in lower case and with a space before it."""
+        spaced = [b" " + word for word in pc.utf8_lower(words).cast(pa.large_binary()).to_numpy(zero_copy_only=False)]
         lengths = np.fromiter(map(len, spaced), np.int64)
         parts = -(-lengths // _WORD_BYTES)
         word, sizes = np.repeat(np.arange(len(words)), parts), np.full(parts.sum(), _WORD_BYTES)

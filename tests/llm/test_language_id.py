@@ -43,7 +43,8 @@ def test_whole_texts_decide_and_odd_ones_are_defined(spark):
     model = train_language_model(frame, documents_per_language=15)
 
     mostly_bb = prose(rng, 5000, LETTERS["aa"]) + " " + prose(rng, 100_000, LETTERS["bb"])
-    texts = [prose(rng, 9, LETTERS["aa"]), mostly_bb, prose(rng, 9000, LETTERS["aa"]).replace(" ", ""), *ODD_TEXTS]
+    shouted, unspaced = prose(rng, 9, LETTERS["aa"]).upper(), prose(rng, 9000, LETTERS["aa"]).replace(" ", "")
+    texts = [shouted, mostly_bb, unspaced, *ODD_TEXTS]
     found = dict(documents(spark, texts * 2).select("text", identify_language(F.col("text"), model)).collect())
     assert [(found[text].lang, round(found[text].score, 2)) for text in texts[:3]] == [("aa", 1), ("bb", 1), ("aa", 1)]
     assert {text for text in texts if found[text] == ("und", 0)} == {None, "", " \t\n ", "12 345 !!"}
