@@ -15,8 +15,8 @@ from feedops.sources.folders import shared_folder
 
 MIN_LANGUAGE_SCORE = 0.65
 
-# Fifty words take more bytes than this, even short ones, so no longer repeat gets through.
-MIN_REPEAT_BYTES = 200
+# Fifty words of four letters, with their spaces.
+MIN_REPEAT_BYTES = 250
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
