@@ -12,7 +12,8 @@ def parse_whole_json(text: Column, schema: str) -> Column:
     """The text read by `schema`, or null unless all of it is one such JSON value.
 
     `from_json` stops after the first value and ignores whatever follows. The text is therefore read
-    inside an envelope whose last field, the hash of the text, must be reached without a fault.
+    inside an envelope whose last field, the hash of the text, must be reached without a fault. A text that
+    could close the envelope's array and go on with fields of its own is checked for that too.
 
     The result is a generator of exactly one row, to be given a name by `withColumn` or `alias`. Spark
     would copy a plain expression into every later filter on that name, and parse the text each time.
@@ -20,10 +21,11 @@ def parse_whole_json(text: Column, schema: str) -> Column:
     seal = F.xxhash64(text)
     envelope = F.concat(F.lit('{"values": ['), text, F.lit('], "seal": '), seal.cast("string"), F.lit("}"))
     parsed = F.from_json(envelope, f"values array<{schema}>, seal bigint, fault string", _STRICT)
+    keeps_inside = ~text.rlike(r'\]\s*,\s*"') | (F.size(F.json_object_keys(envelope)) == 2)
 
     def only_value(opened: Column) -> Column:
         is_whole = opened["fault"].isNull() & (F.size(opened["values"]) == 1) & (opened["seal"] == seal)
-        return F.when(is_whole, opened["values"][0])
+        return F.when(is_whole & keeps_inside, opened["values"][0])
 
     return F.explode_outer(F.transform(F.array(parsed), only_value))
 

@@ -81,9 +81,10 @@ def test_json_must_be_strict_and_whole(spark):
     # The broken documents are made up for this test.
     broken = ['{"a":1} x', '{"a":1}]', '{"a":1},{"a":1}', '{"a":1}], "_seal": 0}', '{"a":01}', "{'a':1}", '{"a":1,}']
     broken += ['{"b":NaN,"a":1}', '{"b":"\\q","a":1}', '{"b":"\t","a":1}', '\ufeff{"a":1}']
-    broken += ['[{"a":1}]', "null", "", None]
+    broken += ['[{"a":1}]', "null", "", None, '{"a":5}], "x": [1', '{"a":5}], "values": [{"a":6}']
     sound = [(' {"a":1}\n', "BIGINT", 1), ('{"a":1.0}', "DECIMAL(1,0)", None), ('{"a":"1"}', "STRING", None)]
     sound += [('{"a":null}', "VOID", None), ('{"A":1,"b":{"a":1}}', None, None), ('{"a":[]}', "ARRAY<VOID>", None)]
+    sound += [('{"b":[1], "a":2}', "BIGINT", 2)]
     texts = spark.createDataFrame([(text,) for text in broken + [case[0] for case in sound]], "text string")
     read = texts.withColumn("document", parse_whole_json(F.col("text"), "struct<a variant>"))
     value = F.col("document.a")
