@@ -7,7 +7,7 @@ from datetime import UTC, date, datetime, time
 
 from pyspark.sql import SparkSession
 
-from feedops.defaults import CATCH_UP, EVERY_SECOND
+from feedops.defaults import CATCH_UP, EVERY_SECOND, SETTINGS
 from feedops.plans import (
     archives,
     carriers,
@@ -17,6 +17,7 @@ from feedops.plans import (
     history,
     listings,
     liveness,
+    plain_files,
     refresh,
     saved_logs,
     snapshots,
@@ -32,23 +33,6 @@ from feedops.streaming.downloads import (
 from feedops.streaming.mirror import follow_archives, follow_new_versions, follow_snapshots
 from feedops.streaming.workers import follow_liveness, follow_open_steps, follow_silence
 
-# Master, memory, partition counts and spark.checkpoint.dir are left to spark-submit.
-SETTINGS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    # Recording the Python call site of every column costs a dozen calls into the JVM each time.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Split a hot key of a join even where the next step then needs a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A stream that runs for days must not pile up the checkpoints of its batches.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Streams that drop nothing for being late keep more state than a heap should hold.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 JOBS = [
     refresh.nightly_refresh,
     refresh.triggered_refresh,
@@ -57,7 +41,10 @@ JOBS = [
     refresh.sms_refresh,
     refresh.refresh_backfill,
     refresh.refresh_restart,
-    refresh.mirror_export,
+    refresh.refresh_and_recheck,
+    plain_files.adopt_mirror,
+    plain_files.refresh_and_load,
+    plain_files.mirror_export,
     freshness.refresh_plan,
     freshness.check_report,
     freshness.dataset_table,
@@ -90,6 +77,7 @@ JOBS = [
     carriers.approx_distinct_carriers,
     carriers.downstream_carrier_analysis,
     history.status_report,
+    history.logged_status,
     history.latest_status_by_type,
     history.history_report,
     history.recent_updates,
@@ -105,6 +93,7 @@ JOBS = [
     history.missed_nightly_runs,
     saved_logs.history_import,
     saved_logs.history_merge,
+    saved_logs.history_export,
     saved_logs.saved_log_pairing,
     downloads.running_bytes,
     downloads.progress_samples,
@@ -176,6 +165,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     elif command == "follow":
         trigger = CATCH_UP if options.pop("catch_up") else EVERY_SECOND
         function(spark, trigger=trigger, **options).awaitTermination()
+    elif command == "ingest":
+        function(spark, **options).groupBy("section", "status").count().orderBy("section", "status").show(50)
     elif command == "obsolete":
         for folder in function(spark, **options):
             print(folder)
@@ -188,7 +179,7 @@ def _add_command(add_parser: Callable, name: str, function: Callable) -> argpars
     command = add_parser(name, help=function.__doc__.splitlines()[0], description=function.__doc__)
     command.set_defaults(function=function)
     for parameter in inspect.signature(function).parameters.values():
-        if parameter.name in ("spark", "trigger"):
+        if parameter.name in ("spark", "trigger", "clock"):
             continue
         if parameter.default is parameter.empty:
             command.add_argument(parameter.name)

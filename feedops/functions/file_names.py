@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 PROBE_DAYS = (-60, -30, 0, 30, 60)
 
 _TOKEN = "[0-9]{4}[A-Za-z]{3}"
-_MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
+MONTH_NAMES = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
 
 
 def month_token() -> Column:
@@ -22,8 +22,8 @@ def month_token() -> Column:
 
 def parse_month(token: Column) -> Column:
     """The first day of a month written like `2025Feb`, in any case; null for any other text."""
-    is_month = token.rlike(rf"(?i)\A(?!0000)[0-9]{{4}}({'|'.join(_MONTHS)})\z")
-    month = F.find_in_set(F.lower(token.substr(5, 3)), F.lit(",".join(_MONTHS)))
+    is_month = token.rlike(rf"(?i)\A(?!0000)[0-9]{{4}}({'|'.join(MONTH_NAMES)})\z")
+    month = F.find_in_set(F.lower(token.substr(5, 3)), F.lit(",".join(MONTH_NAMES)))
     return F.when(is_month, F.make_date(token.substr(1, 4).cast("int"), month, F.lit(1)))
 
 

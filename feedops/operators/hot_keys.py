@@ -35,20 +35,19 @@ _AGGREGATES = {
 }
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], size: str | None = None) -> DataFrame | None:
     """The `xxhash64` of each hot key, as `hot_key_hash`; None if there is no hot key.
 
     Ask the table as it is stored, where this takes one scan of the key columns. The answer then serves
-    for any rows derived from it.
+    for any rows derived from it. If the keys have been counted already, name the column as `size`.
     """
     hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    hot_keys = (
-        rows.sample(min(1.0, _SAMPLE_HITS / hot_rows), seed=0)
-        .groupBy(F.xxhash64(*keys).alias("hot_key_hash"))
-        .count()
-        .where(F.col("count") >= min(_SAMPLE_HITS, hot_rows))
-        .drop("count")
-    )
+    key_hash = F.xxhash64(*keys).alias("hot_key_hash")
+    if size:
+        hot_keys = rows.where(F.col(size) >= hot_rows).select(key_hash)
+    else:
+        hits = rows.sample(min(1.0, _SAMPLE_HITS / hot_rows), seed=0).groupBy(key_hash).count()
+        hot_keys = hits.where(F.col("count") >= min(_SAMPLE_HITS, hot_rows)).drop("count")
     if hot_keys.isEmpty():
         return None
     ensure_checkpoint_dir(rows.sparkSession)

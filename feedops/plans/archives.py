@@ -11,18 +11,18 @@ import lzma
 import struct
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import batched
+from typing import BinaryIO
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from feedops.defaults import MONTHLY_FAMILIES
 from feedops.functions.file_names import month_token, newest_first, parse_month, target_name
-from feedops.functions.times import epoch_micros
 from feedops.sources import schemas
 from feedops.sources.folders import (
     compact_loads,
@@ -33,6 +33,7 @@ from feedops.sources.folders import (
     next_load_no,
     shared_folder,
 )
+from feedops.sources.landing import open_payload
 
 ARCHIVE = ["feed", "file_name"]
 
@@ -46,23 +47,29 @@ REPORT_LAYOUT = {
     "points": ("int", r"\d{0,9}"),
 }
 _REPORT_HEADER = ",".join(REPORT_LAYOUT).encode()
-_REPORT = ", ".join(f"{name} {sql_type}" for name, (sql_type, _) in REPORT_LAYOUT.items())
+REPORT = ", ".join(f"{name} {sql_type}" for name, (sql_type, _) in REPORT_LAYOUT.items())
 
 _LANDED = "feed string, file_name string, family string, period date, target_name string"
+_PAYLOAD = "feed string, file_name string, sha256 string, body binary, path string"
 _MEMBERS = (
     "feed string, file_name string, member_no int, member_name string, packed_bytes bigint, unpacked_bytes bigint"
 )
 BLOCKS = (
-    f"{_LANDED}, outcome string, member_name string, member_bytes bigint, member_sha256 string,"
-    " has_report_header boolean, first_line_no bigint, content binary"
+    f"{_LANDED}, sha256 string, outcome string, member_name string, member_bytes bigint, member_sha256 string,"
+    " has_report_header boolean, block_no bigint, first_line_no bigint, content binary"
 )
 LINES = f"{_LANDED}, line_no bigint, line string"
-NEWEST_REPORTS = f"feed string, line_no bigint, file_name string, {_REPORT}, bad_line string, section string"
+NEWEST_REPORTS = f"feed string, line_no bigint, file_name string, {REPORT}, bad_line string, section string"
 MERGED_REPORTS = (
-    f"feed string, {_REPORT}, file_name string, period date, line_no bigint, first_period date, statements bigint"
+    f"feed string, {REPORT}, file_name string, period date, line_no bigint, first_period date, statements bigint"
 )
+_LEDGER = "feed string, file_name string, failed_fetch timestamp_ntz"
 
 BLOCK_BYTES = 64 * 1024
+# A longer line does not fit a row, and comes as several rows with the same number.
+MAX_LINE_BYTES = 256 << 20
+# A member up to this size waits in memory for its checksum. A larger one is inflated a second time.
+_HELD_BYTES = 32 << 20
 _BATCH_ROWS = 256
 
 # What the standard library raises for damaged, encrypted or unsupported archives.
@@ -117,7 +124,7 @@ def archive_members(spark: SparkSession, tables_dir: str) -> DataFrame:
             (row["feed"], row["file_name"], number, member.filename, member.compress_size, member.file_size)
             for batch in batches
             for row in batch.to_pylist()
-            if (archive := _open_zip(row["body"]))
+            if (archive := _open_zip(io.BytesIO(row["body"])))
             for number, member in enumerate(archive.infolist(), start=1)
         )
         for some in batched(members, _BATCH_ROWS):
@@ -134,102 +141,113 @@ def archive_members(spark: SparkSession, tables_dir: str) -> DataFrame:
 # The one expected member of each archive
 
 
-def _open_zip(body: bytes | None) -> zipfile.ZipFile | None:
+def _open_zip(payload: BinaryIO) -> zipfile.ZipFile | None:
     try:
-        return zipfile.ZipFile(io.BytesIO(body or b""))
+        return zipfile.ZipFile(payload)
     except _DAMAGE:
         return None
 
 
-def _read_blocks(archive: zipfile.ZipFile, member: zipfile.ZipInfo, block_bytes: int) -> Iterator[bytes]:
-    with io.BufferedReader(archive.open(member)) as stream:
-        while block := stream.read(block_bytes):
-            yield block + stream.readline()
-
-
-def _unpack_target(body: bytes | None, target: str | None, block_bytes: int) -> Iterator[dict]:
+def _unpack_target(
+    payload: BinaryIO, target: str | None, block_bytes: int, line_bytes: int, with_digest: bool
+) -> Iterator[dict]:
     """The blocks of the first member whose full name equals the target ignoring case, or why there are none."""
-    archive = _open_zip(body)
+    archive, first = _open_zip(payload), {"block_no": 0, "first_line_no": 1}
     if target is None or archive is None:
-        yield {"outcome": "bad_name" if target is None else "unreadable", "first_line_no": 1}
+        yield first | {"outcome": "bad_name" if target is None else "unreadable"}
         return
     member = next((entry for entry in archive.infolist() if entry.filename.lower() == target.lower()), None)
     if member is None:
-        yield {"outcome": "not_found", "first_line_no": 1}
+        yield first | {"outcome": "not_found"}
         return
 
+    def read_blocks() -> Iterator[bytes]:
+        with io.BufferedReader(archive.open(member)) as stream:
+            while block := stream.read(block_bytes):
+                yield block + stream.readline(line_bytes)
+
     # The checksum is known only at the end, so a member is read through before any of it is passed on.
-    digest, size, block = hashlib.sha256(), 0, b""
+    digest, size, held = hashlib.sha256(), 0, []
     try:
-        for block in _read_blocks(archive, member, block_bytes):
-            digest.update(block)
+        for block in read_blocks():
             size += len(block)
+            if with_digest:
+                digest.update(block)
+            if size <= _HELD_BYTES:
+                held.append(block)
     except _DAMAGE:
-        yield {"outcome": "corrupt", "member_name": member.filename, "first_line_no": 1}
+        yield first | {"outcome": "corrupt", "member_name": member.filename}
         return
 
     facts = {
         "outcome": "extracted",
         "member_name": member.filename,
         "member_bytes": size,
-        "member_sha256": digest.hexdigest(),
+        "member_sha256": digest.hexdigest() if with_digest else None,
     }
     line_no = 1
-    for content in [block] if len(block) == size else _read_blocks(archive, member, block_bytes):
-        if line_no == 1:
+    for block_no, content in enumerate(read_blocks() if size > _HELD_BYTES else held or [b""]):
+        if block_no == 0:
             header, line_feed, _ = content.partition(b"\n")
             facts["has_report_header"] = (header.removesuffix(b"\r") if line_feed else header) == _REPORT_HEADER
-        yield facts | {"first_line_no": line_no, "content": content}
+        yield facts | {"block_no": block_no, "first_line_no": line_no, "content": content}
         line_no += content.count(b"\n")
 
 
-def extract_blocks(files: DataFrame, feeds: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Unpack the target member of each `.zip` file of the catalogue's monthly feeds, as rows of `BLOCKS`.
+def landed_archives(files: DataFrame, feeds: DataFrame) -> DataFrame:
+    """The `.zip` files of the catalogue's monthly feeds, with `family`, `period` and `target_name`."""
+    return (
+        files.where(F.col("file_name").endswith(".zip"))
+        .join(feeds.where(F.col("family").isin(*MONTHLY_FAMILIES)).select("feed", "family"), "feed")
+        .withColumns({"period": parse_month(month_token()), "target_name": target_name()})
+    )
+
+
+def extract_blocks(
+    files: DataFrame, feeds: DataFrame, block_bytes: int = BLOCK_BYTES, verbatim: bool = False
+) -> DataFrame:
+    """Unpack the target member of each landed archive, from its `body` or its `path`, as rows of `BLOCKS`.
 
-    Every archive has exactly one row with `first_line_no` 1. Its outcome is 'bad_name', 'unreadable',
-    'not_found', 'corrupt' or 'extracted'. Only an extracted member has content: its bytes unchanged,
-    in order of `first_line_no`.
+    Every archive has a row with `block_no` 0. Its outcome is 'bad_name', 'unreadable', 'not_found', 'corrupt'
+    or 'extracted'. Only an extracted member has content: its bytes unchanged, in blocks of whole lines.
+    A `verbatim` copy also gets the member's digest, and its blocks are at most twice `block_bytes`, lines or not.
     """
-    arrow_schema = to_arrow_schema(StructType.fromDDL(BLOCKS))
+    arrow_schema, line_bytes = to_arrow_schema(StructType.fromDDL(BLOCKS)), block_bytes if verbatim else MAX_LINE_BYTES
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = (
-            row | block
-            for batch in batches
-            for row in batch.to_pylist()
-            for block in _unpack_target(row.pop("body"), row["target_name"], block_bytes)
-        )
-        for some in batched(blocks, _BATCH_ROWS):
-            yield pa.RecordBatch.from_pylist(some, arrow_schema)
+        blocks, size = [], 0
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            with open_payload(row.pop("body"), row.pop("path")) as payload:
+                for block in _unpack_target(payload, row["target_name"], block_bytes, line_bytes, verbatim):
+                    blocks.append(row | block)
+                    size += len(block.get("content", b""))
+                    if len(blocks) == _BATCH_ROWS or size > _BATCH_ROWS * BLOCK_BYTES:
+                        yield pa.RecordBatch.from_pylist(blocks, arrow_schema)
+                        blocks, size = [], 0
+        yield pa.RecordBatch.from_pylist(blocks, arrow_schema)
 
-    return (
-        files.where(F.col("file_name").endswith(".zip"))
-        .join(feeds.where(F.col("family").isin(*MONTHLY_FAMILIES)), "feed")
-        .withColumns({"period": parse_month(month_token()), "target_name": target_name()})
-        .select(*ARCHIVE, "family", "period", "target_name", "body")
-        .mapInArrow(unpack, BLOCKS)
-    )
+    return landed_archives(files.to(StructType.fromDDL(_PAYLOAD)), feeds).mapInArrow(unpack, BLOCKS)
 
 
-def split_lines(blocks: DataFrame) -> DataFrame:
+def split_lines(blocks: DataFrame, together: Sequence[str] = ()) -> DataFrame:
     """Turn blocks into rows of `line_no` and `line`. Lines end at LF or CRLF; bad UTF-8 becomes U+FFFD.
 
-    An archive without lines keeps one row, with a null line. Blocks are dealt out first, so one huge
-    member does not stay with the task that unpacked it.
+    An archive without lines keeps one row, with a null line. Blocks are dealt out first, so one huge member
+    does not stay with the task that unpacked it; those that agree in `together` go to as few tasks as will do.
     """
     # Each match is a line with its break; the look-ahead keeps a final break from opening one more.
     line_pattern = F.lit(r"(?!\z)((?:[^\r\n]+|\r(?!\n))*+)(?:\r?\n)?")
     lines = F.regexp_extract_all(F.make_valid_utf8(F.col("content").cast("string")), line_pattern)
+    dealt = blocks.hint("rebalance", *together) if together else blocks.repartition(*ARCHIVE, "block_no")
     return (
-        blocks.repartition(*ARCHIVE, "first_line_no")
-        .select("*", F.posexplode_outer(lines).alias("place", "line"))
+        dealt.select("*", F.posexplode_outer(lines).alias("place", "line"))
         .withColumn("line_no", F.col("first_line_no") + F.zeroifnull("place"))
-        .drop("content", "first_line_no", "place")
+        .drop("content", "block_no", "first_line_no", "place")
     )
 
 
-def replace_extracted(files: DataFrame, feeds: DataFrame, store: str) -> DataFrame:
-    """Write the target members to the table `store` in place of their feeds' earlier output; return the outcomes.
+def replace_extracted(files: DataFrame, feeds: DataFrame, store: str) -> None:
+    """Write the target members of the given feeds to the table `store`, in place of their earlier output.
 
     Members are kept byte for byte under their feed and target name. An archive that fails leaves no
     content, only a row that says why.
@@ -237,19 +255,21 @@ def replace_extracted(files: DataFrame, feeds: DataFrame, store: str) -> DataFra
     spark = files.sparkSession
     # A bare row for every feed replaces its earlier output even if it has no archive any more.
     covered = feeds.where(F.col("family").isin(*MONTHLY_FAMILIES)).select("feed")
-    extract_blocks(files, feeds).unionByName(covered, allowMissingColumns=True).write.parquet(new_load(spark, store))
+    blocks = extract_blocks(files, feeds, verbatim=True)
+    blocks.unionByName(covered, allowMissingColumns=True).write.parquet(new_load(spark, store))
     compact_loads(spark, store, BLOCKS, ["feed"])
 
-    first_blocks = current_rows(spark, store, BLOCKS, ["feed"]).where(F.col("first_line_no") == 1)
-    return first_blocks.select(*ARCHIVE, "target_name", "outcome", "member_name", "member_bytes", "member_sha256")
-
 
 def archive_extraction(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Extract every landed archive, replacing the earlier output of its feed, and report how each one fared."""
+    store = store or shared_folder(spark, "extracted")
     feeds = spark.read.schema(schemas.FEEDS).parquet(f"{tables_dir}/feeds.parquet")
-    archives = spark.read.schema(schemas.ARCHIVES).parquet(f"{tables_dir}/archives.parquet")
+    archives = spark.read.schema(schemas.LINKED_ARCHIVES).parquet(f"{tables_dir}/archives.parquet")
+
+    replace_extracted(archives, feeds, store)
 
-    return replace_extracted(archives, feeds, store or shared_folder(spark, "extracted"))
+    first_blocks = current_rows(spark, store, BLOCKS, ["feed"]).where(F.col("block_no") == 0)
+    return first_blocks.select(*ARCHIVE, "target_name", "outcome", "member_name", "member_bytes", "member_sha256")
 
 
 def extracted_lines(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
@@ -259,10 +279,10 @@ def extracted_lines(spark: SparkSession, tables_dir: str, store: str | None = No
     """
     store = store or shared_folder(spark, "lines")
     feeds = spark.read.schema(schemas.FEEDS).parquet(f"{tables_dir}/feeds.parquet")
-    archives = spark.read.schema(schemas.ARCHIVES).parquet(f"{tables_dir}/archives.parquet")
+    archives = spark.read.schema(schemas.LINKED_ARCHIVES).parquet(f"{tables_dir}/archives.parquet")
 
     columns = [*ARCHIVE, "line_no", "family", "period", "target_name", "line"]
-    lines = split_lines(extract_blocks(archives, feeds)).select(*columns)
+    lines = split_lines(extract_blocks(archives, feeds), together=["family", "period"]).select(*columns)
     lines.write.partitionBy("family", "period").parquet(new_load(spark, store))
     compact_loads(spark, store, LINES, ["family", "period"], partition_by=["family", "period"])
 
@@ -304,15 +324,18 @@ def monthly_reports_load(spark: SparkSession, tables_dir: str, store: str | None
     """
     store = store or shared_folder(spark, "newest-reports")
     feeds = spark.read.schema(schemas.FEEDS).parquet(f"{tables_dir}/feeds.parquet")
-    archives = spark.read.schema(schemas.ARCHIVES).parquet(f"{tables_dir}/archives.parquet")
-
-    # Spark drops the blocks of older archives in every task before it shuffles.
-    newest = (
-        extract_blocks(archives, feeds)
-        .where(F.col("outcome") == "extracted")
-        .withColumn("age", F.rank().over(Window.partitionBy("feed").orderBy(newest_first())))
-        .where(F.col("age") == 1)
-    )
+    archives = spark.read.schema(schemas.LINKED_ARCHIVES).parquet(f"{tables_dir}/archives.parquet")
+
+    # Only the newest name of each feed is opened at first, and the others only where that one yields nothing.
+    newest_name = F.min_by("file_name", newest_first()).alias("file_name")
+    first_choice = landed_archives(archives.select(*ARCHIVE), feeds).groupBy("feed").agg(newest_name)
+    folder, is_extracted = shared_folder(spark, "newest-members"), F.col("outcome") == "extracted"
+    extract_blocks(archives.join(first_choice, ARCHIVE, "left_semi"), feeds).write.parquet(f"{folder}/first")
+    failed = spark.read.schema(BLOCKS).parquet(f"{folder}/first").where(~is_extracted)
+    extract_blocks(archives, feeds.join(failed, "feed", "left_semi")).write.parquet(f"{folder}/others")
+
+    members = spark.read.schema(BLOCKS).parquet(f"{folder}/first", f"{folder}/others").where(is_extracted)
+    newest = members.join(members.groupBy("feed").agg(newest_name).hint("rebalance"), ARCHIVE, "left_semi")
     is_first = F.col("line_no") == 1
     section = F.when(is_first, "archives").when(F.col("report").isNull(), "quarantine").otherwise("reports")
     loaded = (
@@ -328,25 +351,31 @@ def monthly_reports_load(spark: SparkSession, tables_dir: str, store: str | None
     return current_rows(spark, store, NEWEST_REPORTS, ["feed"]).where(F.col("section") != "archives").drop("section")
 
 
-def upsert_reports(archives: DataFrame, feeds: DataFrame, store: str) -> None:
-    """Merge the archives that have a month into `<store>/reports`, where later files correct earlier reports.
+def upsert_reports(archives: DataFrame, feeds: DataFrame, store: str) -> DataFrame:
+    """Merge the archives that have a month into `<store>/reports`, and return the table.
 
-    Files may come in any order, and those merged before are skipped without being opened. A ledger names
-    the files of each merge before its reports are written. An entry counts only once the report table
-    has the load of the same number, so a merge that broke off leaves no trace.
+    Each report is the last line about it in the newest archive, and tells how often it was stated.
+    Files may come in any order. Those merged before are not opened again, nor are broken ones until they
+    are fetched anew. A ledger names the files of each merge before its reports are written. An entry counts
+    only once the report table has the load of the same number, so a merge that broke off leaves no trace.
     """
     spark, key = archives.sparkSession, ["feed", "report_no"]
     ensure_checkpoint_dir(spark)
     merge_no = next_load_no(spark, f"{store}/reports")
     stored = current_rows(spark, f"{store}/reports", MERGED_REPORTS, key)
-    ledger = live_loads(spark, f"{store}/ledger", before=merge_no)
-    applied = spark.read.schema("feed string, file_name string").parquet(*ledger)
+    ledger = spark.read.schema(_LEDGER).parquet(*live_loads(spark, f"{store}/ledger", before=merge_no))
+
+    is_settled = ledger.failed_fetch.isNull() | (ledger.failed_fetch == archives.fetched_at)
+    unseen = archives.join(ledger, [*(archives[name] == ledger[name] for name in ARCHIVE), is_settled], "left_anti")
+    lines = parse_reports(split_lines(extract_blocks(unseen, feeds)))
+    is_stated = F.col("report").isNotNull() & F.col("period").isNotNull()
+    lines = lines.where(is_stated | (F.col("line_no") == 1)).select(*ARCHIVE, "outcome", "period", "line_no", "report")
+    lines = lines.checkpoint()
 
     stated = (
-        valid_reports(archives.join(applied, ARCHIVE, "left_anti"), feeds)
-        .where(F.col("period").isNotNull())
+        lines.where(is_stated)
+        .select(*ARCHIVE, "period", "line_no", "report.*")
         .withColumns({"first_period": F.col("period"), "statements": F.lit(1)})
-        .checkpoint()
     )
     statement = F.struct("carrier_no", "event_date", "area", "code", "points", "file_name", "period", "line_no")
     merged = (
@@ -360,24 +389,20 @@ def upsert_reports(archives: DataFrame, feeds: DataFrame, store: str) -> None:
         )
         .select(*key, "winner.*", "first_period", "statements")
     )
-    stated.select(*ARCHIVE).distinct().write.parquet(new_load(spark, f"{store}/ledger", merge_no))
+    failed_fetch = F.when(F.col("outcome") != "extracted", F.col("fetched_at")).alias("failed_fetch")
+    opened = lines.where(F.col("line_no") == 1).join(archives, ARCHIVE).select(*ARCHIVE, failed_fetch)
+    opened.write.parquet(new_load(spark, f"{store}/ledger", merge_no))
     merged.write.parquet(new_load(spark, f"{store}/reports", merge_no))
     compact_loads(spark, f"{store}/reports", MERGED_REPORTS, key)
+    compact_loads(spark, f"{store}/ledger", _LEDGER)
 
+    reports = current_rows(spark, f"{store}/reports", MERGED_REPORTS, key)
+    return reports.select("feed", *REPORT_LAYOUT, "first_period", F.col("period").alias("last_period"), "statements")
 
-def monthly_reports_upsert(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
-    """Build the report table from the files that were fetched first, then upsert the others into it.
 
-    Each report is the last line about it in the newest archive, and tells how often it was stated.
-    """
-    store = store or shared_folder(spark, "merged-reports")
+def monthly_reports_upsert(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Merge the files that are new to the report table `store`, in which later files correct earlier reports."""
     feeds = spark.read.schema(schemas.FEEDS).parquet(f"{tables_dir}/feeds.parquet")
-    archives = spark.read.schema(schemas.ARCHIVES).parquet(f"{tables_dir}/archives.parquet")
+    archives = spark.read.schema(schemas.LINKED_ARCHIVES).parquet(f"{tables_dir}/archives.parquet")
 
-    fetched = epoch_micros(F.col("fetched_at"))
-    middle = archives.agg(F.percentile_approx(fetched, 0.5, 100)).first()[0]
-    upsert_reports(archives.where(fetched <= middle), feeds, store)
-    upsert_reports(archives.where(fetched > middle), feeds, store)
-
-    reports = current_rows(spark, f"{store}/reports", MERGED_REPORTS, ["feed", "report_no"])
-    return reports.select("feed", *REPORT_LAYOUT, "first_period", F.col("period").alias("last_period"), "statements")
+    return upsert_reports(archives, feeds, store or shared_folder(spark, "merged-reports"))

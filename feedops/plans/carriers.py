@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedops.functions.file_names import newest_first
-from feedops.functions.times import epoch_micros
 from feedops.operators.hot_keys import find_hot_keys, look_back
 from feedops.plans.archives import valid_reports
 from feedops.plans.snapshots import CARRIER, CARRIER_LAYOUT, SNAPSHOT, USABLE_BODY, carrier_records, current_records
@@ -17,6 +16,7 @@ from feedops.sources.folders import (
     compact_loads,
     current_rows,
     ensure_checkpoint_dir,
+    live_loads,
     new_load,
     next_load_no,
     shared_folder,
@@ -25,7 +25,7 @@ from feedops.sources.folders import (
 CARRIER_STATES = f"feed string, valid_from timestamp_ntz, valid_to timestamp_ntz, {CARRIER}"
 _STATE_KEY = ["feed", "carrier_no", "valid_from"]
 _STATE_FIELDS = [name for name in CARRIER_LAYOUT if name != "carrier_no"]
-_MERGED_VERSIONS = "feed string, merged_to timestamp_ntz"
+_MERGED_VERSIONS = "feed string, version_ts timestamp_ntz"
 
 # Sketches with 2^14 buckets have a standard error of 0.8 percent.
 _SKETCH_BITS = 14
@@ -69,7 +69,7 @@ def snapshot_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
         drop_copies=True,
         next_version_ts=("min", F.col("version_ts")),
     ).checkpoint()
-    records = carrier_records(usable.dropDuplicates(SNAPSHOT).join(versions, SNAPSHOT)).where(F.col("reason").isNull())
+    records = carrier_records(usable).where(F.col("reason").isNull()).join(versions, SNAPSHOT)
     replacements = versions.toDF("feed", "previous_version_ts", "version_ts").dropna()
 
     before, after = F.col("before"), F.col("after")
@@ -84,72 +84,87 @@ def snapshot_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def merge_carrier_history(snapshots: DataFrame, store: str) -> None:
-    """Take the snapshots that are later than all merged ones of their feed into `<store>/states`.
+def merge_carrier_history(snapshots: DataFrame, store: str) -> DataFrame:
+    """Take the snapshots that were not merged before into `<store>/states`, in any order, and return all states.
 
-    Changed and deleted states are closed and new ones opened; only these rows are written. The table
-    `<store>/merged` notes beforehand up to which version each feed is merged. A note counts only once
-    the states have the load of the same number, so a merge that broke off can simply be repeated.
+    A new version alters the changes at itself and at the version after it. These are worked out anew, with the
+    merged versions next to it read back from the states, and only the states that differ are written. The
+    ledger `<store>/merged` names the versions beforehand. An entry counts only once the states have the load
+    of the same number, so a merge that broke off can simply be repeated.
     """
     spark = snapshots.sparkSession
     ensure_checkpoint_dir(spark)
     merge_no = next_load_no(spark, f"{store}/states")
-    states = current_rows(spark, f"{store}/states", CARRIER_STATES, _STATE_KEY)
-    merged = current_rows(spark, f"{store}/merged", _MERGED_VERSIONS, ["feed"], before=merge_no)
+    # A state that a late snapshot has done away with is left with an empty period.
+    has_held = ~F.col("valid_to").eqNullSafe(F.col("valid_from"))
+    states = current_rows(spark, f"{store}/states", CARRIER_STATES, _STATE_KEY).where(has_held)
+    merged = spark.read.schema(_MERGED_VERSIONS).parquet(*live_loads(spark, f"{store}/merged", before=merge_no))
 
-    version = F.col("version_ts")
     usable = snapshots.where(F.col("body").rlike(USABLE_BODY)).select(*SNAPSHOT, "body")
-    unmerged = (
-        usable.select(*SNAPSHOT)
-        .distinct()
-        .join(merged, "feed", "left")
-        .where(F.col("merged_to").isNull() | (version > F.col("merged_to")))
-        .drop("merged_to")
+    entry = new_load(spark, f"{store}/merged", merge_no)
+    usable.select(*SNAPSHOT).distinct().join(merged, SNAPSHOT, "left_anti").write.parquet(entry)
+    new = spark.read.schema(_MERGED_VERSIONS).parquet(entry)
+
+    version, is_new = F.col("version_ts"), F.col("is_new")
+    earlier = merged.join(new, "feed", "left_semi").withColumn("is_new", F.lit(False))
+    versions = new.withColumn("is_new", F.lit(True)).unionByName(earlier)
+    hot, ahead = find_hot_keys(versions, ["feed"]), {"next_version_ts": ("min", version), "leads": ("last", is_new)}
+    versions = look_back(versions, ["feed"], ["version_ts"], hot, follows=("last", is_new))
+    versions = look_back(versions, ["feed"], ["version_ts"], hot, descending=True, **ahead).checkpoint()
+    altered = versions.where(is_new | F.col("follows")).select(*SNAPSHOT)
+
+    holds_later = F.col("valid_to").isNull() | (F.col("valid_to") > version)
+    first_new = new.groupBy("feed").agg(F.min(version).alias("version_ts")).hint("rebalance")
+    affected = states.join(first_new, "feed").where(holds_later).drop("version_ts").checkpoint()
+    read_back = (
+        affected.join(versions.where(~is_new & (F.col("leads") | F.col("follows"))), "feed")
+        .where((F.col("valid_from") <= version) & holds_later)
+        .withColumn("record_no", F.lit(0))
     )
-    hot_feeds = find_hot_keys(snapshots, ["feed"])
-    versions = look_back(
-        unmerged, ["feed"], ["version_ts"], hot_feeds, descending=True, next_version_ts=("min", version)
-    ).checkpoint()
-    notes = new_load(spark, f"{store}/merged", merge_no)
-    spans = versions.groupBy("feed").agg(F.min(version).alias("next_version_ts"), F.max(version).alias("merged_to"))
-    spans.write.parquet(notes)
-
-    # An open state enters as record 0 of the version at which it began, to be compared with the first new one.
-    open_states = (
-        states.where(F.col("valid_to").isNull())
-        .join(spark.read.schema(spans.schema).parquet(notes), "feed")
-        .withColumns({"version_ts": F.col("valid_from"), "record_no": F.lit(0)})
+    records = carrier_records(usable.join(new, SNAPSHOT, "left_semi")).where(F.col("reason").isNull())
+    records = records.join(versions, SNAPSHOT).unionByName(read_back, allowMissingColumns=True)
+
+    carrier, state = ["feed", "carrier_no"], F.struct(*_STATE_FIELDS)
+    closings = affected.where(F.col("valid_to").isNotNull()).select(*carrier, F.col("valid_to").alias("version_ts"))
+    unaltered = (
+        affected.select(*carrier, F.col("valid_from").alias("version_ts"), state.alias("after"))
+        .unionByName(closings, allowMissingColumns=True)
+        .join(altered, SNAPSHOT, "left_anti")
+        .groupBy(*carrier, "version_ts")
+        .agg(F.max("after").alias("after"))
     )
-    records = carrier_records(usable.dropDuplicates(SNAPSHOT).join(versions, SNAPSHOT)).where(F.col("reason").isNull())
-    changes = _transitions(records.unionByName(open_states, allowMissingColumns=True)).drop("before").checkpoint()
+    changes = _transitions(records).join(altered, SNAPSHOT, "left_semi").select(*unaltered.columns)
+    changes = changes.unionByName(unaltered).checkpoint()
 
-    carrier, hot = ["feed", "carrier_no"], find_hot_keys(changes, ["feed", "carrier_no"])
-    is_opened, is_closed = F.col("record_no") > 0, F.col("valid_to").isNotNull()
-    touched = (
+    hot = find_hot_keys(changes, carrier)
+    rebuilt = (
         look_back(changes, carrier, ["version_ts"], hot, descending=True, valid_to=("min", version))
-        .where(F.col("after").isNotNull() & (is_opened | is_closed))
-        .select("feed", version.alias("valid_from"), "valid_to", "carrier_no", "after.*")
+        .where(F.col("after").isNotNull())
+        .select(*carrier, version.alias("valid_from"), F.struct("valid_to", "after.*").alias("now"))
+    )
+    touched = (
+        affected.select(*_STATE_KEY, F.struct("valid_to", *_STATE_FIELDS).alias("was"))
+        .join(rebuilt, _STATE_KEY, "full")
+        .where(~F.col("now").eqNullSafe(F.col("was")))
+        .withColumn("now", F.coalesce("now", F.col("was").withField("valid_to", F.col("valid_from"))))
+        .select(*_STATE_KEY, "now.*")
     )
     touched.write.parquet(new_load(spark, f"{store}/states", merge_no))
     compact_loads(spark, f"{store}/states", CARRIER_STATES, _STATE_KEY)
-    compact_loads(spark, f"{store}/merged", _MERGED_VERSIONS, ["feed"])
+    compact_loads(spark, f"{store}/merged", _MERGED_VERSIONS)
+
+    states = current_rows(spark, f"{store}/states", CARRIER_STATES, _STATE_KEY)
+    return states.where(has_held).select(*_STATE_KEY, "valid_to", *_STATE_FIELDS)
 
 
 def carrier_record_history(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Every state of every carrier record, with the versions from which and until which it held.
 
-    The history is built from the earlier half of the snapshots, and then the later half is merged into it.
+    The snapshots are merged into the history that `store` holds already, however late they come.
     """
-    store = store or shared_folder(spark, "carrier-history")
     snapshots = spark.read.schema(schemas.CSV_SNAPSHOTS).parquet(f"{tables_dir}/csv_snapshots.parquet")
 
-    version = epoch_micros(F.col("version_ts"))
-    middle = snapshots.agg(F.percentile_approx(version, 0.5, 100)).first()[0]
-    merge_carrier_history(snapshots.where(version <= middle), store)
-    merge_carrier_history(snapshots.where(version > middle), store)
-
-    states = current_rows(spark, f"{store}/states", CARRIER_STATES, _STATE_KEY)
-    return states.select(*_STATE_KEY, "valid_to", *_STATE_FIELDS)
+    return merge_carrier_history(snapshots, store or shared_folder(spark, "carrier-history"))
 
 
 def unknown_carriers(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -131,17 +131,25 @@ def download_totals(progress: DataFrame) -> DataFrame:
     )
 
 
-def running_downloads(spans: DataFrame) -> DataFrame:
-    """From one row per download with `started_at` and `finished`: each feed's latest one, unless it has finished."""
-    newest = spans.groupBy("feed").agg(F.max(F.struct("started_at", "run_id", "finished")).alias("newest"))
-    return newest.where(~F.col("newest.finished")).select("feed", "newest.run_id")
-
+def live_samples(progress: DataFrame, interval_s: float = SAMPLE_INTERVAL_S) -> DataFrame:
+    """The last sample of each active feed: one whose latest download has a sample and has not finished."""
+    spark = progress.sparkSession
+    newest = (
+        progress.groupBy(*DOWNLOAD)
+        .agg(F.min("ts"), F.bool_or(F.col("kind") == "finish"), F.count("*"))
+        .toDF(*DOWNLOAD, "started_at", "finished", "events")
+        .groupBy("feed")
+        .agg(F.max(F.struct("started_at", "run_id", "finished", "events")).alias("newest"))
+    )
+    # Written down, the running downloads have a known size. While they are few, Spark broadcasts them,
+    # and only their events are shuffled and throttled.
+    folder = shared_folder(spark, "running-downloads")
+    newest.where(~F.col("newest.finished")).select("feed", "newest.run_id", "newest.events").write.parquet(folder)
+    running = spark.read.schema("feed string, run_id string, events bigint").parquet(folder)
 
-def last_samples(progress: DataFrame, downloads: DataFrame, interval_s: float) -> DataFrame:
-    """The last throttled report of each of the given downloads that has one, with the worker of its first event."""
-    hot = find_hot_keys(progress, DOWNLOAD)
-    events = progress.join(downloads, DOWNLOAD, "left_semi")
-    if hot:
+    hot = find_hot_keys(running, DOWNLOAD, size="events")
+    events = progress.join(running, DOWNLOAD, "left_semi")
+    if hot is not None:
         # Spark splits a hot key of a join only if the next step does not build on the join's partitioning.
         events = events.hint("rebalance")
     events = running_totals(events, hot, first_event=("min", F.struct(*EVENT_ORDER, "worker")))
@@ -154,20 +162,6 @@ def last_samples(progress: DataFrame, downloads: DataFrame, interval_s: float) -
     )
 
 
-def live_samples(progress: DataFrame, interval_s: float = SAMPLE_INTERVAL_S) -> DataFrame:
-    """The last sample of each active feed: one whose latest download has a sample and has not finished."""
-    spark = progress.sparkSession
-    spans = progress.groupBy(*DOWNLOAD).agg(
-        F.min("ts").alias("started_at"), F.bool_or(F.col("kind") == "finish").alias("finished")
-    )
-    # Written down, the running downloads have a known size. While they are few, Spark broadcasts them,
-    # and only their events are shuffled and throttled.
-    folder = shared_folder(spark, "running-downloads")
-    running_downloads(spans).write.parquet(folder)
-    running = spark.read.schema("feed string, run_id string").parquet(folder)
-    return last_samples(progress, running, interval_s)
-
-
 def running_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The bytes so far and the average speed of every download at every chunk."""
     progress = spark.read.schema(schemas.PROGRESS).parquet(f"{tables_dir}/progress.parquet").drop("worker")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedops.defaults import CHECK_DATE, FAMILIES, MONTHLY_FAMILIES, ZONE
-from feedops.functions.file_names import candidate_months, is_eligible, month_token, newest_first, parse_month
+from feedops.functions.file_names import PROBE_DAYS, is_eligible, month_token, newest_first, parse_month
 from feedops.functions.json_values import parse_whole_json, typed_value
 from feedops.functions.times import display_time, floor_time, from_epoch_micros, iso_text, parse_iso, seconds_between
 from feedops.operators.hot_keys import exact_medians, find_hot_keys, look_back
@@ -19,9 +19,7 @@ from feedops.plans.downloads import live_samples
 from feedops.plans.listings import files_on_offer
 from feedops.sources import schemas
 from feedops.sources.folders import ensure_checkpoint_dir, if_present, live_loads, new_load, shared_folder
-
-# The JSON field that holds the version: epoch seconds in a server's answer, an ISO time in a version file.
-VERSION_FIELD = "rowsUpdatedAt"
+from feedops.sources.schemas import VERSION_FIELD
 
 FEEDS_PER_DOCUMENT = 500
 
@@ -73,12 +71,12 @@ def parse_commits(commits: DataFrame) -> DataFrame:
 
 
 def local_versions(commits: DataFrame) -> DataFrame:
-    """Each feed's `local_ts` by its latest commit, when that was made, and whether it is `unreadable`."""
+    """Each feed's `local_ts` by its latest commit, that commit's time and id, and whether it is `unreadable`."""
     latest = commits.groupBy("feed").agg(F.max(F.struct("committed_at", "commit_id", "sidecar")).alias("commit"))
     return parse_commits(latest.select("feed", "commit.*")).select(
         "feed",
         F.col("version_ts").alias("local_ts"),
-        "committed_at",
+        F.struct("committed_at", "commit_id").alias("last_commit"),
         (F.col("state") == "unreadable").alias("unreadable"),
     )
 
@@ -104,7 +102,7 @@ def check_versions(feeds: DataFrame, polls: DataFrame, commits: DataFrame) -> Da
         .withColumn("reason", reason)
         .withColumn("error", F.when(F.col("remote_ts").isNull(), remote_error).otherwise(local_error))
         .withColumn("update_needed", F.when(F.col("error").isNull(), F.col("reason") != "current"))
-        .select("feed", "family", "local_ts", "remote_ts", "committed_at", "reason", "update_needed", "error")
+        .select("feed", "family", "local_ts", "remote_ts", "last_commit", "reason", "update_needed", "error")
     )
 
 
@@ -117,7 +115,7 @@ def check_files(feeds: DataFrame, listing: DataFrame, archives: DataFrame, famil
     names = listing.select("feed", "side", "file_name")
     is_local = F.col("side") == "local"
     if family == "sms":
-        probed = files_on_offer(archives).where(F.array_contains(candidate_months(F.lit(check_date)), F.col("period")))
+        probed = files_on_offer(archives, (check_date + timedelta(days=days) for days in PROBE_DAYS))
         names = names.where(is_local).unionByName(probed.select("feed", F.lit("remote").alias("side"), "file_name"))
         is_current = F.col("remote_file") == F.col("local_file")
     else:
@@ -151,25 +149,35 @@ def check_files(feeds: DataFrame, listing: DataFrame, archives: DataFrame, famil
     )
 
 
-def _check_all_feeds(spark: SparkSession, tables_dir: str, check_date: date) -> DataFrame:
-    """One row for each catalogue feed, checked against the local state that the input tables record."""
+def _check_all_feeds(spark: SparkSession, tables_dir: str, check_date: date, mirror: str | None) -> DataFrame:
+    """One row for each catalogue feed, checked against what the mirror holds.
+
+    Without a mirror, and for a family that it has never refreshed, the local state is that of the input tables.
+    """
     feeds = spark.read.schema(schemas.FEEDS).parquet(f"{tables_dir}/feeds.parquet")
     polls = spark.read.schema(schemas.FEED_METADATA).parquet(f"{tables_dir}/feed_metadata.parquet")
-    archives = spark.read.schema(schemas.ARCHIVES).parquet(f"{tables_dir}/archives.parquet")
-    commits = spark.read.schema(schemas.FEED_STATE).parquet(*if_present(spark, f"{tables_dir}/feed_state.parquet"))
-    listing = spark.read.schema(schemas.FILE_MANIFEST).parquet(
-        *if_present(spark, f"{tables_dir}/file_manifest.parquet")
-    )
+    archives = spark.read.schema(schemas.LINKED_ARCHIVES).parquet(f"{tables_dir}/archives.parquet")
+    held = live_loads(spark, f"{mirror}/socrata/commits") if mirror else []
+    recorded = if_present(spark, f"{tables_dir}/feed_state.parquet")
+    commits = spark.read.schema(schemas.FEED_STATE).parquet(*(held or recorded))
+    listings = spark.read.schema("feed string, side string, file_name string")
+    manifest = listings.parquet(*if_present(spark, f"{tables_dir}/file_manifest.parquet"))
 
     checks = check_versions(feeds, polls, commits)
     for family in MONTHLY_FAMILIES:
+        listing = manifest
+        if mirror and (held := live_loads(spark, f"{mirror}/{family}/listing")):
+            local = listings.parquet(*held).withColumn("side", F.lit("local"))
+            listing = manifest.where(F.col("side") == "remote").unionByName(local)
         checks = checks.unionByName(check_files(feeds, listing, archives, family, check_date), allowMissingColumns=True)
     return checks
 
 
-def refresh_plan(spark: SparkSession, tables_dir: str, check_date: date = CHECK_DATE) -> DataFrame:
-    """For every catalogue feed: both versions, whether a refresh would download, and why. Nothing is changed."""
-    return _check_all_feeds(spark, tables_dir, check_date).select(
+def refresh_plan(
+    spark: SparkSession, tables_dir: str, check_date: date = CHECK_DATE, mirror: str | None = None
+) -> DataFrame:
+    """For every catalogue feed: both versions, whether a refresh of `mirror` would download, and why."""
+    return _check_all_feeds(spark, tables_dir, check_date, mirror).select(
         "feed",
         "family",
         F.coalesce(iso_text(F.col("local_ts"), fraction=False), "local_file").alias("local_version"),
@@ -181,7 +189,11 @@ def refresh_plan(spark: SparkSession, tables_dir: str, check_date: date = CHECK_
 
 
 def check_report(
-    spark: SparkSession, tables_dir: str, store: str | None = None, check_date: date = CHECK_DATE
+    spark: SparkSession,
+    tables_dir: str,
+    store: str | None = None,
+    check_date: date = CHECK_DATE,
+    mirror: str | None = None,
 ) -> DataFrame:
     """Publish the check as nested JSON in the new folder `store`, and count per family what the report holds.
 
@@ -199,7 +211,7 @@ def check_report(
         .otherwise(F.to_variant_object(F.struct(*files, "update_needed")))
     )
     documents = (
-        _check_all_feeds(spark, tables_dir, check_date)
+        _check_all_feeds(spark, tables_dir, check_date, mirror)
         .groupBy("family", F.pmod(F.xxhash64("feed"), F.lit(documents_per_family)))
         .agg(F.map_from_entries(F.collect_list(F.struct("feed", result))).alias("results"))
     )
@@ -221,7 +233,9 @@ def check_report(
     return families.join(counts, "family", "left").fillna(0)
 
 
-def dataset_table(spark: SparkSession, tables_dir: str, check_date: date = CHECK_DATE, zone: str = ZONE) -> DataFrame:
+def dataset_table(
+    spark: SparkSession, tables_dir: str, check_date: date = CHECK_DATE, zone: str = ZONE, mirror: str | None = None
+) -> DataFrame:
     """The operator's overview: readable versions, a status label, and figures of any running download."""
     progress = spark.read.schema(schemas.PROGRESS).parquet(f"{tables_dir}/progress.parquet")
 
@@ -234,7 +248,7 @@ def dataset_table(spark: SparkSession, tables_dir: str, check_date: date = CHECK
         .otherwise("Updated")
     )
     return (
-        _check_all_feeds(spark, tables_dir, check_date)
+        _check_all_feeds(spark, tables_dir, check_date, mirror)
         .join(live_samples(progress), "feed", "left")
         .select(
             "feed",
@@ -288,13 +302,11 @@ def upsert_commits(commits: DataFrame, store: str) -> DataFrame:
 
 
 def version_store_upsert(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
-    """Fold all commits into a version store, the recent half first so that it is of use early."""
+    """Fold the commits into a version store, which may hold earlier or later ones already."""
     store = store or shared_folder(spark, "versions")
     commits = spark.read.schema(schemas.FEED_STATE).parquet(f"{tables_dir}/feed_state.parquet")
 
-    middle_id = commits.agg(F.percentile_approx("commit_id", 0.5, 100)).first()[0]
-    upsert_commits(commits.where(F.col("commit_id") > middle_id), store)
-    return upsert_commits(commits.where(F.col("commit_id") <= middle_id), store)
+    return upsert_commits(commits, store)
 
 
 def freshness_replay(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,12 +16,18 @@ from feedops.functions.times import seconds_between
 from feedops.operators.hot_keys import find_hot_keys, look_back
 from feedops.plans.downloads import live_samples
 from feedops.sources import schemas
-from feedops.sources.folders import ensure_checkpoint_dir, if_present
+from feedops.sources.folders import ensure_checkpoint_dir, if_present, live_loads
 
 RUN = ["worker", "run_id"]
 STEP = ["worker", "run_id", "update_type"]
 
 
+def history_paths(spark: SparkSession, tables_dir: str, mirror: str | None) -> list[str]:
+    """Where the log lies: in the mirror, once a run has continued it there, and until then among the input tables."""
+    logged = live_loads(spark, f"{mirror}/history") if mirror else []
+    return logged or if_present(spark, f"{tables_dir}/update_history.parquet")
+
+
 def with_details(entries: DataFrame) -> DataFrame:
     """Add `updated`, `message` and `error` from the details, each null unless present with its proper type."""
     known = parse_whole_json(F.col("details"), "struct<updated variant, message variant, error variant>")
@@ -62,10 +68,9 @@ def steps(history: DataFrame) -> DataFrame:
 # What the workers did last, and what they are doing now
 
 
-def status_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def status_report(spark: SparkSession, tables_dir: str, mirror: str | None = None) -> DataFrame:
     """Each worker's latest entry for each family, with status 'unknown' where there is none."""
-    paths = if_present(spark, f"{tables_dir}/update_history.parquet")
-    history = spark.read.schema(schemas.UPDATE_HISTORY).parquet(*paths)
+    history = spark.read.schema(schemas.UPDATE_HISTORY).parquet(*history_paths(spark, tables_dir, mirror))
 
     entry, recency = F.struct("ts", "status", "details"), F.struct("ts", F.bitwise_not("seq"))
     latest = [F.max_by(entry, F.when(F.col("update_type") == family, recency)).alias(family) for family in FAMILIES]
@@ -83,10 +88,23 @@ def status_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def latest_status_by_type(spark: SparkSession, tables_dir: str, update_type: str | None = None) -> DataFrame:
+def logged_status(spark: SparkSession, tables_dir: str, mirror: str | None = None) -> DataFrame:
+    """The status report with each latest entry's `updated` flag, and the number of `entries` of its worker and type."""
+    history = spark.read.schema(schemas.UPDATE_HISTORY).parquet(*history_paths(spark, tables_dir, mirror))
+
+    counts = history.groupBy("worker", "update_type").agg(F.count("*").alias("entries"))
+    return (
+        with_details(status_report(spark, tables_dir, mirror))
+        .join(counts, ["worker", "update_type"], "left")
+        .select("worker", "update_type", "last_update", "status", "updated", F.zeroifnull("entries").alias("entries"))
+    )
+
+
+def latest_status_by_type(
+    spark: SparkSession, tables_dir: str, update_type: str | None = None, mirror: str | None = None
+) -> DataFrame:
     """The fleet's latest entry of every type, or of the one type given."""
-    paths = if_present(spark, f"{tables_dir}/update_history.parquet")
-    history = spark.read.schema(schemas.UPDATE_HISTORY).parquet(*paths)
+    history = spark.read.schema(schemas.UPDATE_HISTORY).parquet(*history_paths(spark, tables_dir, mirror))
 
     if update_type is not None:
         history = history.where(F.col("update_type") == update_type)
@@ -95,12 +113,11 @@ def latest_status_by_type(spark: SparkSession, tables_dir: str, update_type: str
     return latest.select("update_type", "entry.*")
 
 
-def history_report(spark: SparkSession, tables_dir: str, limit: int = 50) -> DataFrame:
+def history_report(spark: SparkSession, tables_dir: str, limit: int = 50, mirror: str | None = None) -> DataFrame:
     """The fleet's most recent entries, headed by one extra row while any download is active."""
     if limit < 0:
         raise ValueError("the limit must not be negative")
-    paths = if_present(spark, f"{tables_dir}/update_history.parquet")
-    history = spark.read.schema(schemas.UPDATE_HISTORY).parquet(*paths)
+    history = spark.read.schema(schemas.UPDATE_HISTORY).parquet(*history_paths(spark, tables_dir, mirror))
     progress = spark.read.schema(schemas.PROGRESS).parquet(f"{tables_dir}/progress.parquet")
 
     # The window has no partitions, but it numbers only the rows within the limit.
@@ -120,15 +137,16 @@ def history_report(spark: SparkSession, tables_dir: str, limit: int = 50) -> Dat
     return recent.unionByName(in_progress, allowMissingColumns=True)
 
 
-def recent_updates(spark: SparkSession, tables_dir: str, limit: int = 10, zone: str = ZONE) -> DataFrame:
+def recent_updates(
+    spark: SparkSession, tables_dir: str, limit: int = 10, zone: str = ZONE, mirror: str | None = None
+) -> DataFrame:
     """Each worker's most recent entries, with typed details and local time.
 
     Spark applies the limit in every task before it shuffles, and only the survivors' details are parsed.
     """
     if limit < 0:
         raise ValueError("the limit must not be negative")
-    paths = if_present(spark, f"{tables_dir}/update_history.parquet")
-    history = spark.read.schema(schemas.UPDATE_HISTORY).parquet(*paths)
+    history = spark.read.schema(schemas.UPDATE_HISTORY).parquet(*history_paths(spark, tables_dir, mirror))
 
     newest_first = Window.partitionBy("worker").orderBy(F.desc("ts"), "seq")
     recent = (
@@ -141,11 +159,10 @@ def recent_updates(spark: SparkSession, tables_dir: str, limit: int = 10, zone:
     )
 
 
-def current_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+def current_status(spark: SparkSession, tables_dir: str, mirror: str | None = None) -> DataFrame:
     """Each worker's active downloads, or its latest entry if it has none."""
     ensure_checkpoint_dir(spark)
-    paths = if_present(spark, f"{tables_dir}/update_history.parquet")
-    history = spark.read.schema(schemas.UPDATE_HISTORY).parquet(*paths)
+    history = spark.read.schema(schemas.UPDATE_HISTORY).parquet(*history_paths(spark, tables_dir, mirror))
     progress = spark.read.schema(schemas.PROGRESS).parquet(f"{tables_dir}/progress.parquet")
 
     downloading = (

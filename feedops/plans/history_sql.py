@@ -219,3 +219,12 @@ SELECT b.worker, b.run_id, b.began AS started_at, r.run_id AS recovery_run_id,
     coalesce(r.n - b.n, b.total - b.n + 1) AS broken_in_row, {seconds("b.began", "r.last_ts")} AS recovery_s
 FROM (FROM runs WHERE broken) b ASOF LEFT JOIN (FROM runs WHERE NOT broken) r ON b.worker = r.worker AND b.n < r.n
 """
+
+HISTORY_EXPORT = f"""
+WITH {ENTRIES}
+SELECT worker, row_number() OVER (PARTITION BY worker ORDER BY seq) - 1 AS entry_no, update_type, status,
+    replace(strftime(ts, '%Y-%m-%dT%H:%M:%S.%f'), '.000000', '') AS timestamp_text,
+    CASE WHEN json_type(document) = 'OBJECT' THEN len(json_keys(document))::INT END AS detail_fields,
+    updated, message, error
+FROM entries
+"""

@@ -1,12 +1,16 @@
 """The catalogue and the folder listings of monthly feeds: which file is newest, missing, cut or to be let go."""
 
+from collections.abc import Iterable
 from datetime import date, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedops.defaults import CHECK_DATE, MONTHLY_FAMILIES
 from feedops.functions.file_names import (
+    MONTH_NAMES,
     PROBE_DAYS,
     archive_name,
     candidate_months,
@@ -36,10 +40,17 @@ def eligible_files(manifest: DataFrame) -> DataFrame:
     )
 
 
-def files_on_offer(archives: DataFrame) -> DataFrame:
-    """The names of the form `<feed>_2025Feb.zip` that the server answered with something like a ZIP file."""
+def files_on_offer(archives: DataFrame, days: Iterable[date]) -> DataFrame:
+    """The names like `<feed>_2025Feb.zip`, for the months of these days, that were answered with a ZIP file's start.
+
+    The endings of the names reach the scan, and a body is read only where the table has no signature.
+    """
+    endings = sorted({f"_{day.year:04d}{MONTH_NAMES[day.month - 1].title()}.zip" for day in days})
+    has_ending = reduce(or_, (F.col("file_name").endswith(ending) for ending in endings))
+    answered, signature = archives.where((F.col("http_status") == 200) & has_ending), F.col("signature")
     return (
-        archives.where((F.col("http_status") == 200) & (F.substring("body", 1, 2) == F.lit(b"PK")))
+        answered.where(signature == F.lit(b"PK"))
+        .unionByName(answered.where(signature.isNull() & (F.substring("body", 1, 2) == F.lit(b"PK"))))
         .withColumn("family", F.lit("sms"))
         .select("feed", "file_name", parse_month(month_token()).alias("period"))
         .where(archive_name(F.col("period")) == F.col("file_name"))
@@ -91,14 +102,12 @@ def candidate_month_probes(
     if first_date > last_date:
         raise ValueError("the first date must not lie after the last")
     feeds = spark.read.schema(schemas.FEEDS).parquet(f"{tables_dir}/feeds.parquet")
-    archives = spark.read.schema(schemas.ARCHIVES).parquet(f"{tables_dir}/archives.parquet")
+    archives = spark.read.schema(schemas.LINKED_ARCHIVES).parquet(f"{tables_dir}/archives.parquet")
 
     # Only months that some date of the range can probe are gathered, so a feed's list stays short.
-    first_month = (first_date + timedelta(days=min(PROBE_DAYS))).replace(day=1)
-    last_day = last_date + timedelta(days=max(PROBE_DAYS))
+    probed_days = range(min(PROBE_DAYS), (last_date - first_date).days + max(PROBE_DAYS) + 1)
     offers = (
-        files_on_offer(archives)
-        .where(F.col("period").between(first_month, last_day))
+        files_on_offer(archives, (first_date + timedelta(days=days) for days in probed_days))
         .groupBy("feed")
         .agg(F.collect_set("period").alias("offered"))
     )

@@ -2,24 +2,25 @@
 
 A mirror is a folder `store` with these tables:
 
-    socrata/snapshots     every CSV body fetched; a feed holds the one that its latest commit names
-    socrata/commits       every write of a feed's version file
-    <sms|ftp>/archives    every file fetched; a feed holds those that the listing names
+    socrata/snapshots     the CSV payloads fetched; a feed holds the one that its latest commit names
+    socrata/commits       the recent writes of each feed's version file
+    <sms|ftp>/archives    the files fetched; a feed holds those that the listing names
     <sms|ftp>/listing     the files held, written anew by each refresh
     <family>/outcomes     what each refresh did, or failed to do, with each feed
     extracted             the target members of the archives held
-    history               a start and a final entry for each family of each run
+    history               the workers' log, continued with a start and a final entry for each family of each run
+    payloads/<sha256>     as plain files, the payloads that are too large to be the body of their row
 
 A payload is always stored before the commit or listing that names it. A run that dies in between
 leaves every feed with its old data, and the next run completes the work. A new mirror starts from the
-local versions and files that the input tables record.
+local versions, files and log that the input tables record.
 """
 
 import json
 import logging
 import uuid
-from collections.abc import Sequence
-from datetime import date
+from collections.abc import Callable, Sequence
+from datetime import UTC, date, datetime
 from functools import reduce
 from itertools import count
 
@@ -30,76 +31,118 @@ from feedops.defaults import CHECK_DATE, FAMILIES, MONTHLY_FAMILIES
 from feedops.functions.file_names import is_removable, newest_first
 from feedops.functions.times import iso_text, utc_now
 from feedops.plans.archives import ARCHIVE, BLOCKS, replace_extracted
-from feedops.plans.freshness import VERSION_FIELD, check_files, check_versions, local_versions, parse_polls
+from feedops.plans.freshness import check_files, check_versions, local_versions, parse_polls, refresh_plan
+from feedops.plans.listings import eligible_files
 from feedops.plans.snapshots import SNAPSHOT
 from feedops.sources import schemas
 from feedops.sources.folders import (
+    compact_loads,
     current_rows,
     ensure_checkpoint_dir,
     if_present,
     live_loads,
     new_load,
     next_load_no,
+    qualified,
     shared_folder,
 )
-from feedops.sources.landing import list_files, write_files
+from feedops.sources.landing import take_in_files
 
 logger = logging.getLogger(__name__)
 
-SNAPSHOTS = "feed string, version_ts timestamp_ntz, stored_bytes bigint, stored_sha256 string, body string"
+SNAPSHOTS = "feed string, version_ts timestamp_ntz, size_bytes bigint, sha256 string, body binary"
 # `fetch_no` is the load that brought a file, and tells apart several fetches of one name.
-LISTING = "feed string, file_name string, fetch_no bigint, size_bytes bigint"
+# A file that is known to be held, but whose bytes the mirror lacks, has no `sha256`.
+LISTING = "feed string, file_name string, fetch_no bigint, size_bytes bigint, sha256 string"
 FETCHED_FILES = f"{LISTING}, body binary"
 
 
+def wall_clock() -> datetime:
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
+# Payloads, in rows or in files
+
+
+def fetch_payloads(offered: DataFrame, due: DataFrame, key: list[str], store: str) -> DataFrame:
+    """`size_bytes`, `sha256` and `body` of the due payloads that are on offer, in a `body` or at a `path`.
+
+    Only due payloads are hashed or opened. A large file is copied into the mirror on the way and has no body.
+    """
+    body = F.col("body").cast("binary")
+    in_rows = offered.where(body.isNotNull()).join(due, key, "left_semi")
+    fetched = in_rows.select(*key, F.length(body).cast("bigint"), F.sha2(body, 256), body)
+    fetched = fetched.toDF(*key, "size_bytes", "sha256", "body")
+    if "path" not in offered.columns or offered.where(F.col("path").isNotNull()).isEmpty():
+        return fetched
+    in_files = offered.where(F.col("path").isNotNull()).select(*key, "path").join(due, key, "left_semi").distinct()
+    return fetched.unionByName(take_in_files(in_files, f"{store}/payloads").drop("path"))
+
+
+def _named_payloads(store: str, table: str, schema: str, names: DataFrame) -> DataFrame:
+    """The stored payloads whose keys are among `names`, each with a `body` or a `path`. Other loads are not read."""
+    spark = names.sparkSession
+    loads, reader = live_loads(spark, f"{store}/{table}"), spark.read.schema(schema)
+    stored = reader.parquet(*loads)
+    if len(loads) > 2:
+        located = reader.option("basePath", f"{store}/{table}").parquet(*loads)
+        named = located.join(names, names.columns, "left_semi").select("load_no").distinct().collect()
+        stored = located.where(F.col("load_no").isin([row.load_no for row in named])).select(*stored.columns)
+    path = F.when(F.col("body").isNull(), F.concat(F.lit(f"{qualified(spark, store)}/payloads/"), "sha256"))
+    return stored.join(names, names.columns, "left_semi").withColumn("path", path)
+
+
 # Feeds that publish whole CSV snapshots, versioned by time
 
 
 def adopt_versions(spark: SparkSession, tables_dir: str, store: str) -> None:
-    """Start the mirror from the recorded version files, unless it has commits of its own."""
+    """Start the mirror from each feed's latest recorded version file, unless it has commits of its own."""
     if not live_loads(spark, f"{store}/socrata/commits"):
         recorded = spark.read.schema(schemas.FEED_STATE).parquet(*if_present(spark, f"{tables_dir}/feed_state.parquet"))
-        recorded.write.parquet(new_load(spark, f"{store}/socrata/commits"))
+        latest = recorded.groupBy("feed").agg(F.max(F.struct("committed_at", "commit_id", "sidecar")).alias("commit"))
+        latest = latest.select("commit.commit_id", "feed", "commit.committed_at", "commit.sidecar")
+        latest.write.parquet(new_load(spark, f"{store}/socrata/commits"))
 
 
 def store_snapshots(snapshots: DataFrame, due: DataFrame, store: str) -> None:
-    """Store the bodies of the `(feed, version_ts)` in `due`, all or none. One that is stored already is left out."""
+    """Store the payloads of the `(feed, version_ts)` in `due`, all or none. One that is stored already is left out."""
     spark, table = due.sparkSession, f"{store}/socrata/snapshots"
-    loads = live_loads(spark, table)
-    if loads:
+    if loads := live_loads(spark, table):
         due = due.join(spark.read.schema(SNAPSHOTS).parquet(*loads), SNAPSHOT, "left_anti")
-    fetchable = snapshots.where(F.col("body").isNotNull()).groupBy(*SNAPSHOT).agg(F.first("body").alias("body"))
-    fetched = fetchable.join(due, SNAPSHOT, "left_semi")
-    if loads and fetched.isEmpty():
-        return
-    measures = {"stored_bytes": F.octet_length("body").cast("bigint"), "stored_sha256": F.sha2("body", 256)}
-    fetched.withColumns(measures).write.parquet(new_load(spark, table))
+        fetchable = snapshots.dropna("all", subset=[name for name in ("path", "body") if name in snapshots.columns])
+        if fetchable.select(*SNAPSHOT).join(due, SNAPSHOT, "left_semi").isEmpty():
+            return
+    fetch_payloads(snapshots, due, SNAPSHOT, store).dropDuplicates(SNAPSHOT).write.parquet(new_load(spark, table))
 
 
 def record_versions(versions: DataFrame, store: str) -> None:
-    """Commit `version_ts` for each feed. `committed_at` is the time of the feed's latest commit, or null.
+    """Commit `version_ts` for each feed. `last_commit` has the time and id of the feed's latest commit, or is null.
 
-    A new commit is never dated before that one, so it wins even if a clock was ahead.
+    A new commit is never dated before that one and has the next id, so it wins even if a clock was ahead.
+    Whenever loads are merged, only each feed's latest commit and the snapshot that it names stay.
     """
     spark, table = versions.sparkSession, f"{store}/socrata/commits"
-    commits = spark.read.schema(schemas.FEED_STATE).parquet(*live_loads(spark, table))
-
-    first_id = commits.agg(F.zeroifnull(F.max("commit_id") + 1)).scalar()
     new_commits = versions.select(
-        (first_id + F.monotonically_increasing_id()).alias("commit_id"),
+        F.zeroifnull(F.col("last_commit.commit_id") + 1).alias("commit_id"),
         "feed",
-        F.greatest("committed_at", utc_now()).alias("committed_at"),
-        F.to_json(F.struct(iso_text(F.col("version_ts")).alias(VERSION_FIELD))).alias("sidecar"),
+        F.greatest("last_commit.committed_at", utc_now()).alias("committed_at"),
+        F.to_json(F.struct(iso_text(F.col("version_ts")).alias(schemas.VERSION_FIELD))).alias("sidecar"),
     )
     new_commits.write.parquet(new_load(spark, table))
 
+    def still_held(stored: DataFrame) -> DataFrame:
+        return stored.join(held_versions(spark, store), SNAPSHOT, "left_semi")
+
+    compact_loads(spark, table, schemas.FEED_STATE, ["feed"])
+    compact_loads(spark, f"{store}/socrata/snapshots", SNAPSHOTS, keep=still_held)
+
 
 def store_due_snapshots(spark: SparkSession, tables_dir: str, store: str) -> DataFrame:
     """The first half of a refresh: check all socrata feeds, store the snapshots that are due, return the checks."""
     adopt_versions(spark, tables_dir, store)
     feeds = spark.read.schema(schemas.FEEDS).parquet(f"{tables_dir}/feeds.parquet")
     polls = spark.read.schema(schemas.FEED_METADATA).parquet(f"{tables_dir}/feed_metadata.parquet")
-    snapshots = spark.read.schema(schemas.CSV_SNAPSHOTS).parquet(f"{tables_dir}/csv_snapshots.parquet")
+    snapshots = spark.read.schema(schemas.LINKED_SNAPSHOTS).parquet(f"{tables_dir}/csv_snapshots.parquet")
     commits = spark.read.schema(schemas.FEED_STATE).parquet(*live_loads(spark, f"{store}/socrata/commits"))
 
     # Written down, the checks have a known size. While it is small, Spark broadcasts them to the bodies.
@@ -119,7 +162,7 @@ def advance_versions(checks: DataFrame, store: str) -> DataFrame:
     outcome = (
         F.when(F.col("update_needed").isNull(), "check_failed")
         .when(~F.col("update_needed"), "no_update")
-        .when(F.col("stored_bytes").isNull(), "download_failed")
+        .when(F.col("sha256").isNull(), "download_failed")
         .otherwise("updated")
     )
     outcomes = checks.join(stored, SNAPSHOT, "left").withColumn("outcome", outcome).checkpoint()
@@ -133,8 +176,8 @@ def advance_versions(checks: DataFrame, store: str) -> DataFrame:
         "outcome",
         F.col("local_ts").alias("version_before"),
         F.when(is_updated, F.col("version_ts")).otherwise(F.col("local_ts")).alias("version_after"),
-        F.when(is_updated, F.col("stored_bytes")).alias("stored_bytes"),
-        F.when(is_updated, F.col("stored_sha256")).alias("stored_sha256"),
+        F.when(is_updated, F.col("size_bytes")).alias("stored_bytes"),
+        F.when(is_updated, F.col("sha256")).alias("stored_sha256"),
         F.coalesce("error", download_error).alias("error"),
     )
 
@@ -146,15 +189,21 @@ def socrata_refresh(spark: SparkSession, tables_dir: str, store: str | None = No
     """
     store = store or shared_folder(spark, "mirror")
     outcomes = advance_versions(store_due_snapshots(spark, tables_dir, store), store)
-    outcomes.withColumn("refreshed_at", utc_now()).write.parquet(new_load(spark, f"{store}/socrata/outcomes"))
+    recorded = outcomes.withColumn("refreshed_at", utc_now())
+    recorded.write.parquet(new_load(spark, f"{store}/socrata/outcomes"))
+    compact_loads(spark, f"{store}/socrata/outcomes", recorded.schema.toNullable().toDDL())
     return outcomes.drop("error")
 
 
+def held_versions(spark: SparkSession, store: str) -> DataFrame:
+    """Each feed's `version_ts` by its `last_commit` in the mirror."""
+    commits = spark.read.schema(schemas.FEED_STATE).parquet(*live_loads(spark, f"{store}/socrata/commits"))
+    return local_versions(commits).withColumnRenamed("local_ts", "version_ts")
+
+
 def held_snapshots(spark: SparkSession, store: str) -> DataFrame:
     """The snapshot that each feed holds: the stored one that its latest commit names."""
-    stored = spark.read.schema(SNAPSHOTS).parquet(*live_loads(spark, f"{store}/socrata/snapshots"))
-    commits = spark.read.schema(schemas.FEED_STATE).parquet(*live_loads(spark, f"{store}/socrata/commits"))
-    return stored.join(local_versions(commits).withColumnRenamed("local_ts", "version_ts"), SNAPSHOT, "left_semi")
+    return _named_payloads(store, "socrata/snapshots", SNAPSHOTS, held_versions(spark, store).select(*SNAPSHOT))
 
 
 def refresh_restart(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
@@ -171,8 +220,8 @@ def refresh_restart(spark: SparkSession, tables_dir: str, store: str | None = No
         advance_versions(store_due_snapshots(spark, tables_dir, store), store)
     at_end = spark.read.schema(schemas.FEED_STATE).parquet(*live_loads(spark, f"{store}/socrata/commits"))
 
-    added = at_end.join(at_stop, "commit_id", "left_anti").groupBy("feed").agg(F.count("*").alias("new_commits"))
-    held = held_snapshots(spark, store).groupBy("feed").agg(F.sum(F.octet_length("body")).alias("stored_bytes"))
+    added = at_end.exceptAll(at_stop).groupBy("feed").agg(F.count("*").alias("new_commits"))
+    held = held_snapshots(spark, store).groupBy("feed").agg(F.sum("size_bytes").alias("stored_bytes"))
     return (
         feeds.where(F.col("family") == "socrata")
         .select("feed")
@@ -197,7 +246,7 @@ def refresh_backfill(spark: SparkSession, tables_dir: str, store: str | None = N
         raise ValueError(f"a backfill needs an empty mirror, but {store} holds versions")
     feeds = spark.read.schema(schemas.FEEDS).parquet(f"{tables_dir}/feeds.parquet")
     polls = spark.read.schema(schemas.FEED_METADATA).parquet(f"{tables_dir}/feed_metadata.parquet")
-    snapshots = spark.read.schema(schemas.CSV_SNAPSHOTS).parquet(f"{tables_dir}/csv_snapshots.parquet")
+    snapshots = spark.read.schema(schemas.LINKED_SNAPSHOTS).parquet(f"{tables_dir}/csv_snapshots.parquet")
 
     last_polls = (
         polls.groupBy("feed", F.col("polled_at").cast("date").alias("round_date"))
@@ -224,36 +273,53 @@ def refresh_backfill(spark: SparkSession, tables_dir: str, store: str | None = N
 
     held = days.where(F.col("outcome") == "updated").groupBy("feed").agg(F.max("held_version").alias("version_ts"))
     store_snapshots(snapshots, held, store)
-    record_versions(held.withColumn("committed_at", F.lit(None)), store)
+    no_commit = F.lit(None).cast("struct<committed_at timestamp_ntz, commit_id bigint>")
+    record_versions(held.withColumn("last_commit", no_commit), store)
     return days
 
 
 # Feeds that publish one ZIP file a month
 
 
+def adopt_listing(spark: SparkSession, tables_dir: str, store: str, family: str, with_payloads: bool = True) -> None:
+    """Start the mirror from the recorded local files of a family, unless it has a listing of its own."""
+    if live_loads(spark, f"{store}/{family}/listing"):
+        return
+    feeds = spark.read.schema(schemas.FEEDS).parquet(f"{tables_dir}/feeds.parquet")
+    archives = spark.read.schema(schemas.LINKED_ARCHIVES).parquet(f"{tables_dir}/archives.parquet")
+    paths = if_present(spark, f"{tables_dir}/file_manifest.parquet")
+    manifest = spark.read.schema(schemas.FILE_MANIFEST).parquet(*paths)
+
+    local = manifest.where(F.col("side") == "local").join(feeds.where(F.col("family") == family), "feed", "left_semi")
+    stored = store_files(archives, local, store, family) if with_payloads else spark.read.schema(LISTING).parquet()
+    listing = local.select(*ARCHIVE).distinct().join(stored, ARCHIVE, "left")
+    listing.write.parquet(new_load(spark, f"{store}/{family}/listing", full=True))
+
+
+def store_files(archives: DataFrame, due: DataFrame, store: str, family: str) -> DataFrame:
+    """Store the files in `due`, but for those held with the same name and hash. Returns their rows for the listing."""
+    spark, table = due.sparkSession, f"{store}/{family}/archives"
+    fetch_no = next_load_no(spark, table)
+    fetched = fetch_payloads(archives, due, ARCHIVE, store).withColumn("fetch_no", F.lit(fetch_no).cast("bigint"))
+    if listings := live_loads(spark, f"{store}/{family}/listing"):
+        fetched = fetched.join(spark.read.schema(LISTING).parquet(*listings), [*ARCHIVE, "sha256"], "left_anti")
+    folder = new_load(spark, table, fetch_no)
+    fetched.write.parquet(folder)
+    return spark.read.schema(LISTING).parquet(folder)
+
+
 def _refresh_monthly(spark: SparkSession, tables_dir: str, store: str, family: str, check_date: date) -> DataFrame:
     """Store the newest archive of each stale feed of a family, and only then drop the files that it displaces.
 
     A feed whose transfer failed, or brought a web page, keeps all its files and stops no other.
     """
+    ensure_checkpoint_dir(spark)
+    adopt_listing(spark, tables_dir, store, family)
     feeds = spark.read.schema(schemas.FEEDS).parquet(f"{tables_dir}/feeds.parquet")
-    archives = spark.read.schema(schemas.ARCHIVES).parquet(f"{tables_dir}/archives.parquet")
-    manifest = spark.read.schema(schemas.FILE_MANIFEST).parquet(
-        *if_present(spark, f"{tables_dir}/file_manifest.parquet")
-    )
-    listing_table, archive_table = f"{store}/{family}/listing", f"{store}/{family}/archives"
-
-    if listings := live_loads(spark, listing_table):
-        held = spark.read.schema(LISTING).parquet(*listings)
-    else:
-        fetch_no = next_load_no(spark, archive_table)
-        held = (
-            manifest.where(F.col("side") == "local")
-            .select(*ARCHIVE, F.lit(fetch_no).cast("bigint").alias("fetch_no"), "size_bytes")
-            .distinct()
-            .join(feeds.where(F.col("family") == family), "feed", "left_semi")
-        )
-        archives.select(*ARCHIVE, "body").join(held, ARCHIVE).write.parquet(new_load(spark, archive_table, fetch_no))
+    archives = spark.read.schema(schemas.LINKED_ARCHIVES).parquet(f"{tables_dir}/archives.parquet")
+    paths = if_present(spark, f"{tables_dir}/file_manifest.parquet")
+    manifest = spark.read.schema(schemas.FILE_MANIFEST).parquet(*paths)
+    held = spark.read.schema(LISTING).parquet(*live_loads(spark, f"{store}/{family}/listing"))
 
     # Written down, the checks have a known size. While it is small, Spark broadcasts them to the bodies.
     local = held.withColumn("side", F.lit("local"))
@@ -262,25 +328,25 @@ def _refresh_monthly(spark: SparkSession, tables_dir: str, store: str, family: s
     checks.write.parquet(folder)
     checks = spark.read.schema(checks.schema).parquet(folder)
 
-    fetchable = archives.where(F.col("body").isNotNull())
     if family == "sms":
-        fetchable = fetchable.where(F.col("content_type").isNull() | ~F.col("content_type").contains("text/html"))
+        archives = archives.where(F.col("content_type").isNull() | ~F.col("content_type").contains("text/html"))
     due = checks.where(F.col("update_needed")).select("feed", F.col("remote_file").alias("file_name"))
-    fetch_no = next_load_no(spark, archive_table)
-    fetched = fetchable.join(due, ARCHIVE, "left_semi").select(
-        *ARCHIVE,
-        F.lit(fetch_no).cast("bigint").alias("fetch_no"),
-        F.length("body").cast("bigint").alias("size_bytes"),
-        "body",
-    )
-    folder = new_load(spark, archive_table, fetch_no)
-    fetched.write.parquet(folder)
-    stored = spark.read.schema(LISTING).parquet(folder)
+    stored = store_files(archives, due, store, family)
+    # A name without a month is due at every run. If it brought the very bytes held, the old copy serves.
+    repeated = held.where(F.col("sha256").isNotNull()).join(due, ARCHIVE).join(stored, ARCHIVE, "left_anti")
+    fetchable = archives.dropna("all", subset=["path", "body"]).select(*ARCHIVE)
+    stored = stored.unionByName(fetchable.join(repeated, ARCHIVE)).checkpoint()
 
     arrivals = stored.select("feed", F.col("file_name").alias("new_file"), F.col("size_bytes").alias("stored_bytes"))
     old_files, is_updated = held.withColumn("family", F.lit(family)), F.col("new_file").isNotNull()
     kept = old_files.join(arrivals, "feed", "left").where(~(is_updated & is_removable()))
-    kept.select(*stored.columns).unionByName(stored).write.parquet(new_load(spark, listing_table, full=True))
+    folder = new_load(spark, f"{store}/{family}/listing", full=True)
+    kept.select(*stored.columns).unionByName(stored).write.parquet(folder)
+
+    def still_listed(fetched: DataFrame) -> DataFrame:
+        return fetched.join(spark.read.schema(LISTING).parquet(folder), [*ARCHIVE, "fetch_no"], "left_semi")
+
+    compact_loads(spark, f"{store}/{family}/archives", FETCHED_FILES, keep=still_listed)
 
     removable = old_files.where(is_removable()).join(stored, ARCHIVE, "left_anti").groupBy("feed").count()
     outcome = (
@@ -304,7 +370,9 @@ def _refresh_monthly(spark: SparkSession, tables_dir: str, store: str, family: s
     )
     error = F.when(F.col("outcome") == "failed", "the archive could not be fetched")
     folder = new_load(spark, f"{store}/{family}/outcomes")
-    outcomes.withColumns({"error": error, "refreshed_at": utc_now()}).write.parquet(folder)
+    recorded = outcomes.withColumns({"error": error, "refreshed_at": utc_now()})
+    recorded.write.parquet(folder)
+    compact_loads(spark, f"{store}/{family}/outcomes", recorded.schema.toNullable().toDDL())
     return spark.read.schema(outcomes.schema).parquet(folder)
 
 
@@ -322,26 +390,37 @@ def sms_refresh(
 
 def held_files(spark: SparkSession, store: str, families: Sequence[str] = MONTHLY_FAMILIES) -> DataFrame:
     """The files that monthly feeds hold: the stored ones that the current listings name."""
-    archives = [folder for family in families for folder in live_loads(spark, f"{store}/{family}/archives")]
-    listings = [folder for family in families for folder in live_loads(spark, f"{store}/{family}/listing")]
-    listed = spark.read.schema(LISTING).parquet(*listings)
-    return spark.read.schema(FETCHED_FILES).parquet(*archives).join(listed, [*ARCHIVE, "fetch_no"], "left_semi")
+    files = []
+    for family in families:
+        listed = spark.read.schema(LISTING).parquet(*live_loads(spark, f"{store}/{family}/listing"))
+        files.append(_named_payloads(store, f"{family}/archives", FETCHED_FILES, listed.select(*ARCHIVE, "fetch_no")))
+    return reduce(DataFrame.unionByName, files)
 
 
 # Whole runs
 
 
 def run_families(
-    spark: SparkSession, tables_dir: str, store: str, families: Sequence[str], check_date: date, worker: str = "feedops"
+    spark: SparkSession,
+    tables_dir: str,
+    store: str,
+    families: Sequence[str],
+    check_date: date,
+    worker: str = "feedops",
+    clock: Callable[[], datetime] = wall_clock,
 ) -> tuple[str, dict[str, DataFrame]]:
     """Refresh the given families in turn. Returns the id of the run and the outcomes of those that got to their end.
 
-    Each family logs 'updating' and then 'success' or 'no_update' to the mirror's history. One that
-    breaks off as a whole logs 'failed' with the error, and the next one still runs.
+    Each family logs 'updating' and then 'success' or 'no_update' to the mirror's history, at the UTC time that
+    `clock` tells. One that breaks off as a whole logs 'failed' with the error, and the next one still runs.
     """
     if unknown := set(families) - set(FAMILIES):
         raise ValueError(f"unknown families: {sorted(unknown)}")
-    history = spark.read.schema(schemas.UPDATE_HISTORY).parquet(*live_loads(spark, f"{store}/history"))
+    reader = spark.read.schema(schemas.UPDATE_HISTORY)
+    if not live_loads(spark, f"{store}/history"):
+        recorded = reader.parquet(*if_present(spark, f"{tables_dir}/update_history.parquet"))
+        recorded.write.parquet(new_load(spark, f"{store}/history"))
+    history = reader.parquet(*live_loads(spark, f"{store}/history"))
     fresh_seqs = count(history.agg(F.zeroifnull(F.max("seq") + 1)).first()[0])
     run_id = f"r{uuid.uuid4().hex[:12]}"
 
@@ -353,10 +432,11 @@ def run_families(
             F.lit(worker).alias("worker"),
             F.lit(family).alias("update_type"),
             F.lit(status).alias("status"),
-            utc_now().alias("ts"),
+            F.lit(clock().isoformat()).cast("timestamp_ntz").alias("ts"),
             F.lit(json.dumps(details)).alias("details"),
         )
         entry.write.parquet(new_load(spark, f"{store}/history"))
+        compact_loads(spark, f"{store}/history", schemas.UPDATE_HISTORY)
 
     outcomes = {}
     for family in families:
@@ -375,26 +455,62 @@ def run_families(
     return run_id, outcomes
 
 
+def extract_held_files(spark: SparkSession, feeds: DataFrame, store: str) -> None:
+    """Bring `<store>/extracted` in line with the archives held. Only feeds whose archives differ are extracted."""
+    files, feeds = held_files(spark, store), feeds.where(F.col("family").isin(*MONTHLY_FAMILIES))
+    if live_loads(spark, f"{store}/extracted"):
+        done = current_rows(spark, f"{store}/extracted", BLOCKS, ["feed"]).where(F.col("block_no") == 0)
+        on_one_side = (
+            files.where(F.col("file_name").endswith(".zip"))
+            .unionByName(done, allowMissingColumns=True)
+            .groupBy(*ARCHIVE, "sha256")
+            .count()
+            .where(F.col("count") == 1)
+        )
+        folder = shared_folder(spark, "changed-feeds")
+        feeds.join(on_one_side, "feed", "left_semi").write.parquet(folder)
+        feeds = spark.read.schema(schemas.FEEDS).parquet(folder)
+        if feeds.isEmpty():
+            return
+    replace_extracted(files, feeds, f"{store}/extracted")
+
+
 def nightly_refresh(
-    spark: SparkSession, tables_dir: str, store: str | None = None, check_date: date = CHECK_DATE
+    spark: SparkSession,
+    tables_dir: str,
+    store: str | None = None,
+    check_date: date = CHECK_DATE,
+    worker: str = "feedops",
+    clock: Callable[[], datetime] = wall_clock,
 ) -> DataFrame:
     """The whole nightly job: check, store, record versions, prune, extract and log. One row per catalogue feed."""
     store = store or shared_folder(spark, "mirror")
     feeds = spark.read.schema(schemas.FEEDS).parquet(f"{tables_dir}/feeds.parquet")
 
-    _, by_family = run_families(spark, tables_dir, store, FAMILIES, check_date)
-    extractions = replace_extracted(held_files(spark, store), feeds, f"{store}/extracted")
+    _, by_family = run_families(spark, tables_dir, store, FAMILIES, check_date, worker, clock)
+    extract_held_files(spark, feeds, store)
 
-    # The feeds of a family that broke off have no outcome, and count as failed.
-    outcomes = feeds.where(~F.col("family").isin(*by_family)).select(
-        "feed", "family", F.lit(None).cast("string").alias("outcome"), F.lit(None).cast("string").alias("held")
-    )
-    for family, rows in by_family.items():
+    parts = []
+    for family in FAMILIES:
+        if family in by_family:
+            rows = by_family[family]
+        else:
+            # The feeds of a family that broke off count as failed, and hold what the mirror says.
+            if family == "socrata":
+                local = held_versions(spark, store).withColumnRenamed("version_ts", "version_after")
+            else:
+                listed = spark.read.schema(LISTING).parquet(*live_loads(spark, f"{store}/{family}/listing"))
+                eligible = eligible_files(listed.withColumn("side", F.lit("local"))).where(F.col("family") == family)
+                local = eligible.groupBy("feed").agg(F.min_by("file_name", newest_first()).alias("held_file"))
+            rows = feeds.where(F.col("family") == family).withColumn("outcome", F.lit("failed"))
+            rows = rows.join(local, "feed", "left")
         held = iso_text(F.col("version_after"), fraction=False) if family == "socrata" else F.col("held_file")
-        outcomes = outcomes.union(rows.select("feed", F.lit(family), "outcome", held))
+        parts.append(rows.select("feed", F.lit(family).alias("family"), "outcome", held.alias("held")))
+    outcomes = reduce(DataFrame.unionByName, parts)
 
     is_updated = F.col("outcome") == "updated"
     is_unchanged = F.col("outcome").isin("no_update", "no_remote")
+    extractions = current_rows(spark, f"{store}/extracted", BLOCKS, ["feed"]).where(F.col("block_no") == 0)
     unpacked = extractions.select("feed", F.col("file_name").alias("held"), F.col("outcome").alias("extraction"))
     return outcomes.join(unpacked, ["feed", "held"], "left").select(
         "feed",
@@ -412,14 +528,12 @@ def triggered_refresh(
     store: str | None = None,
     families: Sequence[str] = ("socrata",),
     check_date: date = CHECK_DATE,
+    worker: str = "feedops",
+    clock: Callable[[], datetime] = wall_clock,
 ) -> DataFrame:
     """Refresh some families on demand, continuing the workers' log, and answer with one row per family."""
     store = store or shared_folder(spark, "mirror")
-    if not live_loads(spark, f"{store}/history"):
-        paths = if_present(spark, f"{tables_dir}/update_history.parquet")
-        spark.read.schema(schemas.UPDATE_HISTORY).parquet(*paths).write.parquet(new_load(spark, f"{store}/history"))
-
-    run_id, by_family = run_families(spark, tables_dir, store, families, check_date)
+    run_id, by_family = run_families(spark, tables_dir, store, families, check_date, worker, clock)
 
     history = spark.read.schema(schemas.UPDATE_HISTORY).parquet(*live_loads(spark, f"{store}/history"))
     logged = history.groupBy(F.col("update_type").alias("family")).agg(
@@ -437,50 +551,40 @@ def triggered_refresh(
     )
 
 
-def mirror_export(
-    spark: SparkSession,
-    tables_dir: str,
-    store: str | None = None,
-    folder: str | None = None,
-    check_date: date = CHECK_DATE,
+def refresh_and_recheck(
+    spark: SparkSession, tables_dir: str, store: str | None = None, check_date: date = CHECK_DATE
 ) -> DataFrame:
-    """Run the nightly refresh, then publish the mirror as plain files below the new `folder`, and list them.
+    """Check the mirror, refresh it and check it again: per feed, what is current now and what still needs an update."""
+    store = store or shared_folder(spark, "mirror")
 
-    The files are `snapshots/<feed>/<feed>.csv`, `versions/<feed>/<feed>_metadata.json`,
-    `local/<feed>/<archive>` and `extracted/<feed>/<target name>`, byte for byte. Where two archives of
-    a feed give the same target name, the newest one is exported.
-    """
-    store, folder = store or shared_folder(spark, "mirror"), folder or shared_folder(spark, "export")
-    nightly_refresh(spark, tables_dir, store, check_date)
-    commits = spark.read.schema(schemas.FEED_STATE).parquet(*live_loads(spark, f"{store}/socrata/commits"))
+    # A plan reads the loads that exist when it is made, and no refresh changes those.
+    before = refresh_plan(spark, tables_dir, check_date, mirror=store)
+    _, by_family = run_families(spark, tables_dir, store, FAMILIES, check_date)
+    after = refresh_plan(spark, tables_dir, check_date, mirror=store)
 
-    sidecar = F.max_by(F.coalesce("sidecar", F.lit("")), F.struct("committed_at", "commit_id"))
-    versions = commits.groupBy("feed").agg(sidecar.alias("sidecar"))
-    members = (
-        current_rows(spark, f"{store}/extracted", BLOCKS, ["feed"])
-        .where(F.col("outcome") == "extracted")
-        .withColumn("age", F.rank().over(Window.partitionBy("feed", "target_name").orderBy(newest_first())))
-        .where(F.col("age") == 1)
+    updated = spark.read.schema("feed string, outcome string").parquet()
+    for outcomes in by_family.values():
+        updated = updated.union(outcomes.select("feed", "outcome"))
+    return (
+        before.select("feed", F.col("reason").alias("reason_before"))
+        .join(updated, "feed", "left")
+        .join(after, "feed")
+        .select(
+            "feed",
+            "family",
+            "reason_before",
+            F.col("outcome").eqNullSafe("updated").alias("updated"),
+            F.col("reason").alias("reason_after"),
+            F.col("local_version").alias("local_after"),
+        )
     )
-    only_part = F.lit(0)
-    sections = {
-        "snapshots": held_snapshots(spark, store).select("feed", F.concat("feed", F.lit(".csv")), only_part, "body"),
-        "versions": versions.select("feed", F.concat("feed", F.lit("_metadata.json")), only_part, "sidecar"),
-        "local": held_files(spark, store).where(F.col("body").isNotNull()).select(*ARCHIVE, only_part, "body"),
-        "extracted": members.select("feed", "target_name", "first_line_no", "content"),
-    }
-    listings = []
-    for section, parts in sections.items():
-        write_files(parts.toDF("feed", "file_name", "part_no", "content"), f"{folder}/{section}")
-        written = list_files(spark, f"{folder}/{section}")
-        listings.append(written.select(F.lit(section).alias("section"), *ARCHIVE, "size_bytes"))
-    return reduce(DataFrame.unionByName, listings)
 
 
 def compact_mirror(spark: SparkSession, store: str) -> None:
     """Rewrite the payloads still held, the commits and the history as one load each.
 
-    From the next load on, all earlier ones are obsolete, and with them every superseded payload.
+    The tables also merge their loads by themselves, a few at a time. This does it at once, so that from the
+    next load on all earlier ones are obsolete, and with them every superseded payload in a row.
     """
     commits = spark.read.schema(schemas.FEED_STATE).parquet(*live_loads(spark, f"{store}/socrata/commits"))
     history = spark.read.schema(schemas.UPDATE_HISTORY).parquet(*live_loads(spark, f"{store}/history"))
@@ -489,4 +593,4 @@ def compact_mirror(spark: SparkSession, store: str) -> None:
     contents |= {f"{family}/archives": held_files(spark, store, [family]) for family in MONTHLY_FAMILIES}
     for name, rows in contents.items():
         if len(live_loads(spark, f"{store}/{name}")) > 1:
-            rows.write.parquet(new_load(spark, f"{store}/{name}", full=True))
+            rows.drop("path").write.parquet(new_load(spark, f"{store}/{name}", full=True))

@@ -89,3 +89,31 @@ replay AS (
 )
 SELECT feed, round_date, outcome, held_version FROM replay WHERE n > 0
 """
+
+REFRESH_AND_RECHECK = f"""
+WITH {CHECKS},
+judged AS (
+    SELECT *,
+        coalesce(update_needed, false) AND (
+            EXISTS (FROM csv_snapshots s WHERE s.feed = c.feed AND s.version_ts = remote_ts AND body IS NOT NULL)
+            OR EXISTS (
+                FROM archives a WHERE a.feed = c.feed AND a.file_name = remote_file AND body IS NOT NULL
+                    AND NOT (family = 'sms' AND contains(coalesce(content_type, ''), 'text/html'))
+            )
+        ) AS updated,
+        EXISTS (FROM remote_files r WHERE r.feed = c.feed AND r.period IS NOT NULL) AS has_month
+    FROM checks c
+)
+SELECT feed, family, reason AS reason_before, updated,
+    CASE
+        WHEN NOT updated THEN reason
+        WHEN NOT suffix(remote_file, '.zip') THEN 'no_local'
+        WHEN family = 'ftp' AND NOT has_month THEN 'stale'
+        ELSE 'current'
+    END AS reason_after,
+    coalesce(
+        strftime(if(updated, remote_ts, local_ts), '%Y-%m-%dT%H:%M:%S'),
+        CASE WHEN NOT updated THEN local_file WHEN suffix(remote_file, '.zip') THEN remote_file END
+    ) AS local_after
+FROM judged
+"""

@@ -1,13 +1,13 @@
-"""Older logs that workers saved as JSON arrays. They have no run ids and overlap one another."""
+"""Logs as the workers save and load them: JSON arrays, which have no run ids and overlap one another."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedops.defaults import FINAL_STATUSES
 from feedops.functions.json_values import parse_whole_json, typed_value
-from feedops.functions.times import parse_iso, seconds_between
+from feedops.functions.times import iso_text, parse_iso, seconds_between
 from feedops.operators.hot_keys import find_hot_keys, look_back
-from feedops.plans.history import with_details
+from feedops.plans.history import history_paths, with_details
 from feedops.sources import schemas
 from feedops.sources.folders import (
     compact_loads,
@@ -18,6 +18,7 @@ from feedops.sources.folders import (
     new_load,
     shared_folder,
 )
+from feedops.sources.landing import write_files
 
 IMPORTED_HISTORY = (
     "file_path string, entry_no bigint, worker string, update_type string, status string, ts timestamp_ntz,"
@@ -28,6 +29,8 @@ MERGED_HISTORY = f"{schemas.UPDATE_HISTORY}, file_path string"
 # Entries that agree in these columns are the same event, whichever log holds them.
 _IDENTITY = ["worker", "update_type", "status", "ts"]
 
+SAVED_LOG_NAME = "update_history.json"
+
 _CHUNK_ELEMENTS = 2000
 
 
@@ -86,7 +89,7 @@ def history_merge(spark: SparkSession, tables_dir: str, store: str | None = None
     """Complete the stored history from the saved files, and show where each of its entries came from.
 
     The table `store` starts as a copy of the log. Added entries get new seq values and name their file.
-    The merge is made twice, as after a restart, so the result also shows that a repeat adds nothing.
+    Merging the same files again adds nothing.
     """
     ensure_checkpoint_dir(spark)
     store = store or shared_folder(spark, "merged-history")
@@ -95,21 +98,21 @@ def history_merge(spark: SparkSession, tables_dir: str, store: str | None = None
 
     if not live_loads(spark, store):
         log.withColumn("file_path", F.lit(None).cast("string")).write.parquet(new_load(spark, store))
-    saved = (
+    history = spark.read.schema(MERGED_HISTORY).parquet(*live_loads(spark, store))
+    missing = (
         parse_history_files(files)
         .where(F.col("kind") == "entry")
         .groupBy(*_IDENTITY)
         .agg(F.min(F.struct("file_path", "entry_no", "details")).alias("source"))
         .select(*_IDENTITY, "source.details", "source.file_path")
+        .join(history.select(*_IDENTITY).distinct(), _IDENTITY, "left_anti")
         .checkpoint()
     )
-    for _ in range(2):
-        history = spark.read.schema(MERGED_HISTORY).parquet(*live_loads(spark, store))
-        missing = saved.join(history.select(*_IDENTITY).distinct(), _IDENTITY, "left_anti").checkpoint()
-        if not missing.isEmpty():
-            new_seq = history.agg(F.zeroifnull(F.max("seq") + 1)).scalar() + F.monotonically_increasing_id()
-            added = missing.select(new_seq.alias("seq"), F.lit(None).cast("string").alias("run_id"), "*")
-            added.write.parquet(new_load(spark, store))
+    if not missing.isEmpty():
+        new_seq = history.agg(F.zeroifnull(F.max("seq") + 1)).scalar() + F.monotonically_increasing_id()
+        added = missing.select(new_seq.alias("seq"), F.lit(None).cast("string").alias("run_id"), "*")
+        added.write.parquet(new_load(spark, store))
+        compact_loads(spark, store, MERGED_HISTORY)
 
     history = spark.read.schema(MERGED_HISTORY).parquet(*live_loads(spark, store))
     is_logged = F.col("file_path").isNull()
@@ -121,6 +124,62 @@ def history_merge(spark: SparkSession, tables_dir: str, store: str | None = None
     )
 
 
+def history_export(
+    spark: SparkSession, tables_dir: str, folder: str | None = None, mirror: str | None = None
+) -> DataFrame:
+    """Save each worker's entries, by seq, as the JSON array `<folder>/<worker>/update_history.json`, and read it back.
+
+    A complete file takes the place of an earlier one. Each element is a line of its own, so a file is streamed
+    out whatever its length, and many tasks can read it. Worker names are URL-encoded in the folder names.
+    """
+    folder = folder or shared_folder(spark, "saved-logs")
+    history = spark.read.schema(schemas.UPDATE_HISTORY).parquet(*history_paths(spark, tables_dir, mirror))
+
+    time = iso_text(F.col("ts"))
+    timestamp = F.when(time.contains("."), F.rpad(time, 26, "0")).otherwise(time).alias("timestamp")
+    opening = F.rtrim(F.to_json(F.struct(F.col("update_type").alias("type"), "status", timestamp)), F.lit("}"))
+    # Sound details are embedded as they were written. In JSON, a line break can only be white space.
+    details = F.when(F.col("parsed").isNotNull(), F.regexp_replace("details", r"[\r\n]", " ")).otherwise("null")
+    # Spark's readers would skip a folder that begins with `_` or `.`, and no folder has an empty name.
+    subfolder = F.regexp_replace(F.url_encode("worker"), r"\A(?=[_.]|\z)", "@")
+    elements = history.withColumn("parsed", parse_whole_json(F.col("details"), "variant")).select(
+        subfolder.alias("feed"),
+        F.lit(SAVED_LOG_NAME).alias("file_name"),
+        F.col("seq").alias("part_no"),
+        F.concat(opening, F.lit(',"details":'), details, F.lit("}")).alias("content"),
+    )
+    write_files(elements, folder, replace=True, frame=(b"[\n", b",\n", b"\n]\n"))
+
+    # The path of a file comes percent-encoded once more, and a plus sign in it stands for itself.
+    subfolder = F.split_part(F.col("_metadata.file_path"), F.lit("/"), F.lit(-2))
+    worker = F.url_decode(F.ltrim(F.url_decode(F.replace(subfolder, F.lit("+"), F.lit("%2B"))), F.lit("@")))
+    lines = (
+        spark.read.text(if_present(spark, folder), recursiveFileLookup=True, pathGlobFilter=SAVED_LOG_NAME)
+        .where(F.col("value").startswith("{"))
+        .select(worker.alias("worker"), "_metadata.file_block_start", F.rtrim("value", F.lit(",")).alias("element"))
+        .withColumn("line", F.monotonically_increasing_id())
+    )
+    hot = find_hot_keys(history, ["worker"])
+    numbered = look_back(lines, ["worker"], ["file_block_start", "line"], hot, entry_no=("sum", F.lit(1)))
+    element = F.from_json("element", "type string, status string, timestamp string, details variant")
+    fields = F.col("fields")
+    return (
+        numbered.select("worker", "entry_no", F.inline(F.array(element)))
+        .withColumn("fields", F.try_variant_get("details", "$", "map<string, variant>"))
+        .select(
+            "worker",
+            F.zeroifnull("entry_no").alias("entry_no"),
+            F.col("type").alias("update_type"),
+            "status",
+            F.col("timestamp").alias("timestamp_text"),
+            F.array_size(F.map_keys(fields)).alias("detail_fields"),
+            typed_value(fields["updated"], "boolean").alias("updated"),
+            typed_value(fields["message"], "string").alias("message"),
+            typed_value(fields["error"], "string").alias("error"),
+        )
+    )
+
+
 def saved_log_pairing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild refresh attempts without run ids, by pairing each start with the entry that follows it."""
     ensure_checkpoint_dir(spark)

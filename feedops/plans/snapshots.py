@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from feedops.operators.components import connected_components
 from feedops.operators.hot_keys import find_hot_keys, look_back
 from feedops.sources import schemas
+from feedops.sources.csv_files import QUOTED, ROW, row_blocks
 from feedops.sources.folders import compact_loads, current_rows, ensure_checkpoint_dir, new_load, shared_folder
+from feedops.sources.landing import list_files
 
 SNAPSHOT = ["feed", "version_ts"]
 
@@ -35,10 +37,7 @@ QUARANTINE = "feed string, version_ts timestamp_ntz, record_no bigint, reason st
 # Every repeated group in these patterns is possessive, so matching needs no stack however long a field is.
 _BREAKS = r"(?:\r?\n)*+"
 _OPENING = rf"\A\x{{FEFF}}?+{_BREAKS}"
-_QUOTED = r'"(?:[^"]+|"")*+"'
-_FIELD = rf"(?:{_QUOTED})?+[^,]*"
-# Plain text, a quoted stretch at the beginning of a field, any other quote, or a CR that ends no line.
-_ROW = rf'(?=[^\r\n]|\r(?!\n))(?:{_QUOTED})?+(?:[^"\r\n]+|(?<=,){_QUOTED}|"|\r(?!\n))*+'
+_FIELD = rf"(?:{QUOTED})?+[^,]*"
 _HEADER = ",".join(f'(?:{name}|"{name}")' for name in CARRIER_LAYOUT)
 
 # A snapshot is usable if its body matches this: its first row holds exactly the layout's names, quoted or not.
@@ -69,15 +68,38 @@ def carrier_records(usable: DataFrame) -> DataFrame:
     # The one shuffle that deals out the blocks also drops those of repeated snapshots.
     body = F.col("body")
     text = F.when(body.startswith("\N{BYTE ORDER MARK}"), F.substr(body, F.lit(2))).otherwise(body)
-    cut = F.regexp_extract_all(text, F.lit(f"(?:{_ROW}{_BREAKS}){{1,{_ROWS_PER_BLOCK}}}+"), 0)
+    cut = F.regexp_extract_all(text, F.lit(f"(?:{ROW}{_BREAKS}){{1,{_ROWS_PER_BLOCK}}}+"), 0)
     blocks = F.when(F.octet_length(body) < _SPLIT_FROM_BYTES, F.array(text)).otherwise(cut)
-    carried = [name for name in usable.columns if name != "body"]
-    rows = (
-        usable.select(*carried, F.posexplode(blocks).alias("block_no", "block"))
+    return _typed_rows(
+        usable.select("*", F.posexplode(blocks).alias("block_no", "block"))
+        .drop("body")
         .dropDuplicates([*SNAPSHOT, "block_no"])
         .repartition(*SNAPSHOT, "block_no")
-        .select(*carried, "block_no", F.posexplode(F.regexp_extract_all("block", F.lit(_ROW), 0)).alias("place", "row"))
-        .withColumn("record_no", F.col("block_no").cast("bigint") * _ROWS_PER_BLOCK + F.col("place"))
+        .withColumn("first_row_no", F.col("block_no").cast("bigint") * _ROWS_PER_BLOCK)
+        .drop("block_no")
+    )
+
+
+def file_records(files: DataFrame) -> DataFrame:
+    """The same for CSV files of any size, given by `path` and `size_bytes`, with `is_usable` for their header.
+
+    A file that is not usable is not parsed, and has only a record 0.
+    """
+    is_usable = F.col("is_usable")
+    return _typed_rows(
+        row_blocks(files)
+        .withColumn("is_usable", F.col("header").rlike(rf"\A{_HEADER}\z"))
+        .where(is_usable | (F.col("first_row_no") == 0))
+        .withColumn("block", F.when(is_usable, F.col("block")).otherwise("header"))
+        .drop("header")
+    )
+
+
+def _typed_rows(blocks: DataFrame) -> DataFrame:
+    carried = blocks.drop("block", "first_row_no").columns
+    rows = (
+        blocks.select("*", F.posexplode(F.regexp_extract_all("block", F.lit(ROW), 0)).alias("place", "row"))
+        .withColumn("record_no", F.col("first_row_no") + F.col("place"))
         .withColumn("fields", _split_fields(F.col("row")))
     )
 
@@ -143,6 +165,23 @@ def snapshot_load(spark: SparkSession, tables_dir: str, store: str | None = None
     return current_rows(spark, f"{store}/carriers", LOADED_RECORDS, ["feed"]).where(F.col("record_no") > 0)
 
 
+def read_csv_files(spark: SparkSession, root: str) -> DataFrame:
+    """The records of every `<root>/<feed>/*.csv`, of any size, typed and judged as `snapshot_load` does it.
+
+    `reason` is null for a valid record. A file with any other header, or none, has one row: record 0, 'bad_header'.
+    """
+    files = list_files(spark, root).where(F.col("file_name").endswith(".csv")).drop("modified_at")
+
+    is_usable = F.col("is_usable")
+    records = (
+        file_records(files)
+        .where(~is_usable | (F.col("record_no") > 0))
+        .withColumn("reason", F.when(is_usable, F.col("reason")).otherwise("bad_header"))
+        .withColumn("field_count", F.when(is_usable, F.col("field_count")))
+    )
+    return records.select("feed", "file_name", "record_no", *CARRIER_LAYOUT, "reason", "field_count", "bad_value")
+
+
 def snapshot_quarantine(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Validate every version of every feed, write what is rejected to `<store>/quarantine`, and return it."""
     store = store or shared_folder(spark, "snapshot-quarantine")
@@ -160,7 +199,7 @@ def snapshot_header_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     snapshots = spark.read.schema(schemas.CSV_SNAPSHOTS).parquet(f"{tables_dir}/csv_snapshots.parquet")
 
     headers = (
-        snapshots.select(*SNAPSHOT, F.regexp_extract("body", f"{_OPENING}({_ROW})", 1).alias("row"))
+        snapshots.select(*SNAPSHOT, F.regexp_extract("body", f"{_OPENING}({ROW})", 1).alias("row"))
         .where(F.col("row") != "")
         .select(*SNAPSHOT, F.transform(_split_fields(F.col("row")), _unquote).alias("names"))
     )

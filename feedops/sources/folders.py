@@ -1,24 +1,28 @@
-"""The folders that jobs write to. No job overwrites or deletes a file.
+"""The folders that jobs write to. No job overwrites or deletes a file of a table.
 
-A stored table is a folder of numbered loads, `<table>/load_no=<n>/attempt=<k>`, each written by one
+A stored table is a folder of numbered loads, `<table>/.../load_no=<n>/attempt=<k>`, each written by one
 plain Parquet write. A load counts once Spark has put `_SUCCESS` into it, so a job that dies half way
 changes nothing. If a number is written again, as when a stream replays a batch, its last complete
-attempt counts. A *full* load holds the whole table and supersedes all loads before it.
+attempt counts. A load may stand for all loads from some number on; a *full* one does so from the first.
+Loads are filed by millions and thousands, so the newest is found as quickly after a year as after a minute.
 A table has one writer at a time.
 """
 
+import math
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Sequence
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A table that is replaced key by key is rewritten as one load once it has this many.
+# This many loads are merged into one, and so are this many merged ones.
 COMPACT_FROM_LOADS = 16
 
-_FULL = "-full"
+_FROM = "-from"
+_LEVELS = [("millions", 10**6), ("thousands", 1000), ("load_no", 1)]
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -40,13 +44,24 @@ def shared_folder(spark: SparkSession, purpose: str) -> str:
     return f"{ensure_checkpoint_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def arrow_location(spark: SparkSession, root: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and path for a location. One without a scheme lies on the session's default file system."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(root)
-    location = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location with its scheme. One without a scheme lies on the session's default file system."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+
+
+def arrow_path(location: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system and path for a qualified location. The names in it are taken as they are, not as escaped."""
     if location.startswith("file:"):
         return fs.LocalFileSystem(), location.removeprefix("file:")
-    return fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
+    scheme, _, authority, names = location.split("/", 3)
+    filesystem, top = fs.FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}//{authority}")
+    return filesystem, f"{top.rstrip('/')}/{names}"
+
+
+def arrow_location(spark: SparkSession, location: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system and path for any location that the session can resolve."""
+    return arrow_path(qualified(spark, location))
 
 
 def if_present(spark: SparkSession, path: str) -> list[str]:
@@ -60,28 +75,28 @@ def if_present(spark: SparkSession, path: str) -> list[str]:
 
 def next_load_no(spark: SparkSession, table: str) -> int:
     """The number after that of the newest complete load; 0 for a table that has none."""
-    return next((load_no + 1 for load_no, _ in _complete_attempts(spark, table)), 0)
+    newest = _newest_load(spark, table, math.inf)
+    return newest[0] + 1 if newest else 0
 
 
 def new_load(spark: SparkSession, table: str, load_no: int | None = None, full: bool = False) -> str:
     """An unused folder for the load `load_no` of a table, by default for its next load."""
     if load_no is None:
         load_no = next_load_no(spark, table)
-    folder = f"{table}/load_no={load_no:012d}"
+    folder = "/".join([table, *(f"{name}={load_no // loads_each:012d}" for name, loads_each in _LEVELS)])
     earlier = [found.getPath().getName() for found in _glob(spark, f"{folder}/attempt=*")]
-    attempt = max((int(name.removeprefix("attempt=").removesuffix(_FULL)) + 1 for name in earlier), default=0)
-    return f"{folder}/attempt={attempt:06d}{_FULL if full else ''}"
+    attempt = max((int(name.removeprefix("attempt=").partition(_FROM)[0]) + 1 for name in earlier), default=0)
+    return f"{folder}/attempt={attempt:06d}" + (f"{_FROM}0" if full else "")
 
 
-def live_loads(spark: SparkSession, table: str, before: int | None = None) -> list[str]:
+def live_loads(spark: SparkSession, table: str, before: int | None = None, since: int = 0) -> list[str]:
     """The folders that make up a table, oldest first; with `before`, as it was before that load."""
-    folders: dict[int, str] = {}
-    for load_no, folder in _complete_attempts(spark, table):
-        if load_no not in folders and (before is None or load_no < before):
-            folders[load_no] = folder
-            if folder.endswith(_FULL):
-                break
-    return list(folders.values())[::-1]
+    folders, before = [], math.inf if before is None else before
+    while before > since and (newest := _newest_load(spark, table, before)) and newest[0] >= since:
+        load_no, folder = newest
+        folders.append(folder)
+        before = int(folder.rpartition("/")[2].partition(_FROM)[2] or load_no)
+    return folders[::-1]
 
 
 def obsolete_loads(spark: SparkSession, table: str) -> list[str]:
@@ -90,46 +105,69 @@ def obsolete_loads(spark: SparkSession, table: str) -> list[str]:
     What the table was before its newest load is still needed, since a stream may replay that load.
     """
     needed = {*live_loads(spark, table), *live_loads(spark, table, before=next_load_no(spark, table) - 1)}
-    return sorted(folder for _, folder in _complete_attempts(spark, table) if folder not in needed)
+    markers = _glob(spark, f"{table}/millions=*/thousands=*/load_no=*/attempt=*/_SUCCESS")
+    return sorted({"/".join([table, *marker.getPath().toString().split("/")[-5:-1]]) for marker in markers} - needed)
 
 
 def current_rows(
-    spark: SparkSession, table: str, schema: str, key: Sequence[str], before: int | None = None
+    spark: SparkSession, table: str, schema: str, key: Sequence[str], before: int | None = None, since: int = 0
 ) -> DataFrame:
     """Resolve a table whose loads replace one another key by key: each key has the rows of its newest load.
 
     Replacing some keys therefore costs only a write of their new rows. Key columns may be null.
+    Without a key, the loads just add up.
     """
-    loads = live_loads(spark, table, before)
-    reader = spark.read.schema(schema)
-    if len(loads) < 2:
-        return reader.parquet(*loads)
-    reader = reader.option("basePath", table)
+    loads = live_loads(spark, table, before, since)
+    if len(loads) < 2 or not key:
+        return spark.read.schema(schema).parquet(*loads)
+    reader = spark.read.schema(f"{schema}, load_no bigint").option("basePath", table)
     stored = reader.parquet(*loads).alias("stored")
     newest = reader.parquet(*loads[1:]).groupBy(*key).agg(F.max("load_no").alias("load_no")).alias("newest")
     same_key = [F.col(f"stored.{name}").eqNullSafe(F.col(f"newest.{name}")) for name in key]
     is_replaced = [*same_key, F.col("stored.load_no") < F.col("newest.load_no")]
-    return stored.join(newest, is_replaced, "left_anti").drop("load_no", "attempt")
+    return stored.join(newest, is_replaced, "left_anti").drop(*dict(_LEVELS), "attempt")
 
 
 def compact_loads(
-    spark: SparkSession, table: str, schema: str, key: Sequence[str], partition_by: list[str] | None = None
+    spark: SparkSession,
+    table: str,
+    schema: str,
+    key: Sequence[str] = (),
+    partition_by: list[str] | None = None,
+    keep: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> None:
-    """Once a table that is replaced by key has many loads, write its current rows as one, so that reads stay quick."""
-    if len(live_loads(spark, table)) >= COMPACT_FROM_LOADS:
-        folder = new_load(spark, table, next_load_no(spark, table) - 1, full=True)
-        current_rows(spark, table, schema, key).write.parquet(folder, partitionBy=partition_by)
+    """Call this after each load. Every 16th time it merges the last 16 loads, every 256th time the last 256, and so on.
+
+    A table thus has few folders to read, while each row is rewritten only a few times in its life.
+    """
+    loads, span = next_load_no(spark, table), 1
+    while loads and loads % (span * COMPACT_FROM_LOADS) == 0:
+        span *= COMPACT_FROM_LOADS
+    if span > 1 and len(live_loads(spark, table, since=loads - span)) > 1:
+        folder = f"{new_load(spark, table, loads - 1)}{_FROM}{loads - span}"
+        merged = current_rows(spark, table, schema, key, since=loads - span)
+        keep(merged).write.parquet(folder, partitionBy=partition_by)
+
+
+def _newest_load(spark: SparkSession, folder: str, before: float, level: int = 0) -> tuple[int, str] | None:
+    """Number and folder of the last complete attempt of the newest load below `before`."""
+    name, loads_each = _LEVELS[level]
+    found = _glob(spark, f"{folder}/{name}=*")
 
+    def first_load(entry) -> int:
+        return int(entry.getPath().getName().partition("=")[2]) * loads_each
 
-def _complete_attempts(spark: SparkSession, table: str) -> Iterator[tuple[int, str]]:
-    """Load number and folder of every complete attempt, newest first."""
-    for load in reversed(_glob(spark, f"{table}/load_no=*")):
-        name = load.getPath().getName()
-        for marker in reversed(_glob(spark, f"{table}/{name}/attempt=*/_SUCCESS")):
-            yield int(name.removeprefix("load_no=")), f"{table}/{name}/{marker.getPath().getParent().getName()}"
+    for place in reversed(range(bisect_left(found, before, key=first_load))):
+        child = f"{folder}/{found[place].getPath().getName()}"
+        if loads_each > 1:
+            if newest := _newest_load(spark, child, before, level + 1):
+                return newest
+        elif markers := list(_glob(spark, f"{child}/attempt=*/_SUCCESS")):
+            return first_load(found[place]), f"{child}/{markers[-1].getPath().getParent().getName()}"
+    return None
 
 
 def _glob(spark: SparkSession, pattern: str) -> Sequence:
     """What Hadoop's file system finds for the pattern, sorted by path."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(pattern)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []

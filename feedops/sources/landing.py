@@ -6,6 +6,7 @@ A fetcher leaves its files in a landing folder:
     metadata/<feed>/<any>.json         the server's answers to version checks
     versions/<feed>/<any>.json         local version files
     snapshots/<feed>/<version>.csv     CSV snapshots, named by their version in epoch seconds
+    snapshots/<feed>/<feed>.csv        or the snapshot of the version that the feed's version file names
     remote/<feed>/<name>               the files that a monthly feed's server offers
     local/<feed>/<name>                the files already held
     history/<worker>/<any>.json        saved logs
@@ -17,39 +18,53 @@ has no writer. The tasks therefore use Arrow's file systems: local, HDFS, S3, GC
 cost is per file, not per byte, so the number of tasks is stated and Spark merges none of them.
 """
 
+import hashlib
+import io
 import uuid
 from collections.abc import Iterator
+from functools import reduce
 from itertools import batched, groupby
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from feedops.functions.times import from_epoch_micros
+from feedops.functions.json_values import parse_whole_json, typed_value
+from feedops.functions.times import from_epoch_micros, parse_iso
 from feedops.sources import schemas
-from feedops.sources.folders import arrow_location, if_present, shared_folder
+from feedops.sources.folders import arrow_location, arrow_path, qualified, shared_folder
+
+# A stored payload up to this size lies in its row, and a larger one in a file of its own.
+INLINE_BYTES = 1 << 20
 
 # Files that are still being written, or that a lost task left behind, begin like this and are never listed.
 _UNFINISHED = ".feedops-unfinished-"
 
 _BATCH_ROWS = 10_000
+_READ_BYTES = 8 << 20
 _LISTING = pa.schema(
     {"feed": pa.string(), "file_name": pa.string(), "size_bytes": pa.int64(), "modified_at": pa.timestamp("us")}
 )
+_MEASURES = pa.schema({"size_bytes": pa.int64(), "sha256": pa.string(), "body": pa.binary()})
 
 
-def write_files(parts: DataFrame, root: str) -> None:
+def write_files(
+    parts: DataFrame, root: str, replace: bool = False, frame: tuple[bytes, bytes, bytes] = (b"", b"", b"")
+) -> None:
     """Write rows of `(feed, file_name, part_no, content)` as files in the new folder `root`.
 
-    A file is its parts in order. It gets its name only once it is complete, so a task that is lost
-    or run twice leaves no half-written file under a real name.
+    A file is its parts in order, with the bytes of `frame` before, between and after them. A part without
+    content is copied from its `path`. A file gets its name only once it is complete, so a task that is lost
+    or run twice leaves no half-written file under a real name. With `replace` the folder need not be new,
+    and a file takes the place of an earlier one of its name.
     """
     spark = parts.sparkSession
     filesystem, path = arrow_location(spark, root)
-    if filesystem.get_file_info(path).type != fs.FileType.NotFound:
+    if not replace and filesystem.get_file_info(path).type != fs.FileType.NotFound:
         raise FileExistsError(root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,14 +75,18 @@ def write_files(parts: DataFrame, root: str) -> None:
                     raise ValueError(f"not the name of a single file or folder: {name!r}")
             unfinished = f"{path}/{feed}/{_UNFINISHED}{uuid.uuid4().hex}"
             filesystem.create_dir(f"{path}/{feed}")
-            with filesystem.open_output_stream(unfinished, compression=None) as stream:
-                for piece in pieces:
-                    stream.write(piece["content"])
+            with filesystem.open_output_stream(unfinished, compression=None, buffer_size=1 << 16) as stream:
+                for place, piece in enumerate(pieces):
+                    stream.write(frame[1] if place else frame[0])
+                    with open_payload(piece["content"], piece.get("path")) as source:
+                        while chunk := source.read(_READ_BYTES):
+                            stream.write(chunk)
+                stream.write(frame[2])
             filesystem.move(unfinished, f"{path}/{feed}/{file_name}")
         yield from ()
 
     ordered = (
-        parts.select("feed", "file_name", "part_no", F.col("content").cast("binary"))
+        parts.withColumn("content", F.col("content").cast("binary"))
         .repartition(spark.sparkContext.defaultParallelism, "feed", "file_name")
         .sortWithinPartitions("feed", "file_name", "part_no")
     )
@@ -75,29 +94,32 @@ def write_files(parts: DataFrame, root: str) -> None:
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """`(feed, file_name, size_bytes, modified_at)` of every file. No content is read; a missing root gives no rows.
+    """`feed`, `file_name`, `size_bytes`, `modified_at` and `path` of every file. A missing root gives no rows.
 
+    No content is read. A file in a deeper folder has that in its name, and one in the root itself has no feed.
     One task reads the names of the feed folders, and all tasks share the listing of those folders.
     """
     filesystem, path = arrow_location(spark, root)
     schema = from_arrow_schema(_LISTING, prefer_timestamp_ntz=True)
+    location = F.concat_ws("/", F.lit(qualified(spark, root)), "feed", "file_name")
     if filesystem.get_file_info(path).type == fs.FileType.NotFound:
-        return spark.createDataFrame(_LISTING.empty_table(), schema)
+        return spark.createDataFrame(_LISTING.empty_table(), schema).withColumn("path", location)
 
     def list_feeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _ in batches:
             entries = filesystem.get_file_info(fs.FileSelector(path))
             names = [entry.base_name for entry in entries if entry.type == fs.FileType.Directory]
-            yield pa.record_batch({"feed": pa.array(names, pa.string())})
+            yield pa.record_batch({"feed": pa.array([None, *names], pa.string())})
+
+    def files_of(feed: str | None) -> Iterator[tuple]:
+        folder = path if feed is None else f"{path}/{feed}"
+        for entry in filesystem.get_file_info(fs.FileSelector(folder, allow_not_found=True, recursive=bool(feed))):
+            if entry.is_file and not entry.base_name.startswith(_UNFINISHED):
+                yield feed, entry.path.removeprefix(f"{folder}/"), entry.size, entry.mtime
 
     def list_feed_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files = (
-            dict(zip(_LISTING.names, (feed, entry.base_name, entry.size, entry.mtime), strict=True))
-            for batch in batches
-            for feed in batch["feed"].to_pylist()
-            for entry in filesystem.get_file_info(fs.FileSelector(f"{path}/{feed}", allow_not_found=True))
-            if entry.is_file and not entry.base_name.startswith(_UNFINISHED)
-        )
+        feeds = (feed for batch in batches for feed in batch["feed"].to_pylist())
+        files = (dict(zip(_LISTING.names, file, strict=True)) for feed in feeds for file in files_of(feed))
         for some in batched(files, _BATCH_ROWS):
             yield pa.RecordBatch.from_pylist(some, _LISTING)
 
@@ -110,86 +132,155 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     # Written down, because the optimizer would take a listing that grew out of one row to be small enough to broadcast.
     folder = shared_folder(spark, "listing")
     listing.write.parquet(folder)
-    return spark.read.schema(schema).parquet(folder)
+    return spark.read.schema(schema).parquet(folder).withColumn("path", location)
 
 
-def read_files(listing: DataFrame, root: str) -> DataFrame:
-    """Add the `body` of each listed file; null if it has gone meanwhile. Filter the listing first to read less."""
-    spark = listing.sparkSession
-    filesystem, path = arrow_location(spark, root)
+def open_payload(body: bytes | None, path: str | None) -> BinaryIO:
+    """Inside a task: a payload as a seekable stream, whether it lies in its row or in a file."""
+    if body is not None or path is None:
+        return io.BytesIO(body or b"")
+    filesystem, path = arrow_path(path)
+    return io.BufferedReader(filesystem.open_input_file(path))
+
+
+def read_files(files: DataFrame, max_bytes: int = -1) -> DataFrame:
+    """Add as `body` the bytes at each `path`, or the first `max_bytes`; null if the file has gone meanwhile."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for place, file in enumerate(batch.select(["feed", "file_name"]).to_pylist()):
+            for place, path in enumerate(batch["path"].to_pylist()):
                 try:
-                    with filesystem.open_input_file(f"{path}/{file['feed']}/{file['file_name']}") as stream:
-                        body = stream.read()
+                    with open_payload(None, path) as stream:
+                        body = stream.read(max_bytes)
                 except FileNotFoundError:
                     body = None
                 yield batch.slice(place, 1).append_column("body", pa.array([body], pa.binary()))
 
-    schema = listing.withColumn("body", F.lit(None).cast("binary")).schema
-    return listing.repartition(spark.sparkContext.defaultParallelism, "feed", "file_name").mapInArrow(read, schema)
+    schema = files.withColumn("body", F.lit(None).cast("binary")).schema
+    return files.repartition(files.sparkSession.sparkContext.defaultParallelism, "path").mapInArrow(read, schema)
 
 
-def list_archives(spark: SparkSession, root: str) -> DataFrame:
-    """Feed, name, size and modification time of every `<root>/<feed>/*.zip`, empty ones too, without reading any."""
-    return list_files(spark, root).where(F.col("file_name").endswith(".zip"))
+def take_in_files(files: DataFrame, vault: str | None = None) -> DataFrame:
+    """Stream the file at each `path` once, and add its `size_bytes`, its `sha256` and, if it is small, its `body`.
+
+    A larger file is copied to `<vault>/<sha256>`, if a vault is given. The copy gets that name only when it is
+    complete, and equal files share one. A file that has gone meanwhile gives no row.
+    """
+    spark, inline_bytes = files.sparkSession, INLINE_BYTES
+    filesystem, folder = arrow_location(spark, vault) if vault else (None, None)
+
+    def measure(source: BinaryIO) -> tuple[int, str, bytes | None]:
+        head = source.read(inline_bytes + 1)
+        digest = hashlib.sha256(head)
+        if len(head) <= inline_bytes:
+            return len(head), digest.hexdigest(), head
+        if vault is None:
+            sha256 = hashlib.file_digest(source, lambda: digest).hexdigest()
+            return source.tell(), sha256, None
+        unfinished = f"{folder}/{_UNFINISHED}{uuid.uuid4().hex}"
+        filesystem.create_dir(folder)
+        with filesystem.open_output_stream(unfinished, compression=None) as copy:
+            copy.write(head)
+            while chunk := source.read(_READ_BYTES):
+                digest.update(chunk)
+                copy.write(chunk)
+        if filesystem.get_file_info(f"{folder}/{digest.hexdigest()}").is_file:
+            filesystem.delete_file(unfinished)
+        else:
+            filesystem.move(unfinished, f"{folder}/{digest.hexdigest()}")
+        return source.tell(), digest.hexdigest(), None
+
+    def take_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for place, path in enumerate(batch["path"].to_pylist()):
+                try:
+                    source = open_payload(None, path)
+                except FileNotFoundError:
+                    continue
+                with source:
+                    measures = [pa.array([value], field.type) for value, field in zip(measure(source), _MEASURES)]
+                yield pa.record_batch(batch.slice(place, 1).columns + measures, batch.schema.names + _MEASURES.names)
 
+    files = files.drop(*_MEASURES.names).repartition(spark.sparkContext.defaultParallelism, "path")
+    return files.mapInArrow(take_in, StructType([*files.schema, *from_arrow_schema(_MEASURES)]))
 
-def read_csv_files(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """The records of every `<root>/<feed>/*.csv` by a declared schema, for files too large to be one row's body.
 
-    Each file is streamed. A record that does not fit keeps what could be read, and its text as `bad_record`.
-    """
-    records = (
-        spark.read.schema(f"{schema}, bad_record string")
-        .options(header=True, multiLine=True, escape='"', columnNameOfCorruptRecord="bad_record")
-        .csv(if_present(spark, root), recursiveFileLookup=True, pathGlobFilter="*.csv")
-    )
-    # The path comes percent-encoded, and a plus sign in it stands for itself.
-    folder = F.split_part(F.col("_metadata.file_path"), F.lit("/"), F.lit(-2))
-    return records.select(F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B"))).alias("feed"), "*")
+def list_archives(spark: SparkSession, root: str) -> DataFrame:
+    """Feed, name, size and modification time of every `<root>/<feed>/*.zip`, empty ones too, without reading any."""
+    return list_files(spark, root).where(F.col("file_name").endswith(".zip")).drop("path")
 
 
-def ingest_landing(spark: SparkSession, root: str, tables_dir: str) -> None:
-    """Write all input tables to the new folder `tables_dir`. Those that a landing folder does not hold are empty."""
+def ingest_landing(spark: SparkSession, root: str, tables_dir: str, max_body_bytes: int = 1 << 30) -> DataFrame:
+    """Write all input tables to the new folder `tables_dir`, and account for every landed file.
 
-    def texts(folder: str, name_pattern: str) -> DataFrame:
-        listing = list_files(spark, f"{root}/{folder}").where(F.col("file_name").rlike(name_pattern))
-        files = read_files(listing, f"{root}/{folder}")
+    Payloads are kept byte for byte. One above `max_body_bytes` is 'linked': its row has no body and points to
+    the file, from where a refresh streams it. Other files are 'ingested', or rejected as 'misplaced',
+    'unknown_name', 'no_version' or 'repeated_version'. The account is also written, as `landed_files.parquet`.
+    Tables that a landing folder does not hold are empty.
+    """
+    name, modified_at, status = F.col("file_name"), F.col("modified_at"), F.col("status")
+    misplaced = F.when(F.col("feed").isNull() | name.contains("/"), "misplaced")
+    taken = F.when(F.col("size_bytes") > max_body_bytes, "linked").otherwise("ingested")
+    listed = {}
+
+    def texts(section: str) -> DataFrame:
+        judged = misplaced.when(~name.endswith(".json"), "unknown_name").otherwise("ingested")
+        listed[section] = list_files(spark, f"{root}/{section}").withColumn("status", judged)
+        # Ids ascend with the names, so files with the same time have the same winner at every ingest.
+        in_order = listed[section].where(status == "ingested").orderBy("feed", "file_name")
+        files = read_files(in_order.withColumn("id", F.monotonically_increasing_id()))
         return files.withColumn("body", F.make_valid_utf8(F.col("body").cast("string")))
 
-    modified_at = F.col("modified_at")
+    def payloads(files: DataFrame) -> DataFrame:
+        whole = read_files(files.where(status == "ingested")).withColumn("signature", F.substring("body", 1, 2))
+        linked = read_files(files.where(status == "linked"), max_bytes=2).withColumnRenamed("body", "signature")
+        return linked.unionByName(whole.drop("path"), allowMissingColumns=True).withColumn("fetched_at", modified_at)
+
     feeds = spark.read.csv(f"{root}/feeds.csv", schemas.FEEDS, header=True, escape='"', mode="FAILFAST")
-    polls = texts("metadata", r"\.json\z").withColumns(
-        {"poll_id": F.monotonically_increasing_id(), "polled_at": modified_at, "http_status": F.lit(200)}
-    )
-    commits = texts("versions", r"\.json\z").withColumns(
-        {"commit_id": F.monotonically_increasing_id(), "committed_at": modified_at, "sidecar": F.col("body")}
-    )
-    version_s = F.substring_index("file_name", ".", 1).cast("bigint")
-    snapshots = texts("snapshots", r"\A[1-9][0-9]{0,11}\.csv\z").withColumns(
-        {"version_ts": from_epoch_micros(version_s * 1_000_000), "fetched_at": modified_at}
+    polls = texts("metadata").withColumns({"poll_id": F.col("id"), "polled_at": modified_at, "http_status": F.lit(200)})
+    commits = texts("versions").withColumns({"commit_id": F.col("id"), "committed_at": modified_at})
+    commits = commits.withColumnRenamed("body", "sidecar")
+    history_files = texts("history").withColumns({"file_path": F.concat_ws("/", "feed", name), "worker": F.col("feed")})
+
+    held_versions = (
+        commits.groupBy("feed")
+        .agg(F.max_by("sidecar", F.struct("committed_at", "commit_id")).alias("sidecar"))
+        .withColumn("document", parse_whole_json(F.col("sidecar"), f"struct<{schemas.VERSION_FIELD} variant>"))
+        .select("feed", parse_iso(typed_value(F.col("document")[schemas.VERSION_FIELD], "string")).alias("held"))
     )
-    history_files = texts("history", r"\.json\z").withColumns(
-        {"file_path": F.concat_ws("/", "feed", "file_name"), "worker": F.col("feed")}
+    seconds = F.regexp_extract(name, r"\A(-?[0-9]{1,12}(\.[0-9]{1,6})?)\.csv\z", 1).try_cast("decimal(18,6)")
+    named_version = from_epoch_micros((seconds * 1_000_000).cast("bigint"))
+    has_feeds_name = name == F.concat("feed", F.lit(".csv"))
+    place = F.row_number().over(Window.partitionBy("feed", "version_ts").orderBy(has_feeds_name, name))
+    faults = misplaced.when(~name.endswith(".csv"), "unknown_name").when(F.col("version_ts").isNull(), "no_version")
+    listed["snapshots"] = (
+        list_files(spark, f"{root}/snapshots")
+        .join(held_versions, "feed", "left")
+        .withColumn("version_ts", F.when(has_feeds_name, F.col("held")).otherwise(named_version))
+        .withColumn("status", faults.when(place > 1, "repeated_version").otherwise(taken))
     )
 
-    remote = list_files(spark, f"{root}/remote").withColumn("side", F.lit("remote"))
-    local = list_files(spark, f"{root}/local").withColumn("side", F.lit("local"))
-    offered = read_files(remote, f"{root}/remote").withColumn("http_status", F.lit(200))
-    withdrawn = read_files(local.join(remote, ["feed", "file_name"], "left_anti"), f"{root}/local")
+    for side in ("remote", "local"):
+        judged = {"side": F.lit(side), "status": misplaced.otherwise(taken)}
+        listed[side] = list_files(spark, f"{root}/{side}").withColumns(judged)
+    withdrawn = listed["local"].join(listed["remote"], ["feed", "file_name"], "left_anti")
+    archives = listed["remote"].withColumn("http_status", F.lit(200)).unionByName(withdrawn, allowMissingColumns=True)
 
     landed = {
         "feeds": feeds,
         "feed_metadata": polls,
         "feed_state": commits,
-        "csv_snapshots": snapshots,
-        "file_manifest": remote.unionByName(local),
-        "archives": offered.unionByName(withdrawn, allowMissingColumns=True).withColumn("fetched_at", modified_at),
+        "csv_snapshots": payloads(listed["snapshots"]),
+        "file_manifest": listed["remote"].unionByName(listed["local"]).where(status != "misplaced"),
+        "archives": payloads(archives),
         "history_files": history_files,
     }
-    for name, schema in schemas.BY_TABLE.items():
-        rows = landed.get(name, spark.range(0))
-        rows.to(StructType.fromDDL(schema)).write.parquet(f"{tables_dir}/{name}.parquet")
+    layouts = schemas.BY_TABLE | {"csv_snapshots": schemas.LINKED_SNAPSHOTS, "archives": schemas.LINKED_ARCHIVES}
+    for table, schema in layouts.items():
+        rows = landed.get(table, spark.range(0))
+        rows.to(StructType.fromDDL(schema)).write.parquet(f"{tables_dir}/{table}.parquet")
+
+    columns = ["feed", "file_name", "size_bytes", "status"]
+    sections = [files.select(F.lit(section).alias("section"), *columns) for section, files in listed.items()]
+    reduce(DataFrame.unionByName, sections).write.parquet(f"{tables_dir}/landed_files.parquet")
+    return spark.read.schema(sections[0].schema).parquet(f"{tables_dir}/landed_files.parquet")

@@ -9,6 +9,9 @@ FEED_METADATA = "poll_id bigint, feed string, polled_at timestamp_ntz, http_stat
 # Each write (commit) of a feed's local version file.
 FEED_STATE = "commit_id bigint, feed string, committed_at timestamp_ntz, sidecar string"
 
+# The JSON field that holds the version: epoch seconds in a server's answer, an ISO time in a version file.
+VERSION_FIELD = "rowsUpdatedAt"
+
 # The CSV served for a version of a feed; the body is null if the transfer failed. Rows may repeat.
 CSV_SNAPSHOTS = "feed string, version_ts timestamp_ntz, fetched_at timestamp_ntz, body string"
 
@@ -18,6 +21,11 @@ FILE_MANIFEST = "feed string, side string, file_name string, size_bytes bigint,
 # What the server returned for a file name.
 ARCHIVES = "feed string, file_name string, fetched_at timestamp_ntz, http_status int, content_type string, body binary"
 
+# Both may have further columns. A payload of any size can lie in the file at `path` instead of in `body`.
+# An archive's first two bytes, its `signature`, save a check from reading the payload.
+LINKED_SNAPSHOTS = "feed string, version_ts timestamp_ntz, fetched_at timestamp_ntz, body binary, path string"
+LINKED_ARCHIVES = f"{ARCHIVES}, path string, signature binary"
+
 # The workers' log; seq is the order of appending and details is free-form JSON.
 UPDATE_HISTORY = (
     "seq bigint, run_id string, worker string, update_type string, status string, ts timestamp_ntz, details string"

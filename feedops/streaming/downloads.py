@@ -7,24 +7,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedops.defaults import BATCH_BYTES, EVERY_SECOND, SAMPLE_INTERVAL_S
-from feedops.functions.times import floor_time, utc_now
+from feedops.functions.times import epoch_micros, floor_time, from_epoch_micros, utc_now
 from feedops.operators.hot_keys import find_hot_keys
 from feedops.operators.throttle import throttle
 from feedops.plans.downloads import (
     BYTES_PER_MB,
     DOWNLOAD,
     EVENT_ORDER,
+    SLOTS,
     block_totals,
     download_totals,
-    last_samples,
     per_chunk_slot,
-    running_downloads,
     running_totals,
     with_rates,
     with_slots,
 )
 from feedops.sources import schemas
-from feedops.sources.folders import compact_loads, current_rows, live_loads, new_load
+from feedops.sources.folders import compact_loads, current_rows, ensure_checkpoint_dir, live_loads, new_load
 
 LIVE = (
     "feed string, run_id string, worker string, ts timestamp_ntz, mb double, mb_per_s double,"
@@ -32,54 +31,125 @@ LIVE = (
 )
 SAMPLES = "feed string, run_id string, seq bigint, ts timestamp_ntz, mb double, mb_per_s double"
 MINUTES = "family string, minute_start timestamp_ntz, chunks bigint, total_bytes bigint, mb_per_s double"
+MINUTE_KEY = ["family", "minute_start"]
 STATUS = (
     "worker string, tick_type string, feeds array<string>, total_mb double,"
     " seq bigint, update_type string, status string, ticked_at timestamp_ntz"
 )
 
 _SPANS = "feed string, run_id string, started_at timestamp_ntz, finished boolean"
+# What a download takes from one batch to the next.
 _CARRIED = (
-    "feed string, run_id string, first_at timestamp_ntz, reported_at timestamp_ntz, bytes_before bigint,"
-    " last_event struct<ts timestamp_ntz, seq bigint>"
+    "feed string, run_id string, first_worker string, first_at timestamp_ntz, finished boolean, bytes_before bigint,"
+    " last_event struct<ts timestamp_ntz, seq bigint>, last_sample struct<ts timestamp_ntz, mb double, mb_per_s double>"
 )
+_COUNTED = "feed string, run_id string, minute bigint, block bigint, slots int, chunks int, bytes bigint"
 _LATEST_ENTRIES = "worker string, seq bigint, update_type string, status string, ts timestamp_ntz"
 
-_SWEEP_FROM_LOADS = 16
+
+def _next_samples(events: DataFrame, hot: DataFrame | None, interval_s: float) -> DataFrame:
+    """The samples among events that have been joined with what their downloads carry."""
+    if hot is not None:
+        # Spark splits a hot key of a join only if the next step does not build on the join's partitioning.
+        events = events.hint("rebalance")
+    chunks = (
+        running_totals(events, hot)
+        .where(F.col("kind") == "chunk")
+        .select(
+            *DOWNLOAD,
+            *EVENT_ORDER,
+            F.coalesce("first_at", "started_at").alias("started_at"),
+            (F.zeroifnull("bytes_before") + F.col("total_bytes")).alias("total_bytes"),
+            F.coalesce("last_sample.ts", "first_at", "started_at").alias("quiet_since"),
+        )
+    )
+    samples = with_rates(throttle(chunks, DOWNLOAD, EVENT_ORDER, hot, "quiet_since", interval_s))
+    return samples.select(*DOWNLOAD, "seq", "ts", "mb", "mb_per_s")
+
+
+def _carry_on(events: DataFrame, carried: DataFrame, samples: DataFrame) -> DataFrame:
+    """What the downloads of these events carry once the events and their samples are taken in."""
+    sampled = samples.groupBy(*DOWNLOAD).agg(F.max(F.struct("ts", "mb", "mb_per_s")).alias("new_sample"))
+    return (
+        download_totals(events)
+        .join(carried.drop("finished"), DOWNLOAD, "left")
+        .join(sampled, DOWNLOAD, "left")
+        .select(
+            *DOWNLOAD,
+            F.coalesce("first_worker", "worker").alias("first_worker"),
+            F.coalesce("first_at", "started_at").alias("first_at"),
+            (F.zeroifnull("bytes_before") + F.col("total_bytes")).alias("bytes_before"),
+            F.struct(F.col("last_event_at").alias("ts"), F.col("last_seq").alias("seq")).alias("last_event"),
+            F.coalesce("new_sample", "last_sample").alias("last_sample"),
+        )
+    )
 
 
 def _update_live(spark: SparkSession, events: DataFrame, store: str, batch_id: int, interval_s: float) -> None:
-    """Bring `<store>/live` up to date with a batch of events. Only the feeds that it touches are recomputed.
+    """Bring `<store>/live` up to date with a batch of events.
 
-    A late event can move a download's start, and with it all its samples and the question of which
-    download is the latest. So `spans` keeps the start and the finish of every download, and `pending`
-    the events of unfinished ones. They are tables, because one state row could not hold a hot feed.
-    Each batch appends to both; now and then one merges the spans and sweeps out finished downloads.
+    `downloads` carries each feed's latest download, and events that come in order just go on from there.
+    An event out of order can move that download's start, and with it all its samples and the question of which
+    download is the latest. Only then is its feed replayed, from `spans`, the start and finish of every
+    download, and `pending`, the events of unfinished ones.
     """
-    span_loads = live_loads(spark, f"{store}/spans", before=batch_id)
-    sweep = len(span_loads) >= _SWEEP_FROM_LOADS
-    spans = events.select(*DOWNLOAD, F.col("ts").alias("started_at"), (F.col("kind") == "finish").alias("finished"))
-    if sweep:
-        pending_loads = live_loads(spark, f"{store}/pending", before=batch_id)
-        spans = spans.unionByName(spark.read.schema(_SPANS).parquet(*span_loads))
-        events = events.unionByName(spark.read.schema(schemas.PROGRESS).parquet(*pending_loads))
-
-    widest = [F.min("started_at").alias("started_at"), F.bool_or("finished").alias("finished")]
-    folder = new_load(spark, f"{store}/spans", batch_id, full=sweep)
-    spans.groupBy(*DOWNLOAD).agg(*widest).write.parquet(folder)
-    arrived = spark.read.schema(_SPANS).parquet(folder)
-    unfinished = events.join(arrived.where(~F.col("finished")), DOWNLOAD, "left_semi")
-    unfinished.write.parquet(new_load(spark, f"{store}/pending", batch_id, full=sweep))
-
-    all_spans = spark.read.schema(_SPANS).parquet(*live_loads(spark, f"{store}/spans"))
-    pending = spark.read.schema(schemas.PROGRESS).parquet(*live_loads(spark, f"{store}/pending"))
-    live = spark.read.schema(LIVE).parquet(*live_loads(spark, f"{store}/live", before=batch_id))
-    touched = arrived.select("feed").distinct()
-    running = running_downloads(all_spans.groupBy(*DOWNLOAD).agg(*widest)).join(touched, "feed", "left_semi")
-    recomputed = last_samples(pending, running, interval_s).withColumns(
-        {"progress_text": F.format_string("%.1fMB", "mb"), "speed_text": F.format_string("%.1fMB/s", "mb_per_s")}
+
+    def widest(spans: DataFrame) -> DataFrame:
+        return spans.groupBy(*DOWNLOAD).agg(F.min("started_at"), F.bool_or("finished")).toDF(*earlier_spans.columns)
+
+    def unfinished(pending: DataFrame) -> DataFrame:
+        return pending.join(earlier_spans.where(F.col("finished")), DOWNLOAD, "left_anti")
+
+    carried = current_rows(spark, f"{store}/downloads", _CARRIED, ["feed"], before=batch_id)
+    earlier_spans = spark.read.schema(_SPANS).parquet(*live_loads(spark, f"{store}/spans", before=batch_id))
+    is_late = F.coalesce(F.col("first") <= F.col("last_event"), F.col("first.ts") < F.col("first_at"))
+    folder = new_load(spark, f"{store}/spans", batch_id)
+    (
+        events.groupBy(*DOWNLOAD)
+        .agg(F.min(F.struct(*EVENT_ORDER)).alias("first"), F.bool_or(F.col("kind") == "finish").alias("finished"))
+        .join(carried.drop("finished"), DOWNLOAD, "left")
+        .select(*DOWNLOAD, F.col("first.ts").alias("started_at"), "finished", is_late.alias("is_late"))
+        .write.parquet(folder)
+    )
+    arrived = spark.read.schema(f"{_SPANS}, is_late boolean").parquet(folder)
+    going_on = events.join(arrived.where(~F.col("finished")), DOWNLOAD, "left_semi")
+    folder = new_load(spark, f"{store}/pending", batch_id)
+    going_on.write.parquet(folder)
+    events = spark.read.schema(schemas.PROGRESS).parquet(folder)
+
+    # A download that is not its feed's latest may be new, or an old one of which an event came late.
+    other_run = F.when(F.col("is_late").isNull(), F.col("run_id"))
+    first_run, last_run, must_replay = arrived.agg(F.min(other_run), F.max(other_run), F.bool_or("is_late")).first()
+    known = earlier_spans.where(F.col("run_id").between(first_run, last_run)).join(arrived, DOWNLOAD, "left_semi")
+    carried = carried.join(arrived, "feed", "left_semi")
+    if must_replay:
+        replayed = arrived.where(F.col("is_late"))
+        pending = spark.read.schema(schemas.PROGRESS).parquet(*live_loads(spark, f"{store}/pending", before=batch_id))
+        events = events.unionByName(pending.join(replayed, "feed", "left_semi"))
+        known = known.unionByName(earlier_spans.join(replayed, "feed", "left_semi"))
+        carried = carried.join(replayed, "feed", "left_anti")
+
+    spans = known.union(arrived.drop("is_late")).union(carried.select(*DOWNLOAD, "first_at", "finished"))
+    newest = widest(spans).groupBy("feed").agg(F.max(F.struct("started_at", "run_id", "finished")).alias("newest"))
+    newest = newest.select("feed", "newest.*").withColumnRenamed("started_at", "first_at").checkpoint()
+    running = events.join(newest.where(~F.col("finished")), DOWNLOAD, "left_semi")
+    samples = _next_samples(running.join(carried, DOWNLOAD, "left"), find_hot_keys(events, DOWNLOAD), interval_s)
+    folder, ended = new_load(spark, f"{store}/downloads", batch_id), newest.where(F.col("finished"))
+    _carry_on(running, carried, samples).unionByName(ended, allowMissingColumns=True).write.parquet(folder)
+
+    touched = spark.read.schema(_CARRIED).parquet(folder)
+    active = (
+        touched.where(F.col("last_sample").isNotNull())
+        .select(*DOWNLOAD, F.col("first_worker").alias("worker"), "last_sample.*")
+        .withColumn("progress_text", F.format_string("%.1fMB", "mb"))
+        .withColumn("speed_text", F.format_string("%.1fMB/s", "mb_per_s"))
     )
-    live = live.join(touched, "feed", "left_anti").unionByName(recomputed)
+    live = spark.read.schema(LIVE).parquet(*live_loads(spark, f"{store}/live", before=batch_id))
+    live = live.join(touched, "feed", "left_anti").unionByName(active)
     live.write.parquet(new_load(spark, f"{store}/live", batch_id, full=True))
+    compact_loads(spark, f"{store}/spans", _SPANS, keep=widest)
+    compact_loads(spark, f"{store}/pending", schemas.PROGRESS, keep=unfinished)
+    compact_loads(spark, f"{store}/downloads", _CARRIED, ["feed"])
 
 
 def follow_active_downloads(
@@ -89,6 +159,7 @@ def follow_active_downloads(
 
     Events may come in any order and any number of times.
     """
+    ensure_checkpoint_dir(spark)
     events = (
         spark.readStream.schema(schemas.PROGRESS)
         .option("maxBytesPerTrigger", BATCH_BYTES)
@@ -117,42 +188,13 @@ def follow_progress_samples(
     def report(batch: DataFrame, batch_id: int) -> None:
         carried = current_rows(spark, f"{store}/carried", _CARRIED, DOWNLOAD, before=batch_id)
         is_fresh = F.col("last_event").isNull() | (F.struct(*EVENT_ORDER) > F.col("last_event"))
-        fresh = batch.join(carried, DOWNLOAD, "left").where(is_fresh).drop("last_event")
-        hot = find_hot_keys(batch, DOWNLOAD)
-        if hot is not None:
-            # Spark splits a hot key of a join only if the next step does not build on the join's partitioning.
-            fresh = fresh.hint("rebalance")
-        whole_download = {
-            "started_at": F.coalesce("first_at", "started_at"),
-            "total_bytes": F.zeroifnull("bytes_before") + F.col("total_bytes"),
-        }
-
-        chunks = (
-            running_totals(fresh.drop("worker"), hot)
-            .where(F.col("kind") == "chunk")
-            .withColumns(whole_download)
-            .withColumn("quiet_since", F.coalesce("reported_at", "started_at"))
-            .select(*DOWNLOAD, *EVENT_ORDER, "started_at", "total_bytes", "quiet_since")
-        )
-        samples = with_rates(throttle(chunks, DOWNLOAD, EVENT_ORDER, hot, "quiet_since", interval_s))
+        fresh = batch.join(carried, DOWNLOAD, "left").where(is_fresh)
+
         folder = new_load(spark, f"{store}/samples", batch_id)
-        samples.select(*DOWNLOAD, "seq", "ts", "mb", "mb_per_s").write.parquet(folder)
-
-        reported = spark.read.schema(SAMPLES).parquet(folder).groupBy(*DOWNLOAD).agg(F.max("ts").alias("reported_now"))
-        advanced = (
-            download_totals(fresh)
-            .join(carried, DOWNLOAD, "left")
-            .join(reported, DOWNLOAD, "left")
-            .withColumns(whole_download)
-            .select(
-                *DOWNLOAD,
-                F.col("started_at").alias("first_at"),
-                F.coalesce("reported_now", "reported_at").alias("reported_at"),
-                F.col("total_bytes").alias("bytes_before"),
-                F.struct(F.col("last_event_at").alias("ts"), F.col("last_seq").alias("seq")).alias("last_event"),
-            )
-        )
+        _next_samples(fresh, find_hot_keys(batch, DOWNLOAD), interval_s).write.parquet(folder)
+        advanced = _carry_on(fresh, carried, spark.read.schema(SAMPLES).parquet(folder))
         advanced.write.parquet(new_load(spark, f"{store}/carried", batch_id))
+        compact_loads(spark, f"{store}/samples", SAMPLES)
         compact_loads(spark, f"{store}/carried", _CARRIED, DOWNLOAD)
 
     writer = progress.writeStream.foreachBatch(report)
@@ -162,10 +204,10 @@ def follow_progress_samples(
 def follow_throughput(
     spark: SparkSession, inbox: str, store: str, tables_dir: str, trigger: dict = EVERY_SECOND
 ) -> StreamingQuery:
-    """Keep in `<store>/minutes` the chunks and bytes of each family in each clock minute.
+    """Keep in `<store>/minutes`, a table replaced by `MINUTE_KEY`, the chunks and bytes of each family in each minute.
 
-    The state store remembers when each chunk first came, a block of chunks to a row, and a batch
-    adds only those that came with it. Spark saves a batch's time in the checkpoint, so a replay sees the same.
+    `<store>/counted` notes which chunks have been counted, a block of chunks to a row. A batch reads these
+    notes only for the minutes that it spans, and adds the chunks that are not among them.
     """
     feeds = spark.read.schema(schemas.FEEDS).parquet(f"{tables_dir}/feeds.parquet")
     progress = (
@@ -173,38 +215,51 @@ def follow_throughput(
         .option("maxBytesPerTrigger", BATCH_BYTES)
         .parquet(f"{inbox}/progress.parquet")
     )
-    slots = zip(per_chunk_slot("arrival"), per_chunk_slot("bytes"), strict=True)
-    new_sizes = [F.when(first_arrival == F.max("arrival"), size) for first_arrival, size in slots]
-    new_chunks = (
-        with_slots(progress.where(F.col("kind") == "chunk"))
-        .withColumns({"arrival": F.current_timestamp(), "minute_start": floor_time(F.col("ts"), timedelta(minutes=1))})
-        .groupBy(*DOWNLOAD, "minute_start", "block")
-        .agg(*block_totals(new_sizes))
-    )
+    minute, block = epoch_micros(floor_time(F.col("ts"), timedelta(minutes=1))), [*DOWNLOAD, "minute", "block"]
+    chunks = with_slots(progress.where(F.col("kind") == "chunk")).withColumn("minute", minute)
 
     def add_up(batch: DataFrame, batch_id: int) -> None:
-        stored = spark.read.schema(MINUTES).parquet(*live_loads(spark, f"{store}/minutes", before=batch_id))
+        notes = spark.read.schema(_COUNTED).parquet(*live_loads(spark, f"{store}/counted", before=batch_id))
+        notes = notes.where(F.col("minute").between(*batch.agg(F.min("minute"), F.max("minute")).first()))
+        is_new = [F.zeroifnull("counted").bitwiseAND(1 << slot) == 0 for slot in range(SLOTS)]
+        new_sizes = [F.when(is_new[slot], F.col("sizes")[slot]) for slot in range(SLOTS)]
+        new_slots = sum(size.isNotNull().cast("int") * (1 << slot) for slot, size in enumerate(new_sizes))
+        folder = new_load(spark, f"{store}/counted", batch_id)
+        (
+            batch.groupBy(*block)
+            .agg(F.array(*per_chunk_slot("bytes")).alias("sizes"))
+            .join(notes.groupBy(*block).agg(F.bit_or("slots").alias("counted")), block, "left")
+            .select(*block, new_slots.alias("slots"), *block_totals(new_sizes))
+            .write.parquet(folder)
+        )
+
         added = (
-            batch.groupBy("feed", "minute_start")
+            spark.read.schema(_COUNTED)
+            .parquet(folder)
+            .groupBy("feed", from_epoch_micros(F.col("minute")).alias("minute_start"))
             .agg(F.sum("chunks").alias("chunks"), F.sum("bytes").alias("total_bytes"))
             .join(feeds, "feed", "left")
             .fillna({"family": "unknown"})
         )
-        # The table has a few rows for each minute, whatever the size of the fleet.
         minutes = (
-            stored.unionByName(added, allowMissingColumns=True)
-            .groupBy("family", "minute_start")
+            current_rows(spark, f"{store}/minutes", MINUTES, MINUTE_KEY, before=batch_id)
+            .join(added.select(*MINUTE_KEY).distinct(), MINUTE_KEY, "left_semi")
+            .unionByName(added, allowMissingColumns=True)
+            .groupBy(*MINUTE_KEY)
             .agg(F.sum("chunks").alias("chunks"), F.sum("total_bytes").alias("total_bytes"))
             .withColumn("mb_per_s", F.col("total_bytes") / BYTES_PER_MB / 60)
         )
-        minutes.write.parquet(new_load(spark, f"{store}/minutes", batch_id, full=True))
+        minutes.write.parquet(new_load(spark, f"{store}/minutes", batch_id))
+        compact_loads(spark, f"{store}/counted", _COUNTED)
+        compact_loads(spark, f"{store}/minutes", MINUTES, MINUTE_KEY)
 
-    writer = new_chunks.writeStream.outputMode("update").foreachBatch(add_up)
+    writer = chunks.writeStream.foreachBatch(add_up)
     return writer.trigger(**trigger).start(checkpointLocation=f"{store}/checkpoint")
 
 
 def follow_status(spark: SparkSession, inbox: str, store: str, trigger: dict = EVERY_SECOND) -> StreamingQuery:
     """Write to `<store>/status`, at every tick, each worker's active downloads or else its latest history entry."""
+    ensure_checkpoint_dir(spark)
     reader = spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES)
     progress = reader.schema(schemas.PROGRESS).parquet(f"{inbox}/progress.parquet")
     history = reader.schema(schemas.UPDATE_HISTORY).parquet(f"{inbox}/update_history.parquet")

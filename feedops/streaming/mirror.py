@@ -1,5 +1,8 @@
 """Streams that keep the mirror's content current: new versions, snapshots and archives as they land."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,8 +12,9 @@ from feedops.functions.file_names import newest_first
 from feedops.plans.archives import ARCHIVE, extract_blocks, split_lines
 from feedops.plans.freshness import local_versions, parse_polls
 from feedops.plans.refresh import SNAPSHOTS, adopt_versions, record_versions, store_snapshots
+from feedops.plans.snapshots import SNAPSHOT
 from feedops.sources import schemas
-from feedops.sources.folders import ensure_checkpoint_dir, if_present, live_loads, new_load
+from feedops.sources.folders import compact_loads, ensure_checkpoint_dir, if_present, live_loads, new_load
 
 ANNOUNCEMENTS = "feed string, version_ts timestamp_ntz, poll_id bigint"
 STREAMED_LINES = "feed string, file_name string, period date, line_no bigint, line string, outcome string"
@@ -26,22 +30,26 @@ def follow_new_versions(spark: SparkSession, inbox: str, store: str, trigger: di
         .option("maxBytesPerTrigger", BATCH_BYTES)
         .parquet(f"{inbox}/feed_metadata.parquet")
     )
-    # Unlike dropDuplicates, an aggregate thins out a flood of equal polls in every task before the shuffle.
-    # A version is new while all its polls have one arrival time, which is that of their batch.
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Keep one poll per version and Arrow batch, so that no key of the state receives a flood of rows."""
+        for batch in batches:
+            first = pa.table(batch).group_by(SNAPSHOT, use_threads=False).aggregate([("poll_id", "min")])
+            yield from first.rename_columns({"poll_id_min": "poll_id"}).to_batches()
+
     new_versions = (
         parse_polls(polls)
         .where(F.col("version_ts").isNotNull())
-        .withColumn("arrival", F.current_timestamp())
-        .groupBy("feed", "version_ts")
-        .agg(F.min("poll_id").alias("poll_id"), (F.min("arrival") == F.max("arrival")).alias("is_new"))
-        .where(F.col("is_new"))
-        .drop("is_new")
+        .select(*SNAPSHOT, "poll_id")
+        .mapInArrow(thin_out, ANNOUNCEMENTS)
+        .dropDuplicates(SNAPSHOT)
     )
 
     def announce(batch: DataFrame, batch_id: int) -> None:
         batch.write.parquet(new_load(spark, f"{store}/announcements", batch_id))
+        compact_loads(spark, f"{store}/announcements", ANNOUNCEMENTS)
 
-    writer = new_versions.writeStream.outputMode("update").foreachBatch(announce)
+    writer = new_versions.writeStream.foreachBatch(announce)
     return writer.trigger(**trigger).start(checkpointLocation=f"{store}/checkpoint")
 
 
@@ -71,7 +79,7 @@ def follow_snapshots(
             .join(local_versions(commits), "feed", "left")
             .where(~F.col("unreadable").eqNullSafe(True))
             .where(F.col("local_ts").isNull() | (F.col("version_ts") > F.col("local_ts")))
-            .select("feed", "version_ts", "committed_at")
+            .select("feed", "version_ts", "last_commit")
             .checkpoint()
         )
         if not due.isEmpty():
@@ -95,7 +103,7 @@ def snapshot_summary(spark: SparkSession, store: str, tables_dir: str) -> DataFr
         .join(local_versions(commits).select("feed", F.col("local_ts").alias("version_after")), "feed", "left")
         .join(stored.withColumnRenamed("version_ts", "version_after"), ["feed", "version_after"], "left")
         .withColumn("updated", ~F.col("version_after").eqNullSafe(F.col("version_before")))
-        .select("feed", "version_before", "version_after", "updated", "stored_sha256")
+        .select("feed", "version_before", "version_after", "updated", F.col("sha256").alias("stored_sha256"))
     )
 
 

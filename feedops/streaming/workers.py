@@ -15,15 +15,27 @@ from feedops.functions.times import epoch_micros, floor_time, from_epoch_micros
 from feedops.operators.hot_keys import find_hot_keys, look_back
 from feedops.plans.history import STEP
 from feedops.sources import schemas
-from feedops.sources.folders import compact_loads, current_rows, ensure_checkpoint_dir, live_loads, new_load
+from feedops.sources.folders import (
+    compact_loads,
+    current_rows,
+    ensure_checkpoint_dir,
+    live_loads,
+    new_load,
+    next_load_no,
+)
 
 _STARTS = "worker string, run_id string, update_type string, started_at timestamp_ntz"
 _STEPS = f"{_STARTS}, ended boolean"
 OPEN_STEPS = f"{_STARTS}, superseded_at timestamp_ntz, state string"
 
-_SERIES = "worker string, first_beat timestamp_ntz, last_beat timestamp_ntz, beats bigint"
-_NEW_BEATS = f"{_SERIES}, checked_at timestamp_ntz"
-LIVES = f"{_SERIES}, dead_at timestamp_ntz"
+_CELLS = "worker string, cell bigint, new_beats array<timestamp_ntz>, checked_at timestamp_ntz"
+# `reported_at` is the moment up to which the worker was known to be silent when its death was written.
+_SERIES = (
+    "worker string, first_beat timestamp_ntz, last_beat timestamp_ntz, beats bigint, deadline timestamp_ntz,"
+    " next_beat timestamp_ntz, checked_at timestamp_ntz, reported_at timestamp_ntz"
+)
+_SERIES_KEY = ["worker", "first_beat"]
+DEATHS = "worker string, last_beat timestamp_ntz, dead_at timestamp_ntz"
 
 ALARMS = (
     "worker string, last_beat timestamp_ntz, heard_at timestamp_ntz, raised_at timestamp_ntz,"
@@ -88,67 +100,111 @@ def follow_open_steps(spark: SparkSession, inbox: str, store: str, trigger: dict
 
 
 def follow_liveness(
-    spark: SparkSession, inbox: str, store: str, trigger: dict = EVERY_SECOND, limit_s: float = SILENCE_LIMIT_S
+    spark: SparkSession,
+    inbox: str,
+    store: str,
+    trigger: dict = EVERY_SECOND,
+    limit_s: float = SILENCE_LIMIT_S,
+    grace_s: float = 600,
 ) -> StreamingQuery:
-    """Keep in `<store>/lives` each worker's series of beats that lie at most `limit_s` apart.
+    """Follow each worker's series of beats that lie at most `limit_s` apart, and append its deaths to `<store>/deaths`.
 
-    A series gets its `dead_at` once a later one exists or the fleet's checks have passed that moment.
-    A late beat that closes a gap joins two series again and takes the death back. The state store
-    tells new beats from repeated ones; a batch then merges only these with the stored series.
+    A death is written once, when the worker's own checks show the silence. If they have stopped too, it is written
+    when the fleet's checks are `grace_s` past it. `worker_lives` reads the series themselves.
+
+    A batch merges its new beats with `latest`, the last series of each worker. Only a beat that comes out of order
+    makes it look into `cells`, the beats so far by time cell, and into `closed`, the earlier series.
     """
-    limit = timedelta(seconds=limit_s)
+    ensure_checkpoint_dir(spark)
+    limit, grace = timedelta(seconds=limit_s), timedelta(seconds=grace_s)
     heartbeats = (
         spark.readStream.schema(schemas.HEARTBEATS)
         .option("maxBytesPerTrigger", BATCH_BYTES)
         .parquet(f"{inbox}/heartbeats.parquet")
     )
-    # A beat is new while all its checks have one arrival time, which is that of their batch.
-    beats = (
-        heartbeats.withColumn("arrival", F.current_timestamp())
-        .groupBy("worker", "ts")
-        .agg(F.max("checked_at").alias("checked_at"), (F.min("arrival") == F.max("arrival")).alias("is_new"))
-        .select("worker", F.when(F.col("is_new"), F.col("ts")).alias("new_beat"), "checked_at")
-    )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        # Beats in one time cell as wide as the limit belong to one series, so a cell needs only one row.
-        # One more row carries over the time of the last check before this batch.
-        earlier = spark.read.schema(_NEW_BEATS).parquet(*live_loads(spark, f"{store}/new_beats", before=batch_id))
-        cells = batch.groupBy("worker", floor_time(F.col("new_beat"), limit).alias("cell")).agg(
-            F.min("new_beat").alias("first_beat"),
-            F.max("new_beat").alias("last_beat"),
-            F.count("new_beat").alias("beats"),
-            F.max("checked_at").alias("checked_at"),
+        latest = spark.read.schema(_SERIES).parquet(*live_loads(spark, f"{store}/latest", before=batch_id))
+        # Beats in one cell as wide as the limit belong to one series.
+        cells = (
+            batch.groupBy("worker", epoch_micros(floor_time(F.col("ts"), limit)).alias("cell"))
+            .agg(F.collect_set("ts").alias("shown"), F.max("checked_at").alias("checked_at"))
+            .join(latest.select("worker", "first_beat", "last_beat"), "worker", "left")
+            .withColumn("new_beats", F.array_except("shown", F.array("last_beat")))
+            .checkpoint()
         )
-        last_check = earlier.agg(F.max("checked_at").alias("checked_at"))
-        folder = new_load(spark, f"{store}/new_beats", batch_id, full=True)
-        last_check.unionByName(cells.drop("cell"), allowMissingColumns=True).write.parquet(folder)
-        cells = spark.read.schema(_NEW_BEATS).parquet(folder)
-        stored = spark.read.schema(_SERIES).parquet(*live_loads(spark, f"{store}/lives", before=batch_id))
+        earliest = F.array_min("new_beats")
+        late_cell = F.when(earliest < F.col("last_beat"), F.col("cell"))
+        lateness = cells.agg(F.min(late_cell), F.max(late_cell), F.bool_or(earliest < F.col("first_beat")))
+        first_cell, last_cell, reaches_closed = lateness.first()
+        if first_cell is not None:
+            noted = spark.read.schema(_CELLS).parquet(*live_loads(spark, f"{store}/cells", before=batch_id))
+            noted = noted.where(F.col("cell").between(first_cell, last_cell)).groupBy("worker", "cell")
+            noted = noted.agg(F.flatten(F.collect_list("new_beats")).alias("noted"))
+            unseen = F.coalesce(F.array_except("new_beats", "noted"), "new_beats")
+            cells = cells.join(noted, ["worker", "cell"], "left").withColumn("new_beats", unseen)
+        folder = new_load(spark, f"{store}/cells", batch_id)
+        cells.select("worker", "cell", "new_beats", "checked_at").write.parquet(folder)
 
-        in_order = Window.partitionBy("worker").orderBy("first_beat")
+        bounds = {"first_beat": earliest, "last_beat": F.array_max("new_beats"), "beats": F.size("new_beats")}
+        cells = spark.read.schema(_CELLS).parquet(folder).withColumns(bounds)
+        reopened = latest.limit(0)
+        if reaches_closed:
+            closed = current_rows(spark, f"{store}/closed", _SERIES, _SERIES_KEY, before=batch_id)
+            since = cells.groupBy("worker").agg(F.min("first_beat").alias("since"))
+            reopened = closed.join(since, "worker").where(F.col("next_beat") > F.col("since")).drop("since")
+
+        in_order, deadline = Window.partitionBy("worker").orderBy("first_beat"), F.col("deadline")
         reach = F.max("last_beat").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        deadline = F.col("last_beat") + limit
-        silent_until = F.coalesce("next_beat", cells.agg(F.max("checked_at")).scalar())
-        lives = (
-            stored.unionByName(cells.where(F.col("beats") > 0).drop("checked_at"))
-            .withColumn("follows_gap", F.col("first_beat") - reach > limit)
+        pieces = latest.unionByName(reopened).unionByName(cells, allowMissingColumns=True)
+        confirmed_at = (
+            F.when(F.col("next_beat").isNotNull(), F.col("next_beat"))
+            .when(F.col("checked_at") > deadline, F.col("checked_at"))
+            .when(pieces.agg(F.max("checked_at")).scalar() > deadline + grace, deadline + grace)
+        )
+        is_unreported = F.col("reported_at").isNull() | (F.col("reported_at") <= F.col("last_beat"))
+        series = (
+            pieces.withColumn("follows_gap", F.col("first_beat") - reach > limit)
             .withColumn("series", F.count_if("follows_gap").over(in_order))
             .groupBy("worker", "series")
             .agg(
                 F.min("first_beat").alias("first_beat"),
-                F.max("last_beat").alias("last_beat"),
                 F.sum("beats").alias("beats"),
+                *(F.max(name).alias(name) for name in ("last_beat", "checked_at", "reported_at")),
             )
+            .withColumn("deadline", F.col("last_beat") + limit)
             .withColumn("next_beat", F.lead("first_beat").over(in_order))
-            .select(*stored.columns, F.when(silent_until > deadline, deadline).alias("dead_at"))
+            .withColumn("checked_at", F.max("checked_at").over(in_order))
+            .withColumn("reported_now", F.when(is_unreported, confirmed_at))
+            .withColumn("reported_at", F.coalesce("reported_now", "reported_at"))
+            .checkpoint()
         )
-        lives.write.parquet(new_load(spark, f"{store}/lives", batch_id, full=True))
+        deaths = series.dropna(subset="reported_now").select("worker", "last_beat", deadline.alias("dead_at"))
+        deaths.write.parquet(new_load(spark, f"{store}/deaths", batch_id))
+        # A bare key takes out a closed series that a late beat has joined to another.
+        series, is_closed = series.select(*latest.columns), F.col("next_beat").isNotNull()
+        closed = series.where(is_closed).unionByName(reopened.select(*_SERIES_KEY), allowMissingColumns=True)
+        closed.write.parquet(new_load(spark, f"{store}/closed", batch_id))
+        series.where(~is_closed).write.parquet(new_load(spark, f"{store}/latest", batch_id, full=True))
+        compact_loads(spark, f"{store}/cells", _CELLS)
+        compact_loads(spark, f"{store}/deaths", DEATHS)
+        compact_loads(spark, f"{store}/closed", _SERIES, _SERIES_KEY)
 
-    writer = beats.writeStream.outputMode("update").foreachBatch(merge)
+    writer = heartbeats.writeStream.foreachBatch(merge)
     return writer.trigger(**trigger).start(checkpointLocation=f"{store}/checkpoint")
 
 
+def worker_lives(spark: SparkSession, store: str) -> DataFrame:
+    """All series so far. One has a `dead_at` if a later one exists or the fleet's checks have passed that moment."""
+    batches = next_load_no(spark, f"{store}/latest")
+    latest = spark.read.schema(_SERIES).parquet(*live_loads(spark, f"{store}/latest", before=batches))
+    closed = current_rows(spark, f"{store}/closed", _SERIES, _SERIES_KEY, before=batches)
+
+    silent_until = F.coalesce("next_beat", latest.agg(F.max("checked_at")).scalar())
+    dead_at = F.when(silent_until > F.col("deadline"), F.col("deadline")).alias("dead_at")
+    return closed.unionByName(latest).where(F.col("beats") > 0).select(*_SERIES_KEY, "last_beat", "beats", dead_at)
+
+
 def follow_silence(
     spark: SparkSession, inbox: str, store: str, trigger: dict = EVERY_SECOND, limit_s: float = SILENCE_LIMIT_S
 ) -> StreamingQuery:

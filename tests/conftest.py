@@ -5,7 +5,8 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from feedops.cli import JOBS, SETTINGS
+from feedops.cli import JOBS
+from feedops.defaults import SETTINGS
 from feedops.sources.folders import live_loads
 from feedops.sources.schemas import BY_TABLE
 from tests.awkward import arrow_table, awkward_tables, write_tables
@@ -37,6 +38,8 @@ def awkward(tmp_path_factory) -> str:
 
 @pytest.fixture(scope="session")
 def recorded() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -37,6 +37,7 @@ STATEMENTS = {
     "ftp_refresh": refresh_sql.FTP_REFRESH,
     "heartbeat_gaps": liveness_sql.HEARTBEAT_GAPS,
     "history_detail_fields": history_sql.HISTORY_DETAIL_FIELDS,
+    "history_export": history_sql.HISTORY_EXPORT,
     "history_import": history_sql.HISTORY_IMPORT,
     "history_merge": history_sql.HISTORY_MERGE,
     "history_report": downloads_sql.HISTORY_REPORT,
@@ -51,6 +52,7 @@ STATEMENTS = {
     "progress_samples": downloads_sql.PROGRESS_SAMPLES,
     "publication_cadence": freshness_sql.PUBLICATION_CADENCE,
     "recent_updates": history_sql.RECENT_UPDATES,
+    "refresh_and_recheck": refresh_sql.REFRESH_AND_RECHECK,
     "refresh_backfill": refresh_sql.REFRESH_BACKFILL,
     "refresh_lag": freshness_sql.REFRESH_LAG,
     "refresh_plan": freshness_sql.REFRESH_PLAN,

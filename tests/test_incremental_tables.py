@@ -77,6 +77,29 @@ def test_carrier_history_takes_snapshots_twice_and_after_a_failure(spark, awkwar
     assert_rows(carrier_record_history(spark, awkward, store), brute_force.carrier_record_history(awkward))
 
 
+def test_late_snapshots_give_the_history_of_a_fresh_build(spark, awkward, store):
+    snapshots = spark.read.parquet(f"{awkward}/csv_snapshots.parquet")
+    for third in range(3):
+        history = merge_carrier_history(snapshots.where(F.pmod(F.hash("feed", "version_ts"), F.lit(3)) == third), store)
+    assert_rows(history, brute_force.carrier_record_history(awkward))
+
+
+def test_no_archive_is_opened_twice_unless_a_broken_one_was_fetched_anew(frame, store, monkeypatch):
+    def fail(*_):
+        raise SystemError("opened again")
+
+    feeds = frame("feeds", [("Crash", "ftp", "")])
+    bodies = {"Jan": b"cut", "Feb": zipped(("2025Feb_Crash.txt", "")), "Xyz": zipped(("2025Xyz_Crash.txt", "x"))}
+    archives = [("Crash", f"Crash_2025{month}.zip", START, None, None, body) for month, body in bodies.items()]
+    upsert_reports(frame("archives", archives), feeds, store)
+    with monkeypatch.context() as patched:
+        patched.setattr("feedops.plans.archives._unpack_target", fail)
+        assert upsert_reports(frame("archives", archives), feeds, store).isEmpty()
+    mended = zipped(("2025Jan_Crash.txt", f"{REPORT_HEADER}\n1,,2025-01-01,,,"))
+    refetched = frame("archives", [("Crash", "Crash_2025Jan.zip", at(1), None, None, mended)])
+    assert upsert_reports(refetched, feeds, store).count() == 1
+
+
 def test_loading_a_snapshot_replaces_only_its_feed(spark, tables, store, stored):
     def load(version, **bodies):
         snapshots = [(feed, version, START, body) for feed, body in bodies.items()]

@@ -1,13 +1,23 @@
+import hashlib
+import json
+import os
 from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PythonException
-
-from feedops.plans.refresh import mirror_export
-from feedops.plans.saved_logs import history_import
-from feedops.sources.landing import ingest_landing, list_archives, list_files, read_csv_files, read_files, write_files
-from tests.awkward import answer, sidecar, zipped
+from pyspark.sql import functions as F
+
+from feedops.plans.freshness import local_versions, refresh_plan
+from feedops.plans.plain_files import LOADED_CARRIERS, adopt_mirror, mirror_export, refresh_and_load
+from feedops.plans.refresh import held_files, held_snapshots
+from feedops.plans.saved_logs import history_export, history_import
+from feedops.plans.snapshots import read_csv_files
+from feedops.sources.folders import current_rows
+from feedops.sources.landing import ingest_landing, list_archives, list_files, open_payload, read_files, write_files
+from tests import brute_force
+from tests.awkward import answer, at, sidecar, zipped
+from tests.brute_force import CARRIER_HEADER, REPORT_HEADER
 from tests.comparison import assert_rows
 
 PARTS = "feed string, file_name string, part_no int, content binary"
@@ -29,7 +39,7 @@ def test_files_survive_a_round_trip_whatever_their_names(spark, store):
         for place in (1, 0)
     ]
     write_files(spark.createDataFrame(parts, PARTS), f"file:{store}")
-    assert_rows(read_files(list_files(spark, store), store).select("feed", "file_name", "body"), files)
+    assert_rows(read_files(list_files(spark, store)).select("feed", "file_name", "body"), files)
     assert_rows(
         list_archives(spark, store).drop("modified_at"), [(feed, name, len(body)) for feed, name, body in files[:2]]
     )
@@ -46,21 +56,58 @@ def test_files_are_written_only_inside_a_new_folder(spark, store, tmp_path):
         write_files(spark.createDataFrame([("..", "b", 0, b"")], PARTS), store)
 
 
-def test_csv_files_are_read_by_a_schema_and_keep_bad_records(spark, tmp_path):
-    # The bad records are made up for this test.
-    put(tmp_path, {"A+ é/1.csv": 'id,note\n1,"two\nlines ""q"""\nx,bad\n3\n4,\n', "B/notes.txt": "id,note\n5,no\n"})
-    assert_rows(
-        read_csv_files(spark, str(tmp_path), "id int, note string"),
-        [
-            ("A+ é", 1, 'two\nlines "q"', None),
-            ("A+ é", None, "bad", "x,bad"),
-            ("A+ é", 3, None, "3"),
-            ("A+ é", 4, None, None),
-        ],
-    )
-
-
-def test_from_landed_files_to_exported_files(spark, tmp_path):
+@pytest.mark.parametrize("range_bytes", [23, 1 << 20])
+def test_csv_files_give_the_records_and_rejects_of_their_snapshots(spark, awkward, tmp_path, monkeypatch, range_bytes):
+    monkeypatch.setattr("feedops.sources.csv_files.RANGE_BYTES", range_bytes)
+    valid, rejected = [], []
+    for number, snapshot in enumerate(brute_force.snapshots(awkward)):
+        file = f"_{snapshot.feed} +é", f"{number}.csv"
+        put(tmp_path, {"/".join(file): snapshot.body or ""})
+        valid += [(*file, record.number, *record.values) for record in snapshot.records if not record.problem]
+        faults = [(one.number, one.problem, len(one.row), one.bad_value) for one in snapshot.records if one.problem]
+        rejected += [(*file, *fault) for fault in (faults if snapshot.usable else [(0, "bad_header", None, None)])]
+    records = read_csv_files(spark, str(tmp_path)).collect()
+    assert_rows([row[:-3] for row in records if not row.reason], valid)
+    assert_rows([row[:3] + row[-3:] for row in records if row.reason], rejected)
+
+
+def test_several_tasks_parse_one_file_and_an_unclosed_quote_hides_no_record(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("feedops.sources.csv_files.RANGE_BYTES", 10_000)
+    # The quote that is never closed is made up for this test.
+    remarks = ['"a\n1,,,,,,\nb"'] * 5000 + ['"unclosed'] + ["plain"] * 5000
+    rows = [f"{number},,,,,,{remark}" for number, remark in enumerate(remarks, 1)]
+    put(tmp_path, {"Roll/1.csv": "\n".join([CARRIER_HEADER, *rows])})
+    records = read_csv_files(spark, str(tmp_path)).select("record_no", "carrier_no", F.spark_partition_id()).collect()
+    assert_rows([row[:2] for row in records], [(number, number) for number in range(1, 10_002)])
+    assert len({row[2] for row in records}) > 3
+
+
+def test_every_landed_file_is_accounted_for(spark, tmp_path):
+    files = {
+        "versions/_Roll/a.json": "ingested",
+        "versions/_Roll/b.json": "ingested",
+        "versions/_Roll/notes": "unknown_name",
+        "snapshots/_Roll/_Roll.csv": "ingested",
+        "snapshots/_Roll/5.csv": "repeated_version",
+        "snapshots/_Roll/5.0.csv": "ingested",
+        "snapshots/_Roll/latest.csv": "no_version",
+        "snapshots/_Roll/old/5.csv": "misplaced",
+        "snapshots/Bare/Bare.csv": "no_version",
+        "remote/loose.zip": "misplaced",
+    }
+    put(tmp_path, {name: sidecar(at(number)) for number, name in enumerate(files)} | {"feeds.csv": "feed,family,url\n"})
+    for name in files:
+        os.utime(tmp_path / name, (0, 0))
+    account = ingest_landing(spark, str(tmp_path), f"{tmp_path}/tables")
+    assert_rows(account.select(F.concat_ws("/", "section", "feed", "file_name"), "status"), files.items())
+    # Of files with one time, the last by name is the latest.
+    assert local_versions(spark.read.parquet(f"{tmp_path}/tables/feed_state.parquet")).first().local_ts == at(1)
+
+
+@pytest.mark.parametrize("largest_body", [1 << 20, 4])
+def test_from_landed_files_to_exported_files_and_back(spark, tmp_path, monkeypatch, largest_body):
+    monkeypatch.setattr("feedops.sources.landing.INLINE_BYTES", largest_body)
+    latin = b"\xef\xbb\xbfcaf\xe9\r\n"
     new, old = datetime(2024, 11, 11), datetime(2024, 11, 10)
     crash, marks = zipped(("2024nov_CRASH.TXT", "a\r\nb")), zipped(("Marks_2024Oct.txt", "m"))
     put(
@@ -69,7 +116,7 @@ def test_from_landed_files_to_exported_files(spark, tmp_path):
             "feeds.csv": "feed,family,url\nRoll,socrata,u\nCrash,ftp,u\nMarks,sms,u\n",
             "metadata/Roll/answer.json": answer(new),
             "versions/Roll/Roll_metadata.json": sidecar(old),
-            "snapshots/Roll/1731283200.csv": "\ufeffnew\r\n",
+            "snapshots/Roll/1731283200.csv": latin,
             "remote/Crash/Crash_2024Nov.zip": crash,
             "local/Crash/Crash_2024Oct.zip": zipped(),
             "local/Marks/Marks_2024Oct.zip": marks,
@@ -77,11 +124,11 @@ def test_from_landed_files_to_exported_files(spark, tmp_path):
         },
     )
     tables_dir, export = str(tmp_path / "tables"), tmp_path / "export"
-    ingest_landing(spark, str(tmp_path / "landing"), tables_dir)
+    ingest_landing(spark, str(tmp_path / "landing"), tables_dir, largest_body)
     listing = mirror_export(spark, tables_dir, folder=str(export), check_date=date(2024, 11, 11))
 
     expected = {
-        "snapshots/Roll/Roll.csv": "\ufeffnew\r\n".encode(),
+        "snapshots/Roll/Roll.csv": latin,
         "versions/Roll/Roll_metadata.json": b'{"rowsUpdatedAt":"2024-11-11T00:00:00"}',
         "local/Crash/Crash_2024Nov.zip": crash,
         "local/Marks/Marks_2024Oct.zip": marks,
@@ -93,3 +140,90 @@ def test_from_landed_files_to_exported_files(spark, tmp_path):
     assert_rows(
         history_import(spark, tables_dir), [("ada/log.json", 0, "ada", "ftp", "success", old, None, None, None)]
     )
+
+    assert {row.status for row in ingest_landing(spark, str(export), f"{tmp_path}/again").collect()} == {"ingested"}
+    snapshots = spark.read.parquet(f"{tmp_path}/again/csv_snapshots.parquet")
+    assert_rows(snapshots.select("feed", "version_ts", "body"), [("Roll", new, latin)])
+
+
+def test_payloads_too_large_for_a_row_are_stored_and_loaded_once(spark, tmp_path, store, monkeypatch):
+    monkeypatch.setattr("feedops.sources.landing.INLINE_BYTES", 5)
+    monkeypatch.setattr("feedops.sources.csv_files.RANGE_BYTES", 50)
+    # The bad records and payloads are made up for this test.
+    reports = zipped(("2025Mar_Crash.txt", f"{REPORT_HEADER}\n1,,2025-01-01,,,4\n\n2,,2025-01-01,,,\nbad"))
+    payloads = {
+        "snapshots/Roll/9.csv": (f'{CARRIER_HEADER}\n1,"a\nb",,7,,,\n-5,,,9,,,\n1,,,,,,'.encode(), "loaded", 2, 1, 7),
+        "snapshots/Page/9.csv": (b"<html></html>", "bad_header", 0, 0, 0),
+        "snapshots/Void/9.csv": (b"", "bad_header", 0, 0, 0),
+        "remote/Crash/Crash_2025Mar.zip": (reports, "loaded", 2, 1, 4),
+        "remote/Cut/Cut_2025Mar.zip": (reports[:-9], "not_extracted", 0, 0, 0),
+        "remote/Marks/Marks_2025Mar.zip": (zipped(("Marks_2025Mar.txt", "")), "bad_header", 0, 0, 0),
+    }
+    families = dict(zip(["Roll", "Page", "Void", "Crash", "Cut", "Marks"], ["socrata"] * 3 + ["ftp", "ftp", "sms"]))
+    put(tmp_path, {name: content for name, (content, *_) in payloads.items()})
+    put(tmp_path, {f"metadata/{feed}/a.json": '{"rowsUpdatedAt": 9}' for feed in families})
+    put(tmp_path, {"feeds.csv": "\n".join(["feed,family,url", *(f"{feed},{families[feed]},u" for feed in families)])})
+    ingest_landing(spark, str(tmp_path), f"{tmp_path}/tables", max_body_bytes=0)
+
+    expected = [
+        (*feed, len(content), hashlib.sha256(content).hexdigest(), *totals)
+        for feed, (content, *totals) in zip(families.items(), payloads.values())
+    ]
+    assert_rows(refresh_and_load(spark, f"{tmp_path}/tables", store), expected)
+    assert refresh_and_load(spark, f"{tmp_path}/tables", store).isEmpty()
+    carriers = current_rows(spark, f"{store}/carriers", LOADED_CARRIERS, ["feed"]).where(F.col("row_no") > 0)
+    assert_rows(carriers.select("row_no", "reason"), [(1, None), (2, "carrier_no"), (3, None)])
+
+
+def test_an_existing_mirror_is_adopted_once_and_every_file_accounted_for(spark, tables, tmp_path, store, monkeypatch):
+    monkeypatch.setattr("feedops.sources.landing.INLINE_BYTES", 3)
+    files = {
+        "_Roll/_Roll.csv": (b"caf\xe9", "adopted"),
+        "_Roll/_Roll_metadata.json": (sidecar(at(0)), "adopted"),
+        "_Roll/_Roll_2025Jan.zip": ("", "stray"),
+        "Bare/Bare.csv": ("", "no_version"),
+        "Lone/Lone_metadata.json": (sidecar(at(0)), "no_snapshot"),
+        "Crash/Crash_2025Feb.zip": (b"PK", "adopted"),
+        "Crash/Crash_2025Jan.zip": ("", "superseded"),
+        "Crash/Crash_old/Crash_2025Mar.zip": ("", "stray"),
+        "Crash/other.zip": ("", "stray"),
+        ".hidden/x": ("", "uncatalogued"),
+        "readme": ("", "uncatalogued"),
+    }
+    put(tmp_path / "old", {name: content for name, (content, _) in files.items()})
+    tables_dir = tables(
+        feeds=[*((feed, "socrata", "") for feed in ("_Roll", "Bare", "Lone")), ("Crash", "ftp", "")],
+        feed_metadata=[(1, "_Roll", at(9), 200, answer(at(0)))],
+        file_manifest=[("Crash", "remote", "Crash_2025Feb.zip", 2, None)],
+    )
+    account = adopt_mirror(spark, tables_dir, f"{tmp_path}/old", store)
+    outcomes = account.select(F.concat_ws("/", "feed", "file_name"), "outcome")
+    assert_rows(outcomes, [(name, outcome) for name, (_, outcome) in files.items()])
+    held = [*held_snapshots(spark, store).collect(), *held_files(spark, store).collect()]
+    assert [open_payload(row.body, row.path).read() for row in held] == [b"caf\xe9", b"PK"]
+    current = refresh_plan(spark, tables_dir, mirror=store).where(F.col("reason") == "current")
+    assert_rows(current.select("feed"), [("_Roll",), ("Crash",)])
+
+    before = set(tmp_path.rglob("*"))
+    assert_rows(adopt_mirror(spark, tables_dir, f"{tmp_path}/old", store), account.collect())
+    assert set(tmp_path.rglob("*")) == before
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_saved_logs_are_json_arrays_that_replace_earlier_ones(spark, tables, tmp_path, settings):
+    settings("spark.sql.files.maxPartitionBytes", 900)
+    odd = ["", "_a", "..", "@b/c +%é"]
+    history_export(spark, tables(update_history=[(1, None, "ada", "old", "old", at(0), None)]), str(tmp_path))
+    # The cut details are made up for this test.
+    details = ['{"n": 1.50,\n "list": [{}]}', '{"cut', '"text"', *[None] * 30]
+    entries = [(seq, "r", "ada", "ftp", f"s{seq}", at(-seq / 4), one) for seq, one in enumerate(details)]
+    entries += [(100 + seq, None, worker, "sms", "s0", at(0), None) for seq, worker in enumerate(odd)]
+    exported = history_export(spark, tables(update_history=entries[::-1]), str(tmp_path))
+    expected = [*(("ada", seq, f"s{seq}") for seq in range(33)), *((worker, 0, "s0") for worker in odd)]
+    assert_rows(exported.select("worker", "entry_no", "status"), expected)
+    assert json.loads((tmp_path / "ada" / "update_history.json").read_text())[:3] == [
+        {"type": "ftp", "status": "s0", "timestamp": "2025-03-09T01:58:00", "details": {"n": 1.5, "list": [{}]}},
+        {"type": "ftp", "status": "s1", "timestamp": "2025-03-09T01:57:59.750000", "details": None},
+        {"type": "ftp", "status": "s2", "timestamp": "2025-03-09T01:57:59.500000", "details": "text"},
+    ]
+    assert len(list(tmp_path.glob("*/*"))) == 5

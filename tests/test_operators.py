@@ -143,11 +143,22 @@ def test_blocks_of_a_member_add_up_to_its_bytes_and_lines(frame):
     rows = blocks.orderBy("first_line_no").collect()
     assert len(rows) > 3
     assert b"".join(row.content for row in rows) == content
-    assert {row.member_sha256 for row in rows} == {hashlib.sha256(content).hexdigest()}
     lines = ["head", "", "short", "long" * 50, "lone\rreturn", "�", "", "last"]
     assert_rows(split_lines(blocks).select("line_no", "line"), enumerate(lines, 1))
 
 
+@pytest.mark.parametrize("held_bytes", [0, 10_000])
+def test_a_verbatim_copy_has_bounded_blocks_even_without_line_feeds(frame, monkeypatch, held_bytes):
+    monkeypatch.setattr("feedops.plans.archives._HELD_BYTES", held_bytes)
+    content = b"".join(b"line %d\r" % number for number in range(500))
+    archives = frame("archives", [("T", "T_1.zip", START, None, None, zipped(("T_1.txt", content)))])
+    blocks = extract_blocks(archives, frame("feeds", [("T", "sms", "")]), block_bytes=64, verbatim=True)
+    rows = blocks.orderBy("block_no").collect()
+    assert max(len(row.content) for row in rows) == 128
+    assert b"".join(row.content for row in rows) == content
+    assert {row.member_sha256 for row in rows} == {hashlib.sha256(content).hexdigest()}
+
+
 def test_cutting_snapshots_into_blocks_changes_no_record(spark, awkward, monkeypatch):
     snapshots = spark.read.parquet(f"{awkward}/csv_snapshots.parquet").where(F.col("body").rlike(USABLE_BODY))
     uncut = carrier_records(snapshots).collect()

@@ -5,6 +5,8 @@ import re
 import pytest
 
 from feedops import cli
+from feedops.plans.refresh import fetch_payloads
+from feedops.plans.snapshots import SNAPSHOT
 from tests.awkward import at
 
 JOBS = {job.__name__: job for job in cli.JOBS}
@@ -38,6 +40,26 @@ def test_the_audit_reads_no_payload(plan):
     assert not re.search(r"ReadSchema: .*(body|sidecar)", plan("catalogue_audit"))
 
 
+def test_the_check_scans_only_the_archives_of_candidate_months(plan, settings):
+    settings("spark.sql.maxMetadataStringLength", 2000)
+    scans = re.findall(r"archives\.parquet\]\nPushedFilters: (.*)", plan("refresh_plan"))
+    assert scans and all("StringEndsWith(file_name,_2025Mar.zip)" in filters for filters in scans)
+
+
+def test_no_body_is_aggregated_or_hashed_before_it_is_known_to_be_due(spark, recorded, store, plan, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    snapshots = spark.read.parquet(f"{recorded}/csv_snapshots.parquet")
+    text = plan(fetch_payloads(snapshots, snapshots.select(*SNAPSHOT).limit(3), SNAPSHOT, store))
+    assert not any("Aggregate" in name for name in operators(text))
+    assert text.index("sha2(") > text.index("Join type: LeftSemi")
+
+
+def test_the_text_of_snapshots_is_shuffled_once_to_find_changes(plan, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan("snapshot_changes"))
+    assert sum(bool(re.search(r"\b(body|block|first)#", columns)) for columns in shuffled) == 1
+
+
 def test_each_answer_and_each_version_file_is_parsed_once(plan):
     assert plan("poll_versions").count("from_json(") == 1
     assert plan("refresh_lag").count("from_json(") == 2

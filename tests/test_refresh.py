@@ -1,5 +1,6 @@
 import json
 from datetime import UTC, date, datetime
+from itertools import count
 from pathlib import Path
 
 import pytest
@@ -9,7 +10,15 @@ from feedops.defaults import CHECK_DATE, FAMILIES
 from feedops.plans import refresh
 from feedops.plans import refresh_sql as sql
 from feedops.plans.archives import BLOCKS
-from feedops.plans.freshness import local_versions
+from feedops.plans.freshness import check_report, dataset_table, local_versions, refresh_plan
+from feedops.plans.history import (
+    current_status,
+    history_report,
+    latest_status_by_type,
+    logged_status,
+    recent_updates,
+    status_report,
+)
 from feedops.plans.refresh import (
     advance_versions,
     compact_mirror,
@@ -95,7 +104,7 @@ def test_a_run_replaces_only_what_it_fetched_and_a_second_one_changes_nothing(sp
     store_snapshots(old, old.select("feed", "version_ts"), store)
     nightly_refresh(spark, fleet, store)
 
-    assert_rows(held_snapshots(spark, store).select("feed", "body"), [("Good", "new"), ("Lost", "old")])
+    assert_rows(held_snapshots(spark, store).select("feed", "body"), [("Good", b"new"), ("Lost", b"old")])
     assert_rows(local_versions(stored("socrata/commits")).select("feed", "local_ts"), [("Good", NEW), ("Lost", OLD)])
     files = {"Crash": ["Crash_2025Mar.zip"], "Cut": ["Cut_2025Jan.zip", "notes"]}
     files |= {"Marks": ["Marks_2025Mar.zip", "notes"], "Page": ["Page_2025Jan.zip", "notes"]}
@@ -114,9 +123,10 @@ def test_a_run_replaces_only_what_it_fetched_and_a_second_one_changes_nothing(sp
 
     compact_mirror(spark, store)
     assert content(spark, store) == after_first
-    assert_rows(stored("socrata/snapshots").select("feed", "body"), [("Good", "new"), ("Lost", "old")])
+    assert_rows(stored("socrata/snapshots").select("feed", "body"), [("Good", b"new"), ("Lost", b"old")])
     assert_rows(stored("ftp/archives").select("file_name"), [("Crash_2025Mar.zip",), ("Cut_2025Jan.zip",)])
-    entries = stored("history").orderBy("seq").collect()
+    recorded, *entries = stored("history").orderBy("seq").collect()
+    assert recorded.seq == 41
     assert [(entry.update_type, entry.status) for entry in entries] == [
         (family, status) for final in ("success", "no_update") for family in FAMILIES for status in ("updating", final)
     ]
@@ -151,10 +161,55 @@ def test_a_family_that_breaks_off_is_logged_and_completed_by_the_next_run(spark,
     assert set(Path(store).rglob("*")) == files
 
 
-def test_the_feeds_of_a_family_that_breaks_off_count_as_failed(spark, fleet, monkeypatch):
+def test_the_feeds_of_a_family_that_breaks_off_count_as_failed_and_keep_what_they_hold(spark, fleet, monkeypatch):
     monkeypatch.setattr(refresh, "check_files", volume_full)
-    expected = [("Good", "updated"), *((feed, "failed") for feed in ("Lost", "Crash", "Cut", "Marks", "Page"))]
-    assert_rows(nightly_refresh(spark, fleet).select("feed", "outcome"), expected)
+    old, new = OLD.isoformat(), NEW.isoformat()
+    monthly = [(feed, "failed", f"{feed}_2025Jan.zip", feed[0] == "C") for feed in ("Crash", "Cut", "Marks", "Page")]
+    outcomes = nightly_refresh(spark, fleet).select("feed", "outcome", "held", "extracted")
+    assert_rows(outcomes, [("Good", "updated", new, None), ("Lost", "failed", old, None), *monthly])
+
+    monkeypatch.setattr(refresh, "check_versions", volume_full)
+    outcomes = nightly_refresh(spark, fleet).select("feed", "outcome", "held", "extracted")
+    assert_rows(outcomes, [("Good", "failed", old, None), ("Lost", "failed", old, None), *monthly])
+
+
+def test_a_second_run_stores_and_extracts_nothing_even_for_feeds_that_stay_stale(spark, recorded, store, stored):
+    def sizes() -> list[int]:
+        tables = ["socrata/snapshots", "socrata/commits", "sms/archives", "ftp/archives", "ftp/listing", "extracted"]
+        return [stored(table).count() for table in tables]
+
+    first, after_first = nightly_refresh(spark, recorded, store).collect(), sizes()
+    second = nightly_refresh(spark, recorded, store)
+    assert sizes() == after_first
+    assert_rows(second.select("feed", "held", "extracted"), [(row.feed, row.held, row.extracted) for row in first])
+    assert_rows(second.where(F.col("outcome") == "updated").select("family").distinct(), [("ftp",)])
+
+
+def test_the_reports_see_what_runs_did_to_a_mirror(spark, fleet, store, monkeypatch):
+    monkeypatch.setattr("feedops.sources.folders.COMPACT_FROM_LOADS", 2)
+    seconds = count(1)
+    run = {"store": store, "worker": "bo", "clock": lambda: at(next(seconds))}
+    nightly_refresh(spark, fleet, **run)
+    told = triggered_refresh(spark, fleet, **run)
+    assert_rows(told.select("family", "history_entries"), [("socrata", 4), ("sms", 2), ("ftp", 3)])
+    files = set(Path(store).rglob("*"))
+
+    current = [("Good",), ("Crash",), ("Marks",)]
+    assert_rows(refresh_plan(spark, fleet, mirror=store).where(F.col("reason") == "current").select("feed"), current)
+    assert_rows(dataset_table(spark, fleet, mirror=store).where(F.col("status") == "Updated").select("feed"), current)
+    assert_rows(check_report(spark, fleet, mirror=store), [(family, 2, 0, 1, 1) for family in FAMILIES])
+    assert_rows(
+        logged_status(spark, fleet, mirror=store).where(F.col("worker") == "bo").drop("worker"),
+        [
+            ("socrata", at(8), "no_update", False, 4),
+            ("sms", at(4), "success", True, 2),
+            ("ftp", at(6), "success", True, 2),
+        ],
+    )
+    assert status_report(spark, fleet, mirror=store).count() == 6
+    for report in (current_status, history_report, latest_status_by_type, recent_updates):
+        assert report(spark, fleet, mirror=store).agg(F.max("ts")).first()[0] == at(8)
+    assert set(Path(store).rglob("*")) == files
 
 
 def test_old_files_stay_until_the_new_one_is_stored_and_the_next_run_drops_them(spark, tables, fleet, store, stored):
@@ -183,7 +238,7 @@ def test_the_check_date_decides_which_names_are_probed(spark, fleet):
 
 def test_a_backfill_leaves_the_final_snapshots_and_versions(spark, fleet, store, stored):
     refresh_backfill(spark, fleet, store)
-    assert_rows(held_snapshots(spark, store).select("feed", "version_ts", "body"), [("Good", NEW, "new")])
+    assert_rows(held_snapshots(spark, store).select("feed", "version_ts", "body"), [("Good", NEW, b"new")])
     assert_rows(local_versions(stored("socrata/commits")).select("feed", "local_ts"), [("Good", NEW)])
     with pytest.raises(ValueError, match="empty mirror"):
         refresh_backfill(spark, fleet, store)

@@ -1,6 +1,7 @@
 import shutil
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -57,6 +58,32 @@ def test_a_batch_can_be_replayed_after_the_obsolete_loads_are_gone(spark, store,
     assert_rows(spark.read.parquet(*live_loads(spark, store)), [("a", 11)])
 
 
+def test_a_table_that_is_appended_to_merges_its_loads_in_tiers(spark, store, monkeypatch):
+    monkeypatch.setattr(folders, "COMPACT_FROM_LOADS", 2)
+    counts = []
+    for batch_id in (0, 1, 2, 3, 3, 4, 5, 6):
+        spark.range(batch_id, batch_id + 1, numPartitions=1).write.parquet(new_load(spark, store, batch_id))
+        compact_loads(spark, store, "id bigint")
+        counts.append(len(live_loads(spark, store)))
+    assert counts == [1, 1, 2, 1, 1, 2, 2, 3]
+    assert_rows(spark.read.parquet(*live_loads(spark, store)), [(number,) for number in range(7)])
+
+
+def test_a_batch_makes_as_many_file_system_calls_after_5000_loads_as_after_50(spark, tmp_path):
+    calls = []
+    for loads in (50, 5000):
+        table = tmp_path / str(loads)
+        for number in range(loads):
+            folder = table / f"millions={0:012d}/thousands={number // 1000:012d}/load_no={number:012d}"
+            (folder / "attempt=000000-from0").mkdir(parents=True)
+            (folder / "attempt=000000-from0" / "_SUCCESS").touch()
+        with patch.object(folders, "_glob", wraps=folders._glob) as glob:
+            assert live_loads(spark, str(table), before=loads) == [f"{folder}/attempt=000000-from0"]
+            assert f"load_no={loads:012d}" in new_load(spark, str(table))
+        calls.append(glob.call_count)
+    assert calls[0] == calls[1] < 10
+
+
 def test_a_failed_load_changes_nothing(spark, store, rows):
     rows(("a", 1)).write.parquet(new_load(spark, store))
     value = F.when(F.col("id") == 3, F.raise_error("lost")).otherwise(F.col("id"))

@@ -1,5 +1,6 @@
 """Streams end where the batch statements do, however their input is delivered and wherever they die."""
 
+import re
 import time
 from collections.abc import Callable
 from itertools import count
@@ -51,7 +52,6 @@ def catch_up(spark, inbox, store) -> Callable:
 def rough_ride(deliver, catch_up, awkward, monkeypatch) -> Callable:
     """Deliver the shuffled tables in thirds, let the job die in the middle of the second, and resume it."""
     monkeypatch.setattr(folders, "COMPACT_FROM_LOADS", 2)
-    monkeypatch.setattr(downloads, "_SWEEP_FROM_LOADS", 2)
 
     def ride(follow, *names: str, order=None, fatal_write: int = 1, **options) -> None:
         for third in range(3):
@@ -136,6 +136,21 @@ def test_a_feed_leaves_the_live_table_when_its_download_finishes(stored, deliver
         assert_rows(stored("live").select("ts", "progress_text", "speed_text"), expected)
 
 
+def test_active_downloads_in_order(awkward, stored, rough_ride):
+    rough_ride(downloads.follow_active_downloads, "progress", order=[("ts", "ascending"), ("seq", "ascending")])
+    assert_matches_sql(stored("live"), awkward, sql.ACTIVE_DOWNLOADS)
+
+
+def test_events_in_order_replay_no_earlier_ones(store, stored, deliver, catch_up):
+    for seconds in ([0, 1], [1.2, 2]):
+        # Unreadable files show that the earlier events are not needed.
+        for file in Path(store, "pending").rglob("*.parquet"):
+            file.write_bytes(b"made unreadable for the test")
+        deliver("progress", [("Roll", "r", int(second * 10), "ada", at(second), "chunk", 2**20) for second in seconds])
+        catch_up(downloads.follow_active_downloads)
+    assert_rows(stored("live").select("ts", "mb", "mb_per_s"), [(at(2), 4.0, 2.0)])
+
+
 def test_progress_samples(awkward, stored, rough_ride):
     in_order = [("ts", "ascending"), ("seq", "ascending")]
     rough_ride(downloads.follow_progress_samples, "progress", order=in_order, fatal_write=3)
@@ -159,21 +174,51 @@ def test_open_steps(awkward, stored, rough_ride):
     assert_matches_sql(stored("open"), awkward, sql.OPEN_STEPS)
 
 
-def test_liveness(awkward, stored, rough_ride):
+def test_liveness(spark, awkward, store, rough_ride):
     rough_ride(workers.follow_liveness, "heartbeats", fatal_write=2)
-    assert_matches_sql(stored("lives"), awkward, sql.LIVENESS)
+    assert_matches_sql(workers.worker_lives(spark, store), awkward, sql.LIVENESS)
 
 
-def test_a_late_beat_takes_a_death_back(stored, deliver, catch_up):
-    for seconds, deaths in [([0, 40], [("ada", at(0), at(20))]), ([20], [])]:
+def test_a_late_beat_joins_two_series(spark, store, deliver, catch_up):
+    for seconds, ends in [([0, 40], [("ada", at(0), at(20))]), ([20], [])]:
         deliver("heartbeats", [("ada", at(second), at(second)) for second in seconds])
         catch_up(workers.follow_liveness)
-        assert_rows(stored("lives").select("worker", "last_beat", "dead_at").dropna(), deaths)
+        assert_rows(workers.worker_lives(spark, store).select("worker", "last_beat", "dead_at").dropna(), ends)
+
+
+def test_a_death_is_written_once_and_only_when_it_is_confirmed(stored, deliver, catch_up):
+    ada, bo = ("ada", at(19.9), at(39.9)), ("bo", at(20.5), at(40.5))
+    deliveries = [
+        ([("ada", 0, 0), ("bo", 20.5, 20.5)], []),
+        ([("ada", 21, 19.9)], []),
+        ([("ada", 42, 19.9)], [ada]),
+        ([("ada", 45, 19.9), ("ada", 101, 101)], [ada, bo]),
+    ]
+    for checks, deaths in deliveries:
+        deliver("heartbeats", [(worker, at(checked), at(beat)) for worker, checked, beat in checks])
+        catch_up(workers.follow_liveness, grace_s=60)
+        assert_rows(stored("deaths"), deaths)
 
 
-def test_throughput(awkward, stored, rough_ride):
+def test_throughput(spark, awkward, store, rough_ride):
     rough_ride(downloads.follow_throughput, "progress", tables_dir=awkward)
-    assert_matches_sql(stored("minutes"), awkward, sql.THROUGHPUT)
+    minutes = folders.current_rows(spark, f"{store}/minutes", downloads.MINUTES, downloads.MINUTE_KEY)
+    assert_matches_sql(minutes, awkward, sql.THROUGHPUT)
+
+
+def test_a_clock_that_was_set_back_counts_no_chunk_twice(spark, awkward, store, deliver, catch_up):
+    deliver("progress", [("Roll", "r", 1, "ada", at(1), "chunk", 100)])
+    catch_up(downloads.follow_throughput, tables_dir=awkward)
+    deliver("progress", [("Roll", "r", 2, "ada", at(2), "chunk", 7)])
+    with dying_after_writes(1):
+        catch_up(downloads.follow_throughput, tables_dir=awkward)
+    # The checkpoint is altered for the test, so that the second batch is replayed with an earlier time.
+    offsets = Path(store, "checkpoint", "offsets", "1")
+    offsets.write_text(re.sub(r'(?<="batchTimestampMs":)\d+', "1000", offsets.read_text()))
+    offsets.with_name(".1.crc").unlink()
+    catch_up(downloads.follow_throughput, tables_dir=awkward)
+    minutes = folders.current_rows(spark, f"{store}/minutes", downloads.MINUTES, downloads.MINUTE_KEY)
+    assert_rows(minutes.select("chunks", "total_bytes"), [(2, 107)])
 
 
 def test_each_silence_raises_one_alarm(spark, inbox, store, deliver):
