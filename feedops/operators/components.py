@@ -1,6 +1,7 @@
 """Connected components of a graph of any size."""
 
 from collections.abc import Iterator
+from itertools import batched, chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -8,6 +9,9 @@ from pyspark.sql import functions as F
 
 from feedops.sources.folders import ensure_checkpoint_dir
 
+# How many edges a task collapses at a time.
+EDGES_PER_TASK = 200_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """From edges `(node, root)`: each node with the smallest node of its component, which itself has no row.
@@ -20,8 +24,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     node, root, smallest = F.col("node"), F.col("root"), F.col("smallest")
     edges = edges.select("node", "root")
     while True:
+        # The graph shrinks from pass to pass, and the fewer tasks share it, the more each can collapse.
+        edges = edges.checkpoint()
+        tasks = edges.count() // EDGES_PER_TASK + 1
         # A task that is run again may collapse its edges differently, so they are fixed before the next shuffle.
-        edges = edges.distinct().mapInArrow(_local_stars, edges.schema).checkpoint().distinct()
+        edges = edges.coalesce(tasks).mapInArrow(_local_stars, edges.schema).checkpoint()
+        if tasks == 1:
+            return edges
+        edges = edges.distinct()
         # The work is done when no node that points at a smaller one has any other edge.
         ends = edges.select(node, F.lit(True).alias("points")).union(edges.select(root, F.lit(False)))
         unsettled = ends.groupBy("node").agg(((F.count("*") > 1) & F.bool_or("points")).alias("unsettled"))
@@ -38,15 +48,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Collapse whatever is connected within one Arrow batch, which saves passes over the whole graph."""
-    for batch in batches:
+    """Collapse whatever is connected within each lot of edges, which saves passes over the whole graph."""
+    first = next(batches, None)
+    batches = chain([first], batches) if first is not None else []
+    edges = (edge for batch in batches for edge in zip(batch["node"].to_pylist(), batch["root"].to_pylist()))
+    for lot in batched(edges, EDGES_PER_TASK):
         parents: dict = {}
-        for edge in zip(batch["node"].to_pylist(), batch["root"].to_pylist(), strict=True):
+        for edge in lot:
             small, large = sorted(_find_root(parents, node) for node in edge)
             if small != large:
                 parents[large] = small
         nodes = list(parents)
-        yield pa.record_batch([nodes, [_find_root(parents, node) for node in nodes]], schema=batch.schema)
+        yield pa.record_batch([nodes, [_find_root(parents, node) for node in nodes]], schema=first.schema)
 
 
 def _find_root(parents: dict, node: object) -> object:

@@ -122,7 +122,9 @@ def test_throttle_matches_a_loop(spark):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_components_follow_long_chains_and_wide_stars(spark):
+@pytest.mark.parametrize("edges_per_task", [5, 1000])
+def test_components_follow_long_chains_and_wide_stars(spark, monkeypatch, edges_per_task):
+    monkeypatch.setattr("feedops.operators.components.EDGES_PER_TASK", edges_per_task)
     chain = random.Random(0).sample(range(100), 100)
     edges = [*pairwise(chain), *((300, leaf) for leaf in range(200, 260)), (400, 401), (401, 400), (500, 500)]
     expected = [(node, 0) for node in range(1, 100)] + [(node, 200) for node in [*range(201, 260), 300]] + [(401, 400)]
