@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from feedops.llm.resources import by_size, cut_lineage
 from feedops.operators.components import connected_components
 
-_POSTINGS_PER_PART = 1_500_000
+_POSTINGS_PER_PART = 800_000
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 # DivideSkip's balance between merging and probing, from Li, Lu and Lu (ICDE 2008).
@@ -72,7 +72,8 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 75, max_
         # A task that is run again must form the same batches.
         texts.select("doc_id", "text")
         .sortWithinPartitions("doc_id")
-        .mapInArrow(deal, "part long, shingles binary, owners binary")
+        .mapInArrow(deal, "part int, shingles binary, owners binary")
+        .repartitionById(parts, "part")
         .groupBy("part")
         .applyInArrow(lambda part: _invert(part, max_list), "members array<long>, weight long, frequent array<long>")
     )
@@ -234,7 +235,7 @@ def _probe(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
 
 def _shingle_sets(batch: pa.RecordBatch, words: int) -> Iterator[np.ndarray]:
     """The distinct shingle hashes of each text."""
-    for rows in by_size([batch], "text", 4 << 20):
+    for rows in by_size([batch], "text", 2 << 20):
         split = pc.ascii_split_whitespace(pc.ascii_lower(rows["text"].fill_null("")))
         is_word = pc.not_equal(split.flatten(), "")
         coded = split.flatten().filter(is_word).dictionary_encode()
@@ -264,7 +265,7 @@ def _deal_postings(
     A shingle that is very common in the batch sends only `max_list + 1` postings to its own part, and the
     others, at least as many, to a part that depends on the batch. Both parts can tell that it is frequent.
     """
-    for batch in by_size(batches, "text", 12 << 20):
+    for batch in by_size(batches, "text", 8 << 20):
         sets = list(_shingle_sets(batch, words))
         shingles, owners = np.concatenate(sets), np.repeat(batch["doc_id"].to_numpy(), [len(one) for one in sets])
         part = (shingles % np.uint64(parts)).astype(np.min_scalar_type(parts))
@@ -283,7 +284,7 @@ def _deal_postings(
         steps = [zstandard.compress(np.diff(owners[pack], prepend=0).tobytes(), 1) for pack in packs]
         yield pa.record_batch(
             {
-                "part": numbers.astype(np.int64),
+                "part": numbers.astype(np.int32),
                 "shingles": pa.array([shingles[pack].tobytes() for pack in packs], pa.binary()),
                 "owners": pa.array(steps, pa.binary()),
             }

@@ -9,22 +9,28 @@ from pyspark.sql import DataFrame
 
 from feedops.sources.folders import shared_folder
 
-_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(6 << 20),
+}
 
 
 def cut_lineage(rows: DataFrame, name: str) -> DataFrame:
     """Like `checkpoint()`, but into a compressed table in the shared folder, and the shuffles behind it are freed.
 
     Spark otherwise keeps shuffle files until a garbage collection happens to find them unused, so a job
-    would need disk for all its steps at once. A lost executor costs no more than the step that is running.
+    would need disk for all its steps at once. Python gets small batches meanwhile, since they lie outside the
+    heap twice over. A lost executor costs no more than the step that is running.
     """
     spark, folder = rows.sparkSession, shared_folder(rows.sparkSession, name)
-    before = spark.conf.get(_FREE_SHUFFLE_FILES)
-    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+    before = {setting: spark.conf.get(setting) for setting in _STEP_SETTINGS}
     try:
+        for setting, value in _STEP_SETTINGS.items():
+            spark.conf.set(setting, value)
         rows.write.parquet(folder, compression="zstd")
     finally:
-        spark.conf.set(_FREE_SHUFFLE_FILES, before)
+        for setting, value in before.items():
+            spark.conf.set(setting, value)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -38,3 +44,5 @@ def by_size(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int) -> I
             end = max(begin + 1, int(np.searchsorted(ends, done + max_bytes, "right")))
             yield batch[begin:end]
             begin = end
+    # The worker process lives on after the task, and would keep whatever Arrow has pooled.
+    pa.default_memory_pool().release_unused()
