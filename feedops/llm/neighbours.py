@@ -189,10 +189,10 @@ def surviving_pairs(
     return query, row
 
 
-def _k_means(points: np.ndarray, lists: int, rounds: int = 10) -> np.ndarray:
+def _k_means(points: np.ndarray, lists: int, passes: int = 10) -> np.ndarray:
     """Lloyd's algorithm. The points come in random order, so the first ones are the seeds."""
     centroids = points[:lists].copy()
-    for _ in range(rounds):
+    for _ in range(passes):
         nearest = _nearest(points, centroids)
         sizes = np.bincount(nearest, minlength=lists)
         sums = np.column_stack([np.bincount(nearest, column, lists) for column in points.T])
