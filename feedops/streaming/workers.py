@@ -71,8 +71,19 @@ def follow_open_steps(spark: SparkSession, inbox: str, store: str, trigger: dict
         folder = new_load(spark, f"{store}/steps", batch_id)
         batch.write.parquet(folder)
         compact_loads(spark, f"{store}/steps", _STEPS, STEP)
-        touched = spark.read.schema(_STEPS).parquet(folder).select("worker").distinct().checkpoint()
-        steps = current_rows(spark, f"{store}/steps", _STEPS, STEP).join(touched, "worker", "left_semi").checkpoint()
+        # Only the steps from a worker's earliest change on matter, and the open ones that nothing superseded before it.
+        changes = spark.read.schema(_STEPS).parquet(folder).groupBy("worker").agg(F.min("started_at").alias("since"))
+        stored = spark.read.schema(OPEN_STEPS).parquet(*live_loads(spark, f"{store}/open", before=batch_id))
+        stored, is_recent = stored.join(changes, "worker", "left"), F.col("started_at") >= F.col("since")
+        is_settled = F.col("since").isNull() | (F.col("superseded_at") < F.col("since")).eqNullSafe(True)
+        steps = (
+            current_rows(spark, f"{store}/steps", _STEPS, STEP)
+            .join(changes.hint("rebalance"), "worker")
+            .where(is_recent)
+            .drop("since")
+            .union(stored.where(~is_settled & ~is_recent).select(*STEP, "started_at", F.lit(False)))
+            .checkpoint()
+        )
 
         # A step is superseded at the worker's next instant with a start, unless only its own run starts then.
         # In that case it is at the next handover: an instant not held by the same single run as the one before.
@@ -91,8 +102,7 @@ def follow_open_steps(spark: SparkSession, inbox: str, store: str, trigger: dict
             .withColumn("state", F.when(F.col("superseded_at").isNull(), "running").otherwise("abandoned"))
             .select(*STEP, "started_at", "superseded_at", "state")
         )
-        stored = spark.read.schema(OPEN_STEPS).parquet(*live_loads(spark, f"{store}/open", before=batch_id))
-        open_steps = stored.join(touched, "worker", "left_anti").unionByName(recomputed)
+        open_steps = stored.where(is_settled).drop("since").unionByName(recomputed)
         open_steps.write.parquet(new_load(spark, f"{store}/open", batch_id, full=True))
 
     writer = changed_steps.writeStream.outputMode("update").foreachBatch(update)

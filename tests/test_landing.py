@@ -12,7 +12,7 @@ from feedops.plans.freshness import local_versions, refresh_plan
 from feedops.plans.plain_files import LOADED_CARRIERS, adopt_mirror, mirror_export, refresh_and_load
 from feedops.plans.refresh import held_files, held_snapshots
 from feedops.plans.saved_logs import history_export, history_import
-from feedops.plans.snapshots import read_csv_files
+from feedops.plans.snapshots import read_csv_files, snapshot_quarantine
 from feedops.sources.folders import current_rows
 from feedops.sources.landing import ingest_landing, list_archives, list_files, open_payload, read_files, write_files
 from tests import brute_force
@@ -144,6 +144,7 @@ def test_from_landed_files_to_exported_files_and_back(spark, tmp_path, monkeypat
     assert {row.status for row in ingest_landing(spark, str(export), f"{tmp_path}/again").collect()} == {"ingested"}
     snapshots = spark.read.parquet(f"{tmp_path}/again/csv_snapshots.parquet")
     assert_rows(snapshots.select("feed", "version_ts", "body"), [("Roll", new, latin)])
+    assert_rows(snapshot_quarantine(spark, f"{tmp_path}/again").select("feed", "reason"), [("Roll", "bad_header")])
 
 
 def test_payloads_too_large_for_a_row_are_stored_and_loaded_once(spark, tmp_path, store, monkeypatch):

@@ -169,8 +169,9 @@ def test_status_ticks(spark, awkward, inbox, store, stored, rough_ride):
     assert_matches_sql(stored("status").drop("ticked_at"), awkward, sql.STATUS_TICKS)
 
 
-def test_open_steps(awkward, stored, rough_ride):
-    rough_ride(workers.follow_open_steps, "update_history")
+@pytest.mark.parametrize("order", [None, [("ts", "ascending")]])
+def test_open_steps(awkward, stored, rough_ride, order):
+    rough_ride(workers.follow_open_steps, "update_history", order=order)
     assert_matches_sql(stored("open"), awkward, sql.OPEN_STEPS)
 
 
