@@ -51,18 +51,16 @@ def tokenize_into_pieces(
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = TextEncoder(vocabulary), end_id.to_bytes(4, "little")
-        for batch in by_size(batches, "text", 32 << 20):
-            encoded = encoder.encode(batch["text"]).to_numpy(zero_copy_only=False)
-            for first in range(0, len(batch), 1000):
-                pieces = []
-                for row, ids in enumerate(encoded[first : first + 1000], first):
-                    data, total = ids.astype("<u4", copy=False).tobytes() + end, len(ids) + 1
-                    for start in range(0, total, window):
-                        length = min(window, total - start)
-                        pieces.append((row, start, length, total, data[4 * start : 4 * (start + length)]))
-                rows, *columns = map(pa.array, zip(*pieces))
-                names = ["doc_id", "start", "length", "doc_tokens", "ids"]
-                yield pa.record_batch([batch["doc_id"].take(rows), *columns], names)
+        for batch in by_size(batches, "text", 8 << 20):
+            pieces = []
+            for row, ids in enumerate(encoder.encode(batch["text"]).to_numpy(zero_copy_only=False)):
+                data, total = ids.astype("<u4", copy=False).tobytes() + end, len(ids) + 1
+                for start in range(0, total, window):
+                    length = min(window, total - start)
+                    pieces.append((row, start, length, total, data[4 * start : 4 * (start + length)]))
+            rows, *columns = map(pa.array, zip(*pieces))
+            names = ["doc_id", "start", "length", "doc_tokens", "ids"]
+            yield pa.record_batch([batch["doc_id"].take(rows), *columns], names)
 
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     return texts.mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")

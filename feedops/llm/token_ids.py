@@ -2,8 +2,10 @@
 
 import os
 from collections.abc import Callable
+from functools import partial
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
@@ -12,6 +14,7 @@ from tokenizers import Tokenizer
 _PROBE = " One Two,  three.\nÉté's FINE...\t(4,56) déjà, Vu. \r\n"
 
 _CALL_BYTES = 1 << 18
+_REMEMBERED_BYTES = 24 << 20
 
 
 def read_vocabulary(file: str) -> bytes:
@@ -26,6 +29,24 @@ def encode_parts(parts: pa.ListArray, encode: Callable[[pa.Array], pa.ListArray]
     return pa.ListArray.from_arrays(ids.offsets.take(parts.offsets), ids.values)
 
 
+def remembering(encode: Callable[[pa.Array], pa.Array]) -> Callable[[pa.Array], pa.Array]:
+    """The same function of distinct strings, but what it gave for earlier ones is looked up, in bounded memory."""
+    known = results = None
+
+    def encode_new(strings: pa.Array) -> pa.Array:
+        nonlocal known, results
+        if known is None or known.nbytes + results.nbytes > _REMEMBERED_BYTES:
+            known, results = strings, encode(strings)
+            return results
+        places = pc.index_in(strings, known).fill_null(-1).to_numpy().copy()
+        new = strings.filter(places < 0)
+        places[places < 0] = np.arange(len(new)) + len(known)
+        known, results = pa.concat_arrays([known, new]), pa.concat_arrays([results, encode(new)])
+        return results.take(places)
+
+    return encode_new
+
+
 class TextEncoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`.
 
@@ -37,16 +58,20 @@ class TextEncoder:
     def __init__(self, vocabulary: bytes, plain_specials: bool = False):
         # A task has one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_buffer(vocabulary)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._tokenizer.encode_special_tokens = plain_specials
+        tokenizer = Tokenizer.from_buffer(vocabulary)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        tokenizer.encode_special_tokens = plain_specials
+        self._encode_whole = partial(_ask_tokenizer, tokenizer)
+        suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+        word_ends = [number for token, number in tokenizer.get_vocab().items() if suffix and token.endswith(suffix)]
+        self._encode_stems = remembering(partial(_ask_in_lines, tokenizer, np.array(word_ends, np.uint32)))
         probe = pa.array([_PROBE])
         self._by_word = self._encode_by_word(probe).equals(self._encode_whole(probe))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. A null text has none."""
-        texts = texts.fill_null("")
+        texts = texts.cast(pa.string()).fill_null("")
         return self._encode_by_word(texts) if self._by_word else self._encode_whole(texts)
 
     def _encode_by_word(self, texts: pa.Array) -> pa.ListArray:
@@ -55,13 +80,27 @@ class TextEncoder:
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         folded = pc.replace_substring(pc.replace_substring(pc.ascii_lower(words), ",", " ,"), ".", " .")
         words = pc.if_else(pc.match_substring_regex(words, r"^\pL+[.,]?$"), folded, words)
-        return encode_parts(pc.ascii_split_whitespace(words), self._encode_whole)
-
-    def _encode_whole(self, texts: pa.Array) -> pa.ListArray:
-        step = max(1, min(4096, _CALL_BYTES * len(texts) // (texts.nbytes + 1)))
-        chunks = []
-        for begin in range(0, len(texts), step):
-            some = texts[begin : begin + step].to_numpy(zero_copy_only=False).tolist()
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            chunks.append(pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32())))
-        return pa.chunked_array(chunks, pa.list_(pa.uint32())).combine_chunks()
+        return encode_parts(pc.ascii_split_whitespace(words), self._encode_stems)
+
+
+def _ask_in_lines(tokenizer: Tokenizer, word_ends: np.ndarray, words: pa.Array) -> pa.ListArray:
+    """Words of letters are sent many to a line, which halves the cost, if the ids show where each word ends."""
+    is_plain = pc.match_substring_regex(words, r"^\pL+$").to_numpy(zero_copy_only=False) & (len(word_ends) > 0)
+    plain = words.filter(is_plain)
+    lines = pc.binary_join(pa.ListArray.from_arrays([*range(0, len(plain), 200), len(plain)], plain), " ")
+    ids = _ask_tokenizer(tokenizer, lines).values
+    ends = np.flatnonzero(np.isin(ids.to_numpy(), word_ends, kind="table")) + 1
+    if len(ends) != len(plain):
+        return _ask_tokenizer(tokenizer, words)
+    answers = [pa.ListArray.from_arrays(np.append(0, ends), ids), _ask_tokenizer(tokenizer, words.filter(~is_plain))]
+    return pa.concat_arrays(answers).take(np.argsort(np.argsort(~is_plain, kind="stable")))
+
+
+def _ask_tokenizer(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
+    step = max(1, min(4096, _CALL_BYTES * len(texts) // (texts.nbytes + 1)))
+    chunks = []
+    for begin in range(0, len(texts), step):
+        some = texts[begin : begin + step].to_numpy(zero_copy_only=False).tolist()
+        encodings = tokenizer.encode_batch_fast(some, add_special_tokens=False)
+        chunks.append(pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32())))
+    return pa.chunked_array(chunks, pa.list_(pa.uint32())).combine_chunks()

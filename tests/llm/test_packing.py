@@ -37,10 +37,13 @@ def sequence_lengths(pieces: list, window: int) -> list[int]:
 
 
 @pytest.mark.parametrize("file", ["word_bpe_49k.json", "byte_bpe_50k.json"])
-def test_encoding_gives_the_ids_of_the_library(file):
+def test_encoding_gives_the_ids_of_the_library(file, monkeypatch):
+    monkeypatch.setattr("feedops.llm.token_ids._REMEMBERED_BYTES", 50_000)
     rng = random.Random(0)
     texts = ODD_TEXTS + ["".join(rng.choices("".join(ODD_TEXTS[1:]), k=40)) for _ in range(2000)]
-    assert TextEncoder(read_vocabulary(file)).encode(pa.array(["", *texts])[1:]).to_pylist() == library_ids(texts, file)
+    encoder, column = TextEncoder(read_vocabulary(file)), pa.array(texts)
+    batches = [encoder.encode(column[first : first + 10]).to_pylist() for first in range(0, len(texts), 10)]
+    assert sum(batches, []) == library_ids(texts, file)
 
 
 def test_least_squares_meet_the_conditions_of_an_optimum():
