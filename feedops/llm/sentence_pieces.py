@@ -8,6 +8,7 @@ alignment. The ids are those that the library gives for the whole text. Nothing
 
 import re
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
 from feedops.llm.resources import by_size
-from feedops.llm.token_ids import encode_parts, read_vocabulary
+from feedops.llm.token_ids import encode_parts, read_vocabulary, remembering
 
 # How pieces spell a space. Normalised texts here keep the plain one.
 _SPACE_MARK = "▁"
@@ -87,13 +88,17 @@ class Normaliser:
         return mapped, np.concatenate([*sources, origins[done:]]), deleted
 
 
-def encode_with_offsets(documents: DataFrame, model_file: str = "piece_bpe_32k.model") -> DataFrame:
+def encode_with_offsets(
+    documents: DataFrame, model_file: str = "piece_bpe_32k.model", with_decoded: bool = False
+) -> DataFrame:
     """Per row `doc_id`, the `ids` of its whole text, and `borders`: piece i covers the bytes from border i to i + 1.
 
     Where several pieces make up one character, the last gets all its bytes. A null or empty text has no ids and
     one border. Rows are encoded one by one, whatever their `doc_id`; other columns are ignored.
+    `with_decoded` adds the text that the ids spell, and saves the second Python process that `decode` would need.
     """
-    model = ModelProto.FromString(read_vocabulary(model_file))
+    vocabulary = read_vocabulary(model_file)
+    model = ModelProto.FromString(vocabulary)
     normaliser = Normaliser(model)
     spelled = [b"?" if one.type == one.BYTE else one.piece.replace(_SPACE_MARK, " ").encode() for one in model.pieces]
     widths = np.array([len(piece) for piece in spelled])
@@ -105,9 +110,11 @@ def encode_with_offsets(documents: DataFrame, model_file: str = "piece_bpe_32k.m
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         merger = SentencePieceProcessor(model_proto=merges_only)
-        for batch in by_size(batches, "text", 6 << 20):
+        decoder = SentencePieceProcessor(model_proto=vocabulary)
+        merge = remembering(partial(_merge, merger=merger, widths=widths))
+        for batch in by_size(batches, "text", 3 << 20):
             texts, alignments = zip(*(normaliser.normalise(text.as_py() or b"") for text in batch["text"]))
-            pieces = encode_parts(_words(texts, has_phrases), lambda words: _merge(words, merger, widths))
+            pieces = encode_parts(_words(texts, has_phrases), merge)
             counts, ids = pieces.offsets.to_numpy(), pieces.values.field("id")
             ends = np.cumulative_sum(pieces.values.field("width").to_numpy(), dtype=np.int32, include_initial=True)
             projected = [
@@ -116,10 +123,12 @@ def encode_with_offsets(documents: DataFrame, model_file: str = "piece_bpe_32k.m
             ]
             borders = pa.ListArray.from_arrays(counts + np.arange(len(counts)), np.concatenate(projected))
             columns = [batch["doc_id"], pa.ListArray.from_arrays(counts, ids), borders]
-            yield pa.record_batch(columns, ["doc_id", "ids", "borders"])
+            encoded = pa.record_batch(columns, ["doc_id", "ids", "borders"])
+            yield encoded.append_column("decoded", _spell(encoded["ids"], decoder)) if with_decoded else encoded
 
     sources = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-    return sources.mapInArrow(encode, "doc_id long, ids array<int>, borders array<int>")
+    schema = "doc_id long, ids array<int>, borders array<int>"
+    return sources.mapInArrow(encode, f"{schema}, decoded string" if with_decoded else schema)
 
 
 def _words(texts: tuple[np.ndarray, ...], has_phrases: bool) -> pa.ListArray:
@@ -155,19 +164,23 @@ def decode(ids: Column, model_file: str = "piece_bpe_32k.model") -> Column:
     def spell(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         decoder = SentencePieceProcessor(model_proto=model)
         for batch in batches:
-            rows = batch.to_numpy(zero_copy_only=False)
-            texts = (decoder.decode(row.tolist()) if row is not None and len(row) else "" for row in rows)
-            yield pa.array(texts, pa.string(), size=len(rows))
+            yield _spell(batch, decoder)
 
     return spell(ids)
 
 
+def _spell(ids: pa.ListArray, decoder: SentencePieceProcessor) -> pa.Array:
+    rows = ids.to_numpy(zero_copy_only=False)
+    texts = (decoder.decode(row.tolist()) if row is not None and len(row) else "" for row in rows)
+    return pa.array(texts, pa.string(), size=len(rows))
+
+
 def piece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document the number of its pieces, and digests of their ids and of the text that they decode to."""
-    encoded = encode_with_offsets(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+    encoded = encode_with_offsets(spark.read.parquet(f"{tables_dir}/documents.parquet"), with_decoded=True)
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(decode(F.col("ids")), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
