@@ -16,6 +16,7 @@ from hashlib import blake2b
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 # A node is its digest, the bytes of text under it and the size of its descendants, which follow it directly.
 _NODE = "<16sII"
@@ -25,7 +26,8 @@ _NODE_BYTES = struct.calcsize(_NODE)
 _SENTENCE = re.compile(rb"(?s)(?=.)(?:[^.!?\xe3]++|\xe3(?!\x80\x82))*+(?:[.!?]++|\xe3\x80\x82)?\s*+")
 _PARAGRAPHS_PER_SECTION = 8
 
-_SPANS = "array<struct<start: long, end: long>>"
+_SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
+_EDIT = pa.struct({"likeness": pa.float64(), "removed": _SPANS, "added": _SPANS})
 
 
 def merkle_tree(text: Column) -> Column:
@@ -47,15 +49,32 @@ def compare_trees(old: Column, new: Column) -> Column:
     has only moved is no edit, though it changes the root. A null tree counts as that of an empty text.
     """
 
-    @F.arrow_udf(f"likeness double, removed {_SPANS}, added {_SPANS}")
+    @F.arrow_udf(from_arrow_type(_EDIT))
     def compare(olds: pa.Array, news: pa.Array) -> pa.Array:
-        empty, spans = _build_tree(b""), pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
-        results = [_compare(old.as_py() or empty, new.as_py() or empty) for old, new in zip(olds, news)]
-        return pa.array(results, pa.struct({"likeness": pa.float64(), "removed": spans, "added": spans}))
+        empty = _build_tree(b"")
+        return pa.array([_compare(old.as_py() or empty, new.as_py() or empty) for old, new in zip(olds, news)], _EDIT)
 
     return compare(old["nodes"], new["nodes"])
 
 
+def compare_versions(text: Column, *versions: Column) -> Column:
+    """A struct of the text's `root` and, in `versions`, the `root` of each other text and its `edit` of the first.
+
+    This is `merkle_tree` and `compare_trees` in one pass, for trees that need not be kept.
+    """
+    fields = pa.struct({"root": pa.string(), "versions": pa.list_(pa.struct({"root": pa.string(), "edit": _EDIT}))})
+
+    @F.arrow_udf(from_arrow_type(fields))
+    def compare(*columns: pa.Array) -> pa.Array:
+        results = []
+        for texts in zip(*(column.cast(pa.large_binary()) for column in columns)):
+            tree, *others = (_build_tree(data.as_py() or b"") for data in texts)
+            results.append((tree[:16].hex(), [(other[:16].hex(), _compare(tree, other)) for other in others]))
+        return pa.array(results, fields)
+
+    return compare(text, *versions)
+
+
 def locate_edits(old: DataFrame, new: DataFrame) -> DataFrame:
     """From two tables of `doc_id` and `tree`: each document whose root differs, with the fields of `compare_trees`.
 
