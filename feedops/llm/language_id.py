@@ -3,10 +3,10 @@
 All languages share the pieces of one public vocabulary, and each has its own probabilities for them. The
 likelihood of a word is the sum, over all ways to cut it into pieces, of the product of their probabilities;
 the forward algorithm computes it. Training is expectation maximisation over the same lattices.
-No piece spans two words, so each distinct word of a batch is worked out only once.
+No piece spans two words, so a word that was seen shortly before is not worked out again.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from feedops.llm.resources import by_size, cut_lineage
-from feedops.llm.token_ids import read_vocabulary
+from feedops.llm.token_ids import read_vocabulary, remembering
 
 UNDETERMINED = "und"
 
@@ -27,7 +27,7 @@ _MAX_LANGUAGES = 500
 _SMOOTHING = 0.001
 # A longer run of text without white space counts as several words of this many bytes.
 _WORD_BYTES = 128
-_LATTICE_CELLS = 1 << 21
+_LATTICE_CELLS = 1 << 20
 
 
 class Vocabulary:
@@ -110,24 +110,31 @@ class LanguageModel:
     log_probs: np.ndarray
     log_priors: np.ndarray
 
-    def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
-        """One row for each text and the columns of `log_probs`."""
-        split = pc.utf8_split_whitespace(texts.fill_null(""))
-        coded, columns = split.values.dictionary_encode(), self.log_probs.shape[1]
-        of_words = [np.empty((0, columns))]
-        for some in by_size([pa.record_batch({"word": coded.dictionary})], "word", _LATTICE_CELLS // columns):
+    def score_words(self, words: pa.Array) -> pa.FixedSizeListArray:
+        """The log likelihood of each word under each column of `log_probs`; 0 for the empty word."""
+        columns = self.log_probs.shape[1]
+        scores = [np.empty((0, columns))]
+        for some in by_size([pa.record_batch({"word": words})], "word", _LATTICE_CELLS // columns):
             lattice = self.vocabulary.lattice(some["word"])
             of_parts = lattice.forward(self.log_probs)[lattice.last]
-            of_words.append(np.add.reduceat(of_parts, np.searchsorted(lattice.word, np.arange(len(some)))))
-        of_words = np.concatenate(of_words)
-        of_words[pc.binary_length(coded.dictionary).to_numpy() == 0] = 0
+            scores.append(np.add.reduceat(of_parts, np.searchsorted(lattice.word, np.arange(len(some)))))
+        scores = np.concatenate(scores)
+        scores[pc.binary_length(words).to_numpy() == 0] = 0
+        return pa.FixedSizeListArray.from_arrays(scores.ravel(), columns)
+
+    def score_texts(self, texts: pa.Array, score_words: Callable[[pa.Array], pa.Array]) -> np.ndarray:
+        """The log joint probability of each text with each column of `log_probs`."""
+        split = pc.utf8_split_whitespace(texts.fill_null(""))
+        coded = split.values.dictionary_encode()
+        of_words = score_words(coded.dictionary).flatten().to_numpy().reshape(-1, len(self.log_priors))
         # Even an empty text splits into one empty word, so every text has a first word.
         word_nos, firsts = coded.indices.to_numpy(), split.offsets.to_numpy()[:-1]
-        return np.column_stack([np.add.reduceat(column.copy().take(word_nos), firsts) for column in of_words.T])
+        sums = [np.add.reduceat(column.copy().take(word_nos), firsts) for column in of_words.T]
+        return np.column_stack(sums) + self.log_priors
 
 
 def train_language_model(
-    labelled: DataFrame, model_file: str = "piece_bpe_32k.model", documents_per_language: int = 2000, rounds: int = 3
+    labelled: DataFrame, model_file: str = "piece_bpe_32k.model", documents_per_language: int = 2000, passes: int = 3
 ) -> LanguageModel:
     """Learn from `text` and `lang`. Unlabelled rows are passed over, and without any label no language is learnt.
 
@@ -162,7 +169,7 @@ def train_language_model(
         yield pa.record_batch([*np.nonzero(totals), totals[totals > 0]], ["piece", "language", "count"])
 
     log_probs = np.full((len(vocabulary.pieces), len(languages) + 1), -np.log(len(vocabulary.pieces)))
-    for _ in range(rounds):
+    for _ in range(passes):
         expected = words.mapInArrow(expect, "piece long, language long, count double")
         piece, column, count = expected.groupBy("piece", "language").sum("count").toArrow().columns
         counts = np.zeros(log_probs.shape)
@@ -181,15 +188,17 @@ def identify_language(text: Column, model: LanguageModel) -> Column:
     """
 
     @F.arrow_udf("lang string, score double")
-    def predict(texts: pa.Array) -> pa.Array:
-        # The table of distinct words has a column for each language, so more languages mean smaller batches.
-        batches = by_size([pa.record_batch({"text": texts})], "text", (100 << 20) // len(model.log_priors))
-        joint = np.concatenate([model.log_likelihoods(batch["text"]) for batch in batches]) + model.log_priors
-        best = joint[:, :-1].argmax(axis=1)
-        score = np.exp(joint[np.arange(len(texts)), best] - np.logaddexp.reduce(joint, axis=1))
-        has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False)
-        lang = pc.if_else(has_letter, pa.array(model.languages).take(best), UNDETERMINED)
-        return pa.StructArray.from_arrays([lang, pc.if_else(has_letter, score, 0.0)], ["lang", "score"])
+    def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        score_words = remembering(model.score_words)
+        for texts in batches:
+            # The table of distinct words has a column for each language, so more languages mean smaller chunks.
+            chunks = by_size([pa.record_batch({"text": texts})], "text", (20 << 20) // len(model.log_priors))
+            joint = np.concatenate([model.score_texts(chunk["text"], score_words) for chunk in chunks])
+            best = joint[:, :-1].argmax(axis=1)
+            score = np.exp(joint[np.arange(len(texts)), best] - np.logaddexp.reduce(joint, axis=1))
+            has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False)
+            lang = pc.if_else(has_letter, pa.array(model.languages).take(best), UNDETERMINED)
+            yield pa.StructArray.from_arrays([lang, pc.if_else(has_letter, score, 0.0)], ["lang", "score"])
 
     if not model.languages:
         return F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
