@@ -81,8 +81,9 @@ def remove_repeats(
         runs = runs.where(F.col("bucket").isNotNull())
         # Spark can split a hot key of the join only if the counts are dealt out anew.
         buckets = runs.groupBy("bucket").count().where(F.col("count") > 1).hint("rebalance")
+        parts = F.when(F.col("count") > bucket_rows, F.ceil(F.col("count") / max(4, bucket_rows // 4))).otherwise(1)
         wanted = (
-            runs.join(buckets.select("bucket", F.ceil(F.col("count") / bucket_rows).alias("parts")), "bucket")
+            runs.join(buckets.select("bucket", parts.alias("parts")), "bucket")
             .groupBy(*_PIECE)
             .agg(F.collect_set(F.struct("bucket", "parts", "begin", "anchor", "end")).alias("runs"))
         )
