@@ -1,6 +1,7 @@
 """Rows worked out by hand for ties, exact limits and daylight saving time. All input is made up for the tests."""
 
 import hashlib
+import json
 from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import date, datetime, timedelta
 
@@ -23,6 +24,12 @@ HELD = V1 + timedelta(seconds=0.5)
 HANDOVER, LAST_CHUNK, LAST_BEAT = at(120.500001), at(121.500001), at(120.000001)
 NOV, FEB, FEB_UPPER, JAN = "Crash_2024Nov.zip", "Crash_2025Feb.zip", "Crash_2025FEB.zip", "Marks_2025Jan.zip"
 QUOTED_FLAG = '{"updated": "true"}'
+SAVED_LOG = json.dumps(
+    [
+        {"type": "ftp", "status": status, "timestamp": at(second).isoformat()}
+        for second, status in [(0, "updating"), (1, "success"), (1, "failed"), (1, "updating"), (2, "updating")]
+    ]
+)
 
 FLEET = {
     "feeds": [("Roll", "socrata", "https://Data.Example:8/x"), ("Idle", "socrata", ""), ("Crash", "ftp", "")]
@@ -55,6 +62,7 @@ FLEET = {
         (9, "r5", "ada", "socrata", "no_update", at(30), QUOTED_FLAG),
         (10, None, "ada", "sms", "Success", at(30), None),
     ],
+    "history_files": [(name, "ada", SAVED_LOG) for name in ("log", "copy")],
     "progress": [
         ("Roll", "r1", 0, "ada", at(0), "start", 99),
         ("Roll", "r1", 1, "ada", at(0.499999), "chunk", MB),
@@ -124,6 +132,18 @@ EXPECTED = {
         (6, "error", "failed", "string", "Slow", None, None),
         (9, "updated", "no_update", "string", "true", None, None),
     ],
+    "saved_log_pairing": [
+        ("ada", "ftp", at(0), "abandoned", None, None),
+        ("ada", "ftp", at(1), "failed", at(1), 0.0),
+        ("ada", "ftp", at(2), "open", None, None),
+    ],
+    "running_bytes": [
+        ("Roll", "r1", 1, at(0.499999), MB, 0.499999, 1.0, 1 / 0.499999),
+        ("Roll", "r1", 2, at(0.5), MB, 0.5, 1.0, 2.0),
+        ("Roll", "r1", 3, at(60.5), 2 * MB, 60.5, 2.0, 2 / 60.5),
+        ("Roll", "r2", 0, HANDOVER, MB, 0.0, 1.0, 10.0),
+        ("Roll", "r2", 1, LAST_CHUNK, 2 * MB, 1.0, 2.0, 2.0),
+    ],
     "progress_samples": [
         ("Roll", "r1", 2, at(0.5), 1.0, 2.0),
         ("Roll", "r1", 3, at(60.5), 2.0, 2 / 60.5),
@@ -177,6 +197,12 @@ EXPECTED = {
         ("Crash", "FTP DATASETS", FEB, FEB_UPPER, "Updated", None, None),
         ("Marks", "SMS DATASETS", "Not Found", JAN, "Needs Update", None, None),
     ],
+    "file_name_months": [
+        *(("Crash", side, NOV, "2024Nov", date(2024, 11, 1), "2024Nov", True) for side in ("remote", "local")),
+        *(("Crash", side, FEB, "2025Feb", date(2025, 2, 1), "2025Feb", True) for side in ("remote", "local")),
+        ("Crash", "remote", FEB_UPPER, "2025FEB", date(2025, 2, 1), "2025Feb", True),
+        ("Crash", "local", "notes", None, None, None, False),
+    ],
     "newest_files": [
         ("Crash", "remote", FEB_UPPER, date(2025, 2, 1), None, 3, True),
         ("Crash", "local", FEB, date(2025, 2, 1), 4, 2, False),
