@@ -1,4 +1,4 @@
-"""Group documents whose sets of word shingles are alike, by an exact T-occurrence search of an inverted index.
+"""Join documents whose sets of word shingles are alike, by an exact T-occurrence search of an inverted index.
 
 A document of n shingles can only link to documents that occur in at least T = threshold * n of its inverted lists.
 
@@ -9,7 +9,7 @@ A document of n shingles can only link to documents that occur in at least T = t
    shingles sorted, and candidates that still lack overlap are probed there by binary search.
 4. Documents that could link through frequent shingles alone are paired by the rarest of these.
 
-Groups of copies must not cost all their pairs. So each document is first tried against its likeliest partners
+Finding groups must not cost all their pairs. So each document is first tried against its likeliest partners
 only, and afterwards just those candidates are examined that still lie in different groups. No link that
 would join two groups is missed. Shingles are compared by 64-bit hashes.
 """
@@ -49,6 +49,64 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 75, max_
     their texts differ, the one with the greatest `xxhash64` counts. Rows without a `doc_id` take no part.
     Other columns are ignored, texts may have any length, and no rows give no rows.
     """
+    sizes, profiles, candidates, prefixes = _find_candidates(documents, words, percent, max_list)
+
+    undecided = candidates.where(~F.col("is_link")).drop("is_link")
+    best = undecided.groupBy("doc_id").agg(F.max(F.struct("overlap", "other")).alias("best")).select("doc_id", "best.*")
+    likeliest = best.unionByName(_pivot_pairs(prefixes, percent))
+    links = candidates.where(F.col("is_link")).select("doc_id", "other").union(_probe(likeliest, profiles, percent))
+    groups = connected_components(cut_lineage(links, "links").toDF("node", "root"))
+
+    remaining = (
+        undecided.join(groups.toDF("doc_id", "group"), "doc_id", "left")
+        .join(groups.toDF("other", "other_group"), "other", "left")
+        .where(F.coalesce("group", "doc_id") != F.coalesce("other_group", "other"))
+        .select("doc_id", "other", "overlap")
+        .unionByName(_pairs_across_groups(prefixes, groups, percent))
+    )
+    bridges = cut_lineage(_probe(remaining, profiles, percent), "bridges")
+    if not bridges.isEmpty():
+        groups = connected_components(groups.union(bridges))
+    return sizes.join(groups.toDF("doc_id", "group"), "doc_id", "left").select(
+        "doc_id", F.col("size").alias("n_shingles"), F.coalesce("group", "doc_id").alias("component_id")
+    )
+
+
+def similar_pairs(documents: DataFrame, words: int = 5, percent: int = 75, max_list: int = 64) -> DataFrame:
+    """The links themselves: `doc_id`, the smaller `other`, their `n_common` shingles, `similarity` and `is_copy`.
+
+    Equal texts are represented by their smallest id. Each copy has one row, which names its representative, and
+    every link between two representatives has one. Many near copies of one text make all their pairs; where
+    only the groups matter, `similar_groups` avoids that cost. Sets, links and odd rows are as described there.
+    """
+    texts = documents.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
+    digests = texts.groupBy("doc_id").agg(F.max_by(F.unhex(F.sha2("text", 256)), F.xxhash64("text")).alias("digest"))
+    digests = cut_lineage(digests, "text-digests")
+    representatives = digests.groupBy("digest").agg(F.min("doc_id").alias("other")).hint("rebalance")
+    copies = digests.join(representatives, "digest").where(F.col("doc_id") != F.col("other"))
+    copies = cut_lineage(copies.select("doc_id", "other"), "copies")
+
+    distinct = cut_lineage(texts.join(copies, "doc_id", "left_anti"), "distinct-texts")
+    sizes, profiles, candidates, prefixes = _find_candidates(distinct, words, percent, max_list)
+    each_alone = sizes.select("doc_id", F.col("doc_id").alias("group"))
+    pairs = (
+        candidates.drop("is_link")
+        .unionByName(_pairs_across_groups(prefixes, each_alone, percent))
+        .groupBy(F.greatest("doc_id", "other").alias("doc_id"), F.least("doc_id", "other").alias("other"))
+        .agg(F.max("overlap").alias("overlap"))
+    )
+    links = _measure(pairs, profiles).where(_suffices(F.col("n_common"), percent))
+    similarity = F.col("n_common") / (F.col("size") + F.col("other_size") - F.col("n_common"))
+    links = links.select("doc_id", "other", "n_common", similarity.alias("similarity"), F.lit(False).alias("is_copy"))
+
+    sets = sizes.where(F.col("size") > 0).select(F.col("doc_id").alias("other"), F.col("size").alias("n_common"))
+    return links.unionByName(copies.join(sets, "other").withColumns({"similarity": F.lit(1.0), "is_copy": F.lit(True)}))
+
+
+def _find_candidates(
+    documents: DataFrame, words: int, percent: int, max_list: int
+) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Build and search the index. Returns the set sizes, the profiles, the candidates and the frequent prefixes."""
     if not 0 < percent <= 100:
         raise ValueError("percent must be above 0 and at most 100")
     texts = documents.where(F.col("doc_id").isNotNull()).select(
@@ -89,27 +147,8 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 75, max_
         .select("doc_id", "other", "overlap", _suffices(F.col("overlap"), percent).alias("is_link"))
     )
     candidates = cut_lineage(candidates, "candidates")
-    undecided = candidates.where(~F.col("is_link")).drop("is_link")
     prefixes = cut_lineage(_frequent_prefixes(profiles, percent), "frequent-prefixes")
-
-    best = undecided.groupBy("doc_id").agg(F.max(F.struct("overlap", "other")).alias("best")).select("doc_id", "best.*")
-    likeliest = best.unionByName(_pivot_pairs(prefixes, percent))
-    links = candidates.where(F.col("is_link")).select("doc_id", "other").union(_probe(likeliest, profiles, percent))
-    groups = connected_components(cut_lineage(links, "links").toDF("node", "root"))
-
-    remaining = (
-        undecided.join(groups.toDF("doc_id", "group"), "doc_id", "left")
-        .join(groups.toDF("other", "other_group"), "other", "left")
-        .where(F.coalesce("group", "doc_id") != F.coalesce("other_group", "other"))
-        .select("doc_id", "other", "overlap")
-        .unionByName(_pairs_across_groups(prefixes, groups, percent))
-    )
-    bridges = cut_lineage(_probe(remaining, profiles, percent), "bridges")
-    if not bridges.isEmpty():
-        groups = connected_components(groups.union(bridges))
-    return sizes.join(groups.toDF("doc_id", "group"), "doc_id", "left").select(
-        "doc_id", F.col("size").alias("n_shingles"), F.coalesce("group", "doc_id").alias("component_id")
-    )
+    return sizes, profiles, candidates, prefixes
 
 
 def _suffices(overlap: Column, percent: int) -> Column:
@@ -217,19 +256,27 @@ def _pairs_across_groups(prefixes: DataFrame, groups: DataFrame, percent: int) -
 
 def _probe(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
     """The pairs that link once their common frequent shingles are added to their `overlap`."""
+    return _measure(pairs, profiles).where(_suffices(F.col("n_common"), percent)).select("doc_id", "other")
+
+
+def _measure(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The pairs with `size`, `other_size` and `n_common`: their `overlap` plus their common frequent shingles."""
 
     @F.arrow_udf("long")
     def count_common(own: pa.Array, others: pa.Array) -> pa.Array:
         sides = zip(own.to_numpy(zero_copy_only=False), others.to_numpy(zero_copy_only=False))
-        counts = [np.sum(held.take(held.searchsorted(wanted), mode="clip") == wanted) for wanted, held in sides]
+        counts = [
+            np.sum(held.take(held.searchsorted(wanted), mode="clip") == wanted) if len(held) else 0
+            for wanted, held in sides
+        ]
         return pa.array(counts, pa.int64())
 
     sets = profiles.select("doc_id", "size", "frequent")
     return (
         pairs.join(sets, "doc_id")
         .join(sets.toDF("other", "other_size", "other_frequent"), "other")
-        .where(_suffices(F.col("overlap") + count_common("frequent", "other_frequent"), percent))
-        .select("doc_id", "other")
+        .withColumn("n_common", F.col("overlap") + count_common("frequent", "other_frequent"))
+        .select("doc_id", "other", "size", "other_size", "n_common")
     )
 
 

@@ -5,17 +5,32 @@ from itertools import combinations
 
 import pytest
 
-from feedops.llm.jaccard_join import divide_skip, near_duplicate_groups, similar_groups
+from feedops.llm.jaccard_join import divide_skip, near_duplicate_groups, similar_groups, similar_pairs
 from tests.comparison import assert_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, recorded_texts
 
 
-def brute_force(texts: dict, width: int = 5) -> list[tuple]:
+def shingle_sets(texts: dict, width: int) -> dict[int, set[bytes]]:
     sets = {}
     for doc_id, text in texts.items():
         words = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
         sets[doc_id] = {b" ".join(words[n : n + width]) for n in range(max(1, len(words) - width + 1))} - {b""}
-    groups = {doc_id: doc_id for doc_id in texts}
+    return sets
+
+
+def brute_force_pairs(texts: dict, width: int = 5) -> list[tuple]:
+    sets = {doc_id: shingles for doc_id, shingles in shingle_sets(texts, width).items() if shingles}
+    firsts = {texts[doc_id]: doc_id for doc_id in sorted(sets, reverse=True)}
+    pairs = [(one, firsts[texts[one]], len(sets[one]), 1.0, True) for one in sets.keys() - firsts.values()]
+    for other, one in combinations(sorted(firsts.values()), 2):
+        common, union = len(sets[one] & sets[other]), len(sets[one] | sets[other])
+        if 4 * common >= 3 * union:
+            pairs.append((one, other, common, common / union, False))
+    return pairs
+
+
+def brute_force(texts: dict, width: int = 5) -> list[tuple]:
+    sets, groups = shingle_sets(texts, width), {doc_id: doc_id for doc_id in texts}
     for (one, first), (other, second) in combinations(sets.items(), 2):
         common = len(first & second) if 4 * min(len(first), len(second)) >= 3 * max(len(first), len(second)) else 0
         if common and 4 * common >= 3 * (len(first) + len(second) - common) and groups[one] != groups[other]:
@@ -47,9 +62,7 @@ def test_the_threshold_is_exact_and_links_form_chains(spark):
     assert [row.component_id for row in sorted(result)[:14]] == [0, 0, 0, 0, 4, 5, 6, 7, 7, 9, 10, 11, 12, 12]
 
 
-@pytest.mark.parametrize(("width", "max_list"), [(5, 64), (5, 3), (1, 8), (1, 1)])
-def test_crowded_groups_match_brute_force_wherever_lists_count_as_long(spark, width, max_list):
-    rng = random.Random(max_list)
+def crowded_texts(rng: random.Random, width: int) -> list[str]:
     sources, spare = [prose(rng, size).split() for size in (60, 60, 25, 12)], prose(rng, 40).split()
     texts = []
     for _ in range(400):
@@ -57,10 +70,30 @@ def test_crowded_groups_match_brute_force_wherever_lists_count_as_long(spark, wi
         rate = rng.choice([0, 0.1, 0.2, 0.3]) / width
         edited = [word if rng.random() >= rate else rng.choice(spare) for word in words[rng.randrange(12) :]]
         texts.append(" ".join(edited))
+    return texts
+
+
+@pytest.mark.parametrize(("width", "max_list"), [(5, 64), (5, 3), (1, 8), (1, 1)])
+def test_crowded_groups_match_brute_force_wherever_lists_count_as_long(spark, width, max_list):
+    texts = crowded_texts(random.Random(max_list), width)
     result = similar_groups(documents(spark, texts), words=width, max_list=max_list)
     assert_rows(result, brute_force(dict(enumerate(texts)), width))
 
 
+@pytest.mark.parametrize(("width", "max_list"), [(5, 64), (1, 8)])
+def test_pairs_are_all_links_between_different_texts_and_one_for_each_copy(spark, width, max_list):
+    rng = random.Random(max_list)
+    long = prose(rng, 20_000)
+    texts = [*crowded_texts(rng, width), "A b", "a  B", long, long[999:], *ODD_TEXTS * 2]
+    frame = documents(spark, [*texts, texts[0], texts[1]], [*range(len(texts)), 0, None])
+    expected = brute_force_pairs(dict(enumerate(texts)), width)
+    assert_rows(similar_pairs(frame, words=width, max_list=max_list), expected)
+
+
+def test_no_documents_have_no_pairs(spark):
+    assert similar_pairs(documents(spark, [])).collect() == []
+
+
 def test_repeated_and_missing_ids(spark):
     rng = random.Random(2)
     text, other, third = prose(rng, 24), prose(rng, 14), prose(rng, 14)
