@@ -10,12 +10,14 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedops.llm.resources import cut_lineage
 from feedops.operators.hot_keys import find_hot_keys, look_back
 from feedops.sources.folders import arrow_location
+from feedops.sources.landing import list_files
 
 _BLOCKS_PER_TASK = 64
 
@@ -23,14 +25,16 @@ _BLOCKS_PER_TASK = 64
 def scan_documents(
     spark: SparkSession, folder: str, end_id: int, id_type: str = "<u2", block_tokens: int = 1 << 22
 ) -> DataFrame:
-    """One row for each document in `<folder>/*.bin`: `file_name`, `document_no` from 0, `start` and `n_tokens`.
+    """One row for each document in a folder's `.bin` files: `file_name`, `document_no` from 0, `start`, `n_tokens`.
 
     `id_type` is the NumPy type of an id. The count leaves out the separator `end_id`, so two in a row enclose
     a document of 0 tokens. Ids after a file's last separator are a document with `is_complete` false. Stray bytes
-    that make no whole id are ignored. Empty files and an empty folder give no rows. As everywhere in Spark,
-    a file whose name begins with `_` or `.` counts as unfinished and is not read.
+    that make no whole id are ignored. Empty files and an empty folder give no rows; a missing folder is an error.
+    Files are read at any depth and however their names begin, and `file_name` is their path below the folder.
     """
     filesystem, path = arrow_location(spark, folder)
+    if filesystem.get_file_info(path).type != fs.FileType.Directory:
+        raise NotADirectoryError(folder)
     width = np.dtype(id_type).itemsize
 
     def find_separators(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -42,10 +46,10 @@ def scan_documents(
                 ends = np.flatnonzero(ids == end_id) + block["first"]
                 yield batch.slice(row, 1).append_column("ends", pa.array([ends], pa.list_(pa.int64())))
 
-    # Without the column `content`, this source only lists.
-    files = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.bin").where(F.col("length") >= width)
+    files = list_files(spark, folder).where(F.col("file_name").endswith(".bin") & (F.col("size_bytes") >= width))
     files = files.select(
-        F.substring_index("path", "/", -1).alias("file_name"), F.floor(F.col("length") / width).alias("file_tokens")
+        F.concat_ws("/", "feed", "file_name").alias("file_name"),
+        F.floor(F.col("size_bytes") / width).alias("file_tokens"),
     )
     firsts = F.sequence(F.lit(0).cast("long"), F.col("file_tokens") - 1, F.lit(block_tokens))
     blocks = files.withColumn("first", F.explode(firsts))

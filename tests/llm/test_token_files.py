@@ -33,5 +33,16 @@ def test_documents_are_stitched_across_any_blocks(spark, tmp_path, request, id_t
     assert_rows(scan_documents(spark, str(tmp_path), END, id_type, block_tokens), expected)
 
 
+def test_no_file_is_passed_over_for_its_depth_or_the_start_of_its_name(spark, tmp_path):
+    names = ["0.bin", "_0.bin", ".0.bin", "web/0.bin", "_books/split=train/0.bin"]
+    for tokens, name in enumerate([*names, "0.idx"]):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(np.array([5] * tokens + [END], "<u2").tobytes())
+    counted = scan_documents(spark, str(tmp_path), END)
+    assert_rows(counted, [(name, 0, 0, tokens, True) for tokens, name in enumerate(names)])
+
+
 def test_no_files(spark, tmp_path):
     assert scan_documents(spark, str(tmp_path), END).collect() == []
+    with pytest.raises(NotADirectoryError):
+        scan_documents(spark, f"{tmp_path}/mistyped", END)
