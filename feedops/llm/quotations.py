@@ -1,9 +1,10 @@
 """Rebuild conversations from mail or forum messages that show what they answer only by quoting it.
 
-Each message is parsed into passages with their level of quotation, 0 for its own words. Passages are hashed
-sentence by sentence, ignoring case, punctuation and line breaks, so that a quote which was shortened or wrapped
-anew still matches. Each quoted sentence is joined to the latest earlier message that wrote it, and the
-sentences vote for the message's parent. Everything here is built-in DataFrame functions.
+Each message is parsed into passages with their level of quotation, 0 for its own words. Each `>` before a line
+adds a level, and so does each "Original Message" rule above it. Passages are hashed sentence by sentence,
+ignoring case, punctuation and line breaks, so that a quote which was shortened or wrapped anew still matches.
+Each quoted sentence is joined to the latest earlier message that wrote it, and the sentences vote for the
+message's parent. Everything here is built-in DataFrame functions.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,8 @@ from feedops.operators.hot_keys import find_hot_keys, look_back
 
 # A line like "On Monday, Ada wrote:" right above a quote.
 _ATTRIBUTION = r"(?md)^.*(?:wrote|writes):[ \t]*+\n(?=\n?[ \t]*+>)"
+# The rule and the header lines below which some mail programs append the answered message without quote marks.
+_APPENDED = r"(?mdi)^-{2,}+ ?Original Message ?-{2,}+[ \t]*+\n(?:(?:From|Sent|Date|To|Cc|Subject):.*+\n?)*+"
 _QUOTED_LINE = r"(?md)^[ \t]*+>.*+\n?"
 _MARKS = r"^[ \t>]*+"
 # Consecutive lines that are not blank and have the same number of quote marks.
@@ -33,12 +36,13 @@ def build_conversations(messages: DataFrame, sure_letters: int = 40) -> DataFram
     without one are left out. Other columns are ignored, texts may have any length, and no rows give no rows.
     """
     lines = F.regexp_replace(F.coalesce("text", F.lit("")), r"\r\n?", "\n")
-    body = F.regexp_replace(lines, _ATTRIBUTION, "")
-    own_words = F.btrim(F.regexp_replace("body", _QUOTED_LINE, ""), F.lit(" \t\n"))
-    content = F.struct("sent", "author", own_words.alias("text"), _sentences(F.col("body")).alias("sentences"))
+    bodies = F.split(F.regexp_replace(lines, _ATTRIBUTION, ""), _APPENDED)
+    own_words = F.btrim(F.regexp_replace(F.col("bodies")[0], _QUOTED_LINE, ""), F.lit(" \t\n"))
+    all_sentences = F.flatten(F.transform("bodies", _sentences))
+    content = F.struct("sent", "author", own_words.alias("text"), all_sentences.alias("sentences"))
     parsed = (
         messages.where(F.col("message_id").isNotNull())
-        .select("message_id", "sent", "author", body.alias("body"))
+        .select("message_id", "sent", "author", bodies.alias("bodies"))
         .groupBy("message_id")
         .agg(F.min(content).alias("content"))
         .select("message_id", "content.*")
@@ -72,7 +76,7 @@ def build_conversations(messages: DataFrame, sure_letters: int = 40) -> DataFram
     )
 
 
-def _sentences(body: Column) -> Column:
+def _sentences(body: Column, rules_above: Column) -> Column:
     """For each sentence that has letters or digits: its `level` of quotation, their `hash` and their number."""
 
     def with_plain_marks(line: Column) -> Column:
@@ -85,7 +89,7 @@ def _sentences(body: Column) -> Column:
         return F.struct((F.instr(passage, " ") - 1).alias("level"), F.array_remove(letters, "").alias("sentences"))
 
     def hashed(passage: Column) -> Column:
-        level = passage["level"].alias("level")
+        level = (passage["level"] + rules_above).alias("level")
         return F.transform(
             passage["sentences"],
             lambda letters: F.struct(level, F.xxhash64(letters).alias("hash"), F.length(letters).alias("letters")),

@@ -65,3 +65,16 @@ def test_odd_rows(spark):
 
 def test_no_messages(spark):
     assert conversations(spark, []).collect() == []
+
+
+def test_messages_appended_below_a_rule_are_quotes_too(spark):
+    rule = "\r\n\r\n-----Original Message-----\r\nFrom: someone\r\nSent: Monday\r\nSubject: RE: depot\r\n\r\n"
+    question = "When does the depot open on public holidays, and who has the key to the side gate?"
+    answer = f"At nine.{rule}{question}"
+    texts = [question, answer, f"Thank you.{rule}{answer}", f"Agreed.{rule}A mail that was lost.\n> {question}"]
+    rows = [(number, number, "ada", text) for number, text in enumerate(texts)]
+    turns = build_conversations(spark.createDataFrame(rows, SCHEMA))
+    assert_rows(
+        turns.select("message_id", "parent_id", "turn", "text"),
+        [(0, None, 0, question), (1, 0, 1, "At nine."), (2, 1, 3, "Thank you."), (3, 0, 2, "Agreed.")],
+    )
