@@ -8,6 +8,8 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from feedops.cli import JOBS
+from feedops.plans.downloads import approx_heavy_feeds
+from feedops.plans.listings import candidate_month_probes
 from tests.awkward import answer, at, sidecar, write_tables
 from tests.comparison import assert_rows
 
@@ -285,3 +287,24 @@ def results(spark, tmp_path_factory) -> dict[str, Future]:
 @pytest.mark.parametrize("name", EXPECTED)
 def test_job_gives_the_rows_worked_out_by_hand(results, name):
     assert_rows(results[name].result(), EXPECTED[name])
+
+
+def test_steps_of_thirty_days_repeat_and_skip_months(spark, tables):
+    answers = [("2024Dec", 200, b"PK"), ("2025JAN", 200, b"PK"), ("2025Feb", 200, b"PK"), ("2025Mar", 404, b"PK")]
+    answers += [("2025Apr", 200, b"pk")]
+    tables_dir = tables(
+        feeds=[("Marks", "sms", "")],
+        archives=[("Marks", f"Marks_{month}.zip", V1, status, "text/html", body) for month, status, body in answers],
+    )
+    expected = [
+        ("Marks", date(2025, 1, 29), 5, 2, "Marks_2025Feb.zip"),
+        ("Marks", date(2025, 1, 30), 3, 1, "Marks_2024Dec.zip"),
+        ("Marks", date(2025, 1, 31), 4, 1, "Marks_2024Dec.zip"),
+    ]
+    assert_rows(candidate_month_probes(spark, tables_dir, date(2025, 1, 29), date(2025, 1, 31)), expected)
+
+
+def test_a_feed_is_heavy_from_exactly_half_a_percent_with_its_repeated_rows(spark, tables):
+    counts = {"Edge": 5, "Rare": 3, "Roll": 992}
+    events = [(feed, "r", 0, "ada", at(0), "start", None) for feed, rows in counts.items() for _ in range(rows)]
+    assert_rows(approx_heavy_feeds(spark, tables(progress=events)), [("Edge", 5, 1000), ("Roll", 992, 1000)])
