@@ -151,6 +151,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     _add_command(commands.add_parser, "ingest", ingest_landing)
     _add_command(commands.add_parser, "compact", refresh.compact_mirror)
     _add_command(commands.add_parser, "obsolete", obsolete_loads)
+    _add_command(commands.add_parser, "obsolete-payloads", refresh.obsolete_payloads)
 
     options = vars(parser.parse_args(arguments))
     command, function = options.pop("command"), options.pop("function")
@@ -170,6 +171,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     elif command == "obsolete":
         for folder in function(spark, **options):
             print(folder)
+    elif command == "obsolete-payloads":
+        for file in function(spark, **options).toLocalIterator():
+            print(file.path)
     else:
         function(spark, **options)
 

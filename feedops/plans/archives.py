@@ -8,6 +8,7 @@ split, validated and typed in the JVM.
 import hashlib
 import io
 import lzma
+import re
 import struct
 import zipfile
 import zlib
@@ -33,7 +34,7 @@ from feedops.sources.folders import (
     next_load_no,
     shared_folder,
 )
-from feedops.sources.landing import open_payload
+from feedops.sources.landing import open_payload, read_openings
 
 ARCHIVE = ["feed", "file_name"]
 
@@ -72,6 +73,9 @@ MAX_LINE_BYTES = 256 << 20
 _HELD_BYTES = 32 << 20
 _BATCH_ROWS = 256
 
+# Enough of a file to tell a web page: its leading white space, and as many bytes as `<!doctype html` has.
+_TELLING_OPENING = re.compile(rb"(?s)[ \t\r\n]*+.{14}")
+
 # What the standard library raises for damaged, encrypted or unsupported archives.
 _DAMAGE = (
     zipfile.BadZipFile,
@@ -91,14 +95,18 @@ _DAMAGE = (
 
 def payload_screening(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tell ZIP files from error answers and web pages, by status, content type and the first bytes."""
-    archives = spark.read.schema(schemas.ARCHIVES).parquet(f"{tables_dir}/archives.parquet")
+    archives = spark.read.schema(schemas.LINKED_ARCHIVES).parquet(f"{tables_dir}/archives.parquet")
 
-    starts_pk = F.substring("body", 1, 2).eqNullSafe(F.lit(b"PK"))
-    opens_page = F.col("body").cast("string").rlike(r"(?i)\A[ \t\r\n]*+<(!doctype html|html)")
-    signs = archives.select(
+    in_rows = archives.where(F.col("path").isNull()).withColumnRenamed("body", "opening")
+    in_files = read_openings(archives.where(F.col("path").isNotNull()).drop("body"), _TELLING_OPENING)
+    payloads = in_rows.withColumn("size_bytes", F.length("opening").cast("bigint")).unionByName(in_files)
+
+    starts_pk = F.substring("opening", 1, 2).eqNullSafe(F.lit(b"PK"))
+    opens_page = F.col("opening").cast("string").rlike(r"(?i)\A[ \t\r\n]*+<(!doctype html|html)")
+    signs = payloads.select(
         *ARCHIVE,
         "http_status",
-        F.length("body").cast("bigint").alias("body_bytes"),
+        F.col("size_bytes").alias("body_bytes"),
         starts_pk.alias("starts_pk"),
         F.col("content_type").contains("text/html").eqNullSafe(True).alias("html_type"),
         # Bodies that open as ZIP files are not decoded to look for a web page.
@@ -116,22 +124,26 @@ def payload_screening(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def archive_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The directory of every whole ZIP, to see why an extraction found nothing. No member is unpacked."""
-    archives = spark.read.schema(schemas.ARCHIVES).parquet(f"{tables_dir}/archives.parquet")
+    archives = spark.read.schema(schemas.LINKED_ARCHIVES).parquet(f"{tables_dir}/archives.parquet")
     arrow_schema = to_arrow_schema(StructType.fromDDL(_MEMBERS))
 
+    def directory(body: bytes | None, path: str | None) -> list[zipfile.ZipInfo]:
+        with _open_archive(body, path) as payload:
+            archive = _open_zip(payload)
+            return archive.infolist() if archive else []
+
     def list_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         members = (
             (row["feed"], row["file_name"], number, member.filename, member.compress_size, member.file_size)
             for batch in batches
             for row in batch.to_pylist()
-            if (archive := _open_zip(io.BytesIO(row["body"])))
-            for number, member in enumerate(archive.infolist(), start=1)
+            for number, member in enumerate(directory(row["body"], row["path"]), start=1)
         )
         for some in batched(members, _BATCH_ROWS):
             yield pa.record_batch(list(zip(*some, strict=True)), schema=arrow_schema)
 
     return (
-        archives.select(*ARCHIVE, "body")
+        archives.select(*ARCHIVE, "body", "path")
         .mapInArrow(list_members, _MEMBERS)
         .withColumn("base_name", F.substring_index("member_name", "/", -1))
         .select(*ARCHIVE, "member_no", "member_name", "base_name", "packed_bytes", "unpacked_bytes")
@@ -141,6 +153,14 @@ def archive_members(spark: SparkSession, tables_dir: str) -> DataFrame:
 # The one expected member of each archive
 
 
+def _open_archive(body: bytes | None, path: str | None) -> BinaryIO:
+    """A file that has gone is read like a failed transfer, so that it stops no other archive."""
+    try:
+        return open_payload(body, path)
+    except FileNotFoundError:
+        return io.BytesIO()
+
+
 def _open_zip(payload: BinaryIO) -> zipfile.ZipFile | None:
     try:
         return zipfile.ZipFile(payload)
@@ -217,7 +237,7 @@ def extract_blocks(
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks, size = [], 0
         for row in (row for batch in batches for row in batch.to_pylist()):
-            with open_payload(row.pop("body"), row.pop("path")) as payload:
+            with _open_archive(row.pop("body"), row.pop("path")) as payload:
                 for block in _unpack_target(payload, row["target_name"], block_bytes, line_bytes, verbatim):
                     blocks.append(row | block)
                     size += len(block.get("content", b""))

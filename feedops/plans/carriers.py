@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 from feedops.functions.file_names import newest_first
 from feedops.operators.hot_keys import find_hot_keys, look_back
 from feedops.plans.archives import valid_reports
-from feedops.plans.snapshots import CARRIER, CARRIER_LAYOUT, SNAPSHOT, USABLE_BODY, carrier_records, current_records
+from feedops.plans.snapshots import (
+    CARRIER,
+    CARRIER_LAYOUT,
+    SNAPSHOT,
+    USABLE_BODY,
+    current_records,
+    open_snapshots,
+    snapshot_records,
+)
 from feedops.sources import schemas
 from feedops.sources.folders import (
     compact_loads,
@@ -57,9 +65,9 @@ def _transitions(records: DataFrame) -> DataFrame:
 def snapshot_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The inserts, updates and deletes from each snapshot of a feed to the next."""
     ensure_checkpoint_dir(spark)
-    snapshots = spark.read.schema(schemas.CSV_SNAPSHOTS).parquet(f"{tables_dir}/csv_snapshots.parquet")
+    snapshots = spark.read.schema(schemas.LINKED_SNAPSHOTS).parquet(f"{tables_dir}/csv_snapshots.parquet")
 
-    usable = snapshots.where(F.col("body").rlike(USABLE_BODY)).select(*SNAPSHOT, "body")
+    usable = open_snapshots(snapshots).where(F.col("opening").rlike(USABLE_BODY))
     versions = look_back(
         usable.select(*SNAPSHOT),
         ["feed"],
@@ -69,7 +77,7 @@ def snapshot_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
         drop_copies=True,
         next_version_ts=("min", F.col("version_ts")),
     ).checkpoint()
-    records = carrier_records(usable).where(F.col("reason").isNull()).join(versions, SNAPSHOT)
+    records = snapshot_records(usable).where(F.col("reason").isNull()).join(versions, SNAPSHOT)
     replacements = versions.toDF("feed", "previous_version_ts", "version_ts").dropna()
 
     before, after = F.col("before"), F.col("after")
@@ -100,7 +108,7 @@ def merge_carrier_history(snapshots: DataFrame, store: str) -> DataFrame:
     states = current_rows(spark, f"{store}/states", CARRIER_STATES, _STATE_KEY).where(has_held)
     merged = spark.read.schema(_MERGED_VERSIONS).parquet(*live_loads(spark, f"{store}/merged", before=merge_no))
 
-    usable = snapshots.where(F.col("body").rlike(USABLE_BODY)).select(*SNAPSHOT, "body")
+    usable = open_snapshots(snapshots).where(F.col("opening").rlike(USABLE_BODY))
     entry = new_load(spark, f"{store}/merged", merge_no)
     usable.select(*SNAPSHOT).distinct().join(merged, SNAPSHOT, "left_anti").write.parquet(entry)
     new = spark.read.schema(_MERGED_VERSIONS).parquet(entry)
@@ -121,7 +129,7 @@ def merge_carrier_history(snapshots: DataFrame, store: str) -> DataFrame:
         .where((F.col("valid_from") <= version) & holds_later)
         .withColumn("record_no", F.lit(0))
     )
-    records = carrier_records(usable.join(new, SNAPSHOT, "left_semi")).where(F.col("reason").isNull())
+    records = snapshot_records(usable.join(new, SNAPSHOT, "left_semi")).where(F.col("reason").isNull())
     records = records.join(versions, SNAPSHOT).unionByName(read_back, allowMissingColumns=True)
 
     carrier, state = ["feed", "carrier_no"], F.struct(*_STATE_FIELDS)
@@ -162,7 +170,7 @@ def carrier_record_history(spark: SparkSession, tables_dir: str, store: str | No
 
     The snapshots are merged into the history that `store` holds already, however late they come.
     """
-    snapshots = spark.read.schema(schemas.CSV_SNAPSHOTS).parquet(f"{tables_dir}/csv_snapshots.parquet")
+    snapshots = spark.read.schema(schemas.LINKED_SNAPSHOTS).parquet(f"{tables_dir}/csv_snapshots.parquet")
 
     return merge_carrier_history(snapshots, store or shared_folder(spark, "carrier-history"))
 
@@ -170,8 +178,8 @@ def carrier_record_history(spark: SparkSession, tables_dir: str, store: str | No
 def unknown_carriers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Carriers that monthly reports name but no feed's current snapshot holds. A restated report counts once."""
     feeds = spark.read.schema(schemas.FEEDS).parquet(f"{tables_dir}/feeds.parquet")
-    archives = spark.read.schema(schemas.ARCHIVES).parquet(f"{tables_dir}/archives.parquet")
-    snapshots = spark.read.schema(schemas.CSV_SNAPSHOTS).parquet(f"{tables_dir}/csv_snapshots.parquet")
+    archives = spark.read.schema(schemas.LINKED_ARCHIVES).parquet(f"{tables_dir}/archives.parquet")
+    snapshots = spark.read.schema(schemas.LINKED_SNAPSHOTS).parquet(f"{tables_dir}/csv_snapshots.parquet")
 
     named = (
         valid_reports(archives, feeds)
@@ -185,14 +193,14 @@ def unknown_carriers(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.max("last_event_date").alias("last_event_date"),
         )
     )
-    known = current_records(snapshots).where(F.col("reason").isNull()).select("carrier_no").distinct()
+    known = current_records(open_snapshots(snapshots)).where(F.col("reason").isNull()).select("carrier_no").distinct()
     return named.join(known, "carrier_no", "left_anti")
 
 
 def approx_distinct_carriers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many different carriers the reports name in each month and up to it, from HyperLogLog sketches."""
     feeds = spark.read.schema(schemas.FEEDS).parquet(f"{tables_dir}/feeds.parquet")
-    archives = spark.read.schema(schemas.ARCHIVES).parquet(f"{tables_dir}/archives.parquet")
+    archives = spark.read.schema(schemas.LINKED_ARCHIVES).parquet(f"{tables_dir}/archives.parquet")
 
     months = (
         valid_reports(archives, feeds)
@@ -221,12 +229,12 @@ def downstream_carrier_analysis(
     """
     ensure_checkpoint_dir(spark)
     feeds = spark.read.schema(schemas.FEEDS).parquet(f"{tables_dir}/feeds.parquet")
-    archives = spark.read.schema(schemas.ARCHIVES).parquet(f"{tables_dir}/archives.parquet")
-    snapshots = spark.read.schema(schemas.CSV_SNAPSHOTS).parquet(f"{tables_dir}/csv_snapshots.parquet")
+    archives = spark.read.schema(schemas.LINKED_ARCHIVES).parquet(f"{tables_dir}/archives.parquet")
+    snapshots = spark.read.schema(schemas.LINKED_SNAPSHOTS).parquet(f"{tables_dir}/csv_snapshots.parquet")
 
     record = F.struct("legal_name", "area", "power_units", "coverage_usd")
     registered = (
-        current_records(snapshots)
+        current_records(open_snapshots(snapshots))
         .where(F.col("reason").isNull())
         .groupBy("carrier_no")
         .agg(F.max_by(record, F.struct("version_ts", "feed", "record_no")).alias("record"))

@@ -46,7 +46,7 @@ from feedops.sources.folders import (
     qualified,
     shared_folder,
 )
-from feedops.sources.landing import take_in_files
+from feedops.sources.landing import list_files, take_in_files
 
 logger = logging.getLogger(__name__)
 
@@ -253,7 +253,8 @@ def refresh_backfill(spark: SparkSession, tables_dir: str, store: str | None = N
         .agg(F.max(F.struct("polled_at", "poll_id", "http_status", "body")).alias("poll"))
         .select("feed", "round_date", "poll.*")
     )
-    fetchable = snapshots.where(F.col("body").isNotNull()).select(*SNAPSHOT, F.col("version_ts").alias("fetchable_ts"))
+    fetchable = snapshots.where(F.col("body").isNotNull() | F.col("path").isNotNull())
+    fetchable = fetchable.select(*SNAPSHOT, F.col("version_ts").alias("fetchable_ts"))
     by_day = Window.partitionBy("feed").orderBy("round_date")
     held_before = F.max("fetchable_ts").over(by_day.rowsBetween(Window.unboundedPreceding, -1))
     outcome = (
@@ -594,3 +595,16 @@ def compact_mirror(spark: SparkSession, store: str) -> None:
     for name, rows in contents.items():
         if len(live_loads(spark, f"{store}/{name}")) > 1:
             rows.drop("path").write.parquet(new_load(spark, f"{store}/{name}", full=True))
+
+
+def obsolete_payloads(spark: SparkSession, store: str) -> DataFrame:
+    """The files in `<store>/payloads` that no stored row names. Their owner may delete them while no job is running.
+
+    A superseded payload keeps its row until the loads are merged, so call `compact_mirror` first to find them all.
+    """
+    tables = ["socrata/snapshots", *(f"{family}/archives" for family in MONTHLY_FAMILIES)]
+    loads = [load for table in tables for load in live_loads(spark, f"{store}/{table}")]
+    named = spark.read.schema("sha256 string").parquet(*loads)
+
+    files = list_files(spark, f"{store}/payloads").where(F.col("feed").isNull())
+    return files.join(named, F.col("file_name") == F.col("sha256"), "left_anti").select("path", "size_bytes")

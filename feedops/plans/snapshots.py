@@ -4,6 +4,8 @@ Spark's CSV reader needs files, and `from_csv` reads one row and cannot tell how
 Bodies are therefore cut into rows and fields by regular expressions, in the JVM. Rows end at LF or
 CRLF; a leading byte order mark and empty lines are skipped. A field that opens with a quote may hold
 commas, line breaks and doubled quotes; elsewhere a quote is plain text.
+
+A snapshot may also lie in a file of any size to which its row points. Every job gives the same result for both.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,9 +14,9 @@ from pyspark.sql import functions as F
 from feedops.operators.components import connected_components
 from feedops.operators.hot_keys import find_hot_keys, look_back
 from feedops.sources import schemas
-from feedops.sources.csv_files import QUOTED, ROW, row_blocks
+from feedops.sources.csv_files import PAST_HEADER, QUOTED, ROW, row_blocks
 from feedops.sources.folders import compact_loads, current_rows, ensure_checkpoint_dir, new_load, shared_folder
-from feedops.sources.landing import list_files
+from feedops.sources.landing import list_files, read_openings, take_in_files
 
 SNAPSHOT = ["feed", "version_ts"]
 
@@ -120,19 +122,56 @@ def _typed_rows(blocks: DataFrame) -> DataFrame:
     return rows.withColumns(texts).withColumns(values).select(*carried, "record_no", record)
 
 
-def current_records(snapshots: DataFrame) -> DataFrame:
-    """The `carrier_records` of each feed's current snapshot, the usable one with the greatest version."""
-    usable = snapshots.where(F.col("body").rlike(USABLE_BODY))
-    newest = usable.groupBy("feed").agg(F.max("version_ts"), F.max_by("body", "version_ts"))
-    return carrier_records(newest.toDF(*SNAPSHOT, "body"))
+def open_snapshots(snapshots: DataFrame) -> DataFrame:
+    """Each snapshot with its text as `body`, and an `opening` of that text which reaches past the header.
+
+    If any snapshots lie in files, these have a `path` and `size_bytes` instead of a body. The opening is null
+    if the transfer failed or the file has gone.
+    """
+    text = F.col("body").cast("string")
+    texts = [*SNAPSHOT, text.alias("body"), text.alias("opening")]
+    if "path" not in snapshots.columns or snapshots.where(F.col("path").isNotNull()).isEmpty():
+        return snapshots.select(*texts)
+
+    ensure_checkpoint_dir(snapshots.sparkSession)
+    files = snapshots.where(F.col("path").isNotNull()).groupBy(*SNAPSHOT).agg(F.min("path").alias("path"))
+    in_files = read_openings(files, PAST_HEADER).withColumn("opening", F.col("opening").cast("string")).checkpoint()
+    return snapshots.where(F.col("path").isNull()).select(*texts).unionByName(in_files, allowMissingColumns=True)
+
+
+def snapshot_records(usable: DataFrame) -> DataFrame:
+    """The `carrier_records` of usable snapshots from `open_snapshots`, whether they lie in rows or in files."""
+    if "path" not in usable.columns:
+        return carrier_records(usable.select(*SNAPSHOT, "body"))
+    in_rows = carrier_records(usable.where(F.col("path").isNull()).select(*SNAPSHOT, "body"))
+    in_files = file_records(usable.where(F.col("path").isNotNull()).select(*SNAPSHOT, "path", "size_bytes"))
+    return in_rows.unionByName(in_files.select(*in_rows.columns))
+
 
+def current_records(opened: DataFrame) -> DataFrame:
+    """The `snapshot_records` of each feed's current snapshot, the usable one with the greatest version."""
+    usable = opened.where(F.col("opening").rlike(USABLE_BODY)).drop("opening")
+    snapshot = F.struct(*usable.drop("feed").columns)
+    newest = usable.groupBy("feed").agg(F.max_by(snapshot, "version_ts").alias("snapshot"))
+    return snapshot_records(newest.select("feed", "snapshot.*"))
 
-def _rejects(snapshots: DataFrame, records: DataFrame) -> DataFrame:
+
+def _digests(opened: DataFrame) -> DataFrame:
+    """The length of each snapshot as `size_bytes`, and its `sha256`."""
+    measures = [F.octet_length("body").cast("bigint").alias("size_bytes"), F.sha2("body", 256).alias("sha256")]
+    in_rows = opened.where(F.col("body").isNotNull()).select(*SNAPSHOT, *measures)
+    if "path" not in opened.columns:
+        return in_rows
+    in_files = take_in_files(opened.where(F.col("path").isNotNull()).select(*SNAPSHOT, "path"))
+    return in_rows.unionByName(in_files.select(*in_rows.columns))
+
+
+def _rejects(opened: DataFrame, records: DataFrame) -> DataFrame:
     """The invalid records with the first rule each breaks, and each unusable snapshot once as record 0."""
-    body = F.col("body")
+    opening = F.col("opening")
     unusable = (
-        snapshots.where(body.isNull() | ~body.rlike(USABLE_BODY))
-        .select(*SNAPSHOT, F.when(body.isNull(), "no_body").otherwise("bad_header").alias("reason"))
+        opened.where(opening.isNull() | ~opening.rlike(USABLE_BODY))
+        .select(*SNAPSHOT, F.when(opening.isNull(), "no_body").otherwise("bad_header").alias("reason"))
         .distinct()
         .withColumn("record_no", F.lit(0))
     )
@@ -148,14 +187,15 @@ def snapshot_load(spark: SparkSession, tables_dir: str, store: str | None = None
     A feed without a usable snapshot keeps the rows that it has.
     """
     store = store or shared_folder(spark, "snapshot-load")
-    snapshots = spark.read.schema(schemas.CSV_SNAPSHOTS).parquet(f"{tables_dir}/csv_snapshots.parquet")
+    snapshots = spark.read.schema(schemas.LINKED_SNAPSHOTS).parquet(f"{tables_dir}/csv_snapshots.parquet")
 
-    records = current_records(snapshots).persist()
+    opened = open_snapshots(snapshots)
+    records = current_records(opened).persist()
     try:
         # The header is stored too, so that a snapshot without valid records still replaces its feed's rows.
         loaded = records.where(F.col("reason").isNull() | (F.col("record_no") == 0))
         loaded = loaded.select("feed", "record_no", "version_ts", *CARRIER_LAYOUT)
-        _rejects(snapshots, records).write.parquet(new_load(spark, f"{store}/quarantine"))
+        _rejects(opened, records).write.parquet(new_load(spark, f"{store}/quarantine"))
         loaded.write.parquet(new_load(spark, f"{store}/carriers"))
     finally:
         records.unpersist()
@@ -185,10 +225,11 @@ def read_csv_files(spark: SparkSession, root: str) -> DataFrame:
 def snapshot_quarantine(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Validate every version of every feed, write what is rejected to `<store>/quarantine`, and return it."""
     store = store or shared_folder(spark, "snapshot-quarantine")
-    snapshots = spark.read.schema(schemas.CSV_SNAPSHOTS).parquet(f"{tables_dir}/csv_snapshots.parquet")
+    snapshots = spark.read.schema(schemas.LINKED_SNAPSHOTS).parquet(f"{tables_dir}/csv_snapshots.parquet")
 
-    records = carrier_records(snapshots.where(F.col("body").rlike(USABLE_BODY)).select(*SNAPSHOT, "body"))
-    _rejects(snapshots, records).write.parquet(new_load(spark, f"{store}/quarantine"))
+    opened = open_snapshots(snapshots)
+    records = snapshot_records(opened.where(F.col("opening").rlike(USABLE_BODY)))
+    _rejects(opened, records).write.parquet(new_load(spark, f"{store}/quarantine"))
     compact_loads(spark, f"{store}/quarantine", QUARANTINE, SNAPSHOT)
 
     return current_rows(spark, f"{store}/quarantine", QUARANTINE, SNAPSHOT)
@@ -196,10 +237,11 @@ def snapshot_quarantine(spark: SparkSession, tables_dir: str, store: str | None
 
 def snapshot_header_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The versions at which a feed's columns changed, with the names that came and went."""
-    snapshots = spark.read.schema(schemas.CSV_SNAPSHOTS).parquet(f"{tables_dir}/csv_snapshots.parquet")
+    snapshots = spark.read.schema(schemas.LINKED_SNAPSHOTS).parquet(f"{tables_dir}/csv_snapshots.parquet")
 
     headers = (
-        snapshots.select(*SNAPSHOT, F.regexp_extract("body", f"{_OPENING}({ROW})", 1).alias("row"))
+        open_snapshots(snapshots)
+        .select(*SNAPSHOT, F.regexp_extract("opening", f"{_OPENING}({ROW})", 1).alias("row"))
         .where(F.col("row") != "")
         .select(*SNAPSHOT, F.transform(_split_fields(F.col("row")), _unquote).alias("names"))
     )
@@ -222,15 +264,13 @@ def snapshot_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Bodies are compared by their SHA-256, so none is carried into the window.
     """
-    snapshots = spark.read.schema(schemas.CSV_SNAPSHOTS).parquet(f"{tables_dir}/csv_snapshots.parquet")
+    snapshots = spark.read.schema(schemas.LINKED_SNAPSHOTS).parquet(f"{tables_dir}/csv_snapshots.parquet")
 
-    usable = snapshots.where(F.col("body").rlike(USABLE_BODY)).select(*SNAPSHOT, "body")
-    bodies = usable.select(
-        *SNAPSHOT, F.octet_length("body").cast("bigint").alias("body_bytes"), F.sha2("body", 256).alias("digest")
-    )
+    usable = open_snapshots(snapshots).where(F.col("opening").rlike(USABLE_BODY))
+    bodies = _digests(usable).withColumnsRenamed({"size_bytes": "body_bytes", "sha256": "digest"})
     is_valid = F.col("reason").isNull()
     profiles = (
-        carrier_records(usable)
+        snapshot_records(usable)
         .groupBy(*SNAPSHOT)
         .agg(
             F.max("record_no").alias("records"),
@@ -263,13 +303,10 @@ def alias_feed_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     rebalanced before they are joined back, because only then can Spark split a hot key of the join.
     """
     ensure_checkpoint_dir(spark)
-    snapshots = spark.read.schema(schemas.CSV_SNAPSHOTS).parquet(f"{tables_dir}/csv_snapshots.parquet")
+    snapshots = spark.read.schema(schemas.LINKED_SNAPSHOTS).parquet(f"{tables_dir}/csv_snapshots.parquet")
 
-    published = (
-        snapshots.where(F.col("body").rlike(rf"{USABLE_BODY}{_BREAKS}(?!\z)"))
-        .select(F.col("feed").alias("node"), F.unhex(F.sha2("body", 256)).alias("digest"))
-        .checkpoint()
-    )
+    non_empty = open_snapshots(snapshots).where(F.col("opening").rlike(rf"{USABLE_BODY}{_BREAKS}(?!\z)"))
+    published = _digests(non_empty).select(F.col("feed").alias("node"), F.unhex("sha256").alias("digest")).checkpoint()
     smallest = published.groupBy("digest").agg(F.min("node").alias("root")).hint("rebalance")
     links = published.join(smallest, "digest").where(F.col("node") != F.col("root"))
     members = connected_components(links).toDF("feed", "group_feed")

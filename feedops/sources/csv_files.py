@@ -29,6 +29,9 @@ _CLOSED = re.compile(QUOTED.encode())
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}".encode()
 _HEADER_BYTES = 4096
 
+# Matches the beginning of a file once that holds the whole first row and shows that a second one follows.
+PAST_HEADER = re.compile(rb"(?s)(?:%b)?+(?:\r?\n)*+%b(?:\r?\n)++.." % (_BYTE_ORDER_MARK, _ROW_SO_FAR.pattern))
+
 _SCAN = "first_row bigint, rows bigint, ends_inside boolean, rows_if_unclosed bigint"
 _SUMMARY = f"outside struct<{_SCAN}>, inside struct<{_SCAN}>, closes boolean, header binary"
 

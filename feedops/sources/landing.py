@@ -20,6 +20,7 @@ cost is per file, not per byte, so the number of tasks is stated and Spark merge
 
 import hashlib
 import io
+import re
 import uuid
 from collections.abc import Iterator
 from functools import reduce
@@ -46,6 +47,7 @@ _UNFINISHED = ".feedops-unfinished-"
 
 _BATCH_ROWS = 10_000
 _READ_BYTES = 8 << 20
+_MAX_OPENING_BYTES = 128 << 20
 _LISTING = pa.schema(
     {"feed": pa.string(), "file_name": pa.string(), "size_bytes": pa.int64(), "modified_at": pa.timestamp("us")}
 )
@@ -160,6 +162,36 @@ def read_files(files: DataFrame, max_bytes: int = -1) -> DataFrame:
     return files.repartition(files.sparkSession.sparkContext.defaultParallelism, "path").mapInArrow(read, schema)
 
 
+def read_openings(files: DataFrame, enough: re.Pattern[bytes]) -> DataFrame:
+    """Add the `size_bytes` of the file at each `path` and its `opening`; both are null if the file has gone.
+
+    A file is read until `enough` matches at its beginning, it ends, or the opening would no longer fit a row.
+    """
+
+    def measure(path: str) -> tuple[int | None, bytes | None]:
+        try:
+            stream = open_payload(None, path)
+        except FileNotFoundError:
+            return None, None
+        with stream:
+            opening = b""
+            while not enough.match(opening) and len(opening) < _MAX_OPENING_BYTES:
+                if not (more := stream.read(max(len(opening), 256))):
+                    break
+                opening += more
+            return stream.seek(0, io.SEEK_END), opening
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for place, path in enumerate(batch["path"].to_pylist()):
+                size, opening = measure(path)
+                measured = batch.slice(place, 1).append_column("size_bytes", pa.array([size], pa.int64()))
+                yield measured.append_column("opening", pa.array([opening], pa.binary()))
+
+    files = files.repartition(files.sparkSession.sparkContext.defaultParallelism, "path")
+    return files.mapInArrow(read, StructType([*files.schema, *StructType.fromDDL("size_bytes long, opening binary")]))
+
+
 def take_in_files(files: DataFrame, vault: str | None = None) -> DataFrame:
     """Stream the file at each `path` once, and add its `size_bytes`, its `sha256` and, if it is small, its `body`.
 
@@ -214,7 +246,7 @@ def ingest_landing(spark: SparkSession, root: str, tables_dir: str, max_body_byt
     """Write all input tables to the new folder `tables_dir`, and account for every landed file.
 
     Payloads are kept byte for byte. One above `max_body_bytes` is 'linked': its row has no body and points to
-    the file, from where a refresh streams it. Other files are 'ingested', or rejected as 'misplaced',
+    the file, from where the jobs stream it. Other files are 'ingested', or rejected as 'misplaced',
     'unknown_name', 'no_version' or 'repeated_version'. The account is also written, as `landed_files.parquet`.
     Tables that a landing folder does not hold are empty.
     """

@@ -12,7 +12,7 @@ from feedops.functions.file_names import newest_first
 from feedops.plans.archives import ARCHIVE, extract_blocks, split_lines
 from feedops.plans.freshness import local_versions, parse_polls
 from feedops.plans.refresh import SNAPSHOTS, adopt_versions, record_versions, store_snapshots
-from feedops.plans.snapshots import SNAPSHOT
+from feedops.plans.snapshots import SNAPSHOT, open_snapshots
 from feedops.sources import schemas
 from feedops.sources.folders import compact_loads, ensure_checkpoint_dir, if_present, live_loads, new_load
 
@@ -65,17 +65,18 @@ def follow_snapshots(
     adopt_versions(spark, tables_dir, store)
     feeds = spark.read.schema(schemas.FEEDS).parquet(f"{tables_dir}/feeds.parquet")
     snapshots = (
-        spark.readStream.schema(schemas.CSV_SNAPSHOTS)
+        spark.readStream.schema(schemas.LINKED_SNAPSHOTS)
         .option("maxBytesPerTrigger", BATCH_BYTES)
         .parquet(f"{inbox}/csv_snapshots.parquet")
-        .where(F.col("body").isNotNull())
+        .where(F.col("body").isNotNull() | F.col("path").isNotNull())
     )
 
     def store_newer(batch: DataFrame, batch_id: int) -> None:
         commits = spark.read.schema(schemas.FEED_STATE).parquet(*live_loads(spark, f"{store}/socrata/commits"))
+        fetchable = open_snapshots(batch).where(F.col("opening").isNotNull())
         due = (
             feeds.where(F.col("family") == "socrata")
-            .join(batch.groupBy("feed").agg(F.max("version_ts").alias("version_ts")), "feed")
+            .join(fetchable.groupBy("feed").agg(F.max("version_ts").alias("version_ts")), "feed")
             .join(local_versions(commits), "feed", "left")
             .where(~F.col("unreadable").eqNullSafe(True))
             .where(F.col("local_ts").isNull() | (F.col("version_ts") > F.col("local_ts")))
@@ -117,7 +118,7 @@ def follow_archives(
     """
     feeds = spark.read.schema(schemas.FEEDS).parquet(f"{tables_dir}/feeds.parquet")
     archives = (
-        spark.readStream.schema(schemas.ARCHIVES)
+        spark.readStream.schema(schemas.LINKED_ARCHIVES)
         .option("maxBytesPerTrigger", BATCH_BYTES)
         .parquet(f"{inbox}/archives.parquet")
     )
