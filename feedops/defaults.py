@@ -36,6 +36,10 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column costs a dozen calls into the JVM each time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A batch of a stream generates more classes than the default cache of 100 holds, and the next needs them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # The jobs add no JVM classes. With a class loader for each session, every stream would compile its code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Split a hot key of a join even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A stream that runs for days must not pile up the checkpoints of its batches.
