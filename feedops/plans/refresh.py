@@ -20,10 +20,12 @@ import json
 import logging
 import uuid
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, date, datetime
 from functools import reduce
 from itertools import count
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -137,18 +139,23 @@ def record_versions(versions: DataFrame, store: str) -> None:
     compact_loads(spark, f"{store}/socrata/snapshots", SNAPSHOTS, keep=still_held)
 
 
-def store_due_snapshots(spark: SparkSession, tables_dir: str, store: str) -> DataFrame:
-    """The first half of a refresh: check all socrata feeds, store the snapshots that are due, return the checks."""
+def _check_socrata(spark: SparkSession, tables_dir: str, store: str) -> DataFrame:
+    """Check all socrata feeds against the mirror. The server's version is `version_ts`."""
     adopt_versions(spark, tables_dir, store)
     feeds = spark.read.schema(schemas.FEEDS).parquet(f"{tables_dir}/feeds.parquet")
     polls = spark.read.schema(schemas.FEED_METADATA).parquet(f"{tables_dir}/feed_metadata.parquet")
-    snapshots = spark.read.schema(schemas.LINKED_SNAPSHOTS).parquet(f"{tables_dir}/csv_snapshots.parquet")
     commits = spark.read.schema(schemas.FEED_STATE).parquet(*live_loads(spark, f"{store}/socrata/commits"))
 
     # Written down, the checks have a known size. While it is small, Spark broadcasts them to the bodies.
     checks, folder = check_versions(feeds, polls, commits), shared_folder(spark, "checks")
     checks.write.parquet(folder)
-    checks = spark.read.schema(checks.schema).parquet(folder).withColumnRenamed("remote_ts", "version_ts")
+    return spark.read.schema(checks.schema).parquet(folder).withColumnRenamed("remote_ts", "version_ts")
+
+
+def store_due_snapshots(spark: SparkSession, tables_dir: str, store: str) -> DataFrame:
+    """The first half of a refresh: check all socrata feeds, store the snapshots that are due, return the checks."""
+    checks = _check_socrata(spark, tables_dir, store)
+    snapshots = spark.read.schema(schemas.LINKED_SNAPSHOTS).parquet(f"{tables_dir}/csv_snapshots.parquet")
     store_snapshots(snapshots, checks.where(F.col("update_needed")), store)
     return checks
 
@@ -182,17 +189,25 @@ def advance_versions(checks: DataFrame, store: str) -> DataFrame:
     )
 
 
+def _refresh_socrata(spark: SparkSession, tables_dir: str, store: str, checks: DataFrame) -> DataFrame:
+    """Store the snapshots that the checks found due, then their versions, then the outcome of every feed."""
+    snapshots = spark.read.schema(schemas.LINKED_SNAPSHOTS).parquet(f"{tables_dir}/csv_snapshots.parquet")
+
+    store_snapshots(snapshots, checks.where(F.col("update_needed")), store)
+    outcomes = advance_versions(checks, store)
+    recorded = outcomes.withColumn("refreshed_at", utc_now())
+    recorded.write.parquet(new_load(spark, f"{store}/socrata/outcomes"))
+    compact_loads(spark, f"{store}/socrata/outcomes", recorded.schema.toNullable().toDDL())
+    return outcomes.drop("error")
+
+
 def socrata_refresh(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Refresh the socrata feeds, and report for each what happened and which version it holds now.
 
     A feed that fails keeps its snapshot and version, has its error recorded, and stops no other.
     """
     store = store or shared_folder(spark, "mirror")
-    outcomes = advance_versions(store_due_snapshots(spark, tables_dir, store), store)
-    recorded = outcomes.withColumn("refreshed_at", utc_now())
-    recorded.write.parquet(new_load(spark, f"{store}/socrata/outcomes"))
-    compact_loads(spark, f"{store}/socrata/outcomes", recorded.schema.toNullable().toDDL())
-    return outcomes.drop("error")
+    return _refresh_socrata(spark, tables_dir, store, _check_socrata(spark, tables_dir, store))
 
 
 def held_versions(spark: SparkSession, store: str) -> DataFrame:
@@ -309,12 +324,8 @@ def store_files(archives: DataFrame, due: DataFrame, store: str, family: str) ->
     return spark.read.schema(LISTING).parquet(folder)
 
 
-def _refresh_monthly(spark: SparkSession, tables_dir: str, store: str, family: str, check_date: date) -> DataFrame:
-    """Store the newest archive of each stale feed of a family, and only then drop the files that it displaces.
-
-    A feed whose transfer failed, or brought a web page, keeps all its files and stops no other.
-    """
-    ensure_checkpoint_dir(spark)
+def _check_monthly(spark: SparkSession, tables_dir: str, store: str, family: str, check_date: date) -> DataFrame:
+    """Check all feeds of a monthly family against the files that the mirror holds."""
     adopt_listing(spark, tables_dir, store, family)
     feeds = spark.read.schema(schemas.FEEDS).parquet(f"{tables_dir}/feeds.parquet")
     archives = spark.read.schema(schemas.LINKED_ARCHIVES).parquet(f"{tables_dir}/archives.parquet")
@@ -327,7 +338,17 @@ def _refresh_monthly(spark: SparkSession, tables_dir: str, store: str, family: s
     listing = manifest.where(F.col("side") == "remote").unionByName(local, allowMissingColumns=True)
     checks, folder = check_files(feeds, listing, archives, family, check_date), shared_folder(spark, "checks")
     checks.write.parquet(folder)
-    checks = spark.read.schema(checks.schema).parquet(folder)
+    return spark.read.schema(checks.schema).parquet(folder)
+
+
+def _refresh_monthly(spark: SparkSession, tables_dir: str, store: str, family: str, checks: DataFrame) -> DataFrame:
+    """Store the newest archive of each stale feed of a family, and only then drop the files that it displaces.
+
+    A feed whose transfer failed, or brought a web page, keeps all its files and stops no other.
+    """
+    ensure_checkpoint_dir(spark)
+    archives = spark.read.schema(schemas.LINKED_ARCHIVES).parquet(f"{tables_dir}/archives.parquet")
+    held = spark.read.schema(LISTING).parquet(*live_loads(spark, f"{store}/{family}/listing"))
 
     if family == "sms":
         archives = archives.where(F.col("content_type").isNull() | ~F.col("content_type").contains("text/html"))
@@ -379,14 +400,18 @@ def _refresh_monthly(spark: SparkSession, tables_dir: str, store: str, family: s
 
 def ftp_refresh(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Refresh the ftp feeds: fetch the newest listed archive unless its month, or a later one, is held."""
-    return _refresh_monthly(spark, tables_dir, store or shared_folder(spark, "mirror"), "ftp", CHECK_DATE)
+    store = store or shared_folder(spark, "mirror")
+    checks = _check_monthly(spark, tables_dir, store, "ftp", CHECK_DATE)
+    return _refresh_monthly(spark, tables_dir, store, "ftp", checks)
 
 
 def sms_refresh(
     spark: SparkSession, tables_dir: str, store: str | None = None, check_date: date = CHECK_DATE
 ) -> DataFrame:
     """Refresh the sms feeds: fetch the newest candidate on offer around `check_date` unless that very name is held."""
-    return _refresh_monthly(spark, tables_dir, store or shared_folder(spark, "mirror"), "sms", check_date)
+    store = store or shared_folder(spark, "mirror")
+    checks = _check_monthly(spark, tables_dir, store, "sms", check_date)
+    return _refresh_monthly(spark, tables_dir, store, "sms", checks)
 
 
 def held_files(spark: SparkSession, store: str, families: Sequence[str] = MONTHLY_FAMILIES) -> DataFrame:
@@ -401,6 +426,16 @@ def held_files(spark: SparkSession, store: str, families: Sequence[str] = MONTHL
 # Whole runs
 
 
+def _continue_history(spark: SparkSession, tables_dir: str, store: str) -> int:
+    """Start the mirror's history from the recorded log, unless it has one. Returns the first unused `seq`."""
+    reader = spark.read.schema(schemas.UPDATE_HISTORY)
+    if not live_loads(spark, f"{store}/history"):
+        recorded = reader.parquet(*if_present(spark, f"{tables_dir}/update_history.parquet"))
+        recorded.write.parquet(new_load(spark, f"{store}/history"))
+    history = reader.parquet(*live_loads(spark, f"{store}/history"))
+    return history.agg(F.zeroifnull(F.max("seq") + 1)).first()[0]
+
+
 def run_families(
     spark: SparkSession,
     tables_dir: str,
@@ -410,21 +445,22 @@ def run_families(
     worker: str = "feedops",
     clock: Callable[[], datetime] = wall_clock,
 ) -> tuple[str, dict[str, DataFrame]]:
-    """Refresh the given families in turn. Returns the id of the run and the outcomes of those that got to their end.
+    """Refresh the given families in turn, each once. Returns the run's id and the outcomes of those that ended.
 
     Each family logs 'updating' and then 'success' or 'no_update' to the mirror's history, at the UTC time that
     `clock` tells. One that breaks off as a whole logs 'failed' with the error, and the next one still runs.
+    The checks fetch nothing and are too small to fill a cluster, so those of all families run ahead, side by side.
     """
     if unknown := set(families) - set(FAMILIES):
         raise ValueError(f"unknown families: {sorted(unknown)}")
-    reader = spark.read.schema(schemas.UPDATE_HISTORY)
-    if not live_loads(spark, f"{store}/history"):
-        recorded = reader.parquet(*if_present(spark, f"{tables_dir}/update_history.parquet"))
-        recorded.write.parquet(new_load(spark, f"{store}/history"))
-    history = reader.parquet(*live_loads(spark, f"{store}/history"))
-    fresh_seqs = count(history.agg(F.zeroifnull(F.max("seq") + 1)).first()[0])
+    ensure_checkpoint_dir(spark)
     run_id = f"r{uuid.uuid4().hex[:12]}"
 
+    def check(family: str) -> DataFrame:
+        if family == "socrata":
+            return _check_socrata(spark, tables_dir, store)
+        return _check_monthly(spark, tables_dir, store, family, check_date)
+
     def log(family: str, status: str, **details: object) -> None:
         seq = next(fresh_seqs)
         entry = spark.range(seq, seq + 1, numPartitions=1).select(
@@ -440,19 +476,24 @@ def run_families(
         compact_loads(spark, f"{store}/history", schemas.UPDATE_HISTORY)
 
     outcomes = {}
-    for family in families:
-        log(family, "updating", message=f"Refresh of {family} feeds begins")
-        try:
-            if family == "socrata":
-                outcomes[family] = socrata_refresh(spark, tables_dir, store)
+    with ThreadPoolExecutor(len(FAMILIES)) as pool:
+        # Each thread gets its own copy of the caller's job group and scheduler pool.
+        checking = {family: pool.submit(inheritable_thread_target(spark)(check), family) for family in set(families)}
+        fresh_seqs = count(_continue_history(spark, tables_dir, store))
+        for family in dict.fromkeys(families):
+            log(family, "updating", message=f"Refresh of {family} feeds begins")
+            try:
+                checks = checking[family].result()
+                if family == "socrata":
+                    outcomes[family] = _refresh_socrata(spark, tables_dir, store, checks)
+                else:
+                    outcomes[family] = _refresh_monthly(spark, tables_dir, store, family, checks)
+            except Exception as error:
+                logger.exception("the refresh of the %s feeds broke off", family)
+                log(family, "failed", error=str(error))
             else:
-                outcomes[family] = _refresh_monthly(spark, tables_dir, store, family, check_date)
-        except Exception as error:
-            logger.exception("the refresh of the %s feeds broke off", family)
-            log(family, "failed", error=str(error))
-        else:
-            updated = not outcomes[family].where(F.col("outcome") == "updated").isEmpty()
-            log(family, "success" if updated else "no_update", updated=updated)
+                updated = not outcomes[family].where(F.col("outcome") == "updated").isEmpty()
+                log(family, "success" if updated else "no_update", updated=updated)
     return run_id, outcomes
 
 

@@ -2,6 +2,7 @@ import json
 from datetime import UTC, date, datetime
 from itertools import count
 from pathlib import Path
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
@@ -226,6 +227,26 @@ def test_old_files_stay_until_the_new_one_is_stored_and_the_next_run_drops_them(
     assert_rows(held_files(spark, store).select("body"), [(zipped(("2025Mar_Crash.txt", "march")),)])
 
 
+def test_families_are_checked_side_by_side_in_the_callers_job_group_and_logged_in_turn(
+    spark, fleet, store, stored, monkeypatch
+):
+    both_checking, context = Barrier(2, timeout=60), spark.sparkContext
+
+    def meet_and_fail(_feeds, _listing, _archives, family, _check_date):
+        both_checking.wait()
+        raise OSError(f"{family} in {context.getLocalProperty('spark.jobGroup.id')}")
+
+    monkeypatch.setattr(refresh, "check_files", meet_and_fail)
+    context.setLocalProperty("spark.jobGroup.id", "night")
+    try:
+        run_families(spark, fleet, store, ["ftp", "sms", "ftp"], CHECK_DATE)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    logged = stored("history").where(F.col("seq") > 41).select("seq", "status", F.get_json_object("details", "$.error"))
+    starts = [(42, "updating", None), (44, "updating", None)]
+    assert_rows(logged, [*starts, (43, "failed", "ftp in night"), (45, "failed", "sms in night")])
+
+
 def test_an_unknown_family_is_refused(spark, fleet, store):
     with pytest.raises(ValueError, match="gopher"):
         run_families(spark, fleet, store, ["gopher"], CHECK_DATE)
