@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from feedops.llm.resources import cut_lineage
 from feedops.operators.hot_keys import find_hot_keys, look_back
 
-# A line like "On Monday, Ada wrote:" right above a quote.
-_ATTRIBUTION = r"(?md)^.*(?:wrote|writes):[ \t]*+\n(?=\n?[ \t]*+>)"
+# A line like "On Monday, Ada wrote:" right above a quote. Only lines with a colon are searched for the verb.
+_ATTRIBUTION = r"(?md)^(?=[^:\n]*+:).*(?:wrote|writes):[ \t]*+\n(?=\n?[ \t]*+>)"
 # The rule and the header lines below which some mail programs append the answered message without quote marks.
 _APPENDED = r"(?mdi)^-{2,}+ ?Original Message ?-{2,}+[ \t]*+\n(?:(?:From|Sent|Date|To|Cc|Subject):.*+\n?)*+"
 _QUOTED_LINE = r"(?md)^[ \t]*+>.*+\n?"
@@ -35,20 +35,26 @@ def build_conversations(messages: DataFrame, sure_letters: int = 40) -> DataFram
     A null time is the earliest, and ties go by id. Of rows with one `message_id` the earliest counts; rows
     without one are left out. Other columns are ignored, texts may have any length, and no rows give no rows.
     """
-    lines = F.regexp_replace(F.coalesce("text", F.lit("")), r"\r\n?", "\n")
-    bodies = F.split(F.regexp_replace(lines, _ATTRIBUTION, ""), _APPENDED)
+    # Most texts have no carriage return and no rule, which a search for bytes tells far sooner than a pattern.
+    text = F.col("text")
+    with_line_feeds = F.when(text.contains("\r"), F.regexp_replace(text, r"\r\n?", "\n")).otherwise(text)
+    bodies = F.when(text.contains("--"), F.split(text, _APPENDED)).otherwise(F.array(text))
     own_words = F.btrim(F.regexp_replace(F.col("bodies")[0], _QUOTED_LINE, ""), F.lit(" \t\n"))
     all_sentences = F.flatten(F.transform("bodies", _sentences))
-    content = F.struct("sent", "author", own_words.alias("text"), all_sentences.alias("sentences"))
     parsed = (
         messages.where(F.col("message_id").isNotNull())
-        .select("message_id", "sent", "author", bodies.alias("bodies"))
-        .groupBy("message_id")
-        .agg(F.min(content).alias("content"))
-        .select("message_id", "content.*")
+        .select("message_id", "sent", "author", F.coalesce(with_line_feeds, F.lit("")).alias("text"))
+        .withColumn("text", F.regexp_replace(text, _ATTRIBUTION, ""))
+        .withColumn("bodies", bodies)
+        .select("message_id", "sent", "author", own_words.alias("text"), all_sentences.alias("sentences"))
     )
     parsed = cut_lineage(parsed, "parsed-messages")
 
+    # The ids alone tell whether the texts have to be shuffled to drop repeated rows.
+    if not parsed.groupBy("message_id").count().where(F.col("count") > 1).isEmpty():
+        earliest = parsed.groupBy("message_id").agg(F.min(F.struct("sent", "author", "text", "sentences")).alias("row"))
+        parsed = cut_lineage(earliest.select("message_id", "row.*"), "distinct-messages")
+
     # An as-of join, so a sentence that many write and many quote does not give all their pairs.
     sentences = parsed.select("message_id", "sent", F.inline("sentences")).withColumn("is_own", F.col("level") == 0)
     writer = F.when(F.col("is_own"), F.col("message_id"))

@@ -63,6 +63,13 @@ def test_odd_rows(spark):
     assert_rows(result.select("message_id", "parent_id", "text"), [*expected, (99, len(ODD_TEXTS), "")])
 
 
+def test_dashes_colons_and_lone_carriage_returns_in_own_words_stay(spark):
+    opening = "Note: she wrote:\rthe gate -- the old one -- is shut."
+    reply = "At 10:30, Ada wrote:  \r\r> the gate -- the old one -- is shut.\rThen use the other."
+    result = conversations(spark, [(0, 0, "ada", opening), (1, 1, "bo", reply)])
+    assert_rows(result.select("message_id", "text"), [(0, opening.replace("\r", "\n")), (1, "Then use the other.")])
+
+
 def test_no_messages(spark):
     assert conversations(spark, []).collect() == []
 
