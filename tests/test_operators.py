@@ -20,7 +20,7 @@ from feedops.operators.throttle import throttle
 from feedops.plans.archives import extract_blocks, split_lines
 from feedops.plans.history import latest_status_by_type
 from feedops.plans.saved_logs import parse_history_files
-from feedops.plans.snapshots import USABLE_BODY, carrier_records, current_records
+from feedops.plans.snapshots import USABLE_BODY, carrier_records, current_records, open_snapshots
 from tests.awkward import START, at, zipped
 from tests.brute_force import CARRIER_HEADER
 from tests.comparison import assert_rows
@@ -180,7 +180,8 @@ def test_cutting_history_files_into_chunks_changes_no_entry(spark, awkward, monk
 def test_a_huge_snapshot_is_parsed_by_several_tasks(frame, settings, read_records):
     settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
     body = CARRIER_HEADER + "\n1,Ash,QA,2,10.50,2020-02-29," * 30_000
-    records = read_records(frame("csv_snapshots", [("Roll", START, START, body)])).where(F.col("record_no") > 0)
+    opened = open_snapshots(frame("csv_snapshots", [("Roll", START, START, body)]))
+    records = read_records(opened).where(F.col("record_no") > 0)
     sizes = [row["count"] for row in records.groupBy(F.spark_partition_id()).count().collect()]
     assert (len(sizes), sum(sizes)) == (2, 30_000)
 
