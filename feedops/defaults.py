@@ -19,7 +19,8 @@ CHECK_DATE = date(2025, 3, 31)
 # Least time between two progress reports of a download.
 SAMPLE_INTERVAL_S = 0.5
 
-# A worker that is silent for longer than this counts as dead.
+# A running refresh beats this often, and a worker that is silent for longer than the limit counts as dead.
+BEAT_INTERVAL_S = 0.2
 SILENCE_LIMIT_S = 20
 
 # Triggers of the streaming jobs: work off what has arrived and stop, or keep running.

@@ -9,7 +9,7 @@ across the borders. The sample only chooses the route: every row is kept, and bo
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedops.sources.folders import ensure_checkpoint_dir
@@ -35,13 +35,17 @@ _AGGREGATES = {
 }
 
 
+def hot_key_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], size: str | None = None) -> DataFrame | None:
     """The `xxhash64` of each hot key, as `hot_key_hash`; None if there is no hot key.
 
     Ask the table as it is stored, where this takes one scan of the key columns. The answer then serves
     for any rows derived from it. If the keys have been counted already, name the column as `size`.
     """
-    hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    hot_rows = hot_key_rows(rows.sparkSession)
     key_hash = F.xxhash64(*keys).alias("hot_key_hash")
     if size:
         hot_keys = rows.where(F.col(size) >= hot_rows).select(key_hash)

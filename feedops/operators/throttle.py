@@ -95,19 +95,19 @@ def _slice_entries(sliced: DataFrame, gap: int, since: str, ts: str) -> DataFram
 
     def list_passages(rows: pa.Table) -> pa.Table:
         micros = np.unique(rows[ts].cast(pa.int64()).to_numpy())
-        first, last = (pa.array(times, rows[ts].type) for times in _passages(micros, gap))
+        first, last = (pa.array(times, rows[ts].type) for times in passages(micros, gap))
         labels = rows.drop_columns(ts).take(np.zeros(len(first), dtype=np.int64))
         return labels.append_column(ts, first).append_column("last_kept", last)
 
     times = sliced.select(*SLICE, since, ts)
     schema = times.withColumn("last_kept", F.col(ts)).schema.toNullable()
-    passages = times.groupBy(*SLICE).applyInArrow(list_passages, schema)
-    taken = _walk(passages, ["hot_key"], ["slice", ts], gap, since, ts, "last_kept")
+    possible = times.groupBy(*SLICE).applyInArrow(list_passages, schema)
+    taken = _walk(possible, ["hot_key"], ["slice", ts], gap, since, ts, "last_kept")
     last_before = F.lag("last_kept").over(Window.partitionBy("hot_key").orderBy("slice"))
     return taken.select(*SLICE, F.coalesce(last_before, since).alias("entered_at"))
 
 
-def _passages(times: np.ndarray, gap: int) -> tuple[np.ndarray, np.ndarray]:
+def passages(times: np.ndarray, gap: int) -> tuple[np.ndarray, np.ndarray]:
     """For each time that can be the last one kept: the latest first time that leads to it, and itself."""
     successor = np.searchsorted(times, times + gap)
     end = np.where(successor < len(times), successor, np.arange(len(times)))

@@ -5,7 +5,7 @@ plain Parquet write. A load counts once Spark has put `_SUCCESS` into it, so a j
 changes nothing. If a number is written again, as when a stream replays a batch, its last complete
 attempt counts. A load may stand for all loads from some number on; a *full* one does so from the first.
 Loads are filed by millions and thousands, so the newest is found as quickly after a year as after a minute.
-A table has one writer at a time.
+A table has one writer at a time: the job that holds the lease of its store.
 """
 
 import math
@@ -13,6 +13,7 @@ import tempfile
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Sequence
+from itertools import count
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,9 @@ from pyspark.sql import functions as F
 # This many loads are merged into one, and so are this many merged ones.
 COMPACT_FROM_LOADS = 16
 
+# For each lease of this process: a check that raises if it has been lost, and its store.
+WRITE_GUARDS: dict[Callable[[], None], str] = {}
+
 _FROM = "-from"
 _LEVELS = [("millions", 10**6), ("thousands", 1000), ("load_no", 1)]
 
@@ -44,6 +48,13 @@ def shared_folder(spark: SparkSession, purpose: str) -> str:
     return f"{ensure_checkpoint_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def written_down(rows: DataFrame, purpose: str) -> DataFrame:
+    """The rows as a table in the shared folder. They are worked out once, and the optimizer knows their real size."""
+    folder = shared_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """The location with its scheme. One without a scheme lies on the session's default file system."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
@@ -64,12 +75,16 @@ def arrow_location(spark: SparkSession, location: str) -> tuple[fs.FileSystem, s
     return arrow_path(qualified(spark, location))
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    return bool(_glob(spark, path))
+
+
 def if_present(spark: SparkSession, path: str) -> list[str]:
     """The paths to read for an input that may not exist yet: none if its folder is there without it.
 
     A mistyped folder still gives the path, so that the read fails instead of finding no rows.
     """
-    is_missing = not _glob(spark, path) and _glob(spark, path.rpartition("/")[0])
+    is_missing = not exists(spark, path) and exists(spark, path.rpartition("/")[0])
     return [] if is_missing else [path]
 
 
@@ -80,11 +95,18 @@ def next_load_no(spark: SparkSession, table: str) -> int:
 
 
 def new_load(spark: SparkSession, table: str, load_no: int | None = None, full: bool = False) -> str:
-    """An unused folder for the load `load_no` of a table, by default for its next load."""
-    if load_no is None:
-        load_no = next_load_no(spark, table)
-    folder = "/".join([table, *(f"{name}={load_no // loads_each:012d}" for name, loads_each in _LEVELS)])
-    earlier = [found.getPath().getName() for found in _glob(spark, f"{folder}/attempt=*")]
+    """An unused folder for the load `load_no` of a table, by default for its next load.
+
+    The next load never takes a number that another write has begun, so two appends cannot hide each other.
+    """
+    for guard, store in list(WRITE_GUARDS.items()):
+        if f"{table}/".startswith(f"{store}/"):
+            guard()
+    for number in count(next_load_no(spark, table)) if load_no is None else [load_no]:
+        folder = "/".join([table, *(f"{name}={number // loads_each:012d}" for name, loads_each in _LEVELS)])
+        earlier = [found.getPath().getName() for found in _glob(spark, f"{folder}/attempt=*")]
+        if not earlier:
+            break
     attempt = max((int(name.removeprefix("attempt=").partition(_FROM)[0]) + 1 for name in earlier), default=0)
     return f"{folder}/attempt={attempt:06d}" + (f"{_FROM}0" if full else "")
 
@@ -118,10 +140,12 @@ def current_rows(
     Without a key, the loads just add up.
     """
     loads = live_loads(spark, table, before, since)
-    if len(loads) < 2 or not key:
+    if len(loads) < 2:
         return spark.read.schema(schema).parquet(*loads)
     reader = spark.read.schema(f"{schema}, load_no bigint").option("basePath", table)
     stored = reader.parquet(*loads).alias("stored")
+    if not key:
+        return stored.drop(*dict(_LEVELS), "attempt")
     newest = reader.parquet(*loads[1:]).groupBy(*key).agg(F.max("load_no").alias("load_no")).alias("newest")
     same_key = [F.col(f"stored.{name}").eqNullSafe(F.col(f"newest.{name}")) for name in key]
     is_replaced = [*same_key, F.col("stored.load_no") < F.col("newest.load_no")]

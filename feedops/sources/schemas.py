@@ -21,10 +21,11 @@ FILE_MANIFEST = "feed string, side string, file_name string, size_bytes bigint,
 # What the server returned for a file name.
 ARCHIVES = "feed string, file_name string, fetched_at timestamp_ntz, http_status int, content_type string, body binary"
 
-# Both may have further columns. A payload of any size can lie in the file at `path` instead of in `body`.
-# An archive's first two bytes, its `signature`, save a check from reading the payload.
-LINKED_SNAPSHOTS = "feed string, version_ts timestamp_ntz, fetched_at timestamp_ntz, body binary, path string"
-LINKED_ARCHIVES = f"{ARCHIVES}, path string, signature binary"
+# Both may have further columns. A payload of any size can lie in the file at `path` instead of in `body`,
+# with its length in `file_bytes`. An archive's first two bytes, its `signature`, save a check from reading it.
+_LINK = "path string, file_bytes bigint"
+LINKED_SNAPSHOTS = f"feed string, version_ts timestamp_ntz, fetched_at timestamp_ntz, body binary, {_LINK}"
+LINKED_ARCHIVES = f"{ARCHIVES}, {_LINK}, signature binary"
 
 # The workers' log; seq is the order of appending and details is free-form JSON.
 UPDATE_HISTORY = (
@@ -33,6 +34,7 @@ UPDATE_HISTORY = (
 
 # Older logs as the workers saved them, each a JSON array.
 HISTORY_FILES = "file_path string, worker string, body string"
+LINKED_HISTORY_FILES = f"{HISTORY_FILES}, {_LINK}"
 
 # Download events of kind 'start', 'chunk' or 'finish'. Rows may repeat.
 PROGRESS = "feed string, run_id string, seq bigint, worker string, ts timestamp_ntz, kind string, chunk_bytes bigint"
@@ -40,6 +42,9 @@ PROGRESS = "feed string, run_id string, seq bigint, worker string, ts timestamp_
 # Each look of the watchdog at a worker's flag; ts is the worker's last beat. Rows may repeat.
 HEARTBEATS = "worker string, checked_at timestamp_ntz, ts timestamp_ntz"
 
+# The same checks as a central receiver got them, by its own clock. A check may arrive twice, late or never.
+HEARTBEAT_ARRIVALS = f"arrival_id bigint, {HEARTBEATS}, arrived_at timestamp_ntz"
+
 BY_TABLE = {
     "feeds": FEEDS,
     "feed_metadata": FEED_METADATA,
@@ -51,4 +56,11 @@ BY_TABLE = {
     "history_files": HISTORY_FILES,
     "progress": PROGRESS,
     "heartbeats": HEARTBEATS,
+    "heartbeat_arrivals": HEARTBEAT_ARRIVALS,
+}
+
+WITH_LINKS = BY_TABLE | {
+    "csv_snapshots": LINKED_SNAPSHOTS,
+    "archives": LINKED_ARCHIVES,
+    "history_files": LINKED_HISTORY_FILES,
 }

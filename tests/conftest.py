@@ -1,4 +1,5 @@
 import os
+import sys
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
@@ -12,7 +13,11 @@ from feedops.sources.schemas import BY_TABLE
 from tests.awkward import arrow_table, awkward_tables, write_tables
 
 # The tests run thousands of tiny jobs, for which the JVM's optimizing compiler only costs time.
-QUICK_START = "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=256m"
+# Without its native library, Hadoop also starts a process for every file that it writes.
+QUICK_START = (
+    "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=256m"
+    + (" -Djdk.lang.Process.launchMechanism=VFORK" if sys.platform == "linux" else "")
+)
 
 
 @pytest.fixture(scope="session")

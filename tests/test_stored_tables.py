@@ -93,6 +93,14 @@ def test_a_failed_load_changes_nothing(spark, store, rows):
     assert_rows(current_rows(spark, store, SCHEMA, ["name"]), [("a", 1), ("b", 2)])
 
 
+def test_two_appends_that_overlap_are_both_read(spark, store, rows):
+    slow = new_load(spark, store)
+    Path(slow).mkdir(parents=True)
+    rows(("b", 2)).write.parquet(new_load(spark, store))
+    rows(("a", 1)).write.parquet(slow, mode="append")
+    assert_rows(current_rows(spark, store, SCHEMA, []), [("a", 1), ("b", 2)])
+
+
 def test_a_replayed_batch_counts_once(spark, store, rows):
     for batch_id in (0, 0, 1, 1):
         rows(("a", batch_id)).write.parquet(new_load(spark, store, batch_id))
