@@ -2,7 +2,8 @@
 
 Python only inflates bytes, and a broken file never affects another row. A member leaves Python as
 blocks of whole lines, so that neither a task nor a row ever holds a large member whole. Lines are
-split, validated and typed in the JVM.
+split, validated and typed in the JVM. Archives in rows are inflated where they are read, and those in
+files are dealt out to the tasks by their sizes.
 """
 
 import hashlib
@@ -12,19 +13,22 @@ import re
 import struct
 import zipfile
 import zlib
+from collections import deque
 from collections.abc import Iterator, Sequence
-from itertools import batched
+from contextlib import suppress
+from functools import partial
+from itertools import batched, chain
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from feedops.defaults import MONTHLY_FAMILIES
 from feedops.functions.file_names import month_token, newest_first, parse_month, target_name
-from feedops.sources import schemas
+from feedops.operators.balancing import deal_by_size
 from feedops.sources.folders import (
     compact_loads,
     current_rows,
@@ -33,8 +37,12 @@ from feedops.sources.folders import (
     new_load,
     next_load_no,
     shared_folder,
+    written_down,
 )
-from feedops.sources.landing import open_payload, read_openings
+from feedops.sources.inputs import read_input
+from feedops.sources.landing import linked_files, read_openings, with_sizes
+from feedops.sources.leases import sole_writer
+from feedops.sources.payloads import ReadFault, describe, open_payload
 
 ARCHIVE = ["feed", "file_name"]
 
@@ -47,19 +55,20 @@ REPORT_LAYOUT = {
     "code": ("string", "[^,]*"),
     "points": ("int", r"\d{0,9}"),
 }
-_REPORT_HEADER = ",".join(REPORT_LAYOUT).encode()
+_REPORT_HEADER = re.compile(",".join(REPORT_LAYOUT).encode() + rb"(?:\r?\n|\Z)")
 REPORT = ", ".join(f"{name} {sql_type}" for name, (sql_type, _) in REPORT_LAYOUT.items())
 
 _LANDED = "feed string, file_name string, family string, period date, target_name string"
-_PAYLOAD = "feed string, file_name string, sha256 string, body binary, path string"
+_PAYLOAD = "feed string, file_name string, sha256 string, body binary, path string, file_bytes bigint"
 _MEMBERS = (
     "feed string, file_name string, member_no int, member_name string, packed_bytes bigint, unpacked_bytes bigint"
 )
 BLOCKS = (
     f"{_LANDED}, sha256 string, outcome string, member_name string, member_bytes bigint, member_sha256 string,"
-    " has_report_header boolean, block_no bigint, first_line_no bigint, content binary"
+    " has_report_header boolean, block_no bigint, first_line_no bigint, content binary, long_line_bytes bigint,"
+    " fault string"
 )
-LINES = f"{_LANDED}, line_no bigint, line string"
+LINES = f"{_LANDED}, line_no bigint, line string, long_line_bytes bigint"
 NEWEST_REPORTS = f"feed string, line_no bigint, file_name string, {REPORT}, bad_line string, section string"
 MERGED_REPORTS = (
     f"feed string, {REPORT}, file_name string, period date, line_no bigint, first_period date, statements bigint"
@@ -67,14 +76,17 @@ MERGED_REPORTS = (
 _LEDGER = "feed string, file_name string, failed_fetch timestamp_ntz"
 
 BLOCK_BYTES = 64 * 1024
-# A longer line does not fit a row, and comes as several rows with the same number.
+# A longer line does not fit a row. It keeps its number and is rejected, with its length as `long_line_bytes`.
 MAX_LINE_BYTES = 256 << 20
-# A member up to this size waits in memory for its checksum. A larger one is inflated a second time.
+# A member up to this size waits in memory for its checksum.
 _HELD_BYTES = 32 << 20
+# The verdicts on up to this many larger members are broadcast to their blocks.
+_BROADCAST_VERDICTS = 200_000
 _BATCH_ROWS = 256
 
 # Enough of a file to tell a web page: its leading white space, and as many bytes as `<!doctype html` has.
 _TELLING_OPENING = re.compile(rb"(?s)[ \t\r\n]*+.{14}")
+_LEADING_BLANKS = re.compile(rb"\A[ \t\r\n]++")
 
 # What the standard library raises for damaged, encrypted or unsupported archives.
 _DAMAGE = (
@@ -93,13 +105,18 @@ _DAMAGE = (
 # What the fetched bodies really are
 
 
+def _lies_in_row() -> Column:
+    return F.col("path").isNull() | F.col("body").isNotNull()
+
+
 def payload_screening(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tell ZIP files from error answers and web pages, by status, content type and the first bytes."""
-    archives = spark.read.schema(schemas.LINKED_ARCHIVES).parquet(f"{tables_dir}/archives.parquet")
+    archives = read_input(spark, tables_dir, "archives")
 
-    in_rows = archives.where(F.col("path").isNull()).withColumnRenamed("body", "opening")
-    in_files = read_openings(archives.where(F.col("path").isNotNull()).drop("body"), _TELLING_OPENING)
-    payloads = in_rows.withColumn("size_bytes", F.length("opening").cast("bigint")).unionByName(in_files)
+    payloads = archives.withColumns({"opening": F.col("body"), "size_bytes": F.length("body").cast("bigint")})
+    if (files := linked_files(archives)) is not None:
+        opened = read_openings(files, _TELLING_OPENING, partial(_LEADING_BLANKS.sub, b" "))
+        payloads = payloads.where(_lies_in_row()).unionByName(opened, allowMissingColumns=True)
 
     starts_pk = F.substring("opening", 1, 2).eqNullSafe(F.lit(b"PK"))
     opens_page = F.col("opening").cast("string").rlike(r"(?i)\A[ \t\r\n]*+<(!doctype html|html)")
@@ -124,13 +141,14 @@ def payload_screening(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def archive_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The directory of every whole ZIP, to see why an extraction found nothing. No member is unpacked."""
-    archives = spark.read.schema(schemas.LINKED_ARCHIVES).parquet(f"{tables_dir}/archives.parquet")
+    archives = read_input(spark, tables_dir, "archives")
     arrow_schema = to_arrow_schema(StructType.fromDDL(_MEMBERS))
 
     def directory(body: bytes | None, path: str | None) -> list[zipfile.ZipInfo]:
-        with _open_archive(body, path) as payload:
-            archive = _open_zip(payload)
-            return archive.infolist() if archive else []
+        with suppress(ReadFault), open_payload(body, path) as payload:
+            if archive := _open_zip(payload):
+                return archive.infolist()
+        return []
 
     def list_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         members = (
@@ -142,9 +160,13 @@ def archive_members(spark: SparkSession, tables_dir: str) -> DataFrame:
         for some in batched(members, _BATCH_ROWS):
             yield pa.record_batch(list(zip(*some, strict=True)), schema=arrow_schema)
 
+    # Reading a directory costs the same for any size of file.
+    payloads = archives.select(*ARCHIVE, "body", "path")
+    if (files := linked_files(payloads)) is not None:
+        files = files.repartition(spark.sparkContext.defaultParallelism, *ARCHIVE)
+        payloads = payloads.where(_lies_in_row()).unionByName(files, allowMissingColumns=True)
     return (
-        archives.select(*ARCHIVE, "body", "path")
-        .mapInArrow(list_members, _MEMBERS)
+        payloads.mapInArrow(list_members, _MEMBERS)
         .withColumn("base_name", F.substring_index("member_name", "/", -1))
         .select(*ARCHIVE, "member_no", "member_name", "base_name", "packed_bytes", "unpacked_bytes")
     )
@@ -153,14 +175,6 @@ def archive_members(spark: SparkSession, tables_dir: str) -> DataFrame:
 # The one expected member of each archive
 
 
-def _open_archive(body: bytes | None, path: str | None) -> BinaryIO:
-    """A file that has gone is read like a failed transfer, so that it stops no other archive."""
-    try:
-        return open_payload(body, path)
-    except FileNotFoundError:
-        return io.BytesIO()
-
-
 def _open_zip(payload: BinaryIO) -> zipfile.ZipFile | None:
     try:
         return zipfile.ZipFile(payload)
@@ -168,50 +182,77 @@ def _open_zip(payload: BinaryIO) -> zipfile.ZipFile | None:
         return None
 
 
+def _line_blocks(stream: BinaryIO, block_bytes: int) -> Iterator[bytes | int]:
+    """The stream in blocks of whole lines. In place of a line that is too long for a row comes its length."""
+    while block := stream.read(min(block_bytes, MAX_LINE_BYTES)):
+        last_line = block.rfind(b"\n") + 1
+        block += stream.readline(MAX_LINE_BYTES + 1 - (len(block) - last_line))
+        length = len(block) - last_line
+        if length <= MAX_LINE_BYTES or block.endswith(b"\n"):
+            yield block
+            continue
+        if last_line:
+            yield block[:last_line]
+        while block and not block.endswith(b"\n"):
+            block = stream.readline(BLOCK_BYTES)
+            length += len(block.removesuffix(b"\n"))
+        yield length
+
+
+def _bounded_blocks(stream: BinaryIO, block_bytes: int) -> Iterator[bytes]:
+    """The stream in blocks that end with a line if one ends soon enough."""
+    while block := stream.read(block_bytes):
+        yield block + stream.readline(block_bytes)
+
+
 def _unpack_target(
-    payload: BinaryIO, target: str | None, block_bytes: int, line_bytes: int, with_digest: bool
+    payload: BinaryIO, target: str | None, block_bytes: int, verbatim: bool, provisional: bool
 ) -> Iterator[dict]:
-    """The blocks of the first member whose full name equals the target ignoring case, or why there are none."""
-    archive, first = _open_zip(payload), {"block_no": 0, "first_line_no": 1}
+    """The blocks of the first member whose full name equals the target ignoring case, or why there are none.
+
+    The checksum is known only at a member's end. A small member waits for it in memory. A large one is either
+    read through once beforehand, or its blocks are `provisional`: they lack `member_bytes`, and count only if
+    block 0, which then comes last, says 'extracted'.
+    """
+    archive = _open_zip(payload)
     if target is None or archive is None:
-        yield first | {"outcome": "bad_name" if target is None else "unreadable"}
+        yield {"outcome": "bad_name" if target is None else "unreadable"}
         return
     member = next((entry for entry in archive.infolist() if entry.filename.lower() == target.lower()), None)
     if member is None:
-        yield first | {"outcome": "not_found"}
+        yield {"outcome": "not_found"}
         return
+    facts = {"outcome": "extracted", "member_name": member.filename}
 
-    def read_blocks() -> Iterator[bytes]:
+    def read_blocks() -> Iterator[dict]:
+        digest, line_no = hashlib.sha256(), 1
         with io.BufferedReader(archive.open(member)) as stream:
-            while block := stream.read(block_bytes):
-                yield block + stream.readline(line_bytes)
-
-    # The checksum is known only at the end, so a member is read through before any of it is passed on.
-    digest, size, held = hashlib.sha256(), 0, []
+            pieces = (_bounded_blocks if verbatim else _line_blocks)(stream, block_bytes)
+            for block_no, piece in enumerate(chain([next(pieces, b"")], pieces)):
+                is_text = isinstance(piece, bytes)
+                if block_no == 0:
+                    facts["has_report_header"] = is_text and bool(_REPORT_HEADER.match(piece))
+                if verbatim:
+                    digest.update(piece)
+                place = {"block_no": block_no, "first_line_no": line_no}
+                yield place | {"content" if is_text else "long_line_bytes": piece}
+                line_no += piece.count(b"\n") if is_text else 1
+            facts.update(member_bytes=stream.tell(), member_sha256=digest.hexdigest() if verbatim else None)
+
+    blocks = read_blocks()
     try:
-        for block in read_blocks():
-            size += len(block)
-            if with_digest:
-                digest.update(block)
-            if size <= _HELD_BYTES:
-                held.append(block)
+        if member.file_size <= _HELD_BYTES:
+            blocks = list(blocks)
+        elif provisional:
+            first = next(blocks)
+            yield from (facts | block for block in blocks)
+            blocks = [first]
+        else:
+            deque(read_blocks(), maxlen=0)
     except _DAMAGE:
-        yield first | {"outcome": "corrupt", "member_name": member.filename}
-        return
-
-    facts = {
-        "outcome": "extracted",
-        "member_name": member.filename,
-        "member_bytes": size,
-        "member_sha256": digest.hexdigest() if with_digest else None,
-    }
-    line_no = 1
-    for block_no, content in enumerate(read_blocks() if size > _HELD_BYTES else held or [b""]):
-        if block_no == 0:
-            header, line_feed, _ = content.partition(b"\n")
-            facts["has_report_header"] = (header.removesuffix(b"\r") if line_feed else header) == _REPORT_HEADER
-        yield facts | {"block_no": block_no, "first_line_no": line_no, "content": content}
-        line_no += content.count(b"\n")
+        yield {"outcome": "corrupt", "member_name": member.filename}
+    else:
+        yield from (facts | block for block in blocks)
 
 
 def landed_archives(files: DataFrame, feeds: DataFrame) -> DataFrame:
@@ -229,31 +270,60 @@ def extract_blocks(
     """Unpack the target member of each landed archive, from its `body` or its `path`, as rows of `BLOCKS`.
 
     Every archive has a row with `block_no` 0. Its outcome is 'bad_name', 'unreadable', 'not_found', 'corrupt'
-    or 'extracted'. Only an extracted member has content: its bytes unchanged, in blocks of whole lines.
-    A `verbatim` copy also gets the member's digest, and its blocks are at most twice `block_bytes`, lines or not.
+    or 'extracted'; if its file could not be read, `fault` says why. Only an extracted member has content: its
+    bytes unchanged, in blocks of whole lines. A `verbatim` copy also gets the member's digest and rejects no
+    line, since its blocks are at most twice `block_bytes`, lines or not.
     """
-    arrow_schema, line_bytes = to_arrow_schema(StructType.fromDDL(BLOCKS)), block_bytes if verbatim else MAX_LINE_BYTES
+    arrow_schema = to_arrow_schema(StructType.fromDDL(BLOCKS))
+
+    def blocks_of(body: bytes | None, path: str | None, target: str | None) -> Iterator[dict]:
+        try:
+            with open_payload(body, path) as payload:
+                yield from _unpack_target(payload, target, block_bytes, verbatim, provisional=body is None)
+        except ReadFault as fault:
+            yield {"outcome": "unreadable", "fault": describe(fault)} if target else {"outcome": "bad_name"}
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks, size = [], 0
         for row in (row for batch in batches for row in batch.to_pylist()):
-            with _open_archive(row.pop("body"), row.pop("path")) as payload:
-                for block in _unpack_target(payload, row["target_name"], block_bytes, line_bytes, verbatim):
-                    blocks.append(row | block)
-                    size += len(block.get("content", b""))
-                    if len(blocks) == _BATCH_ROWS or size > _BATCH_ROWS * BLOCK_BYTES:
-                        yield pa.RecordBatch.from_pylist(blocks, arrow_schema)
-                        blocks, size = [], 0
+            for block in blocks_of(row.pop("body", None), row["path"], row["target_name"]):
+                blocks.append(row | {"block_no": 0, "first_line_no": 1} | block)
+                size += len(block.get("content", b""))
+                if len(blocks) == _BATCH_ROWS or size > _BATCH_ROWS * BLOCK_BYTES:
+                    yield pa.RecordBatch.from_pylist(blocks, arrow_schema)
+                    blocks, size = [], 0
         yield pa.RecordBatch.from_pylist(blocks, arrow_schema)
 
-    return landed_archives(files.to(StructType.fromDDL(_PAYLOAD)), feeds).mapInArrow(unpack, BLOCKS)
+    payloads = files.to(StructType.fromDDL(_PAYLOAD))
+    in_rows = landed_archives(payloads.where(_lies_in_row()), feeds).mapInArrow(unpack, BLOCKS)
+    if (linked := linked_files(payloads)) is None:
+        return in_rows
+    dealt = deal_by_size(with_sizes(landed_archives(linked, feeds)))
+    return in_rows.unionByName(_confirmed(written_down(dealt.mapInArrow(unpack, BLOCKS), "inflated")))
+
+
+def _confirmed(blocks: DataFrame) -> DataFrame:
+    """Complete the provisional blocks of members that proved sound, and drop those of all others."""
+    facts = ["member_bytes", "member_sha256"]
+    is_provisional = (F.col("block_no") > 0) & F.col("member_bytes").isNull()
+    provisional = blocks.where(is_provisional).drop(*facts)
+    if not (members := provisional.where(F.col("block_no") == 1).count()):
+        return blocks
+    verdicts = (
+        blocks.where((F.col("block_no") == 0) & (F.col("outcome") == "extracted"))
+        .select(*ARCHIVE, *facts)
+        .join(provisional.where(F.col("block_no") == 1).select(*ARCHIVE), ARCHIVE, "left_semi")
+    )
+    sound = provisional.join(F.broadcast(verdicts) if members <= _BROADCAST_VERDICTS else verdicts, ARCHIVE)
+    return blocks.where(~is_provisional).unionByName(sound)
 
 
 def split_lines(blocks: DataFrame, together: Sequence[str] = ()) -> DataFrame:
     """Turn blocks into rows of `line_no` and `line`. Lines end at LF or CRLF; bad UTF-8 becomes U+FFFD.
 
-    An archive without lines keeps one row, with a null line. Blocks are dealt out first, so one huge member
-    does not stay with the task that unpacked it; those that agree in `together` go to as few tasks as will do.
+    The line is null in the one row of an archive without lines, and where it was rejected for its length. Blocks
+    are dealt out first, so one huge member does not stay with the task that unpacked it; those that agree in
+    `together` go to as few tasks as will do.
     """
     # Each match is a line with its break; the look-ahead keeps a final break from opening one more.
     line_pattern = F.lit(r"(?!\z)((?:[^\r\n]+|\r(?!\n))*+)(?:\r?\n)?")
@@ -266,25 +336,27 @@ def split_lines(blocks: DataFrame, together: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def replace_extracted(files: DataFrame, feeds: DataFrame, store: str) -> None:
+@sole_writer
+def replace_extracted(files: DataFrame, feeds: DataFrame, store: str) -> DataFrame:
     """Write the target members of the given feeds to the table `store`, in place of their earlier output.
 
     Members are kept byte for byte under their feed and target name. An archive that fails leaves no
-    content, only a row that says why.
+    content, only a row that says why. Returns the rows written.
     """
     spark = files.sparkSession
     # A bare row for every feed replaces its earlier output even if it has no archive any more.
     covered = feeds.where(F.col("family").isin(*MONTHLY_FAMILIES)).select("feed")
-    blocks = extract_blocks(files, feeds, verbatim=True)
-    blocks.unionByName(covered, allowMissingColumns=True).write.parquet(new_load(spark, store))
+    blocks, folder = extract_blocks(files, feeds, verbatim=True), new_load(spark, store)
+    blocks.unionByName(covered, allowMissingColumns=True).write.parquet(folder)
     compact_loads(spark, store, BLOCKS, ["feed"])
+    return spark.read.schema(BLOCKS).parquet(folder)
 
 
 def archive_extraction(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Extract every landed archive, replacing the earlier output of its feed, and report how each one fared."""
     store = store or shared_folder(spark, "extracted")
-    feeds = spark.read.schema(schemas.FEEDS).parquet(f"{tables_dir}/feeds.parquet")
-    archives = spark.read.schema(schemas.LINKED_ARCHIVES).parquet(f"{tables_dir}/archives.parquet")
+    feeds = read_input(spark, tables_dir, "feeds")
+    archives = read_input(spark, tables_dir, "archives")
 
     replace_extracted(archives, feeds, store)
 
@@ -292,23 +364,31 @@ def archive_extraction(spark: SparkSession, tables_dir: str, store: str | None =
     return first_blocks.select(*ARCHIVE, "target_name", "outcome", "member_name", "member_bytes", "member_sha256")
 
 
+@sole_writer
 def extracted_lines(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Write the lines of all target members to a table partitioned by family and period, and return it.
 
     A run replaces the lines of each family and period that its archives belong to, and of no other.
+    A line that no row can hold is not returned; `rejected_lines` lists those.
     """
     store = store or shared_folder(spark, "lines")
-    feeds = spark.read.schema(schemas.FEEDS).parquet(f"{tables_dir}/feeds.parquet")
-    archives = spark.read.schema(schemas.LINKED_ARCHIVES).parquet(f"{tables_dir}/archives.parquet")
+    feeds = read_input(spark, tables_dir, "feeds")
+    archives = read_input(spark, tables_dir, "archives")
 
     columns = [*ARCHIVE, "line_no", "family", "period", "target_name", "line"]
-    lines = split_lines(extract_blocks(archives, feeds), together=["family", "period"]).select(*columns)
-    lines.write.partitionBy("family", "period").parquet(new_load(spark, store))
+    lines = split_lines(extract_blocks(archives, feeds), together=["family", "period"])
+    lines.select(*columns, "long_line_bytes").write.partitionBy("family", "period").parquet(new_load(spark, store))
     compact_loads(spark, store, LINES, ["family", "period"], partition_by=["family", "period"])
 
     return current_rows(spark, store, LINES, ["family", "period"]).where(F.col("line").isNotNull()).select(*columns)
 
 
+def rejected_lines(spark: SparkSession, store: str) -> DataFrame:
+    """Archive, number and length of the lines in a table of `extracted_lines` that were too long for a row."""
+    lines = current_rows(spark, store, LINES, ["family", "period"])
+    return lines.dropna(subset="long_line_bytes").select(*ARCHIVE, "line_no", "long_line_bytes")
+
+
 # The reports in the members
 
 
@@ -323,7 +403,7 @@ def parse_reports(lines: DataFrame) -> DataFrame:
     # Spark copies a plain expression into every later filter on its column. A generator is evaluated once.
     split_once = F.explode(F.array(F.when(F.col("is_report") & is_well_formed, F.split(line, ","))))
     return (
-        lines.withColumn("is_report", F.col("has_report_header") & (F.col("line_no") > 1) & (line != ""))
+        lines.withColumn("is_report", F.col("has_report_header") & (F.col("line_no") > 1) & ~line.eqNullSafe(""))
         .withColumn("fields", split_once)
         .withColumn("report", F.when(fields["event_date"].isNotNull(), F.struct(*fields.values())))
         .drop("fields")
@@ -336,6 +416,7 @@ def valid_reports(archives: DataFrame, feeds: DataFrame) -> DataFrame:
     return reports.where(F.col("report").isNotNull()).select(*ARCHIVE, "period", "line_no", "report.*")
 
 
+@sole_writer
 def monthly_reports_load(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Load each monthly feed's newest table in place of its earlier one; return its valid reports and bad lines.
 
@@ -343,8 +424,8 @@ def monthly_reports_load(spark: SparkSession, tables_dir: str, store: str | None
     'quarantine', and in 'archives' one row for each file loaded, even if that holds no report.
     """
     store = store or shared_folder(spark, "newest-reports")
-    feeds = spark.read.schema(schemas.FEEDS).parquet(f"{tables_dir}/feeds.parquet")
-    archives = spark.read.schema(schemas.LINKED_ARCHIVES).parquet(f"{tables_dir}/archives.parquet")
+    feeds = read_input(spark, tables_dir, "feeds")
+    archives = read_input(spark, tables_dir, "archives")
 
     # Only the newest name of each feed is opened at first, and the others only where that one yields nothing.
     newest_name = F.min_by("file_name", newest_first()).alias("file_name")
@@ -371,6 +452,7 @@ def monthly_reports_load(spark: SparkSession, tables_dir: str, store: str | None
     return current_rows(spark, store, NEWEST_REPORTS, ["feed"]).where(F.col("section") != "archives").drop("section")
 
 
+@sole_writer
 def upsert_reports(archives: DataFrame, feeds: DataFrame, store: str) -> DataFrame:
     """Merge the archives that have a month into `<store>/reports`, and return the table.
 
@@ -422,7 +504,7 @@ def upsert_reports(archives: DataFrame, feeds: DataFrame, store: str) -> DataFra
 
 def monthly_reports_upsert(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Merge the files that are new to the report table `store`, in which later files correct earlier reports."""
-    feeds = spark.read.schema(schemas.FEEDS).parquet(f"{tables_dir}/feeds.parquet")
-    archives = spark.read.schema(schemas.LINKED_ARCHIVES).parquet(f"{tables_dir}/archives.parquet")
+    feeds = read_input(spark, tables_dir, "feeds")
+    archives = read_input(spark, tables_dir, "archives")
 
     return upsert_reports(archives, feeds, store or shared_folder(spark, "merged-reports"))

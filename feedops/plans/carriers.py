@@ -19,7 +19,6 @@ from feedops.plans.snapshots import (
     open_snapshots,
     snapshot_records,
 )
-from feedops.sources import schemas
 from feedops.sources.folders import (
     compact_loads,
     current_rows,
@@ -29,6 +28,8 @@ from feedops.sources.folders import (
     next_load_no,
     shared_folder,
 )
+from feedops.sources.inputs import read_input
+from feedops.sources.leases import sole_writer
 
 CARRIER_STATES = f"feed string, valid_from timestamp_ntz, valid_to timestamp_ntz, {CARRIER}"
 _STATE_KEY = ["feed", "carrier_no", "valid_from"]
@@ -65,7 +66,7 @@ def _transitions(records: DataFrame) -> DataFrame:
 def snapshot_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The inserts, updates and deletes from each snapshot of a feed to the next."""
     ensure_checkpoint_dir(spark)
-    snapshots = spark.read.schema(schemas.LINKED_SNAPSHOTS).parquet(f"{tables_dir}/csv_snapshots.parquet")
+    snapshots = read_input(spark, tables_dir, "csv_snapshots")
 
     usable = open_snapshots(snapshots).where(F.col("opening").rlike(USABLE_BODY))
     versions = look_back(
@@ -92,6 +93,7 @@ def snapshot_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+@sole_writer
 def merge_carrier_history(snapshots: DataFrame, store: str) -> DataFrame:
     """Take the snapshots that were not merged before into `<store>/states`, in any order, and return all states.
 
@@ -170,16 +172,16 @@ def carrier_record_history(spark: SparkSession, tables_dir: str, store: str | No
 
     The snapshots are merged into the history that `store` holds already, however late they come.
     """
-    snapshots = spark.read.schema(schemas.LINKED_SNAPSHOTS).parquet(f"{tables_dir}/csv_snapshots.parquet")
+    snapshots = read_input(spark, tables_dir, "csv_snapshots")
 
     return merge_carrier_history(snapshots, store or shared_folder(spark, "carrier-history"))
 
 
 def unknown_carriers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Carriers that monthly reports name but no feed's current snapshot holds. A restated report counts once."""
-    feeds = spark.read.schema(schemas.FEEDS).parquet(f"{tables_dir}/feeds.parquet")
-    archives = spark.read.schema(schemas.LINKED_ARCHIVES).parquet(f"{tables_dir}/archives.parquet")
-    snapshots = spark.read.schema(schemas.LINKED_SNAPSHOTS).parquet(f"{tables_dir}/csv_snapshots.parquet")
+    feeds = read_input(spark, tables_dir, "feeds")
+    archives = read_input(spark, tables_dir, "archives")
+    snapshots = read_input(spark, tables_dir, "csv_snapshots")
 
     named = (
         valid_reports(archives, feeds)
@@ -199,8 +201,8 @@ def unknown_carriers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_distinct_carriers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many different carriers the reports name in each month and up to it, from HyperLogLog sketches."""
-    feeds = spark.read.schema(schemas.FEEDS).parquet(f"{tables_dir}/feeds.parquet")
-    archives = spark.read.schema(schemas.LINKED_ARCHIVES).parquet(f"{tables_dir}/archives.parquet")
+    feeds = read_input(spark, tables_dir, "feeds")
+    archives = read_input(spark, tables_dir, "archives")
 
     months = (
         valid_reports(archives, feeds)
@@ -228,9 +230,9 @@ def downstream_carrier_analysis(
     It is up for `review` from `review_ratio` on, if at least `min_reports` reports bear that out.
     """
     ensure_checkpoint_dir(spark)
-    feeds = spark.read.schema(schemas.FEEDS).parquet(f"{tables_dir}/feeds.parquet")
-    archives = spark.read.schema(schemas.LINKED_ARCHIVES).parquet(f"{tables_dir}/archives.parquet")
-    snapshots = spark.read.schema(schemas.LINKED_SNAPSHOTS).parquet(f"{tables_dir}/csv_snapshots.parquet")
+    feeds = read_input(spark, tables_dir, "feeds")
+    archives = read_input(spark, tables_dir, "archives")
+    snapshots = read_input(spark, tables_dir, "csv_snapshots")
 
     record = F.struct("legal_name", "area", "power_units", "coverage_usd")
     registered = (

@@ -15,6 +15,7 @@ from feedops.operators.hot_keys import exact_medians, find_hot_keys, look_back
 from feedops.operators.throttle import throttle
 from feedops.sources import schemas
 from feedops.sources.folders import ensure_checkpoint_dir, shared_folder
+from feedops.sources.inputs import read_input
 
 DOWNLOAD = ["feed", "run_id"]
 EVENT_ORDER = ["ts", "seq"]
@@ -183,7 +184,7 @@ def progress_samples(spark: SparkSession, tables_dir: str, interval_s: float = S
 def download_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Size, duration and speed of each download, with the outcome that its run logged for the feed's family."""
     progress = spark.read.schema(schemas.PROGRESS).parquet(f"{tables_dir}/progress.parquet")
-    feeds = spark.read.schema(schemas.FEEDS).parquet(f"{tables_dir}/feeds.parquet")
+    feeds = read_input(spark, tables_dir, "feeds")
     history = spark.read.schema(schemas.UPDATE_HISTORY).parquet(f"{tables_dir}/update_history.parquet")
 
     # Spark splits a hot key of a join only if neither side comes straight from an aggregate on that key.
@@ -237,7 +238,7 @@ def slow_downloads(
     """Finished downloads far below the exact median speed of their worker and family."""
     ensure_checkpoint_dir(spark)
     progress = spark.read.schema(schemas.PROGRESS).parquet(f"{tables_dir}/progress.parquet")
-    feeds = spark.read.schema(schemas.FEEDS).parquet(f"{tables_dir}/feeds.parquet")
+    feeds = read_input(spark, tables_dir, "feeds")
 
     alike = ["worker", "family"]
     speeds = (
@@ -308,7 +309,7 @@ def host_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes, downloads and feeds drawn from each publisher's host per UTC day, and its share of the day."""
     ensure_checkpoint_dir(spark)
     progress = spark.read.schema(schemas.PROGRESS).parquet(f"{tables_dir}/progress.parquet")
-    feeds = spark.read.schema(schemas.FEEDS).parquet(f"{tables_dir}/feeds.parquet")
+    feeds = read_input(spark, tables_dir, "feeds")
 
     feed_days = (
         with_slots(progress.where(F.col("kind") == "chunk"))
@@ -333,7 +334,7 @@ def host_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_speed_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Median, 90th and 99th percentile of the speed at every chunk, per family and UTC day, from sketches."""
     progress = spark.read.schema(schemas.PROGRESS).parquet(f"{tables_dir}/progress.parquet").drop("worker")
-    feeds = spark.read.schema(schemas.FEEDS).parquet(f"{tables_dir}/feeds.parquet")
+    feeds = read_input(spark, tables_dir, "feeds")
 
     chunks = running_totals(progress, find_hot_keys(progress, DOWNLOAD)).where(F.col("kind") == "chunk")
     quantiles = F.percentile_approx("mb_per_s", [0.5, 0.9, 0.99], _QUANTILE_ACCURACY)

@@ -18,6 +18,7 @@ from feedops.plans.freshness import parse_polls
 from feedops.plans.history import STEP, steps
 from feedops.sources import schemas
 from feedops.sources.folders import ensure_checkpoint_dir
+from feedops.sources.inputs import read_input
 
 TRAINING_END = datetime(2025, 3, 24)
 
@@ -52,7 +53,7 @@ def new_version_forecast(spark: SparkSession, tables_dir: str, training_end: dat
     the newest version compares with the last pause between versions.
     """
     ensure_checkpoint_dir(spark)
-    answers = spark.read.schema(schemas.FEED_METADATA).parquet(f"{tables_dir}/feed_metadata.parquet")
+    answers = read_input(spark, tables_dir, "feed_metadata")
 
     day, order, hot = timedelta(days=1), ["polled_at", "poll_id"], find_hot_keys(answers, ["feed"])
     version, newest, polled_at, changed = F.col("version_ts"), F.col("newest"), F.col("polled_at"), F.col("changed")
@@ -139,7 +140,7 @@ def download_time_model(spark: SparkSession, tables_dir: str, training_end: date
     """
     ensure_checkpoint_dir(spark)
     progress = spark.read.schema(schemas.PROGRESS).parquet(f"{tables_dir}/progress.parquet")
-    feeds = spark.read.schema(schemas.FEEDS).parquet(f"{tables_dir}/feeds.parquet")
+    feeds = read_input(spark, tables_dir, "feeds")
 
     size, seconds, is_training = F.col("total_bytes"), F.col("duration_s"), F.col("is_training")
     cases = (

@@ -17,8 +17,11 @@ from feedops.functions.times import display_time, floor_time, from_epoch_micros,
 from feedops.operators.hot_keys import exact_medians, find_hot_keys, look_back
 from feedops.plans.downloads import live_samples
 from feedops.plans.listings import files_on_offer
+from feedops.plans.monitor import known_progress
 from feedops.sources import schemas
-from feedops.sources.folders import ensure_checkpoint_dir, if_present, live_loads, new_load, shared_folder
+from feedops.sources.folders import ensure_checkpoint_dir, live_loads, new_load, shared_folder
+from feedops.sources.inputs import read_input
+from feedops.sources.leases import sole_writer
 from feedops.sources.schemas import VERSION_FIELD
 
 FEEDS_PER_DOCUMENT = 500
@@ -154,20 +157,20 @@ def _check_all_feeds(spark: SparkSession, tables_dir: str, check_date: date, mir
 
     Without a mirror, and for a family that it has never refreshed, the local state is that of the input tables.
     """
-    feeds = spark.read.schema(schemas.FEEDS).parquet(f"{tables_dir}/feeds.parquet")
-    polls = spark.read.schema(schemas.FEED_METADATA).parquet(f"{tables_dir}/feed_metadata.parquet")
-    archives = spark.read.schema(schemas.LINKED_ARCHIVES).parquet(f"{tables_dir}/archives.parquet")
-    held = live_loads(spark, f"{mirror}/socrata/commits") if mirror else []
-    recorded = if_present(spark, f"{tables_dir}/feed_state.parquet")
-    commits = spark.read.schema(schemas.FEED_STATE).parquet(*(held or recorded))
-    listings = spark.read.schema("feed string, side string, file_name string")
-    manifest = listings.parquet(*if_present(spark, f"{tables_dir}/file_manifest.parquet"))
+    feeds = read_input(spark, tables_dir, "feeds")
+    polls = read_input(spark, tables_dir, "feed_metadata")
+    archives = read_input(spark, tables_dir, "archives")
+    manifest = read_input(spark, tables_dir, "file_manifest", optional=True).select("feed", "side", "file_name")
+    if mirror and (held := live_loads(spark, f"{mirror}/socrata/commits")):
+        commits = spark.read.schema(schemas.FEED_STATE).parquet(*held)
+    else:
+        commits = read_input(spark, tables_dir, "feed_state", optional=True)
 
     checks = check_versions(feeds, polls, commits)
     for family in MONTHLY_FAMILIES:
         listing = manifest
         if mirror and (held := live_loads(spark, f"{mirror}/{family}/listing")):
-            local = listings.parquet(*held).withColumn("side", F.lit("local"))
+            local = spark.read.schema(manifest.schema).parquet(*held).withColumn("side", F.lit("local"))
             listing = manifest.where(F.col("side") == "remote").unionByName(local)
         checks = checks.unionByName(check_files(feeds, listing, archives, family, check_date), allowMissingColumns=True)
     return checks
@@ -200,7 +203,7 @@ def check_report(
     Each line is a document like `{"ftp": {"Crash": {...}}}` with a few hundred of the family's feeds.
     """
     store = store or shared_folder(spark, "check-report")
-    feeds = spark.read.schema(schemas.FEEDS).parquet(f"{tables_dir}/feeds.parquet")
+    feeds = read_input(spark, tables_dir, "feeds")
 
     documents_per_family = max(1, math.ceil(feeds.count() / FEEDS_PER_DOCUMENT))
     dates = [iso_text(F.col("local_ts")).alias("local_date"), iso_text(F.col("remote_ts")).alias("server_date")]
@@ -237,7 +240,7 @@ def dataset_table(
     spark: SparkSession, tables_dir: str, check_date: date = CHECK_DATE, zone: str = ZONE, mirror: str | None = None
 ) -> DataFrame:
     """The operator's overview: readable versions, a status label, and figures of any running download."""
-    progress = spark.read.schema(schemas.PROGRESS).parquet(f"{tables_dir}/progress.parquet")
+    progress = known_progress(spark, tables_dir, mirror)
 
     local_time = display_time(F.convert_timezone(F.lit("UTC"), F.lit(zone), "local_ts"))
     server_time = display_time(F.convert_timezone(F.lit("UTC"), F.lit(zone), "remote_ts"))
@@ -264,12 +267,13 @@ def dataset_table(
 
 def poll_versions(spark: SparkSession, tables_dir: str, zone: str = ZONE) -> DataFrame:
     """Every poll once, with the version it showed or the reason why it showed none."""
-    polls = spark.read.schema(schemas.FEED_METADATA).parquet(f"{tables_dir}/feed_metadata.parquet")
+    polls = read_input(spark, tables_dir, "feed_metadata")
 
     version_local = F.convert_timezone(F.lit("UTC"), F.lit(zone), "version_ts").alias("version_local")
     return parse_polls(polls).distinct().select("poll_id", "feed", "polled_at", "version_ts", version_local, "error")
 
 
+@sole_writer
 def upsert_commits(commits: DataFrame, store: str) -> DataFrame:
     """Merge commits into the version store, which has one row per feed, and return its new content.
 
@@ -304,7 +308,7 @@ def upsert_commits(commits: DataFrame, store: str) -> DataFrame:
 def version_store_upsert(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Fold the commits into a version store, which may hold earlier or later ones already."""
     store = store or shared_folder(spark, "versions")
-    commits = spark.read.schema(schemas.FEED_STATE).parquet(f"{tables_dir}/feed_state.parquet")
+    commits = read_input(spark, tables_dir, "feed_state")
 
     return upsert_commits(commits, store)
 
@@ -314,8 +318,8 @@ def freshness_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Polls and commits are put on one timeline per feed, so no poll is ever paired with all commits.
     """
-    polls = spark.read.schema(schemas.FEED_METADATA).parquet(f"{tables_dir}/feed_metadata.parquet")
-    commits = spark.read.schema(schemas.FEED_STATE).parquet(f"{tables_dir}/feed_state.parquet")
+    polls = read_input(spark, tables_dir, "feed_metadata")
+    commits = read_input(spark, tables_dir, "feed_state")
 
     hot = find_hot_keys(polls.select("feed").unionByName(commits.select("feed")), ["feed"])
     asked = parse_polls(polls).select("feed", F.col("polled_at").alias("at"), "poll_id", "version_ts")
@@ -351,8 +355,8 @@ def freshness_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def refresh_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each published version: when the local copy caught up with it, and whether it was ever stored."""
-    polls = spark.read.schema(schemas.FEED_METADATA).parquet(f"{tables_dir}/feed_metadata.parquet")
-    commits = spark.read.schema(schemas.FEED_STATE).parquet(f"{tables_dir}/feed_state.parquet")
+    polls = read_input(spark, tables_dir, "feed_metadata")
+    commits = read_input(spark, tables_dir, "feed_state")
 
     hot = find_hot_keys(polls.select("feed").unionByName(commits.select("feed")), ["feed"])
     # Published versions are whole seconds, so a commit reaches one exactly if its whole seconds do.
@@ -381,7 +385,7 @@ def refresh_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
 def publication_cadence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per feed: the median time between versions, how often the version went back, and whether one is overdue."""
     ensure_checkpoint_dir(spark)
-    polls = spark.read.schema(schemas.FEED_METADATA).parquet(f"{tables_dir}/feed_metadata.parquet")
+    polls = read_input(spark, tables_dir, "feed_metadata")
 
     hot, version = find_hot_keys(polls, ["feed"]), F.col("version_ts")
     shown = parse_polls(polls).where(version.isNotNull()).drop("error")

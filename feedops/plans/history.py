@@ -15,6 +15,7 @@ from feedops.functions.json_values import parse_whole_json, typed_value
 from feedops.functions.times import seconds_between
 from feedops.operators.hot_keys import find_hot_keys, look_back
 from feedops.plans.downloads import live_samples
+from feedops.plans.monitor import known_progress
 from feedops.sources import schemas
 from feedops.sources.folders import ensure_checkpoint_dir, if_present, live_loads
 
@@ -118,7 +119,7 @@ def history_report(spark: SparkSession, tables_dir: str, limit: int = 50, mirror
     if limit < 0:
         raise ValueError("the limit must not be negative")
     history = spark.read.schema(schemas.UPDATE_HISTORY).parquet(*history_paths(spark, tables_dir, mirror))
-    progress = spark.read.schema(schemas.PROGRESS).parquet(f"{tables_dir}/progress.parquet")
+    progress = known_progress(spark, tables_dir, mirror)
 
     # The window has no partitions, but it numbers only the rows within the limit.
     newest_first = [F.desc("ts"), F.asc("seq")]
@@ -163,7 +164,7 @@ def current_status(spark: SparkSession, tables_dir: str, mirror: str | None = No
     """Each worker's active downloads, or its latest entry if it has none."""
     ensure_checkpoint_dir(spark)
     history = spark.read.schema(schemas.UPDATE_HISTORY).parquet(*history_paths(spark, tables_dir, mirror))
-    progress = spark.read.schema(schemas.PROGRESS).parquet(f"{tables_dir}/progress.parquet")
+    progress = known_progress(spark, tables_dir, mirror)
 
     downloading = (
         live_samples(progress)

@@ -22,6 +22,8 @@ from feedops.functions.file_names import (
 )
 from feedops.sources import schemas
 from feedops.sources.folders import ensure_checkpoint_dir, new_load, shared_folder
+from feedops.sources.inputs import read_input
+from feedops.sources.leases import sole_writer
 
 
 def eligible_files(manifest: DataFrame) -> DataFrame:
@@ -59,8 +61,8 @@ def files_on_offer(archives: DataFrame, days: Iterable[date]) -> DataFrame:
 
 def file_name_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The month in every listed name, and whether a refresh would consider the name."""
-    feeds = spark.read.schema(schemas.FEEDS).parquet(f"{tables_dir}/feeds.parquet")
-    manifest = spark.read.schema(schemas.FILE_MANIFEST).parquet(f"{tables_dir}/file_manifest.parquet")
+    feeds = read_input(spark, tables_dir, "feeds")
+    manifest = read_input(spark, tables_dir, "file_manifest")
 
     return (
         manifest.select("feed", "side", "file_name")
@@ -75,8 +77,8 @@ def file_name_months(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def newest_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The newest eligible file of each feed and side, and whether sorting by name would mislead."""
-    feeds = spark.read.schema(schemas.FEEDS).parquet(f"{tables_dir}/feeds.parquet")
-    manifest = spark.read.schema(schemas.FILE_MANIFEST).parquet(f"{tables_dir}/file_manifest.parquet")
+    feeds = read_input(spark, tables_dir, "feeds")
+    manifest = read_input(spark, tables_dir, "file_manifest")
 
     return (
         eligible_files(manifest)
@@ -101,8 +103,8 @@ def candidate_month_probes(
     """For each sms feed and day: how many candidate names are on offer, and which one a refresh would take."""
     if first_date > last_date:
         raise ValueError("the first date must not lie after the last")
-    feeds = spark.read.schema(schemas.FEEDS).parquet(f"{tables_dir}/feeds.parquet")
-    archives = spark.read.schema(schemas.LINKED_ARCHIVES).parquet(f"{tables_dir}/archives.parquet")
+    feeds = read_input(spark, tables_dir, "feeds")
+    archives = read_input(spark, tables_dir, "archives")
 
     # Only months that some date of the range can probe are gathered, so a feed's list stays short.
     probed_days = range(min(PROBE_DAYS), (last_date - first_date).days + max(PROBE_DAYS) + 1)
@@ -127,6 +129,7 @@ def candidate_month_probes(
     )
 
 
+@sole_writer
 def retention_list(spark: SparkSession, tables_dir: str, store: str | None = None, keep: int = 1) -> DataFrame:
     """List the local files to remove so that each monthly feed keeps its `keep` newest versions.
 
@@ -136,8 +139,8 @@ def retention_list(spark: SparkSession, tables_dir: str, store: str | None = Non
         raise ValueError("at least one version must be kept")
     ensure_checkpoint_dir(spark)
     store = store or shared_folder(spark, "retention")
-    feeds = spark.read.schema(schemas.FEEDS).parquet(f"{tables_dir}/feeds.parquet")
-    manifest = spark.read.schema(schemas.FILE_MANIFEST).parquet(f"{tables_dir}/file_manifest.parquet")
+    feeds = read_input(spark, tables_dir, "feeds")
+    manifest = read_input(spark, tables_dir, "file_manifest")
 
     local_files = manifest.where(F.col("side") == "local")
     # Spark applies the limit on the rank in every task before it shuffles.
@@ -166,8 +169,8 @@ def retention_list(spark: SparkSession, tables_dir: str, store: str | None = Non
 
 def mirror_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compare the listings of ftp feeds file by file, to find cut downloads and files on one side only."""
-    feeds = spark.read.schema(schemas.FEEDS).parquet(f"{tables_dir}/feeds.parquet")
-    manifest = spark.read.schema(schemas.FILE_MANIFEST).parquet(f"{tables_dir}/file_manifest.parquet")
+    feeds = read_input(spark, tables_dir, "feeds")
+    manifest = read_input(spark, tables_dir, "file_manifest")
 
     is_remote = F.col("side") == "remote"
     files = manifest.groupBy("feed", "file_name").agg(
@@ -197,8 +200,8 @@ def mirror_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def missing_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The months that an ftp feed left out between its first and its last published archive."""
-    feeds = spark.read.schema(schemas.FEEDS).parquet(f"{tables_dir}/feeds.parquet")
-    manifest = spark.read.schema(schemas.FILE_MANIFEST).parquet(f"{tables_dir}/file_manifest.parquet")
+    feeds = read_input(spark, tables_dir, "feeds")
+    manifest = read_input(spark, tables_dir, "file_manifest")
 
     published = (
         manifest.where(F.col("side") == "remote")
@@ -224,12 +227,12 @@ def catalogue_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Only key columns are read, never a payload.
     """
-    feeds = spark.read.schema(schemas.FEEDS).parquet(f"{tables_dir}/feeds.parquet")
-    polls = spark.read.schema(schemas.FEED_METADATA).parquet(f"{tables_dir}/feed_metadata.parquet")
-    commits = spark.read.schema(schemas.FEED_STATE).parquet(f"{tables_dir}/feed_state.parquet")
-    snapshots = spark.read.schema(schemas.CSV_SNAPSHOTS).parquet(f"{tables_dir}/csv_snapshots.parquet")
-    manifest = spark.read.schema(schemas.FILE_MANIFEST).parquet(f"{tables_dir}/file_manifest.parquet")
-    archives = spark.read.schema(schemas.ARCHIVES).parquet(f"{tables_dir}/archives.parquet")
+    feeds = read_input(spark, tables_dir, "feeds")
+    polls = read_input(spark, tables_dir, "feed_metadata")
+    commits = read_input(spark, tables_dir, "feed_state")
+    snapshots = read_input(spark, tables_dir, "csv_snapshots")
+    manifest = read_input(spark, tables_dir, "file_manifest")
+    archives = read_input(spark, tables_dir, "archives")
     progress = spark.read.schema(schemas.PROGRESS).parquet(f"{tables_dir}/progress.parquet")
 
     items = {

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from feedops.defaults import CHECK_DATE, FAMILIES, MONTHLY_FAMILIES
 from feedops.functions.file_names import is_eligible, month_token, newest_first, parse_month
 from feedops.plans.archives import ARCHIVE, BLOCKS, REPORT, extract_blocks, parse_reports, split_lines
+from feedops.plans.faults import record_attempts
 from feedops.plans.freshness import parse_commits
 from feedops.plans.refresh import (
     LISTING,
@@ -35,7 +36,9 @@ from feedops.sources.folders import (
     new_load,
     shared_folder,
 )
+from feedops.sources.inputs import read_input
 from feedops.sources.landing import list_files, read_files, take_in_files, write_files
+from feedops.sources.leases import sole_writer
 
 # Both tables have three sections, which one write replaces together: the 'valid' rows, the 'quarantine' with a
 # reason for each row, and in 'payloads' one row per feed, which has a reason if its payload could not be loaded.
@@ -44,16 +47,18 @@ LOADED_CARRIERS = f"{_LOADED}, {CARRIER}, section string"
 LOADED_REPORTS = f"{_LOADED}, {REPORT}, section string"
 
 
+@sole_writer
 def adopt_mirror(spark: SparkSession, tables_dir: str, folder: str, store: str) -> DataFrame:
     """Take over the plain files below `folder` into the mirror `store`, and give each file's outcome.
 
     A socrata feed needs `<feed>/<feed>.csv` and `<feed>/<feed>_metadata.json`; of a monthly feed, the newest
     eligible archive is taken. Other files are 'uncatalogued', 'stray', 'superseded', or lack their partner:
-    'no_version' or 'no_snapshot'. The folder is only read. A mirror that holds a later version of a feed, or
-    any archive of it, keeps that, so adopting again changes nothing.
+    'no_version' or 'no_snapshot'. A needed file that is 'unreadable' holds up only its feed, and goes into the
+    fault table. The folder is only read. A mirror that holds a later version of a feed, or any archive of it,
+    keeps that, so adopting again changes nothing but to make up for such faults.
     """
     ensure_checkpoint_dir(spark)
-    feeds = spark.read.schema(schemas.FEEDS).parquet(f"{tables_dir}/feeds.parquet")
+    feeds = read_input(spark, tables_dir, "feeds")
     files = list_files(spark, folder).join(feeds, "feed", "left").withColumn("side", F.lit("local"))
 
     name, is_socrata = F.col("file_name"), F.col("family") == "socrata"
@@ -61,7 +66,8 @@ def adopt_mirror(spark: SparkSession, tables_dir: str, folder: str, store: str)
     is_sidecar = is_socrata & (name == F.concat("feed", F.lit("_metadata.json")))
     is_archive = ~is_socrata & is_eligible() & ~name.contains("/")
     sidecars = read_files(files.where(is_sidecar).select("feed", "path"))
-    versions = parse_commits(sidecars.select("feed", F.make_valid_utf8(F.col("body").cast("string")).alias("sidecar")))
+    sidecars = sidecars.withColumn("sidecar", F.make_valid_utf8(F.col("body").cast("string")))
+    versions = parse_commits(sidecars.select("feed", "sidecar", F.col("fault").alias("sidecar_fault")))
     payload_names = (
         files.where(is_snapshot | is_archive)
         .withColumn("period", parse_month(month_token()))
@@ -80,15 +86,16 @@ def adopt_mirror(spark: SparkSession, tables_dir: str, folder: str, store: str)
         files.join(payload_names.join(versions, "feed", "full").hint("rebalance"), "feed", "left")
         .withColumn("outcome", outcome)
         .withColumn("version_ts", F.when(F.col("outcome") == "adopted", F.col("version_ts")))
-        .select(*ARCHIVE, "family", "path", "outcome", "version_ts")
+        .select(*ARCHIVE, "family", "path", "size_bytes", "outcome", "version_ts", "sidecar_fault")
     )
-    account = take_in_files(judged).drop("body").checkpoint()
+    account = take_in_files(judged, inline_bytes=-1).checkpoint()
 
-    adopted = account.where(F.col("outcome") == "adopted").withColumn("body", F.lit(None).cast("binary"))
+    adopted = account.where((F.col("outcome") == "adopted") & F.col("fault").isNull()).drop("fault")
     held = held_versions(spark, store).withColumnRenamed("version_ts", "held_ts")
     snapshots, version = adopted.where(is_snapshot).join(held, "feed", "left"), F.col("version_ts")
-    store_snapshots(adopted.where(is_snapshot), snapshots.where(version >= F.coalesce("held_ts", version)), store)
-    later = snapshots.where(F.col("held_ts").isNull() | (version > F.col("held_ts")))
+    due = snapshots.where(version >= F.coalesce("held_ts", version))
+    faults = store_snapshots(adopted.where(is_snapshot), due, store).select("feed", "fault")
+    later = snapshots.where(F.col("held_ts").isNull() | (version > F.col("held_ts"))).join(faults, "feed", "left_anti")
     if not live_loads(spark, f"{store}/socrata/commits") or not later.isEmpty():
         record_versions(later, store)
 
@@ -98,28 +105,49 @@ def adopt_mirror(spark: SparkSession, tables_dir: str, folder: str, store: str)
         archives = adopted.where(F.col("family") == family)
         lacking = archives.join(listed.where(F.col("sha256").isNotNull()), "feed", "left_anti")
         if not listings or not lacking.isEmpty():
-            stored = store_files(archives, lacking, store, family)
+            stored, failed = store_files(archives, lacking, store, family)
             listing = listed.join(stored, "feed", "left_anti").unionByName(stored)
             listing.write.parquet(new_load(spark, f"{store}/{family}/listing", full=True))
+            faults = faults.union(failed.select("feed", "fault"))
+
+    # A payload may have failed when it was measured, or only when it was copied.
+    is_adopted, is_lost = F.col("outcome") == "adopted", F.col("payload_fault").isNotNull()
+    faults = faults.union(account.where(is_adopted & ~is_sidecar).select("feed", "fault").dropna())
+    cause = F.when(is_sidecar, F.col("sidecar_fault")).when(is_adopted, F.col("payload_fault"))
+    outcome = F.when(F.col("cause").isNotNull(), "unreadable").when(is_adopted & is_lost, "no_snapshot")
+    account = (
+        account.join(faults.toDF("feed", "payload_fault"), "feed", "left")
+        .withColumn("cause", cause)
+        .withColumn("outcome", outcome.otherwise(F.col("outcome")))
+        .withColumn("version_ts", F.when(is_adopted, version))
+    )
+    needed = account.where(is_sidecar | F.col("outcome").isin("adopted", "unreadable"))
+    record_attempts(needed.withColumnRenamed("file_name", "file"), store, "adoption")
     return account.select(*ARCHIVE, "size_bytes", "sha256", "outcome", "version_ts")
 
 
+@sole_writer
 def refresh_and_load(
     spark: SparkSession, tables_dir: str, store: str | None = None, check_date: date = CHECK_DATE
 ) -> DataFrame:
     """Refresh all feeds, load the payloads into `<store>/carriers` and `<store>/reports`, and sum up each updated feed.
 
     Only the payloads of stale feeds are fetched. Whatever is held and differs from what was last loaded
-    replaces its feed's rows, so a second run loads nothing and one that died is made up for.
+    replaces its feed's rows, so a second run loads nothing and one that died is made up for. A stored payload
+    that cannot be read is 'unreadable', goes into the fault table, and is tried again by the next run.
     """
     store = store or shared_folder(spark, "mirror")
-    feeds = spark.read.schema(schemas.FEEDS).parquet(f"{tables_dir}/feeds.parquet")
+    feeds = read_input(spark, tables_dir, "feeds")
+
+    def load() -> None:
+        loaded = _load_carriers(spark, store).unionByName(_load_reports(spark, feeds, store), allowMissingColumns=True)
+        cause = F.when(F.col("reason") == "unreadable", F.col("bad_value")).alias("cause")
+        attempts = loaded.where(F.col("section") == "payloads").select("feed", F.col("sha256").alias("file"), cause)
+        record_attempts(attempts, store, "load")
 
     for family in MONTHLY_FAMILIES:
         adopt_listing(spark, tables_dir, store, family, with_payloads=False)
-    _, by_family = run_families(spark, tables_dir, store, FAMILIES, check_date)
-    _load_carriers(spark, store)
-    _load_reports(spark, feeds, store)
+    _, by_family = run_families(spark, tables_dir, store, FAMILIES, check_date, afterwards=load)
 
     updated = feeds.limit(0).select("feed", "family")
     for family, outcomes in by_family.items():
@@ -142,9 +170,21 @@ def refresh_and_load(
     return updated.join(totals, "feed")
 
 
-def _load_carriers(spark: SparkSession, store: str) -> None:
+def _settled_payloads(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    rows = current_rows(spark, table, schema, ["feed"])
+    return rows.where((F.col("section") == "payloads") & ~F.col("reason").eqNullSafe("unreadable"))
+
+
+def _replace_loaded(rows: DataFrame, table: str, schema: str) -> DataFrame:
+    spark, folder = rows.sparkSession, new_load(rows.sparkSession, table)
+    rows.write.partitionBy("section").parquet(folder)
+    compact_loads(spark, table, schema, ["feed"], partition_by=["section"])
+    return spark.read.schema(schema).parquet(folder)
+
+
+def _load_carriers(spark: SparkSession, store: str) -> DataFrame:
     table, payload = f"{store}/carriers", ["feed", "sha256", "size_bytes"]
-    loaded = current_rows(spark, table, LOADED_CARRIERS, ["feed"]).where(F.col("section") == "payloads")
+    loaded = _settled_payloads(spark, table, LOADED_CARRIERS)
     due = held_snapshots(spark, store).join(loaded, payload, "left_anti")
 
     in_rows = due.where(F.col("path").isNull()).withColumn("body", F.col("body").cast("string"))
@@ -152,21 +192,21 @@ def _load_carriers(spark: SparkSession, store: str) -> None:
     # An unusable snapshot is read as a bare header, so that it too has a record 0.
     in_rows = in_rows.withColumn("body", F.when(F.col("is_usable"), F.col("body")).otherwise("header"))
     in_files = due.where(F.col("path").isNotNull()).drop("body")
-    is_header = F.col("record_no") == 0
+    is_header, unreadable = F.col("record_no") == 0, F.when(F.col("fault").isNotNull(), "unreadable")
     rows = (
         carrier_records(in_rows)
-        .unionByName(file_records(in_files))
-        .withColumn("reason", F.when(~F.col("is_usable"), "bad_header").when(~is_header, F.col("reason")))
+        .unionByName(file_records(in_files), allowMissingColumns=True)
+        .withColumn("bad_value", F.coalesce("fault", "bad_value"))
+        .withColumn("reason", unreadable.when(~F.col("is_usable"), "bad_header").when(~is_header, F.col("reason")))
         .withColumn("section", F.when(is_header, "payloads").when(F.isnull("reason"), "valid").otherwise("quarantine"))
         .select(*payload, F.col("record_no").alias("row_no"), "reason", "bad_value", *CARRIER_LAYOUT, "section")
     )
-    rows.write.partitionBy("section").parquet(new_load(spark, table))
-    compact_loads(spark, table, LOADED_CARRIERS, ["feed"], partition_by=["section"])
+    return _replace_loaded(rows, table, LOADED_CARRIERS)
 
 
-def _load_reports(spark: SparkSession, feeds: DataFrame, store: str) -> None:
+def _load_reports(spark: SparkSession, feeds: DataFrame, store: str) -> DataFrame:
     table, payload = f"{store}/reports", ["feed", "sha256", "size_bytes"]
-    loaded = current_rows(spark, table, LOADED_REPORTS, ["feed"]).where(F.col("section") == "payloads")
+    loaded = _settled_payloads(spark, table, LOADED_REPORTS)
     files, folder = held_files(spark, store), shared_folder(spark, "due-archives")
 
     last_fetched = F.struct(-F.col("fetch_no"), ~F.col("file_name").endswith(".zip"), newest_first())
@@ -183,12 +223,15 @@ def _load_reports(spark: SparkSession, feeds: DataFrame, store: str) -> None:
     # Of a member with another header, only the verdict is needed.
     blocks = extract_blocks(files.join(due, ARCHIVE, "left_semi"), feeds)
     blocks.withColumn("content", F.when(F.col("has_report_header"), F.col("content"))).write.parquet(f"{folder}/blocks")
-    blocks = spark.read.schema(BLOCKS).parquet(f"{folder}/blocks").where(F.col("outcome") == "extracted")
+    blocks = spark.read.schema(BLOCKS).parquet(f"{folder}/blocks")
 
     has_header, is_valid = F.col("has_report_header"), F.col("report").isNotNull()
-    payloads = due.join(blocks.where(F.col("block_no") == 0).select("feed", has_header), "feed", "left").select(
+    unreadable = F.when(F.col("fault").isNotNull(), "unreadable")
+    verdicts = blocks.where(F.col("block_no") == 0).select("feed", has_header, "fault")
+    payloads = due.join(verdicts, "feed", "left").select(
         *payload,
-        F.when(has_header.isNull(), "not_extracted").when(~has_header, "bad_header").alias("reason"),
+        unreadable.when(has_header.isNull(), "not_extracted").when(~has_header, "bad_header").alias("reason"),
+        F.col("fault").alias("bad_value"),
         F.lit("payloads").alias("section"),
     )
     rows = (
@@ -203,10 +246,10 @@ def _load_reports(spark: SparkSession, feeds: DataFrame, store: str) -> None:
             F.when(is_valid, "valid").otherwise("quarantine").alias("section"),
         )
     )
-    rows.unionByName(payloads, allowMissingColumns=True).write.partitionBy("section").parquet(new_load(spark, table))
-    compact_loads(spark, table, LOADED_REPORTS, ["feed"], partition_by=["section"])
+    return _replace_loaded(rows.unionByName(payloads, allowMissingColumns=True), table, LOADED_REPORTS)
 
 
+@sole_writer
 def mirror_export(
     spark: SparkSession,
     tables_dir: str,
@@ -222,7 +265,7 @@ def mirror_export(
     the folder can be ingested again as a landing folder.
     """
     store, folder = store or shared_folder(spark, "mirror"), folder or shared_folder(spark, "export")
-    feeds = spark.read.schema(schemas.FEEDS).parquet(f"{tables_dir}/feeds.parquet")
+    feeds = read_input(spark, tables_dir, "feeds")
     nightly_refresh(spark, tables_dir, store, check_date)
     commits = spark.read.schema(schemas.FEED_STATE).parquet(*live_loads(spark, f"{store}/socrata/commits"))
 

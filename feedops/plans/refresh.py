@@ -9,32 +9,36 @@ A mirror is a folder `store` with these tables:
     <family>/outcomes     what each refresh did, or failed to do, with each feed
     extracted             the target members of the archives held
     history               the workers' log, continued with a start and a final entry for each family of each run
+    faults                the files that could not be read, with cause and number of failed runs
+    runs/<number>         the download events and heartbeats of each run, written while it goes on
     payloads/<sha256>     as plain files, the payloads that are too large to be the body of their row
 
 A payload is always stored before the commit or listing that names it. A run that dies in between
 leaves every feed with its old data, and the next run completes the work. A new mirror starts from the
-local versions, files and log that the input tables record.
+local versions, files and log that the input tables record. Every job holds the mirror's lease from its first check
+to its last write, so one that is started meanwhile waits, and then decides from what the first has stored.
 """
 
 import json
 import logging
 import uuid
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from datetime import UTC, date, datetime
-from functools import reduce
+from datetime import date, datetime
+from functools import partial, reduce
 from itertools import count
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedops.defaults import CHECK_DATE, FAMILIES, MONTHLY_FAMILIES
+from feedops.defaults import BEAT_INTERVAL_S, CHECK_DATE, FAMILIES, MONTHLY_FAMILIES
 from feedops.functions.file_names import is_removable, newest_first
 from feedops.functions.times import iso_text, utc_now
+from feedops.operators.side_jobs import side_jobs
 from feedops.plans.archives import ARCHIVE, BLOCKS, replace_extracted
+from feedops.plans.faults import record_attempts
 from feedops.plans.freshness import check_files, check_versions, local_versions, parse_polls, refresh_plan
 from feedops.plans.listings import eligible_files
+from feedops.plans.monitor import Run, finish_downloads, monitored_run
 from feedops.plans.snapshots import SNAPSHOT
 from feedops.sources import schemas
 from feedops.sources.folders import (
@@ -47,8 +51,12 @@ from feedops.sources.folders import (
     next_load_no,
     qualified,
     shared_folder,
+    written_down,
 )
-from feedops.sources.landing import list_files, take_in_files
+from feedops.sources.inputs import read_input
+from feedops.sources.landing import linked_files, list_files, take_in_bodies, take_in_files
+from feedops.sources.leases import sole_writer
+from feedops.sources.live_logs import ProgressLog, wall_clock
 
 logger = logging.getLogger(__name__)
 
@@ -58,27 +66,60 @@ SNAPSHOTS = "feed string, version_ts timestamp_ntz, size_bytes bigint, sha256 st
 LISTING = "feed string, file_name string, fetch_no bigint, size_bytes bigint, sha256 string"
 FETCHED_FILES = f"{LISTING}, body binary"
 
-
-def wall_clock() -> datetime:
-    return datetime.now(UTC).replace(tzinfo=None)
+# The cause of a failed download for which there was no file to read.
+NO_PAYLOAD = "the server sent no usable payload"
 
 
 # Payloads, in rows or in files
 
 
-def fetch_payloads(offered: DataFrame, due: DataFrame, key: list[str], store: str) -> DataFrame:
-    """`size_bytes`, `sha256` and `body` of the due payloads that are on offer, in a `body` or at a `path`.
+def fetch_payloads(
+    offered: DataFrame,
+    due: DataFrame,
+    key: list[str],
+    store: str,
+    progress: ProgressLog | None = None,
+    has_copies: bool = False,
+) -> DataFrame:
+    """`size_bytes`, `sha256` and `body` of the due payloads that are on offer, or the `fault` that kept one away.
 
     Only due payloads are hashed or opened. A large file is copied into the mirror on the way and has no body.
     """
-    body = F.col("body").cast("binary")
-    in_rows = offered.where(body.isNotNull()).join(due, key, "left_semi")
-    fetched = in_rows.select(*key, F.length(body).cast("bigint"), F.sha2(body, 256), body)
-    fetched = fetched.toDF(*key, "size_bytes", "sha256", "body")
-    if "path" not in offered.columns or offered.where(F.col("path").isNotNull()).isEmpty():
+    body = F.col("body")
+    in_rows = offered.where(body.isNotNull()).join(due, key, "left_semi").select(*key, body.cast("binary"))
+    in_rows = in_rows.dropDuplicates(key) if has_copies else in_rows
+    if progress:
+        in_rows = take_in_bodies(in_rows, progress)
+    else:
+        in_rows = in_rows.withColumns({"size_bytes": F.length(body).cast("bigint"), "sha256": F.sha2(body, 256)})
+    fetched = in_rows.select(*key, "size_bytes", "sha256", "body", F.lit(None).cast("string").alias("fault"))
+    if (files := linked_files(offered)) is None:
         return fetched
-    in_files = offered.where(F.col("path").isNotNull()).select(*key, "path").join(due, key, "left_semi").distinct()
-    return fetched.unionByName(take_in_files(in_files, f"{store}/payloads").drop("path"))
+    in_files = take_in_files(files.join(due, key, "left_semi").dropDuplicates(key), f"{store}/payloads", progress)
+    return fetched.unionByName(written_down(in_files.select(*fetched.columns), "fetched-files"))
+
+
+def _split_off_faults(fetched: DataFrame, key: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The payloads, and the faults. Only files have those, so asking for them reads no payload again."""
+    has_fault = F.col("fault").isNotNull()
+    return fetched.where(~has_fault).drop("fault"), fetched.where(has_fault).select(*key, "fault")
+
+
+def _record_outcomes(outcomes: DataFrame, store: str, family: str, run: Run | None) -> DataFrame:
+    """Append the outcomes of a family to their table and return them from there, having accounted for every download.
+
+    Beside its `outcome`, each feed has the `file` that was due, if any, and an `error` if something failed.
+    """
+    spark, table = outcomes.sparkSession, f"{store}/{family}/outcomes"
+    stamps = {"run_id": F.lit(run and run.run_id).cast("string"), "run_no": F.lit(run and run.run_no).cast("int")}
+    recorded, folder = outcomes.withColumns(stamps | {"refreshed_at": utc_now()}), new_load(spark, table)
+    recorded.write.parquet(folder)
+    compact_loads(spark, table, recorded.schema.toNullable().toDDL())
+
+    outcomes = spark.read.schema(outcomes.schema).parquet(folder)
+    checked = outcomes.where(F.col("outcome") != "check_failed")
+    record_attempts(checked.withColumnRenamed("error", "cause"), store, "download")
+    return outcomes.drop("file", "error")
 
 
 def _named_payloads(store: str, table: str, schema: str, names: DataFrame) -> DataFrame:
@@ -100,21 +141,29 @@ def _named_payloads(store: str, table: str, schema: str, names: DataFrame) -> Da
 def adopt_versions(spark: SparkSession, tables_dir: str, store: str) -> None:
     """Start the mirror from each feed's latest recorded version file, unless it has commits of its own."""
     if not live_loads(spark, f"{store}/socrata/commits"):
-        recorded = spark.read.schema(schemas.FEED_STATE).parquet(*if_present(spark, f"{tables_dir}/feed_state.parquet"))
+        recorded = read_input(spark, tables_dir, "feed_state", optional=True)
         latest = recorded.groupBy("feed").agg(F.max(F.struct("committed_at", "commit_id", "sidecar")).alias("commit"))
         latest = latest.select("commit.commit_id", "feed", "commit.committed_at", "commit.sidecar")
         latest.write.parquet(new_load(spark, f"{store}/socrata/commits"))
 
 
-def store_snapshots(snapshots: DataFrame, due: DataFrame, store: str) -> None:
-    """Store the payloads of the `(feed, version_ts)` in `due`, all or none. One that is stored already is left out."""
+def store_snapshots(
+    snapshots: DataFrame, due: DataFrame, store: str, progress: ProgressLog | None = None
+) -> DataFrame:
+    """Store the payloads of the `(feed, version_ts)` in `due`, and return the `fault` of each that cannot be read.
+
+    One that is stored already is left out.
+    """
     spark, table = due.sparkSession, f"{store}/socrata/snapshots"
     if loads := live_loads(spark, table):
         due = due.join(spark.read.schema(SNAPSHOTS).parquet(*loads), SNAPSHOT, "left_anti")
         fetchable = snapshots.dropna("all", subset=[name for name in ("path", "body") if name in snapshots.columns])
         if fetchable.select(*SNAPSHOT).join(due, SNAPSHOT, "left_semi").isEmpty():
-            return
-    fetch_payloads(snapshots, due, SNAPSHOT, store).dropDuplicates(SNAPSHOT).write.parquet(new_load(spark, table))
+            return due.select(*SNAPSHOT, F.lit(None).cast("string").alias("fault")).limit(0)
+    fetched = fetch_payloads(snapshots, due, SNAPSHOT, store, progress, has_copies=True)
+    payloads, faults = _split_off_faults(fetched, SNAPSHOT)
+    payloads.write.parquet(new_load(spark, table))
+    return faults
 
 
 def record_versions(versions: DataFrame, store: str) -> None:
@@ -142,24 +191,28 @@ def record_versions(versions: DataFrame, store: str) -> None:
 def _check_socrata(spark: SparkSession, tables_dir: str, store: str) -> DataFrame:
     """Check all socrata feeds against the mirror. The server's version is `version_ts`."""
     adopt_versions(spark, tables_dir, store)
-    feeds = spark.read.schema(schemas.FEEDS).parquet(f"{tables_dir}/feeds.parquet")
-    polls = spark.read.schema(schemas.FEED_METADATA).parquet(f"{tables_dir}/feed_metadata.parquet")
+    feeds = read_input(spark, tables_dir, "feeds")
+    polls = read_input(spark, tables_dir, "feed_metadata")
     commits = spark.read.schema(schemas.FEED_STATE).parquet(*live_loads(spark, f"{store}/socrata/commits"))
 
     # Written down, the checks have a known size. While it is small, Spark broadcasts them to the bodies.
-    checks, folder = check_versions(feeds, polls, commits), shared_folder(spark, "checks")
-    checks.write.parquet(folder)
-    return spark.read.schema(checks.schema).parquet(folder).withColumnRenamed("remote_ts", "version_ts")
+    return written_down(check_versions(feeds, polls, commits), "checks").withColumnRenamed("remote_ts", "version_ts")
+
+
+def _store_checked_snapshots(checks: DataFrame, tables_dir: str, store: str, run: Run | None = None) -> DataFrame:
+    """Store the snapshots that are due. Returns the checks, with an `error` also where a snapshot could not be read."""
+    snapshots = read_input(checks.sparkSession, tables_dir, "csv_snapshots")
+    faults = store_snapshots(snapshots, checks.where(F.col("update_needed")), store, run and run.progress("socrata"))
+    return checks.join(faults, SNAPSHOT, "left").withColumn("error", F.coalesce("error", "fault")).drop("fault")
 
 
+@sole_writer
 def store_due_snapshots(spark: SparkSession, tables_dir: str, store: str) -> DataFrame:
     """The first half of a refresh: check all socrata feeds, store the snapshots that are due, return the checks."""
-    checks = _check_socrata(spark, tables_dir, store)
-    snapshots = spark.read.schema(schemas.LINKED_SNAPSHOTS).parquet(f"{tables_dir}/csv_snapshots.parquet")
-    store_snapshots(snapshots, checks.where(F.col("update_needed")), store)
-    return checks
+    return _store_checked_snapshots(_check_socrata(spark, tables_dir, store), tables_dir, store)
 
 
+@sole_writer
 def advance_versions(checks: DataFrame, store: str) -> DataFrame:
     """The second half: commit the version of each due feed whose snapshot is really stored; return the outcomes."""
     spark = checks.sparkSession
@@ -177,7 +230,7 @@ def advance_versions(checks: DataFrame, store: str) -> DataFrame:
     if not outcomes.where(is_updated).isEmpty():
         record_versions(outcomes.where(is_updated), store)
 
-    download_error = F.when(F.col("outcome") == "download_failed", "the snapshot could not be fetched")
+    download_error = F.when(F.col("outcome") == "download_failed", NO_PAYLOAD)
     return outcomes.select(
         "feed",
         "outcome",
@@ -185,29 +238,25 @@ def advance_versions(checks: DataFrame, store: str) -> DataFrame:
         F.when(is_updated, F.col("version_ts")).otherwise(F.col("local_ts")).alias("version_after"),
         F.when(is_updated, F.col("size_bytes")).alias("stored_bytes"),
         F.when(is_updated, F.col("sha256")).alias("stored_sha256"),
+        F.when(F.col("update_needed"), iso_text(F.col("version_ts"))).alias("file"),
         F.coalesce("error", download_error).alias("error"),
     )
 
 
-def _refresh_socrata(spark: SparkSession, tables_dir: str, store: str, checks: DataFrame) -> DataFrame:
+def _refresh_socrata(checks: DataFrame, tables_dir: str, store: str, run: Run | None = None) -> DataFrame:
     """Store the snapshots that the checks found due, then their versions, then the outcome of every feed."""
-    snapshots = spark.read.schema(schemas.LINKED_SNAPSHOTS).parquet(f"{tables_dir}/csv_snapshots.parquet")
-
-    store_snapshots(snapshots, checks.where(F.col("update_needed")), store)
-    outcomes = advance_versions(checks, store)
-    recorded = outcomes.withColumn("refreshed_at", utc_now())
-    recorded.write.parquet(new_load(spark, f"{store}/socrata/outcomes"))
-    compact_loads(spark, f"{store}/socrata/outcomes", recorded.schema.toNullable().toDDL())
-    return outcomes.drop("error")
+    outcomes = advance_versions(_store_checked_snapshots(checks, tables_dir, store, run), store)
+    return _record_outcomes(outcomes, store, "socrata", run)
 
 
+@sole_writer
 def socrata_refresh(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Refresh the socrata feeds, and report for each what happened and which version it holds now.
 
     A feed that fails keeps its snapshot and version, has its error recorded, and stops no other.
     """
     store = store or shared_folder(spark, "mirror")
-    return _refresh_socrata(spark, tables_dir, store, _check_socrata(spark, tables_dir, store))
+    return _refresh_socrata(_check_socrata(spark, tables_dir, store), tables_dir, store)
 
 
 def held_versions(spark: SparkSession, store: str) -> DataFrame:
@@ -221,13 +270,14 @@ def held_snapshots(spark: SparkSession, store: str) -> DataFrame:
     return _named_payloads(store, "socrata/snapshots", SNAPSHOTS, held_versions(spark, store).select(*SNAPSHOT))
 
 
+@sole_writer
 def refresh_restart(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """A recovery drill: stop a refresh between storing and recording, restart it, then run it once more.
 
     The result is read from the mirror, and shows per feed that nothing was lost or doubled.
     """
     store = store or shared_folder(spark, "mirror")
-    feeds = spark.read.schema(schemas.FEEDS).parquet(f"{tables_dir}/feeds.parquet")
+    feeds = read_input(spark, tables_dir, "feeds")
 
     store_due_snapshots(spark, tables_dir, store)
     at_stop = spark.read.schema(schemas.FEED_STATE).parquet(*live_loads(spark, f"{store}/socrata/commits"))
@@ -248,20 +298,22 @@ def refresh_restart(spark: SparkSession, tables_dir: str, store: str | None = No
     )
 
 
+@sole_writer
 def refresh_backfill(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Fill an empty mirror as if the refresh had run at the end of every day with polls, and show each day.
 
     A version is taken exactly if it is fetchable and later than the one held. The version held after
     a day is therefore the greatest fetchable one so far, and one window with a row per day replays
-    all days at once. Only the snapshot and version that each feed ends up with are stored.
+    all days at once. Only the snapshot and version that each feed ends up with are stored, and a feed
+    whose snapshot cannot be read is left to the next refresh.
     """
     ensure_checkpoint_dir(spark)
     store = store or shared_folder(spark, "mirror")
     if live_loads(spark, f"{store}/socrata/commits"):
         raise ValueError(f"a backfill needs an empty mirror, but {store} holds versions")
-    feeds = spark.read.schema(schemas.FEEDS).parquet(f"{tables_dir}/feeds.parquet")
-    polls = spark.read.schema(schemas.FEED_METADATA).parquet(f"{tables_dir}/feed_metadata.parquet")
-    snapshots = spark.read.schema(schemas.LINKED_SNAPSHOTS).parquet(f"{tables_dir}/csv_snapshots.parquet")
+    feeds = read_input(spark, tables_dir, "feeds")
+    polls = read_input(spark, tables_dir, "feed_metadata")
+    snapshots = read_input(spark, tables_dir, "csv_snapshots")
 
     last_polls = (
         polls.groupBy("feed", F.col("polled_at").cast("date").alias("round_date"))
@@ -288,7 +340,7 @@ def refresh_backfill(spark: SparkSession, tables_dir: str, store: str | None = N
     )
 
     held = days.where(F.col("outcome") == "updated").groupBy("feed").agg(F.max("held_version").alias("version_ts"))
-    store_snapshots(snapshots, held, store)
+    held = held.join(store_snapshots(snapshots, held, store), SNAPSHOT, "left_anti")
     no_commit = F.lit(None).cast("struct<committed_at timestamp_ntz, commit_id bigint>")
     record_versions(held.withColumn("last_commit", no_commit), store)
     return days
@@ -301,62 +353,87 @@ def adopt_listing(spark: SparkSession, tables_dir: str, store: str, family: str,
     """Start the mirror from the recorded local files of a family, unless it has a listing of its own."""
     if live_loads(spark, f"{store}/{family}/listing"):
         return
-    feeds = spark.read.schema(schemas.FEEDS).parquet(f"{tables_dir}/feeds.parquet")
-    archives = spark.read.schema(schemas.LINKED_ARCHIVES).parquet(f"{tables_dir}/archives.parquet")
-    paths = if_present(spark, f"{tables_dir}/file_manifest.parquet")
-    manifest = spark.read.schema(schemas.FILE_MANIFEST).parquet(*paths)
+    feeds = read_input(spark, tables_dir, "feeds")
+    archives = read_input(spark, tables_dir, "archives")
+    manifest = read_input(spark, tables_dir, "file_manifest", optional=True)
 
     local = manifest.where(F.col("side") == "local").join(feeds.where(F.col("family") == family), "feed", "left_semi")
-    stored = store_files(archives, local, store, family) if with_payloads else spark.read.schema(LISTING).parquet()
+    stored = store_files(archives, local, store, family)[0] if with_payloads else spark.read.schema(LISTING).parquet()
     listing = local.select(*ARCHIVE).distinct().join(stored, ARCHIVE, "left")
     listing.write.parquet(new_load(spark, f"{store}/{family}/listing", full=True))
 
 
-def store_files(archives: DataFrame, due: DataFrame, store: str, family: str) -> DataFrame:
-    """Store the files in `due`, but for those held with the same name and hash. Returns their rows for the listing."""
+def store_files(
+    archives: DataFrame, due: DataFrame, store: str, family: str, progress: ProgressLog | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Store the files in `due`, but for those held with the same name and hash.
+
+    Returns their rows for the listing, and the `fault` of each file that cannot be read.
+    """
     spark, table = due.sparkSession, f"{store}/{family}/archives"
     fetch_no = next_load_no(spark, table)
-    fetched = fetch_payloads(archives, due, ARCHIVE, store).withColumn("fetch_no", F.lit(fetch_no).cast("bigint"))
+    fetched, faults = _split_off_faults(fetch_payloads(archives, due, ARCHIVE, store, progress), ARCHIVE)
+    fetched = fetched.withColumn("fetch_no", F.lit(fetch_no).cast("bigint"))
     if listings := live_loads(spark, f"{store}/{family}/listing"):
         fetched = fetched.join(spark.read.schema(LISTING).parquet(*listings), [*ARCHIVE, "sha256"], "left_anti")
     folder = new_load(spark, table, fetch_no)
     fetched.write.parquet(folder)
-    return spark.read.schema(LISTING).parquet(folder)
+    return spark.read.schema(LISTING).parquet(folder), faults
+
+
+def _fetch_lacking_files(spark: SparkSession, tables_dir: str, store: str) -> None:
+    """Store the files that the listings name but whose bytes the mirror lacks, as far as they can be had."""
+    archives = read_input(spark, tables_dir, "archives")
+    fetchable = archives.dropna("all", subset=["path", "body"]).select(*ARCHIVE)
+    union = partial(DataFrame.unionByName, allowMissingColumns=True)
+
+    def fetch(family: str) -> DataFrame:
+        listed = spark.read.schema(LISTING).parquet(*live_loads(spark, f"{store}/{family}/listing"))
+        lacking = fetchable.join(listed.where(F.col("sha256").isNull()), ARCHIVE, "left_semi")
+        if lacking.isEmpty():
+            return listed.select("feed")
+        stored, faults = store_files(archives, lacking, store, family)
+        completed = listed.join(stored, ARCHIVE, "left_anti").unionByName(stored)
+        completed.write.parquet(new_load(spark, f"{store}/{family}/listing", full=True))
+        return reduce(union, [listed.select("feed"), stored, faults])
+
+    with side_jobs(spark, len(MONTHLY_FAMILIES)) as aside:
+        fetching = [aside(fetch, family) for family in MONTHLY_FAMILIES]
+    attempts = reduce(union, (job.result() for job in fetching))
+    record_attempts(attempts.withColumnsRenamed({"file_name": "file", "fault": "cause"}), store, "catch_up")
 
 
 def _check_monthly(spark: SparkSession, tables_dir: str, store: str, family: str, check_date: date) -> DataFrame:
     """Check all feeds of a monthly family against the files that the mirror holds."""
     adopt_listing(spark, tables_dir, store, family)
-    feeds = spark.read.schema(schemas.FEEDS).parquet(f"{tables_dir}/feeds.parquet")
-    archives = spark.read.schema(schemas.LINKED_ARCHIVES).parquet(f"{tables_dir}/archives.parquet")
-    paths = if_present(spark, f"{tables_dir}/file_manifest.parquet")
-    manifest = spark.read.schema(schemas.FILE_MANIFEST).parquet(*paths)
+    feeds = read_input(spark, tables_dir, "feeds")
+    archives = read_input(spark, tables_dir, "archives")
+    manifest = read_input(spark, tables_dir, "file_manifest", optional=True)
     held = spark.read.schema(LISTING).parquet(*live_loads(spark, f"{store}/{family}/listing"))
 
     # Written down, the checks have a known size. While it is small, Spark broadcasts them to the bodies.
     local = held.withColumn("side", F.lit("local"))
     listing = manifest.where(F.col("side") == "remote").unionByName(local, allowMissingColumns=True)
-    checks, folder = check_files(feeds, listing, archives, family, check_date), shared_folder(spark, "checks")
-    checks.write.parquet(folder)
-    return spark.read.schema(checks.schema).parquet(folder)
+    return written_down(check_files(feeds, listing, archives, family, check_date), "checks")
 
 
-def _refresh_monthly(spark: SparkSession, tables_dir: str, store: str, family: str, checks: DataFrame) -> DataFrame:
+def _refresh_monthly(checks: DataFrame, tables_dir: str, store: str, family: str, run: Run | None = None) -> DataFrame:
     """Store the newest archive of each stale feed of a family, and only then drop the files that it displaces.
 
     A feed whose transfer failed, or brought a web page, keeps all its files and stops no other.
     """
+    spark = checks.sparkSession
     ensure_checkpoint_dir(spark)
-    archives = spark.read.schema(schemas.LINKED_ARCHIVES).parquet(f"{tables_dir}/archives.parquet")
+    archives = read_input(spark, tables_dir, "archives")
     held = spark.read.schema(LISTING).parquet(*live_loads(spark, f"{store}/{family}/listing"))
 
     if family == "sms":
         archives = archives.where(F.col("content_type").isNull() | ~F.col("content_type").contains("text/html"))
     due = checks.where(F.col("update_needed")).select("feed", F.col("remote_file").alias("file_name"))
-    stored = store_files(archives, due, store, family)
+    stored, faults = store_files(archives, due, store, family, run and run.progress(family))
     # A name without a month is due at every run. If it brought the very bytes held, the old copy serves.
     repeated = held.where(F.col("sha256").isNotNull()).join(due, ARCHIVE).join(stored, ARCHIVE, "left_anti")
-    fetchable = archives.dropna("all", subset=["path", "body"]).select(*ARCHIVE)
+    fetchable = archives.dropna("all", subset=["path", "body"]).select(*ARCHIVE).join(faults, ARCHIVE, "left_anti")
     stored = stored.unionByName(fetchable.join(repeated, ARCHIVE)).checkpoint()
 
     arrivals = stored.select("feed", F.col("file_name").alias("new_file"), F.col("size_bytes").alias("stored_bytes"))
@@ -380,6 +457,7 @@ def _refresh_monthly(spark: SparkSession, tables_dir: str, store: str, family: s
     outcomes = (
         checks.join(arrivals, "feed", "left")
         .join(removable, "feed", "left")
+        .join(faults, "feed", "left")
         .select(
             "feed",
             "local_file",
@@ -388,30 +466,29 @@ def _refresh_monthly(spark: SparkSession, tables_dir: str, store: str, family: s
             F.coalesce("new_file", "local_file").alias("held_file"),
             "stored_bytes",
             F.when(is_updated, F.zeroifnull("count")).otherwise(0).alias("removed_files"),
+            F.when(F.col("update_needed"), F.col("remote_file")).alias("file"),
+            F.when(outcome == "failed", F.coalesce("fault", F.lit(NO_PAYLOAD))).alias("error"),
         )
     )
-    error = F.when(F.col("outcome") == "failed", "the archive could not be fetched")
-    folder = new_load(spark, f"{store}/{family}/outcomes")
-    recorded = outcomes.withColumns({"error": error, "refreshed_at": utc_now()})
-    recorded.write.parquet(folder)
-    compact_loads(spark, f"{store}/{family}/outcomes", recorded.schema.toNullable().toDDL())
-    return spark.read.schema(outcomes.schema).parquet(folder)
+    return _record_outcomes(outcomes, store, family, run)
 
 
+@sole_writer
 def ftp_refresh(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Refresh the ftp feeds: fetch the newest listed archive unless its month, or a later one, is held."""
     store = store or shared_folder(spark, "mirror")
     checks = _check_monthly(spark, tables_dir, store, "ftp", CHECK_DATE)
-    return _refresh_monthly(spark, tables_dir, store, "ftp", checks)
+    return _refresh_monthly(checks, tables_dir, store, "ftp")
 
 
+@sole_writer
 def sms_refresh(
     spark: SparkSession, tables_dir: str, store: str | None = None, check_date: date = CHECK_DATE
 ) -> DataFrame:
     """Refresh the sms feeds: fetch the newest candidate on offer around `check_date` unless that very name is held."""
     store = store or shared_folder(spark, "mirror")
     checks = _check_monthly(spark, tables_dir, store, "sms", check_date)
-    return _refresh_monthly(spark, tables_dir, store, "sms", checks)
+    return _refresh_monthly(checks, tables_dir, store, "sms")
 
 
 def held_files(spark: SparkSession, store: str, families: Sequence[str] = MONTHLY_FAMILIES) -> DataFrame:
@@ -436,6 +513,7 @@ def _continue_history(spark: SparkSession, tables_dir: str, store: str) -> int:
     return history.agg(F.zeroifnull(F.max("seq") + 1)).first()[0]
 
 
+@sole_writer
 def run_families(
     spark: SparkSession,
     tables_dir: str,
@@ -444,12 +522,15 @@ def run_families(
     check_date: date,
     worker: str = "feedops",
     clock: Callable[[], datetime] = wall_clock,
-) -> tuple[str, dict[str, DataFrame]]:
-    """Refresh the given families in turn, each once. Returns the run's id and the outcomes of those that ended.
+    beat_s: float = BEAT_INTERVAL_S,
+    afterwards: Callable[[], None] = lambda: None,
+) -> tuple[Run, dict[str, DataFrame]]:
+    """Refresh the given families in turn, each once. Returns the run and the outcomes of the families that ended.
 
     Each family logs 'updating' and then 'success' or 'no_update' to the mirror's history, at the UTC time that
     `clock` tells. One that breaks off as a whole logs 'failed' with the error, and the next one still runs.
     The checks fetch nothing and are too small to fill a cluster, so those of all families run ahead, side by side.
+    Downloads report their progress, and the run beats every `beat_s` seconds until `afterwards` is done too.
     """
     if unknown := set(families) - set(FAMILIES):
         raise ValueError(f"unknown families: {sorted(unknown)}")
@@ -475,48 +556,60 @@ def run_families(
         entry.write.parquet(new_load(spark, f"{store}/history"))
         compact_loads(spark, f"{store}/history", schemas.UPDATE_HISTORY)
 
+    def refresh(family: str, checks: DataFrame) -> DataFrame:
+        try:
+            if family == "socrata":
+                return _refresh_socrata(checks, tables_dir, store, run)
+            return _refresh_monthly(checks, tables_dir, store, family, run)
+        finally:
+            aside(finish_downloads, checks.where(F.col("update_needed")), run.progress(family))
+
     outcomes = {}
-    with ThreadPoolExecutor(len(FAMILIES)) as pool:
-        # Each thread gets its own copy of the caller's job group and scheduler pool.
-        checking = {family: pool.submit(inheritable_thread_target(spark)(check), family) for family in set(families)}
+    with (
+        monitored_run(spark, store, run_id, worker, beat_s) as run,
+        side_jobs(spark, len(FAMILIES)) as aside,
+        side_jobs(spark, len(FAMILIES), must_succeed=False) as ahead,
+    ):
+        checking = {family: ahead(check, family) for family in set(families)}
         fresh_seqs = count(_continue_history(spark, tables_dir, store))
         for family in dict.fromkeys(families):
             log(family, "updating", message=f"Refresh of {family} feeds begins")
             try:
-                checks = checking[family].result()
-                if family == "socrata":
-                    outcomes[family] = _refresh_socrata(spark, tables_dir, store, checks)
-                else:
-                    outcomes[family] = _refresh_monthly(spark, tables_dir, store, family, checks)
+                outcomes[family] = refresh(family, checking[family].result())
             except Exception as error:
                 logger.exception("the refresh of the %s feeds broke off", family)
                 log(family, "failed", error=str(error))
             else:
                 updated = not outcomes[family].where(F.col("outcome") == "updated").isEmpty()
                 log(family, "success" if updated else "no_update", updated=updated)
-    return run_id, outcomes
+        afterwards()
+    return run, outcomes
 
 
+@sole_writer
 def extract_held_files(spark: SparkSession, feeds: DataFrame, store: str) -> None:
-    """Bring `<store>/extracted` in line with the archives held. Only feeds whose archives differ are extracted."""
+    """Bring `<store>/extracted` in line with the archives held.
+
+    Only the feeds are extracted whose archives differ, or could not be read the last time.
+    """
     files, feeds = held_files(spark, store), feeds.where(F.col("family").isin(*MONTHLY_FAMILIES))
     if live_loads(spark, f"{store}/extracted"):
         done = current_rows(spark, f"{store}/extracted", BLOCKS, ["feed"]).where(F.col("block_no") == 0)
         on_one_side = (
             files.where(F.col("file_name").endswith(".zip"))
-            .unionByName(done, allowMissingColumns=True)
+            .unionByName(done.where(F.col("fault").isNull()), allowMissingColumns=True)
             .groupBy(*ARCHIVE, "sha256")
             .count()
             .where(F.col("count") == 1)
         )
-        folder = shared_folder(spark, "changed-feeds")
-        feeds.join(on_one_side, "feed", "left_semi").write.parquet(folder)
-        feeds = spark.read.schema(schemas.FEEDS).parquet(folder)
+        feeds = written_down(feeds.join(on_one_side, "feed", "left_semi"), "changed-feeds")
         if feeds.isEmpty():
             return
-    replace_extracted(files, feeds, f"{store}/extracted")
+    attempts = replace_extracted(files, feeds, f"{store}/extracted").where(F.zeroifnull("block_no") == 0)
+    record_attempts(attempts.withColumnsRenamed({"file_name": "file", "fault": "cause"}), store, "extraction")
 
 
+@sole_writer
 def nightly_refresh(
     spark: SparkSession,
     tables_dir: str,
@@ -527,10 +620,13 @@ def nightly_refresh(
 ) -> DataFrame:
     """The whole nightly job: check, store, record versions, prune, extract and log. One row per catalogue feed."""
     store = store or shared_folder(spark, "mirror")
-    feeds = spark.read.schema(schemas.FEEDS).parquet(f"{tables_dir}/feeds.parquet")
+    feeds = read_input(spark, tables_dir, "feeds")
+
+    def extract() -> None:
+        _fetch_lacking_files(spark, tables_dir, store)
+        extract_held_files(spark, feeds, store)
 
-    _, by_family = run_families(spark, tables_dir, store, FAMILIES, check_date, worker, clock)
-    extract_held_files(spark, feeds, store)
+    _, by_family = run_families(spark, tables_dir, store, FAMILIES, check_date, worker, clock, afterwards=extract)
 
     parts = []
     for family in FAMILIES:
@@ -564,6 +660,7 @@ def nightly_refresh(
     )
 
 
+@sole_writer
 def triggered_refresh(
     spark: SparkSession,
     tables_dir: str,
@@ -575,11 +672,11 @@ def triggered_refresh(
 ) -> DataFrame:
     """Refresh some families on demand, continuing the workers' log, and answer with one row per family."""
     store = store or shared_folder(spark, "mirror")
-    run_id, by_family = run_families(spark, tables_dir, store, families, check_date, worker, clock)
+    run, by_family = run_families(spark, tables_dir, store, families, check_date, worker, clock)
 
     history = spark.read.schema(schemas.UPDATE_HISTORY).parquet(*live_loads(spark, f"{store}/history"))
     logged = history.groupBy(F.col("update_type").alias("family")).agg(
-        F.max_by("status", F.when(F.col("run_id") == run_id, F.col("seq"))).alias("final_status"),
+        F.max_by("status", F.when(F.col("run_id") == run.run_id, F.col("seq"))).alias("final_status"),
         F.count("*").alias("history_entries"),
     )
     updates = {family: rows.where(F.col("outcome") == "updated").count() for family, rows in by_family.items()}
@@ -593,6 +690,7 @@ def triggered_refresh(
     )
 
 
+@sole_writer
 def refresh_and_recheck(
     spark: SparkSession, tables_dir: str, store: str | None = None, check_date: date = CHECK_DATE
 ) -> DataFrame:
@@ -622,6 +720,7 @@ def refresh_and_recheck(
     )
 
 
+@sole_writer
 def compact_mirror(spark: SparkSession, store: str) -> None:
     """Rewrite the payloads still held, the commits and the history as one load each.
 

@@ -17,8 +17,12 @@ from feedops.sources.folders import (
     live_loads,
     new_load,
     shared_folder,
+    written_down,
 )
-from feedops.sources.landing import write_files
+from feedops.sources.inputs import read_input
+from feedops.sources.json_files import array_blocks
+from feedops.sources.landing import linked_files, with_sizes, write_files
+from feedops.sources.leases import sole_writer
 
 IMPORTED_HISTORY = (
     "file_path string, entry_no bigint, worker string, update_type string, status string, ts timestamp_ntz,"
@@ -38,17 +42,39 @@ def parse_history_files(files: DataFrame) -> DataFrame:
     """One row per array element, and one per file that has no elements. Details stay JSON text.
 
     `kind` tells them apart: 'entry', 'broken_element', 'empty_file' or 'unreadable_file'.
+    A file is the `body` of its row, or lies at `path` and may then be of any size.
     """
     # Arrays are dealt out in chunks, so that the entries of one huge file are not all typed by one task.
     starts = F.sequence(F.lit(0), F.greatest(F.size("elements") - 1, F.lit(0)), F.lit(_CHUNK_ELEMENTS))
     chunks = F.transform(starts, lambda start: F.slice("elements", start + 1, _CHUNK_ELEMENTS))
-    elements = (
-        files.withColumn("elements", parse_whole_json(F.col("body"), "array<variant>"))
+    linked = linked_files(files)
+    in_rows = files if linked is None else files.where(F.col("path").isNull() | F.col("body").isNotNull())
+    entries = _typed_elements(
+        in_rows.withColumn("elements", parse_whole_json(F.col("body"), "array<variant>"))
         .select("file_path", "worker", F.posexplode(chunks).alias("chunk_no", "chunk"))
         .repartition(files.sparkSession.sparkContext.defaultParallelism, "file_path", "chunk_no")
-        .withColumn("is_readable", F.col("chunk").isNotNull())
-        .select("*", F.posexplode_outer("chunk").alias("place", "element"))
+        .withColumn("first_element_no", F.col("chunk_no").cast("bigint") * _CHUNK_ELEMENTS)
     )
+    return entries if linked is None else entries.unionByName(_parse_linked_files(linked))
+
+
+def _parse_linked_files(files: DataFrame) -> DataFrame:
+    """Each block of a file is parsed once. Its rows are held back until all other blocks have proved sound."""
+    elements = F.col("elements")
+    chunks = (
+        array_blocks(with_sizes(files))
+        .withColumn("elements", parse_whole_json(F.col("block"), "array<variant>"))
+        .withColumn("chunk", F.when(F.col("is_only_block") | (F.size(elements) > 0), elements))
+    )
+    rows = written_down(_typed_elements(chunks), "history-blocks")
+    unreadable = rows.where(F.col("kind") == "unreadable_file").distinct()
+    return rows.join(unreadable.select("file_path").hint("rebalance"), "file_path", "left_anti").unionByName(unreadable)
+
+
+def _typed_elements(chunks: DataFrame) -> DataFrame:
+    """The rows for each `chunk` of consecutive elements from `first_element_no` on. A null chunk was unreadable."""
+    is_readable = F.col("chunk").isNotNull().alias("is_readable")
+    elements = chunks.select("*", is_readable).select("*", F.posexplode_outer("chunk").alias("place", "element"))
 
     field = {name: F.try_variant_get("element", f"$.{name}", "variant") for name in ("type", "status", "timestamp")}
     details = F.to_json(F.try_variant_get("element", "$.details", "variant"))
@@ -60,7 +86,7 @@ def parse_history_files(files: DataFrame) -> DataFrame:
     )
     typed = elements.withColumns(
         {
-            "entry_no": F.col("chunk_no").cast("bigint") * _CHUNK_ELEMENTS + F.col("place"),
+            "entry_no": F.col("first_element_no") + F.col("place"),
             "update_type": typed_value(field["type"], "string"),
             "status": typed_value(field["status"], "string"),
             "ts": parse_iso(typed_value(field["timestamp"], "string")),
@@ -70,13 +96,14 @@ def parse_history_files(files: DataFrame) -> DataFrame:
     return typed.select("file_path", "entry_no", *_IDENTITY, "details", kind.alias("kind"))
 
 
+@sole_writer
 def history_import(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Load all saved files into the table `store` and return its entries. A file loaded before is replaced.
 
     What cannot be read is not raised but listed in the same table, under its own `kind`.
     """
     store = store or shared_folder(spark, "imported-history")
-    files = spark.read.schema(schemas.HISTORY_FILES).parquet(*if_present(spark, f"{tables_dir}/history_files.parquet"))
+    files = read_input(spark, tables_dir, "history_files", optional=True)
 
     parse_history_files(files).write.parquet(new_load(spark, store))
     compact_loads(spark, store, IMPORTED_HISTORY, ["file_path"])
@@ -85,6 +112,7 @@ def history_import(spark: SparkSession, tables_dir: str, store: str | None = Non
     return with_details(entries).drop("details", "kind")
 
 
+@sole_writer
 def history_merge(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Complete the stored history from the saved files, and show where each of its entries came from.
 
@@ -94,7 +122,7 @@ def history_merge(spark: SparkSession, tables_dir: str, store: str | None = None
     ensure_checkpoint_dir(spark)
     store = store or shared_folder(spark, "merged-history")
     log = spark.read.schema(schemas.UPDATE_HISTORY).parquet(*if_present(spark, f"{tables_dir}/update_history.parquet"))
-    files = spark.read.schema(schemas.HISTORY_FILES).parquet(*if_present(spark, f"{tables_dir}/history_files.parquet"))
+    files = read_input(spark, tables_dir, "history_files", optional=True)
 
     if not live_loads(spark, store):
         log.withColumn("file_path", F.lit(None).cast("string")).write.parquet(new_load(spark, store))
@@ -183,7 +211,7 @@ def history_export(
 def saved_log_pairing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild refresh attempts without run ids, by pairing each start with the entry that follows it."""
     ensure_checkpoint_dir(spark)
-    files = spark.read.schema(schemas.HISTORY_FILES).parquet(*if_present(spark, f"{tables_dir}/history_files.parquet"))
+    files = read_input(spark, tables_dir, "history_files", optional=True)
 
     series = ["worker", "update_type"]
     entries = (

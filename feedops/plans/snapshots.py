@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from feedops.operators.components import connected_components
 from feedops.operators.hot_keys import find_hot_keys, look_back
-from feedops.sources import schemas
-from feedops.sources.csv_files import PAST_HEADER, QUOTED, ROW, row_blocks
+from feedops.sources.csv_files import PAST_HEADER, QUOTED, ROW, row_blocks, squeeze_blank_lines
 from feedops.sources.folders import compact_loads, current_rows, ensure_checkpoint_dir, new_load, shared_folder
-from feedops.sources.landing import list_files, read_openings, take_in_files
+from feedops.sources.inputs import read_input
+from feedops.sources.landing import linked_files, list_files, read_openings, take_in_files
+from feedops.sources.leases import sole_writer
 
 SNAPSHOT = ["feed", "version_ts"]
 
@@ -55,25 +56,21 @@ def _split_fields(row: Column) -> Column:
     return F.when(row.contains('"'), with_quotes).otherwise(F.split(row, ","))
 
 
-def _unquote(field: Column) -> Column:
+def unquote(field: Column) -> Column:
     inner = F.substr(field, F.lit(2), F.length(field) - 2)
     return F.when(field.like('"%"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def carrier_records(usable: DataFrame) -> DataFrame:
-    """The rows of usable snapshots as typed fields, with `record_no` 0 for the header. Other columns are kept.
-
-    `reason` is null for a valid record. Otherwise it is 'field_count' or the name of the first bad
-    field, whose text is then in `bad_value`. A header is never valid.
-    """
+def body_blocks(snapshots: DataFrame) -> DataFrame:
+    """Each snapshot once, as `block`s of whole rows with their `first_row_no`. Other columns are kept."""
     # Long bodies are cut into blocks of rows, so that many tasks can share the parsing of a huge one.
     # The one shuffle that deals out the blocks also drops those of repeated snapshots.
     body = F.col("body")
     text = F.when(body.startswith("\N{BYTE ORDER MARK}"), F.substr(body, F.lit(2))).otherwise(body)
     cut = F.regexp_extract_all(text, F.lit(f"(?:{ROW}{_BREAKS}){{1,{_ROWS_PER_BLOCK}}}+"), 0)
     blocks = F.when(F.octet_length(body) < _SPLIT_FROM_BYTES, F.array(text)).otherwise(cut)
-    return _typed_rows(
-        usable.select("*", F.posexplode(blocks).alias("block_no", "block"))
+    return (
+        snapshots.select("*", F.posexplode(blocks).alias("block_no", "block"))
         .drop("body")
         .dropDuplicates([*SNAPSHOT, "block_no"])
         .repartition(*SNAPSHOT, "block_no")
@@ -82,15 +79,34 @@ def carrier_records(usable: DataFrame) -> DataFrame:
     )
 
 
+def split_rows(blocks: DataFrame) -> DataFrame:
+    """Turn blocks into rows of `record_no`, which is 0 for the header, and `fields` that still have their quotes."""
+    return (
+        blocks.select("*", F.posexplode(F.regexp_extract_all("block", F.lit(ROW), 0)).alias("place", "row"))
+        .withColumn("record_no", F.col("first_row_no") + F.col("place"))
+        .withColumn("fields", _split_fields(F.col("row")))
+    )
+
+
+def carrier_records(usable: DataFrame) -> DataFrame:
+    """The rows of usable snapshots as typed fields, with `record_no` 0 for the header. Other columns are kept.
+
+    `reason` is null for a valid record. Otherwise it is 'field_count' or the name of the first bad
+    field, whose text is then in `bad_value`. A header is never valid.
+    """
+    return _typed_rows(body_blocks(usable))
+
+
 def file_records(files: DataFrame) -> DataFrame:
     """The same for CSV files of any size, given by `path` and `size_bytes`, with `is_usable` for their header.
 
-    A file that is not usable is not parsed, and has only a record 0.
+    A file that is not usable is not parsed, and has only a record 0. It has a `fault` if its header is not to blame.
     """
-    is_usable = F.col("is_usable")
+    is_usable, has_header = F.col("is_usable"), F.col("header").rlike(rf"\A{_HEADER}\z")
     return _typed_rows(
         row_blocks(files)
-        .withColumn("is_usable", F.col("header").rlike(rf"\A{_HEADER}\z"))
+        .withColumn("fault", F.when(~has_header.eqNullSafe(False), F.col("fault")))
+        .withColumn("is_usable", has_header & F.col("fault").isNull())
         .where(is_usable | (F.col("first_row_no") == 0))
         .withColumn("block", F.when(is_usable, F.col("block")).otherwise("header"))
         .drop("header")
@@ -99,17 +115,13 @@ def file_records(files: DataFrame) -> DataFrame:
 
 def _typed_rows(blocks: DataFrame) -> DataFrame:
     carried = blocks.drop("block", "first_row_no").columns
-    rows = (
-        blocks.select("*", F.posexplode(F.regexp_extract_all("block", F.lit(ROW), 0)).alias("place", "row"))
-        .withColumn("record_no", F.col("first_row_no") + F.col("place"))
-        .withColumn("fields", _split_fields(F.col("row")))
-    )
+    rows = split_rows(blocks)
 
     texts, values = {}, {}
     is_misshapen = F.size("fields") != len(CARRIER_LAYOUT)
     reason, bad_value = F.when(is_misshapen, "field_count"), F.when(is_misshapen, None)
     for place, (name, (sql_type, form)) in enumerate(CARRIER_LAYOUT.items()):
-        texts[f"{name}_text"] = F.nullif(_unquote(F.get("fields", place)), F.lit(""))
+        texts[f"{name}_text"] = F.nullif(unquote(F.get("fields", place)), F.lit(""))
         values[name] = field = F.col(f"{name}_text")
         if form:
             values[name] = F.when(field.rlike(rf"\A{form}\z"), field.try_cast(sql_type))
@@ -126,17 +138,30 @@ def open_snapshots(snapshots: DataFrame) -> DataFrame:
     """Each snapshot with its text as `body`, and an `opening` of that text which reaches past the header.
 
     If any snapshots lie in files, these have a `path` and `size_bytes` instead of a body. The opening is null
-    if the transfer failed or the file has gone.
+    if the transfer failed or the file cannot be read, and then `fault` says why. It `is_cut` if no row can hold it.
     """
     text = F.col("body").cast("string")
     texts = [*SNAPSHOT, text.alias("body"), text.alias("opening")]
-    if "path" not in snapshots.columns or snapshots.where(F.col("path").isNotNull()).isEmpty():
+    if (files := linked_files(snapshots)) is None:
         return snapshots.select(*texts)
 
     ensure_checkpoint_dir(snapshots.sparkSession)
-    files = snapshots.where(F.col("path").isNotNull()).groupBy(*SNAPSHOT).agg(F.min("path").alias("path"))
-    in_files = read_openings(files, PAST_HEADER).withColumn("opening", F.col("opening").cast("string")).checkpoint()
-    return snapshots.where(F.col("path").isNull()).select(*texts).unionByName(in_files, allowMissingColumns=True)
+    files = files.groupBy(*SNAPSHOT).agg(F.min("path").alias("path"))
+    in_files = read_openings(files, PAST_HEADER, squeeze_blank_lines)
+    in_files = in_files.withColumn("opening", F.col("opening").cast("string")).checkpoint()
+    in_rows = snapshots.where(F.col("path").isNull() | F.col("body").isNotNull())
+    return in_rows.select(*texts).unionByName(in_files, allowMissingColumns=True)
+
+
+def header_names(opened: DataFrame) -> DataFrame:
+    """The `names` in the first row of each snapshot that has one; null for a row too long to be read."""
+    row = F.regexp_extract("opening", f"{_OPENING}({ROW})", 1)
+    is_cut = F.col("is_cut").eqNullSafe(True) if "is_cut" in opened.columns else F.lit(False)
+    return (
+        opened.select(*SNAPSHOT, row.alias("row"), is_cut.alias("is_cut"))
+        .where(F.col("row") != "")
+        .select(*SNAPSHOT, F.when(~F.col("is_cut"), F.transform(_split_fields(F.col("row")), unquote)).alias("names"))
+    )
 
 
 def snapshot_records(usable: DataFrame) -> DataFrame:
@@ -180,6 +205,7 @@ def _rejects(opened: DataFrame, records: DataFrame) -> DataFrame:
     return invalid.unionByName(unusable, allowMissingColumns=True)
 
 
+@sole_writer
 def snapshot_load(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Load every feed's current snapshot in place of its earlier rows, and return the typed table.
 
@@ -187,7 +213,7 @@ def snapshot_load(spark: SparkSession, tables_dir: str, store: str | None = None
     A feed without a usable snapshot keeps the rows that it has.
     """
     store = store or shared_folder(spark, "snapshot-load")
-    snapshots = spark.read.schema(schemas.LINKED_SNAPSHOTS).parquet(f"{tables_dir}/csv_snapshots.parquet")
+    snapshots = read_input(spark, tables_dir, "csv_snapshots")
 
     opened = open_snapshots(snapshots)
     records = current_records(opened).persist()
@@ -209,23 +235,25 @@ def read_csv_files(spark: SparkSession, root: str) -> DataFrame:
     """The records of every `<root>/<feed>/*.csv`, of any size, typed and judged as `snapshot_load` does it.
 
     `reason` is null for a valid record. A file with any other header, or none, has one row: record 0, 'bad_header'.
+    So has a file that cannot be read, as 'unreadable'.
     """
     files = list_files(spark, root).where(F.col("file_name").endswith(".csv")).drop("modified_at")
 
-    is_usable = F.col("is_usable")
+    is_usable, refusal = F.col("is_usable"), F.nvl2("fault", F.lit("unreadable"), F.lit("bad_header"))
     records = (
         file_records(files)
         .where(~is_usable | (F.col("record_no") > 0))
-        .withColumn("reason", F.when(is_usable, F.col("reason")).otherwise("bad_header"))
+        .withColumn("reason", F.when(is_usable, F.col("reason")).otherwise(refusal))
         .withColumn("field_count", F.when(is_usable, F.col("field_count")))
     )
     return records.select("feed", "file_name", "record_no", *CARRIER_LAYOUT, "reason", "field_count", "bad_value")
 
 
+@sole_writer
 def snapshot_quarantine(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Validate every version of every feed, write what is rejected to `<store>/quarantine`, and return it."""
     store = store or shared_folder(spark, "snapshot-quarantine")
-    snapshots = spark.read.schema(schemas.LINKED_SNAPSHOTS).parquet(f"{tables_dir}/csv_snapshots.parquet")
+    snapshots = read_input(spark, tables_dir, "csv_snapshots")
 
     opened = open_snapshots(snapshots)
     records = snapshot_records(opened.where(F.col("opening").rlike(USABLE_BODY)))
@@ -236,19 +264,17 @@ def snapshot_quarantine(spark: SparkSession, tables_dir: str, store: str | None
 
 
 def snapshot_header_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The versions at which a feed's columns changed, with the names that came and went."""
-    snapshots = spark.read.schema(schemas.LINKED_SNAPSHOTS).parquet(f"{tables_dir}/csv_snapshots.parquet")
+    """The versions at which a feed's columns changed, with the names that came and went.
 
-    headers = (
-        open_snapshots(snapshots)
-        .select(*SNAPSHOT, F.regexp_extract("opening", f"{_OPENING}({ROW})", 1).alias("row"))
-        .where(F.col("row") != "")
-        .select(*SNAPSHOT, F.transform(_split_fields(F.col("row")), _unquote).alias("names"))
-    )
+    A header that is too long to be read is flagged as a change with a null `column_count`.
+    """
+    snapshots = read_input(spark, tables_dir, "csv_snapshots")
+
+    headers = header_names(open_snapshots(snapshots))
     hot, header = find_hot_keys(snapshots, ["feed"]), F.struct("version_ts", "names")
     return (
         look_back(headers, ["feed"], ["version_ts"], hot, drop_copies=True, earlier=("last", header))
-        .where(F.col("names") != F.col("earlier.names"))
+        .where(F.coalesce(F.col("names") != F.col("earlier.names"), F.col("earlier").isNotNull()))
         .select(
             *SNAPSHOT,
             F.col("earlier.version_ts").alias("previous_version_ts"),
@@ -264,7 +290,7 @@ def snapshot_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Bodies are compared by their SHA-256, so none is carried into the window.
     """
-    snapshots = spark.read.schema(schemas.LINKED_SNAPSHOTS).parquet(f"{tables_dir}/csv_snapshots.parquet")
+    snapshots = read_input(spark, tables_dir, "csv_snapshots")
 
     usable = open_snapshots(snapshots).where(F.col("opening").rlike(USABLE_BODY))
     bodies = _digests(usable).withColumnsRenamed({"size_bytes": "body_bytes", "sha256": "digest"})
@@ -303,7 +329,7 @@ def alias_feed_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     rebalanced before they are joined back, because only then can Spark split a hot key of the join.
     """
     ensure_checkpoint_dir(spark)
-    snapshots = spark.read.schema(schemas.LINKED_SNAPSHOTS).parquet(f"{tables_dir}/csv_snapshots.parquet")
+    snapshots = read_input(spark, tables_dir, "csv_snapshots")
 
     non_empty = open_snapshots(snapshots).where(F.col("opening").rlike(rf"{USABLE_BODY}{_BREAKS}(?!\z)"))
     published = _digests(non_empty).select(F.col("feed").alias("node"), F.unhex("sha256").alias("digest")).checkpoint()

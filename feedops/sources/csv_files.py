@@ -13,10 +13,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedops.sources.landing import open_payload
+from feedops.sources.payloads import ReadFault, describe, open_payload
 
 RANGE_BYTES = 4 << 20
 
+# A task reads at most this far past its range to find the end of a line.
+MAX_LINE_BYTES = 256 << 20
+
 # Every repeated group in these patterns is possessive, so matching needs no stack however long a field is.
 QUOTED = r'"(?:[^"]+|"")*+"'
 # Plain text, a quoted stretch at the beginning of a field, any other quote, or a CR that ends no line.
@@ -32,8 +35,18 @@ _HEADER_BYTES = 4096
 # Matches the beginning of a file once that holds the whole first row and shows that a second one follows.
 PAST_HEADER = re.compile(rb"(?s)(?:%b)?+(?:\r?\n)*+%b(?:\r?\n)++.." % (_BYTE_ORDER_MARK, _ROW_SO_FAR.pattern))
 
+_BLANK_LINES = re.compile(
+    rb"(?:(?:%b)?+(?:\r?(\n))++)?+((?:%b)?+%b)?+(?:\r?(\n))*+" % (*[_BYTE_ORDER_MARK] * 2, _ROW_SO_FAR.pattern)
+)
+
 _SCAN = "first_row bigint, rows bigint, ends_inside boolean, rows_if_unclosed bigint"
-_SUMMARY = f"outside struct<{_SCAN}>, inside struct<{_SCAN}>, closes boolean, header binary"
+_SUMMARY = f"outside struct<{_SCAN}>, inside struct<{_SCAN}>, closes boolean, header binary, fault string"
+
+
+def squeeze_blank_lines(opening: bytes) -> bytes:
+    """The beginning of a file with at most one line break before its first row, and one after it."""
+    found = _BLANK_LINES.match(opening)
+    return b"".join(found.groups(b"")) + opening[found.end() :]
 
 
 def row_blocks(files: DataFrame) -> DataFrame:
@@ -41,7 +54,8 @@ def row_blocks(files: DataFrame) -> DataFrame:
 
     Each block also has the beginning of its file's first row as `header`, and the file's other columns.
     A leading byte order mark and empty lines are skipped, and a file without rows has one empty block.
-    A quote that is never closed is plain text.
+    A quote that is never closed is plain text. A file that cannot be read, or has a line that no row can hold,
+    has only an empty block with the `fault`.
     """
     range_bytes, tasks = RANGE_BYTES, 4 * files.sparkSession.sparkContext.defaultParallelism
     starts = F.sequence(F.lit(0).cast("bigint"), F.greatest(F.col("size_bytes") - 1, F.lit(0)), F.lit(range_bytes))
@@ -49,17 +63,20 @@ def row_blocks(files: DataFrame) -> DataFrame:
 
     @F.udf(_SUMMARY, useArrow=True)
     def summarise(path: str, start: int) -> tuple:
-        return _summarise(path, start, range_bytes)
+        try:
+            return _summarise(path, start, range_bytes)
+        except ReadFault as fault:
+            return None, None, None, None, describe(fault)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             columns = (column.to_pylist() for column in (batch["file"].field("path"), batch["start"], batch["end"]))
             for place, (path, start, end) in enumerate(zip(*columns)):
-                with open_payload(None, path) as stream:
+                with open_payload(None, path if end > start else None) as stream:
                     stream.seek(start)
                     yield batch.slice(place, 1).append_column("block", pa.array([stream.read(end - start)]))
 
-    placed = f"file {files.schema.simpleString()}, header binary, start long, end long, first_row_no long"
+    placed = f"file {files.schema.simpleString()}, header binary, fault string, start long, end long, first_row_no long"
     return (
         ranges.repartition(tasks, "file.path", "start")
         .withColumn("summary", summarise("file.path", "start"))
@@ -67,7 +84,7 @@ def row_blocks(files: DataFrame) -> DataFrame:
         .applyInArrow(_place_blocks, placed)
         .repartition(tasks, "file.path", "start")
         .mapInArrow(read, f"{placed}, block binary")
-        .select("file.*", F.col("header").cast("string"), "first_row_no", F.col("block").cast("string"))
+        .select("file.*", F.col("header").cast("string"), "fault", "first_row_no", F.col("block").cast("string"))
     )
 
 
@@ -77,9 +94,11 @@ def _summarise(path: str, start: int, range_bytes: int) -> tuple:
         stream.seek(max(start - 1, 0))
         lines = stream.read(range_bytes if start else range_bytes - 1)
         if start and b"\n" not in lines:
-            lines = b""
+            lines, is_endless = b"", False
         else:
-            lines += stream.readline()
+            rest = stream.readline(MAX_LINE_BYTES + 1)
+            is_endless = len(rest.removesuffix(b"\n")) > MAX_LINE_BYTES
+            lines += rest[:_HEADER_BYTES] if is_endless else rest
             lines = lines.partition(b"\n")[2] if start else lines.removeprefix(_BYTE_ORDER_MARK)
         offset = stream.tell() - len(lines)
 
@@ -93,7 +112,8 @@ def _summarise(path: str, start: int, range_bytes: int) -> tuple:
         more = len(_WHOLE_ROW.findall(text, rows[-1][0])) - 1 if ends_inside else 0
         scans.append((offset + begun[0][0] - len(opening) if begun else None, len(begun), ends_inside, more))
     header = _ROW_SO_FAR.search(lines)
-    return *scans, bool(_CLOSED.match(b'"' + lines)), header[0][:_HEADER_BYTES] if header else b""
+    fault = f"a line is longer than {MAX_LINE_BYTES} bytes" if is_endless else None
+    return *scans, bool(_CLOSED.match(b'"' + lines)), header[0][:_HEADER_BYTES] if header else b"", fault
 
 
 def _place_blocks(ranges: pa.Table) -> pa.Table:
@@ -101,6 +121,8 @@ def _place_blocks(ranges: pa.Table) -> pa.Table:
     summaries = ranges.sort_by("start")["summary"].to_pylist()
     last_closing = max((place for place, summary in enumerate(summaries) if summary["closes"]), default=-1)
     blocks, row_no, is_inside = [], 0, False
+    if fault := next((summary["fault"] for summary in summaries if summary["fault"]), None):
+        blocks, summaries = [(None, 0, summaries[0]["header"] or None)], []
     for place, summary in enumerate(summaries):
         scan = summary["inside" if is_inside else "outside"]
         if scan["rows"]:
@@ -111,5 +133,10 @@ def _place_blocks(ranges: pa.Table) -> pa.Table:
     file = ranges["file"].cast(pa.struct([field.with_nullable(True) for field in ranges["file"].type]))
     size = file[0]["size_bytes"].as_py()
     starts, row_nos, headers = zip(*blocks or [(size, 0, b"")])
-    same_for_all = {"file": file.take([0] * len(starts)), "header": [headers[0]] * len(starts)}
+    starts = [size] if fault else starts
+    same_for_all = {
+        "file": file.take([0] * len(starts)),
+        "header": pa.array([headers[0]] * len(starts), pa.binary()),
+        "fault": pa.array([fault] * len(starts), pa.string()),
+    }
     return pa.table({**same_for_all, "start": starts, "end": [*starts[1:], size], "first_row_no": row_nos})

@@ -1,57 +1,47 @@
-"""Plain files in one folder per feed, `<root>/<feed>/<file_name>`, and their way into the input tables.
+"""List, read, copy and write plain files that lie in one folder per feed, `<root>/<feed>/<file_name>`.
 
-A fetcher leaves its files in a landing folder:
-
-    feeds.csv                          the catalogue, with the header feed,family,url
-    metadata/<feed>/<any>.json         the server's answers to version checks
-    versions/<feed>/<any>.json         local version files
-    snapshots/<feed>/<version>.csv     CSV snapshots, named by their version in epoch seconds
-    snapshots/<feed>/<feed>.csv        or the snapshot of the version that the feed's version file names
-    remote/<feed>/<name>               the files that a monthly feed's server offers
-    local/<feed>/<name>                the files already held
-    history/<worker>/<any>.json        saved logs
-
-A file's modification time tells when it was fetched or written. Any folder may be missing.
-
-Spark's own `binaryFile` source leaves out empty files and names that begin with `_` or `.`, and it
-has no writer. The tasks therefore use Arrow's file systems: local, HDFS, S3, GCS and Azure. Their
-cost is per file, not per byte, so the number of tasks is stated and Spark merges none of them.
+Spark's own `binaryFile` source leaves out empty files and names that begin with `_` or `.`, stops at the first file
+that it cannot read, and has no writer. The tasks therefore use Arrow's file systems: local, HDFS, S3, GCS and Azure.
+A file that cannot be read keeps its row, with the cause in `fault` and nulls for all that was to be read.
 """
 
 import hashlib
 import io
 import re
 import uuid
-from collections.abc import Iterator
-from functools import reduce
-from itertools import batched, groupby
+from collections.abc import Callable, Collection, Iterator
+from contextlib import AbstractContextManager, contextmanager, nullcontext, suppress
+from functools import partial
+from itertools import batched, chain, count, groupby
 from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from feedops.functions.json_values import parse_whole_json, typed_value
-from feedops.functions.times import from_epoch_micros, parse_iso
-from feedops.sources import schemas
-from feedops.sources.folders import arrow_location, arrow_path, qualified, shared_folder
+from feedops.operators.balancing import deal_by_size
+from feedops.sources.folders import arrow_location, arrow_path, qualified, shared_folder, written_down
+from feedops.sources.live_logs import DownloadReports, ProgressLog
+from feedops.sources.payloads import ReadFault, describe, open_payload
 
-# A stored payload up to this size lies in its row, and a larger one in a file of its own.
+# A payload up to this size lies in its row, and a larger one in a file of its own.
 INLINE_BYTES = 1 << 20
 
+# Payloads are copied, and their progress is reported, this many bytes at a time.
+CHUNK_BYTES = 1 << 20
+
 # Files that are still being written, or that a lost task left behind, begin like this and are never listed.
 _UNFINISHED = ".feedops-unfinished-"
 
 _BATCH_ROWS = 10_000
-_READ_BYTES = 8 << 20
+_BATCH_BYTES = 8 << 20
 _MAX_OPENING_BYTES = 128 << 20
-_LISTING = pa.schema(
-    {"feed": pa.string(), "file_name": pa.string(), "size_bytes": pa.int64(), "modified_at": pa.timestamp("us")}
+_ENTRY = pa.schema(
+    {"name": pa.string(), "is_folder": pa.bool_(), "size_bytes": pa.int64(), "modified_at": pa.timestamp("us")}
 )
-_MEASURES = pa.schema({"size_bytes": pa.int64(), "sha256": pa.string(), "body": pa.binary()})
 
 
 def write_files(
@@ -81,7 +71,7 @@ def write_files(
                 for place, piece in enumerate(pieces):
                     stream.write(frame[1] if place else frame[0])
                     with open_payload(piece["content"], piece.get("path")) as source:
-                        while chunk := source.read(_READ_BYTES):
+                        while chunk := source.read(_BATCH_BYTES):
                             stream.write(chunk)
                 stream.write(frame[2])
             filesystem.move(unfinished, f"{path}/{feed}/{file_name}")
@@ -95,224 +85,233 @@ def write_files(
     ordered.mapInArrow(write, "unused int").write.format("noop").mode("append").save()
 
 
-def list_files(spark: SparkSession, root: str) -> DataFrame:
+# Listing
+
+
+def list_folders(folders: DataFrame, root: str) -> DataFrame:
+    """The files and folders that lie directly in the folder of each `name`, named from the qualified `root` on.
+
+    The cost is per folder, not per byte, so the number of tasks is stated and Spark merges none of them.
+    """
+
+    def entries(folder: str) -> Iterator[tuple]:
+        filesystem, path = arrow_path(f"{root}/{folder}" if folder else root)
+        for entry in filesystem.get_file_info(fs.FileSelector(path, allow_not_found=True)):
+            is_folder = entry.type == fs.FileType.Directory
+            if is_folder or (entry.is_file and not entry.base_name.startswith(_UNFINISHED)):
+                yield f"{folder}/{entry.base_name}".removeprefix("/"), is_folder, entry.size, entry.mtime
+
+    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = (entry for batch in batches for folder in batch["name"].to_pylist() for entry in entries(folder))
+        for some in batched(found, _BATCH_ROWS):
+            yield pa.record_batch(list(zip(*some, strict=True)), schema=_ENTRY)
+
+    dealt = folders.select("name").repartition(folders.sparkSession.sparkContext.defaultParallelism, "name")
+    return dealt.mapInArrow(visit, from_arrow_schema(_ENTRY, prefer_timestamp_ntz=True))
+
+
+def list_files(spark: SparkSession, root: str, only: Collection[str] | None = None) -> DataFrame:
     """`feed`, `file_name`, `size_bytes`, `modified_at` and `path` of every file. A missing root gives no rows.
 
     No content is read. A file in a deeper folder has that in its name, and one in the root itself has no feed.
-    One task reads the names of the feed folders, and all tasks share the listing of those folders.
+    `only` names the entries of the root to look at. The tree is listed level by level, and the folders found
+    on each are dealt out to all tasks again, so it does not matter how many of them belong to one feed.
     """
-    filesystem, path = arrow_location(spark, root)
-    schema = from_arrow_schema(_LISTING, prefer_timestamp_ntz=True)
-    location = F.concat_ws("/", F.lit(qualified(spark, root)), "feed", "file_name")
-    if filesystem.get_file_info(path).type == fs.FileType.NotFound:
-        return spark.createDataFrame(_LISTING.empty_table(), schema).withColumn("path", location)
-
-    def list_feeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _ in batches:
-            entries = filesystem.get_file_info(fs.FileSelector(path))
-            names = [entry.base_name for entry in entries if entry.type == fs.FileType.Directory]
-            yield pa.record_batch({"feed": pa.array([None, *names], pa.string())})
-
-    def files_of(feed: str | None) -> Iterator[tuple]:
-        folder = path if feed is None else f"{path}/{feed}"
-        for entry in filesystem.get_file_info(fs.FileSelector(folder, allow_not_found=True, recursive=bool(feed))):
-            if entry.is_file and not entry.base_name.startswith(_UNFINISHED):
-                yield feed, entry.path.removeprefix(f"{folder}/"), entry.size, entry.mtime
-
-    def list_feed_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        feeds = (feed for batch in batches for feed in batch["feed"].to_pylist())
-        files = (dict(zip(_LISTING.names, file, strict=True)) for feed in feeds for file in files_of(feed))
-        for some in batched(files, _BATCH_ROWS):
-            yield pa.RecordBatch.from_pylist(some, _LISTING)
-
-    listing = (
-        spark.range(1, numPartitions=1)
-        .mapInArrow(list_feeds, "feed string")
-        .repartition(spark.sparkContext.defaultParallelism, "feed")
-        .mapInArrow(list_feed_files, schema)
+    root, table = qualified(spark, root), shared_folder(spark, "listing")
+    name, is_folder = F.col("name"), F.col("is_folder")
+    frontier, levels = spark.range(1, numPartitions=1).select(F.lit("").alias("name")), []
+    while not levels or not frontier.isEmpty():
+        found = list_folders(frontier, root)
+        if only is not None and not levels:
+            found = found.where(name.isin(*only))
+        levels.append(f"{table}/{len(levels)}")
+        found.write.parquet(levels[-1])
+        frontier = spark.read.schema(found.schema).parquet(levels[-1]).where(is_folder)
+
+    files = spark.read.schema(found.schema).parquet(*levels).where(~is_folder)
+    return files.select(
+        F.when(name.contains("/"), F.substring_index(name, "/", 1)).alias("feed"),
+        F.substr(name, F.instr(name, "/") + 1).alias("file_name"),
+        "size_bytes",
+        "modified_at",
+        F.concat(F.lit(f"{root}/"), name).alias("path"),
     )
-    # Written down, because the optimizer would take a listing that grew out of one row to be small enough to broadcast.
-    folder = shared_folder(spark, "listing")
-    listing.write.parquet(folder)
-    return spark.read.schema(schema).parquet(folder).withColumn("path", location)
 
 
-def open_payload(body: bytes | None, path: str | None) -> BinaryIO:
-    """Inside a task: a payload as a seekable stream, whether it lies in its row or in a file."""
-    if body is not None or path is None:
-        return io.BytesIO(body or b"")
-    filesystem, path = arrow_path(path)
-    return io.BufferedReader(filesystem.open_input_file(path))
+def list_archives(spark: SparkSession, root: str) -> DataFrame:
+    """Feed, name, size and modification time of every `<root>/<feed>/*.zip`, empty ones too, without reading any."""
+    return list_files(spark, root).where(F.col("file_name").endswith(".zip")).drop("path")
+
+
+# Reading
+
+
+def linked_files(payloads: DataFrame) -> DataFrame | None:
+    """The rows that point to a file, with any `file_bytes` as `size_bytes`; None if there is no such row."""
+    if "path" not in payloads.columns:
+        return None
+    files = payloads.where(F.col("path").isNotNull() & F.col("body").isNull()).drop("body")
+    return None if files.select().isEmpty() else files.withColumnRenamed("file_bytes", "size_bytes")
+
+
+def with_sizes(files: DataFrame) -> DataFrame:
+    """The rows as a table, with a `size_bytes` for each `path`. Where there is none yet, the file system is asked."""
+
+    @F.udf("bigint", useArrow=True)
+    def measure(location: str, known: int | None) -> int | None:
+        if known is not None:
+            return known
+        with suppress(OSError, ValueError):
+            filesystem, path = arrow_path(location)
+            return filesystem.get_file_info(path).size
+
+    known = F.col("size_bytes") if "size_bytes" in files.columns else F.lit(None).cast("bigint")
+    return written_down(_by_path(files).withColumn("size_bytes", measure("path", known)), "sized-files")
 
 
 def read_files(files: DataFrame, max_bytes: int = -1) -> DataFrame:
-    """Add as `body` the bytes at each `path`, or the first `max_bytes`; null if the file has gone meanwhile."""
+    """Add as `body` the bytes at each `path`, or the first `max_bytes`, and `fault`. Meant for small files."""
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for place, path in enumerate(batch["path"].to_pylist()):
-                try:
-                    with open_payload(None, path) as stream:
-                        body = stream.read(max_bytes)
-                except FileNotFoundError:
-                    body = None
-                yield batch.slice(place, 1).append_column("body", pa.array([body], pa.binary()))
+    def read(file: dict) -> tuple:
+        with open_payload(None, file["path"]) as stream:
+            return (stream.read(max_bytes),)
 
-    schema = files.withColumn("body", F.lit(None).cast("binary")).schema
-    return files.repartition(files.sparkSession.sparkContext.defaultParallelism, "path").mapInArrow(read, schema)
+    return _per_file(_by_path(files), {"body": pa.binary()}, partial(nullcontext, read))
 
 
-def read_openings(files: DataFrame, enough: re.Pattern[bytes]) -> DataFrame:
-    """Add the `size_bytes` of the file at each `path` and its `opening`; both are null if the file has gone.
+def read_openings(files: DataFrame, enough: re.Pattern[bytes], squeeze: Callable[[bytes], bytes]) -> DataFrame:
+    """Add the `size_bytes` of the file at each `path`, its `opening`, `is_cut` and `fault`.
 
-    A file is read until `enough` matches at its beginning, it ends, or the opening would no longer fit a row.
+    A file is read until `enough` matches at its beginning or it ends. `squeeze` shortens runs of blanks as they
+    come, so these may be of any length. An opening `is_cut` if even then it would not fit a row.
     """
 
-    def measure(path: str) -> tuple[int | None, bytes | None]:
-        try:
-            stream = open_payload(None, path)
-        except FileNotFoundError:
-            return None, None
-        with stream:
-            opening = b""
-            while not enough.match(opening) and len(opening) < _MAX_OPENING_BYTES:
-                if not (more := stream.read(max(len(opening), 256))):
+    def read(file: dict) -> tuple:
+        with open_payload(None, file["path"]) as stream:
+            opening, is_cut = b"", False
+            while not enough.match(opening) and stream.peek(1):
+                if is_cut := len(opening) >= _MAX_OPENING_BYTES:
                     break
-                opening += more
-            return stream.seek(0, io.SEEK_END), opening
+                opening = squeeze(opening + stream.read(max(256, len(opening), min(stream.tell(), CHUNK_BYTES))))
+            return stream.seek(0, io.SEEK_END), opening, is_cut
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for place, path in enumerate(batch["path"].to_pylist()):
-                size, opening = measure(path)
-                measured = batch.slice(place, 1).append_column("size_bytes", pa.array([size], pa.int64()))
-                yield measured.append_column("opening", pa.array([opening], pa.binary()))
+    added = {"size_bytes": pa.int64(), "opening": pa.binary(), "is_cut": pa.bool_()}
+    return _per_file(_by_path(files), added, partial(nullcontext, read))
 
-    files = files.repartition(files.sparkSession.sparkContext.defaultParallelism, "path")
-    return files.mapInArrow(read, StructType([*files.schema, *StructType.fromDDL("size_bytes long, opening binary")]))
 
-
-def take_in_files(files: DataFrame, vault: str | None = None) -> DataFrame:
-    """Stream the file at each `path` once, and add its `size_bytes`, its `sha256` and, if it is small, its `body`.
+def take_in_files(
+    files: DataFrame, vault: str | None = None, progress: ProgressLog | None = None, inline_bytes: int | None = None
+) -> DataFrame:
+    """Stream the file at each `path` once, and add its `size_bytes`, `sha256`, `fault` and, if it is small, its `body`.
 
     A larger file is copied to `<vault>/<sha256>`, if a vault is given. The copy gets that name only when it is
-    complete, and equal files share one. A file that has gone meanwhile gives no row.
+    complete, and equal files share one. Each file's `feed` reports to `progress` while its bytes pass.
     """
-    spark, inline_bytes = files.sparkSession, INLINE_BYTES
-    filesystem, folder = arrow_location(spark, vault) if vault else (None, None)
-
-    def measure(source: BinaryIO) -> tuple[int, str, bytes | None]:
-        head = source.read(inline_bytes + 1)
-        digest = hashlib.sha256(head)
-        if len(head) <= inline_bytes:
-            return len(head), digest.hexdigest(), head
-        if vault is None:
-            sha256 = hashlib.file_digest(source, lambda: digest).hexdigest()
-            return source.tell(), sha256, None
-        unfinished = f"{folder}/{_UNFINISHED}{uuid.uuid4().hex}"
-        filesystem.create_dir(folder)
-        with filesystem.open_output_stream(unfinished, compression=None) as copy:
-            copy.write(head)
-            while chunk := source.read(_READ_BYTES):
-                digest.update(chunk)
-                copy.write(chunk)
-        if filesystem.get_file_info(f"{folder}/{digest.hexdigest()}").is_file:
-            filesystem.delete_file(unfinished)
-        else:
-            filesystem.move(unfinished, f"{folder}/{digest.hexdigest()}")
-        return source.tell(), digest.hexdigest(), None
+    inline_bytes = INLINE_BYTES if inline_bytes is None else inline_bytes
+    return _take_in(deal_by_size(with_sizes(files)), inline_bytes, vault, progress, "files")
 
-    def take_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for place, path in enumerate(batch["path"].to_pylist()):
-                try:
-                    source = open_payload(None, path)
-                except FileNotFoundError:
-                    continue
-                with source:
-                    measures = [pa.array([value], field.type) for value, field in zip(measure(source), _MEASURES)]
-                yield pa.record_batch(batch.slice(place, 1).columns + measures, batch.schema.names + _MEASURES.names)
 
-    files = files.drop(*_MEASURES.names).repartition(spark.sparkContext.defaultParallelism, "path")
-    return files.mapInArrow(take_in, StructType([*files.schema, *from_arrow_schema(_MEASURES)]))
+def take_in_bodies(payloads: DataFrame, progress: ProgressLog) -> DataFrame:
+    """The same for payloads that are the `body` of their row, and stay that."""
+    return _take_in(payloads, 1 << 31, None, progress, "rows")
 
 
-def list_archives(spark: SparkSession, root: str) -> DataFrame:
-    """Feed, name, size and modification time of every `<root>/<feed>/*.zip`, empty ones too, without reading any."""
-    return list_files(spark, root).where(F.col("file_name").endswith(".zip")).drop("path")
-
+def _take_in(
+    payloads: DataFrame, inline_bytes: int, vault: str | None, progress: ProgressLog | None, step: str
+) -> DataFrame:
+    vault = vault and qualified(payloads.sparkSession, vault)
 
-def ingest_landing(spark: SparkSession, root: str, tables_dir: str, max_body_bytes: int = 1 << 30) -> DataFrame:
-    """Write all input tables to the new folder `tables_dir`, and account for every landed file.
+    def copy(reports: DownloadReports | None, payload: dict) -> tuple:
+        seqs = count()
 
-    Payloads are kept byte for byte. One above `max_body_bytes` is 'linked': its row has no body and points to
-    the file, from where the jobs stream it. Other files are 'ingested', or rejected as 'misplaced',
-    'unknown_name', 'no_version' or 'repeated_version'. The account is also written, as `landed_files.parquet`.
-    Tables that a landing folder does not hold are empty.
-    """
-    name, modified_at, status = F.col("file_name"), F.col("modified_at"), F.col("status")
-    misplaced = F.when(F.col("feed").isNull() | name.contains("/"), "misplaced")
-    taken = F.when(F.col("size_bytes") > max_body_bytes, "linked").otherwise("ingested")
-    listed = {}
-
-    def texts(section: str) -> DataFrame:
-        judged = misplaced.when(~name.endswith(".json"), "unknown_name").otherwise("ingested")
-        listed[section] = list_files(spark, f"{root}/{section}").withColumn("status", judged)
-        # Ids ascend with the names, so files with the same time have the same winner at every ingest.
-        in_order = listed[section].where(status == "ingested").orderBy("feed", "file_name")
-        files = read_files(in_order.withColumn("id", F.monotonically_increasing_id()))
-        return files.withColumn("body", F.make_valid_utf8(F.col("body").cast("string")))
-
-    def payloads(files: DataFrame) -> DataFrame:
-        whole = read_files(files.where(status == "ingested")).withColumn("signature", F.substring("body", 1, 2))
-        linked = read_files(files.where(status == "linked"), max_bytes=2).withColumnRenamed("body", "signature")
-        return linked.unionByName(whole.drop("path"), allowMissingColumns=True).withColumn("fetched_at", modified_at)
-
-    feeds = spark.read.csv(f"{root}/feeds.csv", schemas.FEEDS, header=True, escape='"', mode="FAILFAST")
-    polls = texts("metadata").withColumns({"poll_id": F.col("id"), "polled_at": modified_at, "http_status": F.lit(200)})
-    commits = texts("versions").withColumns({"commit_id": F.col("id"), "committed_at": modified_at})
-    commits = commits.withColumnRenamed("body", "sidecar")
-    history_files = texts("history").withColumns({"file_path": F.concat_ws("/", "feed", name), "worker": F.col("feed")})
-
-    held_versions = (
-        commits.groupBy("feed")
-        .agg(F.max_by("sidecar", F.struct("committed_at", "commit_id")).alias("sidecar"))
-        .withColumn("document", parse_whole_json(F.col("sidecar"), f"struct<{schemas.VERSION_FIELD} variant>"))
-        .select("feed", parse_iso(typed_value(F.col("document")[schemas.VERSION_FIELD], "string")).alias("held"))
-    )
-    seconds = F.regexp_extract(name, r"\A(-?[0-9]{1,12}(\.[0-9]{1,6})?)\.csv\z", 1).try_cast("decimal(18,6)")
-    named_version = from_epoch_micros((seconds * 1_000_000).cast("bigint"))
-    has_feeds_name = name == F.concat("feed", F.lit(".csv"))
-    place = F.row_number().over(Window.partitionBy("feed", "version_ts").orderBy(has_feeds_name, name))
-    faults = misplaced.when(~name.endswith(".csv"), "unknown_name").when(F.col("version_ts").isNull(), "no_version")
-    listed["snapshots"] = (
-        list_files(spark, f"{root}/snapshots")
-        .join(held_versions, "feed", "left")
-        .withColumn("version_ts", F.when(has_feeds_name, F.col("held")).otherwise(named_version))
-        .withColumn("status", faults.when(place > 1, "repeated_version").otherwise(taken))
-    )
+        def report(kind: str, chunk_bytes: int | None = None) -> None:
+            if reports:
+                reports.report(payload["feed"], next(seqs), kind, chunk_bytes)
 
-    for side in ("remote", "local"):
-        judged = {"side": F.lit(side), "status": misplaced.otherwise(taken)}
-        listed[side] = list_files(spark, f"{root}/{side}").withColumns(judged)
-    withdrawn = listed["local"].join(listed["remote"], ["feed", "file_name"], "left_anti")
-    archives = listed["remote"].withColumn("http_status", F.lit(200)).unionByName(withdrawn, allowMissingColumns=True)
-
-    landed = {
-        "feeds": feeds,
-        "feed_metadata": polls,
-        "feed_state": commits,
-        "csv_snapshots": payloads(listed["snapshots"]),
-        "file_manifest": listed["remote"].unionByName(listed["local"]).where(status != "misplaced"),
-        "archives": payloads(archives),
-        "history_files": history_files,
-    }
-    layouts = schemas.BY_TABLE | {"csv_snapshots": schemas.LINKED_SNAPSHOTS, "archives": schemas.LINKED_ARCHIVES}
-    for table, schema in layouts.items():
-        rows = landed.get(table, spark.range(0))
-        rows.to(StructType.fromDDL(schema)).write.parquet(f"{tables_dir}/{table}.parquet")
-
-    columns = ["feed", "file_name", "size_bytes", "status"]
-    sections = [files.select(F.lit(section).alias("section"), *columns) for section, files in listed.items()]
-    reduce(DataFrame.unionByName, sections).write.parquet(f"{tables_dir}/landed_files.parquet")
-    return spark.read.schema(sections[0].schema).parquet(f"{tables_dir}/landed_files.parquet")
+        report("start")
+        try:
+            with open_payload(payload.get("body"), payload.get("path")) as source:
+                measures = _copy(source, inline_bytes, vault, partial(report, "chunk"))
+        except (ReadFault, OSError):
+            report("finish")
+            raise
+        report("finish")
+        return measures
+
+    @contextmanager
+    def copier() -> Iterator[Callable[[dict], tuple]]:
+        with progress.open(step) if progress else nullcontext() as reports:
+            yield partial(copy, reports)
+
+    return _per_file(payloads, {"size_bytes": pa.int64(), "sha256": pa.string(), "body": pa.binary()}, copier)
+
+
+def _copy(source: BinaryIO, inline_bytes: int, vault: str | None, passed: Callable[[int], None]) -> tuple:
+    """Size, digest and, if they are few, the bytes of a stream. Otherwise they go to the vault, whole or not at all."""
+    digest = hashlib.sha256()
+
+    def read_chunks() -> Iterator[bytes]:
+        while chunk := source.read(CHUNK_BYTES):
+            digest.update(chunk)
+            passed(len(chunk))
+            yield chunk
+
+    chunks, head = read_chunks(), []
+    for chunk in chunks:
+        head.append(chunk)
+        if source.tell() > inline_bytes:
+            break
+    else:
+        return source.tell(), digest.hexdigest(), b"".join(head)
+
+    if vault is None:
+        for _ in chunks:
+            pass
+        return source.tell(), digest.hexdigest(), None
+    filesystem, folder = arrow_path(vault)
+    unfinished = f"{folder}/{_UNFINISHED}{uuid.uuid4().hex}"
+    filesystem.create_dir(folder)
+    try:
+        with filesystem.open_output_stream(unfinished, compression=None) as copy:
+            for chunk in chain(head, chunks):
+                copy.write(chunk)
+        if not filesystem.get_file_info(f"{folder}/{digest.hexdigest()}").is_file:
+            filesystem.move(unfinished, f"{folder}/{digest.hexdigest()}")
+    finally:
+        with suppress(FileNotFoundError):
+            filesystem.delete_file(unfinished)
+    return source.tell(), digest.hexdigest(), None
+
+
+def _by_path(files: DataFrame) -> DataFrame:
+    """Spread work whose cost is per file over all cores. The number of tasks is stated, so Spark merges none."""
+    return files.repartition(files.sparkSession.sparkContext.defaultParallelism, "path")
+
+
+def _per_file(
+    files: DataFrame,
+    added: dict[str, pa.DataType],
+    reader: Callable[[], AbstractContextManager[Callable[[dict], tuple]]],
+) -> DataFrame:
+    """Add or replace the columns that a task's `reader` finds for each row, and `fault`."""
+    columns = pa.schema(added | {"fault": pa.string()})
+    carried = [field for field in files.schema if field.name not in columns.names]
+    names = [*(field.name for field in carried), *columns.names]
+
+    def read_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with reader() as read:
+            for batch in batches:
+                results, size = [], 0
+                for done, file in enumerate(batch.to_pylist(), start=1):
+                    try:
+                        results.append((*read(file), None))
+                    except (ReadFault, OSError) as error:
+                        results.append((*[None] * len(added), describe(error)))
+                    size += sum(len(value) for value in results[-1] if isinstance(value, bytes))
+                    if size > _BATCH_BYTES or done == len(batch):
+                        rows = batch[done - len(results) : done].select(names[: len(carried)])
+                        found = pa.record_batch(list(zip(*results, strict=True)), schema=columns)
+                        yield pa.record_batch(rows.columns + found.columns, names)
+                        results, size = [], 0
+
+    return files.mapInArrow(read_each, StructType([*carried, *from_arrow_schema(columns)]))

@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from feedops.defaults import BATCH_BYTES, EVERY_SECOND
 from feedops.functions.file_names import newest_first
@@ -14,10 +15,15 @@ from feedops.plans.freshness import local_versions, parse_polls
 from feedops.plans.refresh import SNAPSHOTS, adopt_versions, record_versions, store_snapshots
 from feedops.plans.snapshots import SNAPSHOT, open_snapshots
 from feedops.sources import schemas
-from feedops.sources.folders import compact_loads, ensure_checkpoint_dir, if_present, live_loads, new_load
+from feedops.sources.folders import compact_loads, current_rows, ensure_checkpoint_dir, live_loads, new_load
+from feedops.sources.inputs import read_input
+from feedops.sources.leases import lease
 
 ANNOUNCEMENTS = "feed string, version_ts timestamp_ntz, poll_id bigint"
-STREAMED_LINES = "feed string, file_name string, period date, line_no bigint, line string, outcome string"
+STREAMED_LINES = (
+    "feed string, file_name string, period date, line_no bigint, line string, long_line_bytes bigint, fault string,"
+    " outcome string"
+)
 
 
 def follow_new_versions(spark: SparkSession, inbox: str, store: str, trigger: dict = EVERY_SECOND) -> StreamingQuery:
@@ -60,10 +66,12 @@ def follow_snapshots(
 
     Feeds outside the catalogue in `tables_dir`, and those whose version file is unreadable, are left
     alone. Only versions decide, so the order of arrival does not matter and a replayed batch changes nothing.
+    Each batch takes the mirror's lease, so refreshes may run in between.
     """
     ensure_checkpoint_dir(spark)
-    adopt_versions(spark, tables_dir, store)
-    feeds = spark.read.schema(schemas.FEEDS).parquet(f"{tables_dir}/feeds.parquet")
+    with lease(spark, store):
+        adopt_versions(spark, tables_dir, store)
+    feeds = read_input(spark, tables_dir, "feeds")
     snapshots = (
         spark.readStream.schema(schemas.LINKED_SNAPSHOTS)
         .option("maxBytesPerTrigger", BATCH_BYTES)
@@ -71,6 +79,7 @@ def follow_snapshots(
         .where(F.col("body").isNotNull() | F.col("path").isNotNull())
     )
 
+    @lease(spark, store)
     def store_newer(batch: DataFrame, batch_id: int) -> None:
         commits = spark.read.schema(schemas.FEED_STATE).parquet(*live_loads(spark, f"{store}/socrata/commits"))
         fetchable = open_snapshots(batch).where(F.col("opening").isNotNull())
@@ -84,8 +93,7 @@ def follow_snapshots(
             .checkpoint()
         )
         if not due.isEmpty():
-            store_snapshots(batch, due, store)
-            record_versions(due, store)
+            record_versions(due.join(store_snapshots(batch, due, store), SNAPSHOT, "left_anti"), store)
 
     writer = snapshots.writeStream.foreachBatch(store_newer)
     return writer.trigger(**trigger).start(checkpointLocation=f"{store}/checkpoint")
@@ -93,8 +101,8 @@ def follow_snapshots(
 
 def snapshot_summary(spark: SparkSession, store: str, tables_dir: str) -> DataFrame:
     """For each socrata feed: the version that the mirror started from, its version now, and what is stored."""
-    feeds = spark.read.schema(schemas.FEEDS).parquet(f"{tables_dir}/feeds.parquet")
-    recorded = spark.read.schema(schemas.FEED_STATE).parquet(*if_present(spark, f"{tables_dir}/feed_state.parquet"))
+    feeds = read_input(spark, tables_dir, "feeds")
+    recorded = read_input(spark, tables_dir, "feed_state", optional=True)
     commits = spark.read.schema(schemas.FEED_STATE).parquet(*live_loads(spark, f"{store}/socrata/commits"))
     stored = spark.read.schema(SNAPSHOTS).parquet(*live_loads(spark, f"{store}/socrata/snapshots"))
 
@@ -111,26 +119,30 @@ def snapshot_summary(spark: SparkSession, store: str, tables_dir: str) -> DataFr
 def follow_archives(
     spark: SparkSession, inbox: str, store: str, tables_dir: str, trigger: dict = EVERY_SECOND
 ) -> StreamingQuery:
-    """Extract archives as they land, appending the lines of each target member to the Parquet folder `<store>/lines`.
+    """Extract archives as they land, appending the lines of each target member to the table `<store>/lines`.
 
-    The folder is partitioned by outcome. A rejected archive has one row under its reason, and an
-    empty member one under 'extracted'; both have a null line. Spark's file sink writes each row once.
+    The table is partitioned by outcome. A rejected archive has one row under its reason, and an
+    empty member one under 'extracted'; both have a null line. A replayed batch replaces its own load.
     """
-    feeds = spark.read.schema(schemas.FEEDS).parquet(f"{tables_dir}/feeds.parquet")
+    feeds = read_input(spark, tables_dir, "feeds")
     archives = (
         spark.readStream.schema(schemas.LINKED_ARCHIVES)
         .option("maxBytesPerTrigger", BATCH_BYTES)
         .parquet(f"{inbox}/archives.parquet")
     )
-    lines = split_lines(extract_blocks(archives, feeds)).select(*ARCHIVE, "period", "line_no", "line", "outcome")
 
-    writer = lines.writeStream.format("parquet").partitionBy("outcome")
-    return writer.trigger(**trigger).start(f"{store}/lines", checkpointLocation=f"{store}/checkpoint")
+    def extract(batch: DataFrame, batch_id: int) -> None:
+        lines = split_lines(extract_blocks(batch, feeds)).to(StructType.fromDDL(STREAMED_LINES))
+        lines.write.partitionBy("outcome").parquet(new_load(spark, f"{store}/lines", batch_id))
+        compact_loads(spark, f"{store}/lines", STREAMED_LINES, partition_by=["outcome"])
+
+    writer = archives.writeStream.foreachBatch(extract)
+    return writer.trigger(**trigger).start(checkpointLocation=f"{store}/checkpoint")
 
 
 def extraction_summary(spark: SparkSession, store: str) -> DataFrame:
     """Per feed: archives extracted and rejected so far, lines written, and the newest archive extracted."""
-    lines = spark.read.schema(STREAMED_LINES).parquet(f"{store}/lines")
+    lines = current_rows(spark, f"{store}/lines", STREAMED_LINES, [])
 
     is_extracted = F.col("outcome") == "extracted"
     return (

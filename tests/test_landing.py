@@ -9,12 +9,14 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from feedops.plans.freshness import local_versions, refresh_plan
+from feedops.plans.ingest import ingest_landing
 from feedops.plans.plain_files import LOADED_CARRIERS, adopt_mirror, mirror_export, refresh_and_load
 from feedops.plans.refresh import held_files, held_snapshots
 from feedops.plans.saved_logs import history_export, history_import
 from feedops.plans.snapshots import read_csv_files, snapshot_quarantine
 from feedops.sources.folders import current_rows
-from feedops.sources.landing import ingest_landing, list_archives, list_files, open_payload, read_files, write_files
+from feedops.sources.landing import list_archives, list_files, read_files, write_files
+from feedops.sources.payloads import open_payload
 from tests import brute_force
 from tests.awkward import answer, at, sidecar, zipped
 from tests.brute_force import CARRIER_HEADER, REPORT_HEADER

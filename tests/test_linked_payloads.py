@@ -20,6 +20,7 @@ from tests.comparison import assert_rows
 PAYLOAD_JOBS = [
     archives.payload_screening,
     archives.archive_members,
+    archives.archive_extraction,
     snapshots.snapshot_load,
     snapshots.snapshot_quarantine,
     snapshots.snapshot_header_drift,
@@ -44,8 +45,9 @@ def link_payloads(tables_dir: str, files: Path, every: int = 1) -> str:
             content = row["body"].encode() if isinstance(row["body"], str) else row["body"]
             if content is not None and int(digest(content), 16) % every == 0:
                 (files / digest(content)).write_bytes(content)
-                row.update(body=None, path=f"file:{files / digest(content)}")
-        pq.write_table(pa.Table.from_pylist(rows, table.schema.append(pa.field("path", pa.string()))), table_file)
+                row.update(body=None, path=f"file:{files / digest(content)}", signature=content[:2])
+        schema = pa.schema([*table.schema, ("path", pa.string()), ("signature", pa.binary())])
+        pq.write_table(pa.Table.from_pylist(rows, schema), table_file)
     return tables_dir
 
 
@@ -87,6 +89,23 @@ def test_a_file_is_read_as_far_as_its_header_or_first_tag_reaches(spark, tables,
     assert_rows(archives.payload_screening(spark, tables_dir).select("body_bytes", "verdict"), [(55_015, "web_page")])
 
 
+def test_blanks_of_any_length_change_no_verdict_and_an_endless_header_is_flagged(spark, tables, tmp_path, monkeypatch):
+    monkeypatch.setattr("feedops.sources.landing._MAX_OPENING_BYTES", 300)
+    # These payloads are made up for this test.
+    blank_lines = "\n" + "\r\n" * 3000
+    bodies = [f"{blank_lines}{CARRIER_HEADER}{blank_lines}1,,,,,,", "x" * 5000, f"\n\ufeff{CARRIER_HEADER}"]
+    pages = [b" \n" * 5000 + b"<HTML>", b" " * 5000 + zipped()]
+    tables_dir = tables(
+        csv_snapshots=[(feed, at(number), at(9), bodies[number]) for number, feed in enumerate(["Roll", "Roll", "B"])],
+        archives=[("Crash", f"{number}.zip", at(0), 200, None, page) for number, page in enumerate(pages)],
+    )
+    link_payloads(tables_dir, tmp_path / "files")
+    assert_rows(archives.payload_screening(spark, tables_dir).select("verdict"), [("web_page",), ("not_zip",)])
+    rejects = snapshots.snapshot_quarantine(spark, tables_dir).select("version_ts", "reason")
+    assert_rows(rejects, [(at(1), "bad_header"), (at(2), "bad_header")])
+    assert_rows(snapshots.snapshot_header_drift(spark, tables_dir), [("Roll", at(1), at(0), None, None, None)])
+
+
 def test_a_file_that_has_gone_counts_as_a_failed_transfer(spark, tables, tmp_path, store):
     kept, gone = f"{CARRIER_HEADER}\n1,,,,,,", f"{CARRIER_HEADER}\n2,,,,,,"
     files = {month: zipped((f"{month}_Crash.txt", "a\nb")) for month in ("2025Jan", "2025Feb")}
