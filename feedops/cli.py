@@ -9,21 +9,26 @@ from pyspark.sql import SparkSession
 
 from feedops.defaults import CATCH_UP, EVERY_SECOND, SETTINGS
 from feedops.plans import (
+    accounts,
     archives,
     carriers,
     downloads,
+    faults,
     forecasts,
     freshness,
     history,
+    layouts,
     listings,
     liveness,
+    monitor,
     plain_files,
     refresh,
     saved_logs,
     snapshots,
 )
+from feedops.plans.ingest import ingest_landing, landed_files
 from feedops.sources.folders import obsolete_loads
-from feedops.sources.landing import ingest_landing
+from feedops.streaming.deaths import confirmed_deaths, follow_confirmed_deaths
 from feedops.streaming.downloads import (
     follow_active_downloads,
     follow_progress_samples,
@@ -31,7 +36,7 @@ from feedops.streaming.downloads import (
     follow_throughput,
 )
 from feedops.streaming.mirror import follow_archives, follow_new_versions, follow_snapshots
-from feedops.streaming.workers import follow_liveness, follow_open_steps, follow_silence
+from feedops.streaming.workers import follow_liveness, follow_open_steps, follow_silence, standing_deaths
 
 JOBS = [
     refresh.nightly_refresh,
@@ -42,6 +47,7 @@ JOBS = [
     refresh.refresh_backfill,
     refresh.refresh_restart,
     refresh.refresh_and_recheck,
+    accounts.monitored_refresh,
     plain_files.adopt_mirror,
     plain_files.refresh_and_load,
     plain_files.mirror_export,
@@ -66,6 +72,7 @@ JOBS = [
     archives.extracted_lines,
     archives.monthly_reports_load,
     archives.monthly_reports_upsert,
+    layouts.layout_load,
     snapshots.snapshot_load,
     snapshots.snapshot_quarantine,
     snapshots.snapshot_header_drift,
@@ -113,6 +120,21 @@ JOBS = [
     forecasts.download_time_model,
 ]
 
+# Reports that need nothing but the store of another job.
+VIEWS = [
+    monitor.run_pulse,
+    faults.open_faults,
+    accounts.run_outcomes,
+    accounts.feed_accounts,
+    accounts.retry_report,
+    layouts.feed_table,
+    layouts.loaded_cells,
+    archives.rejected_lines,
+    landed_files,
+    standing_deaths,
+    confirmed_deaths,
+]
+
 STREAMS = [
     follow_new_versions,
     follow_snapshots,
@@ -123,6 +145,7 @@ STREAMS = [
     follow_status,
     follow_open_steps,
     follow_liveness,
+    follow_confirmed_deaths,
     follow_silence,
 ]
 
@@ -141,7 +164,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     commands = parser.add_subparsers(dest="command", required=True)
 
     jobs = commands.add_parser("run", help="Run a batch job or report.").add_subparsers(required=True, metavar="JOB")
-    for job in JOBS:
+    for job in JOBS + VIEWS:
         run = _add_command(jobs.add_parser, job.__name__, job)
         run.add_argument("--output", help="new folder for the result as Parquet; without it the first rows are shown")
     streams = commands.add_parser("follow", help="Follow a stream.").add_subparsers(required=True, metavar="JOB")
@@ -167,7 +190,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         trigger = CATCH_UP if options.pop("catch_up") else EVERY_SECOND
         function(spark, trigger=trigger, **options).awaitTermination()
     elif command == "ingest":
-        function(spark, **options).groupBy("section", "status").count().orderBy("section", "status").show(50)
+        kinds = ["section", "change", "status"]
+        function(spark, **options).groupBy(*kinds).count().orderBy(*kinds).show(200)
     elif command == "obsolete":
         for folder in function(spark, **options):
             print(folder)
@@ -187,6 +211,8 @@ def _add_command(add_parser: Callable, name: str, function: Callable) -> argpars
             continue
         if parameter.default is parameter.empty:
             command.add_argument(parameter.name)
+        elif parameter.annotation is bool:
+            command.add_argument("--" + parameter.name.replace("_", "-"), action="store_true")
         else:
             command.add_argument(
                 "--" + parameter.name.replace("_", "-"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedops.defaults import BATCH_BYTES, EVERY_SECOND, SAMPLE_INTERVAL_S
+from feedops.defaults import BATCH_BYTES, EVERY_SECOND, SAMPLE_INTERVAL_S, SETTINGS
 from feedops.functions.times import epoch_micros, floor_time, from_epoch_micros, utc_now
 from feedops.operators.hot_keys import find_hot_keys
 from feedops.operators.throttle import throttle
@@ -23,7 +23,9 @@ from feedops.plans.downloads import (
     with_slots,
 )
 from feedops.sources import schemas
-from feedops.sources.folders import compact_loads, current_rows, ensure_checkpoint_dir, live_loads, new_load
+from feedops.sources.folders import compact_loads, current_rows, live_loads, new_load
+from feedops.sources.inputs import read_input
+from feedops.streaming.live_progress import SLICE_S, live_changes
 
 LIVE = (
     "feed string, run_id string, worker string, ts timestamp_ntz, mb double, mb_per_s double,"
@@ -37,10 +39,9 @@ STATUS = (
     " seq bigint, update_type string, status string, ticked_at timestamp_ntz"
 )
 
-_SPANS = "feed string, run_id string, started_at timestamp_ntz, finished boolean"
 # What a download takes from one batch to the next.
 _CARRIED = (
-    "feed string, run_id string, first_worker string, first_at timestamp_ntz, finished boolean, bytes_before bigint,"
+    "feed string, run_id string, first_at timestamp_ntz, bytes_before bigint,"
     " last_event struct<ts timestamp_ntz, seq bigint>, last_sample struct<ts timestamp_ntz, mb double, mb_per_s double>"
 )
 _COUNTED = "feed string, run_id string, minute bigint, block bigint, slots int, chunks int, bytes bigint"
@@ -72,11 +73,10 @@ def _carry_on(events: DataFrame, carried: DataFrame, samples: DataFrame) -> Data
     sampled = samples.groupBy(*DOWNLOAD).agg(F.max(F.struct("ts", "mb", "mb_per_s")).alias("new_sample"))
     return (
         download_totals(events)
-        .join(carried.drop("finished"), DOWNLOAD, "left")
+        .join(carried, DOWNLOAD, "left")
         .join(sampled, DOWNLOAD, "left")
         .select(
             *DOWNLOAD,
-            F.coalesce("first_worker", "worker").alias("first_worker"),
             F.coalesce("first_at", "started_at").alias("first_at"),
             (F.zeroifnull("bytes_before") + F.col("total_bytes")).alias("bytes_before"),
             F.struct(F.col("last_event_at").alias("ts"), F.col("last_seq").alias("seq")).alias("last_event"),
@@ -85,88 +85,56 @@ def _carry_on(events: DataFrame, carried: DataFrame, samples: DataFrame) -> Data
     )
 
 
-def _update_live(spark: SparkSession, events: DataFrame, store: str, batch_id: int, interval_s: float) -> None:
-    """Bring `<store>/live` up to date with a batch of events.
+def _with_keyed_state(spark: SparkSession) -> SparkSession:
+    """The session itself if it keeps state in RocksDB, as keyed state requires, or else one like it that does."""
+    needed = {name: value for name, value in SETTINGS.items() if ".stateStore." in name}
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    if spark.conf.get(provider) == needed[provider]:
+        return spark
+    session = spark.newSession()
+    for name, value in (spark.conf.getAll | needed).items():
+        if session.conf.isModifiable(name):
+            session.conf.set(name, value)
+    return session
 
-    `downloads` carries each feed's latest download, and events that come in order just go on from there.
-    An event out of order can move that download's start, and with it all its samples and the question of which
-    download is the latest. Only then is its feed replayed, from `spans`, the start and finish of every
-    download, and `pending`, the events of unfinished ones.
-    """
-
-    def widest(spans: DataFrame) -> DataFrame:
-        return spans.groupBy(*DOWNLOAD).agg(F.min("started_at"), F.bool_or("finished")).toDF(*earlier_spans.columns)
-
-    def unfinished(pending: DataFrame) -> DataFrame:
-        return pending.join(earlier_spans.where(F.col("finished")), DOWNLOAD, "left_anti")
 
-    carried = current_rows(spark, f"{store}/downloads", _CARRIED, ["feed"], before=batch_id)
-    earlier_spans = spark.read.schema(_SPANS).parquet(*live_loads(spark, f"{store}/spans", before=batch_id))
-    is_late = F.coalesce(F.col("first") <= F.col("last_event"), F.col("first.ts") < F.col("first_at"))
-    folder = new_load(spark, f"{store}/spans", batch_id)
+def _update_live(spark: SparkSession, changes: DataFrame, store: str, batch_id: int) -> None:
+    """Write `<store>/live` anew, with the feeds of a batch's `live_changes` replaced or taken out."""
+    live = spark.read.schema(LIVE).parquet(*live_loads(spark, f"{store}/live", before=batch_id))
+    texts = {"progress_text": F.format_string("%.1fMB", "mb"), "speed_text": F.format_string("%.1fMB/s", "mb_per_s")}
+    # Each use of the changes would advance the state again, so one aggregate both removes and adds.
     (
-        events.groupBy(*DOWNLOAD)
-        .agg(F.min(F.struct(*EVENT_ORDER)).alias("first"), F.bool_or(F.col("kind") == "finish").alias("finished"))
-        .join(carried.drop("finished"), DOWNLOAD, "left")
-        .select(*DOWNLOAD, F.col("first.ts").alias("started_at"), "finished", is_late.alias("is_late"))
-        .write.parquet(folder)
-    )
-    arrived = spark.read.schema(f"{_SPANS}, is_late boolean").parquet(folder)
-    going_on = events.join(arrived.where(~F.col("finished")), DOWNLOAD, "left_semi")
-    folder = new_load(spark, f"{store}/pending", batch_id)
-    going_on.write.parquet(folder)
-    events = spark.read.schema(schemas.PROGRESS).parquet(folder)
-
-    # A download that is not its feed's latest may be new, or an old one of which an event came late.
-    other_run = F.when(F.col("is_late").isNull(), F.col("run_id"))
-    first_run, last_run, must_replay = arrived.agg(F.min(other_run), F.max(other_run), F.bool_or("is_late")).first()
-    known = earlier_spans.where(F.col("run_id").between(first_run, last_run)).join(arrived, DOWNLOAD, "left_semi")
-    carried = carried.join(arrived, "feed", "left_semi")
-    if must_replay:
-        replayed = arrived.where(F.col("is_late"))
-        pending = spark.read.schema(schemas.PROGRESS).parquet(*live_loads(spark, f"{store}/pending", before=batch_id))
-        events = events.unionByName(pending.join(replayed, "feed", "left_semi"))
-        known = known.unionByName(earlier_spans.join(replayed, "feed", "left_semi"))
-        carried = carried.join(replayed, "feed", "left_anti")
-
-    spans = known.union(arrived.drop("is_late")).union(carried.select(*DOWNLOAD, "first_at", "finished"))
-    newest = widest(spans).groupBy("feed").agg(F.max(F.struct("started_at", "run_id", "finished")).alias("newest"))
-    newest = newest.select("feed", "newest.*").withColumnRenamed("started_at", "first_at").checkpoint()
-    running = events.join(newest.where(~F.col("finished")), DOWNLOAD, "left_semi")
-    samples = _next_samples(running.join(carried, DOWNLOAD, "left"), find_hot_keys(events, DOWNLOAD), interval_s)
-    folder, ended = new_load(spark, f"{store}/downloads", batch_id), newest.where(F.col("finished"))
-    _carry_on(running, carried, samples).unionByName(ended, allowMissingColumns=True).write.parquet(folder)
-
-    touched = spark.read.schema(_CARRIED).parquet(folder)
-    active = (
-        touched.where(F.col("last_sample").isNotNull())
-        .select(*DOWNLOAD, F.col("first_worker").alias("worker"), "last_sample.*")
-        .withColumn("progress_text", F.format_string("%.1fMB", "mb"))
-        .withColumn("speed_text", F.format_string("%.1fMB/s", "mb_per_s"))
+        live.select("feed", F.struct("*").alias("entry"), F.lit(False).alias("is_new"))
+        .union(changes.withColumns(texts).select("feed", F.struct("*"), F.lit(True)))
+        .groupBy("feed")
+        .agg(F.max_by("entry", "is_new").alias("entry"))
+        .select("entry.*")
+        .dropna(subset="ts")
+        .write.parquet(new_load(spark, f"{store}/live", batch_id, full=True))
     )
-    live = spark.read.schema(LIVE).parquet(*live_loads(spark, f"{store}/live", before=batch_id))
-    live = live.join(touched, "feed", "left_anti").unionByName(active)
-    live.write.parquet(new_load(spark, f"{store}/live", batch_id, full=True))
-    compact_loads(spark, f"{store}/spans", _SPANS, keep=widest)
-    compact_loads(spark, f"{store}/pending", schemas.PROGRESS, keep=unfinished)
-    compact_loads(spark, f"{store}/downloads", _CARRIED, ["feed"])
 
 
 def follow_active_downloads(
-    spark: SparkSession, inbox: str, store: str, trigger: dict = EVERY_SECOND, interval_s: float = SAMPLE_INTERVAL_S
+    spark: SparkSession,
+    inbox: str,
+    store: str,
+    trigger: dict = EVERY_SECOND,
+    interval_s: float = SAMPLE_INTERVAL_S,
+    slice_s: float = SLICE_S,
 ) -> StreamingQuery:
     """Keep in `<store>/live` the last sample of every active feed, until its download finishes.
 
-    Events may come in any order and any number of times.
+    Events may come in any order and any number of times. A task sees at most `slice_s` seconds of one download
+    at a time, which changes no result. Both durations must stay the same for a store.
     """
-    ensure_checkpoint_dir(spark)
     events = (
-        spark.readStream.schema(schemas.PROGRESS)
+        _with_keyed_state(spark)
+        .readStream.schema(schemas.PROGRESS)
         .option("maxBytesPerTrigger", BATCH_BYTES)
         .parquet(f"{inbox}/progress.parquet")
     )
-    writer = events.writeStream.foreachBatch(
-        lambda batch, batch_id: _update_live(spark, batch, store, batch_id, interval_s)
+    writer = live_changes(events, interval_s, slice_s).writeStream.foreachBatch(
+        lambda changes, batch_id: _update_live(spark, changes, store, batch_id)
     )
     return writer.trigger(**trigger).start(checkpointLocation=f"{store}/checkpoint")
 
@@ -209,7 +177,7 @@ def follow_throughput(
     `<store>/counted` notes which chunks have been counted, a block of chunks to a row. A batch reads these
     notes only for the minutes that it spans, and adds the chunks that are not among them.
     """
-    feeds = spark.read.schema(schemas.FEEDS).parquet(f"{tables_dir}/feeds.parquet")
+    feeds = read_input(spark, tables_dir, "feeds")
     progress = (
         spark.readStream.schema(schemas.PROGRESS)
         .option("maxBytesPerTrigger", BATCH_BYTES)
@@ -259,24 +227,23 @@ def follow_throughput(
 
 def follow_status(spark: SparkSession, inbox: str, store: str, trigger: dict = EVERY_SECOND) -> StreamingQuery:
     """Write to `<store>/status`, at every tick, each worker's active downloads or else its latest history entry."""
-    ensure_checkpoint_dir(spark)
-    reader = spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES)
+    reader = _with_keyed_state(spark).readStream.option("maxBytesPerTrigger", BATCH_BYTES)
     progress = reader.schema(schemas.PROGRESS).parquet(f"{inbox}/progress.parquet")
     history = reader.schema(schemas.UPDATE_HISTORY).parquet(f"{inbox}/update_history.parquet")
     # One empty row at every trigger makes the job tick while nothing arrives.
     clock = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load().select()
     entries = history.select(F.struct("worker", "seq", "update_type", "status", "ts").alias("entry"))
     arrivals = (
-        progress.select(F.struct("*").alias("event"))
+        live_changes(progress, SAMPLE_INTERVAL_S)
+        .select(F.struct("*").alias("change"))
         .unionByName(entries, allowMissingColumns=True)
         .unionByName(clock, allowMissingColumns=True)
     )
 
-    def tick(batch: DataFrame, batch_id: int) -> None:
-        event_count, entry_count = batch.agg(F.count("event"), F.count("entry")).first()
-        if event_count:
-            events = batch.where(F.col("event").isNotNull()).select("event.*")
-            _update_live(spark, events, store, batch_id, SAMPLE_INTERVAL_S)
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        change_count, entry_count = batch.agg(F.count("change"), F.count("entry")).first()
+        if change_count:
+            _update_live(spark, batch.where(F.col("change").isNotNull()).select("change.*"), store, batch_id)
         if entry_count:
             known = spark.read.schema(_LATEST_ENTRIES).parquet(*live_loads(spark, f"{store}/latest", before=batch_id))
             merged = (
@@ -286,6 +253,12 @@ def follow_status(spark: SparkSession, inbox: str, store: str, trigger: dict = E
             )
             merged.select("entry.*").write.parquet(new_load(spark, f"{store}/latest", batch_id, full=True))
 
+    def tick(batch: DataFrame, batch_id: int) -> None:
+        try:
+            take_in(batch.persist(), batch_id)
+        finally:
+            batch.unpersist()
+
         live = spark.read.schema(LIVE).parquet(*live_loads(spark, f"{store}/live"))
         latest = spark.read.schema(_LATEST_ENTRIES).parquet(*live_loads(spark, f"{store}/latest"))
         is_idle = F.col("feeds").isNull()

@@ -63,3 +63,27 @@ SELECT coalesce(family, 'unknown') AS family, date_trunc('minute', ts) AS minute
     sum(bytes)::BIGINT AS total_bytes, sum(bytes) / 1048576 / 60 AS mb_per_s
 FROM chunks LEFT JOIN feeds USING (feed) GROUP BY ALL
 """
+
+CONFIRMED_DEATHS = """
+WITH beats AS (
+    SELECT worker, ts AS last_beat, ts + INTERVAL 20 SECOND AS dead_at, min(arrived_at) AS arrived_at
+    FROM heartbeat_arrivals WHERE ts IS NOT NULL GROUP BY worker, ts
+),
+rescued AS (
+    SELECT *, (
+        SELECT min(other.arrived_at) FROM beats other
+        WHERE other.worker = beat.worker AND other.last_beat > beat.last_beat AND other.last_beat <= beat.dead_at
+    ) AS revoked_at
+    FROM beats beat
+),
+suspected AS (
+    SELECT *, (
+        SELECT min(greatest(look.arrived_at, beat.arrived_at)) FROM heartbeat_arrivals look
+        WHERE look.worker = beat.worker AND look.checked_at > beat.dead_at
+    ) AS suspected_at
+    FROM rescued beat WHERE revoked_at IS NULL OR revoked_at > arrived_at + INTERVAL 10 SECOND
+)
+SELECT worker, last_beat, dead_at, suspected_at, suspected_at + INTERVAL 10 SECOND AS confirmed_at, revoked_at
+FROM suspected
+WHERE confirmed_at < (SELECT max(arrived_at) FROM heartbeat_arrivals) AND coalesce(revoked_at > confirmed_at, true)
+"""

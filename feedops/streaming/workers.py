@@ -29,10 +29,10 @@ _STEPS = f"{_STARTS}, ended boolean"
 OPEN_STEPS = f"{_STARTS}, superseded_at timestamp_ntz, state string"
 
 _CELLS = "worker string, cell bigint, new_beats array<timestamp_ntz>, checked_at timestamp_ntz"
-# `reported_at` is the moment up to which the worker was known to be silent when its death was written.
+# `declared` is the last beat once the death after it has been written.
 _SERIES = (
     "worker string, first_beat timestamp_ntz, last_beat timestamp_ntz, beats bigint, deadline timestamp_ntz,"
-    " next_beat timestamp_ntz, checked_at timestamp_ntz, reported_at timestamp_ntz"
+    " next_beat timestamp_ntz, checked_at timestamp_ntz, declared timestamp_ntz"
 )
 _SERIES_KEY = ["worker", "first_beat"]
 DEATHS = "worker string, last_beat timestamp_ntz, dead_at timestamp_ntz"
@@ -115,12 +115,13 @@ def follow_liveness(
     store: str,
     trigger: dict = EVERY_SECOND,
     limit_s: float = SILENCE_LIMIT_S,
-    grace_s: float = 600,
+    grace_s: float = 0,
 ) -> StreamingQuery:
     """Follow each worker's series of beats that lie at most `limit_s` apart, and append its deaths to `<store>/deaths`.
 
     A death is written once, when the worker's own checks show the silence. If they have stopped too, it is written
-    when the fleet's checks are `grace_s` past it. `worker_lives` reads the series themselves.
+    when the fleet's checks are more than `grace_s` past it. A death that a late beat disproves is appended to
+    `<store>/withdrawals`. `standing_deaths` reads those that remain, and `worker_lives` the series themselves.
 
     A batch merges its new beats with `latest`, the last series of each worker. Only a beat that comes out of order
     makes it look into `cells`, the beats so far by time cell, and into `closed`, the earlier series.
@@ -167,12 +168,12 @@ def follow_liveness(
         in_order, deadline = Window.partitionBy("worker").orderBy("first_beat"), F.col("deadline")
         reach = F.max("last_beat").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         pieces = latest.unionByName(reopened).unionByName(cells, allowMissingColumns=True)
-        confirmed_at = (
-            F.when(F.col("next_beat").isNotNull(), F.col("next_beat"))
-            .when(F.col("checked_at") > deadline, F.col("checked_at"))
-            .when(pieces.agg(F.max("checked_at")).scalar() > deadline + grace, deadline + grace)
+        is_dead = (
+            F.col("next_beat").isNotNull()
+            | (F.col("checked_at") > deadline)
+            | (pieces.agg(F.max("checked_at")).scalar() > deadline + grace)
         )
-        is_unreported = F.col("reported_at").isNull() | (F.col("reported_at") <= F.col("last_beat"))
+        is_written = F.array_contains("written", F.col("last_beat"))
         series = (
             pieces.withColumn("follows_gap", F.col("first_beat") - reach > limit)
             .withColumn("series", F.count_if("follows_gap").over(in_order))
@@ -180,30 +181,42 @@ def follow_liveness(
             .agg(
                 F.min("first_beat").alias("first_beat"),
                 F.sum("beats").alias("beats"),
-                *(F.max(name).alias(name) for name in ("last_beat", "checked_at", "reported_at")),
+                *(F.max(name).alias(name) for name in ("last_beat", "checked_at")),
+                F.collect_list("declared").alias("written"),
             )
             .withColumn("deadline", F.col("last_beat") + limit)
             .withColumn("next_beat", F.lead("first_beat").over(in_order))
             .withColumn("checked_at", F.max("checked_at").over(in_order))
-            .withColumn("reported_now", F.when(is_unreported, confirmed_at))
-            .withColumn("reported_at", F.coalesce("reported_now", "reported_at"))
+            .withColumn("declared", F.when(is_dead | is_written, F.col("last_beat")))
             .checkpoint()
         )
-        deaths = series.dropna(subset="reported_now").select("worker", "last_beat", deadline.alias("dead_at"))
-        deaths.write.parquet(new_load(spark, f"{store}/deaths", batch_id))
+        disproved = F.explode(F.array_except("written", F.array("last_beat")))
+        changes = {
+            "deaths": series.dropna(subset="declared").where(~is_written),
+            "withdrawals": series.select("worker", disproved.alias("last_beat")),
+        }
+        for table, beats in changes.items():
+            deaths = beats.select("worker", "last_beat", (F.col("last_beat") + limit).alias("dead_at"))
+            deaths.write.parquet(new_load(spark, f"{store}/{table}", batch_id))
+            compact_loads(spark, f"{store}/{table}", DEATHS)
         # A bare key takes out a closed series that a late beat has joined to another.
         series, is_closed = series.select(*latest.columns), F.col("next_beat").isNotNull()
         closed = series.where(is_closed).unionByName(reopened.select(*_SERIES_KEY), allowMissingColumns=True)
         closed.write.parquet(new_load(spark, f"{store}/closed", batch_id))
         series.where(~is_closed).write.parquet(new_load(spark, f"{store}/latest", batch_id, full=True))
         compact_loads(spark, f"{store}/cells", _CELLS)
-        compact_loads(spark, f"{store}/deaths", DEATHS)
         compact_loads(spark, f"{store}/closed", _SERIES, _SERIES_KEY)
 
     writer = heartbeats.writeStream.foreachBatch(merge)
     return writer.trigger(**trigger).start(checkpointLocation=f"{store}/checkpoint")
 
 
+def standing_deaths(spark: SparkSession, store: str) -> DataFrame:
+    """The deaths written so far that no late beat has disproved."""
+    deaths, withdrawals = (current_rows(spark, f"{store}/{table}", DEATHS, []) for table in ("deaths", "withdrawals"))
+    return deaths.join(withdrawals, ["worker", "last_beat"], "left_anti")
+
+
 def worker_lives(spark: SparkSession, store: str) -> DataFrame:
     """All series so far. One has a `dead_at` if a later one exists or the fleet's checks have passed that moment."""
     batches = next_load_no(spark, f"{store}/latest")

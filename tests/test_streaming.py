@@ -1,9 +1,11 @@
 """Streams end where the batch statements do, however their input is delivered and wherever they die."""
 
+import random
 import re
 import time
 from collections.abc import Callable
-from itertools import count
+from datetime import timedelta
+from itertools import batched, count
 from pathlib import Path
 
 import pyarrow as pa
@@ -16,7 +18,7 @@ from feedops.defaults import CATCH_UP
 from feedops.plans.downloads_sql import PROGRESS_SAMPLES
 from feedops.plans.freshness_sql import POLL_VERSIONS
 from feedops.sources import folders
-from feedops.streaming import downloads, mirror, workers
+from feedops.streaming import deaths, downloads, mirror, workers
 from feedops.streaming import results_sql as sql
 from tests import brute_force
 from tests.awkward import arrow_table, at
@@ -104,7 +106,8 @@ def test_archive_extraction(spark, awkward, store, deliver, catch_up, monkeypatc
     catch_up(mirror.follow_archives, tables_dir=awkward)
 
     assert_rows(mirror.extraction_summary(spark, store), brute_force.extraction_summary(awkward))
-    lines = spark.read.parquet(f"{store}/lines").select("feed", "file_name", "line_no", "line").dropna()
+    lines = folders.current_rows(spark, f"{store}/lines", mirror.STREAMED_LINES, [])
+    lines = lines.select("feed", "file_name", "line_no", "line").dropna()
     assert_rows(lines, [(*row[:3], row[-1]) for row in brute_force.extracted_lines(awkward)])
 
 
@@ -118,7 +121,7 @@ def test_new_versions(awkward, stored, rough_ride):
 
 
 def test_active_downloads(awkward, stored, rough_ride):
-    rough_ride(downloads.follow_active_downloads, "progress", fatal_write=2)
+    rough_ride(downloads.follow_active_downloads, "progress", slice_s=1.3)
     assert_matches_sql(stored("live"), awkward, sql.ACTIVE_DOWNLOADS)
 
 
@@ -141,16 +144,24 @@ def test_active_downloads_in_order(awkward, stored, rough_ride):
     assert_matches_sql(stored("live"), awkward, sql.ACTIVE_DOWNLOADS)
 
 
-def test_events_in_order_replay_no_earlier_ones(store, stored, deliver, catch_up):
+def test_events_in_order_go_on_from_the_state_of_their_feed(stored, deliver, catch_up):
     for seconds in ([0, 1], [1.2, 2]):
-        # Unreadable files show that the earlier events are not needed.
-        for file in Path(store, "pending").rglob("*.parquet"):
-            file.write_bytes(b"made unreadable for the test")
         deliver("progress", [("Roll", "r", int(second * 10), "ada", at(second), "chunk", 2**20) for second in seconds])
         catch_up(downloads.follow_active_downloads)
     assert_rows(stored("live").select("ts", "mb", "mb_per_s"), [(at(2), 4.0, 2.0)])
 
 
+def test_a_batch_touches_only_the_state_of_its_own_feeds(spark, inbox, store, stored, deliver, catch_up):
+    ended = [(f"F{number % 500}", f"r{number}", 0, "ada", at(number), "finish", None) for number in range(5000)]
+    deliver("progress", ended)
+    catch_up(downloads.follow_active_downloads)
+    deliver("progress", [("F7", "new", seq, "bo", at(9000 + seq), "chunk", 2**20) for seq in range(2)] + ended[7:8])
+    query = downloads.follow_active_downloads(spark, inbox, store, CATCH_UP)
+    query.awaitTermination()
+    assert_rows(stored("live").select("feed", "run_id", "worker", "mb"), [("F7", "new", "bo", 2.0)])
+    assert 0 < query.lastProgress.stateOperators[0].customMetrics["rocksdbGetCount"] < 30
+
+
 def test_progress_samples(awkward, stored, rough_ride):
     in_order = [("ts", "ascending"), ("seq", "ascending")]
     rough_ride(downloads.follow_progress_samples, "progress", order=in_order, fatal_write=3)
@@ -158,7 +169,7 @@ def test_progress_samples(awkward, stored, rough_ride):
 
 
 def test_status_ticks(spark, awkward, inbox, store, stored, rough_ride):
-    rough_ride(downloads.follow_status, "progress", "update_history", fatal_write=4)
+    rough_ride(downloads.follow_status, "progress", "update_history", fatal_write=2)
     ticks = folders.next_load_no(spark, f"{store}/status")
     query = downloads.follow_status(spark, inbox, store)
     try:
@@ -177,14 +188,19 @@ def test_open_steps(awkward, stored, rough_ride, order):
 
 def test_liveness(spark, awkward, store, rough_ride):
     rough_ride(workers.follow_liveness, "heartbeats", fatal_write=2)
-    assert_matches_sql(workers.worker_lives(spark, store), awkward, sql.LIVENESS)
+    lives = workers.worker_lives(spark, store)
+    assert_matches_sql(lives, awkward, sql.LIVENESS)
+    dead = lives.select("worker", "last_beat", "dead_at").dropna()
+    assert_rows(workers.standing_deaths(spark, store), dead.collect())
 
 
-def test_a_late_beat_joins_two_series(spark, store, deliver, catch_up):
+def test_a_late_beat_joins_two_series_and_withdraws_the_death_between_them(spark, store, stored, deliver, catch_up):
     for seconds, ends in [([0, 40], [("ada", at(0), at(20))]), ([20], [])]:
         deliver("heartbeats", [("ada", at(second), at(second)) for second in seconds])
         catch_up(workers.follow_liveness)
         assert_rows(workers.worker_lives(spark, store).select("worker", "last_beat", "dead_at").dropna(), ends)
+        assert_rows(workers.standing_deaths(spark, store), ends)
+    assert_rows(stored("withdrawals"), [("ada", at(0), at(20))])
 
 
 def test_a_death_is_written_once_and_only_when_it_is_confirmed(stored, deliver, catch_up):
@@ -201,6 +217,42 @@ def test_a_death_is_written_once_and_only_when_it_is_confirmed(stored, deliver,
         assert_rows(stored("deaths"), deaths)
 
 
+def test_a_death_waits_for_its_grace_period_and_a_later_rescuer_revokes_it(spark, store, deliver, catch_up):
+    death = ("ada", at(0), at(20), at(22), at(32))
+    deliveries = [
+        # Bo's check at exactly the limit shows no gap, and the clock has not passed Ada's grace period.
+        ([("ada", 0, 0, 1), ("bo", 0, 0, 1), ("bo", 20, 0, 21), ("ada", 21, None, 22), ("ada", 30, 30, 32)], []),
+        ([("bo", 21, 0, 32), ("bo", 19, 19, 42), ("cy", 43, None, 43)], [(*death, None)]),
+        ([("ada", 12, 12, 44), ("ada", 0, 0, 45)], [(*death, at(44))]),
+    ]
+    for arrivals, expected in deliveries:
+        times = [(worker, *(None if second is None else at(second) for second in rest)) for worker, *rest in arrivals]
+        deliver("heartbeat_arrivals", [(0, *row) for row in times])
+        catch_up(deaths.follow_confirmed_deaths)
+        assert_rows(deaths.confirmed_deaths(spark, store), expected)
+
+
+def test_confirmed_deaths_depend_neither_on_batches_nor_on_restarts(spark, tables, store, deliver, catch_up):
+    rng = random.Random(0)
+    checks = [
+        (worker, at(second), rng.choice([at(second), at(second // 40 * 40), None]))
+        for worker in ("ada", "bo", "cy", "di")
+        for second in range(0, 900, 5)
+        if rng.random() < 0.5
+    ]
+    delayed = [(*check, check[1] + timedelta(seconds=rng.choice([0, 0, 5, 10, 35, 300]))) for check in checks * 2]
+    arrivals = [(place, *row) for place, row in enumerate(sorted(delayed[100:-150], key=lambda row: row[-1]))]
+    for number, some in enumerate(batched(arrivals, len(arrivals) // 4 + 1)):
+        deliver("heartbeat_arrivals", list(some))
+        if number == 2:
+            with dying_after_writes(3):
+                catch_up(deaths.follow_confirmed_deaths)
+        catch_up(deaths.follow_confirmed_deaths)
+    written = deaths.confirmed_deaths(spark, store)
+    assert_matches_sql(written, tables(heartbeat_arrivals=arrivals), sql.CONFIRMED_DEATHS)
+    assert not written.dropna().isEmpty()
+
+
 def test_throughput(spark, awkward, store, rough_ride):
     rough_ride(downloads.follow_throughput, "progress", tables_dir=awkward)
     minutes = folders.current_rows(spark, f"{store}/minutes", downloads.MINUTES, downloads.MINUTE_KEY)
