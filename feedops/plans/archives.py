@@ -279,7 +279,7 @@ def extract_blocks(
     def blocks_of(body: bytes | None, path: str | None, target: str | None) -> Iterator[dict]:
         try:
             with open_payload(body, path) as payload:
-                yield from _unpack_target(payload, target, block_bytes, verbatim, provisional=body is None)
+                yield from _unpack_target(payload, target, block_bytes, verbatim, body is None)
         except ReadFault as fault:
             yield {"outcome": "unreadable", "fault": describe(fault)} if target else {"outcome": "bad_name"}
 
