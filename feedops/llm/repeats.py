@@ -371,7 +371,10 @@ def without_repeats(documents: DataFrame, min_bytes: int = 400) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str, min_bytes: int = 400) -> DataFrame:
-    """Per document, how many bytes in how many spans are repeats, and the digest of what is left."""
+    """Per document, how many bytes in how many spans are repeats, and what is left: its digest and its `text`.
+
+    The digest is that of the bytes. In the text, the remains of a character that a span cut through are U+FFFD.
+    """
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
     return remove_repeats(documents, min_bytes).select(
         "document.doc_id",
@@ -379,4 +382,5 @@ def repeated_passages(spark: SparkSession, tables_dir: str, min_bytes: int = 400
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
     )

@@ -87,7 +87,7 @@ def test_cut_texts_stay_valid_and_others_stay_as_they_are(spark):
 def test_recorded_documents_match_brute_force(spark, recorded):
     texts = recorded_texts(recorded)
     expected = [
-        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), kept.decode(errors="replace"))
         for doc_id, (size, spans, kept) in zip(texts, brute_force(list(texts.values()), 400))
     ]
     assert_rows(repeated_passages(spark, recorded), expected)
