@@ -4,11 +4,13 @@ Each stage takes `(spark, docs, sf_dir)` and works on all that the stage before
 return the columns that they were given, further ones included. No documents give no rows.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedops.llm.jaccard_join import similar_groups
-from feedops.llm.language_id import identify_language, train_language_model
+from feedops.llm.language_id import LanguageModel, identify_language, train_language_model
 from feedops.llm.packing import pack, tokenize_into_pieces
 from feedops.llm.repeats import without_repeats
 from feedops.sources.folders import shared_folder
@@ -19,13 +21,25 @@ MIN_LANGUAGE_SCORE = 0.65
 MIN_REPEAT_BYTES = 250
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are clearly in one of the languages that the corpus's own labels teach.
+def keep_known_languages(
+    spark: SparkSession,
+    docs: DataFrame,
+    sf_dir: str,
+    languages: Collection[str] | None = None,
+    model: LanguageModel | None = None,
+) -> DataFrame:
+    """Keep the documents that are clearly in one of the `languages`, by default in any that the model knows.
 
-    Null texts and those without a letter go. A document's own label, null or wrong, does not decide.
+    Without a `model`, the corpus's own labels teach one. A wanted language that the model lacks, or documents
+    without any label, raise an error, since everything would be dropped. Null texts and those without a letter go.
+    A document's own label, null or wrong, does not decide, and repeated rows stay.
     """
-    prediction = identify_language(F.col("text"), train_language_model(docs))
-    return docs.where(prediction["score"] >= MIN_LANGUAGE_SCORE)
+    model = model or train_language_model(docs)
+    wanted = sorted(model.languages if languages is None else languages)
+    if (not wanted or set(wanted) - set(model.languages)) and not docs.isEmpty():
+        raise ValueError(f"cannot keep the languages {wanted} with a model of {model.languages}; pass a trained model")
+    prediction = identify_language(F.col("text"), model)
+    return docs.where((prediction["score"] >= MIN_LANGUAGE_SCORE) & prediction["lang"].isin(wanted))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,12 +59,18 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every long passage that occurs twice. A document goes only if nothing else was in it."""
+    """Cut out every long passage that occurs twice. A document goes only if nothing else was in it.
+
+    Null and empty texts stay as they are, and a very long one is cut like any other. A repeated row is a repeat.
+    """
     return without_repeats(docs, MIN_REPEAT_BYTES)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a sequence of 4096."""
+    """One row per piece of a document, with its token ids and its place in a sequence of 4096.
+
+    A null or empty text is just its end id, a very long one has several pieces, and a repeated row is packed again.
+    """
     pieces = tokenize_into_pieces(docs)
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids"))).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"
@@ -65,11 +85,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, languages: Collection[str] | None = None, model: LanguageModel | None = None
+) -> DataFrame:
     """Apply the stages to `documents.parquet`. Each result is written to the shared folder and read from there."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    options = {"language_id": {"languages": languages, "model": model}}
     for name, stage in STAGES:
-        result, folder = stage(spark, docs, sf_dir), shared_folder(spark, name)
+        result, folder = stage(spark, docs, sf_dir, **options.get(name, {})), shared_folder(spark, name)
         result.write.parquet(folder)
         docs = spark.read.schema(result.schema).parquet(folder)
     return docs

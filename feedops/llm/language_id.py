@@ -22,10 +22,9 @@ from feedops.llm.token_ids import read_vocabulary, remembering
 
 UNDETERMINED = "und"
 
-_MAX_LANGUAGES = 500
 # The share of a language's probability that is spread evenly over all pieces, seen or not.
 _SMOOTHING = 0.001
-# A longer run of text without white space counts as several words of this many bytes.
+# A longer run of text without white space is cut wherever no piece reaches across, which changes no sum.
 _WORD_BYTES = 128
 _LATTICE_CELLS = 1 << 20
 
@@ -50,30 +49,41 @@ class Vocabulary:
         """All pieces in all words, each word in lower case and with a space before it."""
         spaced = [b" " + word for word in pc.utf8_lower(words).cast(pa.large_binary()).to_numpy(zero_copy_only=False)]
         lengths = np.fromiter(map(len, spaced), np.int64)
-        parts = -(-lengths // _WORD_BYTES)
-        word, sizes = np.repeat(np.arange(len(words)), parts), np.full(parts.sum(), _WORD_BYTES)
-        sizes[np.cumsum(parts) - 1] = (lengths - 1) % _WORD_BYTES + 1
-        # A word of n bytes has n + 1 states, so a filler follows each.
-        data = np.insert(np.frombuffer(b"".join(spaced), np.uint8), np.cumsum(sizes), 0)
-        last = np.cumsum(sizes + 1) - 1
-
-        edges, begins, limits = [], last - sizes, last
-        while len(begins):
-            begin, limit, node, length = begins, limits, np.zeros(len(begins), np.int64), 0
-            while len(begin):
-                node = self._children.get_indexer(node * 256 + data[begin + length])
-                length += 1
-                alive = np.flatnonzero((node >= 0) & (begin + length <= limit))
-                begin, limit, node = begin[alive], limit[alive], node[alive]
-                piece = self._piece_at[node]
-                edges.append((begin[piece >= 0], length, piece[piece >= 0]))
-            begins, limits = begins[begins + 1 < limits] + 1, limits[begins + 1 < limits]
-        return Lattice(word, last - sizes, last, edges)
+        data, ends = np.frombuffer(b"".join([*spaced, b" "]), np.uint8), np.cumsum(lengths)
+        matches = list(self._matches(data, np.repeat(ends, lengths)))
+
+        opens_part = np.repeat(lengths > _WORD_BYTES, lengths)
+        for begin, length, _ in matches if opens_part.any() else ():
+            opens_part[(begin[:, None] + np.arange(1, length)).ravel()] = False
+        opens_part[ends - lengths] = True
+        # A part of n bytes has n + 1 states.
+        firsts, part = np.flatnonzero(opens_part), np.cumsum(opens_part) - 1
+        edges = []
+        for begin, length, piece in matches:
+            depth = begin - firsts[part[begin]]
+            order = np.argsort(depth.astype(np.min_scalar_type(depth.max())), kind="stable")
+            for same in np.split(order, np.flatnonzero(np.diff(depth[order])) + 1):
+                edges.append((depth[same[0]], begin[same] + part[begin[same]], length, piece[same]))
+        edges.sort(key=lambda edge: edge[0])
+        first, last = (place + np.arange(len(firsts)) for place in (firsts, np.append(firsts[1:], ends[-1])))
+        return Lattice(np.searchsorted(ends, firsts, "right"), first, last, [edge[1:] for edge in edges])
+
+    def _matches(self, data: np.ndarray, limit: np.ndarray) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
+        """By length, the pieces that begin at any byte and end within its `limit`, and where they begin."""
+        begin, node, length = np.arange(len(limit)), np.zeros(len(limit), np.int64), 0
+        while len(begin):
+            node = self._children.get_indexer(node * 256 + data[begin + length])
+            length += 1
+            alive = np.flatnonzero((node >= 0) & (begin + length <= limit))
+            begin, limit, node = begin[alive], limit[alive], node[alive]
+            piece = self._piece_at[node]
+            if (piece >= 0).any():
+                yield begin[piece >= 0], length, piece[piece >= 0]
 
 
 @dataclass
 class Lattice:
-    """Each word's first and last state, and the edges as `(states, length, pieces)` in topological order."""
+    """Each part's word and first and last state, and the edges as `(states, length, pieces)` in topological order."""
 
     word: np.ndarray
     first: np.ndarray
@@ -134,18 +144,23 @@ class LanguageModel:
 
 
 def train_language_model(
-    labelled: DataFrame, model_file: str = "piece_bpe_32k.model", documents_per_language: int = 2000, passes: int = 3
+    labelled: DataFrame,
+    model_file: str = "piece_bpe_32k.model",
+    documents_per_language: int = 2000,
+    passes: int = 3,
+    max_languages: int = 500,
 ) -> LanguageModel:
     """Learn from `text` and `lang`. Unlabelled rows are passed over, and without any label no language is learnt.
 
     Of a language with more than `documents_per_language` rows, about that many are used, chosen by a hash of
-    `doc_id` and text. The model's size depends on the number of languages only.
+    `doc_id` and text. A repeated row counts each time, and other columns are ignored. The model's size depends
+    on the number of languages only; more than `max_languages` are taken for a wrong column and raise an error.
     """
     vocabulary = Vocabulary(model_file)
     labelled = labelled.select("doc_id", "text", "lang").where(F.col("lang").isNotNull())
-    sizes = dict(labelled.groupBy("lang").count().take(_MAX_LANGUAGES + 1))
-    if len(sizes) > _MAX_LANGUAGES:
-        raise ValueError(f"the labels name more than {_MAX_LANGUAGES} languages")
+    sizes = dict(labelled.groupBy("lang").count().take(max_languages + 1))
+    if len(sizes) > max_languages:
+        raise ValueError(f"the labels name more than {max_languages} languages")
     languages = sorted(sizes)
 
     language = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1
@@ -185,6 +200,7 @@ def identify_language(text: Column, model: LanguageModel) -> Column:
 
     The score is near 0 if random pieces explain the text better than any language. Ties go to the first language
     by name. A null text, one without a letter, and any text if no language was learnt, get 'und' and 0.
+    A very long text is read whole. Only the text decides, so repeated rows agree and other columns do not matter.
     """
 
     @F.arrow_udf("lang string, score double")

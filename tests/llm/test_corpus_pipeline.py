@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, cut_repeated_passages, keep_known_languages, pack_sequences, run
+from feedops.llm.language_id import train_language_model
 from tests.comparison import assert_rows
 from tests.llm.corpus import documents, prose
 from tests.llm.test_packing import library_ids
@@ -35,6 +36,27 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pat
     assert list(packed.values()) == [[*ids, 2] for ids in library_ids([text for _, text in left])]
 
 
+def test_an_unlabelled_corpus_needs_a_model_and_the_caller_may_name_the_languages(spark):
+    rng = random.Random(0)
+    texts = [prose(rng, 200, letters) for letters in ("aeiklmn", "aeouprst")]
+    unlabelled = documents(spark, texts, lang=[None, None])
+    with pytest.raises(ValueError, match="trained model"):
+        keep_known_languages(spark, unlabelled, "unused")
+    model = train_language_model(documents(spark, texts, lang=["aa", "bb"]))
+    assert_rows(keep_known_languages(spark, unlabelled, "unused", ["bb"], model).select("text"), [(texts[1],)])
+    with pytest.raises(ValueError, match="cc"):
+        keep_known_languages(spark, unlabelled, "unused", ["cc"], model)
+
+
+def test_the_later_stages_take_null_empty_and_repeated_rows_themselves(spark):
+    long = prose(random.Random(0), 80)
+    docs = documents(spark, [None, "", "short", "short", long, long], [0, None, 2, 2, 3, 3])
+    kept = cut_repeated_passages(spark, docs, "unused").select("doc_id", "text")
+    assert_rows(kept, [(0, None), (None, ""), (2, "short"), (2, "short")])
+    packed = pack_sequences(spark, docs.limit(4), "unused").select("doc_id", "length")
+    assert_rows(packed, [(0, 1), (None, 1), (2, 2), (2, 2)])
+
+
 @pytest.mark.parametrize(("texts", "pieces"), [([], 0), (["one small text"], 1)])
 def test_a_whole_run_on_next_to_nothing(spark, tmp_path, texts, pieces):
     documents(spark, texts, lang=["aa"] * len(texts)).write.parquet(str(tmp_path / "documents.parquet"))

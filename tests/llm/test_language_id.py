@@ -8,7 +8,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from feedops.llm.language_id import Vocabulary, identify_language, predicted_languages, train_language_model
+from feedops.llm.language_id import (
+    LanguageModel,
+    Vocabulary,
+    identify_language,
+    predicted_languages,
+    train_language_model,
+)
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
 # Two made-up languages.
@@ -35,6 +41,33 @@ def test_forward_and_backward_sum_over_all_segmentations():
     assert np.allclose(lattice.expected_counts(np.log(probs), np.arange(1, 5)), counts)
 
 
+def plain_forward(word: bytes, pieces: dict[bytes, int], log_probs: np.ndarray) -> np.ndarray:
+    reached = [np.zeros(log_probs.shape[1])]
+    for end in range(1, len(word) + 1):
+        begins = [begin for begin in range(max(end - 64, 0), end) if word[begin:end] in pieces]
+        reached.append(np.logaddexp.reduce([reached[begin] + log_probs[pieces[word[begin:end]]] for begin in begins]))
+    return reached[-1]
+
+
+def test_texts_with_long_runs_score_as_an_uncut_forward_pass_does():
+    vocabulary = Vocabulary("piece_bpe_32k.model")
+    pieces = {piece: number for number, piece in enumerate(vocabulary.pieces)}
+    log_probs, priors = -9 * np.random.default_rng(0).random((len(pieces), 3)), np.log([0.6, 0.3, 0.1])
+    model = LanguageModel(vocabulary, ["aa", "bb"], log_probs, priors)
+    texts = ["日本語の文章です" * 25, "The " + "internationalisation" * 30 + " ends", "a" * 700, "Two words", ""]
+    expected = [
+        sum((plain_forward(b" " + word.encode(), pieces, log_probs) for word in text.lower().split()), priors)
+        for text in texts
+    ]
+    assert model.score_texts(pa.array(texts), model.score_words) == pytest.approx(np.array(expected), rel=1e-12)
+
+
+def test_a_tie_goes_to_the_first_language_by_name(spark):
+    model = train_language_model(documents(spark, ["same text"] * 2, lang=["bb", "aa"]), passes=1)
+    found = documents(spark, ["same text"]).select(identify_language(F.col("text"), model)).first()[0]
+    assert found == ("aa", pytest.approx(0.5, abs=0.01))
+
+
 def test_whole_texts_decide_and_odd_ones_are_defined(spark):
     rng = random.Random(0)
     labels = ["aa", "bb"] * 20
