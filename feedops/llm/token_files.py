@@ -22,14 +22,30 @@ from feedops.sources.landing import list_files
 _BLOCKS_PER_TASK = 64
 
 
+def unscanned_bytes(spark: SparkSession, folder: str, id_type: str = "<u2", suffix: str = ".bin") -> DataFrame:
+    """What a scan leaves out: the `bytes` of each file with an 'other_suffix', and 'stray_bytes' that make no id."""
+    is_scanned, size = F.col("file_name").endswith(suffix), F.col("size_bytes")
+    left_out = list_files(spark, folder).select(
+        F.concat_ws("/", "feed", "file_name").alias("file_name"),
+        F.when(is_scanned, "stray_bytes").otherwise("other_suffix").alias("reason"),
+        F.when(is_scanned, size % np.dtype(id_type).itemsize).otherwise(size).alias("bytes"),
+    )
+    return left_out.where(F.col("bytes") > 0)
+
+
 def scan_documents(
-    spark: SparkSession, folder: str, end_id: int, id_type: str = "<u2", block_tokens: int = 1 << 22
+    spark: SparkSession,
+    folder: str,
+    end_id: int,
+    id_type: str = "<u2",
+    block_tokens: int = 1 << 22,
+    suffix: str = ".bin",
 ) -> DataFrame:
-    """One row for each document in a folder's `.bin` files: `file_name`, `document_no` from 0, `start`, `n_tokens`.
+    """One row for each document in the files with the `suffix`: `file_name`, `document_no` from 0, `start`, `n_tokens`.
 
     `id_type` is the NumPy type of an id. The count leaves out the separator `end_id`, so two in a row enclose
-    a document of 0 tokens. Ids after a file's last separator are a document with `is_complete` false. Stray bytes
-    that make no whole id are ignored. Empty files and an empty folder give no rows; a missing folder is an error.
+    a document of 0 tokens. Ids after a file's last separator are a document with `is_complete` false. Other files
+    and stray bytes are listed by `unscanned_bytes`. Empty files and folders give no rows; a missing one is an error.
     Files are read at any depth and however their names begin, and `file_name` is their path below the folder.
     """
     filesystem, path = arrow_location(spark, folder)
@@ -46,7 +62,7 @@ def scan_documents(
                 ends = np.flatnonzero(ids == end_id) + block["first"]
                 yield batch.slice(row, 1).append_column("ends", pa.array([ends], pa.list_(pa.int64())))
 
-    files = list_files(spark, folder).where(F.col("file_name").endswith(".bin") & (F.col("size_bytes") >= width))
+    files = list_files(spark, folder).where(F.col("file_name").endswith(suffix) & (F.col("size_bytes") >= width))
     files = files.select(
         F.concat_ws("/", "feed", "file_name").alias("file_name"),
         F.floor(F.col("size_bytes") / width).alias("file_tokens"),

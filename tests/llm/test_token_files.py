@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from feedops.llm.token_files import scan_documents
+from feedops.llm.token_files import scan_documents, unscanned_bytes
 from tests.comparison import assert_rows
 
 END = 258
@@ -40,6 +40,9 @@ def test_no_file_is_passed_over_for_its_depth_or_the_start_of_its_name(spark, tm
         (tmp_path / name).write_bytes(np.array([5] * tokens + [END], "<u2").tobytes())
     counted = scan_documents(spark, str(tmp_path), END)
     assert_rows(counted, [(name, 0, 0, tokens, True) for tokens, name in enumerate(names)])
+    (tmp_path / "odd.bin").write_bytes(b"abc")
+    assert_rows(unscanned_bytes(spark, str(tmp_path)), [("0.idx", "other_suffix", 12), ("odd.bin", "stray_bytes", 1)])
+    assert_rows(scan_documents(spark, str(tmp_path), END, suffix=".idx"), [("0.idx", 0, 0, 5, True)])
 
 
 def test_no_files(spark, tmp_path):
