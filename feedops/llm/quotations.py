@@ -2,9 +2,10 @@
 
 Each message is parsed into passages with their level of quotation, 0 for its own words. Each `>` before a line
 adds a level, and so does each "Original Message" rule above it. Passages are hashed sentence by sentence,
-ignoring case, punctuation and line breaks, so that a quote which was shortened or wrapped anew still matches.
-Each quoted sentence is joined to the latest earlier message that wrote it, and the sentences vote for the
-message's parent. Everything here is built-in DataFrame functions.
+ignoring case, punctuation and line breaks, so that a quote which was wrapped anew still matches. Each quoted
+sentence is joined to the latest earlier message that wrote it, and the sentences vote for the message's parent.
+Quotes that find no source that way, because they were cut within a sentence, vote again with every run of six
+words. Everything here is built-in DataFrame functions.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,8 @@ _QUOTED_LINE = r"(?md)^[ \t]*+>.*+\n?"
 _MARKS = r"^[ \t>]*+"
 # Consecutive lines that are not blank and have the same number of quote marks.
 _PASSAGE = r"(?md)^(>*+) .++(?:\n\1 .++)*+"
+_WORD = r"[\p{L}\p{N}]++"
+_WINDOW_WORDS = 6
 
 
 def build_conversations(messages: DataFrame, sure_letters: int = 40) -> DataFrame:
@@ -41,13 +44,13 @@ def build_conversations(messages: DataFrame, sure_letters: int = 40) -> DataFram
     bodies = F.when(text.contains("--"), F.split(text, _APPENDED)).otherwise(F.array(text))
     own_words = F.btrim(F.regexp_replace(F.col("bodies")[0], _QUOTED_LINE, ""), F.lit(" \t\n"))
     all_sentences = F.flatten(F.transform("bodies", _sentences))
-    parsed = (
+    prepared = (
         messages.where(F.col("message_id").isNotNull())
         .select("message_id", "sent", "author", F.coalesce(with_line_feeds, F.lit("")).alias("text"))
         .withColumn("text", F.regexp_replace(text, _ATTRIBUTION, ""))
         .withColumn("bodies", bodies)
-        .select("message_id", "sent", "author", own_words.alias("text"), all_sentences.alias("sentences"))
     )
+    parsed = prepared.select("message_id", "sent", "author", own_words.alias("text"), all_sentences.alias("sentences"))
     parsed = cut_lineage(parsed, "parsed-messages")
 
     # The ids alone tell whether the texts have to be shuffled to drop repeated rows.
@@ -55,22 +58,19 @@ def build_conversations(messages: DataFrame, sure_letters: int = 40) -> DataFram
         earliest = parsed.groupBy("message_id").agg(F.min(F.struct("sent", "author", "text", "sentences")).alias("row"))
         parsed = cut_lineage(earliest.select("message_id", "row.*"), "distinct-messages")
 
-    # An as-of join, so a sentence that many write and many quote does not give all their pairs.
-    sentences = parsed.select("message_id", "sent", F.inline("sentences")).withColumn("is_own", F.col("level") == 0)
-    writer = F.when(F.col("is_own"), F.col("message_id"))
-    order, hot = ["sent", "message_id", "is_own"], find_hot_keys(sentences, ["hash"])
-    quotes = look_back(sentences, ["hash"], order, hot, source=("last", writer)).where(~F.col("is_own"))
-
-    vote = F.when(F.col("source").isNotNull(), F.struct("letters", "source"))
-    parents = (
-        quotes.groupBy("message_id", "level", "source")
-        .agg(F.sum("letters").alias("letters"))
-        .groupBy("message_id", "level")
-        .agg(F.max(vote).alias("best"), F.sum("letters").alias("quoted"))
-        .where(F.col("best.letters") >= F.least(F.lit(sure_letters), F.col("quoted") / 2))
-        .groupBy("message_id")
-        .agg(F.min_by("best.source", "level").alias("parent_id"))
-    )
+    levels = _vote(parsed.select("message_id", "sent", F.inline("sentences")), sure_letters)
+    nearest = levels.groupBy("message_id").agg(F.min_by("source", "level").alias("source"))
+    unplaced = nearest.where(F.col("source").isNull())
+    if not unplaced.isEmpty():
+        passages = F.flatten(F.transform("bodies", _passages))
+        quoting = prepared.join(unplaced, "message_id", "left_semi").groupBy("message_id")
+        quoting = quoting.agg(F.min(F.struct("sent", "author", "bodies")).alias("row")).select("message_id", "row.*")
+        quoted = _windows(quoting.select("message_id", "sent", F.inline(passages)).where(F.col("level") > 0))
+        quoted = cut_lineage(quoted, "quoted-windows")
+        written = _windows(parsed.withColumn("level", F.lit(0))).join(quoted.select("hash").distinct(), "hash")
+        levels = levels.union(_vote(quoted.unionByName(cut_lineage(written, "written-windows")), sure_letters))
+
+    parents = levels.dropna().groupBy("message_id").agg(F.min_by("source", "level").alias("parent_id"))
     threads = _follow_parents(parsed.select("message_id", "sent").join(parents, "message_id", "left"))
 
     order, hot = ["depth", "sent", "message_id"], find_hot_keys(threads, ["conversation_id"])
@@ -82,28 +82,64 @@ def build_conversations(messages: DataFrame, sure_letters: int = 40) -> DataFram
     )
 
 
-def _sentences(body: Column, rules_above: Column) -> Column:
-    """For each sentence that has letters or digits: its `level` of quotation, their `hash` and their number."""
+def _vote(hashed: DataFrame, sure_letters: int) -> DataFrame:
+    """For each level of quotation in each message, its `source` if one is credible."""
+    # An as-of join, so a sentence that many write and many quote does not give all their pairs.
+    hashed = hashed.withColumn("is_own", F.col("level") == 0)
+    writer = F.when(F.col("is_own"), F.col("message_id"))
+    order, hot = ["sent", "message_id", "is_own"], find_hot_keys(hashed, ["hash"])
+    quotes = look_back(hashed, ["hash"], order, hot, source=("last", writer)).where(~F.col("is_own"))
+
+    vote = F.when(F.col("source").isNotNull(), F.struct("letters", "source"))
+    is_credible = F.col("best.letters") >= F.least(F.lit(sure_letters), F.col("quoted") / 2)
+    sources = (
+        quotes.groupBy("message_id", "level", "source")
+        .agg(F.sum("letters").alias("letters"))
+        .groupBy("message_id", "level")
+        .agg(F.max(vote).alias("best"), F.sum("letters").alias("quoted"))
+        .select("message_id", "level", F.when(is_credible, F.col("best.source")).alias("source"))
+    )
+    return cut_lineage(sources, "quote-sources")
+
+
+def _passages(body: Column, rules_above: Column) -> Column:
+    """The `text` of each passage, with its `level` of quotation."""
 
     def with_plain_marks(line: Column) -> Column:
         marks = F.translate(F.regexp_extract(line, _MARKS, 0), " \t", "")
         return F.concat(marks, F.lit(" "), F.regexp_replace(line, _MARKS, ""))
 
-    def normalised(passage: Column) -> Column:
-        sentences = F.split(F.lower(passage), r"[.!?]\s")
-        letters = F.transform(sentences, lambda sentence: F.regexp_replace(sentence, r"[^\p{L}\p{N}]++", ""))
-        return F.struct((F.instr(passage, " ") - 1).alias("level"), F.array_remove(letters, "").alias("sentences"))
+    def with_level(passage: Column) -> Column:
+        return F.struct((F.instr(passage, " ") - 1 + rules_above).alias("level"), passage.alias("text"))
+
+    lines = F.array_join(F.transform(F.split(body, "\n"), with_plain_marks), "\n")
+    return F.transform(F.regexp_extract_all(lines, F.lit(_PASSAGE), 0), with_level)
+
+
+def _sentences(body: Column, rules_above: Column) -> Column:
+    """For each sentence that has letters or digits: its `level` of quotation, their `hash` and their number."""
 
     def hashed(passage: Column) -> Column:
-        level = (passage["level"] + rules_above).alias("level")
+        sentences, level = F.split(F.lower(passage["text"]), r"[.!?]\s"), passage["level"].alias("level")
+        normalised = F.transform(sentences, lambda sentence: F.regexp_replace(sentence, r"[^\p{L}\p{N}]++", ""))
         return F.transform(
-            passage["sentences"],
+            F.array_remove(normalised, ""),
             lambda letters: F.struct(level, F.xxhash64(letters).alias("hash"), F.length(letters).alias("letters")),
         )
 
-    lines = F.array_join(F.transform(F.split(body, "\n"), with_plain_marks), "\n")
-    passages = F.regexp_extract_all(lines, F.lit(_PASSAGE), 0)
-    return F.flatten(F.transform(F.transform(passages, normalised), hashed))
+    return F.flatten(F.transform(_passages(body, rules_above), hashed))
+
+
+def _windows(passages: DataFrame) -> DataFrame:
+    """The `hash` of each run of words in a `text`, with the number of `letters` that it adds to the run before."""
+    place, run = F.col("place"), F.slice("words", F.col("place") - _WINDOW_WORDS + 2, _WINDOW_WORDS)
+    added = F.when(place == _WINDOW_WORDS - 1, F.array_join(run, "")).otherwise(F.col("word"))
+    return (
+        passages.withColumn("words", F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0))
+        .select("message_id", "sent", "level", "words", F.posexplode_outer("words").alias("place", "word"))
+        .where(place >= _WINDOW_WORDS - 1)
+        .select("message_id", "sent", "level", F.xxhash64(run).alias("hash"), F.length(added).alias("letters"))
+    )
 
 
 def _follow_parents(replies: DataFrame) -> DataFrame:
@@ -113,15 +149,15 @@ def _follow_parents(replies: DataFrame) -> DataFrame:
     """
     is_opening = F.col("parent_id").isNull()
     known = {"conversation_id": F.coalesce("parent_id", "message_id"), "depth": (~is_opening).cast("long")}
-    threads = cut_lineage(replies.withColumns({**known, "is_settled": is_opening}), "threads")
-    while not threads.where(~F.col("is_settled")).isEmpty():
+    climbing = threads = cut_lineage(replies.withColumns({**known, "is_settled": is_opening}), "threads")
+    while not (climbing := climbing.where(~F.col("is_settled"))).isEmpty():
         above = threads.select(F.col("message_id").alias("ancestor"), F.struct(*known, "is_settled").alias("above"))
         further = {
             "conversation_id": F.col("above.conversation_id"),
             "depth": F.col("depth") + F.col("above.depth"),
             "is_settled": F.col("above.is_settled"),
         }
-        climbed = threads.where(~F.col("is_settled")).join(above, F.col("conversation_id") == F.col("ancestor"))
-        climbed = climbed.withColumns(further).drop("ancestor", "above")
-        threads = cut_lineage(threads.where(F.col("is_settled")).unionByName(climbed), "threads")
+        climbed = climbing.join(above, F.col("conversation_id") == F.col("ancestor"))
+        climbing = cut_lineage(climbed.withColumns(further).drop("ancestor", "above"), "threads")
+        threads = threads.where(F.col("is_settled")).unionByName(climbing)
     return threads.drop("is_settled")

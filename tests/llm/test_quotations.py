@@ -1,6 +1,7 @@
 """All messages here are made up for the tests."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -54,6 +55,30 @@ def test_long_threads_wide_threads_and_common_sentences(spark):
     assert_rows(result, [(0, turns.index(n), depths[n], n, parents[n], None, own[n]) for n in range(80)])
 
 
+def test_a_quote_that_was_cut_within_a_sentence_finds_its_source(spark):
+    words = prose(random.Random(0), 30).split()
+    quotes = [" ".join(part) for part in (words[:14], words[9:18], words[20:], words[3:7])]
+    texts = [" ".join(words) + ".", *(f"> {quote} [...]\nReply." for quote in quotes)]
+    result = conversations(spark, [(number, number, "ada", text) for number, text in enumerate(texts)])
+    assert_rows(result.select("message_id", "parent_id"), [(0, None), (1, 0), (2, 0), (3, 0), (4, None)])
+
+
+def test_parents_are_those_of_a_plain_search_through_all_earlier_messages(spark):
+    rng = random.Random(1)
+    sentences = [prose(rng, 1) for _ in range(60)]
+    mails = sorted((rng.randrange(40), one, rng.sample(sentences, 2), rng.sample(sentences, 2)) for one in range(150))
+    expected = []
+    for place, (_, number, _, quoted) in enumerate(mails):
+        votes = Counter()
+        for sentence in quoted:
+            writers = [other for _, other, own, _ in mails[:place] if sentence in own]
+            votes.update(dict.fromkeys(writers[-1:], len(sentence)))
+        letters, source = max(((letters, source) for source, letters in votes.items()), default=(0, None))
+        expected.append((number, source if 2 * letters >= len("".join(quoted)) else None))
+    rows = [(number, sent, None, f"{'. '.join(own)}\n> {'. '.join(quoted)}") for sent, number, own, quoted in mails]
+    assert_rows(conversations(spark, rows).select("message_id", "parent_id"), expected)
+
+
 def test_odd_rows(spark):
     long = "\n".join(prose(random.Random(line), 8) + "." for line in range(20_000))
     rows = [(number, None, None, text) for number, text in enumerate([*ODD_TEXTS, long])]
