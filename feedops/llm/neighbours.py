@@ -5,17 +5,20 @@ Comparison Operations" (2023). Vectors are rotated at random, so that any few co
 distance, and kept in blocks of columns. After each block a hypothesis test abandons the candidates whose partial
 distance already shows them to be farther than the query's k-th neighbour. Those that last get their exact distance.
 
-Neither the vectors nor the queries are broadcast. They meet in cells of one segment of a list and one batch of
-the queries that probe it, so a crowded list makes more cells and no larger ones.
+Neither the vectors nor the queries are broadcast. A task holds one segment of a list, and all queries that probe
+the list stream past it. A search so moves each vector twice, however many queries there are, and a crowded list
+makes more segments and no larger ones.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedops.llm.resources import cut_lineage
@@ -24,10 +27,15 @@ _BLOCK_COLUMNS = 16
 # How many standard errors a partial distance must lie above the bound. The paper recommends this value.
 _SIGNIFICANCE = 2.1
 
-_SEGMENT_ROWS = 1024
+# A segment has at most about this many vectors, and this many coordinates.
+_SEGMENT_ROWS = 1 << 15
+_SEGMENT_NUMBERS = 1 << 21
+# By default the sample has 32 rows for each list, at least so many rows, and beyond that at most so many coordinates.
+_MIN_SAMPLE_ROWS = 50_000
+_MAX_SAMPLE_NUMBERS = 1 << 25
 _BATCH_QUERIES = 512
 _TILE_ROWS = 128
-_CELL = ["list_no", "segment", "batch"]
+_CELL = ["list_no", "segment"]
 
 
 @dataclass
@@ -39,19 +47,24 @@ class VectorIndex:
     centroids: np.ndarray
     list_sizes: np.ndarray
     probes: int
+    left_out: int
 
 
-def build_index(vectors: DataFrame, sample_rows: int = 50_000, recall: float = 0.98) -> VectorIndex:
-    """Index every row of `vec_id` and `embedding`.
+def build_index(
+    vectors: DataFrame, sample_rows: int | None = None, recall: float = 0.98, dimensions: int | None = None
+) -> VectorIndex:
+    """Index every row of `vec_id` and `embedding` with so many `dimensions`, by default the commonest number.
 
-    The lists are fitted on at most `sample_rows` vectors, and so is the number of lists to probe: as many as
-    hold the share `recall` of the ten nearest neighbours there. Rows take no part if their id is null, or their
-    vector is null, zero, not of the commonest length, or has a null or non-finite component.
+    There are about as many lists as each has vectors. They are fitted on at most `sample_rows` vectors, and so is the
+    number of lists to probe: as many as hold the share `recall` of the ten nearest neighbours there. Rows take no
+    part if their id is null, or their vector is null, zero, or has a null or non-finite component. Those of another
+    length need an index of their own, and are counted as `left_out`. Other columns are ignored.
     """
     usable = _usable(vectors)
-    lengths = usable.groupBy(F.size("embedding").alias("size")).count()
-    dimensions, rows = lengths.orderBy(F.desc("count"), "size").first() or (1, 0)
-    usable = usable.where(F.size("embedding") == dimensions)
+    lengths = dict(usable.groupBy(F.size("embedding")).count().collect())
+    dimensions = dimensions or max(sorted(lengths), key=lengths.get, default=1)
+    usable, rows = usable.where(F.size("embedding") == dimensions), lengths.get(dimensions, 0)
+    sample_rows = sample_rows or max(_MIN_SAMPLE_ROWS, min(32 * math.isqrt(rows), _MAX_SAMPLE_NUMBERS // dimensions))
 
     lot = F.xxhash64("vec_id", "embedding")
     drawn = usable.where(F.pmod(lot, F.lit(max(rows, 1))) < sample_rows).orderBy(lot).limit(sample_rows)
@@ -70,7 +83,8 @@ def build_index(vectors: DataFrame, sample_rows: int = 50_000, recall: float = 0
     entries = cut_lineage(usable.mapInArrow(assign, schema), "vector-index")
     sizes = dict(entries.groupBy("list_no").count().collect())
     list_sizes = np.array([sizes.get(number, 0) for number in range(len(centroids))])
-    return VectorIndex(entries, rotation, centroids, list_sizes, _probes_needed(trials, training, centroids, recall))
+    probes = _probes_needed(trials, training, centroids, recall)
+    return VectorIndex(entries, rotation, centroids, list_sizes, probes, sum(lengths.values()) - rows)
 
 
 def search(index: VectorIndex, queries: DataFrame, k: int = 10) -> DataFrame:
@@ -78,7 +92,8 @@ def search(index: VectorIndex, queries: DataFrame, k: int = 10) -> DataFrame:
 
     Returns `query_id`, `rank` from 1, `vec_id` and `score`, the exact distance. Ties go to the smaller id, and
     if there are no more than k candidates, all are returned. A repeated id is one query, with its smallest
-    vector, and one candidate, at its nearest. Queries that could not be indexed give no rows.
+    vector, and one candidate, at its nearest. Queries that could not be indexed give no rows, and nor does an
+    empty index. Other columns are ignored.
     """
     rotation, centroids, list_sizes, probes = index.rotation, index.centroids, index.list_sizes, index.probes
     queries = _usable(queries).where(F.size("embedding") == len(rotation))
@@ -124,37 +139,62 @@ def _top(found: DataFrame, k: int) -> DataFrame:
 def _scan_lists(index: VectorIndex, queries: DataFrame, k: int) -> DataFrame:
     """Up to k vectors within each query's `bound` from every segment of its `lists`."""
     visits = queries.select("query_id", "embedding", "bound", F.explode("lists").alias("list_no"))
-    segments = index.entries.groupBy("list_no").agg(F.ceil(F.count("*") / _SEGMENT_ROWS).alias("segments"))
-    batches = visits.groupBy("list_no").agg(F.ceil(F.count("*") / _BATCH_QUERIES).alias("batches"))
-    # One row for each list, and the size of the sample bounds their number.
-    grid = F.broadcast(cut_lineage(segments.join(batches, "list_no"), "cells"))
+    segment_rows = max(1, min(_SEGMENT_ROWS, _SEGMENT_NUMBERS // len(index.rotation)))
+    # One number for each list, and the size of the sample bounds how many those are.
+    counts = F.from_json(F.lit(str((-(-index.list_sizes // segment_rows)).clip(1).tolist())), "array<long>")
+    segments = counts[F.col("list_no").cast("int")]
+    asking = visits.withColumn("segment", F.explode(F.sequence(F.lit(0).cast("long"), segments - 1)))
+    held = index.entries.withColumn("segment", F.pmod(F.xxhash64("vec_id"), segments))
+    rotation = index.rotation
+
+    def runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+        for batch in batches:
+            keys = np.column_stack([batch[name].to_numpy() for name in (*_CELL, "is_query")])
+            borders = np.append(np.flatnonzero(np.diff(keys, axis=0, prepend=-1).any(axis=1)), len(batch))
+            yield from ((tuple(keys[begin]), batch[begin:end]) for begin, end in pairwise(borders))
+
+    def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held_cell = segment = None
+        for (*cell, is_query), parts in groupby(runs(batches), key=lambda run: run[0]):
+            if not is_query:
+                held_cell, segment = cell, _Segment(pa.concat_batches([rows for _, rows in parts]), len(rotation))
+            elif cell == held_cell:
+                for _, rows in parts:
+                    for first in range(0, len(rows), _BATCH_QUERIES):
+                        yield _scan_segment(rows[first : first + _BATCH_QUERIES], segment, rotation, k)
+
+    # The work of a cell is its entries times its queries, which Spark cannot tell from their bytes.
+    tasks = max(queries.sparkSession.sparkContext.defaultParallelism, int(index.list_sizes.sum()) // segment_rows)
+    return (
+        held.withColumn("is_query", F.lit(0))
+        .unionByName(asking.withColumn("is_query", F.lit(1)), allowMissingColumns=True)
+        .repartition(tasks, *_CELL)
+        .sortWithinPartitions(*_CELL, "is_query")
+        .mapInArrow(scan, "query_id long, vec_id long, score double")
+    )
+
 
-    def every(count: str) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+class _Segment:
+    """The entries of one cell, unpacked once for all queries."""
 
-    asking = visits.join(grid, "list_no").withColumn("batch", F.pmod(F.xxhash64("query_id"), F.col("batches")))
-    asking = asking.withColumn("segment", every("segments")).select(*_CELL, "query_id", "embedding", "bound")
-    held = index.entries.join(grid, "list_no").withColumn("segment", F.pmod(F.xxhash64("vec_id"), F.col("segments")))
-    held = held.withColumn("batch", every("batches")).select(*_CELL, "vec_id", "embedding", "blocks")
-    rotation, found = index.rotation, "query_id long, vec_id long, score double"
-    cells = asking.groupBy(*_CELL).cogroup(held.groupBy(*_CELL))
-    return cells.applyInArrow(lambda left, right: scan_cell(left, right, rotation, k), found)
+    def __init__(self, entries: pa.RecordBatch, dimensions: int):
+        self.vec_ids, self.points = entries["vec_id"].to_numpy(), _matrix(entries["embedding"], dimensions)
+        self.id_nos = np.unique(self.vec_ids, return_inverse=True)[1]
+        self.blocks = _by_block(entries["blocks"])
 
 
-def scan_cell(queries: pa.Table, entries: pa.Table, rotation: np.ndarray, k: int) -> pa.Table:
+def _by_block(blocks: pa.ListArray) -> np.ndarray:
+    return _matrix(blocks.flatten(), _BLOCK_COLUMNS).reshape(len(blocks), -1, _BLOCK_COLUMNS).swapaxes(0, 1).copy()
+
+
+def _scan_segment(queries: pa.RecordBatch, segment: _Segment, rotation: np.ndarray, k: int) -> pa.RecordBatch:
     """The best k entries for each query. The entries go by in tiles, and each tile tightens the bounds for the next."""
-    dimensions = len(rotation)
-    query_ids, vec_ids = queries["query_id"].to_numpy(), entries["vec_id"].to_numpy()
-    asked, held = (_matrix(table["embedding"].combine_chunks(), dimensions) for table in (queries, entries))
-    asked_blocks, held_blocks = (
-        _matrix(blocks.flatten(), _BLOCK_COLUMNS).reshape(len(blocks), -(-dimensions // _BLOCK_COLUMNS), _BLOCK_COLUMNS)
-        for blocks in (_column_blocks(asked @ rotation), entries["blocks"].combine_chunks())
-    )
-    asked_blocks, held_blocks = asked_blocks.swapaxes(0, 1).copy(), held_blocks.swapaxes(0, 1).copy()
+    dimensions, vec_ids, held, held_blocks = len(rotation), segment.vec_ids, segment.points, segment.blocks
+    query_ids, asked = queries["query_id"].to_numpy(), _matrix(queries["embedding"], dimensions)
+    asked_blocks = _by_block(_column_blocks(asked @ rotation))
 
     bounds, best = queries["bound"].to_numpy().copy(), (np.empty(0, np.int64), np.empty(0), np.empty(0, np.int64))
-    _, id_nos = np.unique(vec_ids, return_inverse=True)
-    for first in range(0, len(entries), _TILE_ROWS):
+    for first in range(0, len(held), _TILE_ROWS):
         query, row = surviving_pairs(asked_blocks, held_blocks[:, first : first + _TILE_ROWS], bounds, dimensions)
         is_other = query_ids[query] != vec_ids[row + first]
         query, row = query[is_other], row[is_other] + first
@@ -162,11 +202,11 @@ def scan_cell(queries: pa.Table, entries: pa.Table, rotation: np.ndarray, k: int
 
         query, score, row = (np.append(old, new) for old, new in zip(best, (query, exact, row)))
         order = np.lexsort((vec_ids[row], score, query))
-        order = order[np.sort(np.unique((query * len(entries) + id_nos[row])[order], return_index=True)[1])]
+        order = order[np.sort(np.unique((query * len(held) + segment.id_nos[row])[order], return_index=True)[1])]
         rank = np.arange(len(order)) - np.searchsorted(query[order], query[order])
         best = tuple(values[order[rank < k]] for values in (query, score, row))
         bounds[query[order[rank == k - 1]]] = score[order[rank == k - 1]]
-    return pa.table({"query_id": query_ids[best[0]], "vec_id": vec_ids[best[2]], "score": best[1]})
+    return pa.record_batch({"query_id": query_ids[best[0]], "vec_id": vec_ids[best[2]], "score": best[1]})
 
 
 def surviving_pairs(
@@ -233,6 +273,9 @@ def _column_blocks(points: np.ndarray) -> pa.ListArray:
 
 
 def nearest_neighbours(spark: SparkSession, tables_dir: str, k: int = 10, query_every: int = 100) -> DataFrame:
-    """The k nearest neighbours, among all embeddings, of each one whose id is divisible by `query_every`."""
+    """The k nearest neighbours of each embedding whose id is divisible by `query_every`, among all of its length."""
     embeddings = spark.read.parquet(f"{tables_dir}/embeddings.parquet")
-    return search(build_index(embeddings), embeddings.where(F.col("vec_id") % query_every == 0), k)
+    queries = embeddings.where(F.col("vec_id") % query_every == 0)
+    lengths = [length for (length,) in _usable(queries).select(F.size("embedding")).distinct().collect()]
+    indexes = (build_index(embeddings, dimensions=length) for length in sorted(lengths) or [None])
+    return reduce(DataFrame.union, (search(index, queries, k) for index in indexes))

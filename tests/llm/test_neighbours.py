@@ -62,6 +62,13 @@ def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     assert_rows(found, [(0, 1, 1, 1.0), (0, 2, 2, 1.0), (0, 3, 3, 5.0)])
 
 
+def test_a_query_of_a_rare_length_finds_the_vectors_of_that_length(spark, tmp_path):
+    frame = vectors(spark, [0, 1, 2, 100, 101], [[1, 0], [2, 0], [4, 0], [1, 1, 1], [1, 1, 3]])
+    frame.write.parquet(str(tmp_path / "embeddings.parquet"))
+    assert_rows(nearest_neighbours(spark, str(tmp_path)), [(0, 1, 1, 1.0), (0, 2, 2, 3.0), (100, 1, 101, 2.0)])
+    assert build_index(frame).left_out == 2
+
+
 @pytest.mark.parametrize("points", [[], [[1.0, 2.0]]])
 def test_no_candidates(spark, points):
     frame = vectors(spark, range(len(points)), points)
