@@ -37,6 +37,13 @@ TEMPLATES = {
         "Creative Commons Attribution-NonCommercial",
         "Creative Commons Attribution-NonCommercial 4.0 International License",
     ],
+    "CC-BY-ND": [
+        "CC BY-ND",
+        "CC BY-ND 4.0",
+        "Creative Commons Attribution-NoDerivatives",
+        "Creative Commons Attribution-NoDerivatives 4.0 International License",
+        "Creative Commons Attribution-NoDerivs",
+    ],
     "CC-BY-SA": [
         "CC BY-SA",
         "CC BY-SA 4.0",
@@ -104,6 +111,28 @@ LEAD_INS = [
     "This work is licensed under a",
 ]
 
+# Standard clauses that many licences have in common, and that tell nothing about the family either.
+COMMON_CLAUSES = [
+    'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED.',
+    "The above copyright notice and this permission notice shall be included in all copies.",
+    "Redistributions of source code must retain this list of conditions and the following disclaimer.",
+    "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY.",
+    "You may obtain a copy of the License, either version 3 or (at your option) any later version.",
+]
+
+# Licences of other families, which must not be taken for a listed one.
+UNLISTED = [
+    "Artistic License 2.0",
+    "Business Source License 1.1",
+    "Eclipse Public License, version 2.0",
+    "European Union Public Licence",
+    "GNU Free Documentation License",
+    "Server Side Public License",
+]
+
+# Words that name a licence only together with others.
+BARE_NAMES = ["Apache", "BSD", "CC", "GNU", "ISC", "MIT", "Mozilla"]
+
 # Made-up sentences that share words with notices and name none of the families.
 NEAR_MISSES = [
     "A driving license is required, and the general public may apply for one free of charge.",

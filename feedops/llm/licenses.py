@@ -1,12 +1,17 @@
-"""Find licence notices: a trained classifier names a paragraph's licence family, and a template confirms it.
+"""Find licence notices: a trained classifier names a paragraph's licence families, and templates confirm them.
 
-The features of a paragraph are the words and word pairs that it shares with the known notices. A multinomial
-logistic regression is trained on damaged copies of the notices, mixed into paragraphs of the corpus; those
-paragraphs alone, and near misses, teach it the class 'unknown'. Held-out examples then calibrate the
-probabilities and the weight of that class. Every paragraph is scored, with built-in DataFrame functions only.
+A paragraph ends at a line without letters or digits, so wrapping and comment marks make no difference. Its features
+are the words and word pairs that it shares with the known notices. A multinomial logistic regression is trained on
+damaged copies of the notices, amid paragraphs of the corpus, common clauses and other notices; those surroundings
+alone, near misses and unlisted licences teach it the class 'unknown'. Held-out examples calibrate the probabilities.
+
+Each family with fair odds against 'unknown' is then compared with its templates, span by span. A span is as long as
+the template, so a foreign word in it costs as much as a missing one. Every paragraph is scored where it is read,
+with built-in DataFrame functions only.
 """
 
 import json
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -15,13 +20,24 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedops.llm.license_texts import LEAD_INS, NEAR_MISSES, TEMPLATES
+from feedops.llm.license_texts import BARE_NAMES, COMMON_CLAUSES, LEAD_INS, NEAR_MISSES, TEMPLATES, UNLISTED
 from feedops.llm.resources import cut_lineage
 
 UNKNOWN = "unknown"
 
-# A template confirms a paragraph that has this share of its words and word pairs.
+# A span must have this share of a template's words and word pairs. One of up to so many words is a name, and needs all.
 MIN_TEMPLATE_SHARE = 0.7
+_NAME_WORDS = 10
+
+# A short name in a long paragraph has much against it, so templates are tried from these odds against 'unknown' on.
+MIN_ODDS = 0.02
+
+_PARAGRAPH_BREAK = r"\n(?:[^\p{L}\p{N}\n]*+\n)++"
+# A word, or the stop that ends a sentence.
+_TOKEN = r"[\p{L}\p{N}]++|[.!?](?=\s)"
+# Matches the few tokens before a notice if they deny it.
+_DENIAL = r"\b(?:not|never|neither|nor|isn|aren|wasn|no longer|instead of|unlike)\b(?!.*(?:[.!?]|but|except|only))"
+_DENIAL_TOKENS = 7
 
 _COPIES_PER_TEXT = 48
 _TEMPERATURES = [0.5, 0.7, 1.0, 1.4, 2.0]
@@ -30,13 +46,12 @@ _UNKNOWN_SHIFTS = [-2.0, -1.0, -0.5, 0.0, 0.5, 1.0, 2.0]
 
 @dataclass
 class LicenseModel:
-    """Its size depends on the templates alone. A feature is a place in `ngrams`, and the first class is 'unknown'."""
+    """Its size depends on the templates alone. `weights` has one for each class, of which the first is 'unknown'."""
 
     classes: list[str]
-    ngrams: list[int]
-    weights: list[list[float]]
+    weights: dict[str, list[float]]
     intercepts: list[float]
-    template_features: dict[str, list[list[int]]]
+    templates: list[dict]
 
 
 def train_license_model(
@@ -44,7 +59,7 @@ def train_license_model(
 ) -> LicenseModel:
     """Fit on the templates and on at most `background_paragraphs` paragraphs of the documents, chosen by hash."""
     spark, classes = documents.sparkSession, [UNKNOWN, *sorted(templates)]
-    by_class = {**templates, UNKNOWN: ["", *NEAR_MISSES]}
+    by_class = {**templates, UNKNOWN: ["", *NEAR_MISSES, *BARE_NAMES, *UNLISTED, *COMMON_CLAUSES]}
     listed = [{"label": label, "text": text} for label, name in enumerate(classes) for text in by_class[name]]
     listed = _constant(listed, "array<struct<label: int, text: string>>")
     seeds = spark.range(1, numPartitions=1).select(F.inline(listed))
@@ -58,39 +73,42 @@ def train_license_model(
     copies = copies.select("label", "lot", F.concat_ws(" ", lead_in, damaged).alias("paragraph"))
 
     known = seeds.select(F.explode(F.array_append(F.lit(LEAD_INS), F.col("text"))).alias("paragraph"))
-    ngrams = _ngrams(known, []).agg(F.sort_array(F.collect_set("ngram"))).first()[0]
-    of_seeds = sorted(_features(seeds.withColumn("paragraph", F.col("text")), ["label", "text"], ngrams).collect())
-    template_features = {name: [row.features for row in of_seeds if classes[row.label] == name] for name in templates}
+    ngrams = _with_ngrams(known).agg(F.sort_array(F.array_distinct(F.flatten(F.collect_list("ngrams"))))).first()[0]
+    of_seeds = _with_ngrams(seeds.where(F.col("label") > 0).withColumn("paragraph", F.col("text")))
+    of_seeds = of_seeds.select("label", F.size("words").alias("length"), F.array_distinct("ngrams").alias("ngrams"))
+    known_templates = [row.asDict() for row in of_seeds.collect()]
 
     drawn = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(documents.count() + 1)) < background_paragraphs)
     drawn = _paragraphs(drawn).select(F.xxhash64("doc_id", "paragraph").alias("lot"), "paragraph")
-    any_template = _constant(sum(template_features.values(), []), "array<array<int>>")
-    background = _features(drawn.orderBy("lot").limit(background_paragraphs), ["lot"], ngrams)
-    background = cut_lineage(background.where(_best_share(any_template) < MIN_TEMPLATE_SHARE), "background")
-
-    # Up to half of the copies stand in the midst of such a paragraph.
-    surroundings = background.groupBy(F.pmod("lot", F.lit(256))).agg(F.min_by("features", "lot")).toDF("slot", "more")
-    examples = (
-        _features(copies, ["label", "lot"], ngrams)
-        .join(surroundings, F.pmod("lot", F.lit(512)) == F.col("slot"), "left")
-        .select("label", "lot", F.coalesce(F.array_union("features", "more"), "features").alias("features"))
-        .unionByName(background.withColumn("label", F.lit(0)))
-    )
+    has_notice = F.exists(_templates(known_templates), lambda one: _share(one, "features") >= MIN_TEMPLATE_SHARE)
+    background = _with_features(drawn.orderBy("lot").limit(background_paragraphs), ngrams).where(~has_notice)
+    alone = _with_features(copies, ngrams).unionByName(background.withColumn("label", F.lit(0)))
+    alone = cut_lineage(alone.select("label", "lot", "features"), "license-parts")
+
+    # Most examples get up to three texts of no family beside them, and a fifth of the notices a second notice.
+    examples, is_notice = alone, F.col("label") > 0
+    turns = [*((~is_notice, F.lit(True), slots) for slots in (512, 640, 768)), (is_notice, is_notice, 1280)]
+    for neighbours, receives, slots in turns:
+        slot = F.pmod(F.xxhash64("lot", F.lit(slots)), F.lit(slots))
+        others = alone.where(neighbours).groupBy(F.pmod("lot", F.lit(256))).agg(F.min_by("features", "lot"))
+        examples = examples.join(others.toDF("slot", "more"), receives & (slot == F.col("slot")), "left").select(
+            "label", "lot", _once(F.coalesce(F.array_union("features", "more"), "features")).alias("features")
+        )
+    present = F.transform(_constant(ngrams, "array<string>"), lambda ngram: F.array_contains("features", ngram))
+    examples = examples.withColumn("features", array_to_vector(present.cast("array<double>")))
     # The examples are few, and one partition in a fixed order gives the same model every time.
     examples = cut_lineage(examples.repartition(1).sortWithinPartitions("lot"), "license-examples")
-    places = F.sequence(F.lit(0), F.lit(len(ngrams) - 1))
-    vector = array_to_vector(F.transform(places, lambda place: F.array_contains("features", place).cast("double")))
-    examples, is_held_out = examples.withColumn("features", vector), F.xxhash64("lot") % 4 == 0
+    is_held_out = F.xxhash64("lot") % 4 == 0
 
     regression = LogisticRegression(family="multinomial", regParam=2e-5, standardization=False, maxIter=60, tol=1e-4)
     fitted = regression.fit(examples.where(~is_held_out))
     held_out = fitted.transform(examples.where(is_held_out))
     temperature, shift = _calibrate(held_out.withColumn("logits", vector_to_array(F.col("rawPrediction"))))
 
-    weights = fitted.coefficientMatrix.toArray().T / temperature
+    weights = dict(zip(ngrams, (fitted.coefficientMatrix.toArray().T / temperature).round(3).tolist(), strict=True))
     intercepts = fitted.interceptVector.toArray() / temperature
     intercepts[0] += shift
-    return LicenseModel(classes, ngrams, weights.round(3).tolist(), intercepts.round(3).tolist(), template_features)
+    return LicenseModel(classes, weights, intercepts.round(3).tolist(), known_templates)
 
 
 def _calibrate(held_out: DataFrame) -> tuple[float, float]:
@@ -101,7 +119,7 @@ def _calibrate(held_out: DataFrame) -> tuple[float, float]:
     losses = (
         held_out.select("label", "logits", F.explode(F.lit(_TEMPERATURES)).alias("temperature"))
         .withColumn("shift", F.explode(F.lit(_UNKNOWN_SHIFTS)))
-        .withColumn("logits", scaled)
+        .withColumn("logits", _once(scaled))
         .groupBy("temperature", "shift")
         .agg(F.avg(-F.log(_probability(F.col("logits")[F.col("label")]))).alias("loss"))
     )
@@ -109,61 +127,119 @@ def _calibrate(held_out: DataFrame) -> tuple[float, float]:
 
 
 def classify_paragraphs(documents: DataFrame, model: LicenseModel) -> DataFrame:
-    """The paragraphs, which are lines, for which some licence family is likelier than 'unknown'.
+    """A row for each confirmed family of each paragraph, and for its likeliest class if that is another family.
+
+    Returns `doc_id`, `paragraph_no` from 0, `family`, `template_share` of its best span, `is_confirmed`, and its
+    `probability` among the classes that the paragraph does not confirm besides. A span confirms nothing if the words
+    before it deny it, or if another family matches the same place better; of equally good ones, both count.
 
-    Returns `doc_id`, `paragraph_no` from 0, `family`, its `probability`, `template_share` for the family's best
-    template, and `is_confirmed`. Null and empty texts have no paragraphs, and long ones are read whole. Rows that
-    share a `doc_id`, null included, are laid over one another. Other columns are ignored.
+    Null and empty texts have no notices, and long ones are read whole. Every row is judged by itself, a repeated
+    one gives its results once, and a null `doc_id` is passed on. Other columns are ignored; no rows give no rows.
     """
-    weights = _constant(model.weights, "array<array<double>>")
-    logits = F.aggregate(
+    weights, logits = _constant(model.weights, "map<string, array<double>>"), F.col("logits")
+    bar = logits[0] + math.log(MIN_ODDS)
+    summed = F.aggregate(
         "features",
         F.lit(model.intercepts),
         lambda sums, feature: F.zip_with(sums, weights[feature], lambda total, weight: total + weight),
     )
-    best = F.array_max("logits")
-    templates = _constant(model.template_features, "map<string, array<array<int>>>")
+
+    def is_suspected(template: Column) -> Column:
+        return (logits[template["label"]] > bar) & (_share(template, "features") >= _needed_share(template))
+
+    def stands(span: Column) -> Column:
+        def beats(other: Column) -> Column:
+            overlaps = (other["start"] < span["end"]) & (span["start"] < other["end"])
+            return overlaps & (other["label"] != span["label"]) & (other["share"] > span["share"])
+
+        return span["is_asserted"] & ~F.exists("spans", beats)
+
+    label, confirmed = F.col("label"), F.col("standing.label")
+    likeliest = (F.array_position(logits, F.array_max(logits)) - 1).cast("int")
+    rivals = F.filter(logits, lambda _, other: (other == label) | ~F.array_contains(confirmed, other))
     return (
-        _features(_paragraphs(documents), ["doc_id", "paragraph_no"], model.ngrams)
-        .withColumn("logits", logits)
-        .where(F.col("logits")[0] < best)
-        .withColumn("family", F.lit(model.classes)[F.array_position("logits", best) - 1])
-        .withColumns({"probability": _probability(best), "template_share": _best_share(templates[F.col("family")])})
-        .select("doc_id", "paragraph_no", "family", "probability", "template_share")
-        .withColumn("is_confirmed", F.col("template_share") >= MIN_TEMPLATE_SHARE)
+        _with_features(_paragraphs(documents), list(model.weights))
+        .withColumn("logits", _once(summed))
+        .where(F.array_max(F.slice(logits, 2, len(model.classes))) > bar)
+        .withColumn("spans", _once(F.flatten(F.transform(F.filter(_templates(model.templates), is_suspected), _spans))))
+        .withColumn("standing", _once(F.filter("spans", stands)))
+        .withColumn("label", F.explode(F.array_union(confirmed, F.array(likeliest))))
+        .where(label > 0)
+        .select(
+            "doc_id",
+            "paragraph_no",
+            F.lit(model.classes)[label].alias("family"),
+            _probability(logits[label], rivals).alias("probability"),
+            F.array_max(F.filter("spans", lambda span: span["label"] == label)["share"]).alias("template_share"),
+            F.array_contains(confirmed, label).alias("is_confirmed"),
+        )
+        .distinct()
     )
 
 
+def _spans(template: Column) -> Column:
+    """As an array of one or none: the best span with enough of the template's n-grams, undenied if possible."""
+    length = template["length"]
+
+    def measured(start: Column) -> Column:
+        ngrams = F.concat(F.slice("words", start, length), F.slice("pairs", start, length - 1))
+        reach = F.least(start - 1, F.lit(_DENIAL_TOKENS))
+        is_denied = F.array_join(F.slice("words", start - reach, reach), " ").rlike(_DENIAL)
+        return F.struct(
+            (~is_denied).alias("is_asserted"),
+            _share(template, ngrams).alias("share"),
+            start.alias("start"),
+            (start + length).alias("end"),
+            template["label"].alias("label"),
+        )
+
+    opening = F.when(length == 1, F.col("words")).otherwise(F.col("pairs"))
+    starts = F.transform(opening, lambda ngram, place: F.when(F.array_contains(template["ngrams"], ngram), place + 1))
+    spans = F.transform(F.array_compact(starts), measured)
+    return F.array_compact(F.array(F.array_max(F.filter(spans, lambda span: span["share"] >= _needed_share(template)))))
+
+
 def _paragraphs(documents: DataFrame) -> DataFrame:
-    return documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph_no", "paragraph"))
+    paragraphs = F.split("text", _PARAGRAPH_BREAK)
+    return documents.select("doc_id", F.posexplode(paragraphs).alias("paragraph_no", "paragraph"))
 
 
-def _ngrams(paragraphs: DataFrame, key: list[str]) -> DataFrame:
-    """One row with a hash for each word and each pair of neighbouring words, ignoring case and punctuation."""
-    word, following = F.col("word"), F.get("words", F.col("place") + 1)
+def _with_ngrams(paragraphs: DataFrame) -> DataFrame:
+    """Add the `words` in lower case, the `pairs` of neighbours, and both together as `ngrams`."""
+    words, count = F.col("words"), F.greatest(F.size("words") - 1, F.lit(0))
+    pairs = F.zip_with(F.slice(words, 1, count), F.slice(words, 2, count), lambda one, two: F.concat_ws(" ", one, two))
     return (
-        paragraphs.select(*key, F.regexp_extract_all(F.lower("paragraph"), F.lit(r"[\p{L}\p{N}]++"), 0).alias("words"))
-        .select(*key, "words", F.posexplode_outer("words").alias("place", "word"))
-        .select(*key, F.explode(F.array(F.xxhash64(word), F.xxhash64(word, following))).alias("ngram"))
+        paragraphs.withColumn("words", _once(F.regexp_extract_all(F.lower("paragraph"), F.lit(_TOKEN), 0)))
+        .withColumn("pairs", pairs)
+        .withColumn("ngrams", F.concat(words, "pairs"))
     )
 
 
-def _features(paragraphs: DataFrame, key: list[str], ngrams: list[int]) -> DataFrame:
-    """The sorted `features` of each paragraph that has any. Only these few numbers are shuffled, and no text."""
-    listed = F.posexplode(_constant(ngrams, "array<long>")).alias("feature", "ngram")
-    vocabulary = paragraphs.sparkSession.range(1, numPartitions=1).select(listed)
-    found = _ngrams(paragraphs, key).join(F.broadcast(vocabulary), "ngram")
-    return found.groupBy(*key).agg(F.sort_array(F.collect_set("feature")).alias("features"))
+def _with_features(paragraphs: DataFrame, known: list[str]) -> DataFrame:
+    features = F.array_intersect("ngrams", _constant(known, "array<string>"))
+    return _with_ngrams(paragraphs).withColumn("features", _once(features))
+
+
+def _once(value: Column) -> Column:
+    """Spark copies a plain expression into every later filter on its column. A generator is evaluated once."""
+    return F.explode(F.array(value))
+
+
+def _templates(templates: list[dict]) -> Column:
+    return _constant(templates, "array<struct<label: int, length: int, ngrams: array<string>>>")
+
+
+def _share(template: Column, ngrams: Column | str) -> Column:
+    return F.size(F.array_intersect(template["ngrams"], ngrams)) / F.size(template["ngrams"])
 
 
-def _probability(logit: Column) -> Column:
-    """The softmax of one of the row's `logits`."""
-    return 1 / F.aggregate("logits", F.lit(0.0), lambda total, other: total + F.exp(other - logit))
+def _needed_share(template: Column) -> Column:
+    return F.when(template["length"] <= _NAME_WORDS, 1.0).otherwise(MIN_TEMPLATE_SHARE)
 
 
-def _best_share(templates: Column) -> Column:
-    """The greatest share of one template's features that are among the row's `features`."""
-    return F.array_max(F.transform(templates, lambda one: F.size(F.array_intersect(one, "features")) / F.size(one)))
+def _probability(logit: Column, logits: Column | str = "logits") -> Column:
+    """The softmax of one of the logits."""
+    return 1 / F.aggregate(logits, F.lit(0.0), lambda total, other: total + F.exp(other - logit))
 
 
 def _constant(value: object, data_type: str) -> Column:
@@ -174,7 +250,9 @@ def _constant(value: object, data_type: str) -> Column:
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document its confirmed `licenses`, the likeliest of them, and the families that no template confirmed.
 
-    A document without a confirmed notice has the `license` 'unknown' and a null `probability`.
+    "All rights reserved" also heads many open licences, so any other family goes before 'proprietary'; ties go to the
+    last by name. A document without a confirmed notice has the `license` 'unknown' and a null `probability`. Rows that
+    share a `doc_id` give one row with the notices of all.
     """
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
     is_confirmed, family = F.col("is_confirmed"), F.col("family")
@@ -183,7 +261,7 @@ def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
         .unionByName(documents.select("doc_id"), allowMissingColumns=True)
         .groupBy("doc_id")
         .agg(
-            F.max(F.when(is_confirmed, F.struct("probability", "family"))).alias("best"),
+            F.max(F.when(is_confirmed, F.struct(family != "proprietary", "probability", "family"))).alias("best"),
             F.sort_array(F.collect_set(F.when(is_confirmed, family))).alias("licenses"),
             F.sort_array(F.collect_set(F.when(~is_confirmed, family))).alias("unconfirmed"),
         )

@@ -2,9 +2,13 @@
 
 import random
 import re
+import textwrap
+from itertools import pairwise
 
+import numpy as np
 import pytest
 
+from feedops.llm.license_texts import TEMPLATES
 from feedops.llm.licenses import classify_paragraphs, document_licenses, train_license_model
 from tests.comparison import assert_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, recorded_texts
@@ -47,6 +51,59 @@ def test_unseen_wordings_are_named_and_confirmed(spark, model):
     assert all(0.3 < row.probability <= 1 for row in found)
 
 
+def confirmed(spark, model, texts: list[str]) -> list[set[str]]:
+    found = classify_paragraphs(documents(spark, texts), model).where("is_confirmed").collect()
+    return [{row.family for row in found if row.doc_id == doc_id} for doc_id in range(len(texts))]
+
+
+def test_every_template_is_found_wrapped_inside_comments_and_amid_other_clauses(spark, model):
+    terms = (
+        "Use, merging, publishing and selling of copies are subject to the conditions below. In no event shall the "
+        "authors or holders of the rights be liable for any claim, whether or not they were told of the program."
+    )
+    cases = [
+        (textwrap.fill(f"{notice} {terms}", width, initial_indent=mark, subsequent_indent=mark), family)
+        for family, notices in TEMPLATES.items()
+        for notice in notices
+        for width, mark in [(72, ""), (30, " * "), (20, "# ")]
+    ]
+    assert confirmed(spark, model, [text for text, _ in cases]) == [{family} for _, family in cases]
+
+
+def test_variants_denials_and_several_families_in_one_paragraph(spark, model):
+    cases = {
+        "Licensed under CC BY-ND 4.0": {"CC-BY-ND"},
+        "Licensed under CC BY-XY 4.0": set(),
+        "Creative Commons Attribution-Restricted 4.0 International License": set(),
+        "Released under the Sun Industry Public License.": set(),
+        "This code is not under the MIT License": set(),
+        "It is no longer under the Apache License, but under the MIT License.": {"MIT"},
+        "Do not panic. MIT License": {"MIT"},
+        "Use it under the MIT License or the Apache License.": {"MIT", "Apache"},
+        "The GNU General Public License, and for the library the GNU Lesser General Public License.": {"GPL", "LGPL"},
+    }
+    assert dict(zip(cases, confirmed(spark, model, list(cases)))) == cases
+    assert classify_paragraphs(documents(spark, ["The MIT", "License"], [1, 1]), model).where("is_confirmed").isEmpty()
+
+
+def test_probabilities_are_those_of_a_plain_scorer(spark, model):
+    expected = []
+    for doc_id, (text, family) in enumerate(NOTICES.items()):
+        words = re.findall(r"[^\W_]+|[.!?](?=\s)", text.lower())
+        features = {*words, *map(" ".join, pairwise(words))} & set(model.weights)
+        odds = np.exp(np.sum([model.intercepts, *(model.weights[feature] for feature in features)], axis=0))
+        expected.append((doc_id, family, float(odds[model.classes.index(family)] / odds.sum())))
+    found = classify_paragraphs(documents(spark, list(NOTICES)), model).where("is_confirmed")
+    assert_rows(found.select("doc_id", "family", "probability"), expected)
+
+
+def test_reserved_rights_above_an_open_grant_do_not_make_it_proprietary(spark, tmp_path):
+    grant = textwrap.fill(TEMPLATES["BSD"][-1], 72, initial_indent=" * ", subsequent_indent=" * ")
+    header = f"/*\n * Copyright 1999 Example Ltd.\n * All rights reserved.\n *\n{grant}\n */"
+    documents(spark, [header]).write.parquet(str(tmp_path / "documents.parquet"))
+    assert document_licenses(spark, str(tmp_path)).first().license == "BSD"
+
+
 def test_a_fragment_is_suspected_but_not_confirmed(spark, model):
     fragment = "Redistribution and use in source and binary forms are permitted"
     found = classify_paragraphs(documents(spark, [fragment]), model)
@@ -55,7 +112,7 @@ def test_a_fragment_is_suspected_but_not_confirmed(spark, model):
 
 def test_long_texts_repeated_rows_and_missing_ids(spark, model):
     rng = random.Random(1)
-    long = "\n".join([*(prose(rng, 10) for _ in range(20_000)), f"{prose(rng, 5000)} ISC License", "MIT License"])
+    long = "\n\n".join([*(prose(rng, 10) for _ in range(20_000)), f"{prose(rng, 5000)} ISC License", "MIT License"])
     found = classify_paragraphs(documents(spark, [long, "GPLv3", "GPLv3", "MPL-2.0"], [1, 2, 2, None]), model)
     expected = [(1, 20_000, "ISC"), (1, 20_001, "MIT"), (2, 0, "GPL"), (None, 0, "MPL")]
     assert_rows(found.select("doc_id", "paragraph_no", "family"), expected)
