@@ -8,6 +8,8 @@ Nearly all n-grams of a corpus are rare, so none is spelled out until it is know
    Those whose counts add up to the threshold are sent back along their pointers.
 3. Each block compares all occurrences of those fingerprints word by word, and counts the phrases that they
    really are. Fingerprints that collide can only add candidates, so the counts are exact.
+4. Most blocks repeat the same frequent phrases. Their counts are merged, hundreds of blocks at a time, before
+   they become rows.
 """
 
 import re
@@ -42,6 +44,12 @@ _POINTER_BITS = 32
 
 _TEXTS = pa.schema({"block": pa.int64(), "lang": pa.string(), "text": pa.binary(), "lead_bytes": pa.int64()})
 _PHRASES = pa.schema({"lang": pa.string(), "phrase": pa.binary(), "words": pa.int32(), "count": pa.int64()})
+_FOUND = _PHRASES.append(pa.field("share", pa.int32()))
+
+# One merge takes one of this many shares of the phrases, from this many parts.
+_SHARES = 16
+_PARTS_PER_MERGE = 512
+_MERGED_AT_ONCE = 1 << 20
 
 
 def frequent_phrases(
@@ -80,13 +88,16 @@ def frequent_phrases(
         pointers, found = keys >> np.uint64(64 - _POINTER_BITS), []
         for pointer, own in _blocks(rows.sort_by("block").to_batches()):
             found += read_block(own).phrases(fingerprints[pointers == pointer])
-        return pa.Table.from_batches(found, _PHRASES)
+        return _bundles(pa.Table.from_batches(found, _FOUND), rows["part"][0].as_py() // _PARTS_PER_MERGE)
 
     answers = deal(texts.mapInArrow(count_fingerprints, PACKS), bits, 3).applyInArrow(answer, PACKS)
     counts = (
         by_part(texts.withColumn("part", F.shiftright("block", _POINTER_BITS - bits)), bits)
         .cogroup(deal(cut_lineage(answers, "frequent-fingerprints"), bits, 2))
-        .applyInArrow(verify, from_arrow_schema(_PHRASES))
+        .applyInArrow(verify, "merge long, share int, bundle binary")
+        .repartition(_SHARES * (2**bits // _PARTS_PER_MERGE + 1), "merge", "share")
+        .groupBy("merge", "share")
+        .applyInArrow(_merge_bundles, from_arrow_schema(_PHRASES))
         .groupBy("lang", F.col("phrase").cast("string").alias("phrase"), "words")
         .agg(F.sum("count").alias("count"))
     )
@@ -166,9 +177,9 @@ class _Block:
     def phrases(self, wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
         """The number of words in each language, and the phrases with the wanted fingerprints with their counts."""
         totals = np.bincount(self._langs[self._is_own], minlength=len(self._lang_names))
-        yield self._rows(self._lang_names, pa.repeat(b"", len(totals)), 0, totals)
+        yield self._rows(self._lang_names, pa.repeat(b"", len(totals)), 0, totals, np.zeros(len(totals), np.int32))
 
-        wanted = pa.array(wanted)
+        wanted, shares = pa.array(wanted), (wanted // np.uint64(2**64 // _SHARES)).astype(np.int32)
         for size, starts, fingerprints in self.ngrams():
             slots = pc.index_in(pa.array(fingerprints), wanted).fill_null(-1).to_numpy()
             starts, slots = starts[slots >= 0], slots[slots >= 0]
@@ -184,12 +195,43 @@ class _Block:
                 shown = examples[counts > 0]
                 words = [self._spellings.take(self._codes[shown + place]) for place in range(size)]
                 spelled = pc.binary_join_element_wise(*words, pa.scalar(b" ", pa.large_binary()))
-                yield self._rows(self._lang_names.take(self._langs[shown]), spelled, size, counts[counts > 0])
+                langs = self._lang_names.take(self._langs[shown])
+                yield self._rows(langs, spelled, size, counts[counts > 0], shares[counts > 0])
                 starts, slots = starts[~is_same], slots[~is_same]
 
     @staticmethod
-    def _rows(langs: pa.Array, phrases: pa.Array, size: int, counts: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch([langs, phrases, np.full(len(counts), size, np.int32), counts], schema=_PHRASES)
+    def _rows(langs: pa.Array, phrases: pa.Array, size: int, counts: np.ndarray, shares: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch([langs, phrases, np.full(len(counts), size, np.int32), counts, shares], schema=_FOUND)
+
+
+def _bundles(found: pa.Table, merge: int) -> pa.Table:
+    """Each share of the phrases as one Arrow stream."""
+    bundles = []
+    for share in range(_SHARES):
+        bundles.append(pa.BufferOutputStream())
+        with pa.ipc.new_stream(bundles[-1], _PHRASES) as writer:
+            writer.write(found.filter(pc.equal(found["share"], share)).drop_columns("share").combine_chunks())
+    data = [bundle.getvalue().to_pybytes() for bundle in bundles]
+    return pa.table({"merge": [merge] * _SHARES, "share": np.arange(_SHARES, dtype=np.int32), "bundle": data})
+
+
+def _merge_bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up the counts of equal phrases. If too many are distinct to be held, some come out more than once."""
+
+    def merged(tables: list[pa.Table]) -> pa.Table:
+        sums = pa.concat_tables(tables).group_by(_PHRASES.names[:3], use_threads=False).aggregate([("count", "sum")])
+        return sums.rename_columns(_PHRASES.names)
+
+    held, size = [_PHRASES.empty_table()], 0
+    for bundle in (bundle for batch in batches for bundle in batch["bundle"]):
+        held.append(pa.ipc.open_stream(bundle.as_py()).read_all())
+        if (size := size + len(held[-1])) >= _MERGED_AT_ONCE:
+            so_far = merged(held)
+            if 2 * len(so_far) >= _MERGED_AT_ONCE:
+                yield from so_far.to_batches()
+                so_far = _PHRASES.empty_table()
+            held, size = [so_far], len(so_far)
+    yield from merged(held).to_batches()
 
 
 def _frequent_entries(chunks: Iterable[np.ndarray], min_count: int) -> Iterator[np.ndarray]:

@@ -29,6 +29,8 @@ def brute_force(texts: list, langs: list, min_count: int) -> list[tuple]:
 @pytest.mark.parametrize(("fingerprint_bits", "block_bytes"), [(64, 1 << 20), (5, 1500)])
 def test_counts_are_exact_despite_collisions_and_long_texts(spark, monkeypatch, fingerprint_bits, block_bytes):
     monkeypatch.setattr(collocations, "BLOCK_BYTES", block_bytes)
+    monkeypatch.setattr(collocations, "_PARTS_PER_MERGE", 16)
+    monkeypatch.setattr(collocations, "_MERGED_AT_ONCE", 200)
     monkeypatch.setattr(dealing, "FAN_OUT_BITS", 2)
     monkeypatch.setattr(dealing, "_ENTRIES_AT_ONCE", 20)
     rng, words = random.Random(0), ["a", "A", "b", "É", "é", "c-d", "x\x00", "\x85"]
