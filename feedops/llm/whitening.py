@@ -7,6 +7,8 @@ their partial products, which Spark adds up.
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 import numpy as np
 import pyarrow as pa
@@ -55,7 +57,9 @@ class Whitening:
 
 def is_usable(vector: Column) -> Column:
     """Whether a vector is there and all its entries are finite numbers."""
-    return F.coalesce(F.forall(vector, lambda entry: F.abs(entry.cast("double")) < float("inf")), F.lit(False))
+    # A search gives null if it finds nothing but the array holds a null.
+    searches = [~F.array_contains(vector, F.lit(float(name)).cast("float")) for name in ("nan", "inf", "-inf")]
+    return reduce(and_, searches).eqNullSafe(True)
 
 
 def _filled(vectors: pa.Array, dimensions: int) -> np.ndarray:
@@ -85,11 +89,12 @@ def fit_whitening(embeddings: DataFrame, components: int = 32, column: str = "em
     Vectors that are null or hold a null or non-finite entry take no part. A repeated row counts each time, and a
     vector shorter than the longest is taken to be average in the dimensions that it lacks. Components without
     variance are left out, so no rows, or only equal ones, give none. Tied variances get any orthonormal directions;
-    each direction's largest entry is positive. Other columns are ignored.
+    each direction's largest entry is positive. Other columns are ignored. The rows are read once for each
+    product, so they should come from a table.
     """
     if components < 1:
         raise ValueError("at least one component is needed")
-    vectors = cut_lineage(_usable_vectors(embeddings, column), "whitening-vectors")
+    vectors = _usable_vectors(embeddings, column)
     rows, dimensions = vectors.agg(F.count("*"), F.greatest(F.max(F.size("vector")), F.lit(1))).first()
 
     def moments(centre: _Centre) -> tuple[np.ndarray, np.ndarray]:
@@ -150,35 +155,61 @@ def identity_error(embeddings: DataFrame, model: Whitening, column: str = "embed
     return float(np.abs(covariance - np.eye(size)).max(initial=0))
 
 
+def _fixed_point(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The usable vectors as whole numbers, of which a double holds those below 2 ** 52 exactly."""
+    for batch in batches:
+        vectors = batch["embedding"]
+        with np.errstate(over="ignore"):
+            entries = np.floor(STEPS * vectors.flatten().to_numpy(zero_copy_only=False).astype(float)) + OFFSET
+        lengths = pc.list_value_length(vectors).fill_null(0).to_numpy()
+        faults = np.bincount(np.repeat(np.arange(len(batch)), lengths), ~(np.abs(entries) < 2**52), len(batch))
+        fixed = pa.ListArray.from_arrays(np.cumulative_sum(lengths, dtype=np.int32, include_initial=True), entries)
+        yield batch.set_column(1, "vector", fixed).filter(pc.and_(vectors.is_valid(), pa.array(faults == 0)))
+
+
+def _whole_numbers(vectors: pa.Array, dimensions: int) -> np.ndarray:
+    return _Centre(np.zeros(dimensions))(vectors).astype(np.int64)
+
+
+def _deviation(vectors: DataFrame, rows: int, dimensions: int) -> Column:
+    """Each vector's exact sum of (n x - S) ** 2, or null if that does not fit 64 bits."""
+    shifts = range(0, 65, 13)
+
+    # Doubles add up digits of 13 bits without rounding for a trillion rows. The last digit is the sign.
+    def digit_sums(batch: pa.Array) -> np.ndarray:
+        numbers = _whole_numbers(batch, dimensions)
+        digits = [*(numbers >> shift & 8191 for shift in shifts[:-1]), numbers >> shifts[-1]]
+        return np.array([digit.sum(axis=0) for digit in digits])
+
+    digits = _sum_over(vectors.select("vector"), digit_sums, (len(shifts), dimensions))
+    sums = [sum(int(digit) << shift for digit, shift in zip(own, shifts, strict=True)) for own in digits.T]
+    quotients, rests = np.array([divmod(total, max(rows, 1)) for total in sums]).T
+
+    @F.arrow_udf("long")
+    def deviation(batch: pa.Array) -> pa.Array:
+        is_there, steps = _filled(batch, dimensions), _whole_numbers(batch, dimensions) - quotients
+        exact, rough = (np.sum((is_there * (size * steps - rests)) ** 2, axis=1) for size in (rows, float(rows)))
+        return pa.array(exact, mask=(rough > 1.5 * 2**63) | (exact < 0))
+
+    return deviation("vector")
+
+
 def whitened_embeddings(spark: SparkSession, tables_dir: str, components: int = 32) -> DataFrame:
     """Whiten the embeddings in fixed point: a row per usable vector and component, with the share that it `explained`.
 
     `deviation` is the exact sum over the dimensions of (n x - S) ** 2, for n vectors with the sums S; it is null
     if it does not fit 64 bits. A vector with an entry too large for fixed point is not usable.
     """
-    embeddings = spark.read.parquet(f"{tables_dir}/embeddings.parquet").where(is_usable(F.col("embedding")))
-    fixed = F.transform("embedding", lambda entry: F.try_add(F.floor(entry.cast("double") * STEPS), F.lit(OFFSET)))
-    vectors = embeddings.select("vec_id", fixed.alias("embedding")).where(F.array_min("embedding") > -(2**62))
-    vectors = cut_lineage(vectors.where(is_usable(F.col("embedding"))), "fixed-point-vectors")
-    model = fit_whitening(vectors, components)
-
-    # With S = n q + r, the difference n (x - q) - r needs no number as large as S.
-    entries = vectors.select(F.posexplode("embedding"))
-    sums = sorted(entries.groupBy("pos").agg(F.sum(F.col("col").cast("decimal(28,0)"))).collect())
-    divided = np.array([divmod(int(total), model.rows) for _, total in sums], np.int64).reshape(-1, 2)
-    quotients, rests = F.lit(divided[:, 0]), F.lit(divided[:, 1])
-
-    def distance(entry: Column, place: Column) -> Column:
-        return F.try_subtract(F.try_multiply(F.try_subtract(entry, quotients[place]), F.lit(model.rows)), rests[place])
-
-    deviation = F.aggregate(
-        F.transform("embedding", distance),
-        F.lit(0).cast("long"),
-        lambda total, one: F.try_add(total, F.try_multiply(one, one)),
-    )
+    embeddings = spark.read.parquet(f"{tables_dir}/embeddings.parquet")
+    embeddings = embeddings.select(F.col("vec_id").cast("long"), "embedding")
+    vectors = cut_lineage(embeddings.mapInArrow(_fixed_point, "vec_id long, vector array<double>"), "fixed-point")
+    model = fit_whitening(vectors, components, "vector")
+
+    deviation = _deviation(vectors, model.rows, len(model.directions))
     return (
-        vectors.select("vec_id", deviation.alias("deviation"), whiten(F.col("embedding"), model).alias("whitened"))
-        .select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+        vectors.select("vec_id", deviation.alias("deviation"), whiten(F.col("vector"), model).alias("whitened"))
+        .select("vec_id", "deviation", F.posexplode_outer("whitened").alias("place", "whitened"))
+        .dropna(subset="place")
         .select(
             "vec_id",
             (F.col("place") + 1).alias("component"),
@@ -186,6 +217,6 @@ def whitened_embeddings(spark: SparkSession, tables_dir: str, components: int =
             "deviation",
             "whitened",
             F.lit(model.variances / (model.total_variance or 1))[F.col("place")].alias("explained"),
-            F.lit(identity_error(vectors, model)).alias("identity_error"),
+            F.lit(identity_error(vectors, model, "vector")).alias("identity_error"),
         )
     )
