@@ -102,7 +102,7 @@ class _Lease:
         self._filesystem.create_dir(self._folder)
         deadline, pause = time.monotonic() + wait_s, 0.05
         while True:
-            holder, number = self._survey()
+            holder, number = self._look_around()
             if holder is None:
                 if self._claim(f"{number:09d}"):
                     return
@@ -111,7 +111,7 @@ class _Lease:
             time.sleep(pause * random.uniform(0.5, 1))
             pause = min(1.2 * pause, _LONGEST_PAUSE_S)
 
-    def _survey(self) -> tuple[str | None, int]:
+    def _look_around(self) -> tuple[str | None, int]:
         """Who else has a lease that has not expired, and the next free number."""
         entries = self._filesystem.get_file_info(fs.FileSelector(self._folder, allow_not_found=True))
         leases, holder = [entry for entry in entries if entry.is_file and entry.base_name.isdigit()], None
@@ -131,7 +131,7 @@ class _Lease:
         self._name, self._valid_until = name, began + self._expiry_s
         self._write_terms()
         # Two writers pick different numbers if an expired lease is withdrawn between their looks.
-        if self._survey()[0] is not None:
+        if self._look_around()[0] is not None:
             self.release()
             return False
         return True
