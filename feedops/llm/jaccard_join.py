@@ -5,9 +5,9 @@ A document of n shingles can only link to documents that occur in at least T = t
 1. All shingles are inverted. Lists of one document go, and equal lists become one list with a weight.
 2. Each document receives its lists of up to `max_list` members and runs DivideSkip: it merges the shorter ones
    with a heap and probes the longer ones by binary search.
-3. Lists beyond `max_list`, those of *frequent* shingles, are never assembled. Each document keeps its frequent
+3. Lists beyond `max_list`, those of *frequent* shingles, are never assembled whole. Each document keeps its frequent
    shingles sorted, and candidates that still lack overlap are probed there by binary search.
-4. Documents that could link through frequent shingles alone are paired by the rarest of these.
+4. Documents that could link through frequent shingles alone run DivideSkip on segments of those long lists.
 
 Finding groups must not cost all their pairs. So each document is first tried against its likeliest partners
 only, and afterwards just those candidates are examined that still lie in different groups. No link that
@@ -25,17 +25,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedops.llm.long_lists import divide, gather, links_across_groups, list_codes, suffices
 from feedops.llm.resources import by_size, cut_lineage
 from feedops.operators.components import connected_components
 
 _POSTINGS_PER_PART = 800_000
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
-# DivideSkip's balance between merging and probing, from Li, Lu and Lu (ICDE 2008).
-_MU = 0.0085
+# A batch of postings is cut into at most this many packs. More parts than that are reached in several steps.
+_FAN_OUT = 512
 
 
 def similar_groups(documents: DataFrame, words: int = 5, percent: int = 75, max_list: int = 64) -> DataFrame:
@@ -62,9 +63,9 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 75, max_
         .join(groups.toDF("other", "other_group"), "other", "left")
         .where(F.coalesce("group", "doc_id") != F.coalesce("other_group", "other"))
         .select("doc_id", "other", "overlap")
-        .unionByName(_pairs_across_groups(prefixes, groups, percent))
     )
-    bridges = cut_lineage(_probe(remaining, profiles, percent), "bridges")
+    bridges = _probe(remaining, profiles, percent).union(links_across_groups(prefixes, profiles, groups, percent))
+    bridges = cut_lineage(bridges, "bridges")
     if not bridges.isEmpty():
         groups = connected_components(groups.union(bridges))
     return sizes.join(groups.toDF("doc_id", "group"), "doc_id", "left").select(
@@ -91,11 +92,11 @@ def similar_pairs(documents: DataFrame, words: int = 5, percent: int = 75, max_l
     each_alone = sizes.select("doc_id", F.col("doc_id").alias("group"))
     pairs = (
         candidates.drop("is_link")
-        .unionByName(_pairs_across_groups(prefixes, each_alone, percent))
+        .unionByName(links_across_groups(prefixes, profiles, each_alone, percent).withColumn("overlap", F.lit(0)))
         .groupBy(F.greatest("doc_id", "other").alias("doc_id"), F.least("doc_id", "other").alias("other"))
         .agg(F.max("overlap").alias("overlap"))
     )
-    links = _measure(pairs, profiles).where(_suffices(F.col("n_common"), percent))
+    links = _measure(pairs, profiles).where(suffices(F.col("n_common"), percent))
     similarity = F.col("n_common") / (F.col("size") + F.col("other_size") - F.col("n_common"))
     links = links.select("doc_id", "other", "n_common", similarity.alias("similarity"), F.lit(False).alias("is_copy"))
 
@@ -125,13 +126,8 @@ def _find_candidates(
 
     partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     parts = max(partitions, (postings or 0) // _POSTINGS_PER_PART)
-    deal = partial(_deal_postings, words=words, parts=parts, max_list=max_list)
     index = (
-        # A task that is run again must form the same batches.
-        texts.select("doc_id", "text")
-        .sortWithinPartitions("doc_id")
-        .mapInArrow(deal, "part int, shingles binary, owners binary")
-        .repartitionById(parts, "part")
+        _postings_by_part(texts, words, parts, max_list)
         .groupBy("part")
         .applyInArrow(lambda part: _invert(part, max_list), "members array<long>, weight long, frequent array<long>")
     )
@@ -143,17 +139,28 @@ def _find_candidates(
     candidates = (
         queries.mapInArrow(partial(_search, percent=percent), found)
         .join(others, "other")
-        .where(_suffices(F.col("overlap") + F.least("n_frequent", "other_frequent"), percent))
-        .select("doc_id", "other", "overlap", _suffices(F.col("overlap"), percent).alias("is_link"))
+        .where(suffices(F.col("overlap") + F.least("n_frequent", "other_frequent"), percent))
+        .select("doc_id", "other", "overlap", suffices(F.col("overlap"), percent).alias("is_link"))
     )
     candidates = cut_lineage(candidates, "candidates")
     prefixes = cut_lineage(_frequent_prefixes(profiles, percent), "frequent-prefixes")
     return sizes, profiles, candidates, prefixes
 
 
-def _suffices(overlap: Column, percent: int) -> Column:
-    """Whether sets of `size` and `other_size` members link if they have this many in common."""
-    return 100 * overlap >= percent * (F.col("size") + F.col("other_size") - overlap)
+def _postings_by_part(texts: DataFrame, words: int, parts: int, max_list: int) -> DataFrame:
+    """Packs of all postings in at least this many parts, one to a task. A pack does not shrink as the parts grow."""
+    steps = max(1, math.ceil(math.log(parts, _FAN_OUT)))
+    ways, schema = math.ceil(parts ** (1 / steps)), "part int, shingles binary, owners binary"
+    # A task that is run again must form the same batches, so every step sorts its input.
+    deal = partial(_deal_postings, words=words, ways=ways, max_list=max_list)
+    packs = texts.select("doc_id", "text").sortWithinPartitions("doc_id").mapInArrow(deal, schema)
+    for reached in (ways**step for step in range(1, steps)):
+        packs = (
+            packs.repartitionById(reached, "part")
+            .sortWithinPartitions(F.xxhash64("shingles", "owners"))
+            .mapInArrow(partial(_deal_further, reached=reached, ways=ways, max_list=max_list), schema)
+        )
+    return packs.repartitionById(ways**steps, "part")
 
 
 def _profiles(index: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
@@ -215,48 +222,16 @@ def _pivot_pairs(prefixes: DataFrame, percent: int) -> DataFrame:
     return (
         entries.drop("cost")
         .join(pivots.hint("rebalance"), ["kind", "key"])
-        .where((F.col("doc_id") != F.col("other")) & _suffices(F.least("rest", "other_rest"), percent))
+        .where((F.col("doc_id") != F.col("other")) & suffices(F.least("rest", "other_rest"), percent))
         .groupBy("doc_id", "kind")
         .agg(F.min(F.struct("cost", "other"))["other"].alias("other"))
         .select("doc_id", "other", F.lit(0).alias("overlap"))
     )
 
 
-def _pairs_across_groups(prefixes: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """The pairs from different groups that frequent shingles alone might link."""
-    # Of the members of a group with the same tail, the smallest links to whatever another one links to.
-    entries = (
-        prefixes.join(groups.toDF("doc_id", "group"), "doc_id", "left")
-        .groupBy("shingle", "rest", "tail", F.coalesce("group", "doc_id").alias("group"))
-        .agg(F.min(F.struct("size", "doc_id")).alias("smallest"))
-        .select("shingle", "group", "smallest.doc_id", "smallest.size", "rest")
-    )
-    entries = cut_lineage(entries, "prefix-entries")
-    lists = (
-        entries.groupBy("shingle", "group")
-        .agg(F.count("*").alias("members"), F.min("size").alias("size"))
-        .groupBy("shingle")
-        .agg(F.max(F.struct("members", "group"))["group"].alias("largest"), F.min("size").alias("other_size"))
-        .hint("rebalance")
-    )
-    # The largest group of a list asks nothing, so its members never meet one another.
-    asks = (F.col("group") != F.col("largest")) & _suffices(F.col("rest"), percent)
-    is_asked = (F.col("other_group") == F.col("largest")) | (F.col("other_group") < F.col("group"))
-    return (
-        entries.join(lists, "shingle")
-        .where(asks)
-        .drop("other_size")
-        .hint("rebalance")
-        .join(entries.toDF("shingle", "other_group", "other", "other_size", "other_rest"), "shingle")
-        .where(is_asked & _suffices(F.least("rest", "other_rest"), percent))
-        .select("doc_id", "other", F.lit(0).alias("overlap"))
-        .distinct()
-    )
-
-
 def _probe(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
     """The pairs that link once their common frequent shingles are added to their `overlap`."""
-    return _measure(pairs, profiles).where(_suffices(F.col("n_common"), percent)).select("doc_id", "other")
+    return _measure(pairs, profiles).where(suffices(F.col("n_common"), percent)).select("doc_id", "other")
 
 
 def _measure(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -304,70 +279,75 @@ def _count_shingles(batches: Iterable[pa.RecordBatch], words: int) -> Iterator[p
         yield batch.drop_columns("text").append_column("size", sizes)
 
 
-def _deal_postings(
-    batches: Iterable[pa.RecordBatch], words: int, parts: int, max_list: int
+def _deal_postings(batches: Iterable[pa.RecordBatch], words: int, ways: int, max_list: int) -> Iterator[pa.RecordBatch]:
+    for batch in by_size(batches, "text", 8 << 20):
+        sets = list(_shingle_sets(batch, words))
+        shingles, owners = np.concatenate(sets), np.repeat(batch["doc_id"].to_numpy(), [len(one) for one in sets])
+        yield _pack(shingles, owners, 0, 1, ways, max_list)
+
+
+def _deal_further(
+    batches: Iterable[pa.RecordBatch], reached: int, ways: int, max_list: int
 ) -> Iterator[pa.RecordBatch]:
-    """Pack the postings of each batch into one row for each part of the index.
+    for packs in by_size(batches, "shingles", 8 << 20):
+        shingles, owners = _unpack(packs)
+        yield _pack(shingles.view(np.uint64), owners, packs["part"][0].as_py(), reached, ways, max_list)
+
+
+def _pack(
+    shingles: np.ndarray, owners: np.ndarray, part: int, reached: int, ways: int, max_list: int
+) -> pa.RecordBatch:
+    """Cut a batch of postings from one of `reached` parts into a row for each of its `ways` smaller parts.
 
     A shingle that is very common in the batch sends only `max_list + 1` postings to its own part, and the
     others, at least as many, to a part that depends on the batch. Both parts can tell that it is frequent.
     """
-    for batch in by_size(batches, "text", 8 << 20):
-        sets = list(_shingle_sets(batch, words))
-        shingles, owners = np.concatenate(sets), np.repeat(batch["doc_id"].to_numpy(), [len(one) for one in sets])
-        part = (shingles % np.uint64(parts)).astype(np.min_scalar_type(parts))
-
-        by_shingle = np.argsort(shingles)
-        firsts = np.flatnonzero(np.diff(shingles[by_shingle], prepend=~shingles[by_shingle[:1]]))
-        counts = np.diff(firsts, append=len(shingles))
-        salt = xxhash.xxh3_64_intdigest(str(batch["doc_id"][0]))
-        for first, count in zip(firsts[counts > 2 * max_list + 1], counts[counts > 2 * max_list + 1]):
-            surplus = np.sort(by_shingle[first : first + count])[max_list + 1 :]
-            part[surplus] = (int(part[surplus[0]]) + salt) % parts
-
-        by_part = np.argsort(part, kind="stable")
-        numbers, firsts = np.unique(part[by_part], return_index=True)
-        packs = np.split(by_part, firsts)[1:]
-        steps = [zstandard.compress(np.diff(owners[pack], prepend=0).tobytes(), 1) for pack in packs]
-        yield pa.record_batch(
-            {
-                "part": numbers.astype(np.int32),
-                "shingles": pa.array([shingles[pack].tobytes() for pack in packs], pa.binary()),
-                "owners": pa.array(steps, pa.binary()),
-            }
-        )
+    way = (shingles // np.uint64(reached) % np.uint64(ways)).astype(np.min_scalar_type(ways))
+
+    by_shingle = np.argsort(shingles)
+    firsts = np.flatnonzero(np.diff(shingles[by_shingle], prepend=~shingles[by_shingle[:1]]))
+    counts = np.diff(firsts, append=len(shingles))
+    salt = xxhash.xxh3_64_intdigest(owners[:1].tobytes(), reached)
+    for first, count in zip(firsts[counts > 2 * max_list + 1], counts[counts > 2 * max_list + 1]):
+        surplus = np.sort(by_shingle[first : first + count])[max_list + 1 :]
+        way[surplus] = (int(way[surplus[0]]) + salt) % ways
+
+    by_way = np.argsort(way, kind="stable")
+    numbers, firsts = np.unique(way[by_way], return_index=True)
+    packs = np.split(by_way, firsts)[1:]
+    steps = [zstandard.compress(np.diff(owners[pack], prepend=0).tobytes(), 1) for pack in packs]
+    return pa.record_batch(
+        {
+            "part": part + reached * numbers.astype(np.int32),
+            "shingles": pa.array([shingles[pack].tobytes() for pack in packs], pa.binary()),
+            "owners": pa.array(steps, pa.binary()),
+        }
+    )
 
 
-def _invert(packs: pa.Table, max_list: int) -> pa.Table:
-    """One part of the index: its distinct lists with their `weight`, and each document's `frequent` shingles."""
+def _unpack(packs: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     shingles = np.frombuffer(b"".join(packs["shingles"].to_pylist()), np.int64)
     steps = (np.frombuffer(zstandard.decompress(pack), np.int64) for pack in packs["owners"].to_pylist())
-    owners = np.concatenate([np.cumsum(pack) for pack in steps])
+    return shingles, np.concatenate([np.cumsum(pack) for pack in steps])
+
+
+def _invert(packs: pa.Table, max_list: int) -> pa.Table:
+    """One part of the index: its distinct lists with their `weight`, and each document's `frequent` shingles."""
+    shingles, owners = _unpack(packs)
     shingles, list_no, counts = np.unique(shingles, return_inverse=True, return_counts=True)
     is_shared = counts[list_no] > 1
     list_no, (doc_ids, owner_no) = list_no[is_shared], np.unique(owners[is_shared], return_inverse=True)
     is_frequent = counts[list_no] > max_list
 
-    holders, frequent = _gather(owner_no[is_frequent], list_no[is_frequent], shingles)
-    _, lists = _gather(list_no[~is_frequent], owner_no[~is_frequent], doc_ids)
-    # Equal lists are found by viewing each list as a string of bytes.
-    buffers = [None, pa.py_buffer(lists.offsets.to_numpy().astype(np.int64) * 8), lists.values.buffers()[1]]
-    codes = pa.Array.from_buffers(pa.large_binary(), len(lists), buffers).dictionary_encode().indices
-    _, distinct, weights = np.unique(codes.to_numpy(), return_index=True, return_counts=True)
+    holders, frequent = gather(owner_no[is_frequent], list_no[is_frequent], shingles)
+    _, lists = gather(list_no[~is_frequent], owner_no[~is_frequent], doc_ids)
+    _, distinct, weights = np.unique(list_codes(lists), return_index=True, return_counts=True)
 
     alone = pa.ListArray.from_arrays(np.arange(len(holders) + 1), doc_ids[holders])
     tables = [{"members": lists.take(distinct), "weight": weights}, {"members": alone, "frequent": frequent}]
     return pa.concat_tables(map(pa.table, tables), promote_options="default")
 
 
-def _gather(keys: np.ndarray, codes: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, pa.ListArray]:
-    """The distinct keys, and for each the distinct `values[code]` that go with it, in the order of their codes."""
-    pairs = np.sort(keys * len(values) + codes)
-    keys, codes = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], max(len(values), 1))
-    firsts = np.flatnonzero(np.diff(keys, prepend=-1))
-    return keys[firsts], pa.ListArray.from_arrays(np.append(firsts, len(keys)), values[codes])
-
-
 def _search(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """For each document, those that occur in enough of its lists if they share all its frequent shingles too."""
     for batch in batches:
@@ -385,15 +365,9 @@ def _search(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[pa.Reco
 
 def divide_skip(lists: list[list[int]], weights: list[int], threshold: int) -> Iterator[tuple[int, int]]:
     """Each id whose lists weigh `threshold` or more together, with that weight. The lists are sorted and not empty."""
-    longest = max(map(len, lists), default=1)
-    allowance = min(threshold - 1, int(threshold / (_MU * math.log2(longest) + 1)))
-    probed, heap, needed = [], [], threshold
-    for number in sorted(range(len(lists)), key=lambda number: -len(lists[number])):
-        if weights[number] <= allowance:
-            probed.append(number)
-            allowance, needed = allowance - weights[number], needed - weights[number]
-        else:
-            heapq.heappush(heap, (lists[number][0], number))
+    merged, probed = divide(lists, weights, threshold)
+    heap = sorted((lists[number][0], number) for number in merged)
+    needed = threshold - sum(weights[number] for number in probed)
 
     while heap:
         # An id before the one at which the weight is reached cannot qualify, so all lists skip to that one.

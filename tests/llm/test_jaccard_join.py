@@ -3,8 +3,10 @@ import re
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pytest
 
+from feedops.llm import jaccard_join, long_lists
 from feedops.llm.jaccard_join import divide_skip, near_duplicate_groups, similar_groups, similar_pairs
 from tests.comparison import assert_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, recorded_texts
@@ -50,6 +52,17 @@ def test_divide_skip_matches_counting():
         assert list(divide_skip(lists, weights, threshold)) == expected
 
 
+def test_the_search_of_a_segment_matches_counting():
+    rng = np.random.default_rng(0)
+    for _ in range(500):
+        lists = [np.sort(rng.choice(30, rng.integers(1, 26), replace=False)) for _ in range(rng.integers(13))]
+        weights, totals = rng.choice([1, 1, 2, 9], len(lists)), np.zeros(30)
+        for members, weight in zip(lists, weights):
+            totals[members] += weight
+        required = rng.integers(1, weights.sum() + 2) + rng.integers(3, size=30)
+        assert long_lists.reaching(lists, weights, required).tolist() == np.flatnonzero(totals >= required).tolist()
+
+
 def test_the_threshold_is_exact_and_links_form_chains(spark):
     rng = random.Random(1)
     words, others, long = prose(rng, 99).split(), prose(rng, 104).split(), prose(rng, 150_000)
@@ -90,6 +103,33 @@ def test_pairs_are_all_links_between_different_texts_and_one_for_each_copy(spark
     assert_rows(similar_pairs(frame, words=width, max_list=max_list), expected)
 
 
+def test_small_segments_and_postings_dealt_in_three_steps_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(long_lists, "SEGMENT_POSTINGS", 1000)
+    monkeypatch.setattr(jaccard_join, "_POSTINGS_PER_PART", 2000)
+    monkeypatch.setattr(jaccard_join, "_FAN_OUT", 2)
+    texts = crowded_texts(random.Random(3), 1)
+    pairs = similar_pairs(documents(spark, texts), words=1, max_list=2)
+    assert_rows(pairs, brute_force_pairs(dict(enumerate(texts)), 1))
+
+
+def test_documents_made_of_shared_paragraphs_cost_rows_in_proportion_to_their_number(spark, monkeypatch):
+    rng, rows, cut_lineage = random.Random(4), Counter(), long_lists.cut_lineage
+    paragraphs = [prose(rng, 40) for _ in range(30)]
+
+    def counting(table, name):
+        table = cut_lineage(table, name)
+        if name in ("visits", "bridges"):
+            rows[len(texts)] += table.count()
+        return table
+
+    monkeypatch.setattr(long_lists, "cut_lineage", counting)
+    monkeypatch.setattr(jaccard_join, "cut_lineage", counting)
+    for number in (500, 1000):
+        texts = ["\n".join(rng.sample(paragraphs, 8)) for _ in range(number)]
+        assert_rows(similar_groups(documents(spark, texts)), brute_force(dict(enumerate(texts))))
+    assert 0 < rows[1000] < 2.5 * rows[500]
+
+
 def test_no_documents_have_no_pairs(spark):
     assert similar_pairs(documents(spark, [])).collect() == []
 
