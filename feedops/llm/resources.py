@@ -1,11 +1,14 @@
 """Keep the memory of a Python task and the disk of a job with many steps within bounds."""
 
+import threading
+from collections import Counter
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from feedops.sources.folders import shared_folder
 
@@ -14,6 +17,11 @@ _STEP_SETTINGS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": str(6 << 20),
 }
 
+# For each session: how many steps are running, and the settings that it had before the first of them.
+_running_steps: Counter[SparkSession] = Counter()
+_own_settings: dict[SparkSession, dict[str, str]] = {}
+_settings_lock = threading.Lock()
+
 
 def cut_lineage(rows: DataFrame, name: str) -> DataFrame:
     """Like `checkpoint()`, but into a compressed table in the shared folder, and the shuffles behind it are freed.
@@ -23,17 +31,31 @@ def cut_lineage(rows: DataFrame, name: str) -> DataFrame:
     heap twice over. A lost executor costs no more than the step that is running.
     """
     spark, folder = rows.sparkSession, shared_folder(rows.sparkSession, name)
-    before = {setting: spark.conf.get(setting) for setting in _STEP_SETTINGS}
-    try:
-        for setting, value in _STEP_SETTINGS.items():
-            spark.conf.set(setting, value)
+    with _step_settings(spark):
         rows.write.parquet(folder, compression="zstd")
-    finally:
-        for setting, value in before.items():
-            spark.conf.set(setting, value)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def _step_settings(spark: SparkSession) -> Iterator[None]:
+    """Steps of several threads may overlap. The session gets its own settings back when the last one ends."""
+    with _settings_lock:
+        if not _running_steps[spark]:
+            _own_settings[spark] = {setting: spark.conf.get(setting) for setting in _STEP_SETTINGS}
+            for setting, value in _STEP_SETTINGS.items():
+                spark.conf.set(setting, value)
+        _running_steps[spark] += 1
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            _running_steps[spark] -= 1
+            if not _running_steps[spark]:
+                del _running_steps[spark]
+                for setting, value in _own_settings.pop(spark).items():
+                    spark.conf.set(setting, value)
+
+
 def by_size(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that each holds at most `max_bytes` of a text or binary column, or else one row."""
     for batch in batches:
