@@ -4,10 +4,14 @@ All languages share the pieces of one public vocabulary, and each has its own pr
 likelihood of a word is the sum, over all ways to cut it into pieces, of the product of their probabilities;
 the forward algorithm computes it. Training is expectation maximisation over the same lattices.
 No piece spans two words, so a word that was seen shortly before is not worked out again.
+
+The words of a text are not independent, so the plain posterior is near 1 even for a text in two languages.
+Calibration learns how much the evidence of a text of each length is really worth.
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -28,6 +32,9 @@ _SMOOTHING = 0.001
 _WORD_BYTES = 128
 _LATTICE_CELLS = 1 << 20
 
+# The pairs of `trust` and `correlation` that calibration chooses from.
+_DAMPINGS = list(product(np.geomspace(1, 0.05, 12).tolist(), [0.0, *np.geomspace(1e-4, 1, 13).tolist()]))
+
 
 class Vocabulary:
     """The pieces of a SentencePiece model as a trie of bytes. Every single byte is a piece, so any word can be cut."""
@@ -113,12 +120,17 @@ class Lattice:
 
 @dataclass
 class LanguageModel:
-    """`log_probs` has a row for each piece, a column for each language, and a last, uniform one for any other text."""
+    """`log_probs` has a row for each piece, a column for each language, and a last, uniform one for any other text.
+
+    A text of n words counts as `trust * n / (1 + correlation * (n - 1))` independent ones.
+    """
 
     vocabulary: Vocabulary
     languages: list[str]
     log_probs: np.ndarray
     log_priors: np.ndarray
+    trust: float = 1.0
+    correlation: float = 0.0
 
     def score_words(self, words: pa.Array) -> pa.FixedSizeListArray:
         """The log likelihood of each word under each column of `log_probs`; 0 for the empty word."""
@@ -142,6 +154,18 @@ class LanguageModel:
         sums = [np.add.reduceat(column.copy().take(word_nos), firsts) for column in of_words.T]
         return np.column_stack(sums) + self.log_priors
 
+    def evidence(self, texts: pa.Array, score_words: Callable[[pa.Array], pa.Array]) -> tuple[np.ndarray, np.ndarray]:
+        """The result of `score_texts` for any amount of text, and the number of words in each text."""
+        # The table of distinct words has a column for each language, so more languages mean smaller chunks.
+        chunks = list(by_size([pa.record_batch({"text": texts})], "text", (20 << 20) // len(self.log_priors)))
+        words = [pc.list_value_length(pc.utf8_split_whitespace(chunk["text"].fill_null(""))) for chunk in chunks]
+        return np.concatenate([self.score_texts(chunk["text"], score_words) for chunk in chunks]), np.concatenate(words)
+
+    def log_posteriors(self, joint: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """The log probability of each language if the text is in any of them. The damping keeps their order."""
+        damped = joint[:, :-1] * (self.trust / (1 + self.correlation * (words - 1)))[:, None]
+        return damped - np.logaddexp.reduce(damped, axis=1, keepdims=True)
+
 
 def train_language_model(
     labelled: DataFrame,
@@ -158,16 +182,13 @@ def train_language_model(
     """
     vocabulary = Vocabulary(model_file)
     labelled = labelled.select("doc_id", "text", "lang").where(F.col("lang").isNotNull())
-    sizes = dict(labelled.groupBy("lang").count().take(max_languages + 1))
-    if len(sizes) > max_languages:
-        raise ValueError(f"the labels name more than {max_languages} languages")
+    sizes = _label_counts(labelled, max_languages)
     languages = sorted(sizes)
 
-    language = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1
-    rows_of_language = F.get(F.lit([sizes[name] for name in languages]).cast("array<long>"), language)
+    place, _ = _place_among_labels(sizes)
     words = (
-        labelled.where(F.pmod(F.xxhash64("doc_id", "text"), rows_of_language) < documents_per_language)
-        .select(language.alias("language"), F.explode(F.split("text", r"(?U)\s+")).alias("word"))
+        labelled.where(place < documents_per_language)
+        .select(_label_number(languages).alias("language"), F.explode(F.split("text", r"(?U)\s+")).alias("word"))
         .where(F.col("word") != "")
         .groupBy("language", "word")
         .count()
@@ -195,6 +216,56 @@ def train_language_model(
     return LanguageModel(vocabulary, languages, log_probs, np.log(priors / priors.sum()))
 
 
+def calibrate(model: LanguageModel, labelled: DataFrame, documents_per_language: int = 1000) -> LanguageModel:
+    """The same predictions, with the scores that fit the labels of `text` and `lang` best, by their log loss.
+
+    About `documents_per_language` rows are used. They come from the other end of the order in which training chooses,
+    so training has not seen them if a language has enough for both. Labels are smoothed by the rule of succession,
+    so that a sample without errors does not prove certainty. Rows without a letter or a learnt label are passed
+    over, and without any other the model stays as it is. A repeated row counts each time; other columns are ignored.
+    """
+    labelled = labelled.select("doc_id", "text", "lang").where(F.col("lang").isin(model.languages))
+    place, rows = _place_among_labels(_label_counts(labelled, len(model.languages)))
+    sample = labelled.where((rows - place <= documents_per_language) & F.col("text").rlike(r"\pL"))
+
+    def losses(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals, score_words = np.zeros((len(_DAMPINGS), 3)), remembering(model.score_words)
+        for batch in by_size(batches, "text", 8 << 20):
+            evidence, labels = model.evidence(batch["text"], score_words), batch["label"].to_numpy()
+            for total, (trust, correlation) in zip(totals, _DAMPINGS):
+                loss = -replace(model, trust=trust, correlation=correlation).log_posteriors(*evidence)
+                total += len(labels), loss[np.arange(len(labels)), labels].sum(), loss.mean(axis=1).sum()
+        yield pa.record_batch([np.arange(len(totals)), *totals.T], ["damping", "texts", "of_label", "of_any"])
+
+    totals = (
+        sample.select("text", _label_number(model.languages).alias("label"))
+        .mapInArrow(losses, "damping long, texts double, of_label double, of_any double")
+        .groupBy("damping")
+        .agg(F.sum("texts").alias("texts"), (F.sum("texts") * F.sum("of_label") + 2 * F.sum("of_any")).alias("loss"))
+    )
+    if (best := totals.where(F.col("texts") > 0).orderBy("loss", "damping").first()) is None:
+        return model
+    trust, correlation = _DAMPINGS[best.damping]
+    return replace(model, trust=trust, correlation=correlation)
+
+
+def _label_counts(labelled: DataFrame, max_languages: int) -> dict[str, int]:
+    sizes = dict(labelled.groupBy("lang").count().take(max_languages + 1))
+    if len(sizes) > max_languages:
+        raise ValueError(f"the labels name more than {max_languages} languages")
+    return sizes
+
+
+def _label_number(languages: list[str]) -> Column:
+    return F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1
+
+
+def _place_among_labels(sizes: dict[str, int]) -> tuple[Column, Column]:
+    """A row's place, by a hash, among the rows with its label, and the number of these."""
+    rows = F.get(F.lit(list(sizes.values())).cast("array<long>"), _label_number(list(sizes)))
+    return F.pmod(F.xxhash64("doc_id", "text"), rows), rows
+
+
 def identify_language(text: Column, model: LanguageModel) -> Column:
     """A struct of the likeliest learnt language of the whole text, `lang`, and its posterior probability, `score`.
 
@@ -207,11 +278,10 @@ def identify_language(text: Column, model: LanguageModel) -> Column:
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         score_words = remembering(model.score_words)
         for texts in batches:
-            # The table of distinct words has a column for each language, so more languages mean smaller chunks.
-            chunks = by_size([pa.record_batch({"text": texts})], "text", (20 << 20) // len(model.log_priors))
-            joint = np.concatenate([model.score_texts(chunk["text"], score_words) for chunk in chunks])
+            joint, words = model.evidence(texts, score_words)
             best = joint[:, :-1].argmax(axis=1)
-            score = np.exp(joint[np.arange(len(texts)), best] - np.logaddexp.reduce(joint, axis=1))
+            in_any = np.logaddexp.reduce(joint[:, :-1], axis=1) - np.logaddexp.reduce(joint, axis=1)
+            score = np.exp(in_any + model.log_posteriors(joint, words)[np.arange(len(texts)), best])
             has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False)
             lang = pc.if_else(has_letter, pa.array(model.languages).take(best), UNDETERMINED)
             yield pa.StructArray.from_arrays([lang, pc.if_else(has_letter, score, 0.0)], ["lang", "score"])
@@ -225,7 +295,8 @@ def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predict the language of every document, having learnt from four fifths of them; the others are `held_out`."""
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text", "lang")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    prediction = identify_language(F.col("text"), train_language_model(documents.where(~held_out)))
+    training = documents.where(~held_out)
+    prediction = identify_language(F.col("text"), calibrate(train_language_model(training), training))
     return documents.select("doc_id", held_out.alias("held_out"), prediction.alias("prediction")).select(
         "doc_id", "held_out", F.col("prediction.lang").alias("lang_pred"), "prediction.score"
     )

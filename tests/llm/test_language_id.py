@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from feedops.llm.language_id import (
     LanguageModel,
     Vocabulary,
+    calibrate,
     identify_language,
     predicted_languages,
     train_language_model,
@@ -85,6 +86,24 @@ def test_whole_texts_decide_and_odd_ones_are_defined(spark):
     assert all(0 <= prediction.score <= 1 for prediction in found.values())
 
 
+def test_calibration_keeps_predictions_and_makes_scores_match_the_share_of_right_labels(spark):
+    rng = random.Random(1)
+    spoken = ["aa", "bb"] * 200
+    texts = [prose(rng, 80, LETTERS[language]) for language in spoken]
+    plain = train_language_model(documents(spark, texts[:100], lang=spoken[:100]), passes=1)
+    # Every fifth label is wrong.
+    labels = [spoken[number + 1] if number % 5 == 0 else spoken[number] for number in range(100, 400)]
+    model = calibrate(plain, documents(spark, [*texts[100:], None, "", "text"], lang=[*labels, "aa", "bb", "unknown"]))
+
+    mixed = prose(rng, 500, LETTERS["aa"]) + " " + prose(rng, 500, LETTERS["bb"])
+    both = [identify_language(F.col("text"), one) for one in (plain, model)]
+    found = {row[0]: row[1:] for row in documents(spark, [mixed, *texts[100:]]).select("text", *both).collect()}
+    assert all(before.lang == after.lang and before.score > 0.99 for before, after in found.values())
+    assert found.pop(mixed)[1].score < 0.6
+    assert np.mean([after.score for _, after in found.values()]) == pytest.approx(0.8, abs=0.03)
+    assert calibrate(plain, documents(spark, [], lang=[])) is plain
+
+
 def test_held_out_accuracy_on_recorded_documents(spark, recorded):
     labels = {row["doc_id"]: row["lang"] for row in pq.read_table(f"{recorded}/documents.parquet").to_pylist()}
     rows = predicted_languages(spark, recorded).collect()
