@@ -46,6 +46,7 @@ def tokenize_into_pieces(
 
     Returns per piece `doc_id`, `start`, `length`, `doc_tokens` and `ids` as little-endian unsigned 32-bit integers.
     A null or empty text gives just `end_id`. Every row is a document, whatever its `doc_id`, null or repeated.
+    A very long text gives as many pieces as it needs. Other columns are ignored, and no rows give no rows.
     """
     vocabulary = read_vocabulary(tokenizer_file)
 
@@ -71,6 +72,7 @@ def pack(pieces: DataFrame, window: int = 4096, depth: int = 3) -> DataFrame:
 
     The pieces need `doc_id`, `start` and a `length` from 1 to `window`. Their other columns are carried along,
     but for earlier ones of the two new names. Repeated pieces each get a place. No pieces give no rows.
+    Pieces that tie in length are interchangeable: each takes one of the places planned for that length.
     """
     spark = pieces.sparkSession
     carried = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("piece"))

@@ -95,6 +95,7 @@ def encode_with_offsets(
 
     Where several pieces make up one character, the last gets all its bytes. A null or empty text has no ids and
     one border. Rows are encoded one by one, whatever their `doc_id`; other columns are ignored.
+    A very long text is encoded whole, a repeated row is encoded again, and no rows give no rows.
     `with_decoded` adds the text that the ids spell, and saves the second Python process that `decode` would need.
     """
     vocabulary = read_vocabulary(model_file)

@@ -62,6 +62,30 @@ def test_least_squares_find_a_perfect_packing_that_greed_misses():
     assert max(one.first_sequence + one.pieces // one.per_sequence for one in plan) == 10**12
 
 
+def fewest_sequences(lengths: list[int], window: int) -> int:
+    """Try every place for every piece."""
+    fillings = {()}
+    for length in lengths:
+        fillings = {
+            tuple(sorted((*filling[:place], held + length, *filling[place + 1 :])))
+            for filling in fillings
+            for place, held in enumerate((*filling, 0))
+            if held + length <= window
+        }
+    return min(map(len, fillings))
+
+
+def test_small_cases_need_at_most_one_sequence_more_than_an_exhaustive_search():
+    rng, excess = random.Random(2), Counter()
+    for _ in range(200):
+        lengths = [rng.randint(1, 9) for _ in range(rng.randint(1, 10))]
+        plan = plan_packing(Counter(lengths), window=10)
+        assert sum(one.pieces for one in plan) == len(lengths)
+        used = max(one.first_sequence + one.pieces // one.per_sequence for one in plan)
+        excess[used - fewest_sequences(lengths, 10)] += 1
+    assert set(excess) <= {0, 1} and excess[0] >= 180
+
+
 def test_sequences_give_back_every_id(spark):
     rng = random.Random(1)
     texts = [*ODD_TEXTS, *(prose(rng, rng.randrange(40)) for _ in range(200)), prose(rng, 20_000), *["same text"] * 100]
