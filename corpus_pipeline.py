@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedops.llm.jaccard_join import similar_groups
-from feedops.llm.language_id import LanguageModel, identify_language, train_language_model
+from feedops.llm.language_id import LanguageModel, calibrate, identify_language, train_language_model
 from feedops.llm.packing import pack, tokenize_into_pieces
 from feedops.llm.repeats import without_repeats
 from feedops.sources.folders import shared_folder
@@ -34,7 +34,7 @@ def keep_known_languages(
     without any label, raise an error, since everything would be dropped. Null texts and those without a letter go.
     A document's own label, null or wrong, does not decide, and repeated rows stay.
     """
-    model = model or train_language_model(docs)
+    model = model or calibrate(train_language_model(docs), docs)
     wanted = sorted(model.languages if languages is None else languages)
     if (not wanted or set(wanted) - set(model.languages)) and not docs.isEmpty():
         raise ValueError(f"cannot keep the languages {wanted} with a model of {model.languages}; pass a trained model")
