@@ -1,8 +1,8 @@
 """The files that runs could not read: why, how often, and whether a later run got them.
 
-A fault belongs to one file of one feed at one step: 'download', 'extraction', 'load', 'adoption', or 'catch_up' for
-a file that is listed as held before the mirror has its bytes. It stays open, and is tried again by every run,
-until it has 'succeeded' or is 'superseded' because its feed no longer needs the file.
+A fault belongs to one file of one feed at one step: 'download', 'extraction', 'load', 'adoption', 'stream', or
+'catch_up' for a file that is listed as held before the mirror has its bytes. It stays open, and is tried again by
+every run, until it has 'succeeded' or is 'superseded' because its feed no longer needs the file.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -3,13 +3,14 @@
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from feedops.defaults import BATCH_BYTES, EVERY_SECOND
 from feedops.functions.file_names import newest_first
+from feedops.functions.times import iso_text
 from feedops.plans.archives import ARCHIVE, extract_blocks, split_lines
 from feedops.plans.freshness import local_versions, parse_polls
 from feedops.plans.refresh import SNAPSHOTS, adopt_versions, record_versions, store_snapshots
@@ -18,6 +19,7 @@ from feedops.sources import schemas
 from feedops.sources.folders import compact_loads, current_rows, ensure_checkpoint_dir, live_loads, new_load
 from feedops.sources.inputs import read_input
 from feedops.sources.leases import lease
+from feedops.streaming.retries import RetryQueue
 
 ANNOUNCEMENTS = "feed string, version_ts timestamp_ntz, poll_id bigint"
 STREAMED_LINES = (
@@ -66,7 +68,8 @@ def follow_snapshots(
 
     Feeds outside the catalogue in `tables_dir`, and those whose version file is unreadable, are left
     alone. Only versions decide, so the order of arrival does not matter and a replayed batch changes nothing.
-    Each batch takes the mirror's lease, so refreshes may run in between.
+    Each batch takes the mirror's lease, so refreshes may run in between. A snapshot whose file cannot be read is
+    tried again with every batch and at every start, until its feed holds that version or a later one.
     """
     ensure_checkpoint_dir(spark)
     with lease(spark, store):
@@ -76,26 +79,39 @@ def follow_snapshots(
         spark.readStream.schema(schemas.LINKED_SNAPSHOTS)
         .option("maxBytesPerTrigger", BATCH_BYTES)
         .parquet(f"{inbox}/csv_snapshots.parquet")
-        .where(F.col("body").isNotNull() | F.col("path").isNotNull())
     )
+    retries = RetryQueue(spark, store, schemas.LINKED_SNAPSHOTS, SNAPSHOT, iso_text(F.col("version_ts")))
 
-    @lease(spark, store)
-    def store_newer(batch: DataFrame, batch_id: int) -> None:
+    def held() -> DataFrame:
         commits = spark.read.schema(schemas.FEED_STATE).parquet(*live_loads(spark, f"{store}/socrata/commits"))
-        fetchable = open_snapshots(batch).where(F.col("opening").isNotNull())
-        due = (
+        return local_versions(commits)
+
+    def later_than_held(versions: DataFrame) -> DataFrame:
+        return (
             feeds.where(F.col("family") == "socrata")
-            .join(fetchable.groupBy("feed").agg(F.max("version_ts").alias("version_ts")), "feed")
-            .join(local_versions(commits), "feed", "left")
+            .join(versions, "feed")
+            .join(held(), "feed", "left")
             .where(~F.col("unreadable").eqNullSafe(True))
             .where(F.col("local_ts").isNull() | (F.col("version_ts") > F.col("local_ts")))
-            .select("feed", "version_ts", "last_commit")
-            .checkpoint()
         )
-        if not due.isEmpty():
-            record_versions(due.join(store_snapshots(batch, due, store), SNAPSHOT, "left_anti"), store)
 
-    writer = snapshots.writeStream.foreachBatch(store_newer)
+    @lease(spark, store)
+    def store_newer(batch: DataFrame, batch_id: int) -> None:
+        tried = retries.added_to(batch)
+        opened = open_snapshots(tried)
+        newest = opened.where(F.col("opening").isNotNull()).groupBy("feed").agg(F.max("version_ts").alias("version_ts"))
+        due = later_than_held(newest).select("feed", "version_ts", "last_commit").checkpoint()
+        faults = due.select(*SNAPSHOT, F.lit(None).cast("string").alias("fault")).limit(0)
+        if not due.isEmpty():
+            faults = store_snapshots(tried, due, store)
+            record_versions(due.join(faults, SNAPSHOT, "left_anti"), store)
+        if has_files := "fault" in opened.columns:
+            faults = faults.unionByName(opened.select(*SNAPSHOT, "fault").dropna(subset="fault"))
+        if has_files or tried is not batch:
+            retries.settle(tried, later_than_held(faults), held().withColumnRenamed("local_ts", "version_ts"))
+
+    landed = retries.waking(snapshots).where(F.col("body").isNotNull() | F.col("path").isNotNull())
+    writer = landed.writeStream.foreachBatch(store_newer)
     return writer.trigger(**trigger).start(checkpointLocation=f"{store}/checkpoint")
 
 
@@ -123,6 +139,8 @@ def follow_archives(
 
     The table is partitioned by outcome. A rejected archive has one row under its reason, and an
     empty member one under 'extracted'; both have a null line. A replayed batch replaces its own load.
+    An archive whose file cannot be read gets a row with the `fault`, and is tried again with every batch and at
+    every start until it can be read or lands anew.
     """
     feeds = read_input(spark, tables_dir, "feeds")
     archives = (
@@ -130,24 +148,33 @@ def follow_archives(
         .option("maxBytesPerTrigger", BATCH_BYTES)
         .parquet(f"{inbox}/archives.parquet")
     )
+    retries = RetryQueue(spark, store, schemas.LINKED_ARCHIVES, ARCHIVE, F.col("file_name"))
 
     def extract(batch: DataFrame, batch_id: int) -> None:
-        lines = split_lines(extract_blocks(batch, feeds)).to(StructType.fromDDL(STREAMED_LINES))
-        lines.write.partitionBy("outcome").parquet(new_load(spark, f"{store}/lines", batch_id))
+        tried, folder = retries.added_to(batch, batch_id), new_load(spark, f"{store}/lines", batch_id)
+        lines = split_lines(extract_blocks(tried, feeds)).to(StructType.fromDDL(STREAMED_LINES))
+        lines.write.partitionBy("outcome").parquet(folder)
+        unreadable = spark.read.schema(STREAMED_LINES).parquet(folder).where(F.col("outcome") == "unreadable")
+        retries.settle(tried, unreadable.dropna(subset="fault"), tried, batch_id)
         compact_loads(spark, f"{store}/lines", STREAMED_LINES, partition_by=["outcome"])
 
-    writer = archives.writeStream.foreachBatch(extract)
+    writer = retries.waking(archives).writeStream.foreachBatch(extract)
     return writer.trigger(**trigger).start(checkpointLocation=f"{store}/checkpoint")
 
 
 def extraction_summary(spark: SparkSession, store: str) -> DataFrame:
-    """Per feed: archives extracted and rejected so far, lines written, and the newest archive extracted."""
+    """Per feed: archives extracted and rejected so far, lines written, and the newest archive extracted.
+
+    An archive whose file could not be read counts as rejected until it has been read.
+    """
     lines = current_rows(spark, f"{store}/lines", STREAMED_LINES, [])
 
     is_extracted = F.col("outcome") == "extracted"
     return (
         lines.groupBy(*ARCHIVE, "period", "outcome")
-        .agg(F.count("line").alias("line_count"))
+        .agg(F.count("line").alias("line_count"), F.bool_or(F.col("fault").isNull()).alias("was_read"))
+        .withColumn("was_ever_read", F.bool_or("was_read").over(Window.partitionBy(*ARCHIVE)))
+        .where(F.col("was_read") == F.col("was_ever_read"))
         .groupBy("feed")
         .agg(
             F.count_if(is_extracted).alias("extracted"),
