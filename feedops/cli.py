@@ -27,7 +27,7 @@ from feedops.plans import (
     snapshots,
 )
 from feedops.plans.ingest import ingest_landing, landed_files
-from feedops.sources.folders import obsolete_loads
+from feedops.sources.folders import obsolete_loads, releasing_scratch
 from feedops.streaming.deaths import confirmed_deaths, follow_confirmed_deaths
 from feedops.streaming.downloads import (
     follow_active_downloads,
@@ -179,6 +179,11 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = vars(parser.parse_args(arguments))
     command, function = options.pop("command"), options.pop("function")
     spark = spark or SparkSession.builder.appName("feedops").config(map=SETTINGS).getOrCreate()
+    with releasing_scratch(spark):
+        _carry_out(spark, command, function, options)
+
+
+def _carry_out(spark: SparkSession, command: str, function: Callable, options: dict) -> None:
     if command == "run":
         output = options.pop("output")
         result = function(spark, **options)

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -10,14 +11,14 @@ from pyspark.sql import SparkSession
 
 @contextmanager
 def side_jobs(spark: SparkSession, at_once: int, must_succeed: bool = True) -> Iterator[Callable[..., Future]]:
-    """A function that starts `job(*arguments)` in a thread, in the caller's job group and scheduler pool.
+    """A function that starts `job(*arguments)` in a thread, in the caller's job group, scheduler pool and context.
 
     The block ends when all jobs have. It then raises the first of their errors, unless they need not succeed.
     """
     started = []
 
     def start(job: Callable, *arguments: object) -> Future:
-        started.append(pool.submit(inheritable_thread_target(spark)(job), *arguments))
+        started.append(pool.submit(copy_context().run, inheritable_thread_target(spark)(job), *arguments))
         return started[-1]
 
     with ThreadPoolExecutor(at_once) as pool:

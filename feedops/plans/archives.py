@@ -36,6 +36,7 @@ from feedops.sources.folders import (
     live_loads,
     new_load,
     next_load_no,
+    scratch_folder,
     shared_folder,
     written_down,
 )
@@ -430,7 +431,7 @@ def monthly_reports_load(spark: SparkSession, tables_dir: str, store: str | None
     # Only the newest name of each feed is opened at first, and the others only where that one yields nothing.
     newest_name = F.min_by("file_name", newest_first()).alias("file_name")
     first_choice = landed_archives(archives.select(*ARCHIVE), feeds).groupBy("feed").agg(newest_name)
-    folder, is_extracted = shared_folder(spark, "newest-members"), F.col("outcome") == "extracted"
+    folder, is_extracted = scratch_folder(spark, "newest-members"), F.col("outcome") == "extracted"
     extract_blocks(archives.join(first_choice, ARCHIVE, "left_semi"), feeds).write.parquet(f"{folder}/first")
     failed = spark.read.schema(BLOCKS).parquet(f"{folder}/first").where(~is_extracted)
     extract_blocks(archives, feeds.join(failed, "feed", "left_semi")).write.parquet(f"{folder}/others")

@@ -14,7 +14,7 @@ from feedops.functions.times import epoch_micros, floor_time, seconds_between, w
 from feedops.operators.hot_keys import exact_medians, find_hot_keys, look_back
 from feedops.operators.throttle import throttle
 from feedops.sources import schemas
-from feedops.sources.folders import ensure_checkpoint_dir, shared_folder
+from feedops.sources.folders import ensure_checkpoint_dir, scratch_folder
 from feedops.sources.inputs import read_input
 
 DOWNLOAD = ["feed", "run_id"]
@@ -144,7 +144,7 @@ def live_samples(progress: DataFrame, interval_s: float = SAMPLE_INTERVAL_S) ->
     )
     # Written down, the running downloads have a known size. While they are few, Spark broadcasts them,
     # and only their events are shuffled and throttled.
-    folder = shared_folder(spark, "running-downloads")
+    folder = scratch_folder(spark, "running-downloads")
     newest.where(~F.col("newest.finished")).select("feed", "newest.run_id", "newest.events").write.parquet(folder)
     running = spark.read.schema("feed string, run_id string, events bigint").parquet(folder)
 

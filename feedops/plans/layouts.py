@@ -27,7 +27,7 @@ from pyspark.sql.types import DataType, StructField, StructType
 from feedops.operators.side_jobs import side_jobs
 from feedops.plans.snapshots import SNAPSHOT, body_blocks, header_names, open_snapshots, split_rows, unquote
 from feedops.sources.csv_files import row_blocks
-from feedops.sources.folders import compact_loads, current_rows, new_load, shared_folder, written_down
+from feedops.sources.folders import compact_loads, current_rows, new_load, scratch_folder, shared_folder, written_down
 from feedops.sources.inputs import read_input
 from feedops.sources.leases import sole_writer
 
@@ -181,7 +181,7 @@ def load_by_layout(snapshots: DataFrame, layouts: DataFrame, store: str) -> None
     blocks = body_blocks(planned.where(F.col("body").isNotNull())).withColumn("fault", F.lit(None).cast("string"))
     if "path" in planned.columns:
         blocks = blocks.unionByName(row_blocks(planned.where(F.col("path").isNotNull()).drop("body")).drop("header"))
-    folder = shared_folder(spark, "layout-blocks")
+    folder = scratch_folder(spark, "layout-blocks")
     blocks.write.partitionBy("layout_id").parquet(folder)
     blocks = spark.read.schema(blocks.schema).parquet(folder)
 

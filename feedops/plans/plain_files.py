@@ -34,6 +34,7 @@ from feedops.sources.folders import (
     ensure_checkpoint_dir,
     live_loads,
     new_load,
+    scratch_folder,
     shared_folder,
 )
 from feedops.sources.inputs import read_input
@@ -207,7 +208,7 @@ def _load_carriers(spark: SparkSession, store: str) -> DataFrame:
 def _load_reports(spark: SparkSession, feeds: DataFrame, store: str) -> DataFrame:
     table, payload = f"{store}/reports", ["feed", "sha256", "size_bytes"]
     loaded = _settled_payloads(spark, table, LOADED_REPORTS)
-    files, folder = held_files(spark, store), shared_folder(spark, "due-archives")
+    files, folder = held_files(spark, store), scratch_folder(spark, "due-archives")
 
     last_fetched = F.struct(-F.col("fetch_no"), ~F.col("file_name").endswith(".zip"), newest_first())
     (

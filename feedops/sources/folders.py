@@ -6,25 +6,36 @@ changes nothing. If a number is written again, as when a stream replays a batch,
 attempt counts. A load may stand for all loads from some number on; a *full* one does so from the first.
 Loads are filed by millions and thousands, so the newest is found as quickly after a year as after a minute.
 A table has one writer at a time: the job that holds the lease of its store.
+
+Intermediate results lie apart from the tables, in scratch folders that the run which made them can release.
 """
 
+import logging
 import math
 import tempfile
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from itertools import count
 
+from py4j.protocol import Py4JJavaError
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+logger = logging.getLogger(__name__)
+
 # This many loads are merged into one, and so are this many merged ones.
 COMPACT_FROM_LOADS = 16
 
 # For each lease of this process: a check that raises if it has been lost, and its store.
 WRITE_GUARDS: dict[Callable[[], None], str] = {}
 
+# The scratch folders made so far in the innermost `releasing_scratch` block.
+_SCRATCH: ContextVar[list[str]] = ContextVar("scratch")
+
 _FROM = "-from"
 _LEVELS = [("millions", 10**6), ("thousands", 1000), ("load_no", 1)]
 
@@ -48,9 +59,37 @@ def shared_folder(spark: SparkSession, purpose: str) -> str:
     return f"{ensure_checkpoint_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused shared path for an intermediate result. It lasts until the enclosing `releasing_scratch` ends."""
+    folder = shared_folder(spark, purpose)
+    _SCRATCH.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def releasing_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that were made within the block when it ends, also if it fails.
+
+    A job's result may still read them, so write or collect it inside the block. Stores, the folders of other
+    threads and those of an enclosing block stay.
+    """
+    made = []
+    enclosing = _SCRATCH.set(made)
+    try:
+        yield
+    finally:
+        _SCRATCH.reset(enclosing)
+        for folder in made:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            try:
+                path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+            except Py4JJavaError:
+                logger.warning("could not release %s", folder, exc_info=True)
+
+
 def written_down(rows: DataFrame, purpose: str) -> DataFrame:
-    """The rows as a table in the shared folder. They are worked out once, and the optimizer knows their real size."""
-    folder = shared_folder(rows.sparkSession, purpose)
+    """The rows as a table in a scratch folder. They are worked out once, and the optimizer knows their real size."""
+    folder = scratch_folder(rows.sparkSession, purpose)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 

@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from feedops.operators.balancing import deal_by_size
-from feedops.sources.folders import arrow_location, arrow_path, qualified, shared_folder, written_down
+from feedops.sources.folders import arrow_location, arrow_path, qualified, scratch_folder, written_down
 from feedops.sources.live_logs import DownloadReports, ProgressLog
 from feedops.sources.payloads import ReadFault, describe, open_payload
 
@@ -117,7 +117,7 @@ def list_files(spark: SparkSession, root: str, only: Collection[str] | None = No
     `only` names the entries of the root to look at. The tree is listed level by level, and the folders found
     on each are dealt out to all tasks again, so it does not matter how many of them belong to one feed.
     """
-    root, table = qualified(spark, root), shared_folder(spark, "listing")
+    root, table = qualified(spark, root), scratch_folder(spark, "listing")
     name, is_folder = F.col("name"), F.col("is_folder")
     frontier, levels = spark.range(1, numPartitions=1).select(F.lit("").alias("name")), []
     while not levels or not frontier.isEmpty():

@@ -16,7 +16,14 @@ from feedops.plans.freshness import local_versions, parse_polls
 from feedops.plans.refresh import SNAPSHOTS, adopt_versions, record_versions, store_snapshots
 from feedops.plans.snapshots import SNAPSHOT, open_snapshots
 from feedops.sources import schemas
-from feedops.sources.folders import compact_loads, current_rows, ensure_checkpoint_dir, live_loads, new_load
+from feedops.sources.folders import (
+    compact_loads,
+    current_rows,
+    ensure_checkpoint_dir,
+    live_loads,
+    new_load,
+    releasing_scratch,
+)
 from feedops.sources.inputs import read_input
 from feedops.sources.leases import lease
 from feedops.streaming.retries import RetryQueue
@@ -96,6 +103,7 @@ def follow_snapshots(
         )
 
     @lease(spark, store)
+    @releasing_scratch(spark)
     def store_newer(batch: DataFrame, batch_id: int) -> None:
         tried = retries.added_to(batch)
         opened = open_snapshots(tried)
@@ -150,6 +158,7 @@ def follow_archives(
     )
     retries = RetryQueue(spark, store, schemas.LINKED_ARCHIVES, ARCHIVE, F.col("file_name"))
 
+    @releasing_scratch(spark)
     def extract(batch: DataFrame, batch_id: int) -> None:
         tried, folder = retries.added_to(batch, batch_id), new_load(spark, f"{store}/lines", batch_id)
         lines = split_lines(extract_blocks(tried, feeds)).to(StructType.fromDDL(STREAMED_LINES))
