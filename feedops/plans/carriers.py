@@ -1,6 +1,6 @@
 """Single carriers: how their records change from snapshot to snapshot, and what the monthly reports say of them.
 
-Within a snapshot a carrier is its last valid record. Unusable snapshots are passed over. Reports are
+Within a snapshot a carrier is its last valid record. Unusable and unreadable snapshots are passed over. Reports are
 reduced to one row per carrier before any join, so a very frequent carrier costs nothing extra.
 """
 
@@ -27,6 +27,7 @@ from feedops.sources.folders import (
     new_load,
     next_load_no,
     shared_folder,
+    written_down,
 )
 from feedops.sources.inputs import read_input
 from feedops.sources.leases import sole_writer
@@ -69,8 +70,9 @@ def snapshot_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     snapshots = read_input(spark, tables_dir, "csv_snapshots")
 
     usable = open_snapshots(snapshots).where(F.col("opening").rlike(USABLE_BODY))
+    records, faults = snapshot_records(usable)
     versions = look_back(
-        usable.select(*SNAPSHOT),
+        usable.select(*SNAPSHOT).join(faults, SNAPSHOT, "left_anti"),
         ["feed"],
         ["version_ts"],
         find_hot_keys(snapshots, ["feed"]),
@@ -78,7 +80,7 @@ def snapshot_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
         drop_copies=True,
         next_version_ts=("min", F.col("version_ts")),
     ).checkpoint()
-    records = snapshot_records(usable).where(F.col("reason").isNull()).join(versions, SNAPSHOT)
+    records = records.where(F.col("reason").isNull()).join(versions, SNAPSHOT)
     replacements = versions.toDF("feed", "previous_version_ts", "version_ts").dropna()
 
     before, after = F.col("before"), F.col("after")
@@ -100,7 +102,7 @@ def merge_carrier_history(snapshots: DataFrame, store: str) -> DataFrame:
     A new version alters the changes at itself and at the version after it. These are worked out anew, with the
     merged versions next to it read back from the states, and only the states that differ are written. The
     ledger `<store>/merged` names the versions beforehand. An entry counts only once the states have the load
-    of the same number, so a merge that broke off can simply be repeated.
+    of the same number, so a merge that broke off can simply be repeated. An unreadable file waits for the next merge.
     """
     spark = snapshots.sparkSession
     ensure_checkpoint_dir(spark)
@@ -111,8 +113,10 @@ def merge_carrier_history(snapshots: DataFrame, store: str) -> DataFrame:
     merged = spark.read.schema(_MERGED_VERSIONS).parquet(*live_loads(spark, f"{store}/merged", before=merge_no))
 
     usable = open_snapshots(snapshots).where(F.col("opening").rlike(USABLE_BODY))
+    unmerged = written_down(usable.select(*SNAPSHOT).distinct().join(merged, SNAPSHOT, "left_anti"), "unmerged")
+    records, faults = snapshot_records(usable.join(unmerged, SNAPSHOT, "left_semi"))
     entry = new_load(spark, f"{store}/merged", merge_no)
-    usable.select(*SNAPSHOT).distinct().join(merged, SNAPSHOT, "left_anti").write.parquet(entry)
+    unmerged.join(faults, SNAPSHOT, "left_anti").write.parquet(entry)
     new = spark.read.schema(_MERGED_VERSIONS).parquet(entry)
 
     version, is_new = F.col("version_ts"), F.col("is_new")
@@ -131,8 +135,8 @@ def merge_carrier_history(snapshots: DataFrame, store: str) -> DataFrame:
         .where((F.col("valid_from") <= version) & holds_later)
         .withColumn("record_no", F.lit(0))
     )
-    records = snapshot_records(usable.join(new, SNAPSHOT, "left_semi")).where(F.col("reason").isNull())
-    records = records.join(versions, SNAPSHOT).unionByName(read_back, allowMissingColumns=True)
+    records = records.where(F.col("reason").isNull()).join(versions, SNAPSHOT)
+    records = records.unionByName(read_back, allowMissingColumns=True)
 
     carrier, state = ["feed", "carrier_no"], F.struct(*_STATE_FIELDS)
     closings = affected.where(F.col("valid_to").isNotNull()).select(*carrier, F.col("valid_to").alias("version_ts"))

@@ -6,6 +6,7 @@ CRLF; a leading byte order mark and empty lines are skipped. A field that opens
 commas, line breaks and doubled quotes; elsewhere a quote is plain text.
 
 A snapshot may also lie in a file of any size to which its row points. Every job gives the same result for both.
+A file that cannot be read to its end counts as a whole as unreadable, never as a snapshot with fewer records.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,8 +14,24 @@ from pyspark.sql import functions as F
 
 from feedops.operators.components import connected_components
 from feedops.operators.hot_keys import find_hot_keys, look_back
-from feedops.sources.csv_files import PAST_HEADER, QUOTED, ROW, row_blocks, squeeze_blank_lines
-from feedops.sources.folders import compact_loads, current_rows, ensure_checkpoint_dir, new_load, shared_folder
+from feedops.sources.csv_files import (
+    PAST_HEADER,
+    QUOTED,
+    ROW,
+    locate_blocks,
+    read_blocks,
+    row_blocks,
+    squeeze_blank_lines,
+)
+from feedops.sources.folders import (
+    compact_loads,
+    current_rows,
+    ensure_checkpoint_dir,
+    live_loads,
+    new_load,
+    shared_folder,
+    written_down,
+)
 from feedops.sources.inputs import read_input
 from feedops.sources.landing import linked_files, list_files, read_openings, take_in_files
 from feedops.sources.leases import sole_writer
@@ -164,21 +181,31 @@ def header_names(opened: DataFrame) -> DataFrame:
     )
 
 
-def snapshot_records(usable: DataFrame) -> DataFrame:
-    """The `carrier_records` of usable snapshots from `open_snapshots`, whether they lie in rows or in files."""
+def snapshot_records(usable: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The `carrier_records` of usable snapshots from `open_snapshots`, whether they lie in rows or in files.
+
+    Second come the snapshots whose files could not be read to their end, each with its `fault`. They have no record.
+    """
     if "path" not in usable.columns:
-        return carrier_records(usable.select(*SNAPSHOT, "body"))
+        no_faults = usable.select(*SNAPSHOT, F.lit(None).cast("string").alias("fault")).limit(0)
+        return carrier_records(usable.select(*SNAPSHOT, "body")), no_faults
+    files = usable.where(F.col("path").isNotNull()).select(*SNAPSHOT, "path", "size_bytes")
+    located = written_down(locate_blocks(files), "csv-blocks")
+
     in_rows = carrier_records(usable.where(F.col("path").isNull()).select(*SNAPSHOT, "body"))
-    in_files = file_records(usable.where(F.col("path").isNotNull()).select(*SNAPSHOT, "path", "size_bytes"))
-    return in_rows.unionByName(in_files.select(*in_rows.columns))
+    in_files = _typed_rows(read_blocks(located.where(F.col("fault").isNull()))).select(*in_rows.columns)
+    return in_rows.unionByName(in_files), located.select("file.feed", "file.version_ts", "fault").dropna(subset="fault")
 
 
-def current_records(opened: DataFrame) -> DataFrame:
-    """The `snapshot_records` of each feed's current snapshot, the usable one with the greatest version."""
+def _current_snapshots(opened: DataFrame) -> DataFrame:
     usable = opened.where(F.col("opening").rlike(USABLE_BODY)).drop("opening")
     snapshot = F.struct(*usable.drop("feed").columns)
-    newest = usable.groupBy("feed").agg(F.max_by(snapshot, "version_ts").alias("snapshot"))
-    return snapshot_records(newest.select("feed", "snapshot.*"))
+    return usable.groupBy("feed").agg(F.max_by(snapshot, "version_ts").alias("snapshot")).select("feed", "snapshot.*")
+
+
+def current_records(opened: DataFrame) -> DataFrame:
+    """The records of each feed's current snapshot, the usable one with the greatest version; none if it breaks off."""
+    return snapshot_records(_current_snapshots(opened))[0]
 
 
 def _digests(opened: DataFrame) -> DataFrame:
@@ -191,18 +218,29 @@ def _digests(opened: DataFrame) -> DataFrame:
     return in_rows.unionByName(in_files.select(*in_rows.columns))
 
 
-def _rejects(opened: DataFrame, records: DataFrame) -> DataFrame:
-    """The invalid records with the first rule each breaks, and each unusable snapshot once as record 0."""
-    opening = F.col("opening")
+def _quarantine(opened: DataFrame, parsed: DataFrame, records: DataFrame, faults: DataFrame, table: str) -> None:
+    """Write the invalid records with the first rule each breaks, and each unusable snapshot once as record 0.
+
+    A snapshot that was refused earlier and could now be `parsed` gets a row without a reason, which ends that verdict.
+    """
+    spark, opening = opened.sparkSession, F.col("opening")
+    unreadable = faults.select(*SNAPSHOT, F.lit("unreadable").alias("reason"), F.col("fault").alias("bad_value"))
     unusable = (
         opened.where(opening.isNull() | ~opening.rlike(USABLE_BODY))
         .select(*SNAPSHOT, F.when(opening.isNull(), "no_body").otherwise("bad_header").alias("reason"))
         .distinct()
+        .unionByName(unreadable, allowMissingColumns=True)
         .withColumn("record_no", F.lit(0))
     )
     invalid = records.where((F.col("record_no") > 0) & F.col("reason").isNotNull())
     invalid = invalid.select(*SNAPSHOT, "record_no", "reason", "field_count", "bad_value")
-    return invalid.unionByName(unusable, allowMissingColumns=True)
+    rejects = invalid.unionByName(unusable, allowMissingColumns=True)
+    if live_loads(spark, table):
+        refused = current_rows(spark, table, QUARANTINE, SNAPSHOT).where(F.col("record_no") == 0).select(*SNAPSHOT)
+        recovered = refused.join(parsed, SNAPSHOT, "left_semi").join(faults, SNAPSHOT, "left_anti")
+        rejects = rejects.unionByName(recovered, allowMissingColumns=True)
+    rejects.write.parquet(new_load(spark, table))
+    compact_loads(spark, table, QUARANTINE, SNAPSHOT)
 
 
 @sole_writer
@@ -210,22 +248,23 @@ def snapshot_load(spark: SparkSession, tables_dir: str, store: str | None = None
     """Load every feed's current snapshot in place of its earlier rows, and return the typed table.
 
     Valid records, repeated carriers too, go to `<store>/carriers`, and rejects to `<store>/quarantine`.
-    A feed without a usable snapshot keeps the rows that it has.
+    A feed without a usable snapshot, or whose current one cannot be read to its end, keeps the rows that it has.
     """
     store = store or shared_folder(spark, "snapshot-load")
     snapshots = read_input(spark, tables_dir, "csv_snapshots")
 
     opened = open_snapshots(snapshots)
-    records = current_records(opened).persist()
+    current = _current_snapshots(opened)
+    records, faults = snapshot_records(current)
+    records.persist()
     try:
         # The header is stored too, so that a snapshot without valid records still replaces its feed's rows.
         loaded = records.where(F.col("reason").isNull() | (F.col("record_no") == 0))
         loaded = loaded.select("feed", "record_no", "version_ts", *CARRIER_LAYOUT)
-        _rejects(opened, records).write.parquet(new_load(spark, f"{store}/quarantine"))
+        _quarantine(opened, current, records, faults, f"{store}/quarantine")
         loaded.write.parquet(new_load(spark, f"{store}/carriers"))
     finally:
         records.unpersist()
-    compact_loads(spark, f"{store}/quarantine", QUARANTINE, SNAPSHOT)
     compact_loads(spark, f"{store}/carriers", LOADED_RECORDS, ["feed"])
 
     return current_rows(spark, f"{store}/carriers", LOADED_RECORDS, ["feed"]).where(F.col("record_no") > 0)
@@ -256,11 +295,10 @@ def snapshot_quarantine(spark: SparkSession, tables_dir: str, store: str | None
     snapshots = read_input(spark, tables_dir, "csv_snapshots")
 
     opened = open_snapshots(snapshots)
-    records = snapshot_records(opened.where(F.col("opening").rlike(USABLE_BODY)))
-    _rejects(opened, records).write.parquet(new_load(spark, f"{store}/quarantine"))
-    compact_loads(spark, f"{store}/quarantine", QUARANTINE, SNAPSHOT)
+    usable = opened.where(F.col("opening").rlike(USABLE_BODY))
+    _quarantine(opened, usable, *snapshot_records(usable), f"{store}/quarantine")
 
-    return current_rows(spark, f"{store}/quarantine", QUARANTINE, SNAPSHOT)
+    return current_rows(spark, f"{store}/quarantine", QUARANTINE, SNAPSHOT).dropna(subset="reason")
 
 
 def snapshot_header_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -295,9 +333,9 @@ def snapshot_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     usable = open_snapshots(snapshots).where(F.col("opening").rlike(USABLE_BODY))
     bodies = _digests(usable).withColumnsRenamed({"size_bytes": "body_bytes", "sha256": "digest"})
     is_valid = F.col("reason").isNull()
+    records, _ = snapshot_records(usable)
     profiles = (
-        snapshot_records(usable)
-        .groupBy(*SNAPSHOT)
+        records.groupBy(*SNAPSHOT)
         .agg(
             F.max("record_no").alias("records"),
             F.count_if(is_valid).alias("valid_records"),

@@ -57,7 +57,12 @@ def row_blocks(files: DataFrame) -> DataFrame:
     A quote that is never closed is plain text. A file that cannot be read, or has a line that no row can hold,
     has only an empty block with the `fault`.
     """
-    range_bytes, tasks = RANGE_BYTES, 4 * files.sparkSession.sparkContext.defaultParallelism
+    return read_blocks(locate_blocks(files))
+
+
+def locate_blocks(files: DataFrame) -> DataFrame:
+    """Scan every `file` to its end, and tell where its blocks `start` and `end`, or in one row what its `fault` is."""
+    range_bytes = RANGE_BYTES
     starts = F.sequence(F.lit(0).cast("bigint"), F.greatest(F.col("size_bytes") - 1, F.lit(0)), F.lit(range_bytes))
     ranges = files.select(F.struct("*").alias("file"), F.explode(starts).alias("start"))
 
@@ -68,6 +73,14 @@ def row_blocks(files: DataFrame) -> DataFrame:
         except ReadFault as fault:
             return None, None, None, None, describe(fault)
 
+    placed = f"file {files.schema.simpleString()}, header binary, fault string, start long, end long, first_row_no long"
+    summaries = _dealt_out(ranges).withColumn("summary", summarise("file.path", "start"))
+    return summaries.groupBy("file").applyInArrow(_place_blocks, placed)
+
+
+def read_blocks(located: DataFrame) -> DataFrame:
+    """The `row_blocks` at the places that `locate_blocks` found."""
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             columns = (column.to_pylist() for column in (batch["file"].field("path"), batch["start"], batch["end"]))
@@ -76,18 +89,17 @@ def row_blocks(files: DataFrame) -> DataFrame:
                     stream.seek(start)
                     yield batch.slice(place, 1).append_column("block", pa.array([stream.read(end - start)]))
 
-    placed = f"file {files.schema.simpleString()}, header binary, fault string, start long, end long, first_row_no long"
     return (
-        ranges.repartition(tasks, "file.path", "start")
-        .withColumn("summary", summarise("file.path", "start"))
-        .groupBy("file")
-        .applyInArrow(_place_blocks, placed)
-        .repartition(tasks, "file.path", "start")
-        .mapInArrow(read, f"{placed}, block binary")
+        _dealt_out(located)
+        .mapInArrow(read, located.withColumn("block", F.lit(None).cast("binary")).schema)
         .select("file.*", F.col("header").cast("string"), "fault", "first_row_no", F.col("block").cast("string"))
     )
 
 
+def _dealt_out(ranges: DataFrame) -> DataFrame:
+    return ranges.repartition(4 * ranges.sparkSession.sparkContext.defaultParallelism, "file.path", "start")
+
+
 def _summarise(path: str, start: int, range_bytes: int) -> tuple:
     """Scan the lines that begin in a range: as they are, and as if a quote had been opened just before."""
     with open_payload(None, path) as stream:
