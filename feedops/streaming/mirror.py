@@ -26,7 +26,7 @@ from feedops.sources.folders import (
 )
 from feedops.sources.inputs import read_input
 from feedops.sources.leases import lease
-from feedops.streaming.retries import RetryQueue
+from feedops.streaming.retries import FIRST_PAUSE_S, RetryQueue
 
 ANNOUNCEMENTS = "feed string, version_ts timestamp_ntz, poll_id bigint"
 STREAMED_LINES = (
@@ -69,14 +69,20 @@ def follow_new_versions(spark: SparkSession, inbox: str, store: str, trigger: di
 
 
 def follow_snapshots(
-    spark: SparkSession, inbox: str, store: str, tables_dir: str, trigger: dict = EVERY_SECOND
+    spark: SparkSession,
+    inbox: str,
+    store: str,
+    tables_dir: str,
+    trigger: dict = EVERY_SECOND,
+    retry_s: float = FIRST_PAUSE_S,
 ) -> StreamingQuery:
     """Store in the mirror `store` each landed snapshot that is later than the version its feed holds.
 
     Feeds outside the catalogue in `tables_dir`, and those whose version file is unreadable, are left
     alone. Only versions decide, so the order of arrival does not matter and a replayed batch changes nothing.
     Each batch takes the mirror's lease, so refreshes may run in between. A snapshot whose file cannot be read is
-    tried again with every batch and at every start, until its feed holds that version or a later one.
+    tried again with every batch and at every start, until its feed holds that version or a later one. An idle
+    stream tries it after `retry_s` seconds, and then ever more rarely.
     """
     ensure_checkpoint_dir(spark)
     with lease(spark, store):
@@ -120,7 +126,7 @@ def follow_snapshots(
 
     landed = retries.waking(snapshots).where(F.col("body").isNotNull() | F.col("path").isNotNull())
     writer = landed.writeStream.foreachBatch(store_newer)
-    return writer.trigger(**trigger).start(checkpointLocation=f"{store}/checkpoint")
+    return retries.keep_waking(writer.trigger(**trigger).start(checkpointLocation=f"{store}/checkpoint"), retry_s)
 
 
 def snapshot_summary(spark: SparkSession, store: str, tables_dir: str) -> DataFrame:
@@ -141,14 +147,20 @@ def snapshot_summary(spark: SparkSession, store: str, tables_dir: str) -> DataFr
 
 
 def follow_archives(
-    spark: SparkSession, inbox: str, store: str, tables_dir: str, trigger: dict = EVERY_SECOND
+    spark: SparkSession,
+    inbox: str,
+    store: str,
+    tables_dir: str,
+    trigger: dict = EVERY_SECOND,
+    retry_s: float = FIRST_PAUSE_S,
 ) -> StreamingQuery:
     """Extract archives as they land, appending the lines of each target member to the table `<store>/lines`.
 
     The table is partitioned by outcome. A rejected archive has one row under its reason, and an
     empty member one under 'extracted'; both have a null line. A replayed batch replaces its own load.
     An archive whose file cannot be read gets a row with the `fault`, and is tried again with every batch and at
-    every start until it can be read or lands anew.
+    every start until it can be read or lands anew. An idle stream tries it after `retry_s` seconds, and then ever
+    more rarely.
     """
     feeds = read_input(spark, tables_dir, "feeds")
     archives = (
@@ -168,7 +180,7 @@ def follow_archives(
         compact_loads(spark, f"{store}/lines", STREAMED_LINES, partition_by=["outcome"])
 
     writer = retries.waking(archives).writeStream.foreachBatch(extract)
-    return writer.trigger(**trigger).start(checkpointLocation=f"{store}/checkpoint")
+    return retries.keep_waking(writer.trigger(**trigger).start(checkpointLocation=f"{store}/checkpoint"), retry_s)
 
 
 def extraction_summary(spark: SparkSession, store: str) -> DataFrame:

@@ -3,17 +3,30 @@
 A source hands out each row once, so a file that was out of reach at that moment would be lost to the stream.
 Its row therefore waits in a small table, joins every later batch until it is settled, and shows among the
 store's faults under the step 'stream'. Only rows that point to files wait, so no payload is copied.
+If nothing lands, an empty file in a second source wakes the stream, so that it has a batch for them to join.
 """
 
+import logging
+import threading
 import uuid
+from contextlib import suppress
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException, StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from feedops.plans.faults import open_faults, record_attempts
 from feedops.sources.folders import live_loads, new_load
 
+logger = logging.getLogger(__name__)
+
+# An idle stream tries its waiting files after the first pause, which then doubles up to the longest.
+FIRST_PAUSE_S = 60.0
+LONGEST_PAUSE_S = 3600.0
+
 _STEP = "stream"
 
 
@@ -36,11 +49,38 @@ class RetryQueue:
 
     def waking(self, stream: DataFrame) -> DataFrame:
         """The same stream, which begins with a batch if rows are waiting, even though nothing new has landed."""
-        if self.waiting() is not None:
-            no_rows = self.spark.createDataFrame([], self.schema).coalesce(1)
-            no_rows.write.parquet(f"{self.store}/wake_ups/{uuid.uuid4().hex}")
+        self._wake()
         return stream.unionByName(self.spark.readStream.schema(self.schema).parquet(f"{self.store}/wake_ups/*"))
 
+    def keep_waking(self, query: StreamingQuery, first_pause_s: float) -> StreamingQuery:
+        """Until the query of a `waking` stream ends, give it a batch whenever it is idle after a pause and rows wait.
+
+        The pause doubles as long as any do. With a pause of 0, an idle stream is left alone.
+        """
+
+        def watch() -> None:
+            pause, longest = first_pause_s, max(first_pause_s, LONGEST_PAUSE_S)
+            # A query that fails tells its owner.
+            with suppress(StreamingQueryException):
+                while not query.awaitTermination(pause):
+                    try:
+                        if not query.status["isDataAvailable"]:
+                            pause = min(2 * pause, longest) if self._wake() else first_pause_s
+                    except (Py4JJavaError, PySparkException):
+                        logger.warning("could not wake the stream of %s", self.store, exc_info=True)
+
+        if first_pause_s > 0:
+            threading.Thread(target=watch, name="feedops-retries", daemon=True).start()
+        return query
+
+    def _wake(self) -> bool:
+        """Cause a batch if rows are waiting, and tell whether they are."""
+        if self.waiting() is None:
+            return False
+        no_rows = self.spark.read.schema(self.schema).parquet()
+        no_rows.write.parquet(f"{self.store}/wake_ups/{uuid.uuid4().hex}")
+        return True
+
     def added_to(self, batch: DataFrame, batch_id: int | None = None) -> DataFrame:
         """The batch and the waiting rows whose payload it does not bring anew.
 

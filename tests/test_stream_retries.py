@@ -1,6 +1,7 @@
 """A stream comes back to the files that it could not read, and loses or doubles nothing by that."""
 
 import shutil
+import time
 import uuid
 from pathlib import Path
 
@@ -86,3 +87,26 @@ def test_an_unreadable_archive_is_extracted_once_whenever_it_comes_back(spark, t
         faults(spark, store).drop("failed_runs"),
         [(feed, names[feed], None if feed == "Never" else "succeeded") for feed in files],
     )
+
+
+def test_an_idle_stream_comes_back_to_a_file_by_itself(spark, tables, tmp_path, store):
+    body, inbox = zipped(("2025Mar_T.txt", "line")), tmp_path / "inbox"
+    tables_dir = tables(feeds=[("T", "ftp", "")], archives=[("T", "T_2025Mar.zip", at(0), None, None, body)])
+    link_payloads(tables_dir, tmp_path / "files")
+    make_unreadable(tmp_path / "files" / digest(body))
+    land(tables_dir, "archives", inbox)
+    query = mirror.follow_archives(spark, str(inbox), store, tables_dir, retry_s=0.5)
+
+    def await_fault(resolution: str | None) -> None:
+        deadline = time.monotonic() + 180
+        while [fault.resolution for fault in faults(spark, store).collect()] != [resolution]:
+            assert not query.awaitTermination(1) and time.monotonic() < deadline
+
+    try:
+        await_fault(None)
+        restore(tmp_path / "files" / digest(body), body)
+        await_fault("succeeded")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(mirror.extraction_summary(spark, store), [("T", 1, 0, 1, "T_2025Mar.zip")])
