@@ -17,6 +17,7 @@ from feedops.plans import (
     forecasts,
     freshness,
     history,
+    layout_drafts,
     layouts,
     listings,
     liveness,
@@ -72,6 +73,7 @@ JOBS = [
     archives.extracted_lines,
     archives.monthly_reports_load,
     archives.monthly_reports_upsert,
+    layout_drafts.draft_layouts,
     layouts.layout_load,
     snapshots.snapshot_load,
     snapshots.snapshot_quarantine,

@@ -25,8 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from feedops.operators.side_jobs import side_jobs
-from feedops.plans.snapshots import SNAPSHOT, body_blocks, header_names, open_snapshots, split_rows, unquote
-from feedops.sources.csv_files import row_blocks
+from feedops.plans.snapshots import SNAPSHOT, header_names, open_snapshots, snapshot_blocks, split_rows, unquote
 from feedops.sources.folders import compact_loads, current_rows, new_load, scratch_folder, shared_folder, written_down
 from feedops.sources.inputs import read_input
 from feedops.sources.leases import sole_writer
@@ -41,7 +40,7 @@ _BOOKKEEPING = "_load_id string, _reason string, _bad_value string, section stri
 
 # The usual form of each type's text. A cast alone would let signs, blanks and other date forms pass.
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
-_FORMS = {
+FORMS = {
     "string": None,
     "boolean": "true|false",
     "int": r"\d{1,9}",
@@ -88,9 +87,9 @@ def _usual_form(sql_type: str) -> str | None:
     if decimal := _DECIMAL.fullmatch(sql_type):
         digits, decimals = map(int, decimal.groups())
         return rf"\d{{1,{max(digits - decimals, 1)}}}" + (rf"\.\d{{{decimals}}}" if decimals else "")
-    if sql_type not in _FORMS:
-        raise ValueError(f"a layout has the type {sql_type!r}; known are {', '.join(_FORMS)} and decimal(p,s)")
-    return _FORMS[sql_type]
+    if sql_type not in FORMS:
+        raise ValueError(f"a layout has the type {sql_type!r}; known are {', '.join(FORMS)} and decimal(p,s)")
+    return FORMS[sql_type]
 
 
 def _table_schema(columns: list[_Column]) -> str:
@@ -177,11 +176,7 @@ def load_by_layout(snapshots: DataFrame, layouts: DataFrame, store: str) -> None
 
     # The text is cut once and filed by layout, so that the job of each layout reads only its own blocks.
     planned = opened.join(accepted.select(*SNAPSHOT, "load_id", "layout_id", "places", "field_count"), SNAPSHOT)
-    planned = planned.drop("opening", "is_cut", "fault")
-    blocks = body_blocks(planned.where(F.col("body").isNotNull())).withColumn("fault", F.lit(None).cast("string"))
-    if "path" in planned.columns:
-        blocks = blocks.unionByName(row_blocks(planned.where(F.col("path").isNotNull()).drop("body")).drop("header"))
-    folder = scratch_folder(spark, "layout-blocks")
+    blocks, folder = snapshot_blocks(planned), scratch_folder(spark, "layout-blocks")
     blocks.write.partitionBy("layout_id").parquet(folder)
     blocks = spark.read.schema(blocks.schema).parquet(folder)
 
@@ -249,14 +244,18 @@ def loaded_cells(spark: SparkSession, store: str) -> DataFrame:
     return records.toDF(*SNAPSHOT, "record_no", "column_names", "reason", "cell_values", "bad_value")
 
 
-def layout_load(spark: SparkSession, tables_dir: str, layouts_csv: str, store: str | None = None) -> DataFrame:
-    """Load each feed's newest snapshot by the layouts in a CSV file, and tell how each one matched its layout.
+def layout_load(spark: SparkSession, tables_dir: str, layout_table: str, store: str | None = None) -> DataFrame:
+    """Load each feed's newest snapshot by the layouts in a table, and tell how each one matched its layout.
 
-    The file has the header feed,column_name,sql_type,required,pattern.
+    The table is a `.csv` file with the header feed,column_name,sql_type,required,pattern, or else Parquet
+    with those columns, such as the result of `draft_layouts`.
     """
     store = store or shared_folder(spark, "layout-load")
     snapshots = read_input(spark, tables_dir, "csv_snapshots")
-    layouts = spark.read.csv(layouts_csv, LAYOUTS, header=True, escape='"', mode="FAILFAST")
+    if layout_table.lower().endswith(".csv"):
+        layouts = spark.read.csv(layout_table, LAYOUTS, header=True, escape='"', mode="FAILFAST")
+    else:
+        layouts = spark.read.schema(LAYOUTS).parquet(layout_table)
 
     newest = snapshots.dropna("all", subset=["body", "path"]).groupBy("feed").agg(F.max("version_ts"))
     load_by_layout(snapshots.join(newest.toDF(*SNAPSHOT), SNAPSHOT, "left_semi"), layouts, store)

@@ -181,6 +181,15 @@ def header_names(opened: DataFrame) -> DataFrame:
     )
 
 
+def snapshot_blocks(opened: DataFrame) -> DataFrame:
+    """The `body_blocks` of opened snapshots, wherever they lie. A file that breaks off has one, with its `fault`."""
+    opened = opened.drop("opening", "is_cut", "fault")
+    blocks = body_blocks(opened.where(F.col("body").isNotNull())).withColumn("fault", F.lit(None).cast("string"))
+    if "path" not in opened.columns:
+        return blocks
+    return blocks.unionByName(row_blocks(opened.where(F.col("path").isNotNull()).drop("body")).drop("header"))
+
+
 def snapshot_records(usable: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The `carrier_records` of usable snapshots from `open_snapshots`, whether they lie in rows or in files.
 
