@@ -13,7 +13,7 @@ from feedops.llm.jaccard_join import similar_groups
 from feedops.llm.language_id import LanguageModel, calibrate, identify_language, train_language_model
 from feedops.llm.packing import pack, tokenize_into_pieces
 from feedops.llm.repeats import without_repeats
-from feedops.sources.folders import shared_folder
+from feedops.sources.folders import releasing_scratch, scratch_folder, shared_folder
 
 MIN_LANGUAGE_SCORE = 0.65
 
@@ -88,11 +88,17 @@ STAGES = [
 def run(
     spark: SparkSession, sf_dir: str, languages: Collection[str] | None = None, model: LanguageModel | None = None
 ) -> DataFrame:
-    """Apply the stages to `documents.parquet`. Each result is written to the shared folder and read from there."""
+    """Apply the stages to `documents.parquet`. Each result is written to the shared folder and read from there.
+
+    A stage's intermediate tables go as soon as its result is written, and in the end only the last result stays.
+    """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     options = {"language_id": {"languages": languages, "model": model}}
-    for name, stage in STAGES:
-        result, folder = stage(spark, docs, sf_dir, **options.get(name, {})), shared_folder(spark, name)
-        result.write.parquet(folder)
-        docs = spark.read.schema(result.schema).parquet(folder)
+    with releasing_scratch(spark):
+        for name, stage in STAGES:
+            folder = shared_folder(spark, name) if name == STAGES[-1][0] else scratch_folder(spark, name)
+            with releasing_scratch(spark):
+                result = stage(spark, docs, sf_dir, **options.get(name, {}))
+                result.write.parquet(folder)
+            docs = spark.read.schema(result.schema).parquet(folder)
     return docs

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from feedops.sources.folders import shared_folder
+from feedops.sources.folders import scratch_folder
 
 _STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -24,13 +24,13 @@ _settings_lock = threading.Lock()
 
 
 def cut_lineage(rows: DataFrame, name: str) -> DataFrame:
-    """Like `checkpoint()`, but into a compressed table in the shared folder, and the shuffles behind it are freed.
+    """Like `checkpoint()`, but into a compressed table in a scratch folder, and the shuffles behind it are freed.
 
     Spark otherwise keeps shuffle files until a garbage collection happens to find them unused, so a job
     would need disk for all its steps at once. Python gets small batches meanwhile, since they lie outside the
     heap twice over. A lost executor costs no more than the step that is running.
     """
-    spark, folder = rows.sparkSession, shared_folder(rows.sparkSession, name)
+    spark, folder = rows.sparkSession, scratch_folder(rows.sparkSession, name)
     with _step_settings(spark):
         rows.write.parquet(folder, compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder)

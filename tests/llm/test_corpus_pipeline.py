@@ -1,4 +1,5 @@
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -6,6 +7,7 @@ from pyspark.sql import functions as F
 
 from corpus_pipeline import STAGES, cut_repeated_passages, keep_known_languages, pack_sequences, run
 from feedops.llm.language_id import train_language_model
+from feedops.sources.folders import ensure_checkpoint_dir
 from tests.comparison import assert_rows
 from tests.llm.corpus import documents, prose
 from tests.llm.test_packing import library_ids
@@ -60,4 +62,7 @@ def test_the_later_stages_take_null_empty_and_repeated_rows_themselves(spark):
 @pytest.mark.parametrize(("texts", "pieces"), [([], 0), (["one small text"], 1)])
 def test_a_whole_run_on_next_to_nothing(spark, tmp_path, texts, pieces):
     documents(spark, texts, lang=["aa"] * len(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    shared = Path(ensure_checkpoint_dir(spark).removeprefix("file:"))
+    before = set(shared.iterdir())
     assert run(spark, str(tmp_path)).count() == pieces
+    assert {folder.name.rpartition("-")[0] for folder in set(shared.iterdir()) - before} - {"rdd"} == {"packing"}
