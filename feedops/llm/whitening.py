@@ -2,7 +2,8 @@
 
 The covariance matrix is never formed. Its product with a few vectors is one pass over the rows, each centred before
 it is multiplied, and a Jacobi-Davidson iteration on those products finds the leading eigenpairs. Tasks send only
-their partial products, which Spark adds up.
+their partial products, which Spark adds up. For these passes each vector is stored as the bytes of its doubles, which
+reach Python in one piece and not entry by entry.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -35,9 +36,12 @@ class _Centre:
 
     def __call__(self, vectors: pa.Array) -> np.ndarray:
         """The centred vectors as rows, with zeros where one is short."""
+        entries = vectors.flatten().to_numpy(zero_copy_only=False)
+        if len(entries) == len(vectors) * len(self.origin):
+            return entries.reshape(-1, len(self.origin)) - self.origin - self.shift
         is_there = _filled(vectors, len(self.origin))
         rows = np.zeros(is_there.shape)
-        rows[is_there] = vectors.flatten().to_numpy(zero_copy_only=False)
+        rows[is_there] = entries
         return (rows - self.origin - self.shift) * is_there
 
 
@@ -66,11 +70,25 @@ def _filled(vectors: pa.Array, dimensions: int) -> np.ndarray:
     return np.arange(dimensions) < pc.list_value_length(vectors).fill_null(0).to_numpy()[:, None]
 
 
+def _as_bytes(vectors: pa.Array) -> pa.Array:
+    """Lists of doubles, without nulls, in the form in which they are stored."""
+    offsets = np.cumulative_sum(8 * pc.list_value_length(vectors).to_numpy(), dtype=np.int32, include_initial=True)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(vectors.flatten().to_numpy())]
+    return pa.Array.from_buffers(pa.binary(), len(vectors), buffers)
+
+
+def _as_lists(stored: pa.Array) -> pa.Array:
+    offsets = np.cumulative_sum(pc.binary_length(stored).to_numpy() // 8, dtype=np.int32, include_initial=True)
+    # A copy begins with the first vector even if the array is a slice.
+    entries = np.frombuffer(pa.concat_arrays([stored]).buffers()[2], float, offsets[-1])
+    return pa.ListArray.from_arrays(offsets, entries)
+
+
 def _sum_over(vectors: DataFrame, term: Callable[[pa.Array], np.ndarray], shape: tuple[int, int]) -> np.ndarray:
-    """Add up a matrix that each batch of vectors gives: first within every task, then cell by cell in Spark."""
+    """Add up a matrix that each batch of stored vectors gives: first within every task, then cell by cell in Spark."""
 
     def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum((term(batch["vector"]) for batch in batches), np.zeros(shape))
+        total = sum((term(_as_lists(batch["vector"])) for batch in batches), np.zeros(shape))
         yield pa.record_batch({"cell": np.arange(total.size), "value": total.ravel()})
 
     cells, values = vectors.mapInArrow(add_up, "cell long, value double").groupBy("cell").sum("value").toArrow().columns
@@ -80,7 +98,9 @@ def _sum_over(vectors: DataFrame, term: Callable[[pa.Array], np.ndarray], shape:
 
 
 def _usable_vectors(embeddings: DataFrame, column: str) -> DataFrame:
-    return embeddings.select(F.col(column).cast("array<double>").alias("vector")).where(is_usable(F.col("vector")))
+    """The usable vectors in their stored form."""
+    vectors = embeddings.select(F.col(column).cast("array<double>").alias("vector")).where(is_usable(F.col("vector")))
+    return vectors.select(F.arrow_udf(_as_bytes, "binary")("vector").alias("vector"))
 
 
 def fit_whitening(embeddings: DataFrame, components: int = 32, column: str = "embedding") -> Whitening:
@@ -89,13 +109,16 @@ def fit_whitening(embeddings: DataFrame, components: int = 32, column: str = "em
     Vectors that are null or hold a null or non-finite entry take no part. A repeated row counts each time, and a
     vector shorter than the longest is taken to be average in the dimensions that it lacks. Components without
     variance are left out, so no rows, or only equal ones, give none. Tied variances get any orthonormal directions;
-    each direction's largest entry is positive. Other columns are ignored. The rows are read once for each
-    product, so they should come from a table.
+    each direction's largest entry is positive. Other columns are ignored. The rows are read only once.
     """
+    return _fit(cut_lineage(_usable_vectors(embeddings, column), "vectors"), components)
+
+
+def _fit(vectors: DataFrame, components: int) -> Whitening:
     if components < 1:
         raise ValueError("at least one component is needed")
-    vectors = _usable_vectors(embeddings, column)
-    rows, dimensions = vectors.agg(F.count("*"), F.greatest(F.max(F.size("vector")), F.lit(1))).first()
+    rows, most_bytes = vectors.agg(F.count("*"), F.zeroifnull(F.max(F.length("vector")))).first()
+    dimensions = max(most_bytes // 8, 1)
 
     def moments(centre: _Centre) -> tuple[np.ndarray, np.ndarray]:
         """Per dimension, the mean distance from a centre, and the variance."""
@@ -132,24 +155,32 @@ def fit_whitening(embeddings: DataFrame, components: int = 32, column: str = "em
 
 def whiten(vector: Column, model: Whitening) -> Column:
     """The whitened vector, by falling variance; null for one that is not usable. Surplus dimensions are ignored."""
+    return _project(F.when(is_usable(vector), F.slice(vector.cast("array<double>"), 1, len(model.directions))), model)
+
 
+def _project(vector: Column, model: Whitening, is_stored: bool = False) -> Column:
     @F.arrow_udf("array<double>")
     def project(vectors: pa.Array) -> pa.Array:
         offsets = np.arange(len(vectors) + 1, dtype=np.int32) * len(model.variances)
-        return pa.ListArray.from_arrays(offsets, model.apply(vectors).ravel(), mask=vectors.is_null())
+        whitened = model.apply(_as_lists(vectors) if is_stored else vectors)
+        return pa.ListArray.from_arrays(offsets, whitened.ravel(), mask=vectors.is_null())
 
-    return project(F.when(is_usable(vector), F.slice(vector.cast("array<double>"), 1, len(model.directions))))
+    return project(vector)
 
 
 def identity_error(embeddings: DataFrame, model: Whitening, column: str = "embedding") -> float:
     """The largest distance of an entry of the whitened vectors' covariance from that of the identity matrix."""
+    return _identity_error(_usable_vectors(embeddings, column), model)
+
+
+def _identity_error(vectors: DataFrame, model: Whitening) -> float:
     size = len(model.variances)
 
     def products(batch: pa.Array) -> np.ndarray:
         extended = np.column_stack([model.apply(batch), np.ones(len(batch))])
         return extended.T @ extended
 
-    sums = _sum_over(_usable_vectors(embeddings, column), products, (size + 1, size + 1))
+    sums = _sum_over(vectors, products, (size + 1, size + 1))
     means = sums[:size] / max(sums[size, size], 1)
     covariance = means[:, :size] - np.outer(means[:, size], means[:, size])
     return float(np.abs(covariance - np.eye(size)).max(initial=0))
@@ -164,7 +195,8 @@ def _fixed_point(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lengths = pc.list_value_length(vectors).fill_null(0).to_numpy()
         faults = np.bincount(np.repeat(np.arange(len(batch)), lengths), ~(np.abs(entries) < 2**52), len(batch))
         fixed = pa.ListArray.from_arrays(np.cumulative_sum(lengths, dtype=np.int32, include_initial=True), entries)
-        yield batch.set_column(1, "vector", fixed).filter(pc.and_(vectors.is_valid(), pa.array(faults == 0)))
+        is_kept = pc.and_(vectors.is_valid(), pa.array(faults == 0))
+        yield batch.set_column(1, "vector", _as_bytes(fixed)).filter(is_kept)
 
 
 def _whole_numbers(vectors: pa.Array, dimensions: int) -> np.ndarray:
@@ -186,7 +218,8 @@ def _deviation(vectors: DataFrame, rows: int, dimensions: int) -> Column:
     quotients, rests = np.array([divmod(total, max(rows, 1)) for total in sums]).T
 
     @F.arrow_udf("long")
-    def deviation(batch: pa.Array) -> pa.Array:
+    def deviation(stored: pa.Array) -> pa.Array:
+        batch = _as_lists(stored)
         is_there, steps = _filled(batch, dimensions), _whole_numbers(batch, dimensions) - quotients
         exact, rough = (np.sum((is_there * (size * steps - rests)) ** 2, axis=1) for size in (rows, float(rows)))
         return pa.array(exact, mask=(rough > 1.5 * 2**63) | (exact < 0))
@@ -202,12 +235,13 @@ def whitened_embeddings(spark: SparkSession, tables_dir: str, components: int =
     """
     embeddings = spark.read.parquet(f"{tables_dir}/embeddings.parquet")
     embeddings = embeddings.select(F.col("vec_id").cast("long"), "embedding")
-    vectors = cut_lineage(embeddings.mapInArrow(_fixed_point, "vec_id long, vector array<double>"), "fixed-point")
-    model = fit_whitening(vectors, components, "vector")
+    vectors = cut_lineage(embeddings.mapInArrow(_fixed_point, "vec_id long, vector binary"), "fixed-point")
+    model = _fit(vectors, components)
 
     deviation = _deviation(vectors, model.rows, len(model.directions))
+    whitened = _project(F.col("vector"), model, is_stored=True)
     return (
-        vectors.select("vec_id", deviation.alias("deviation"), whiten(F.col("vector"), model).alias("whitened"))
+        vectors.select("vec_id", deviation.alias("deviation"), whitened.alias("whitened"))
         .select("vec_id", "deviation", F.posexplode_outer("whitened").alias("place", "whitened"))
         .dropna(subset="place")
         .select(
@@ -217,6 +251,6 @@ def whitened_embeddings(spark: SparkSession, tables_dir: str, components: int =
             "deviation",
             "whitened",
             F.lit(model.variances / (model.total_variance or 1))[F.col("place")].alias("explained"),
-            F.lit(identity_error(vectors, model, "vector")).alias("identity_error"),
+            F.lit(_identity_error(vectors, model)).alias("identity_error"),
         )
     )
