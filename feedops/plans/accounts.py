@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from feedops.defaults import BEAT_INTERVAL_S, CHECK_DATE, FAMILIES, MONTHLY_FAMILIES
 from feedops.functions.file_names import is_eligible, month_token, newest_first, parse_month
 from feedops.functions.times import iso_text
+from feedops.operators.joins import shuffled
 from feedops.plans.faults import fault_table
 from feedops.plans.monitor import run_downloads
 from feedops.plans.refresh import LISTING, NO_PAYLOAD, held_snapshots, held_versions, run_families
@@ -52,11 +53,12 @@ def feed_accounts(spark: SparkSession, store: str) -> DataFrame:
     )
 
     commits = spark.read.schema(schemas.FEED_STATE).parquet(*live_loads(spark, f"{store}/socrata/commits"))
+    sizes = held_snapshots(spark, store).select("feed", F.col("size_bytes").alias("stored_bytes"))
     held = (
         held_versions(spark, store)
         .select("feed", F.lit("socrata").alias("family"), iso_text(F.col("version_ts"), fraction=False).alias("held"))
-        .join(held_snapshots(spark, store).select("feed", F.col("size_bytes").alias("stored_bytes")), "feed", "left")
-        .join(commits.groupBy("feed").agg(F.count("*").alias("commits")), "feed")
+        .join(shuffled(sizes), "feed", "left")
+        .join(shuffled(commits.groupBy("feed").agg(F.count("*").alias("commits"))), "feed")
     )
     # A file that a run fetched is the one held even if its name would not be picked from a listing.
     was_fetched = F.col("file_name").eqNullSafe(F.col("last_file"))
@@ -66,7 +68,7 @@ def feed_accounts(spark: SparkSession, store: str) -> DataFrame:
             spark.read.schema(LISTING)
             .parquet(*live_loads(spark, f"{store}/{family}/listing"))
             .withColumns({"family": F.lit(family), "side": F.lit("local")})
-            .join(runs.hint("rebalance"), ["feed", "family"])
+            .join(shuffled(runs.hint("rebalance")), ["feed", "family"])
             .where(was_fetched | is_eligible())
             .withColumn("period", parse_month(month_token()))
             .groupBy("feed", "family")
@@ -74,8 +76,8 @@ def feed_accounts(spark: SparkSession, store: str) -> DataFrame:
         )
         held = held.unionByName(files.select("feed", "family", "file.*"), allowMissingColumns=True)
 
-    accounts = runs.drop("last_file").join(held, ["feed", "family"], "left").join(failures, "feed", "left")
-    return accounts.fillna(0, ["commits", "failed_runs", "read_faults"])
+    accounts = runs.drop("last_file").join(shuffled(held), ["feed", "family"], "left")
+    return accounts.join(shuffled(failures), "feed", "left").fillna(0, ["commits", "failed_runs", "read_faults"])
 
 
 def retry_report(spark: SparkSession, store: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedops.functions.times import utc_now
+from feedops.operators.joins import shuffled
 from feedops.sources.folders import compact_loads, current_rows, live_loads, new_load
 
 FAULTS = (
@@ -22,7 +23,7 @@ _KEY = [*_FILE, "step"]
 
 def fault_table(spark: SparkSession, store: str) -> DataFrame:
     """Every file on which a run of the mirror has failed. A snapshot's `file` is its version."""
-    return current_rows(spark, f"{store}/faults", FAULTS, _KEY)
+    return current_rows(spark, f"{store}/faults", FAULTS, _KEY, is_narrow=True)
 
 
 def open_faults(spark: SparkSession, store: str, min_runs: int = 1) -> DataFrame:
@@ -52,13 +53,14 @@ def record_attempts(attempts: DataFrame, store: str, step: str) -> None:
         closed = (
             known.where(F.col("closed_at").isNull())
             .drop("resolution")
-            .join(attempts.select("feed").distinct(), "feed", "left_semi")
-            .join(failed, _FILE, "left_anti")
-            .join(succeeded, _FILE, "left")
+            .join(shuffled(attempts.select("feed").distinct()), "feed", "left_semi")
+            .join(shuffled(failed), _FILE, "left_anti")
+            .join(shuffled(succeeded), _FILE, "left")
             .fillna({"resolution": "superseded"})
             .withColumn("closed_at", utc_now())
         )
-        changes = changes.join(before, _FILE, "left").withColumns(counted).unionByName(closed, allowMissingColumns=True)
+        changes = changes.join(shuffled(before), _FILE, "left").withColumns(counted)
+        changes = changes.unionByName(closed, allowMissingColumns=True)
 
     if not changes.isEmpty():
         changes.withColumn("step", F.lit(step)).to(StructType.fromDDL(FAULTS)).write.parquet(new_load(spark, table))

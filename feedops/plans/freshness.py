@@ -15,6 +15,7 @@ from feedops.functions.file_names import PROBE_DAYS, is_eligible, month_token, n
 from feedops.functions.json_values import parse_whole_json, typed_value
 from feedops.functions.times import display_time, floor_time, from_epoch_micros, iso_text, parse_iso, seconds_between
 from feedops.operators.hot_keys import exact_medians, find_hot_keys, look_back
+from feedops.operators.joins import shuffled
 from feedops.plans.downloads import live_samples
 from feedops.plans.listings import files_on_offer
 from feedops.plans.monitor import known_progress
@@ -100,8 +101,8 @@ def check_versions(feeds: DataFrame, polls: DataFrame, commits: DataFrame) -> Da
     local_error = F.when(F.col("unreadable"), "the local version file is unreadable")
     return (
         feeds.where(F.col("family") == "socrata")
-        .join(remote, "feed", "left")
-        .join(local_versions(commits), "feed", "left")
+        .join(shuffled(remote), "feed", "left")
+        .join(shuffled(local_versions(commits)), "feed", "left")
         .withColumn("reason", reason)
         .withColumn("error", F.when(F.col("remote_ts").isNull(), remote_error).otherwise(local_error))
         .withColumn("update_needed", F.when(F.col("error").isNull(), F.col("reason") != "current"))
@@ -146,7 +147,7 @@ def check_files(feeds: DataFrame, listing: DataFrame, archives: DataFrame, famil
     )
     return (
         feeds.where(F.col("family") == family)
-        .join(newest, "feed", "left")
+        .join(shuffled(newest), "feed", "left")
         .select("feed", "family", "local_file", "remote_file", reason.alias("reason"))
         .withColumn("update_needed", F.col("reason").isin("no_local", "stale"))
     )

@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from feedops.defaults import BEAT_INTERVAL_S, CHECK_DATE, FAMILIES, MONTHLY_FAMILIES
 from feedops.functions.file_names import is_removable, newest_first
 from feedops.functions.times import iso_text, utc_now
+from feedops.operators.joins import shuffled
 from feedops.operators.side_jobs import side_jobs
 from feedops.plans.archives import ARCHIVE, BLOCKS, replace_extracted
 from feedops.plans.faults import record_attempts
@@ -95,7 +96,8 @@ def fetch_payloads(
     fetched = in_rows.select(*key, "size_bytes", "sha256", "body", F.lit(None).cast("string").alias("fault"))
     if (files := linked_files(offered)) is None:
         return fetched
-    in_files = take_in_files(files.join(due, key, "left_semi").dropDuplicates(key), f"{store}/payloads", progress)
+    due_files = files.join(shuffled(due), key, "left_semi").dropDuplicates(key)
+    in_files = take_in_files(due_files, f"{store}/payloads", progress)
     return fetched.unionByName(written_down(in_files.select(*fetched.columns), "fetched-files"))
 
 
@@ -129,7 +131,7 @@ def _named_payloads(store: str, table: str, schema: str, names: DataFrame) -> Da
     stored = reader.parquet(*loads)
     if len(loads) > 2:
         located = reader.option("basePath", f"{store}/{table}").parquet(*loads)
-        named = located.join(names, names.columns, "left_semi").select("load_no").distinct().collect()
+        named = located.join(shuffled(names), names.columns, "left_semi").select("load_no").distinct().collect()
         stored = located.where(F.col("load_no").isin([row.load_no for row in named])).select(*stored.columns)
     path = F.when(F.col("body").isNull(), F.concat(F.lit(f"{qualified(spark, store)}/payloads/"), "sha256"))
     return stored.join(names, names.columns, "left_semi").withColumn("path", path)
@@ -156,9 +158,9 @@ def store_snapshots(
     """
     spark, table = due.sparkSession, f"{store}/socrata/snapshots"
     if loads := live_loads(spark, table):
-        due = due.join(spark.read.schema(SNAPSHOTS).parquet(*loads), SNAPSHOT, "left_anti")
+        due = due.join(shuffled(spark.read.schema(SNAPSHOTS).parquet(*loads)), SNAPSHOT, "left_anti")
         fetchable = snapshots.dropna("all", subset=[name for name in ("path", "body") if name in snapshots.columns])
-        if fetchable.select(*SNAPSHOT).join(due, SNAPSHOT, "left_semi").isEmpty():
+        if fetchable.select(*SNAPSHOT).join(shuffled(due), SNAPSHOT, "left_semi").isEmpty():
             return due.select(*SNAPSHOT, F.lit(None).cast("string").alias("fault")).limit(0)
     fetched = fetch_payloads(snapshots, due, SNAPSHOT, store, progress, has_copies=True)
     payloads, faults = _split_off_faults(fetched, SNAPSHOT)
@@ -203,7 +205,8 @@ def _store_checked_snapshots(checks: DataFrame, tables_dir: str, store: str, run
     """Store the snapshots that are due. Returns the checks, with an `error` also where a snapshot could not be read."""
     snapshots = read_input(checks.sparkSession, tables_dir, "csv_snapshots")
     faults = store_snapshots(snapshots, checks.where(F.col("update_needed")), store, run and run.progress("socrata"))
-    return checks.join(faults, SNAPSHOT, "left").withColumn("error", F.coalesce("error", "fault")).drop("fault")
+    checks = checks.join(shuffled(faults), SNAPSHOT, "left")
+    return checks.withColumn("error", F.coalesce("error", "fault")).drop("fault")
 
 
 @sole_writer
@@ -225,7 +228,7 @@ def advance_versions(checks: DataFrame, store: str) -> DataFrame:
         .when(F.col("sha256").isNull(), "download_failed")
         .otherwise("updated")
     )
-    outcomes = checks.join(stored, SNAPSHOT, "left").withColumn("outcome", outcome).checkpoint()
+    outcomes = checks.join(shuffled(stored), SNAPSHOT, "left").withColumn("outcome", outcome).checkpoint()
     is_updated = F.col("outcome") == "updated"
     if not outcomes.where(is_updated).isEmpty():
         record_versions(outcomes.where(is_updated), store)
@@ -357,9 +360,10 @@ def adopt_listing(spark: SparkSession, tables_dir: str, store: str, family: str,
     archives = read_input(spark, tables_dir, "archives")
     manifest = read_input(spark, tables_dir, "file_manifest", optional=True)
 
-    local = manifest.where(F.col("side") == "local").join(feeds.where(F.col("family") == family), "feed", "left_semi")
+    own_feeds = feeds.where(F.col("family") == family)
+    local = manifest.where(F.col("side") == "local").join(shuffled(own_feeds), "feed", "left_semi")
     stored = store_files(archives, local, store, family)[0] if with_payloads else spark.read.schema(LISTING).parquet()
-    listing = local.select(*ARCHIVE).distinct().join(stored, ARCHIVE, "left")
+    listing = local.select(*ARCHIVE).distinct().join(shuffled(stored), ARCHIVE, "left")
     listing.write.parquet(new_load(spark, f"{store}/{family}/listing", full=True))
 
 
@@ -389,11 +393,11 @@ def _fetch_lacking_files(spark: SparkSession, tables_dir: str, store: str) -> No
 
     def fetch(family: str) -> DataFrame:
         listed = spark.read.schema(LISTING).parquet(*live_loads(spark, f"{store}/{family}/listing"))
-        lacking = fetchable.join(listed.where(F.col("sha256").isNull()), ARCHIVE, "left_semi")
+        lacking = fetchable.join(shuffled(listed.where(F.col("sha256").isNull())), ARCHIVE, "left_semi")
         if lacking.isEmpty():
             return listed.select("feed")
         stored, faults = store_files(archives, lacking, store, family)
-        completed = listed.join(stored, ARCHIVE, "left_anti").unionByName(stored)
+        completed = listed.join(shuffled(stored), ARCHIVE, "left_anti").unionByName(stored)
         completed.write.parquet(new_load(spark, f"{store}/{family}/listing", full=True))
         return reduce(union, [listed.select("feed"), stored, faults])
 
@@ -432,13 +436,15 @@ def _refresh_monthly(checks: DataFrame, tables_dir: str, store: str, family: str
     due = checks.where(F.col("update_needed")).select("feed", F.col("remote_file").alias("file_name"))
     stored, faults = store_files(archives, due, store, family, run and run.progress(family))
     # A name without a month is due at every run. If it brought the very bytes held, the old copy serves.
-    repeated = held.where(F.col("sha256").isNotNull()).join(due, ARCHIVE).join(stored, ARCHIVE, "left_anti")
-    fetchable = archives.dropna("all", subset=["path", "body"]).select(*ARCHIVE).join(faults, ARCHIVE, "left_anti")
-    stored = stored.unionByName(fetchable.join(repeated, ARCHIVE)).checkpoint()
+    due_again = held.where(F.col("sha256").isNotNull()).join(shuffled(due), ARCHIVE)
+    repeated = due_again.join(shuffled(stored), ARCHIVE, "left_anti")
+    offered = archives.dropna("all", subset=["path", "body"]).select(*ARCHIVE)
+    fetchable = offered.join(shuffled(faults), ARCHIVE, "left_anti")
+    stored = stored.unionByName(fetchable.join(shuffled(repeated), ARCHIVE)).checkpoint()
 
     arrivals = stored.select("feed", F.col("file_name").alias("new_file"), F.col("size_bytes").alias("stored_bytes"))
     old_files, is_updated = held.withColumn("family", F.lit(family)), F.col("new_file").isNotNull()
-    kept = old_files.join(arrivals, "feed", "left").where(~(is_updated & is_removable()))
+    kept = old_files.join(shuffled(arrivals), "feed", "left").where(~(is_updated & is_removable()))
     folder = new_load(spark, f"{store}/{family}/listing", full=True)
     kept.select(*stored.columns).unionByName(stored).write.parquet(folder)
 
@@ -447,7 +453,7 @@ def _refresh_monthly(checks: DataFrame, tables_dir: str, store: str, family: str
 
     compact_loads(spark, f"{store}/{family}/archives", FETCHED_FILES, keep=still_listed)
 
-    removable = old_files.where(is_removable()).join(stored, ARCHIVE, "left_anti").groupBy("feed").count()
+    removable = old_files.where(is_removable()).join(shuffled(stored), ARCHIVE, "left_anti").groupBy("feed").count()
     outcome = (
         F.when(F.col("remote_file").isNull(), "no_remote")
         .when(~F.col("update_needed"), "no_update")
@@ -455,9 +461,9 @@ def _refresh_monthly(checks: DataFrame, tables_dir: str, store: str, family: str
         .otherwise("updated")
     )
     outcomes = (
-        checks.join(arrivals, "feed", "left")
-        .join(removable, "feed", "left")
-        .join(faults, "feed", "left")
+        checks.join(shuffled(arrivals), "feed", "left")
+        .join(shuffled(removable), "feed", "left")
+        .join(shuffled(faults), "feed", "left")
         .select(
             "feed",
             "local_file",
@@ -602,7 +608,7 @@ def extract_held_files(spark: SparkSession, feeds: DataFrame, store: str) -> Non
             .count()
             .where(F.col("count") == 1)
         )
-        feeds = written_down(feeds.join(on_one_side, "feed", "left_semi"), "changed-feeds")
+        feeds = written_down(feeds.join(shuffled(on_one_side), "feed", "left_semi"), "changed-feeds")
         if feeds.isEmpty():
             return
     attempts = replace_extracted(files, feeds, f"{store}/extracted").where(F.zeroifnull("block_no") == 0)
@@ -641,7 +647,7 @@ def nightly_refresh(
                 eligible = eligible_files(listed.withColumn("side", F.lit("local"))).where(F.col("family") == family)
                 local = eligible.groupBy("feed").agg(F.min_by("file_name", newest_first()).alias("held_file"))
             rows = feeds.where(F.col("family") == family).withColumn("outcome", F.lit("failed"))
-            rows = rows.join(local, "feed", "left")
+            rows = rows.join(shuffled(local), "feed", "left")
         held = iso_text(F.col("version_after"), fraction=False) if family == "socrata" else F.col("held_file")
         parts.append(rows.select("feed", F.lit(family).alias("family"), "outcome", held.alias("held")))
     outcomes = reduce(DataFrame.unionByName, parts)
@@ -650,7 +656,7 @@ def nightly_refresh(
     is_unchanged = F.col("outcome").isin("no_update", "no_remote")
     extractions = current_rows(spark, f"{store}/extracted", BLOCKS, ["feed"]).where(F.col("block_no") == 0)
     unpacked = extractions.select("feed", F.col("file_name").alias("held"), F.col("outcome").alias("extraction"))
-    return outcomes.join(unpacked, ["feed", "held"], "left").select(
+    return outcomes.join(shuffled(unpacked), ["feed", "held"], "left").select(
         "feed",
         "family",
         F.when(is_updated, "updated").when(is_unchanged, "no_update").otherwise("failed").alias("outcome"),
