phrase_collocations: size the fingerprints by the corpus

Symptom: phrase_collocations shuffled about six times the bytes of the documents that it read.
Evidence: on 0.10 GB, 426 of the 600 MB shuffled were n-gram fingerprints, whose 64 random bits do not compress although they only pick the candidates for the word-by-word count.
Fix: take the width from the amount of text and the threshold, so that at most one value in 32 can be frequent; collisions only add candidates, and the counts stay exact.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 708 -> 668 s, shuffle 4.20 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 1.68 -> 1.51 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 256 -> 254 MB; at 6 GB of input CPU 6697 -> 6270 s, shuffle 87.26 -> 46.33 GB, spill 2.22 -> 0.00 GB, read 19.77 -> 16.67 GB, longest task 30 -> 25 s, peak JVM execution memory of a task 1244 -> 721 MB; with hot keys, at 0.6 GB of input CPU 289 -> 278 s, shuffle 0.97 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.41 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 174 -> 173 MB.

@@ -5,7 +5,8 @@ Nearly all n-grams of a corpus are rare, so none is spelled out until it is know
 1. The texts are stored in blocks. In each, a prefix polynomial over the word hashes gives the fingerprint of any
    n-gram by one subtraction and one multiplication.
 2. A block's distinct fingerprints are shuffled, each with its count and a pointer to the block where it occurs.
-   Those whose counts add up to the threshold are sent back along their pointers.
+   Those whose counts add up to the threshold are sent back along their pointers. Random bits do not compress,
+   so a fingerprint keeps only as many as it takes to rule out the rare n-grams of a corpus of this size.
 3. Each block compares all occurrences of those fingerprints word by word, and counts the phrases that they
    really are. Fingerprints that collide can only add candidates, so the counts are exact.
 4. Most blocks repeat the same frequent phrases. Their counts are merged, hundreds of blocks at a time, before
@@ -42,6 +43,9 @@ _WORD_END = re.compile(rb"[ \n]|\Z")
 _BASE = 0x9E3779B97F4A7C15
 _POINTER_BITS = 32
 
+# At most one in this many values of a fingerprint reaches the threshold, and lets rare n-grams pass by collision.
+_VALUES_PER_FREQUENT = 32
+
 _TEXTS = pa.schema({"block": pa.int64(), "lang": pa.string(), "text": pa.binary(), "lead_bytes": pa.int64()})
 _PHRASES = pa.schema({"lang": pa.string(), "phrase": pa.binary(), "words": pa.int32(), "count": pa.int64()})
 _FOUND = _PHRASES.append(pa.field("share", pa.int32()))
@@ -59,7 +63,8 @@ def frequent_phrases(
 
     Texts are cut into pieces at `.,;:!?` and line breaks, and those into words at blanks and tabs; A to Z are
     lower-cased. Overlapping occurrences all count. Each language also has the empty phrase of 0 words, whose count
-    is the number of all its words. Fewer `fingerprint_bits` make for more collisions and change no result.
+    is the number of all its words. Fingerprints widen with the corpus, up to `fingerprint_bits`. Fewer bits make for
+    more collisions and change no result.
 
     A null text is empty and a null `lang` is 'und'. Every row counts, so a repeated row counts twice. A very long
     text is shared among blocks. Other columns, `doc_id` among them, are ignored, and no rows give no rows.
@@ -69,7 +74,9 @@ def frequent_phrases(
     texts = documents.select(F.coalesce("lang", F.lit(UNDETERMINED)).alias("lang"), F.col("text").cast("binary"))
     texts = texts.mapInArrow(partial(_fill_blocks, max_words=max_words), from_arrow_schema(_TEXTS))
     texts = cut_lineage(texts, "phrase-blocks")
-    bits = min(max(texts.select("block").distinct().count() - 1, 1).bit_length(), _POINTER_BITS)
+    blocks = texts.select("block").distinct().count()
+    bits = min(max(blocks - 1, 1).bit_length(), _POINTER_BITS)
+    fingerprint_bits = min(fingerprint_bits, max(bits, _sufficient_bits(blocks * BLOCK_BYTES, max_words, min_count)))
     read_block = partial(_Block, max_words=max_words, fingerprint_bits=fingerprint_bits)
 
     def count_fingerprints(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,6 +111,15 @@ def frequent_phrases(
     return cut_lineage(counts.where((F.col("count") >= min_count) | (F.col("words") == 0)), "frequent-phrases")
 
 
+def _sufficient_bits(text_bytes: int, max_words: int, min_count: int) -> int:
+    """The width at which a fingerprint has `_VALUES_PER_FREQUENT` values for each one that can be frequent.
+
+    A word and its gap take at least two bytes, and each frequent value takes at least `min_count` n-grams.
+    """
+    most_ngrams = text_bytes // 2 * max_words
+    return int(_VALUES_PER_FREQUENT * most_ngrams // min_count).bit_length()
+
+
 def _fill_blocks(batches: Iterable[pa.RecordBatch], max_words: int) -> Iterator[pa.RecordBatch]:
     """The texts in their normal form, in blocks of about `BLOCK_BYTES` with evenly spread numbers."""
 

@@ -5,6 +5,7 @@ from collections import Counter
 import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from feedops.llm import collocations, dealing
 from feedops.llm.collocations import best_collocations, frequent_phrases, phrase_collocations, score_collocations
@@ -42,6 +43,30 @@ def test_counts_are_exact_despite_collisions_and_long_texts(spark, monkeypatch,
     assert_rows(found, brute_force(texts, langs, 3))
 
 
+def test_rare_ngrams_are_shuffled_in_under_three_bytes_each(spark, monkeypatch):
+    dealt = []
+
+    def weigh_and_deal(packs, bits, width):
+        dealt.append(packs.agg(F.sum("entries"), F.sum(F.length("data"))).first())
+        return dealing.deal(packs, bits, width)
+
+    monkeypatch.setattr(collocations, "deal", weigh_and_deal)
+    texts = [" ".join(f"w{row}x{place}" for place in range(200)) + ". Over and out" for row in range(200)]
+    texts += [*texts[:3], None, ""]
+    langs = ["en", None] * (len(texts) // 2) + ["en"]
+    found = frequent_phrases(documents(spark, texts, [7] * len(texts), lang=langs).coalesce(1))
+    assert_rows(found, brute_force(texts, langs, 100))
+    (counted, counted_bytes), (sent_back, _) = dealt
+    assert counted_bytes < 3 * counted
+    assert sent_back < counted / 32
+
+
+def test_fingerprints_widen_as_the_corpus_grows_or_the_threshold_falls():
+    width = collocations._sufficient_bits(1 << 30, 5, 128)
+    assert collocations._sufficient_bits(1 << 40, 5, 128) == width + 10
+    assert collocations._sufficient_bits(1 << 30, 5, 2) == width + 6
+
+
 def test_entries_leave_as_soon_as_their_fingerprint_is_frequent():
     chunks = [np.array([[7, 9], [2, 1], [block, block]], np.uint64) for block in range(4)]
     left = [entries[::2].T.tolist() for entries in collocations._frequent_entries(chunks, 5)]
