@@ -4,6 +4,7 @@ from collections import Counter
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -67,6 +68,16 @@ def test_fingerprints_widen_as_the_corpus_grows_or_the_threshold_falls():
     assert collocations._sufficient_bits(1 << 30, 5, 2) == width + 6
 
 
+def test_bundles_are_smaller_than_their_phrases_and_merge_without_loss():
+    # Made up for the test: bytes that are no UTF-8, among ordinary phrases.
+    phrases = [b"", b"\xff\x00", *(b"exit number %d" % number for number in range(50_000))]
+    rows = [("en", phrase, len(phrase.split()), 2**40 + place % 3, place % 15) for place, phrase in enumerate(phrases)]
+    bundles = collocations._bundles(pa.table(list(zip(*rows)), schema=collocations._FOUND), 0)
+    assert bundles["bundle"].nbytes < sum(map(len, phrases)) / 2
+    merged = pa.Table.from_batches(collocations._merge_bundles(iter(2 * bundles.to_batches())))
+    assert_rows((row.values() for row in merged.to_pylist()), [(*row[:3], 2 * row[3]) for row in rows])
+
+
 def test_entries_leave_as_soon_as_their_fingerprint_is_frequent():
     chunks = [np.array([[7, 9], [2, 1], [block, block]], np.uint64) for block in range(4)]
     left = [entries[::2].T.tolist() for entries in collocations._frequent_entries(chunks, 5)]
