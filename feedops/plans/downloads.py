@@ -100,7 +100,7 @@ def block_totals(sizes: list[Column]) -> list[Column]:
 
 
 def download_totals(progress: DataFrame) -> DataFrame:
-    """One row per download, with its worker, span, size and average speed."""
+    """One row per download, with its worker, span, size and average speed. Only `event_rows` counts copies."""
     # Within a block this number orders events as (ts, seq) does, and unlike a struct it allows hash aggregation.
     position = epoch_micros(F.col("ts")) * SLOTS + F.col("slot")
     blocks = (
@@ -114,6 +114,7 @@ def download_totals(progress: DataFrame) -> DataFrame:
             F.min_by("seq", "position").alias("first_seq"),
             F.max_by("seq", "position").alias("last_seq"),
             F.bool_or(F.col("kind") == "finish").alias("finished"),
+            F.count("*").alias("event_rows"),
         )
     )
     return (
@@ -126,6 +127,7 @@ def download_totals(progress: DataFrame) -> DataFrame:
             F.sum("chunks").alias("chunks"),
             F.sum("bytes").alias("total_bytes"),
             F.bool_or("finished").alias("finished"),
+            F.sum("event_rows").alias("event_rows"),
         )
         .withColumn("duration_s", seconds_between(F.col("started_at"), F.col("last_event_at")))
         .withColumn("mb_per_s", F.col("total_bytes") / BYTES_PER_MB / F.greatest("duration_s", F.lit(MIN_ELAPSED_S)))

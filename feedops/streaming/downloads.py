@@ -23,7 +23,7 @@ from feedops.plans.downloads import (
     with_slots,
 )
 from feedops.sources import schemas
-from feedops.sources.folders import compact_loads, current_rows, live_loads, new_load
+from feedops.sources.folders import compact_loads, current_rows, live_loads, new_load, releasing_scratch, written_down
 from feedops.sources.inputs import read_input
 from feedops.streaming.live_progress import SLICE_S, live_changes
 
@@ -68,12 +68,11 @@ def _next_samples(events: DataFrame, hot: DataFrame | None, interval_s: float) -
     return samples.select(*DOWNLOAD, "seq", "ts", "mb", "mb_per_s")
 
 
-def _carry_on(events: DataFrame, carried: DataFrame, samples: DataFrame) -> DataFrame:
-    """What the downloads of these events carry once the events and their samples are taken in."""
+def _carry_on(totals: DataFrame, carried: DataFrame, samples: DataFrame) -> DataFrame:
+    """What the downloads of a batch carry once the totals of their new events and their samples are taken in."""
     sampled = samples.groupBy(*DOWNLOAD).agg(F.max(F.struct("ts", "mb", "mb_per_s")).alias("new_sample"))
     return (
-        download_totals(events)
-        .join(carried, DOWNLOAD, "left")
+        totals.join(carried, DOWNLOAD, "left")
         .join(sampled, DOWNLOAD, "left")
         .select(
             *DOWNLOAD,
@@ -153,14 +152,18 @@ def follow_progress_samples(
         .parquet(f"{inbox}/progress.parquet")
     )
 
+    @releasing_scratch(spark)
     def report(batch: DataFrame, batch_id: int) -> None:
         carried = current_rows(spark, f"{store}/carried", _CARRIED, DOWNLOAD, before=batch_id)
         is_fresh = F.col("last_event").isNull() | (F.struct(*EVENT_ORDER) > F.col("last_event"))
         fresh = batch.join(carried, DOWNLOAD, "left").where(is_fresh)
+        # The totals come first because they also name the hot downloads, which saves a scan of the batch.
+        needed = [*DOWNLOAD, "started_at", "last_event_at", "last_seq", "total_bytes", "event_rows"]
+        totals = written_down(download_totals(fresh).select(*needed), "download-totals")
 
         folder = new_load(spark, f"{store}/samples", batch_id)
-        _next_samples(fresh, find_hot_keys(batch, DOWNLOAD), interval_s).write.parquet(folder)
-        advanced = _carry_on(fresh, carried, spark.read.schema(SAMPLES).parquet(folder))
+        _next_samples(fresh, find_hot_keys(totals, DOWNLOAD, size="event_rows"), interval_s).write.parquet(folder)
+        advanced = _carry_on(totals, carried, spark.read.schema(SAMPLES).parquet(folder))
         advanced.write.parquet(new_load(spark, f"{store}/carried", batch_id))
         compact_loads(spark, f"{store}/samples", SAMPLES)
         compact_loads(spark, f"{store}/carried", _CARRIED, DOWNLOAD)

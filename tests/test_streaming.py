@@ -23,6 +23,7 @@ from feedops.streaming import results_sql as sql
 from tests import brute_force
 from tests.awkward import arrow_table, at
 from tests.comparison import assert_matches_sql, assert_rows, run_sql
+from tests.executions import executed_plans, scans
 from tests.failures import dying_after_writes
 
 
@@ -168,6 +169,36 @@ def test_progress_samples(awkward, stored, rough_ride):
     assert_matches_sql(stored("samples"), awkward, PROGRESS_SAMPLES)
 
 
+def test_a_batch_of_progress_is_scanned_only_for_its_totals_and_its_samples(spark, deliver, catch_up):
+    for seq in range(2):
+        deliver("progress", [("Roll", "r", seq, "ada", at(seq), "chunk", 2**20)])
+        with executed_plans(spark) as plans:
+            catch_up(downloads.follow_progress_samples)
+        assert scans(plans, "ExistingRDD") == 2
+    assert not folders.exists(spark, f"{folders.ensure_checkpoint_dir(spark)}/download-totals-*")
+
+
+@pytest.mark.parametrize("hot_rows", [12, 250_000])
+def test_progress_samples_of_copies_resent_events_and_null_keys(spark, stored, deliver, catch_up, settings, hot_rows):
+    def chunks(run_id: str | None, *seqs: int, size: int | None = 2**20) -> list[tuple]:
+        return [("Roll", run_id, seq, "ada", at(seq), "chunk", size) for seq in seqs]
+
+    settings("spark.feedops.hotKeyRows", hot_rows)
+    deliver("progress", 20 * chunks("copied", 0, 1) + chunks("resent", 0, 1) + chunks(None, 0, 1))
+    with executed_plans(spark) as plans:
+        catch_up(downloads.follow_progress_samples)
+    # Copies crowd a task as much as other rows do.
+    assert any("rangepartitioning" in plan for plan in plans) == (hot_rows == 12)
+    later = chunks("copied", 1, 4) + chunks("copied", 2, size=None) + chunks("resent", 0, 1) + chunks(None, 2, 4)
+    for rows in (later, [], chunks("resent", 1, 2)):
+        deliver("progress", rows)
+        catch_up(downloads.follow_progress_samples)
+    expected = [(run_id, 1, 2.0, 2.0) for run_id in ("copied", "resent", None)]
+    # A download without a key carries nothing from batch to batch.
+    expected += [("copied", 2, 2.0, 1.0), ("copied", 4, 3.0, 0.75), ("resent", 2, 3.0, 1.5), (None, 4, 2.0, 1.0)]
+    assert_rows(stored("samples").select("run_id", "seq", "mb", "mb_per_s"), expected)
+
+
 def test_status_ticks(spark, awkward, inbox, store, stored, rough_ride):
     rough_ride(downloads.follow_status, "progress", "update_history", fatal_write=2)
     ticks = folders.next_load_no(spark, f"{store}/status")
