@@ -5,13 +5,13 @@ A fault belongs to one file of one feed at one step: 'download', 'extraction', '
 every run, until it has 'succeeded' or is 'superseded' because its feed no longer needs the file.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedops.functions.times import utc_now
 from feedops.operators.joins import shuffled
-from feedops.sources.folders import compact_loads, current_rows, live_loads, new_load
+from feedops.sources.folders import compact_loads, current_rows, ensure_checkpoint_dir, live_loads, new_load
 
 FAULTS = (
     "feed string, step string, file string, cause string, failed_runs int, first_failed_at timestamp_ntz,"
@@ -39,29 +39,38 @@ def record_attempts(attempts: DataFrame, store: str, step: str) -> None:
     """
     spark, table = attempts.sparkSession, f"{store}/faults"
     attempts = attempts.to(StructType.fromDDL("feed string, file string, cause string"))
-    failed = attempts.where(F.col("cause").isNotNull())
-    changes = failed.withColumns({"failed_runs": F.lit(1), "first_failed_at": utc_now(), "last_failed_at": utc_now()})
-
     if live_loads(spark, table):
-        known = fault_table(spark, store).where(F.col("step") == step).drop("step")
-        before = known.select(*_FILE, F.struct("failed_runs", "first_failed_at").alias("before"))
-        counted = {
-            "failed_runs": F.zeroifnull("before.failed_runs") + 1,
-            "first_failed_at": F.coalesce("before.first_failed_at", "first_failed_at"),
-        }
-        succeeded = attempts.where(F.col("cause").isNull()).select(*_FILE, F.lit("succeeded").alias("resolution"))
-        closed = (
-            known.where(F.col("closed_at").isNull())
-            .drop("resolution")
-            .join(shuffled(attempts.select("feed").distinct()), "feed", "left_semi")
-            .join(shuffled(failed), _FILE, "left_anti")
-            .join(shuffled(succeeded), _FILE, "left")
-            .fillna({"resolution": "superseded"})
-            .withColumn("closed_at", utc_now())
-        )
-        changes = changes.join(shuffled(before), _FILE, "left").withColumns(counted)
-        changes = changes.unionByName(closed, allowMissingColumns=True)
+        ensure_checkpoint_dir(spark)
+        changes = _changed_faults(fault_table(spark, store).where(F.col("step") == step), attempts).checkpoint()
+    else:
+        first = {"failed_runs": F.lit(1), "first_failed_at": utc_now(), "last_failed_at": utc_now()}
+        changes = attempts.where(F.col("cause").isNotNull()).withColumns(first)
 
     if not changes.isEmpty():
         changes.withColumn("step", F.lit(step)).to(StructType.fromDDL(FAULTS)).write.parquet(new_load(spark, table))
         compact_loads(spark, table, FAULTS, _KEY)
+
+
+def _changed_faults(known: DataFrame, attempts: DataFrame) -> DataFrame:
+    """The faults that the attempts open or count up, and those among the `known` ones that they close."""
+    feeds = attempts.select("feed").distinct().withColumn("has_attempts", F.lit(True))
+    has_failed, any_failed, before = F.col("cause").isNotNull(), F.col("any_failed"), F.col("before")
+    # A file stays open if any attempt at it failed. For one that was not tried, `any_failed` is null.
+    closes = before.isNotNull() & before["closed_at"].isNull() & ~any_failed.eqNullSafe(True)
+    return (
+        attempts.where(F.col("file").isNotNull() | has_failed)
+        .withColumn("any_failed", F.bool_or(has_failed).over(Window.partitionBy(*_FILE)))
+        .join(shuffled(known.select(*_FILE, F.struct("*").alias("before"))), _FILE, "full")
+        .where(has_failed | closes)
+        .join(shuffled(feeds), "feed", "left")
+        .where(has_failed | F.col("has_attempts"))
+        .select(
+            *_FILE,
+            F.coalesce("cause", before["cause"]).alias("cause"),
+            (F.zeroifnull(before["failed_runs"]) + has_failed.cast("int")).alias("failed_runs"),
+            F.coalesce(before["first_failed_at"], utc_now()).alias("first_failed_at"),
+            F.when(has_failed, utc_now()).otherwise(before["last_failed_at"]).alias("last_failed_at"),
+            F.when(closes, utc_now()).alias("closed_at"),
+            F.when(any_failed.isNull(), "superseded").when(~any_failed, "succeeded").alias("resolution"),
+        )
+    )

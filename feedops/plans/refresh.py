@@ -74,6 +74,20 @@ NO_PAYLOAD = "the server sent no usable payload"
 # Payloads, in rows or in files
 
 
+def locate_payloads(offered: DataFrame, due: DataFrame, key: list[str]) -> DataFrame:
+    """A table of the due payloads that are on offer, without their bodies. Each lies `in_row` or has a `path`.
+
+    Most payloads are not due, so later steps ask this table instead of going through all offers again.
+    It can stand in for `due`, and is then returned as it is.
+    """
+    if "in_row" in due.columns:
+        return due
+    link = [name for name in ("path", "file_bytes", "size_bytes") if name in offered.columns]
+    fetchable = offered.dropna("all", subset=[name for name in ("path", "body") if name in offered.columns])
+    places = fetchable.select(*key, *link, F.col("body").isNotNull().alias("in_row"))
+    return written_down(places.join(shuffled(due), key, "left_semi"), "due-payloads")
+
+
 def fetch_payloads(
     offered: DataFrame,
     due: DataFrame,
@@ -86,18 +100,19 @@ def fetch_payloads(
 
     Only due payloads are hashed or opened. A large file is copied into the mirror on the way and has no body.
     """
-    body = F.col("body")
-    in_rows = offered.where(body.isNotNull()).join(due, key, "left_semi").select(*key, body.cast("binary"))
+    body, due = F.col("body"), locate_payloads(offered, due, key)
+    due_rows = due.where(F.col("in_row"))
+    bodies = offered.limit(0) if due_rows.isEmpty() else offered.where(body.isNotNull())
+    in_rows = bodies.join(due_rows, key, "left_semi").select(*key, body.cast("binary"))
     in_rows = in_rows.dropDuplicates(key) if has_copies else in_rows
     if progress:
         in_rows = take_in_bodies(in_rows, progress)
     else:
         in_rows = in_rows.withColumns({"size_bytes": F.length(body).cast("bigint"), "sha256": F.sha2(body, 256)})
     fetched = in_rows.select(*key, "size_bytes", "sha256", "body", F.lit(None).cast("string").alias("fault"))
-    if (files := linked_files(offered)) is None:
+    if (files := linked_files(due.where(~F.col("in_row")).withColumn("body", F.lit(None)))) is None:
         return fetched
-    due_files = files.join(shuffled(due), key, "left_semi").dropDuplicates(key)
-    in_files = take_in_files(due_files, f"{store}/payloads", progress)
+    in_files = take_in_files(files.dropDuplicates(key), f"{store}/payloads", progress)
     return fetched.unionByName(written_down(in_files.select(*fetched.columns), "fetched-files"))
 
 
@@ -159,8 +174,8 @@ def store_snapshots(
     spark, table = due.sparkSession, f"{store}/socrata/snapshots"
     if loads := live_loads(spark, table):
         due = due.join(shuffled(spark.read.schema(SNAPSHOTS).parquet(*loads)), SNAPSHOT, "left_anti")
-        fetchable = snapshots.dropna("all", subset=[name for name in ("path", "body") if name in snapshots.columns])
-        if fetchable.select(*SNAPSHOT).join(shuffled(due), SNAPSHOT, "left_semi").isEmpty():
+        due = locate_payloads(snapshots, due, SNAPSHOT)
+        if due.isEmpty():
             return due.select(*SNAPSHOT, F.lit(None).cast("string").alias("fault")).limit(0)
     fetched = fetch_payloads(snapshots, due, SNAPSHOT, store, progress, has_copies=True)
     payloads, faults = _split_off_faults(fetched, SNAPSHOT)
@@ -362,7 +377,10 @@ def adopt_listing(spark: SparkSession, tables_dir: str, store: str, family: str,
 
     own_feeds = feeds.where(F.col("family") == family)
     local = manifest.where(F.col("side") == "local").join(shuffled(own_feeds), "feed", "left_semi")
-    stored = store_files(archives, local, store, family)[0] if with_payloads else spark.read.schema(LISTING).parquet()
+    stored = spark.read.schema(LISTING).parquet()
+    if with_payloads:
+        local = written_down(local.select(*ARCHIVE), "local-files")
+        stored, _ = store_files(archives, local, store, family)
     listing = local.select(*ARCHIVE).distinct().join(shuffled(stored), ARCHIVE, "left")
     listing.write.parquet(new_load(spark, f"{store}/{family}/listing", full=True))
 
@@ -388,12 +406,11 @@ def store_files(
 def _fetch_lacking_files(spark: SparkSession, tables_dir: str, store: str) -> None:
     """Store the files that the listings name but whose bytes the mirror lacks, as far as they can be had."""
     archives = read_input(spark, tables_dir, "archives")
-    fetchable = archives.dropna("all", subset=["path", "body"]).select(*ARCHIVE)
     union = partial(DataFrame.unionByName, allowMissingColumns=True)
 
     def fetch(family: str) -> DataFrame:
         listed = spark.read.schema(LISTING).parquet(*live_loads(spark, f"{store}/{family}/listing"))
-        lacking = fetchable.join(shuffled(listed.where(F.col("sha256").isNull())), ARCHIVE, "left_semi")
+        lacking = locate_payloads(archives, listed.where(F.col("sha256").isNull()), ARCHIVE)
         if lacking.isEmpty():
             return listed.select("feed")
         stored, faults = store_files(archives, lacking, store, family)
@@ -434,12 +451,12 @@ def _refresh_monthly(checks: DataFrame, tables_dir: str, store: str, family: str
     if family == "sms":
         archives = archives.where(F.col("content_type").isNull() | ~F.col("content_type").contains("text/html"))
     due = checks.where(F.col("update_needed")).select("feed", F.col("remote_file").alias("file_name"))
-    stored, faults = store_files(archives, due, store, family, run and run.progress(family))
+    offered = locate_payloads(archives, due, ARCHIVE)
+    stored, faults = store_files(archives, offered, store, family, run and run.progress(family))
     # A name without a month is due at every run. If it brought the very bytes held, the old copy serves.
     due_again = held.where(F.col("sha256").isNotNull()).join(shuffled(due), ARCHIVE)
     repeated = due_again.join(shuffled(stored), ARCHIVE, "left_anti")
-    offered = archives.dropna("all", subset=["path", "body"]).select(*ARCHIVE)
-    fetchable = offered.join(shuffled(faults), ARCHIVE, "left_anti")
+    fetchable = offered.select(*ARCHIVE).join(shuffled(faults), ARCHIVE, "left_anti")
     stored = stored.unionByName(fetchable.join(shuffled(repeated), ARCHIVE)).checkpoint()
 
     arrivals = stored.select("feed", F.col("file_name").alias("new_file"), F.col("size_bytes").alias("stored_bytes"))
